@@ -92,8 +92,8 @@ def fit_boosted(
 def predict_with_trees(ensemble: TreeEnsemble, features: Sequence[Column], where: Column) -> Column:
     """The ensemble's outputs as an array; rows outside ``where`` get null and cost nothing."""
 
-    @F.arrow_udf("array<double>", F.ArrowUDFType.SCALAR)
-    def predict(wanted, *values):
+    @F.arrow_udf("array<double>")
+    def predict(wanted: pa.Array, *values: pa.Array) -> pa.Array:
         chosen = wanted.fill_null(False).to_numpy(zero_copy_only=False)
         outputs = np.zeros((len(chosen), ensemble.outputs))
         outputs[chosen] = ensemble.predict_array(np.stack(values)[:, chosen]).T

@@ -49,7 +49,7 @@ class ModelRegistry:
         return StoredModel(model, version, record)
 
     def load(self, name: str, version: int | None = None) -> StoredModel:
-        """One version, by default the newest. Raises ``FileNotFoundError`` or ``ValueError``."""
+        """One version, by default the newest. Raises ``OSError`` or ``ValueError``."""
         version = version or self._newest(name)
         place = self._place(name, version)
         model = TrainedModel.from_document(storage.read_json(self.spark, f"{place}/model.json"))

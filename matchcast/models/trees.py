@@ -154,13 +154,14 @@ class CellBlock:
 
     def _loss_derivatives(self, index: int) -> tuple[np.ndarray, np.ndarray]:
         if index not in self._derivatives:
-            weight = self.weight * (self.fold != self.fits[index].held_out)
             if len(self.totals) == 1:
-                expected, hessian = self.scores[index], weight
+                expected, hessian = self.scores[index], self.weight
             else:
                 expected = softmax(self.scores[index])
-                hessian = 2 * weight * expected * (1 - expected)
-            self._derivatives[index] = ((self.totals - weight * expected).ravel(), hessian.ravel())
+                hessian = 2 * self.weight * expected * (1 - expected)
+            gradient = self.totals - self.weight * expected
+            is_seen = self.fold != self.fits[index].held_out
+            self._derivatives[index] = ((gradient * is_seen).ravel(), (hessian * is_seen).ravel())
         return self._derivatives[index]
 
     def _sums(self, index: int, levels: list[Level]) -> np.ndarray:

@@ -29,7 +29,7 @@ def build_feature_store(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     def one_per_match(granularity: str, rows: DataFrame) -> DataFrame:
         held_out = F.col("split") != TRAIN if "split" in rows.columns else F.lit(False)
-        narrow = rows.select(
+        narrow = rows.dropna(subset="match_id").select(
             "match_id",
             "row_id",
             held_out.alias("held_out"),

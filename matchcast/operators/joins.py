@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.operators.frames import estimated_bytes
+from matchcast.session import shuffle_partitions
 
 # A key with this share of the rows is spread out. There can be 500 such keys at most.
 HOT_KEY_SHARE = 0.002
+SALTS_PER_PARTITION = 4
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -38,8 +40,8 @@ def lookup(
 
     fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
     frequent = facts.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(fingerprint.isin(frequent), 4 * partitions).otherwise(1)
+    hot_salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    salts = F.when(fingerprint.isin(frequent), hot_salts).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -34,6 +34,14 @@ MARKET_LINES = {
     specs.YELLOW_CARDS.name: markets.YELLOW_CARDS_LINE,
 }
 
+# How to word a prediction for readers, by confidence band.
+PHRASES = {"high": "Strong signal", "medium": "Leaning this way", "low": "Too close to call"}
+GOALS_PHRASES = {
+    "high": "Expect an open game with goals",
+    "medium": "Three or more goals is the better guess",
+    "low": "Expect a tight game",
+}
+
 
 def market_of(prediction_type: str) -> Market:
     """The market of a prediction type, over the output columns of its ``PUBLISHING_MODELS``."""
@@ -143,6 +151,15 @@ def prediction_envelopes(
     )
 
 
+def with_phrases(envelopes: DataFrame) -> DataFrame:
+    """Add a ``phrase`` for readers: by the chance of over 2.5 for goals, else by the confidence."""
+    goals_band = markets.confidence_band(F.col("data")["over_25_probability"])
+    phrase = F.coalesce(
+        by_value(goals_band, GOALS_PHRASES), by_value(F.col("confidence_band"), PHRASES)
+    )
+    return envelopes.withColumn("phrase", phrase)
+
+
 def market_backtest(outputs: DataFrame, lines: Mapping[str, float] = MARKET_LINES) -> DataFrame:
     """How often each market's favoured side came true, per model and confidence band."""
     model, actual = F.col("model"), F.col("actual")

@@ -45,11 +45,7 @@ def answer_stored_requests(
     models: Mapping[str, Model],
     version: str = specs.RELEASE_VERSION,
 ) -> DataFrame:
-    """Answer the requests that name a stored match.
-
-    The models must take features in the store's units, raw or scaled, so that features are
-    scaled exactly once.
-    """
+    """Answer the requests that name a match, from a store of raw features."""
     text = F.col("match_id")
     granularities = {market: needed[0].granularity for market, needed in MARKET_MODELS.items()}
     id_problem = F.when(text.isNull(), "missing_id").when(~is_integer_text(text), "invalid_id")
@@ -66,11 +62,22 @@ def answer_stored_requests(
 def answer_live_requests(
     requests: DataFrame, models: Mapping[str, Model], version: str = specs.RELEASE_VERSION
 ) -> DataFrame:
-    """Answer the requests that bring raw statistics, with models that take raw features."""
+    """Answer the requests that bring their own first-half statistics."""
     status = F.coalesce(_unserved(models), F.lit(OK))
     return _respond(_live_rows(requests).withColumn("status", status), models, version)
 
 
+def answer_requests(
+    requests: DataFrame,
+    store: DataFrame,
+    models: Mapping[str, Model],
+    version: str = specs.RELEASE_VERSION,
+) -> DataFrame:
+    """Answer both the stored and the live requests."""
+    stored = answer_stored_requests(requests, store, models, version)
+    return stored.unionByName(answer_live_requests(requests, models, version))
+
+
 def live_feature_matrix(requests: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """The input vector of each live request for each deployed model that its market needs."""
     rows = _live_rows(requests)

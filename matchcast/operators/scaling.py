@@ -60,6 +60,11 @@ class Scaler:
         mean, scale = self.statistics[name]
         return F.lit(None).cast("double") if mean is None else (value - mean) / scale
 
+    def unscale(self, name: str, value: Column) -> Column:
+        """The inverse of ``scale``."""
+        mean, scale = self.statistics.get(name, (None, None))
+        return value if mean is None else value * scale + mean
+
     def transform(self, df: DataFrame) -> DataFrame:
         """Standardise the scaler's features that the table has. Works on streams too."""
         names = [name for name in df.columns if name in self.statistics]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchcast.models.base import INTERCEPT, output_name, type_indicators
 from matchcast.models.examples import Examples
-from matchcast.models.poisson import fit_poisson
+from matchcast.models.poisson import PENALTY, fit_poisson
 from matchcast.models.registry import ModelRegistry
 from matchcast.models.specs import COUNT_MODELS, POISSON, SHOT_FEATURES, Candidate, ModelSpec
 from matchcast.models.trained import TrainedModel
@@ -26,6 +26,9 @@ from matchcast.schemas import SIDES, TEAM_OUTCOME, TEAM_SOG
 from matchcast.session import map_concurrently, run_concurrently
 from matchcast.sources.workspace import materialize
 
+# A player's goals are so rare that the usual penalty would give all players the same chance.
+PLAYER_PENALTY = 0.001
+
 
 @dataclass(frozen=True)
 class WholeTable:
@@ -50,16 +53,20 @@ class WholeTable:
         names = examples.feature_names
         return TrainedModel(name, names, predictor, self.scaler.subset(names))
 
-    def fit_poisson(self, name: str, features: Sequence[str], target: str) -> TrainedModel:
+    def fit_poisson(
+        self, name: str, features: Sequence[str], target: str, penalty: float = PENALTY
+    ) -> TrainedModel:
         """Fit on the rows that have the target."""
         examples = self.examples(features, target)
-        return self.model(name, examples, fit_poisson(examples))
+        return self.model(name, examples, fit_poisson(examples, penalty=penalty))
 
-    def with_expected(self, features: Sequence[str], targets: Mapping[str, str]) -> DataFrame:
+    def with_expected(
+        self, features: Sequence[str], targets: Mapping[str, str], penalty: float = PENALTY
+    ) -> DataFrame:
         """Add, under each name in ``targets``, the fitted mean of the column that it maps to."""
         models = map_concurrently(
             self.rows.sparkSession,
-            lambda name: self.fit_poisson(name, features, targets[name]),
+            lambda name: self.fit_poisson(name, features, targets[name], penalty),
             targets,
         )
         rows = self.rows
@@ -142,4 +149,5 @@ def player_performance_market(
     involvement = materialize(players.player_involvement(events, matches, competitions))
     table = WholeTable.of(involvement, players.FIRST_HALF_INVOLVEMENT)
     targets = {f"expected_later_{action}": f"later_{action}" for action in players.FANTASY_POINTS}
-    return players.performance_market(table.with_expected(players.FIRST_HALF_INVOLVEMENT, targets))
+    expected = table.with_expected(players.FIRST_HALF_INVOLVEMENT, targets, PLAYER_PENALTY)
+    return players.performance_market(expected)

@@ -20,8 +20,8 @@ from matchcast.schemas import HOLDOUT, PLAYER_SOG, TEAM_OUTCOME, TEAM_SOG, TRAIN
 from matchcast.session import map_concurrently
 from matchcast.sources import storage
 from matchcast.sources.feature_files import load_feature_tables
-from matchcast.sources.prepared import PreparedSets
-from matchcast.sources.workspace import materialize, write_and_read
+from matchcast.sources.prepared import FeatureStore, PreparedSets
+from matchcast.sources.workspace import materialize
 
 # The target whose sum is reported as a control total of each prepared table.
 CONTROL_TARGETS = {TEAM_OUTCOME: "total_corners", TEAM_SOG: "total_goals", PLAYER_SOG: "total_sog"}
@@ -89,23 +89,31 @@ def split_summary(prepared: Mapping[str, DataFrame]) -> DataFrame:
     return union_sources(summary(granularity, rows) for granularity, rows in prepared.items())
 
 
-def store_ready_rows(archive: DataFrame, granularity: str, scaled: bool) -> DataFrame:
-    """A whole archive's model features without gaps, and standardised if ``scaled``."""
-    features = [name for name in stored_features(granularity) if name in archive.columns]
-    rows = cleaning.clean_and_enrich(archive, granularity, features)
-    return Scaler.fit(rows, features).transform(rows) if scaled else rows
-
-
-def write_feature_store(tables: Mapping[str, DataFrame], store_folder: str) -> DataFrame:
-    """Store one row per granularity and match, sorted so that a lookup can skip row groups."""
-    store = build_feature_store(tables).sortWithinPartitions("granularity", "match_id")
-    return write_and_read(store, store_folder, "granularity")
+def store_from_archives(
+    archives: Mapping[str, DataFrame], store: FeatureStore, scaled: bool = True
+) -> DataFrame:
+    """Fill the feature store from whole archives: without gaps, and standardised if ``scaled``."""
+
+    def fill(granularity: str) -> tuple[DataFrame, Scaler]:
+        archive = archives[granularity]
+        features = [name for name in stored_features(granularity) if name in archive.columns]
+        rows = cleaning.clean_and_enrich(archive, granularity, features)
+        scaler = Scaler.fit(rows, features if scaled else [])
+        return scaler.transform(rows), scaler
+
+    filled = map_concurrently(store.spark, fill, archives)
+    return store.write(
+        build_feature_store({granularity: rows for granularity, (rows, _) in filled.items()}),
+        {granularity: scaler for granularity, (_, scaler) in filled.items()},
+    )
 
 
-def write_feature_store_from_sets(sets: PreparedSets, store_folder: str) -> DataFrame:
-    """``write_feature_store`` from whichever saved sets exist. Their features are scaled."""
-    tables = {granularity: sets.read(granularity) for granularity in STORE_GRANULARITIES}
-    return write_feature_store(tables, store_folder)
+def store_from_sets(sets: PreparedSets, store: FeatureStore) -> DataFrame:
+    """Fill the feature store from whichever of the saved train and holdout sets exist."""
+    return store.write(
+        build_feature_store({name: sets.read(name) for name in STORE_GRANULARITIES}),
+        {name: sets.read_scaler(name) for name in STORE_GRANULARITIES},
+    )
 
 
 def merge_into_table(

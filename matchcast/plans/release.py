@@ -7,13 +7,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.models.base import output_name
+from matchcast.models.base import Model, output_name
 from matchcast.models.registry import ModelRegistry, utc_now
 from matchcast.models.specs import MODEL_SPECS, RELEASE_VERSION
 from matchcast.models.trained import TrainedModel
@@ -38,13 +38,9 @@ class Release:
     """A loaded release. ``models`` take raw features and lack those that would not load."""
 
     version: str
-    stored_versions: dict[str, int]
-    models: dict[str, TrainedModel]
-    errors: dict[str, str]
-
-    def on_scaled_features(self) -> dict[str, TrainedModel]:
-        """The models for features that were scaled during preparation."""
-        return {name: model.on_scaled_features() for name, model in self.models.items()}
+    models: Mapping[str, Model]
+    stored_versions: Mapping[str, int] = field(default_factory=dict)
+    errors: Mapping[str, str] = field(default_factory=dict)
 
 
 def export_models(
@@ -61,7 +57,7 @@ def export_models(
     for name in names:
         try:
             stored = registry.load(name)
-        except (FileNotFoundError, ValueError) as error:
+        except (OSError, ValueError) as error:
             log.warning("cannot export %s: %s", name, error)
             errors.append({"model": name, "error": str(error)})
             continue
@@ -107,11 +103,11 @@ def load_release(spark: SparkSession, release_folder: str) -> Release:
             if (model.name, list(model.feature_names)) != (entry["model"], entry["feature_names"]):
                 raise ValueError(f"{entry['file']} is not the model that the manifest describes")
             models[entry["model"]] = model
-        except (FileNotFoundError, ValueError) as error:
+        except (OSError, ValueError) as error:
             log.warning("cannot load %s: %s", entry["model"], error)
             errors[entry["model"]] = str(error)
     versions = {entry["model"]: entry["stored_version"] for entry in manifest["models"]}
-    return Release(manifest["version"], versions, models, errors)
+    return Release(manifest["version"], models, versions, errors)
 
 
 def validate_release(

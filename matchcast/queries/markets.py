@@ -58,6 +58,14 @@ def prediction_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def prediction_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each held-out match's markets in plain words."""
+    phrased = markets.with_phrases(markets.prediction_envelopes(_holdout(spark, sf_dir)))
+    return phrased.select(
+        "example_id", "prediction_type", "confidence_score", "confidence_band", "phrase"
+    )
+
+
 def market_backtest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each market's favoured side came true on holdout, by confidence band."""
     return markets.market_backtest(_holdout(spark, sf_dir))

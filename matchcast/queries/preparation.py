@@ -22,7 +22,7 @@ from matchcast.schemas import (
     by_side,
 )
 from matchcast.session import map_concurrently, run_concurrently
-from matchcast.sources.prepared import PreparedSets
+from matchcast.sources.prepared import FeatureStore, PreparedSets
 from matchcast.sources.tables import read_archive, read_archives
 from matchcast.sources.workspace import new_output_folder
 
@@ -39,6 +39,11 @@ def _each_archive(
     return union_sources(map_concurrently(spark, run, GRANULARITIES).values())
 
 
+def ingest_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Row counts and control totals of the three archives, per context and overall."""
+    return profiling.ingest_summary(read_archives(spark, sf_dir))
+
+
 def impute_medians(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The match archive without its dead column and with exact medians in all numeric gaps."""
     archive = read_archive(spark, sf_dir, TEAM_OUTCOME)
@@ -100,11 +105,10 @@ def scaled_training_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def build_feature_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store each archived match's standardised first-half features for lookup by id."""
-    archives = read_archives(spark, sf_dir, *STORE_GRANULARITIES)
-    scaled = map_concurrently(
-        spark, lambda name: jobs.store_ready_rows(archives[name], name, scaled=True), archives
+    store = jobs.store_from_archives(
+        read_archives(spark, sf_dir, *STORE_GRANULARITIES),
+        FeatureStore(spark, new_output_folder(spark, "feature-store")),
     )
-    store = jobs.write_feature_store(scaled, new_output_folder(spark, "feature-store"))
     sided = by_side("ht_shots", "ht_sog", "ht_goals", "ht_fouls", "ht_corners", "ht_yellow_cards")
     return store.select(*STORE_KEY, "row_id", "competition_type", *HALFTIME_DIFFERENCES, *sided)
 

@@ -178,3 +178,17 @@ FEATURE_TARGET_CORRELATION = _union(
     if feature.startswith("ht_")
     for target in _TARGETS[granularity]
 )
+
+INGEST_SUMMARY = """
+SELECT if(grouping(source_context) = 1, 'ALL', source_context) AS source_context,
+       count(a) AS outcome_rows, count(b) AS sog_rows, count(c) AS player_rows,
+       coalesce(sum(shot), 0)::BIGINT AS shot_goals,
+       coalesce(sum(official), 0)::BIGINT AS official_goals,
+       coalesce(sum(total_sog), 0)::BIGINT AS player_shots_on_goal
+FROM (
+    SELECT source_context, row_id AS a, total_goals AS shot FROM outcome_archive
+    UNION ALL BY NAME SELECT source_context, row_id AS b, total_goals AS official FROM sog_archive
+    UNION ALL BY NAME SELECT source_context, row_id AS c, total_sog FROM player_archive
+)
+GROUP BY ROLLUP (source_context)
+"""

@@ -10,11 +10,13 @@ from matchcast.operators import extraction, gateway, requests, scoring
 from matchcast.operators.cleaning import clean_and_enrich
 from matchcast.operators.feature_store import STORE_GRANULARITIES
 from matchcast.operators.frames import union_sources
-from matchcast.plans.preparation import store_ready_rows, write_feature_store
+from matchcast.plans.preparation import store_from_archives
+from matchcast.plans.serving import publish
 from matchcast.schemas import GRANULARITIES
 from matchcast.session import map_concurrently
+from matchcast.sources.prepared import FeatureStore
 from matchcast.sources.tables import read_archive, read_archives, read_match_data, read_table
-from matchcast.sources.workspace import new_output_folder, write_and_read
+from matchcast.sources.workspace import new_output_folder
 
 
 def deployed_models(spark: SparkSession, sf_dir: str) -> dict[str, LinearModel]:
@@ -23,11 +25,9 @@ def deployed_models(spark: SparkSession, sf_dir: str) -> dict[str, LinearModel]:
 
 def raw_feature_store(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the archived matches unscaled, since the deployed models bring their own scalers."""
-    archives = read_archives(spark, sf_dir, *STORE_GRANULARITIES)
-    filled = map_concurrently(
-        spark, lambda name: store_ready_rows(archives[name], name, scaled=False), archives
-    )
-    return write_feature_store(filled, new_output_folder(spark, "feature-store"))
+    store = FeatureStore(spark, new_output_folder(spark, "feature-store"))
+    store_from_archives(read_archives(spark, sf_dir, *STORE_GRANULARITIES), store, scaled=False)
+    return store.read_raw()
 
 
 def _requests(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -35,9 +35,7 @@ def _requests(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _publish(answers: DataFrame, label: str) -> DataFrame:
-    """Store answers with their model version and time, and return them as read back."""
-    folder = new_output_folder(answers.sparkSession, label)
-    return write_and_read(scoring.stamped(answers), folder).select(*answers.columns)
+    return publish(answers, new_output_folder(answers.sparkSession, label)).select(*answers.columns)
 
 
 def score_archived_rows(spark: SparkSession, sf_dir: str) -> DataFrame:

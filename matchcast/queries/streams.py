@@ -25,13 +25,13 @@ def _follow_feed(
 ) -> DataFrame:
     snapshots = stream_table(spark, sf_dir, "feed_snapshots")
     job.start(snapshots, deployed_models(spark, sf_dir)).awaitTermination()
-    return job.read()
+    return job.read().drop("model_version")
 
 
 def stream_feed_predictions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score each feed snapshot as it arrives."""
     job = FeedPredictions(spark, new_output_folder(spark, "feed-stream"))
-    return _follow_feed(spark, sf_dir, job).drop("ts", "model_version", "generated_at")
+    return _follow_feed(spark, sf_dir, job).drop("ts", "generated_at")
 
 
 def stream_latest_prediction(spark: SparkSession, sf_dir: str) -> DataFrame:

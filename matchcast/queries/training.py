@@ -11,22 +11,26 @@ from pyspark.sql import functions as F
 from matchcast.models import specs
 from matchcast.models.base import output_columns, type_indicators
 from matchcast.models.boosting import fit_boosted
+from matchcast.models.comparison import compare_learners
 from matchcast.models.examples import NO_FOLD, Examples
 from matchcast.models.registry import ModelRegistry, StoredModel
 from matchcast.models.trained import TrainedModel
 from matchcast.models.tuning import tune
 from matchcast.operators import evaluation
-from matchcast.operators.cleaning import clean_and_enrich
+from matchcast.operators.cleaning import backfill_competition_type, clean_and_enrich
 from matchcast.operators.frames import local_table, union_sources
 from matchcast.operators.markets import PUBLISHED_FIELDS
+from matchcast.operators.requests import answer_requests
 from matchcast.operators.scaling import Scaler
 from matchcast.operators.splitting import fold_column
 from matchcast.plans import count_models, end_to_end, release
-from matchcast.plans.preparation import prepare_tables
+from matchcast.plans.preparation import prepare_tables, store_from_sets
+from matchcast.plans.serving import publish
 from matchcast.plans.training import predict_prepared_rows, train_models, training_summary
 from matchcast.schemas import ID_COLUMNS, TEAM_OUTCOME, TEAM_SOG
-from matchcast.sources.prepared import PreparedSets
-from matchcast.sources.tables import read_archive, read_archives, read_match_data
+from matchcast.session import run_concurrently
+from matchcast.sources.prepared import FeatureStore, PreparedSets
+from matchcast.sources.tables import read_archive, read_archives, read_match_data, read_table
 from matchcast.sources.workspace import new_output_folder
 
 _IMPORTANCE_SETTING = specs.Candidate(specs.BOOSTED, 1, learning_rate=0.1, depth=3, trees=100)
@@ -139,20 +143,35 @@ def validate_exported_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     return release.validate_release(release_folder, run.sets, run.registry, fitted)
 
 
-def _goals_examples(spark: SparkSession, sf_dir: str, with_folds: bool) -> Examples:
-    """The whole goals archive as examples. Trees do not need their features scaled."""
-    spec = specs.TOTAL_GOALS
-    archive = read_archive(spark, sf_dir, TEAM_SOG)
-    rows = clean_and_enrich(archive, TEAM_SOG, [*spec.features, spec.target])
-    features = (*spec.features, *type_indicators(rows))
-    fold = fold_column(archive) if with_folds else None
-    return Examples.count(rows, features, F.col(spec.target), fold)
+def score_requests_with_release(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Answer the stored and live requests with freshly trained and exported models."""
+    run, release_folder = release_from_archives(spark, sf_dir)
+    store = FeatureStore(spark, f"{run.folder}/store")
+    store_from_sets(run.sets, store)
+    deployed = release.load_release(spark, release_folder)
+    requests = read_table(spark, sf_dir, "prediction_requests")
+    responses = answer_requests(requests, store.read_raw(), deployed.models, deployed.version)
+    return publish(responses, f"{run.folder}/responses").drop("generated_at")
+
+
+def _archive_examples(
+    spark: SparkSession, sf_dir: str, spec: specs.ModelSpec, with_folds: bool = True
+) -> Examples:
+    """A model's whole archive as examples, filled but not scaled."""
+    archive = read_archive(spark, sf_dir, spec.granularity)
+    rows, indicators, fold = run_concurrently(
+        spark,
+        lambda: clean_and_enrich(archive, spec.granularity, [*spec.features, spec.target]),
+        lambda: type_indicators(backfill_competition_type(archive)),
+        lambda: fold_column(archive) if with_folds else None,
+    )
+    return Examples.count(rows, (*spec.features, *indicators), F.col(spec.target), fold)
 
 
 def grid_search_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five fold errors of every boosting setting for the goals model, with the best marked."""
     spec = specs.TOTAL_GOALS
-    tuning = tune(spec.name, _goals_examples(spark, sf_dir, with_folds=True), spec.candidates)
+    tuning = tune(spec.name, _archive_examples(spark, sf_dir, spec), spec.candidates)
     rows = [
         (
             result.candidate.number,
@@ -176,13 +195,19 @@ def grid_search_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def boosted_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features of one boosted goals model, ranked by their share of its gain."""
-    examples = _goals_examples(spark, sf_dir, with_folds=False)
+    examples = _archive_examples(spark, sf_dir, specs.TOTAL_GOALS, with_folds=False)
     (trees,) = fit_boosted(examples, [_IMPORTANCE_SETTING], [NO_FOLD]).values()
     model = TrainedModel(specs.TOTAL_GOALS.name, examples.feature_names, trees, Scaler({}))
     ranked = evaluation.rank_features(model.feature_importance(spark)).drop("model")
     return ranked.withColumn("in_top_ten", F.col("importance_rank") <= evaluation.TOP_FEATURES)
 
 
+def compare_player_learners(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cross-validated R2 of boosting for the player model against simpler learners."""
+    spec = specs.PLAYER_SHOTS.without_tuning()
+    return compare_learners(spec, _archive_examples(spark, sf_dir, spec))
+
+
 def fit_poisson_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The coefficients of the penalised Poisson regressions for corners and cards."""
     return count_models.poisson_coefficients(read_archive(spark, sf_dir, TEAM_OUTCOME))

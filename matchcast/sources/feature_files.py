@@ -37,7 +37,7 @@ from matchcast.schemas import (
     TEAM_OUTCOME,
     TEXT_COLUMNS,
 )
-from matchcast.session import map_concurrently
+from matchcast.session import map_concurrently, shuffle_partitions
 from matchcast.sources import storage
 from matchcast.sources.landing import FEATURES_FOLDER, relative_path
 from matchcast.sources.workspace import materialize
@@ -157,7 +157,7 @@ def write_feature_files(tables: Mapping[str, DataFrame], folder: str) -> None:
             labelled[granularity]
             .withColumns(on_one_line)
             .join(sizes[granularity], "context")
-            .repartition("context", part)
+            .repartition(shuffle_partitions(spark), "context", part)
             .sortWithinPartitions("context", *keys)
         )
         _csv_writer(rows.select(*columns, "context")).csv(target, header=True)

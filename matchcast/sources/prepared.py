@@ -1,13 +1,14 @@
-"""Prepared train and holdout sets and their scalers, as Parquet per granularity."""
+"""What preparation stores: train and holdout sets, their scalers, and the feature store."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.operators.frames import collect_bounded, local_table
+from matchcast.operators.frames import by_value, collect_bounded, local_table, measure_columns
 from matchcast.operators.scaling import Scaler
 from matchcast.sources import storage
 from matchcast.sources.workspace import write_and_read
@@ -57,3 +58,36 @@ class PreparedSets:
         table = self.spark.read.schema(SCALER_SCHEMA).parquet(path)
         rows = collect_bounded(table, MAX_SCALED_FEATURES, "scaled features")
         return Scaler({name: (mean, scale) for name, mean, scale in rows})
+
+
+@dataclass(frozen=True)
+class FeatureStore:
+    """The stored rows for scoring by match id, with the scalers that were applied to them."""
+
+    spark: SparkSession
+    folder: str
+
+    def write(self, rows: DataFrame, scalers: Mapping[str, Scaler]) -> DataFrame:
+        """Store the rows, sorted so that a lookup can skip row groups, and read them back."""
+        in_order = rows.sortWithinPartitions("granularity", "match_id")
+        stored = write_and_read(in_order, f"{self.folder}/rows", "granularity")
+        statistics = {granularity: scaler.statistics for granularity, scaler in scalers.items()}
+        storage.write_json(self.spark, f"{self.folder}/scalers.json", statistics)
+        return stored
+
+    def read_raw(self) -> DataFrame:
+        """The rows in their original units.
+
+        Every model brings its own scaler. Undoing the store's means that features are scaled
+        exactly once, and rightly even if the store was rebuilt after the model was trained.
+        """
+        stored = storage.read_json(self.spark, f"{self.folder}/scalers.json")
+        scalers = {granularity: Scaler(statistics) for granularity, statistics in stored.items()}
+
+        def raw(name: str) -> Column:
+            values = {key: scaler.unscale(name, F.col(name)) for key, scaler in scalers.items()}
+            return by_value(F.col("granularity"), values)
+
+        rows = self.spark.read.parquet(f"{self.folder}/rows")
+        scaled = {name for statistics in stored.values() for name in statistics}
+        return rows.withColumns({name: raw(name) for name in measure_columns(rows) if name in scaled})

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import uuid
+from contextlib import closing
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -43,15 +45,15 @@ def scanned_uris(scan: DataFrame) -> DataFrame:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
-    """One small JSON document. Raises ``FileNotFoundError`` or, if damaged, ``ValueError``."""
+    """One small JSON document. Raises ``OSError`` or, if it is no JSON, ``ValueError``."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"{path} does not exist")
-    stream = file_system.open(location)
     try:
-        return json.loads(bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)))
-    finally:
-        stream.close()
+        with closing(file_system.open(location)) as stream:
+            return json.loads(bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)))
+    except Py4JJavaError as error:
+        raise OSError(f"cannot read {path}: {error.java_exception}") from error
 
 
 def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
@@ -59,11 +61,8 @@ def write_json(spark: SparkSession, path: str, document: Any, indent: int | None
     file_system, location = _locate(spark, path)
     hadoop = spark._jvm.org.apache.hadoop.fs
     draft = hadoop.Path(location.getParent(), f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft)
-    try:
+    with closing(file_system.create(draft)) as stream:
         stream.write(json.dumps(document, indent=indent, allow_nan=False).encode())
-    finally:
-        stream.close()
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(location.toUri(), file_system.getConf())

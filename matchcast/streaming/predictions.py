@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +13,7 @@ from matchcast.models.base import Model
 from matchcast.models.specs import RELEASE_VERSION
 from matchcast.operators.feed import is_ok
 from matchcast.operators.frames import last_per_key
-from matchcast.operators.requests import answer_live_requests, answer_stored_requests
+from matchcast.operators.requests import answer_requests
 from matchcast.operators.scoring import FEED_PREDICTIONS, score_snapshots, stamped
 from matchcast.sources.workspace import materialize
 from matchcast.streaming.sinks import BatchTables, append_to_log, read_log
@@ -22,6 +22,10 @@ from matchcast.streaming.sinks import BatchTables, append_to_log, read_log
 IDLE_AFTER = timedelta(minutes=30)
 
 
+def _versioned_predictions(version: str) -> list[str | Column]:
+    return [*FEED_PREDICTIONS, F.lit(version).alias("model_version")]
+
+
 class FeedPredictions:
     """Appends one row per snapshot: its predictions, or the status that refused it."""
 
@@ -53,10 +57,14 @@ class LatestPredictions:
         self._tables = BatchTables(spark, folder, keys={"latest": ["fi"]})
 
     def start(
-        self, snapshots: DataFrame, models: Mapping[str, Model], interval: str | None = None
+        self,
+        snapshots: DataFrame,
+        models: Mapping[str, Model],
+        version: str = RELEASE_VERSION,
+        interval: str | None = None,
     ) -> StreamingQuery:
         accepted = score_snapshots(snapshots, models).where(is_ok())
-        rows = accepted.select("fi", "snapshot_id", "ts", *FEED_PREDICTIONS)
+        rows = accepted.select("fi", "snapshot_id", "ts", *_versioned_predictions(version))
         newest = last_per_key(rows, ["fi"], ["ts", "snapshot_id"])
         return self._tables.start(newest, lambda changed: {"latest": changed}, "update", interval)
 
@@ -77,10 +85,15 @@ class ActiveFixtures:
         self._idle_after = idle_after
 
     def start(
-        self, snapshots: DataFrame, models: Mapping[str, Model], interval: str | None = None
+        self,
+        snapshots: DataFrame,
+        models: Mapping[str, Model],
+        version: str = RELEASE_VERSION,
+        interval: str | None = None,
     ) -> StreamingQuery:
         idle = f"{self._idle_after.total_seconds():.0f} seconds"
-        prediction = F.when(is_ok(), F.struct("ts", "snapshot_id", *FEED_PREDICTIONS))
+        dated = F.struct("ts", "snapshot_id", *_versioned_predictions(version))
+        prediction = F.when(is_ok(), dated)
         # An aggregate reduces a hot fixture before the shuffle, and the watermark evicts it.
         recent = (
             score_snapshots(snapshots, models)
@@ -124,16 +137,11 @@ class RequestResponses:
         requests: DataFrame,
         store: DataFrame,
         models: Mapping[str, Model],
-        store_models: Mapping[str, Model] | None = None,
         version: str = RELEASE_VERSION,
         interval: str | None = None,
     ) -> StreamingQuery:
-        """``models`` take raw features. A store of scaled features needs ``store_models`` too."""
-
         def respond(batch: DataFrame) -> dict[str, DataFrame]:
-            stored = answer_stored_requests(batch, store, store_models or models, version)
-            live = answer_live_requests(batch, models, version)
-            return {"responses": stamped(stored.unionByName(live))}
+            return {"responses": stamped(answer_requests(batch, store, models, version))}
 
         return self._tables.start(requests, respond, interval=interval)
 

@@ -41,6 +41,7 @@ STATED_IN_SQL = {
     landing.merge_feature_sources: landing_sql.MERGED_FEATURE_SOURCES,
     landing.resume_source_extraction: landing_sql.RESUMED_EXTRACTION,
     landing.prepare_datasets: landing_sql.PREPARED_SPLIT_SUMMARY,
+    preparation.ingest_summary: preparation_sql.INGEST_SUMMARY,
     preparation.impute_medians: preparation_sql.IMPUTED_MATCH_ROWS,
     preparation.enrich_player_rows: preparation_sql.ENRICHED_PLAYER_ROWS,
     preparation.player_history_average: preparation_sql.PLAYER_HISTORY_AVERAGE,
