@@ -48,7 +48,7 @@ _OPTIONS = {
     "training-only": {"action": "store_true", "help": "skip extraction and preparation"},
     "medians-from-train": {"action": "store_true", "help": "keep the holdout out of the medians"},
     "no-tuning": {"action": "store_true", "help": "use only the first setting of each grid"},
-    "models": {"nargs": "+", "choices": MODEL_SPECS, "default": MODEL_SPECS, "help": "default: all"},
+    "models": {"nargs": "+", "choices": MODEL_SPECS, "default": MODEL_SPECS, "help": "only these"},
     "version": {"default": RELEASE_VERSION, "help": "version that the release is known by"},
     "keep": {"choices": FEED_STREAMS, "default": "all", "help": "which predictions to keep"},
     "interval": {"help": "keep running with this trigger, such as '2 minutes'"},

@@ -17,6 +17,7 @@ from matchcast.functions.numeric import (
     finite_or_null,
     four_places,
     is_finite,
+    published_chance,
     ten_thousandths,
 )
 from matchcast.schemas import OUTCOME_CLASSES
@@ -38,7 +39,8 @@ MEDIUM_CONFIDENCE = 0.50
 
 
 def _clip(value: Column, low: float, high: float) -> Column:
-    return F.when(is_finite(value), F.least(F.greatest(value, F.lit(low)), F.lit(high)))
+    finite = finite_or_null(value)
+    return F.when(finite < low, low).when(finite > high, high).otherwise(finite)
 
 
 def _either_side(probability: Column) -> Column:
@@ -51,7 +53,7 @@ def poisson_over(expected: Column, line: float) -> Column:
     rate = _clip(expected, MIN_RATE, _CERTAIN_RATE)
     series = F.lit(1.0)
     for count in range(math.floor(line), 0, -1):
-        series = 1.0 + series * rate / count
+        series = 1.0 + series * rate * (1 / count)
     return 1.0 - F.exp(-rate) * series
 
 
@@ -69,18 +71,22 @@ def confidence_band(confidence: Column) -> Column:
     )
 
 
+def is_complete(probabilities: Column) -> Column:
+    """Whether an array holds exactly one finite number for each outcome."""
+    home, draw, away = (is_finite(F.get(probabilities, k)) for k in range(len(OUTCOME_CLASSES)))
+    return (F.size(probabilities) == len(OUTCOME_CLASSES)) & home & draw & away
+
+
 def class_probabilities(probabilities: Column) -> list[Column]:
-    """Home, draw and away from an array; all null unless it is exactly three finite numbers."""
-    home, draw, away = (F.get(probabilities, place) for place in range(len(OUTCOME_CLASSES)))
-    complete = F.size(probabilities) == len(OUTCOME_CLASSES)
-    usable = complete & is_finite(home) & is_finite(draw) & is_finite(away)
-    return [F.when(usable, probability) for probability in (home, draw, away)]
+    """Home, draw and away from an array; all null unless it ``is_complete``."""
+    checked = F.when(is_complete(probabilities), probabilities)
+    return [F.get(checked, place) for place in range(len(OUTCOME_CLASSES))]
 
 
-def favourite_class(probabilities: Sequence[Column]) -> Column:
+def favourite_class(probabilities: Column | Sequence[Column]) -> Column:
     """The class 0, 1 or 2 with the largest probability, the first on a tie."""
-    largest = F.greatest(*probabilities)
-    return F.coalesce(*(F.when(p == largest, place) for place, p in enumerate(probabilities)))
+    chances = probabilities if isinstance(probabilities, Column) else F.array(*probabilities)
+    return (F.array_position(chances, F.array_max(chances)) - 1).cast("int")
 
 
 def class_name(class_index: Column) -> Column:
@@ -111,9 +117,9 @@ def outcome_market(probabilities: Sequence[Column]) -> Market:
 def over_under(over: Column) -> Market:
     """Both sides of a line, from the unrounded chance of going over it."""
     return {
-        "over_probability": four_places(over),
-        "under_probability": four_places(1.0 - over),
-        "confidence_score": four_places(_either_side(over)),
+        "over_probability": published_chance(over),
+        "under_probability": published_chance(1.0 - over),
+        "confidence_score": published_chance(_either_side(over)),
     }
 
 
@@ -164,15 +170,13 @@ def btts_market(expected_goals: Column, home_share: Column) -> Market:
     """Both teams to score, with the goals split into two independent Poisson counts."""
     goals = _clip(expected_goals, MIN_RATE, math.inf)
     share = _clip(home_share, 0.0, 1.0)
-    home_blank = F.exp(-goals * share)
-    away_blank = F.exp(-goals * (1.0 - share))
-    both = (1.0 - home_blank) * (1.0 - away_blank)
-    neither = home_blank * away_blank
+    both = F.expm1(-goals * share) * F.expm1(-goals * (1.0 - share))
+    neither = F.exp(-goals)
     return {
-        "btts_probability": four_places(both),
-        "one_team_only_probability": four_places(1.0 - both - neither),
-        "no_goal_probability": four_places(neither),
-        "confidence_score": four_places(_either_side(both)),
+        "btts_probability": published_chance(both),
+        "one_team_only_probability": published_chance(1.0 - both - neither),
+        "no_goal_probability": published_chance(neither),
+        "confidence_score": published_chance(_either_side(both)),
     }
 
 

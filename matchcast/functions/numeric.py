@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 PUBLISHED_STEPS = 10_000.0
 # From here on a double is too coarse to be rounded to four decimal places.
-_TOO_LARGE_TO_ROUND = 1e12
+_TOO_COARSE = 1e12
 
 
 def is_finite(value: Column) -> Column:
@@ -18,15 +18,17 @@ def is_finite(value: Column) -> Column:
 
 
 def finite_or_null(value: Column) -> Column:
-    """The value as a double, with NaN and the infinities turned into null."""
-    number = value.cast("double")
-    return F.when(F.abs(number) < math.inf, number)
+    """A number as a double, with NaN and the infinities turned into null.
+
+    The remainder by infinity keeps a finite number and makes the others NaN. Unlike a ``when`` it
+    names the value once, so a costly one is not computed twice.
+    """
+    return F.nanvl(value % math.inf, F.lit(None))
 
 
 def finite_or(value: Column, default: float | None) -> Column:
-    """The value as a double, or ``default`` where it is null, NaN or infinite."""
-    number = value.cast("double")
-    return F.when(F.abs(number) < math.inf, number).otherwise(default)
+    """A number as a double, or ``default`` where it is null, NaN or infinite."""
+    return F.ifnull(finite_or_null(value), F.lit(default))
 
 
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
@@ -39,11 +41,15 @@ def ten_thousandths(value: Column) -> Column:
     return F.rint(value * PUBLISHED_STEPS)
 
 
-def four_places(value: Column) -> Column:
-    """Round to the four published decimal places.
+def published_chance(probability: Column) -> Column:
+    """A probability to four decimal places.
 
-    Spark's own ``round`` builds a BigDecimal for every double, which costs more than all the
-    rest of a market. Adding zero turns a negative zero into a plain one.
+    Spark's own rounding builds a BigDecimal for every double, which costs more than all the rest
+    of a market. Adding zero turns a negative zero into a plain one.
     """
-    rounded = ten_thousandths(value) / PUBLISHED_STEPS + 0.0
-    return F.when(F.abs(value) < _TOO_LARGE_TO_ROUND, rounded).otherwise(value)
+    return ten_thousandths(probability) / PUBLISHED_STEPS + 0.0
+
+
+def four_places(value: Column) -> Column:
+    """A number of any size to four decimal places."""
+    return F.when(F.abs(value) < _TOO_COARSE, published_chance(value)).otherwise(value)

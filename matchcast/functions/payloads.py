@@ -8,13 +8,15 @@ when a key is absent, which is what the feed's alternative key names need.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchcast.functions.numeric import finite_or
-from matchcast.functions.text import DECIMAL_PATTERN, strip_white_space
+from matchcast.functions.text import parse_number, strip_white_space
 
 UNKNOWN_PERIOD = "UNKNOWN"
+TEAM_STATISTICS = ("on_target", "off_target", "fouls", "corners", "yellow_cards")
 
 _END_MARK = "end of payload"
 _SIDES = "struct<home:variant, away:variant>"
@@ -24,10 +26,7 @@ _ENVELOPE = (
     f"scores:variant, score:variant, stats:{_SIDES}>>"
 )
 _SCOREBOARD = "struct<home:variant, away:variant, home_score:variant, away_score:variant>"
-_TEAM_STATISTICS = (
-    "struct<on_target:variant, off_target:variant, "
-    "fouls:variant, corners:variant, yellow_cards:variant>"
-)
+_TEAM = "struct<" + ", ".join(f"{key}:string" for key in TEAM_STATISTICS) + ">"
 
 _JSON_SUCCESS = ("1", "1.0", "true")
 _JSON_NOTHING = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
@@ -57,13 +56,6 @@ def is_refusal(parsed: Column, envelope: Column) -> Column:
     return ~succeeded | (envelope["results"]["stats"].isNull() & results.isin(*_JSON_NOTHING))
 
 
-def number_or(value: Column, default: float = 0.0) -> Column:
-    """A JSON number, decimal text or ``true`` as a double; the default for anything else."""
-    text = value.try_cast("string")
-    readable = text.rlike(DECIMAL_PATTERN) | (text == "true")
-    return finite_or(F.when(readable, value.try_cast("double")), default)
-
-
 def _as_text(value: Column) -> Column:
     text = strip_white_space(value.try_cast("string"))
     return F.when(F.is_variant_null(value), "None").otherwise(text)
@@ -91,8 +83,8 @@ def statistics_block(results: Column, payload: Column) -> Column:
 
 
 def team_statistics(side: Column) -> Column:
-    """One side of a statistics block; null if it is absent or no object."""
-    return side.try_cast(_TEAM_STATISTICS)
+    """One side of a statistics block as texts; null if it is absent or no object."""
+    return side.try_cast(_TEAM)
 
 
 def scoreboard(results: Column) -> Column:
@@ -100,4 +92,17 @@ def scoreboard(results: Column) -> Column:
 
 
 def goals(scoreboard: Column, side: str) -> Column:
-    return number_or(F.coalesce(scoreboard[side], scoreboard[f"{side}_score"]))
+    return F.coalesce(scoreboard[side], scoreboard[f"{side}_score"])
+
+
+def coerce_numbers(values: Iterable[tuple[Column, Column]], default: float = 0.0) -> Column:
+    """An array of doubles from values that are each given as text and as a variant.
+
+    JSON numbers, decimal text and ``true`` are read, and anything else gives the default. The
+    variant is slow to cast and is only needed to tell ``true`` from the text "true".
+    """
+    texts = (
+        F.when(text == "true", variant.try_cast("int").cast("string")).otherwise(text)
+        for text, variant in values
+    )
+    return F.transform(F.array(*texts), lambda text: F.ifnull(parse_number(text), F.lit(default)))

@@ -37,7 +37,7 @@ from matchcast.models.trees import (
     boost,
 )
 from matchcast.operators.ranks import Bucket, Distribution
-from matchcast.sources.workspace import shared_folder
+from matchcast.sources.workspace import materialize, shared_folder
 
 MAX_BINS = 256
 # About 200 MB of arrays. Beyond it, one job per tree level is also the faster way.
@@ -71,15 +71,12 @@ def fit_boosted(
         np.repeat(np.arange(len(thresholds)), [len(cuts) for cuts in thresholds]),
         np.concatenate(thresholds),
     )
-    cells = _count_cells(examples, thresholds).persist()
-    try:
-        size = cells.count()
-        if size <= max_cells_per_task:
-            ensembles = _fit_side_by_side(cells, examples.columns, splits, fits)
-        else:
-            ensembles = _fit_partitioned(cells, size, examples.columns, splits, fits)
-    finally:
-        cells.unpersist()
+    cells, size = _count_cells(examples, thresholds), examples.size
+    if size > max_cells_per_task:
+        cells = materialize(cells)
+        size = cells.select(examples.columns).distinct().count()
+    fit = _fit_side_by_side if size <= max_cells_per_task else _fit_partitioned
+    ensembles = fit(cells, examples.columns, splits, fits)
 
     grown = {(f.learning_rate, f.depth, f.held_out): trees for f, trees in zip(fits, ensembles)}
     return {
@@ -185,7 +182,7 @@ def _fit_side_by_side(
 
 
 def _fit_partitioned(
-    cells: DataFrame, size: int, features: Sequence[str], splits: Splits, fits: Sequence[Fit]
+    cells: DataFrame, features: Sequence[str], splits: Splits, fits: Sequence[Fit]
 ) -> list[TreeEnsemble]:
     spark = cells.sparkSession
     shared_folder(spark)
@@ -196,7 +193,7 @@ def _fit_partitioned(
             block = build(pa.Table.from_batches(received), fits)
             yield pa.record_batch({"block": [cloudpickle.dumps(block)]})
 
-    partitions = max(math.ceil(size / CELLS_PER_BLOCK), 2)
+    partitions = max(math.ceil(cells.count() / CELLS_PER_BLOCK), 2)
     packed = cells.repartition(partitions, *features, "fold").mapInArrow(pack, "block binary")
     partitioned = _PartitionedCells(packed.rdd.map(lambda row: cloudpickle.loads(row.block)))
     try:

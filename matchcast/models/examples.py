@@ -70,6 +70,7 @@ class Examples:
     @cached_property
     def _fold_summaries(self) -> list[Row]:
         summary = self.rows.groupBy("fold").agg(
+            F.count("*").alias("examples"),
             F.sum("weight").alias("weight"),
             F.array(*self.label_totals()).alias("totals"),
             F.array(*map(F.min, self.columns)).alias("lowest"),
@@ -77,6 +78,11 @@ class Examples:
         )
         return sorted(collect_bounded(summary, MAX_FOLDS, "folds"))
 
+    @property
+    def size(self) -> int:
+        """The number of distinct examples."""
+        return sum(summary.examples for summary in self._fold_summaries)
+
     @property
     def folds(self) -> list[int]:
         """The folds that have rows."""

@@ -14,6 +14,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from matchcast.models.examples import NO_FOLD, Examples
+from matchcast.session import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +42,10 @@ class PoissonRegression:
         weighted = (weight * value for weight, value in zip(self.weights, features) if weight)
         return self.rate * F.exp(sum(weighted, F.lit(0.0)))
 
+    def predict_array(self, columns: np.ndarray) -> np.ndarray:
+        """One row of outputs for features by rows."""
+        return self.rate * np.exp(np.array([self.weights]) @ columns)
+
     def importances(self, features: int) -> np.ndarray:
         """The absolute weights, which are comparable because features are standardised."""
         return np.abs(self.weights[:features])

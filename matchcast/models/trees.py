@@ -23,7 +23,11 @@ MIN_CHILD_HESSIAN = 1.0
 CLASS_LEAF_PENALTY = 1.0
 # Gains this close are a tie, so that the order in which sums were added never picks the split.
 GAIN_TIE = 1e-9
+
+# Sizes that only affect speed.
 ROWS_PER_CHUNK = 256
+CELLS_PER_JOINT_VALUE = 32
+JOINT_VALUE_LIMITS = (256, 4096)
 
 
 class Level(NamedTuple):
@@ -67,9 +71,9 @@ class TreeEnsemble:
 
     def predict_array(self, columns: np.ndarray) -> np.ndarray:
         """Outputs by rows for features by rows: a value, or the probability of each class."""
-        nodes_per_level = (2**level for level in range(self.feature.shape[1].bit_length()))
+        widths = (2**level for level in range(self.feature.shape[1].bit_length()))
         tables = (self.feature, self.threshold, self.gain)
-        levels = [Level(*(t[:, n - 1 : 2 * n - 1].ravel() for t in tables)) for n in nodes_per_level]
+        levels = [Level(*(table[:, n - 1 : 2 * n - 1].ravel() for table in tables)) for n in widths]
         scores = np.empty((self.outputs, columns.shape[1]))
         for start in range(0, columns.shape[1], ROWS_PER_CHUNK):
             chunk = np.ascontiguousarray(columns[:, start : start + ROWS_PER_CHUNK])
@@ -181,7 +185,7 @@ def _bundle_features(columns: np.ndarray, splits: Splits) -> list[tuple[np.ndarr
     A bundle is each cell's joint value, the places of the bundle's splits in the sums, and a
     matrix that says which joint values go right at which of these splits.
     """
-    most_values = np.clip(columns.shape[1] // 32, 64, 2048)
+    most_values = np.clip(columns.shape[1] // CELLS_PER_JOINT_VALUE, *JOINT_VALUE_LIMITS)
     groups: list[tuple[list[int], np.ndarray]] = []
     for feature, values in enumerate(columns):
         codes = np.unique_inverse(values).inverse_indices

@@ -18,7 +18,7 @@ from matchcast.models.poisson import PoissonRegression, fit_poisson
 from matchcast.models.specs import BOOSTED, POISSON, Candidate
 from matchcast.models.trees import TreeEnsemble
 from matchcast.operators import evaluation
-from matchcast.operators.frames import by_value, precompute_if_few, union_sources
+from matchcast.operators.frames import precompute_if_few, spread
 from matchcast.session import map_concurrently, run_concurrently
 
 Predictor = TreeEnsemble | PoissonRegression
@@ -102,45 +102,30 @@ def _out_of_fold_outputs(
 ) -> DataFrame:
     """What each candidate predicts for each example when fitted without the example's fold."""
     features = examples.columns
-    rows = examples.rows.withColumnRenamed("label", "actual")
-    ensembles = [
-        (candidate.number, fold, predictor)
+    by_fold = [
+        (candidate.family, candidate.number, fold, predictor)
         for (candidate, fold), predictor in fitted.items()
-        if candidate.family == BOOSTED and fold != NO_FOLD
+        if fold != NO_FOLD
     ]
 
-    def apply_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, fold, ensemble in ensembles:
+            for family, number, fold, predictor in by_fold:
                 unseen = batch.filter(batch["fold"].to_numpy() == fold)
-                outputs = ensemble.predict_array(np.stack([unseen[name] for name in features]))
-                predicted = outputs[0] if ensemble.outputs == 1 else outputs.argmax(axis=0)
-                yield (
-                    unseen.select(["fold", "actual", "weight"])
-                    .append_column("candidate_no", np.full(len(unseen), number, np.int32))
-                    .append_column("predicted", predicted.astype(float))
+                outputs = predictor.predict_array(np.stack([unseen[name] for name in features]))
+                predicted = outputs[0] if predictor.outputs == 1 else outputs.argmax(axis=0)
+                yield pa.record_batch(
+                    {
+                        "family": pa.repeat(family, len(unseen)),
+                        "candidate_no": np.full(len(unseen), number, np.int32),
+                        "fold": unseen["fold"],
+                        "weight": unseen["weight"],
+                        "actual": unseen["label"],
+                        "predicted": predicted.astype(float),
+                    }
                 )
 
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    schema = "fold int, actual double, weight bigint, candidate_no int, predicted double"
-    frames = []
-    if any(candidate.family == BOOSTED for candidate, _ in fitted):
-        by_trees = rows.repartition(cores).mapInArrow(apply_trees, schema)
-        frames.append(by_trees.withColumn("family", F.lit(BOOSTED)))
-    for candidate in {c for c, _ in fitted if c.family == POISSON}:
-        rates = {
-            fold: predictor.predict([F.col(name) for name in features])
-            for (owner, fold), predictor in fitted.items()
-            if owner == candidate
-        }
-        frames.append(
-            rows.select(
-                "fold",
-                "actual",
-                "weight",
-                F.lit(candidate.number).alias("candidate_no"),
-                by_value(F.col("fold"), rates).alias("predicted"),
-                F.lit(POISSON).alias("family"),
-            )
-        )
-    return union_sources(frames)
+    return spread(examples.rows).mapInArrow(
+        predict,
+        "family string, candidate_no int, fold int, weight bigint, actual double, predicted double",
+    )

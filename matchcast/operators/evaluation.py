@@ -2,7 +2,7 @@
 
 The operators take plain columns: ``actual`` and ``predicted``, with ``model``, ``stage``,
 ``family``, ``candidate_no``, ``fold``, ``example_id`` and ``output_id`` where they need them. So
-the same code judges the outputs logged by earlier models and those of a training run.
+the same code evaluates the outputs logged by earlier models and those of a training run.
 """
 
 from __future__ import annotations
@@ -13,7 +13,12 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchcast.functions.markets import class_name, class_probabilities, favourite_class
+from matchcast.functions.markets import (
+    class_name,
+    class_probabilities,
+    favourite_class,
+    is_complete,
+)
 from matchcast.functions.numeric import finite_or_null, is_finite, ratio_or_zero
 from matchcast.models.specs import BOOSTED, MATCH_OUTCOME, MODEL_SPECS, QualityGate
 from matchcast.operators.frames import by_value, local_table, precompute_if_few
@@ -42,19 +47,13 @@ def with_predicted_class(outputs: DataFrame) -> DataFrame:
 
     A label that is no class and probabilities that are not three finite numbers become null.
     """
-    actual, classifier = F.col("actual"), is_classifier_row()
-    checked = F.array(*class_probabilities(F.col("probabilities")))
-    chances = [F.get("checked", place) for place in range(len(OUTCOME_CLASSES))]
-    favourite = favourite_class(chances).cast("double")
-    return (
-        outputs.withColumn("checked", checked)
-        .withColumns(
-            {
-                "actual": F.when(~classifier | actual.isin(*range(len(OUTCOME_CLASSES))), actual),
-                "predicted": F.when(classifier, favourite).otherwise(F.col("predicted")),
-            }
-        )
-        .drop("checked")
+    actual, chances, classifier = F.col("actual"), F.col("probabilities"), is_classifier_row()
+    favourite = F.when(is_complete(chances), favourite_class(chances).cast("double"))
+    return outputs.withColumns(
+        {
+            "actual": F.when(~classifier | actual.isin(*range(len(OUTCOME_CLASSES))), actual),
+            "predicted": F.when(classifier, favourite).otherwise(F.col("predicted")),
+        }
     )
 
 

@@ -64,30 +64,38 @@ def map_statistics(gated: DataFrame) -> DataFrame:
     The feed has no shot total, so shots are those on plus those off target, and goals are the
     scoreboard's. Training counts events instead; ``feature_shift`` measures the difference.
     """
-    results, block = F.col("results"), F.col("block")
+    results, block, parts = F.col("results"), F.col("block"), F.col("parts")
     found = F.when(is_ok(), payloads.statistics_block(results, F.col("payload")))
-    parts = F.struct(
+    opened = F.struct(
         F.when(is_ok(), payloads.scoreboard(results)).alias("scoreboard"),
         *(payloads.team_statistics(block[side]).alias(side) for side in SIDES),
     )
-    rows = with_costly_column(with_costly_column(gated, "block", found), "parts", parts)
+    rows = with_costly_column(with_costly_column(gated, "block", found), "parts", opened)
 
-    statistics, side_is_no_object = {}, F.lit(False)
-    for side in SIDES:
-        team = F.col("parts")[side]
-        side_is_no_object |= block[side].isNotNull() & team.isNull()
-        on_target = payloads.number_or(team["on_target"])
-        statistics[f"ht_goals_{side}"] = payloads.goals(F.col("parts.scoreboard"), side)
-        statistics[f"ht_shots_{side}"] = on_target + payloads.number_or(team["off_target"])
-        statistics[f"ht_sog_{side}"] = on_target
-        for name in ("fouls", "corners", "yellow_cards"):
-            statistics[f"ht_{name}_{side}"] = payloads.number_or(team[name])
+    def numbers(side: str) -> Column:
+        goals, team = payloads.goals(parts["scoreboard"], side), block[side]
+        statistics = [
+            (F.col(f"parts.{side}.{key}"), F.try_variant_get(team, f"$.{key}", "variant"))
+            for key in payloads.TEAM_STATISTICS
+        ]
+        return payloads.coerce_numbers([(goals.try_cast("string"), goals), *statistics])
 
+    statistics = {}
+    for side in SIDES:
+        keys = enumerate(("goals", *payloads.TEAM_STATISTICS))
+        number = {key: F.get(f"{side}_numbers", place) for place, key in keys}
+        number["sog"] = number.pop("on_target")
+        number["shots"] = number["sog"] + number.pop("off_target")
+        statistics.update({f"ht_{key}_{side}": value for key, value in number.items()})
+
+    bad_home, bad_away = (block[side].isNotNull() & parts[side].isNull() for side in SIDES)
+    status = F.when(bad_home | bad_away, "malformed").otherwise(F.col("status"))
     return (
-        rows.withColumn("status", F.when(side_is_no_object, "malformed").otherwise(F.col("status")))
+        rows.withColumn("status", status)
         .withColumn("competition_type", F.coalesce("competition_type", F.lit(DOMESTIC_LEAGUE)))
-        .withColumns({name: F.when(is_ok(), statistics[name]) for name in LIVE_STATISTICS})
-        .drop("payload", "results", "block", "parts")
+        .withColumns({f"{side}_numbers": F.when(is_ok(), numbers(side)) for side in SIDES})
+        .withColumns({name: statistics[name] for name in LIVE_STATISTICS})
+        .drop("payload", "results", "block", "parts", "home_numbers", "away_numbers")
     )
 
 

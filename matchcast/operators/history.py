@@ -84,8 +84,8 @@ def _within_slice(sliced: DataFrame, recent: int) -> DataFrame:
 
 def _rows_of_players_at_cuts(sliced: DataFrame) -> DataFrame:
     """Only the last player of a slice can go on in the next one."""
-    last_players = sliced.groupBy("slice").agg(F.max("player_id").alias("player_id"))
-    return sliced.join(precompute_if_few(last_players.select("player_id")), "player_id", "left_semi")
+    last_players = sliced.groupBy("slice").agg(F.max("player_id").alias("player_id")).drop("slice")
+    return sliced.join(precompute_if_few(last_players), "player_id", "left_semi")
 
 
 def _carried_totals(crossing: DataFrame, recent: int) -> DataFrame:

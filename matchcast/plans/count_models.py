@@ -45,7 +45,9 @@ class WholeTable:
         )
         return cls(rows, scaler, indicators)
 
-    def examples(self, features: Sequence[str], target: str, fold: Column | None = None) -> Examples:
+    def examples(
+        self, features: Sequence[str], target: str, fold: Column | None = None
+    ) -> Examples:
         names = (*features, *self.indicators)
         return Examples.count(self.scaler.transform(self.rows), names, F.col(target), fold)
 

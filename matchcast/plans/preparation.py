@@ -17,7 +17,7 @@ from matchcast.operators.frames import union_sources
 from matchcast.operators.scaling import Scaler
 from matchcast.operators.splitting import stratified_split
 from matchcast.schemas import HOLDOUT, PLAYER_SOG, TEAM_OUTCOME, TEAM_SOG, TRAIN
-from matchcast.session import map_concurrently
+from matchcast.session import map_concurrently, run_concurrently
 from matchcast.sources import storage
 from matchcast.sources.feature_files import load_feature_tables
 from matchcast.sources.prepared import FeatureStore, PreparedSets
@@ -35,10 +35,17 @@ def prepare_table(
     The scaler learns from the train rows only. Medians are by default those of the whole table;
     ``medians_from_train`` keeps the holdout out of them too.
     """
-    alive = cleaning.drop_dead_columns(rows, granularity)
-    split = stratified_split(cleaning.backfill_competition_type(alive))
+    typed = cleaning.backfill_competition_type(cleaning.drop_dead_columns(rows, granularity))
     is_train = F.col("split") == TRAIN
-    medians = cleaning.exact_medians(split.where(is_train) if medians_from_train else alive)
+    if medians_from_train:
+        split = stratified_split(typed)
+        medians = cleaning.exact_medians(split.where(is_train))
+    else:
+        split, medians = run_concurrently(
+            rows.sparkSession,
+            lambda: stratified_split(typed),
+            lambda: cleaning.exact_medians(typed),
+        )
     enriched = cleaning.enrich(cleaning.fill_gaps(split, medians), granularity)
     scaler = Scaler.fit(enriched.where(is_train))
     return scaler.transform(enriched), scaler

@@ -22,7 +22,7 @@ from matchcast.operators.frames import local_table
 from matchcast.operators.profiling import CARD_TARGETS, RARE_EVENT_MEAN
 from matchcast.operators.scaling import Scaler
 from matchcast.operators.splitting import fold_column
-from matchcast.schemas import HOLDOUT, OUTCOME_CLASSES, TRAIN
+from matchcast.schemas import OUTCOME_CLASSES
 from matchcast.session import map_concurrently, run_concurrently
 from matchcast.sources.prepared import PreparedSets
 
@@ -55,7 +55,7 @@ class _Dataset:
 
     @classmethod
     def load(cls, sets: PreparedSets, granularity: str) -> _Dataset:
-        train, holdout = sets.read(granularity, TRAIN), sets.read(granularity, HOLDOUT)
+        train, holdout = sets.read_both(granularity)
         details = run_concurrently(
             sets.spark,
             train.count,
@@ -188,14 +188,9 @@ def _evaluate(
     else:
         reports["residual_histogram"] = lambda: evaluation.residual_histogram(scored).drop("model")
 
-    scored.persist().count()
-    try:
-        figures = map_concurrently(
-            spark, lambda name: [row.asDict() for row in reports[name]().collect()], reports
-        )
-    finally:
-        scored.unpersist()
-
+    figures = map_concurrently(
+        spark, lambda name: [row.asDict() for row in reports[name]().collect()], reports
+    )
     scores = {row["model"]: row for row in figures.pop("scores")}
     own, baseline = scores.get(spec.name, {}), scores.get("baseline", {})
     metrics = ("accuracy",) if spec.is_classifier else ("mae", "rmse", "r2")

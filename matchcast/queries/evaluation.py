@@ -1,4 +1,4 @@
-"""Queries that judge models by their logged outputs."""
+"""Queries that evaluate models by their logged outputs."""
 
 from __future__ import annotations
 

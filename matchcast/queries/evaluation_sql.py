@@ -76,8 +76,8 @@ WITH residuals AS (
     SELECT model, least(1 + floor(30 * (r - lo) / (hi - lo)), 30)::INT AS bin, count(*) AS found
     FROM residuals JOIN ranges USING (model) GROUP BY ALL
 )
-SELECT model, bin, lo + (bin - 1) * (hi - lo) / 30 AS bin_low, lo + bin * (hi - lo) / 30 AS bin_high,
-       coalesce(found, 0) AS row_count, value_min, value_max
+SELECT model, bin, lo + (bin - 1) * (hi - lo) / 30 AS bin_low,
+       lo + bin * (hi - lo) / 30 AS bin_high, coalesce(found, 0) AS row_count, value_min, value_max
 FROM (SELECT *, unnest(range(1, 31))::INT AS bin FROM ranges) LEFT JOIN counted USING (model, bin)
 """
 
@@ -161,8 +161,9 @@ SELECT *, bool_and(passed) OVER () AS all_passed FROM per_model
 
 TOP_MODEL_FEATURES = """
 SELECT model, feature, avg(abs(weight)) AS importance,
-       row_number() OVER (PARTITION BY model ORDER BY importance DESC, min(feature_no), feature)::INT
-           AS importance_rank
+       row_number() OVER (
+           PARTITION BY model ORDER BY importance DESC, min(feature_no), feature
+       )::INT AS importance_rank
 FROM model_terms WHERE feature <> 'intercept'
 GROUP BY model, feature
 QUALIFY importance_rank <= 10

@@ -29,7 +29,8 @@ def _statistic(name: str) -> str:
 
 
 _GATED = f"""(
-    SELECT * REPLACE (if(period IN ('2', '2H', 'FT', 'ET', 'P'), 'outside_window', status) AS status)
+    SELECT * REPLACE (
+               if(period IN ('2', '2H', 'FT', 'ET', 'P'), 'outside_window', status) AS status)
     FROM (
         SELECT *, if(status = 'ok', coalesce(nullif({_text("$.timer.q", "$.timer.period")}, ''),
                                              {_text("$.time_status", "$.period")}, 'UNKNOWN'),

@@ -218,9 +218,9 @@ WITH filled AS (
     FROM filled GROUP BY 1, 2
 ), quotas AS (
     SELECT *, h * k // n + (
-               row_number() OVER (PARTITION BY granularity ORDER BY h * k % n DESC, competition_type)
-               <= h - sum(h * k // n) OVER (PARTITION BY granularity)
-           )::INT AS held_out
+        row_number() OVER (PARTITION BY granularity ORDER BY h * k % n DESC, competition_type)
+        <= h - sum(h * k // n) OVER (PARTITION BY granularity)
+    )::INT AS held_out
     FROM (SELECT *, (n + 9) // 10 AS h FROM strata)
 )
 SELECT granularity, competition_type, (k - held_out)::BIGINT AS train_rows,

@@ -55,7 +55,8 @@ SELECT output_id,
        if(status = 'ok', ['HOME', 'DRAW', 'AWAY'][{FAVOURITE} + 1], NULL) AS favorite_outcome,
        if(status = 'ok', list_max(shown), NULL) AS confidence_score
 FROM (
-    SELECT *, if({THREE_FINITE}, list_transform(probabilities, lambda p: round(p, 4)), NULL) AS shown
+    SELECT *,
+           if({THREE_FINITE}, list_transform(probabilities, lambda p: round(p, 4)), NULL) AS shown
     FROM model_outputs WHERE model = 'match_outcome'
 )
 """

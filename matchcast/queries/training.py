@@ -76,7 +76,8 @@ def _train_and_predict(spark: SparkSession, sf_dir: str, *models: specs.ModelSpe
     run = train_on_archives(spark, sf_dir, models)
     rows = run.sets.read(models[0].granularity)
     if not run.trained:
-        return local_table(spark, [], "row_id bigint, split string, actual double, predicted double")
+        skipped = "row_id bigint, split string, actual double, predicted double"
+        return local_table(spark, [], skipped)
     return union_sources(
         predict_prepared_rows(stored.model, rows).withColumns(
             {"model": F.lit(name), "family": F.lit(stored.model.family)}

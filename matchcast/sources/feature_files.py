@@ -249,13 +249,13 @@ def _describe_splits(lines: DataFrame, folder: str) -> DataFrame:
         )
 
     extents = lines.groupBy("uri", "split").agg(
-        F.count("*").alias("lines"),
-        F.min("position").alias("start"),
-        F.min_by("line", "position").alias("first_line"),
+        F.count("*").alias("lines"), F.min("position").alias("start")
     )
+    first_lines = lines.select(F.col("position").alias("start"), F.col("line").alias("first_line"))
     in_file = Window.partitionBy("uri").orderBy("split")
     return (
-        extents.withColumn("path", relative_path(lines.sparkSession, F.col("uri"), folder))
+        first_lines.join(precompute_if_few(extents), "start")
+        .withColumn("path", relative_path(lines.sparkSession, F.col("uri"), folder))
         .where(path.rlike(delivered) | path.rlike(written))
         .select(
             "uri",
@@ -281,30 +281,36 @@ def _places(header: Column, columns: Sequence[str]) -> Column:
 
 
 def _typed_records(lines: DataFrame, columns: Sequence[str], as_text: Collection[str]) -> DataFrame:
-    def typed(index: int, name: str) -> Column:
-        cell = F.col(f"cell_{index}")
-        text = F.nullif(cell, F.lit(""))
+    """The records among numbered lines, given where each of the columns stands in their file."""
+    numeric = [name for name in columns if name not in (*as_text, *ID_COLUMNS, "match_date")]
+    place = {name: F.get("places", index) for index, name in enumerate(columns)}
+
+    def typed(name: str) -> Column:
+        if name in numeric:
+            return F.get("numbers", numeric.index(name))
+        text = F.nullif(F.get("cells", place[name]), F.lit(""))
         if name == "source_context":
-            return F.when(F.col("places")[index] < 0, F.col("context")).otherwise(text)
+            return F.when(place[name] < 0, F.col("context")).otherwise(text)
         if name in as_text:
             return text
-        if name == "match_date":
-            return parse_date(cell)
-        return parse_id(cell) if name in ID_COLUMNS else parse_number(cell)
+        return parse_id(text) if name in ID_COLUMNS else parse_date(text)
 
-    cells = {f"cell_{i}": F.get("cells", F.col("places")[i]) for i in range(len(columns))}
+    # One loop over the numbers; a parser per column would be too much code for the JIT compiler.
+    numbers = F.transform(
+        F.array(*(place[name] for name in numeric)), lambda at: parse_number(F.get("cells", at))
+    )
     line_no = F.col("line_no").cast("bigint")
     return (
         lines.where(line_no > 0)
         .withColumn("cells", csv_cells(F.col("line")))
-        .withColumns(cells)
+        .withColumn("numbers", numbers)
         .select(
             "granularity",
             "path",
             line_no.alias("line_no"),
             # Not from the path, which changes each time a context is written again.
             F.xxhash64("context", line_no, "line").alias("row_id"),
-            *(typed(index, name).alias(name) for index, name in enumerate(columns)),
+            *(typed(name).alias(name) for name in columns),
         )
     )
 

@@ -23,10 +23,13 @@ from matchcast.sources import storage
 
 ship_with_tasks(__name__)
 
-SOURCE_FOLDER = "source"
 EVENTS_FOLDER = "source/events"
 FEATURES_FOLDER = "features"
 
+# Left alone, a scan makes a task of every 32 files however small they are.
+FILES_PER_TASK = 1_000
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def relative_path(spark: SparkSession, uri: Column, folder: str) -> Column:
     """The path of a scanned file below a folder, with the URI's escapes undone."""
@@ -38,7 +41,7 @@ def relative_path(spark: SparkSession, uri: Column, folder: str) -> Column:
 
 def _whole_files(scan: DataFrame, folder: str) -> DataFrame:
     path = relative_path(scan.sparkSession, F.col("_metadata.file_path"), folder)
-    return scan.select(path.alias("path"), F.col("value").alias("body"))
+    return scan.select(path.alias("path"), F.col("content").cast("string").alias("body"))
 
 
 def read_folder(spark: SparkSession, folder: str, below: str = "") -> DataFrame:
@@ -47,14 +50,15 @@ def read_folder(spark: SparkSession, folder: str, below: str = "") -> DataFrame:
     An empty file has a null body. As everywhere in Spark, names that start with a dot or an
     underscore are hidden.
     """
-    location = posixpath.join(folder, below)
-    scan = spark.read.text(location, wholetext=True, recursiveFileLookup=True)
-    files = _whole_files(scan, folder)
-
-    # A scan skips empty files. They are what the listing has and the scan does not.
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    scan = reader.load(posixpath.join(folder, below))
     listed = storage.scanned_uris(scan).select(
         relative_path(spark, F.col("uri"), folder).alias("path")
     )
+    tasks = max(listed.count() // FILES_PER_TASK, spark.sparkContext.defaultParallelism)
+    files = _whole_files(scan, folder).coalesce(tasks)
+
+    # A scan skips empty files. They are what the listing has and the scan does not.
     empty = listed.join(files.select("path"), "path", "left_anti")
     return files.unionByName(empty, allowMissingColumns=True)
 
@@ -70,10 +74,10 @@ def stream_event_folder(
     spark: SparkSession, folder: str, max_files_per_batch: int = 100_000
 ) -> DataFrame:
     """The event files of a loose data folder as they land."""
-    reader = spark.readStream.option("maxFilesPerTrigger", max_files_per_batch)
     # By default the source forgets files a week older than its newest, and then ignores them.
-    reader = reader.option("maxFileAge", "36500d")
-    return _whole_files(reader.text(f"{folder}/{EVENTS_FOLDER}", wholetext=True), folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
+    scan = reader.load(f"{folder}/{EVENTS_FOLDER}", "binaryFile", _FILE_SCHEMA)
+    return _whole_files(scan, folder)
 
 
 def unpack(files: DataFrame, folder: str, below: str = "") -> None:

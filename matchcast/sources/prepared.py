@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.operators.frames import by_value, collect_bounded, local_table, measure_columns
+from matchcast.operators.frames import by_value, collect_bounded, local_table
 from matchcast.operators.scaling import Scaler
+from matchcast.schemas import HOLDOUT, TRAIN
 from matchcast.sources import storage
 from matchcast.sources.workspace import write_and_read
 
@@ -34,15 +35,22 @@ class PreparedSets:
         """Store rows with a ``split`` column in place of the earlier sets, and read them back."""
         return write_and_read(rows, f"{self.sets_folder}/{granularity}", "split")
 
-    def read(self, granularity: str, split: str | None = None) -> DataFrame:
-        """One set, or whichever of the two exist. Raises ``FileNotFoundError`` without it."""
+    def read(self, granularity: str, *splits: str) -> DataFrame:
+        """The named sets, or whichever exist. Raises ``FileNotFoundError`` if one is missing."""
         table = f"{self.sets_folder}/{granularity}"
         names = storage.child_names(self.spark, table)
-        splits = [name.removeprefix("split=") for name in names if name.startswith("split=")]
-        if not splits or (split and split not in splits):
-            raise FileNotFoundError(f"no {split or 'prepared'} set of {granularity} in {table}")
+        written = {name.removeprefix("split=") for name in names if name.startswith("split=")}
+        missing = [split for split in splits if split not in written]
+        if missing or not written:
+            wanted = missing[0] if missing else "prepared"
+            raise FileNotFoundError(f"no {wanted} set of {granularity} in {self.sets_folder}")
         rows = self.spark.read.parquet(table)
-        return rows.where(F.col("split") == split) if split else rows
+        return rows.where(F.col("split").isin(*splits)) if splits else rows
+
+    def read_both(self, granularity: str) -> tuple[DataFrame, DataFrame]:
+        """The train set and the holdout set."""
+        rows = self.read(granularity, TRAIN, HOLDOUT)
+        return rows.where(F.col("split") == TRAIN), rows.where(F.col("split") == HOLDOUT)
 
     def write_scaler(self, granularity: str, scaler: Scaler) -> DataFrame:
         """Store a scaler as one row per feature, and read these rows back."""
@@ -90,4 +98,4 @@ class FeatureStore:
 
         rows = self.spark.read.parquet(f"{self.folder}/rows")
         scaled = {name for statistics in stored.values() for name in statistics}
-        return rows.withColumns({name: raw(name) for name in measure_columns(rows) if name in scaled})
+        return rows.withColumns({name: raw(name) for name in rows.columns if name in scaled})

@@ -9,6 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.sources import storage
 
+_WRITE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    # Counts compress so well that a default row group would be too much work for one task.
+    "parquet.block.size": str(8 * 2**20),
+}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -35,9 +41,7 @@ def new_scratch_folder(spark: SparkSession) -> str:
 
 def write_and_read(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store a result as Parquet in place of an earlier one, and return it as read back."""
-    df.write.mode("overwrite").partitionBy(*partition_by).option(
-        "partitionOverwriteMode", "static"
-    ).parquet(path)
+    df.write.mode("overwrite").partitionBy(*partition_by).options(**_WRITE_OPTIONS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).to(df.schema.toNullable())
 
 

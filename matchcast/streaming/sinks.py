@@ -20,8 +20,8 @@ COMPACT_AFTER = 50
 
 def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """Without an ``interval`` the stream works off what has landed and then stops."""
-    writer = stream.writeStream.option("checkpointLocation", checkpoint)
-    return writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    return stream.writeStream.option("checkpointLocation", checkpoint).trigger(**trigger)
 
 
 def append_to_log(stream: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:

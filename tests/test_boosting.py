@@ -35,7 +35,10 @@ def grow_tree(x, gradient, hessian, depth, penalty):
     if best is None:
         return lambda rows: np.full(len(rows), gradient.sum() / (hessian.sum() + penalty))
     feature, value, right = best
-    low, high = (grow_tree(x[s], gradient[s], hessian[s], depth - 1, penalty) for s in (~right, right))
+    low, high = (
+        grow_tree(x[side], gradient[side], hessian[side], depth - 1, penalty)
+        for side in (~right, right)
+    )
     return lambda rows: np.where(rows[:, feature] > value, high(rows), low(rows))
 
 

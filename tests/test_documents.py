@@ -50,9 +50,10 @@ def test_readability_agrees_with_a_strict_parser_on_every_cut_and_dropped_charac
 
     def expected(body):
         try:
-            return "ok" if all(isinstance(item, dict) for item in json.loads(body)) else "unreadable"
+            items = json.loads(body)
         except ValueError:
             return "unreadable"
+        return "ok" if all(isinstance(item, dict) for item in items) else "unreadable"
 
     assert statuses(spark, bodies) == list(map(expected, bodies))
 

@@ -28,7 +28,8 @@ def test_known_over_probabilities(spark):
         (2.7, 2.5, 0.5064),
         (2.7, 9, 0.0005),
     ]
-    overs = (formulas.count_market(F.lit(mean), line)["over_probability"] for mean, line, _ in known)
+    offered = (formulas.count_market(F.lit(mean), line) for mean, line, _ in known)
+    overs = (market["over_probability"] for market in offered)
     assert evaluate(spark, overs) == [over for *_, over in known]
 
 

@@ -86,7 +86,8 @@ def test_targets_without_a_positive_mean(spark, tiny_tables):
     outcomes = read_archive(spark, tiny_tables, "team_outcome").withColumns(
         {"total_red_cards": F.lit(0), "total_yellow_cards": F.lit(None).cast("bigint")}
     )
-    assert {row.model for row in count_models.poisson_coefficients(outcomes).collect()} == {"corners"}
+    coefficients = count_models.poisson_coefficients(outcomes)
+    assert {row.model for row in coefficients.collect()} == {"corners"}
     shots = read_archive(spark, tiny_tables, "team_sog").withColumn("ft_sog_home", F.lit(0))
     row = count_models.team_sog_market(shots).first()
     assert row.expected_sog_home is None and row.expected_sog_away > 0
@@ -118,7 +119,8 @@ def test_the_player_market_is_calibrated_and_tells_players_apart(spark, sample_t
     facts = players.player_involvement(*read_match_data(spark, sample_tables)).toPandas()
     rows = market.merge(facts, on=key, validate="one_to_one")
     assert len(rows) == run_sql(extraction_sql.PLAYER_SOG_FEATURES, sample_tables).num_rows
-    assert rows.expected_goals.sum() == pytest.approx((rows.ht_goals + rows.later_goals).sum(), 1e-3)
+    goals = rows.ht_goals + rows.later_goals
+    assert rows.expected_goals.sum() == pytest.approx(goals.sum(), rel=1e-3)
     assert (rows[rows.ht_goals > 0].score_probability == 1).all()
     assert rows.assist_probability.between(0, 1).all() and (rows.expected_fantasy_score > 2).all()
 

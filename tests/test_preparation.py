@@ -116,7 +116,12 @@ def test_sets_and_scalers_are_replaced_and_missing_ones_fail_clearly(spark, tmp_
 def test_the_store_prefers_train_rows_then_the_lowest_row_id(spark):
     rows = local_table(
         spark,
-        [(1, 7, "holdout", 1.0), (3, 7, "train", 3.0), (2, 7, "train", None), (4, 8, "holdout", 4.0)],
+        [
+            (1, 7, "holdout", 1.0),
+            (3, 7, "train", 3.0),
+            (2, 7, "train", None),
+            (4, 8, "holdout", 4.0),
+        ],
         "row_id bigint, match_id bigint, split string, ht_shots_home double",
     ).withColumns({"competition_type": F.lit("Other"), "total_goals": F.lit(9)})
     assert rows_of(build_feature_store({"team_sog": rows})) == [
@@ -126,7 +131,8 @@ def test_the_store_prefers_train_rows_then_the_lowest_row_id(spark):
 
 
 def test_the_store_gives_back_raw_features(spark, tmp_path, team_rows):
-    sets, store = PreparedSets.inside(spark, str(tmp_path)), FeatureStore(spark, f"{tmp_path}/store")
+    sets = PreparedSets.inside(spark, str(tmp_path))
+    store = FeatureStore(spark, f"{tmp_path}/store")
     doubled = team_rows.withColumn("ht_shots_home", F.col("ht_shots_home") * 2)
     jobs.prepare_tables({"team_outcome": team_rows, "team_sog": doubled}, sets)
     jobs.store_from_sets(sets, store)
@@ -210,7 +216,10 @@ def test_approximate_median_of_many_distinct_values(spark):
 
 
 def test_approximate_medians_of_the_archives(spark, sample_tables):
-    archives = {g: run_sql(f"FROM {t}", sample_tables).to_pandas() for g, t in ARCHIVE_TABLES.items()}
+    archives = {
+        granularity: run_sql(f"FROM {table}", sample_tables).to_pandas()
+        for granularity, table in ARCHIVE_TABLES.items()
+    }
     rows = preparation.approximate_medians(spark, sample_tables).collect()
     assert len(rows) == 37 + 12 + 4
     for row in rows:

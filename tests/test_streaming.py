@@ -127,7 +127,8 @@ def test_idle_fixtures_leave_the_table_and_the_state(spark, tiny_tables, tmp_pat
         state_rows = query.lastProgress.stateOperators[0].numRowsTotal
         return dict(job.read().select("fi", "snapshot_id").collect()), state_rows
 
-    assert poll(("a", 10, "HT"), ("b", 11, "HT"), ("c", 12, "FT")) == ({"a": 10, "b": 11, "c": None}, 3)
+    first_polls = [("a", 10, "HT"), ("b", 11, "HT"), ("c", 12, "FT")]
+    assert poll(*first_polls) == ({"a": 10, "b": 11, "c": None}, 3)
     assert poll(("a", 5, "1"), ("a", 50, "2H"))[0] == {"a": 10}
     assert poll(("d", 500, "1")) == ({"d": 500}, 1)
     assert set(by_key(job.retired(), "fi")) == {"a", "b", "c"}

@@ -1,4 +1,4 @@
-"""The training queries, judged on held-out rows."""
+"""The training queries, checked on held-out rows."""
 
 import math
 
@@ -74,7 +74,8 @@ def test_the_grid_search_covers_all_settings_and_marks_the_best(spark, sample_ta
         (c.number, c.learning_rate, c.depth, c.trees) for c in REGRESSOR_GRID
     ]
     assert [row[1:4] for row in rows] == sorted(row[1:4] for row in rows)
-    assert all(len(r.fold_mae) == 5 and r.mean_mae == pytest.approx(np.mean(r.fold_mae)) for r in rows)
+    for row in rows:
+        assert len(row.fold_mae) == 5 and row.mean_mae == pytest.approx(np.mean(row.fold_mae))
     best = min(rows, key=lambda row: row.mean_mae)
     goals = run_sql(filled_archive("team_sog"), sample_tables)["total_goals"].to_numpy()
     assert [row for row in rows if row.is_best] == [best]
