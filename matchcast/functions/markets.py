@@ -39,8 +39,8 @@ MEDIUM_CONFIDENCE = 0.50
 
 
 def _clip(value: Column, low: float, high: float) -> Column:
-    finite = finite_or_null(value)
-    return F.when(finite < low, low).when(finite > high, high).otherwise(finite)
+    clipped = F.least(F.greatest(value, F.lit(low)), F.lit(high))
+    return F.when(F.abs(value) < math.inf, clipped)
 
 
 def _either_side(probability: Column) -> Column:

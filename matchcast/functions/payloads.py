@@ -8,12 +8,10 @@ when a key is absent, which is what the feed's alternative key names need.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from matchcast.functions.text import parse_number, strip_white_space
+from matchcast.functions.text import strip_white_space
 
 UNKNOWN_PERIOD = "UNKNOWN"
 TEAM_STATISTICS = ("on_target", "off_target", "fouls", "corners", "yellow_cards")
@@ -82,7 +80,7 @@ def statistics_block(results: Column, payload: Column) -> Column:
     return F.when(stats["home"].isNotNull(), stats).otherwise(F.get(two_sided, 0))
 
 
-def team_statistics(side: Column) -> Column:
+def as_texts(side: Column) -> Column:
     """One side of a statistics block as texts; null if it is absent or no object."""
     return side.try_cast(_TEAM)
 
@@ -95,14 +93,10 @@ def goals(scoreboard: Column, side: str) -> Column:
     return F.coalesce(scoreboard[side], scoreboard[f"{side}_score"])
 
 
-def coerce_numbers(values: Iterable[tuple[Column, Column]], default: float = 0.0) -> Column:
-    """An array of doubles from values that are each given as text and as a variant.
+def number_text(text: Column, source: Column, path: str = "$") -> Column:
+    """The text of the value at a path of a variant, with 1 for JSON's ``true``.
 
-    JSON numbers, decimal text and ``true`` are read, and anything else gives the default. The
-    variant is slow to cast and is only needed to tell ``true`` from the text "true".
+    Variants are slow to cast, so this one is only asked to tell ``true`` from the text "true".
     """
-    texts = (
-        F.when(text == "true", variant.try_cast("int").cast("string")).otherwise(text)
-        for text, variant in values
-    )
-    return F.transform(F.array(*texts), lambda text: F.ifnull(parse_number(text), F.lit(default)))
+    flag = F.try_variant_get(source, path, "int").cast("string")
+    return F.when(text == "true", flag).otherwise(text)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from matchcast.functions.numeric import finite_or_null
 
-DECIMAL_PATTERN = r"\A\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*\z"
+_DECIMAL_PATTERN = r"\A\s*[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*\z"
 _INTEGER_PATTERN = r"\A\s*[+-]?[0-9]++\s*\z"
 _DATE_PATTERN = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _CSV_CELL_PATTERN = r'("(?:[^"]++|"")*+"|[^,]*+),'
@@ -27,14 +27,19 @@ def parse_integer(text: Column) -> Column:
 
 def parse_number(text: Column) -> Column:
     """A finite decimal number. A bare cast would also take ``5d``, ``0x1p3`` and ``NaN``."""
-    return finite_or_null(F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")))
+    return finite_or_null(F.when(text.rlike(_DECIMAL_PATTERN), text.try_cast("double")))
+
+
+def number_or(text: Column, default: float) -> Column:
+    """``parse_number`` with a default for text that is null or unreadable."""
+    return F.ifnull(parse_number(text), F.lit(default))
 
 
 def parse_id(text: Column) -> Column:
     """A whole number however it is written (``7``, ``7.0``), exact over all 64 bits."""
     exact = text.try_cast("decimal(38,19)")
     return F.when(is_integer_text(text), text.try_cast("bigint")).when(
-        text.rlike(DECIMAL_PATTERN) & (exact % 1 == 0), exact.try_cast("bigint")
+        text.rlike(_DECIMAL_PATTERN) & (exact % 1 == 0), exact.try_cast("bigint")
     )
 
 

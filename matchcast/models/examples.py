@@ -50,7 +50,7 @@ class Examples:
         features = [finite_or(feature_value(name, available), 0.0) for name in feature_names]
         labelled = train.select(
             *(value.alias(f"x{place}") for place, value in enumerate(features)),
-            finite_or_null(label).alias("label"),
+            finite_or_null(label.cast("double")).alias("label"),
             (F.lit(0) if fold is None else fold).alias("fold"),
         ).dropna(subset="label")
         counted = labelled.groupBy(*labelled.columns).agg(F.count("*").alias("weight"))

@@ -60,7 +60,7 @@ def fit_poisson(
     """Minimise the mean of ``m - label * ln(m)`` plus ``penalty / 2`` times the squared weights.
 
     The intercept is not penalised, so it takes up any constant feature, whose weight is 0.
-    Labels are counts and must not be negative.
+    Labels are counts; a negative one is fitted as 0.
     """
     weights = np.zeros(len(examples.columns))
     mean = float(examples.label_mean(held_out)[0]) if set(examples.folds) - {held_out} else 0.0
@@ -80,7 +80,8 @@ def fit_poisson(
         maxIter=max_iterations,
         tol=TOLERANCE,
     )
-    fitted = learner.fit(assembler.transform(examples.rows.where(F.col("fold") != held_out)))
+    counts = examples.rows.withColumn("label", F.greatest("label", F.lit(0.0)))
+    fitted = learner.fit(assembler.transform(counts.where(F.col("fold") != held_out)))
     converged = fitted.summary.numIterations < max_iterations
     if not converged:
         log.warning("a Poisson fit has not converged after %d iterations", max_iterations)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 from typing import NamedTuple, Protocol
 
 import numpy as np
@@ -70,22 +71,48 @@ class TreeEnsemble:
         return replace(self, **{name: getattr(self, name)[trees] for name in per_tree})
 
     def predict_array(self, columns: np.ndarray) -> np.ndarray:
-        """Outputs by rows for features by rows: a value, or the probability of each class."""
-        widths = (2**level for level in range(self.feature.shape[1].bit_length()))
-        tables = (self.feature, self.threshold, self.gain)
-        levels = [Level(*(table[:, n - 1 : 2 * n - 1].ravel() for table in tables)) for n in widths]
+        """Outputs by rows for features by rows: a value, or the probability of each class.
+
+        Trees are not walked. Each feature's value rules out some leaves of every tree, and a row
+        ends in the leftmost leaf that remains (QuickScorer; Lucchese et al., SIGIR 2015).
+        """
+        first_leaves = np.arange(0, self.leaves.size, self.leaves.shape[1])
         scores = np.empty((self.outputs, columns.shape[1]))
         for start in range(0, columns.shape[1], ROWS_PER_CHUNK):
-            chunk = np.ascontiguousarray(columns[:, start : start + ROWS_PER_CHUNK])
-            nodes = np.arange(len(self.leaves))[:, None]
-            for level in levels:
-                nodes = level.descend(chunk, nodes)
-            steps = self.leaves.take(nodes).reshape(-1, self.outputs, chunk.shape[1])
-            # Unlike sum, a running total adds in the same order whatever the chunk's shape.
-            scores[:, start : start + ROWS_PER_CHUNK] = steps.cumsum(axis=0)[-1]
-        scores += self.base[:, None]
+            rows = slice(start, start + ROWS_PER_CHUNK)
+            remaining = reduce(
+                np.bitwise_and,
+                (masks[cuts.searchsorted(columns[f, rows])] for f, cuts, masks in self._leaf_masks),
+            )
+            leftmost = np.bitwise_count(~remaining & (remaining - 1)).astype(np.intp)
+            values = self.leaves.take(first_leaves + leftmost)
+            for output, base in enumerate(self.base):
+                own = np.ascontiguousarray(values[:, output :: self.outputs])
+                scores[output, rows] = base + own.sum(axis=1)
         return scores if self.outputs == 1 else softmax(scores)
 
+    @cached_property
+    def _leaf_masks(self) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """Per feature: its thresholds and, for values between them, each tree's leaves as bits."""
+        trees, leaves = self.leaves.shape
+        all_leaves = (1 << leaves) - 1
+        bits = np.min_scalar_type(all_leaves)
+
+        def after_going_right(node: int) -> int:
+            level = (node + 1).bit_length() - 1
+            span = leaves >> level
+            return all_leaves ^ ((1 << span // 2) - 1) << (node + 1 - (1 << level)) * span
+
+        node_masks = np.array([after_going_right(node) for node in range(leaves - 1)], bits)
+        per_feature = []
+        for feature in np.unique(self.feature):
+            tree, node = np.nonzero(self.feature == feature)
+            cuts, place = np.unique_inverse(self.threshold[tree, node])
+            masks = np.full((len(cuts) + 1, trees), all_leaves, bits)
+            np.bitwise_and.at(masks, (place + 1, tree), node_masks[node])
+            per_feature.append((feature, cuts, np.bitwise_and.accumulate(masks)))
+        return per_feature
+
     def importances(self, features: int) -> np.ndarray:
         """Each feature's share of the loss that all the splits removed."""
         gains = np.bincount(self.feature.ravel(), self.gain.ravel(), features)

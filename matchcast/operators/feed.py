@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from matchcast.functions import payloads
 from matchcast.functions.competitions import DOMESTIC_LEAGUE
-from matchcast.operators.frames import last_per_key, spread, with_costly_column
+from matchcast.functions.text import number_or
+from matchcast.operators.frames import last_per_key, spread, with_costly_columns
 from matchcast.schemas import LIVE_STATISTICS, SIDES
 
 OK = "ok"
@@ -36,9 +37,9 @@ def unwrap_snapshots(snapshots: DataFrame) -> DataFrame:
         .when(envelope["results"].isNull(), "malformed")
         .otherwise(OK)
     )
-    rows = with_costly_column(spread(snapshots), "parsed", payloads.parse_payload(F.col("payload")))
-    rows = with_costly_column(rows, "envelope", payloads.envelope(parsed))
-    rows = with_costly_column(rows, "status", status)
+    rows = with_costly_columns(spread(snapshots), parsed=payloads.parse_payload(F.col("payload")))
+    rows = with_costly_columns(rows, envelope=payloads.envelope(parsed))
+    rows = with_costly_columns(rows, status=status)
     results = F.when(is_ok(), envelope["results"])
     return rows.withColumn("results", results).drop("parsed", "envelope")
 
@@ -52,7 +53,7 @@ def halftime_gate(unwrapped: DataFrame) -> DataFrame:
     status = F.when(period.isin(*LATER_PERIODS), "outside_window").otherwise(F.col("status"))
     expected = period.isin(*FIRST_HALF_PERIODS, payloads.UNKNOWN_PERIOD)
     return (
-        with_costly_column(unwrapped, "period", F.when(is_ok(), payloads.period(F.col("results"))))
+        with_costly_columns(unwrapped, period=F.when(is_ok(), payloads.period(F.col("results"))))
         .withColumn("status", status)
         .withColumn("has_warning", is_ok() & ~expected)
     )
@@ -64,39 +65,39 @@ def map_statistics(gated: DataFrame) -> DataFrame:
     The feed has no shot total, so shots are those on plus those off target, and goals are the
     scoreboard's. Training counts events instead; ``feature_shift`` measures the difference.
     """
-    results, block, parts = F.col("results"), F.col("block"), F.col("parts")
-    found = F.when(is_ok(), payloads.statistics_block(results, F.col("payload")))
-    opened = F.struct(
-        F.when(is_ok(), payloads.scoreboard(results)).alias("scoreboard"),
-        *(payloads.team_statistics(block[side]).alias(side) for side in SIDES),
+    results, block = F.col("results"), F.col("block")
+    rows = with_costly_columns(
+        gated,
+        block=F.when(is_ok(), payloads.statistics_block(results, F.col("payload"))),
+        scoreboard=F.when(is_ok(), payloads.scoreboard(results)),
     )
-    rows = with_costly_column(with_costly_column(gated, "block", found), "parts", opened)
-
-    def numbers(side: str) -> Column:
-        goals, team = payloads.goals(parts["scoreboard"], side), block[side]
-        statistics = [
-            (F.col(f"parts.{side}.{key}"), F.try_variant_get(team, f"$.{key}", "variant"))
-            for key in payloads.TEAM_STATISTICS
-        ]
-        return payloads.coerce_numbers([(goals.try_cast("string"), goals), *statistics])
-
-    statistics = {}
-    for side in SIDES:
-        keys = enumerate(("goals", *payloads.TEAM_STATISTICS))
-        number = {key: F.get(f"{side}_numbers", place) for place, key in keys}
-        number["sog"] = number.pop("on_target")
-        number["shots"] = number["sog"] + number.pop("off_target")
-        statistics.update({f"ht_{key}_{side}": value for key, value in number.items()})
-
-    bad_home, bad_away = (block[side].isNotNull() & parts[side].isNull() for side in SIDES)
-    status = F.when(bad_home | bad_away, "malformed").otherwise(F.col("status"))
-    return (
-        rows.withColumn("status", status)
-        .withColumn("competition_type", F.coalesce("competition_type", F.lit(DOMESTIC_LEAGUE)))
-        .withColumns({f"{side}_numbers": F.when(is_ok(), numbers(side)) for side in SIDES})
-        .withColumns({name: statistics[name] for name in LIVE_STATISTICS})
-        .drop("payload", "results", "block", "parts", "home_numbers", "away_numbers")
+    rows = with_costly_columns(rows, **{side: payloads.as_texts(block[side]) for side in SIDES})
+    bad_home, bad_away = (block[side].isNotNull() & F.col(side).isNull() for side in SIDES)
+    rows = rows.withColumns(
+        {
+            "status": F.when(bad_home | bad_away, "malformed").otherwise(F.col("status")),
+            "competition_type": F.coalesce("competition_type", F.lit(DOMESTIC_LEAGUE)),
+        }
     )
+    for side in SIDES:
+        rows = _with_side_statistics(rows, side)
+    return rows.drop("payload", "results", "block", "scoreboard", *SIDES)
+
+
+def _with_side_statistics(rows: DataFrame, side: str) -> DataFrame:
+    goals, team = payloads.goals(F.col("scoreboard"), side), F.col(f"block.{side}")
+    texts = {
+        key: payloads.number_text(F.col(f"{side}.{key}"), team, f"$.{key}")
+        for key in payloads.TEAM_STATISTICS
+    }
+    texts["goals"] = payloads.number_text(goals.try_cast("string"), goals)
+
+    number = {key: number_or(F.col(key), 0.0) for key in texts}
+    number["sog"] = number.pop("on_target")
+    number["shots"] = number["sog"] + number.pop("off_target")
+    accepted = is_ok()
+    statistics = {f"ht_{key}_{side}": F.when(accepted, value) for key, value in number.items()}
+    return with_costly_columns(with_costly_columns(rows, **texts), **statistics).drop(*texts)
 
 
 def snapshot_features(snapshots: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import NumericType, StructType
 
+from matchcast.functions.numeric import finite_or_null
 from matchcast.schemas import ID_COLUMNS
 
 
@@ -19,9 +20,13 @@ class TooManyRowsError(ValueError):
     """A table that must be small, such as a model or a list of categories, is not."""
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column(name: str) -> Column:
     """The column of exactly this name, which may come from a file and contain dots."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr(_quoted(name))
 
 
 def measure_columns(df: DataFrame) -> list[str]:
@@ -33,6 +38,16 @@ def measure_columns(df: DataFrame) -> list[str]:
     ]
 
 
+def stack_finite(df: DataFrame, names: Sequence[str], *kept: Column) -> DataFrame:
+    """A row per cell of the named columns: the column's ``place`` and its finite ``value``.
+
+    Grouping by ``place`` then aggregates any number of columns in one small, compiled loop.
+    """
+    cells = ", ".join(f"double({_quoted(name)})" for name in names)
+    stacked = F.posexplode(F.expr(f"array({cells})")).alias("place", "value")
+    return df.select(*kept, stacked).withColumn("value", finite_or_null(F.col("value")))
+
+
 def collect_bounded(df: DataFrame, max_rows: int, what: str) -> list[Row]:
     """All rows of a small table. A larger one is an error and is never cut short."""
     rows = df.limit(max_rows + 1).collect()
@@ -65,26 +80,30 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(df: DataFrame) -> DataFrame:
+def spread(df: DataFrame, as_large_as: DataFrame | None = None) -> DataFrame:
     """Give every core a share of an input that is too small to be split by its scan.
 
-    Meant for well-compressed text that is costly to parse. Large inputs are not shuffled.
+    Meant for well-compressed rows that are costly to process. Large inputs are not shuffled, and
+    neither is a stream, unless a table that it is ``as_large_as`` shows it to be small.
     """
-    if df.isStreaming:
-        return df
-    spark = df.sparkSession
+    spark, sized = df.sparkSession, df if as_large_as is None else as_large_as
     cores = spark.sparkContext.defaultParallelism
     smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
-    return df.repartition(cores) if estimated_bytes(df) < cores * smallest_split else df
+    is_small = not sized.isStreaming and estimated_bytes(sized) < cores * smallest_split
+    return df.repartition(cores) if is_small else df
 
 
-def with_costly_column(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column that is computed once per row.
+def with_costly_columns(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add or replace columns that are computed once per row, as a step of their own.
 
-    The optimizer copies an ordinary column's expression into every filter and field access on
-    it. It cannot look through a generator, so a one-element ``explode`` keeps a parse single.
+    The optimizer copies an ordinary column's expression into every filter on it, and fuses a
+    chain of projections into one Java method, which the JVM no longer compiles beyond 8 KB. It
+    does neither across a generator, so the columns pass through a one-row ``inline``.
     """
-    return df.withColumn(name, F.explode(F.array(value)))
+    names = ", ".join(map(_quoted, columns))
+    return df.withColumns(columns).selectExpr(
+        f"* EXCEPT ({names})", f"inline(array(struct({names})))"
+    )
 
 
 def with_missing_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:

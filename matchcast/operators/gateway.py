@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions.text import parse_integer
 from matchcast.models.base import Model
 from matchcast.models.specs import RELEASE_VERSION
 from matchcast.operators.frames import by_value
-from matchcast.operators.markets import PUBLISHED_FIELDS, PUBLISHING_MODELS, market_of
+from matchcast.operators.markets import PUBLISHING_MODELS, with_published_numbers
 from matchcast.operators.requests import lookup_features
 from matchcast.operators.scoring import with_outputs
 
@@ -24,14 +24,14 @@ MATCH_KEY_PATTERN = r"\A[a-zA-Z0-9-]{3,50}\z"
 # The placeholder answer of each prediction type: its confidence, then its values.
 FALLBACK_VERSION = "stub-v1.0"
 FALLBACK_ANSWERS = {
-    "MATCH_OUTCOME": (0.75, (0.75, 0.15, 0.10)),
-    "TEAM_SOG": (0.70, (5.2, 3.8)),
-    "TOTAL_GOALS": (0.68, (2.6, 0.61, 0.32)),
-    "BTTS": (0.72, (0.58, 0.31)),
-    "CORNER_COUNT": (0.65, (10.4, 0.55)),
-    "PLAYER_PERFORMANCE": (0.60, (0.34, 0.22, 7.8)),
+    "MATCH_OUTCOME": (0.75, 0.75, 0.15, 0.10),
+    "TEAM_SOG": (0.70, 5.2, 3.8),
+    "TOTAL_GOALS": (0.68, 2.6, 0.61, 0.32),
+    "BTTS": (0.72, 0.58, 0.31),
+    "CORNER_COUNT": (0.65, 10.4, 0.55),
+    "PLAYER_PERFORMANCE": (0.60, 0.34, 0.22, 7.8),
 }
-_VALUE_COLUMNS = ("value_1", "value_2", "value_3")
+_ANSWER_COLUMNS = ("confidence_score", "value_1", "value_2", "value_3")
 
 
 def answer_gateway_requests(
@@ -68,36 +68,22 @@ def answer_gateway_requests(
         for kind in modelled_types
         for spec in PUBLISHING_MODELS[kind]
     }
-    placeholders = {
-        kind: _answer(F.lit("fallback"), FALLBACK_VERSION, confidence, values)
-        for kind, (confidence, values) in FALLBACK_ANSWERS.items()
-    }
-    answer = F.coalesce(
-        F.when(F.col("refusal").isNotNull(), _answer(F.col("refusal"), None, None, ())),
-        by_value(market, {kind: _model_answer(kind, version) for kind in modelled_types}),
-        by_value(market, placeholders),
-    )
     scored = with_outputs(lookup_features(checked, store), models, wanted)
-    return scored.select("request_id", answer.alias("answer")).select("request_id", "answer.*")
-
-
-def _model_answer(prediction_type: str, version: str) -> Column:
-    market = market_of(prediction_type)
-    confidence = market["confidence_score"]
-    values = [market[name] for name in PUBLISHED_FIELDS[prediction_type]]
-    return F.when(confidence.isNotNull(), _answer(F.lit("model"), version, confidence, values))
 
-
-def _answer(
-    status: Column,
-    version: str | None,
-    confidence: Column | float | None,
-    values: Sequence[Column | float],
-) -> Column:
-    numbers = {"confidence_score": confidence, **dict.fromkeys(_VALUE_COLUMNS)}
-    numbers.update(zip(_VALUE_COLUMNS, values))
-    return F.struct(
-        status.alias("status"),
-        F.lit(version).cast("string").alias("model_version"),
-        *(F.lit(number).cast("double").alias(name) for name, number in numbers.items()),
+    modelled = by_value(market, {kind: F.col(kind) for kind in modelled_types})
+    placeholders = {kind: F.lit(list(numbers)) for kind, numbers in FALLBACK_ANSWERS.items()}
+    has_answer = F.get(modelled.cast("array<double>"), 0).isNotNull()
+    status = F.coalesce("refusal", F.when(has_answer, "model").otherwise("fallback"))
+    numbers = {"model": modelled, "fallback": by_value(market, placeholders)}
+    versions = {"model": version, "fallback": FALLBACK_VERSION}
+    return (
+        with_published_numbers(scored, modelled_types)
+        .withColumn("status", status)
+        .withColumn("numbers", by_value(F.col("status"), numbers))
+        .select(
+            "request_id",
+            "status",
+            by_value(F.col("status"), versions).alias("model_version"),
+            *(F.get("numbers", place).alias(name) for place, name in enumerate(_ANSWER_COLUMNS)),
+        )
     )

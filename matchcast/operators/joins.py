@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from matchcast.operators.frames import estimated_bytes
 from matchcast.session import shuffle_partitions
 
-# A key with this share of the rows is spread out. There can be 500 such keys at most.
-HOT_KEY_SHARE = 0.002
+# A key with over a 500th of the rows is hot, and is cut into at most as many parts.
+MAX_HOT_KEYS = 500
 SALTS_PER_PARTITION = 4
 
 
@@ -39,8 +39,9 @@ def lookup(
         return facts.join(F.broadcast(table), list(keys), how)
 
     fingerprint = F.xxhash64(*(F.col(key).cast("string") for key in keys))
-    frequent = facts.select(fingerprint.alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-    hot_salts = SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)
+    sketched = facts.select(fingerprint.alias("key")).freqItems(["key"], 1 / MAX_HOT_KEYS)
+    frequent = sketched.first()[0]
+    hot_salts = min(SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession), MAX_HOT_KEYS)
     salts = F.when(fingerprint.isin(frequent), hot_salts).otherwise(1)
     salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

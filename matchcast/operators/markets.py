@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from matchcast.functions.markets import Market, named
 from matchcast.functions.numeric import is_finite
 from matchcast.models import specs
 from matchcast.models.base import output_column, output_columns, output_names
-from matchcast.operators.frames import by_value
+from matchcast.operators.frames import by_value, with_costly_columns
 
 # The numbers that each type of prediction publishes, in order.
 PUBLISHED_FIELDS = {
@@ -55,6 +55,15 @@ def market_of(prediction_type: str) -> Market:
     return build(*map(output_column, PUBLISHING_MODELS[prediction_type]))
 
 
+def with_published_numbers(outputs: DataFrame, prediction_types: Iterable[str]) -> DataFrame:
+    """Add an array named after each type: its confidence, then its ``PUBLISHED_FIELDS``."""
+    for kind in prediction_types:
+        market = market_of(kind)
+        numbers = F.array(*(market[name] for name in ("confidence_score", *PUBLISHED_FIELDS[kind])))
+        outputs = with_costly_columns(outputs, **{kind: numbers})
+    return outputs
+
+
 def _logged_numbers(spec: specs.ModelSpec) -> dict[str, Column]:
     """A logged row's output under the names that scoring gives to the model's outputs."""
     if spec.is_classifier:
@@ -127,18 +136,17 @@ def prediction_envelopes(
 ) -> DataFrame:
     """One uniform record per example and prediction type, with its numbers in the map ``data``."""
 
-    def envelope(prediction_type: str) -> Column:
-        market, fields = market_of(prediction_type), PUBLISHED_FIELDS[prediction_type]
-        data = F.map_from_arrays(F.lit(list(fields)), F.array(*(market[name] for name in fields)))
+    def envelope(kind: str) -> Column:
+        fields = list(PUBLISHED_FIELDS[kind])
         return F.struct(
-            F.lit(prediction_type).alias("prediction_type"),
-            data.alias("data"),
-            market["confidence_score"].alias("confidence_score"),
+            F.lit(kind).alias("prediction_type"),
+            F.map_from_arrays(F.lit(fields), F.slice(kind, 2, len(fields))).alias("data"),
+            F.get(kind, 0).alias("confidence_score"),
         )
 
     models = list(dict.fromkeys(spec for needed in PUBLISHING_MODELS.values() for spec in needed))
     return (
-        newest_outputs(outputs, models)
+        with_published_numbers(newest_outputs(outputs, models), PUBLISHED_FIELDS)
         .select("example_id", F.inline(F.array(*map(envelope, PUBLISHED_FIELDS))))
         .where(F.col("confidence_score").isNotNull())
         .withColumns(
@@ -165,15 +173,14 @@ def market_backtest(outputs: DataFrame, lines: Mapping[str, float] = MARKET_LINE
     model, actual = F.col("model"), F.col("actual")
     classifier = model == specs.MATCH_OUTCOME.name
     chances = output_columns(specs.MATCH_OUTCOME)
-    over = by_value(
-        model,
-        {name: markets.poisson_over(F.col("predicted"), line) for name, line in lines.items()},
-    )
-    rows = outputs.where((classifier | model.isin(*lines)) & is_finite(actual)).withColumns(
-        {**_logged_numbers(specs.MATCH_OUTCOME), "over": over}
-    )
-
-    sides = markets.over_under(F.col("over"))
+    overs = {
+        f"over_{name}": markets.poisson_over(F.when(model == name, F.col("predicted")), line)
+        for name, line in lines.items()
+    }
+    settled = outputs.where((classifier | model.isin(*lines)) & is_finite(actual))
+    rows = with_costly_columns(settled, **overs, **_logged_numbers(specs.MATCH_OUTCOME))
+
+    sides = markets.over_under(F.coalesce(*overs))
     picks_over = sides["over_probability"] > sides["under_probability"]
     confidence = F.when(classifier, markets.outcome_market(chances)["confidence_score"])
     hit = F.when(classifier, markets.favourite_class(chances) == actual)

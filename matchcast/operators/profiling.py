@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions.numeric import finite_or_null
-from matchcast.operators.frames import column, measure_columns, union_sources
+from matchcast.operators.frames import local_table, measure_columns, stack_finite, union_sources
 from matchcast.schemas import PLAYER_SOG, TEAM_OUTCOME, TEAM_SOG
 
 ALL = "ALL"
@@ -21,47 +21,44 @@ MEDIAN_ACCURACY = 2_000
 
 
 def _describe_columns(
-    df: DataFrame,
-    names: Sequence[str],
-    name_as: str,
-    describe: Callable[[Column], Mapping[str, Column]],
+    df: DataFrame, names: Sequence[str], name_as: str, *kept: Column, **figures: Column
 ) -> DataFrame:
-    """One row of aggregates per column, over its finite values, all in a single pass."""
-    finite = df.select(*(finite_or_null(column(name)).alias(name) for name in names))
+    """One row of aggregates of the finite ``value`` per column, all in a single pass.
 
-    def row(name: str) -> Column:
-        figures = (value.alias(figure) for figure, value in describe(column(name)).items())
-        return F.struct(F.lit(name).alias(name_as), *figures)
-
-    return finite.agg(F.array(*map(row, names)).alias("rows")).select(F.inline("rows"))
+    An added row of nulls, which is not ``in_table``, gives the columns of an empty table a row.
+    """
+    padding = local_table(df.sparkSession, [(False,)], "in_table boolean")
+    padded = union_sources([df.withColumn("in_table", F.lit(True)), padding])
+    return (
+        stack_finite(padded, names, F.col("in_table"), *kept)
+        .groupBy("place")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select(F.get(F.lit(list(names)), "place").alias(name_as), *figures)
+    )
 
 
-def _presence(value: Column) -> dict[str, Column]:
-    return {"present_rows": F.count(value), "missing_rows": F.count("*") - F.count(value)}
+def _presence() -> dict[str, Column]:
+    present = F.count("value")
+    return {"present_rows": present, "missing_rows": F.count_if("in_table") - present}
 
 
 def constant_columns(df: DataFrame) -> DataFrame:
     """Gaps and range of every numeric feature column, and whether it never varies."""
-
-    def describe(value: Column) -> dict[str, Column]:
-        lowest, highest = F.min(value), F.max(value)
-        return {
-            **_presence(value),
-            "min_value": lowest,
-            "max_value": highest,
-            "is_constant": F.coalesce(lowest == highest, F.lit(False)),
-        }
-
-    return _describe_columns(df, measure_columns(df), "column_name", describe)
+    return _describe_columns(
+        df,
+        measure_columns(df),
+        "column_name",
+        **_presence(),
+        min_value=F.min("value"),
+        max_value=F.max("value"),
+        is_constant=F.coalesce(F.min("value") == F.max("value"), F.lit(False)),
+    )
 
 
 def approximate_medians(df: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataFrame:
     """Fill values for every numeric feature column from one pass with fixed-size sketches."""
-
-    def describe(value: Column) -> dict[str, Column]:
-        return {**_presence(value), "median_value": F.percentile_approx(value, 0.5, accuracy)}
-
-    return _describe_columns(df, measure_columns(df), "column_name", describe)
+    figures = {**_presence(), "median_value": F.percentile_approx("value", 0.5, accuracy)}
+    return _describe_columns(df, measure_columns(df), "column_name", **figures)
 
 
 def target_profile(df: DataFrame, targets: Sequence[str]) -> DataFrame:
@@ -95,12 +92,6 @@ def target_profile(df: DataFrame, targets: Sequence[str]) -> DataFrame:
 def feature_target_correlation(df: DataFrame, targets: Sequence[str]) -> DataFrame:
     """Pearson's coefficient of every first-half column with every target, where both are known."""
     features = [name for name in measure_columns(df) if name.startswith("ht_")]
-    finite = df.select(*(finite_or_null(column(n)).alias(n) for n in (*features, *targets)))
-    # One row of nulls counts for nothing but gives every feature a row even in an empty table.
-    padded = union_sources([finite, df.sparkSession.range(0, 1, 1, 1).drop("id")])
-    stacked = padded.select(
-        *targets, F.posexplode(F.array(*map(column, features))).alias("place", "value")
-    )
 
     def with_target(target: str) -> Column:
         x = F.when(F.col(target).isNotNull(), F.col("value"))
@@ -113,24 +104,19 @@ def feature_target_correlation(df: DataFrame, targets: Sequence[str]) -> DataFra
             F.when(both_vary, pearson).alias("correlation"),
         )
 
-    pairs = stacked.groupBy("place").agg(F.array(*map(with_target, targets)).alias("pairs"))
-    return pairs.select(F.get(F.lit(features), "place").alias("feature"), F.inline("pairs"))
+    finite_targets = (finite_or_null(F.col(target)).alias(target) for target in targets)
+    pairs = F.array(*map(with_target, targets))
+    described = _describe_columns(df, features, "feature", *finite_targets, pairs=pairs)
+    return described.select("feature", F.inline("pairs"))
 
 
 def feature_shift(live: DataFrame, train: DataFrame, features: Sequence[str]) -> DataFrame:
     """How many training deviations each feature's live mean lies from its training mean."""
-    live_side = _describe_columns(
-        live, features, "feature", lambda v: {"live_rows": F.count(v), "live_mean": F.avg(v)}
-    )
+    rows, mean = F.count("value"), F.avg("value")
+    deviation = F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.stddev_pop("value"))
+    live_side = _describe_columns(live, features, "feature", live_rows=rows, live_mean=mean)
     train_side = _describe_columns(
-        train,
-        features,
-        "feature",
-        lambda v: {
-            "train_rows": F.count(v),
-            "train_mean": F.avg(v),
-            "train_std": F.when(F.min(v) == F.max(v), 0.0).otherwise(F.stddev_pop(v)),
-        },
+        train, features, "feature", train_rows=rows, train_mean=mean, train_std=deviation
     )
     shift = F.try_divide(F.col("live_mean") - F.col("train_mean"), F.col("train_std"))
     return live_side.join(train_side, "feature").withColumn("shift", shift)

@@ -18,8 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.functions.numeric import finite_or_null
-from matchcast.operators.frames import collect_bounded, column, local_table
+from matchcast.operators.frames import collect_bounded, local_table, stack_finite
 
 # First-pass buckets are 1/128 wide on a log scale, so every count below 128 has its own.
 BUCKETS_PER_LOG_UNIT = 128
@@ -51,9 +50,7 @@ class Distribution:
     @classmethod
     def of_columns(cls, df: DataFrame, names: Sequence[str]) -> Distribution:
         """The finite values of several columns; a column's group is its place in ``names``."""
-        values = F.array(*(column(name).cast("double") for name in names))
-        stacked = df.select(F.posexplode(values).alias("place", "number"))
-        return cls(stacked, F.col("place"), finite_or_null(F.col("number")))
+        return cls(stack_finite(df, names), F.col("place"), F.col("value"))
 
     @property
     def sizes(self) -> dict[Hashable, int]:

@@ -15,7 +15,7 @@ from matchcast.models.base import Model, output_column, output_columns
 from matchcast.models.linear import LinearModel
 from matchcast.operators.feature_store import STORE_KEY
 from matchcast.operators.feed import OK, is_ok
-from matchcast.operators.frames import by_value
+from matchcast.operators.frames import by_value, with_costly_columns
 from matchcast.operators.joins import lookup
 from matchcast.operators.scoring import (
     MARKET_MODELS,
@@ -114,13 +114,13 @@ def _respond(rows: DataFrame, models: Mapping[str, Model], version: str) -> Data
     goals, corners = output_column(specs.TOTAL_GOALS), output_column(specs.CORNERS)
     reds = output_column(specs.RED_CARDS)
     yellows = F.when(reds.isNotNull(), output_column(specs.YELLOW_CARDS))
-    over = F.coalesce(
-        markets.poisson_over(goals, markets.GOALS_LINE),
-        markets.poisson_over(corners, markets.CORNERS_LINE),
-        markets.poisson_over(yellows, markets.YELLOW_CARDS_LINE),
-    )
+    overs = {
+        "over_goals": markets.poisson_over(goals, markets.GOALS_LINE),
+        "over_corners": markets.poisson_over(corners, markets.CORNERS_LINE),
+        "over_yellows": markets.poisson_over(yellows, markets.YELLOW_CARDS_LINE),
+    }
     outcome = markets.outcome_market(output_columns(specs.MATCH_OUTCOME))
-    sides = markets.over_under(F.col("over"))
+    sides = markets.over_under(F.coalesce(*overs))
     confidence = F.coalesce(outcome.pop("confidence_score"), sides.pop("confidence_score"))
     response = {
         **outcome,
@@ -131,8 +131,5 @@ def _respond(rows: DataFrame, models: Mapping[str, Model], version: str) -> Data
         "confidence_score": confidence,
         "model_version": F.when(is_ok(), version),
     }
-    return (
-        with_outputs(rows, models, wanted)
-        .withColumn("over", over)
-        .select(*_REQUEST_COLUMNS, "status", *markets.named(response))
-    )
+    scored = with_costly_columns(with_outputs(rows, models, wanted), **overs)
+    return scored.select(*_REQUEST_COLUMNS, "status", *markets.named(response))

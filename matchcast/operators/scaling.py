@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.operators.frames import column, measure_columns
+from matchcast.operators.frames import column, measure_columns, stack_finite
 
 # Labels, which keep their units. So does every column that starts with "total_".
 UNSCALED_COLUMNS = ("outcome", "goals_home_frac", "home_score", "away_score")
@@ -40,15 +40,17 @@ class Scaler:
         if not names:
             return cls({})
 
-        def mean_and_scale(name: str) -> Column:
-            value = column(name).cast("double")
-            lowest = F.min(value)
-            return F.when(lowest == F.max(value), F.array(lowest, F.lit(1.0))).otherwise(
-                F.array(F.avg(value), F.stddev_pop(value))
+        constant = F.min("value") == F.max("value")
+        fitted = (
+            stack_finite(train, names)
+            .groupBy("place")
+            .agg(
+                F.when(constant, F.min("value")).otherwise(F.avg("value")),
+                F.when(constant, 1.0).otherwise(F.stddev_pop("value")),
             )
-
-        fitted = train.agg(*map(mean_and_scale, names)).first()
-        return cls({name: tuple(pair) for name, pair in zip(names, fitted)})
+        )
+        found = {names[place]: (mean, scale) for place, mean, scale in fitted.collect()}
+        return cls({name: found.get(name, (None, None)) for name in names})
 
     def subset(self, names: Iterable[str]) -> Scaler:
         return Scaler({name: self.statistics[name] for name in names if name in self.statistics})

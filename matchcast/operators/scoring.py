@@ -14,7 +14,7 @@ from matchcast.models import specs
 from matchcast.models.base import Model, output_column, output_columns, output_name, output_names
 from matchcast.operators.extraction import side_differences
 from matchcast.operators.feed import is_ok, snapshot_features
-from matchcast.operators.frames import with_missing_columns
+from matchcast.operators.frames import with_costly_columns, with_missing_columns
 from matchcast.schemas import HALFTIME_DIFFERENCES, LIVE_STATISTICS
 
 MODEL_UNAVAILABLE = "model_unavailable"
@@ -59,11 +59,13 @@ def with_outputs(
     Outputs are null elsewhere, where they are not finite, and for a model that is not deployed.
     """
     for spec, where in wanted.items():
-        if spec.name in models:
-            df = models[spec.name].transform(df, where)
-    names = [name for spec in wanted for name in output_names(spec)]
-    complete = with_missing_columns(df, dict.fromkeys(names, "double"))
-    return complete.withColumns({name: finite_or_null(F.col(name)) for name in names})
+        scored = models[spec.name].transform(df, where) if spec.name in models else df
+        names = output_names(spec)
+        df = with_costly_columns(
+            with_missing_columns(scored, dict.fromkeys(names, "double")),
+            **{name: finite_or_null(F.col(name)) for name in names},
+        )
+    return df
 
 
 def score_rows(rows: DataFrame, models: Sequence[Model], keep: Sequence[str]) -> DataFrame:

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.operators import extraction
@@ -15,18 +16,17 @@ from matchcast.operators.joins import fits_broadcast
 from matchcast.schemas import PLAYER_SOG, TEAM_OUTCOME, TEAM_SOG
 from matchcast.session import run_concurrently
 from matchcast.sources import documents, feature_files
-from matchcast.sources.workspace import materialize, new_scratch_folder, write_and_read
+from matchcast.sources.workspace import materialize, write_and_read
 
 log = logging.getLogger(__name__)
 
 
 def write_report(rows: DataFrame, reports_folder: str, name: str) -> DataFrame:
     """Store a list of skipped inputs, warn unless it is empty, and return it as read back."""
-    written = Observation()
     path = f"{reports_folder}/{name}"
-    stored = write_and_read(rows.observe(written, F.count(F.lit(1)).alias("rows")), path)
-    if written.get["rows"]:
-        log.warning("%d %s are listed in %s", written.get["rows"], name.replace("_", " "), path)
+    stored = write_and_read(rows, path)
+    if listed := stored.count():
+        log.warning("%d %s are listed in %s", listed, name.replace("_", " "), path)
     return stored
 
 
@@ -90,10 +90,9 @@ def extract_from_documents(
     reports are ``unreadable_files``, ``seasons_without_matches`` and ``rejected_matches``.
     """
     spark = files.sparkSession
-    scratch = new_scratch_folder(spark)
 
     def load(kind: documents.DocumentKind, chosen: DataFrame = files) -> DataFrame:
-        return documents.load_documents(chosen, kind, f"{scratch}/{kind.name}")
+        return materialize(documents.parse_documents(chosen, kind))
 
     catalogue, match_lists = run_concurrently(
         spark, lambda: load(documents.COMPETITIONS), lambda: load(documents.MATCHES)
@@ -120,7 +119,7 @@ def extract_from_documents(
     run_concurrently(
         spark,
         lambda: feature_files.write_feature_files(tables, features_folder),
-        lambda: [write_report(rows, reports_folder, name) for name, rows in reports.items()],
+        *(partial(write_report, rows, reports_folder, name) for name, rows in reports.items()),
     )
     return _actions_taken(seasons, listings, tables)
 

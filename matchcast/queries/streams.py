@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.operators.extraction import describe_matches
+from matchcast.operators.frames import spread
 from matchcast.queries.scoring import deployed_models, raw_feature_store
 from matchcast.schemas import PLAYER_SOG, TEAM_OUTCOME, TEAM_SOG
 from matchcast.sources.tables import read_table, stream_table
@@ -23,7 +24,8 @@ from matchcast.streaming.predictions import (
 def _follow_feed(
     spark: SparkSession, sf_dir: str, job: FeedPredictions | LatestPredictions | ActiveFixtures
 ) -> DataFrame:
-    snapshots = stream_table(spark, sf_dir, "feed_snapshots")
+    backlog = read_table(spark, sf_dir, "feed_snapshots")
+    snapshots = spread(stream_table(spark, sf_dir, "feed_snapshots"), as_large_as=backlog)
     job.start(snapshots, deployed_models(spark, sf_dir)).awaitTermination()
     return job.read().drop("model_version")
 

@@ -11,11 +11,12 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions.text import parse_date
-from matchcast.operators.frames import spread, with_costly_column
+from matchcast.operators.frames import spread, with_costly_columns
+from matchcast.sources import storage
 from matchcast.sources.workspace import write_and_read
 
 log = logging.getLogger(__name__)
@@ -121,7 +122,7 @@ def with_elements(files: DataFrame, element_schema: str) -> DataFrame:
         & F.forall(elements, lambda element: element.isNotNull())
         & (frame["mismatch"].isNull() | F.json_object_keys(frame["mismatch"]).isNotNull())
     )
-    parsed = with_costly_column(files, "frame", F.from_json(framed, schema, _STRICT_JSON))
+    parsed = with_costly_columns(files, frame=F.from_json(framed, schema, _STRICT_JSON))
     return parsed.withColumn("elements", F.when(whole, elements)).drop("body", "frame")
 
 
@@ -154,19 +155,10 @@ def load_documents(files: DataFrame, kind: DocumentKind, table: str) -> DataFram
 
     The partition ``file_status=unreadable`` of the table lists the files that were skipped.
     """
-    seen = Observation()
-    unreadable = F.when(F.col("file_status") == UNREADABLE, F.col("path"))
-    parsed = parse_documents(files, kind).observe(
-        seen, F.count(unreadable).alias("files"), F.min(unreadable).alias("example")
-    )
-    stored = write_and_read(parsed, table, "file_status")
-    if seen.get["files"]:
-        log.warning(
-            "skipped %d unreadable %s files, such as %s",
-            seen.get["files"],
-            kind.name,
-            seen.get["example"],
-        )
+    stored = write_and_read(parse_documents(files, kind), table, "file_status")
+    report = f"{table}/file_status={UNREADABLE}"
+    if storage.exists(files.sparkSession, report):
+        log.warning("skipped the unreadable %s files that are listed in %s", kind.name, report)
     return stored
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -49,6 +50,7 @@ MAX_CONTEXT_FOLDER_LENGTH = 240
 # What the loader adds to a record. A file's own columns of these names are ignored.
 LINE_COLUMNS = ("granularity", "path", "line_no", "row_id")
 
+_KNOWN_COLUMNS = frozenset(chain(*FEATURE_COLUMNS.values(), *DEAD_COLUMNS.values()))
 _ANY_GRANULARITY = "|".join(GRANULARITIES)
 _DELIVERED = rf"([^/]+)_({_ANY_GRANULARITY})\.csv"
 _WRITTEN = rf"({_ANY_GRANULARITY})/context=([^/]+)/[^/]+\.csv"
@@ -126,7 +128,8 @@ def load_feature_tables(
         numbered = lines.join(broadcast_if_small(own_splits), ["uri", "split"]).withColumn(
             "line_no", F.col("position") + F.col("line_offset")
         )
-        return _infer_numbers(_typed_records(numbered, columns, {*TEXT_COLUMNS, *extras}), extras)
+        unknown = [name for name in extras if name not in _KNOWN_COLUMNS]
+        return _infer_numbers(_typed_records(numbered, columns, {*TEXT_COLUMNS, *unknown}), unknown)
 
     return {granularity: load(granularity) for granularity in GRANULARITIES}
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,6 +18,8 @@ _WRITE_OPTIONS = {
     "parquet.block.size": str(8 * 2**20),
 }
 
+_scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may leave it unset."""
@@ -35,8 +40,19 @@ def new_output_folder(spark: SparkSession, label: str) -> str:
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
-    """An empty folder for intermediate data, which lasts as long as the application."""
-    return storage.make_session_folder(spark, f"{shared_folder(spark)}/matchcast/scratch")
+    """An empty folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
+    folder = storage.OwnFolder(spark, f"{shared_folder(spark)}/matchcast/scratch")
+    if scope := _scope.get(None):
+        scope.callback(folder.remove)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block at its end, as a long-running job must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 def write_and_read(df: DataFrame, path: str, *partition_by: str) -> DataFrame:

@@ -11,7 +11,7 @@ from matchcast.operators.frames import first_per_key
 from matchcast.plans.extraction import build_feature_tables, catalogue_entries
 from matchcast.schemas import TEAM_OUTCOME
 from matchcast.sources import documents
-from matchcast.sources.workspace import materialize, new_scratch_folder
+from matchcast.sources.workspace import materialize
 from matchcast.streaming.sinks import BatchTables
 
 _LANDING_ORDER = ["path", "item_no"]
@@ -43,8 +43,7 @@ class FeatureIngest:
         known = materialize(described)
 
         def extract(files: DataFrame) -> dict[str, DataFrame]:
-            table = f"{new_scratch_folder(files.sparkSession)}/events"
-            parsed = documents.load_documents(files, documents.EVENTS, table)
+            parsed = materialize(documents.parse_documents(files, documents.EVENTS))
             tables, team_actions = build_feature_tables(documents.records(parsed), known)
             landed = known.join(parsed.select("match_id").distinct(), "match_id", "left_semi")
             return {

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from matchcast.operators.frames import last_per_key
 from matchcast.session import map_concurrently
 from matchcast.sources import storage
+from matchcast.sources.workspace import scratch_scope
 
 # The number of batches of changes after which a keyed table is rewritten as one.
 COMPACT_AFTER = 50
@@ -41,7 +42,7 @@ class BatchTables:
     ``committed.json``. A batch that is handled again overwrites its own folders, so it counts once.
 
     * A table named in ``keys`` is upserted: a row replaces the earlier one of its key. Only the
-      changed rows are written, so a batch costs the same however large the table has grown.
+      changed rows are written, and now and then the whole table, to keep reading it cheap.
     * A table named in ``snapshots`` is replaced as a whole.
     * Any other table is appended to.
 
@@ -66,7 +67,8 @@ class BatchTables:
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             if batch_id > self._committed()["batch"]:
-                self.commit(batch_id, changes(batch))
+                with scratch_scope():
+                    self.commit(batch_id, changes(batch))
             else:
                 # The tables have this batch already, but Spark's own state may still need it.
                 batch.write.format("noop").mode("append").save()
@@ -75,7 +77,7 @@ class BatchTables:
         return writer.outputMode(output_mode).foreachBatch(handle).start()
 
     def commit(self, batch_id: int, changes: Mapping[str, DataFrame]) -> None:
-        """Write one batch's rows for each table, and then make them all visible at once."""
+        """Write one batch's rows for every table, and then make them all visible at once."""
         first_batches = self._committed()["first_batch"]
 
         def write(name: str) -> int:
@@ -96,13 +98,15 @@ class BatchTables:
         return name in self._committed()["first_batch"]
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table as of the last commit, or only its rows that equal a ``matching`` row.
+        """A table as of the last commit, or only its rows with certain values of a key column.
 
-        The columns of ``matching`` must be part of the table's key.
+        ``matching`` has that one column. Its range lets the scan skip most of a long history.
         """
         versions = self._versions(name)
         if matching is not None:
-            versions = versions.join(matching, matching.columns, "left_semi")
+            (key,) = matching.columns
+            in_range = F.col(key).between(*matching.agg(F.min(key), F.max(key)).first())
+            versions = versions.where(in_range).join(matching, key, "left_semi")
         committed = self._committed()
         if name in self.keys and committed["first_batch"][name] < committed["batch"]:
             return self._newest(name, versions)
@@ -115,8 +119,13 @@ class BatchTables:
         committed = self._committed()
         if name not in committed["first_batch"]:
             raise FileNotFoundError(f"no batch of {name} has been committed in {self.folder}")
-        live = F.col("batch").between(committed["first_batch"][name], committed["batch"])
-        return self.spark.read.parquet(f"{self.folder}/{name}").where(live)
+        first, last = committed["first_batch"][name], committed["batch"]
+        table = f"{self.folder}/{name}"
+        # Name the live folders while they are few, to keep the superseded ones from being listed.
+        few = last - first <= self.compact_after
+        paths = [f"{table}/batch={batch}" for batch in range(first, last + 1)] if few else [table]
+        versions = self.spark.read.option("basePath", table).parquet(*paths)
+        return versions.where(F.col("batch").between(first, last))
 
     def _committed(self) -> dict[str, Any]:
         try:

@@ -96,6 +96,13 @@ def test_tuning_equals_cross_validation_by_hand(spark, rows):
     assert tuning.predictor.predict_array(x.T)[0] == pytest.approx(refitted)
 
 
+def test_trees_may_have_more_leaves_than_a_machine_word_has_bits(spark, rows):
+    x, y, _ = rows
+    grid = boosting_grid([0.5], [7], [2])
+    (trees,) = fit_boosted(examples_of(spark, *rows), grid, [NO_FOLD]).values()
+    assert trees.predict_array(x.T)[0] == pytest.approx(boost_by_hand(x, y, grid[0], x))
+
+
 def test_the_classifier_equals_softmax_boosting_by_hand(spark, rows):
     x, y, fold = rows
     labels = np.digitize(y, [-0.5, 0.8])

@@ -83,7 +83,7 @@ def test_unreadable_files_are_reported_and_the_rest_is_read(spark, tmp_path, cap
         (1, 2, "Goal"),
     ]
     assert rows_of(documents.unreadable_files(loaded)) == [("source/events/2.json",)]
-    assert "1 unreadable events files" in caplog.text
+    assert "skipped the unreadable events files" in caplog.text
 
 
 def test_a_kind_without_files_loads_as_empty(spark, tmp_path):
