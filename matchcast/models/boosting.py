@@ -1,9 +1,9 @@
 """Gradient boosting of a whole grid and all its folds at once.
 
 Tuning one model takes twenty fits and a refit of up to 200 trees. Spark ML's ``GBTRegressor``
-would run each as a thousand jobs of its own, and it has no three-class loss. Here Spark first
-reduces the examples to *cells*, one per combination of feature bins, which is all that a tree can
-tell apart. Their number depends on the range of the features and not on the number of rows.
+would run each as a thousand jobs of its own, and Spark ML has no three-class boosting. Here Spark
+first reduces the examples to *cells*, one per combination of feature bins, which is all that a
+tree can tell apart. Their number is bounded by the features' ranges, not by the number of rows.
 
 * If the cells are counted to be few, the fits run side by side, one task each.
 * Otherwise the cells stay partitioned, and each tree level of all fits is one Spark job that adds
@@ -15,7 +15,8 @@ Both ways grow the same trees.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -24,25 +25,18 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.models.cells import CellBlock, Fit, Level, Step, boost, pack_cells
 from matchcast.models.examples import Examples
 from matchcast.models.specs import Candidate
-from matchcast.models.trees import (
-    NO_SPLIT,
-    CellBlock,
-    Fit,
-    Level,
-    Splits,
-    Step,
-    TreeEnsemble,
-    boost,
-)
+from matchcast.models.trees import NO_SPLIT, TreeEnsemble
 from matchcast.operators.ranks import Bucket, Distribution
 from matchcast.sources.workspace import materialize, shared_folder
 
 MAX_BINS = 256
-# About 200 MB of arrays. Beyond it, one job per tree level is also the faster way.
+# About 200 MB of arrays in a task.
 MAX_CELLS_PER_TASK = 1_000_000
-CELLS_PER_BLOCK = 200_000
+CELLS_PER_BLOCK = 100_000
+BLOCKS_PER_REDUCER = 32
 STEPS_PER_CHECKPOINT = 10
 MIN_CLASS_SHARE = 1e-9
 
@@ -57,28 +51,25 @@ def fit_boosted(
 
     Candidates that differ only in their number of trees share one fit.
     """
-    longest: dict[tuple[float, int], int] = {}
-    for candidate in sorted(candidates, key=lambda c: (-c.depth, c.trees)):
-        longest[candidate.learning_rate, candidate.depth] = candidate.trees
-    fits = [
-        Fit(fold, rate, depth, steps, _starting_scores(examples, fold))
-        for (rate, depth), steps in longest.items()
+    slowest_first = sorted(candidates, key=lambda candidate: (-candidate.depth, candidate.trees))
+    fits = {
+        (c.learning_rate, c.depth, fold): _plan_fit(examples, c, fold)
+        for c in slowest_first
         for fold in held_out_folds
-    ]
-
+    }
     thresholds = _bin_thresholds(examples)
-    splits = Splits(
-        np.repeat(np.arange(len(thresholds)), [len(cuts) for cuts in thresholds]),
-        np.concatenate(thresholds),
-    )
+    bin_counts = [len(cuts) + 1 for cuts in thresholds]
+
     cells, size = _count_cells(examples, thresholds), examples.size
     if size > max_cells_per_task:
         cells = materialize(cells)
-        size = cells.select(examples.columns).distinct().count()
-    fit = _fit_side_by_side if size <= max_cells_per_task else _fit_partitioned
-    ensembles = fit(cells, examples.columns, splits, fits)
+        size = cells.count()
+    if size <= max_cells_per_task:
+        ensembles = _fit_side_by_side(cells, bin_counts, list(fits.values()))
+    else:
+        ensembles = _fit_partitioned(cells, size, bin_counts, list(fits.values()))
 
-    grown = {(f.learning_rate, f.depth, f.held_out): trees for f, trees in zip(fits, ensembles)}
+    grown = {key: _in_feature_units(trees, thresholds) for key, trees in zip(fits, ensembles)}
     return {
         (c, fold): grown[c.learning_rate, c.depth, fold].head(c.trees)
         for c in candidates
@@ -87,7 +78,7 @@ def fit_boosted(
 
 
 def predict_with_trees(ensemble: TreeEnsemble, features: Sequence[Column], where: Column) -> Column:
-    """The ensemble's outputs as an array; rows outside ``where`` get null and cost nothing."""
+    """The ensemble's outputs as an array; rows outside ``where`` get null and are not scored."""
 
     @F.arrow_udf("array<double>")
     def predict(wanted: pa.Array, *values: pa.Array) -> pa.Array:
@@ -100,9 +91,11 @@ def predict_with_trees(ensemble: TreeEnsemble, features: Sequence[Column], where
     return predict(where, *features)
 
 
-def _starting_scores(examples: Examples, held_out: int) -> np.ndarray:
+def _plan_fit(examples: Examples, candidate: Candidate, held_out: int) -> Fit:
     mean = examples.label_mean(held_out)
-    return mean if examples.classes is None else np.log(np.maximum(mean, MIN_CLASS_SHARE))
+    base = mean if examples.classes is None else np.log(np.maximum(mean, MIN_CLASS_SHARE))
+    sees_fold = tuple(fold != held_out for fold in examples.folds)
+    return Fit(sees_fold, candidate.learning_rate, candidate.depth, candidate.trees, base)
 
 
 def _bin_thresholds(examples: Examples) -> list[np.ndarray]:
@@ -122,59 +115,43 @@ def _bin_thresholds(examples: Examples) -> list[np.ndarray]:
 
 
 def _count_cells(examples: Examples, thresholds: Sequence[np.ndarray]) -> DataFrame:
-    """Weight and label totals per fold and combination of bins, a bin named by its upper end."""
-    ends = [[*cuts.tolist(), NO_SPLIT] for cuts in thresholds]
+    """Per combination of ``bins``, the ``sums`` of weight and label totals, fold after fold."""
     bins = [f"{name}_bin" for name in examples.columns]
-    binned = Bucketizer(
-        splitsArray=[[-math.inf, *upper, math.inf] for upper in ends],
+    bucketizer = Bucketizer(
+        # A last, empty bucket gives even a constant feature the two that Bucketizer needs.
+        splitsArray=[[-math.inf, *cuts.tolist(), NO_SPLIT, math.inf] for cuts in thresholds],
         inputCols=examples.columns,
         outputCols=bins,
-    ).transform(examples.rows)
-    totals = [total.alias(f"total_{k}") for k, total in enumerate(examples.label_totals())]
-    cells = binned.groupBy(*bins, "fold").agg(F.sum("weight").alias("weight"), *totals)
-    upper_ends = {
-        name: F.get(F.lit(np.array([*upper, NO_SPLIT])), F.col(place).cast("int"))
-        for name, place, upper in zip(examples.columns, bins, ends)
-    }
-    return cells.withColumns(upper_ends).drop(*bins)
-
-
-def _block_builder(features: Sequence[str], splits: Splits):
-    """A function for tasks that turns an Arrow table of cells into a ``CellBlock``."""
+    )
+    weights = [F.when(F.col("fold") == k, F.col("weight")).otherwise(0.0) for k in examples.folds]
+    sums = [total for weight in weights for total in (F.sum(weight), *examples.totals(weight))]
+    cells = bucketizer.transform(examples.rows).groupBy(bins).agg(F.array(sums).alias("sums"))
+    return cells.select(F.array(bins).alias("bins"), "sums")
 
-    def build(table: pa.Table, fits: Sequence[Fit]) -> CellBlock:
-        totals = [name for name in table.column_names if name.startswith("total_")]
-        return CellBlock(
-            np.stack([table[name].to_numpy() for name in features]),
-            table["fold"].to_numpy(),
-            table["weight"].to_numpy().astype(float),
-            np.stack([table[name].to_numpy() for name in totals]),
-            splits,
-            fits,
-        )
 
-    return build
+def _in_feature_units(trees: TreeEnsemble, thresholds: Sequence[np.ndarray]) -> TreeEnsemble:
+    """Trees that split on bin numbers, with the bins' upper ends in their place."""
+    values = trees.threshold.copy()
+    for feature, cuts in enumerate(thresholds):
+        splits = (trees.feature == feature) & (trees.threshold != NO_SPLIT)
+        values[splits] = cuts[trees.threshold[splits].astype(int)]
+    return replace(trees, threshold=values)
 
 
 def _fit_side_by_side(
-    cells: DataFrame, features: Sequence[str], splits: Splits, fits: Sequence[Fit]
+    cells: DataFrame, bin_counts: Sequence[int], fits: Sequence[Fit]
 ) -> list[TreeEnsemble]:
-    build = _block_builder(features, splits)
-
-    def fit_one(table):
+    def fit_one(table: pa.Table) -> pa.Table:
         index = table["fit"][0].as_py()
         own = [fits[index]]
-        (ensemble,) = boost(build(table, own), splits, own)
+        block = CellBlock((packed.as_py() for packed in table["packed"]), bin_counts, own)
+        (ensemble,) = boost(block, bin_counts, own)
         return pa.table({"fit": [index], "ensemble": [cloudpickle.dumps(vars(ensemble))]})
 
-    held_out = F.lit([fit.held_out for fit in fits])
-    summed = [name for name in cells.columns if name == "weight" or name.startswith("total_")]
     grown = (
-        cells.select("*", F.posexplode(held_out).alias("fit", "held_out"))
-        .where(F.col("fold") != F.col("held_out"))
+        cells.mapInArrow(pack_cells, "packed binary")
+        .withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1))))
         .repartitionById(len(fits), "fit")
-        .groupBy("fit", *features)
-        .agg(F.min("fold").alias("fold"), *(F.sum(name).alias(name) for name in summed))
         .groupBy("fit")
         .applyInArrow(fit_one, "fit bigint, ensemble binary")
     )
@@ -182,22 +159,19 @@ def _fit_side_by_side(
 
 
 def _fit_partitioned(
-    cells: DataFrame, features: Sequence[str], splits: Splits, fits: Sequence[Fit]
+    cells: DataFrame, size: int, bin_counts: Sequence[int], fits: Sequence[Fit]
 ) -> list[TreeEnsemble]:
-    spark = cells.sparkSession
-    shared_folder(spark)
-    build = _block_builder(features, splits)
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if received := list(batches):
-            block = build(pa.Table.from_batches(received), fits)
-            yield pa.record_batch({"block": [cloudpickle.dumps(block)]})
-
-    partitions = max(math.ceil(cells.count() / CELLS_PER_BLOCK), 2)
-    packed = cells.repartition(partitions, *features, "fold").mapInArrow(pack, "block binary")
-    partitioned = _PartitionedCells(packed.rdd.map(lambda row: cloudpickle.loads(row.block)))
+    shared_folder(cells.sparkSession)
+    blocks = (
+        cells.repartition(size // CELLS_PER_BLOCK + 2, "bins")
+        .mapInArrow(pack_cells, "packed binary")
+        .rdd.glom()
+        .filter(len)
+        .map(lambda rows: CellBlock((row.packed for row in rows), bin_counts, fits))
+    )
+    partitioned = _PartitionedCells(blocks)
     try:
-        return boost(partitioned, splits, fits)
+        return boost(partitioned, bin_counts, fits)
     finally:
         partitioned.release()
 
@@ -218,7 +192,7 @@ class _PartitionedCells:
         blocks = self._cached[-1]
         sums = blocks.map(lambda block: block.split_sums(growing)).treeReduce(
             lambda left, right: {index: left[index] + right[index] for index in left},
-            depth=math.ceil(math.log(blocks.getNumPartitions(), 32)),
+            depth=math.ceil(math.log(blocks.getNumPartitions(), BLOCKS_PER_REDUCER)),
         )
         self.release(keep=1)
         return sums

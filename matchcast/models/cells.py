@@ -1,0 +1,207 @@
+"""The arithmetic of boosting on cells: histograms inside a task, and splits from their sums.
+
+One output means squared error. Several outputs mean a softmax over classes, with one tree per
+class and step. ``matchcast.models.boosting`` counts, partitions and combines the cells.
+"""
+
+from __future__ import annotations
+
+import pickle
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from typing import NamedTuple, Protocol
+
+import numpy as np
+import pyarrow as pa
+
+from matchcast.models.trees import NO_SPLIT, TreeEnsemble, softmax
+from matchcast.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+MIN_GAIN = 1e-12
+MIN_CHILD_HESSIAN = 1.0
+CLASS_LEAF_PENALTY = 1.0
+# Gains this close are a tie, so that the order in which sums were added never picks the split.
+GAIN_TIE = 1e-9
+
+# How finely features are bundled. This only affects speed.
+CELLS_PER_JOINT_BIN = 32
+JOINT_BIN_LIMITS = (256, 4096)
+
+
+class Fit(NamedTuple):
+    """One ensemble to grow: the folds that it learns from, its setting and its starting scores."""
+
+    sees_fold: tuple[bool, ...]
+    learning_rate: float
+    depth: int
+    steps: int
+    base: np.ndarray
+
+
+class Level(NamedTuple):
+    """One level of a step's trees. The children of node ``n`` are ``2n`` and ``2n + 1``."""
+
+    feature: np.ndarray
+    threshold: np.ndarray
+    gain: np.ndarray
+
+
+class Step(NamedTuple):
+    """The trees that one boosting step adds."""
+
+    levels: list[Level]
+    leaves: np.ndarray
+
+
+class Cells(Protocol):
+    """Training cells with each fit's running scores; fits are named by their index."""
+
+    def split_sums(self, growing: Mapping[int, list[Level]]) -> dict[int, np.ndarray]:
+        """Gradient and hessian sums by open node and split, right of the split; totals last."""
+
+    def add_steps(self, steps: Mapping[int, Step]) -> Cells:
+        """The same cells with finished trees added to the scores."""
+
+
+def pack_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each batch of ``bins`` and ``sums`` into one value, which is far cheaper to shuffle."""
+    for batch in batches:
+        bins, sums = (part.flatten().to_numpy().reshape(len(batch), -1).T for part in batch.columns)
+        yield pa.record_batch({"packed": [pickle.dumps((bins.astype(np.uint8), sums))]})
+
+
+class CellBlock:
+    """The ``Cells`` of one task. Sums over several blocks add up to the sums over all cells."""
+
+    def __init__(self, packed: Iterable[bytes], bin_counts: Sequence[int], fits: Sequence[Fit]):
+        bins, sums = map(np.hstack, zip(*map(pickle.loads, packed)))
+        self.fits, self.size = fits, bins.shape[1]
+        self.bins = np.ascontiguousarray(bins)
+        self.fold_sums = np.ascontiguousarray(sums).reshape(len(fits[0].sees_fold), -1, self.size)
+        self.bundles = _bundle_features(self.bins, bin_counts)
+        self.scores = [np.repeat(fit.base[:, None], self.size, axis=1) for fit in fits]
+        self._nodes: dict[int, tuple[int, np.ndarray]] = {}
+        self._derivatives: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def split_sums(self, growing: Mapping[int, list[Level]]) -> dict[int, np.ndarray]:
+        return {index: self._sums(index, levels) for index, levels in growing.items()}
+
+    def add_steps(self, steps: Mapping[int, Step]) -> CellBlock:
+        for index, (levels, leaves) in steps.items():
+            self.scores[index] = self.scores[index] + leaves.take(self._route(index, levels))
+        self._nodes, self._derivatives = {}, {}
+        return self
+
+    def _route(self, index: int, levels: list[Level]) -> np.ndarray:
+        """Each cell's node below the given levels, for each output's tree."""
+        roots = np.arange(len(self.scores[index]))[:, None]
+        depth, nodes = self._nodes.get(index, (0, roots))
+        for level in levels[depth:]:
+            bins = self.bins.take((level.feature * self.size).take(nodes) + np.arange(self.size))
+            nodes = 2 * nodes + (bins > level.threshold.take(nodes))
+        self._nodes[index] = (len(levels), nodes)
+        return nodes
+
+    def _loss_derivatives(self, index: int) -> tuple[np.ndarray, np.ndarray]:
+        if index not in self._derivatives:
+            seen = np.tensordot(np.array(self.fits[index].sees_fold, float), self.fold_sums, 1)
+            weight, totals = seen[0], seen[1:]
+            if len(totals) == 1:
+                expected, hessian = self.scores[index], weight
+            else:
+                expected = softmax(self.scores[index])
+                hessian = 2 * weight * expected * (1 - expected)
+            self._derivatives[index] = ((totals - weight * expected).ravel(), hessian.ravel())
+        return self._derivatives[index]
+
+    def _sums(self, index: int, levels: list[Level]) -> np.ndarray:
+        nodes, node_count = self._route(index, levels), len(self.scores[index]) << len(levels)
+        parts = []
+        for joint_bins, goes_right in self.bundles:
+            slots, slot_count = (nodes * len(goes_right) + joint_bins).ravel(), len(goes_right)
+            histograms = np.stack(
+                [
+                    np.bincount(slots, derivative, node_count * slot_count).reshape(node_count, -1)
+                    for derivative in self._loss_derivatives(index)
+                ]
+            )
+            parts.append(histograms @ goes_right)
+        return np.concatenate([*parts, histograms.sum(axis=2, keepdims=True)], axis=2)
+
+
+def _bundle_features(bins: np.ndarray, bin_counts: Sequence[int]) -> list[tuple[np.ndarray, ...]]:
+    """Group neighbouring features with few joint bins, so that one histogram serves them all.
+
+    A bundle is each cell's joint bin, and a matrix of the joint bins that go right at each of the
+    features' splits.
+    """
+    most_bins = np.clip(bins.shape[1] // CELLS_PER_JOINT_BIN, *JOINT_BIN_LIMITS)
+    groups = [([], np.zeros(bins.shape[1], np.intp))]
+    for feature, own in enumerate(bins):
+        members, earlier = groups[-1]
+        found, joint = np.unique_inverse(earlier * bin_counts[feature] + own)
+        if not members or len(found) <= most_bins:
+            groups[-1] = ([*members, feature], joint)
+        else:
+            groups.append(([feature], np.unique_inverse(own).inverse_indices))
+
+    def goes_right(members: list[int], joint: np.ndarray) -> np.ndarray:
+        examples = bins[:, np.unique(joint, return_index=True)[1], None]
+        return np.hstack([examples[f] > np.arange(bin_counts[f] - 1) for f in members], dtype=float)
+
+    return [(joint, goes_right(members, joint)) for members, joint in groups]
+
+
+def boost(cells: Cells, bin_counts: Sequence[int], fits: Sequence[Fit]) -> list[TreeEnsemble]:
+    """Grow all fits in lockstep, asking the cells for sums once per tree level.
+
+    The trees split on bin numbers.
+    """
+    splits = [(feature, cut) for feature, bins in enumerate(bin_counts) for cut in range(bins - 1)]
+    features, thresholds = map(np.array, zip(*splits, (0, NO_SPLIT)))
+
+    history: list[list[Step]] = [[] for _ in fits]
+    for step_no in range(max(fit.steps for fit in fits)):
+        steps = {i: Step([], np.empty(0)) for i, fit in enumerate(fits) if step_no < fit.steps}
+        while growing := {i: s.levels for i, s in steps.items() if len(s.levels) < fits[i].depth}:
+            for index, sums in cells.split_sums(growing).items():
+                fit = fits[index]
+                penalty = CLASS_LEAF_PENALTY if len(fit.base) > 1 else 0.0
+                best, gain, children = _best_splits(sums, penalty)
+                level = Level(features[best], thresholds[best], gain)
+                steps[index] = Step([*growing[index], level], fit.learning_rate * children)
+        cells = cells.add_steps(steps)
+        for index, step in steps.items():
+            history[index].append(step)
+    return [_assemble(fit.base, steps) for fit, steps in zip(fits, history)]
+
+
+def _best_splits(sums: np.ndarray, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's best split, its gain, and the Newton step of each of its two children.
+
+    The place of the totals, the last one, stands for not splitting.
+    """
+    total, right = sums[:, :, -1:], sums.copy()
+    right[:, :, -1] = 0.0
+    left = total - right
+
+    def newton_step(side: np.ndarray) -> np.ndarray:
+        return side[0] / np.maximum(side[1] + penalty, MIN_CHILD_HESSIAN)
+
+    left_step, right_step = newton_step(left), newton_step(right)
+    gain = left[0] * left_step + right[0] * right_step - total[0] * newton_step(total)
+    gain[(np.minimum(left[1], right[1]) < MIN_CHILD_HESSIAN) | (gain <= MIN_GAIN)] = -1.0
+    gain[:, -1] = 0.0
+
+    best = (gain >= gain.max(axis=1, keepdims=True) * (1 - GAIN_TIE)).argmax(axis=1)
+    chosen = (np.arange(len(best)), best)
+    return best, gain[chosen], np.column_stack([left_step[chosen], right_step[chosen]]).ravel()
+
+
+def _assemble(base: np.ndarray, steps: Sequence[Step]) -> TreeEnsemble:
+    def per_tree(arrays: Sequence[np.ndarray]) -> np.ndarray:
+        return np.concatenate(arrays).reshape(len(steps) * len(base), -1)
+
+    levels = [Level(*map(per_tree, zip(*same))) for same in zip(*(s.levels for s in steps))]
+    return TreeEnsemble(base, *map(np.hstack, zip(*levels)), per_tree([s.leaves for s in steps]))

@@ -60,9 +60,9 @@ class Examples:
     def columns(self) -> list[str]:
         return [f"x{place}" for place in range(len(self.feature_names))]
 
-    def label_totals(self) -> list[Column]:
-        """Aggregates of the label: its sum for a regression, else the rows of each class."""
-        label, weight = F.col("label"), F.col("weight")
+    def totals(self, weight: Column) -> list[Column]:
+        """Weighted aggregates of the label: its sum for a regression, else each class's rows."""
+        label = F.col("label")
         if self.classes is None:
             return [F.sum(label * weight)]
         return [F.sum((label == index).cast("double") * weight) for index in range(self.classes)]
@@ -72,7 +72,7 @@ class Examples:
         summary = self.rows.groupBy("fold").agg(
             F.count("*").alias("examples"),
             F.sum("weight").alias("weight"),
-            F.array(*self.label_totals()).alias("totals"),
+            F.array(*self.totals(F.col("weight"))).alias("totals"),
             F.array(*map(F.min, self.columns)).alias("lowest"),
             F.array(*map(F.max, self.columns)).alias("highest"),
         )

@@ -1,15 +1,9 @@
-"""The array arithmetic of gradient-boosted trees, as it runs inside Spark tasks.
-
-One output means squared error. Several outputs mean a softmax over classes, with one tree per
-class and step. ``matchcast.models.boosting`` builds, partitions and combines the data for it.
-"""
+"""Fitted gradient-boosted trees, applied to Arrow batches inside Spark tasks."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
-from typing import NamedTuple, Protocol
 
 import numpy as np
 
@@ -19,30 +13,8 @@ ship_with_tasks(__name__)
 
 # The threshold of a node that does not split: every row goes to its left child.
 NO_SPLIT = float(np.finfo(np.float64).max)
-MIN_GAIN = 1e-12
-MIN_CHILD_HESSIAN = 1.0
-CLASS_LEAF_PENALTY = 1.0
-# Gains this close are a tie, so that the order in which sums were added never picks the split.
-GAIN_TIE = 1e-9
-
-# Sizes that only affect speed.
+# Few enough rows for a chunk's leaves to stay in the processor's cache.
 ROWS_PER_CHUNK = 256
-CELLS_PER_JOINT_VALUE = 32
-JOINT_VALUE_LIMITS = (256, 4096)
-
-
-class Level(NamedTuple):
-    """One level of several trees. The children of node ``n`` are ``2n`` and ``2n + 1``."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-    gain: np.ndarray
-
-    def descend(self, columns: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Move rows down one level: ``columns`` is features by rows, ``nodes`` trees by rows."""
-        rows = columns.shape[1]
-        values = columns.take((self.feature * rows).take(nodes) + np.arange(rows))
-        return 2 * nodes + (values > self.threshold.take(nodes))
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -52,7 +24,11 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TreeEnsemble:
-    """Complete binary trees, one per array row, with their nodes level by level."""
+    """Complete binary trees, one per array row, with their nodes level by level.
+
+    A row goes right where its feature exceeds the threshold. ``base`` has one starting score for
+    a regression, or one per class; the trees then take turns among the classes.
+    """
 
     base: np.ndarray
     feature: np.ndarray
@@ -117,164 +93,3 @@ class TreeEnsemble:
         """Each feature's share of the loss that all the splits removed."""
         gains = np.bincount(self.feature.ravel(), self.gain.ravel(), features)
         return gains / gains.sum() if gains.any() else gains
-
-
-class Fit(NamedTuple):
-    """One ensemble to grow: its setting, the fold that it must not see and its starting scores."""
-
-    held_out: int
-    learning_rate: float
-    depth: int
-    steps: int
-    base: np.ndarray
-
-
-class Splits(NamedTuple):
-    """All candidate splits. Rows whose feature exceeds the threshold go right."""
-
-    feature: np.ndarray
-    threshold: np.ndarray
-
-
-class Step(NamedTuple):
-    """The trees that one boosting step adds."""
-
-    levels: list[Level]
-    leaves: np.ndarray
-
-
-class Cells(Protocol):
-    """Training cells with each fit's running scores; fits are named by their index."""
-
-    def split_sums(self, growing: Mapping[int, list[Level]]) -> dict[int, np.ndarray]:
-        """Gradient and hessian sums by open node and split, right of the split; totals last."""
-
-    def add_steps(self, steps: Mapping[int, Step]) -> Cells:
-        """The same cells with finished trees added to the scores."""
-
-
-class CellBlock:
-    """The ``Cells`` of one task. Sums over several blocks add up to the sums over all cells."""
-
-    def __init__(self, columns, fold, weight, totals, splits: Splits, fits: Sequence[Fit]):
-        self.columns, self.fold, self.weight, self.totals = columns, fold, weight, totals
-        self.fits = fits
-        self.split_count = len(splits.feature)
-        self.bundles = _bundle_features(columns, splits)
-        self.scores = [np.repeat(fit.base[:, None], len(weight), axis=1) for fit in fits]
-        self._nodes: dict[int, tuple[int, np.ndarray]] = {}
-        self._derivatives: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-
-    def split_sums(self, growing: Mapping[int, list[Level]]) -> dict[int, np.ndarray]:
-        return {index: self._sums(index, levels) for index, levels in growing.items()}
-
-    def add_steps(self, steps: Mapping[int, Step]) -> CellBlock:
-        for index, step in steps.items():
-            self.scores[index] = self.scores[index] + step.leaves.take(
-                self._route(index, step.levels)
-            )
-        self._nodes, self._derivatives = {}, {}
-        return self
-
-    def _route(self, index: int, levels: list[Level]) -> np.ndarray:
-        depth, nodes = self._nodes.get(index, (0, np.arange(len(self.totals))[:, None]))
-        for level in levels[depth:]:
-            nodes = level.descend(self.columns, nodes)
-        self._nodes[index] = (len(levels), nodes)
-        return nodes
-
-    def _loss_derivatives(self, index: int) -> tuple[np.ndarray, np.ndarray]:
-        if index not in self._derivatives:
-            if len(self.totals) == 1:
-                expected, hessian = self.scores[index], self.weight
-            else:
-                expected = softmax(self.scores[index])
-                hessian = 2 * self.weight * expected * (1 - expected)
-            gradient = self.totals - self.weight * expected
-            is_seen = self.fold != self.fits[index].held_out
-            self._derivatives[index] = ((gradient * is_seen).ravel(), (hessian * is_seen).ravel())
-        return self._derivatives[index]
-
-    def _sums(self, index: int, levels: list[Level]) -> np.ndarray:
-        nodes, node_count = self._route(index, levels), len(self.totals) << len(levels)
-        sums = np.empty((2, node_count, self.split_count + 1))
-        for codes, places, goes_right in self.bundles:
-            slots = (nodes * len(goes_right) + codes).ravel()
-            for kind, derivative in enumerate(self._loss_derivatives(index)):
-                histogram = np.bincount(slots, derivative, node_count * len(goes_right))
-                sums[kind][:, places] = histogram.reshape(node_count, -1) @ goes_right
-        return sums
-
-
-def _bundle_features(columns: np.ndarray, splits: Splits) -> list[tuple[np.ndarray, ...]]:
-    """Group features that have few joint values, so that one histogram serves them all.
-
-    A bundle is each cell's joint value, the places of the bundle's splits in the sums, and a
-    matrix that says which joint values go right at which of these splits.
-    """
-    most_values = np.clip(columns.shape[1] // CELLS_PER_JOINT_VALUE, *JOINT_VALUE_LIMITS)
-    groups: list[tuple[list[int], np.ndarray]] = []
-    for feature, values in enumerate(columns):
-        codes = np.unique_inverse(values).inverse_indices
-        if groups:
-            members, earlier = groups[-1]
-            joint = np.unique_inverse(earlier * (codes.max() + 1) + codes).inverse_indices
-            if joint.max() < most_values:
-                groups[-1] = ([*members, feature], joint)
-                continue
-        groups.append(([feature], codes))
-
-    bundles = []
-    for members, codes in groups:
-        places = np.flatnonzero(np.isin(splits.feature, members))
-        joint_values = columns[:, np.unique(codes, return_index=True)[1]].T
-        goes_right = joint_values[:, splits.feature[places]] > splits.threshold[places]
-        with_total = np.column_stack([goes_right, np.ones(len(goes_right))])
-        bundles.append((codes, np.append(places, -1), with_total))
-    return bundles
-
-
-def _best_splits(sums: np.ndarray, splits: Splits, penalty: float) -> tuple[Level, np.ndarray]:
-    """Each node's best split, and the Newton step of each of its two children."""
-    total, right = sums[:, :, -1:], sums.copy()
-    right[:, :, -1] = 0.0
-    left = total - right
-
-    def newton_step(side: np.ndarray) -> np.ndarray:
-        return side[0] / np.maximum(side[1] + penalty, MIN_CHILD_HESSIAN)
-
-    left_step, right_step = newton_step(left), newton_step(right)
-    gain = left[0] * left_step + right[0] * right_step - total[0] * newton_step(total)
-    gain[(np.minimum(left[1], right[1]) < MIN_CHILD_HESSIAN) | (gain <= MIN_GAIN)] = -1.0
-    gain[:, -1] = 0.0
-
-    best = (gain >= gain.max(axis=1, keepdims=True) * (1 - GAIN_TIE)).argmax(axis=1)
-    chosen = (np.arange(len(best)), best)
-    feature, threshold = np.append(splits.feature, 0), np.append(splits.threshold, NO_SPLIT)
-    children = np.column_stack([left_step[chosen], right_step[chosen]]).ravel()
-    return Level(feature[best], threshold[best], gain[chosen]), children
-
-
-def boost(cells: Cells, splits: Splits, fits: Sequence[Fit]) -> list[TreeEnsemble]:
-    """Grow all fits in lockstep, asking the cells for sums once per tree level."""
-    history: list[list[Step]] = [[] for _ in fits]
-    for step_no in range(max(fit.steps for fit in fits)):
-        steps = {i: Step([], np.empty(0)) for i, fit in enumerate(fits) if step_no < fit.steps}
-        while growing := {i: s.levels for i, s in steps.items() if len(s.levels) < fits[i].depth}:
-            for index, sums in cells.split_sums(growing).items():
-                fit = fits[index]
-                penalty = CLASS_LEAF_PENALTY if len(fit.base) > 1 else 0.0
-                level, children = _best_splits(sums, splits, penalty)
-                steps[index] = Step([*growing[index], level], fit.learning_rate * children)
-        cells = cells.add_steps(steps)
-        for index, step in steps.items():
-            history[index].append(step)
-    return [_assemble(fit.base, steps) for fit, steps in zip(fits, history)]
-
-
-def _assemble(base: np.ndarray, steps: Sequence[Step]) -> TreeEnsemble:
-    def per_tree(arrays: Sequence[np.ndarray]) -> np.ndarray:
-        return np.concatenate(arrays).reshape(len(steps) * len(base), -1)
-
-    levels = [Level(*map(per_tree, zip(*same))) for same in zip(*(s.levels for s in steps))]
-    return TreeEnsemble(base, *map(np.hstack, zip(*levels)), per_tree([s.leaves for s in steps]))

@@ -5,6 +5,7 @@ from dataclasses import asdict
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from matchcast.models.boosting import MAX_BINS, STEPS_PER_CHECKPOINT, fit_boosted
@@ -111,6 +112,21 @@ def test_the_classifier_equals_softmax_boosting_by_hand(spark, rows):
     assert trees.predict_array(x.T).T == pytest.approx(classify_by_hand(x, labels, grid[0]))
 
 
+@pytest.fixture
+def cached_blocks_keep_getting_lost(spark, monkeypatch):
+    """Drop everything that is cached after each job, as the loss of all executors would."""
+    reduce = RDD.treeReduce
+
+    def reduce_and_lose(rdd, *args, **kwargs):
+        result = reduce(rdd, *args, **kwargs)
+        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+            cached.unpersist(True)
+        return result
+
+    monkeypatch.setattr(RDD, "treeReduce", reduce_and_lose)
+
+
+@pytest.mark.usefixtures("cached_blocks_keep_getting_lost")
 @pytest.mark.parametrize("classes", [None, 3])
 def test_partitioned_cells_grow_the_same_trees(spark, rows, classes):
     x, y, fold = rows
