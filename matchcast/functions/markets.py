@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -48,12 +49,20 @@ def _either_side(probability: Column) -> Column:
     return 0.5 + F.abs(probability - 0.5)
 
 
-def poisson_over(expected: Column, line: float) -> Column:
-    """The chance that a Poisson count with this mean, raised to ``MIN_RATE``, exceeds the line."""
+def poisson_over(expected: Column, line: float | Column) -> Column:
+    """The chance that a Poisson count with this mean, raised to ``MIN_RATE``, exceeds the line.
+
+    The line must not be negative. A fixed one is unrolled into plain arithmetic.
+    """
     rate = _clip(expected, MIN_RATE, _CERTAIN_RATE)
-    series = F.lit(1.0)
-    for count in range(math.floor(line), 0, -1):
-        series = 1.0 + series * rate * (1 / count)
+
+    def add_term(series: Column, count: int | Column) -> Column:
+        return 1.0 + series * rate * (1 / count)
+
+    if isinstance(line, Column):
+        series = F.aggregate(F.sequence(F.floor(line) + 1, F.lit(1)), F.lit(0.0), add_term)
+    else:
+        series = reduce(add_term, range(math.floor(line), 0, -1), F.lit(1.0))
     return 1.0 - F.exp(-rate) * series
 
 

@@ -12,7 +12,7 @@ from matchcast.session import shuffle_partitions
 
 # A key with over a 500th of the rows is hot, and is cut into at most as many parts.
 MAX_HOT_KEYS = 500
-SALTS_PER_PARTITION = 4
+SALTS_PER_PARTITION = 16
 
 
 def fits_broadcast(df: DataFrame) -> bool:
@@ -32,8 +32,9 @@ def lookup(
     """Join facts to a keyed table, however unevenly the facts fall on the keys.
 
     A small table is broadcast. Otherwise one pass over the facts' keys finds the hot ones. Their
-    facts are salted by the ``spread_by`` column, and only their rows of the table are repeated
-    once per salt. ``how`` is ``left`` or ``inner``.
+    facts are salted, and only their rows of the table are repeated once per salt. The salt comes
+    from the ``spread_by`` column and the input partition, so it parts even exact copies, yet a
+    retried task draws the same. ``how`` is ``left`` or ``inner``.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table), list(keys), how)
@@ -43,6 +44,7 @@ def lookup(
     frequent = sketched.first()[0]
     hot_salts = min(SALTS_PER_PARTITION * shuffle_partitions(facts.sparkSession), MAX_HOT_KEYS)
     salts = F.when(fingerprint.isin(frequent), hot_salts).otherwise(1)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    draw = F.hash(spread_by).cast("bigint") + F.spark_partition_id()
+    salted = facts.withColumn("_salt", F.pmod(draw, salts).cast("int"))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -20,17 +20,18 @@ RARE_EVENT_MEAN = 0.3
 MEDIAN_ACCURACY = 2_000
 
 
+def _padded(df: DataFrame) -> DataFrame:
+    """The rows and one more of nulls, not ``in_table``, so that an empty table has groups too."""
+    padding = local_table(df.sparkSession, [(False,)], "in_table boolean")
+    return union_sources([df.withColumn("in_table", F.lit(True)), padding])
+
+
 def _describe_columns(
     df: DataFrame, names: Sequence[str], name_as: str, *kept: Column, **figures: Column
 ) -> DataFrame:
-    """One row of aggregates of the finite ``value`` per column, all in a single pass.
-
-    An added row of nulls, which is not ``in_table``, gives the columns of an empty table a row.
-    """
-    padding = local_table(df.sparkSession, [(False,)], "in_table boolean")
-    padded = union_sources([df.withColumn("in_table", F.lit(True)), padding])
+    """One row of aggregates of the finite ``value`` per column, all in a single pass."""
     return (
-        stack_finite(padded, names, F.col("in_table"), *kept)
+        stack_finite(_padded(df), names, F.col("in_table"), *kept)
         .groupBy("place")
         .agg(*(figure.alias(name) for name, figure in figures.items()))
         .select(F.get(F.lit(list(names)), "place").alias(name_as), *figures)
@@ -64,28 +65,27 @@ def approximate_medians(df: DataFrame, accuracy: int = MEDIAN_ACCURACY) -> DataF
 def target_profile(df: DataFrame, targets: Sequence[str]) -> DataFrame:
     """The mean of each target per competition type and overall, flagging rare card events."""
     per_type = (
-        df.unpivot("competition_type", list(targets), "target", "value")
-        .groupBy("target", "competition_type")
+        stack_finite(_padded(df), targets, F.col("in_table"), F.col("competition_type"))
+        .groupBy("place", "competition_type")
         .agg(
-            F.count("*").alias("rows"),
+            F.count_if("in_table").alias("rows"),
             F.count("value").alias("values"),
             F.sum("value").alias("total"),
         )
+        .withColumn("target", F.get(F.lit(list(targets)), "place"))
     )
-    overall = F.grouping("competition_type") == 1
-    mean = F.try_divide(F.sum("total"), F.sum("values"))
-    profile = per_type.groupingSets(
-        [["target", "competition_type"], ["target"]], "target", "competition_type"
-    ).agg(overall.alias("overall"), F.sum("rows").alias("row_count"), mean.alias("target_mean"))
-
+    overall = F.col("level") == "all"
     is_rare = F.col("target").isin(*CARD_TARGETS) & (F.col("target_mean") < RARE_EVENT_MEAN)
-    return profile.select(
-        "target",
-        F.when(F.col("overall"), "all").otherwise("type").alias("level"),
-        F.coalesce(F.when(F.col("overall"), ALL), "competition_type").alias("competition_type"),
-        "row_count",
-        "target_mean",
-        F.coalesce(is_rare, F.lit(False)).alias("is_rare"),
+    return (
+        per_type.withColumn("level", F.explode(F.lit(["type", "all"])))
+        .withColumn("competition_type", F.when(overall, ALL).otherwise(F.col("competition_type")))
+        .where(overall | (F.col("rows") > 0))
+        .groupBy("target", "level", "competition_type")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.try_divide(F.sum("total"), F.sum("values")).alias("target_mean"),
+        )
+        .withColumn("is_rare", F.coalesce(is_rare, F.lit(False)))
     )
 
 

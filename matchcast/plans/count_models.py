@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from matchcast.models.trained import TrainedModel
 from matchcast.models.tuning import Predictor, tune
 from matchcast.operators import players
 from matchcast.operators.cleaning import clean_and_enrich
-from matchcast.operators.frames import local_table, union_sources
+from matchcast.operators.frames import local_table
 from matchcast.operators.scaling import Scaler
 from matchcast.operators.splitting import fold_column
 from matchcast.plans.training import tuning_record
@@ -111,21 +112,22 @@ def cross_validate_poisson(outcome_rows: DataFrame, registry: ModelRegistry) ->
         spark, lambda: _count_table(outcome_rows), lambda: fold_column(outcome_rows)
     )
 
-    def validate(spec: ModelSpec) -> DataFrame:
+    def validate(spec: ModelSpec) -> list[tuple]:
         examples = table.examples(spec.features, spec.target, fold)
+        if not examples.folds:
+            return []
         tuning = tune(spec.name, examples, [Candidate(POISSON, 1)])
         model = table.model(spec.name, examples, tuning.predictor)
         registry.save(model, tuning_record(spec, tuning))
-        return tuning.per_fold.select(
-            "model",
-            "fold",
-            F.col("row_count").alias("fold_rows"),
-            "mae",
-            F.lit(tuning.winner.mean_score).cast("double").alias("mean_mae"),
-            F.lit(tuning.winner.std_score).cast("double").alias("std_mae"),
-        )
-
-    return union_sources(map_concurrently(spark, validate, COUNT_MODELS).values())
+        summary = (tuning.winner.mean_score, tuning.winner.std_score)
+        errors = tuning.per_fold.select("model", "fold", "row_count", "mae").collect()
+        return [(*error, *summary) for error in errors]
+
+    return local_table(
+        spark,
+        chain(*map_concurrently(spark, validate, COUNT_MODELS).values()),
+        "model string, fold int, fold_rows bigint, mae double, mean_mae double, std_mae double",
+    )
 
 
 def team_sog_market(sog_rows: DataFrame) -> DataFrame:

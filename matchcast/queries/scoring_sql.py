@@ -1,4 +1,4 @@
-"""DuckDB SQL for the scoring queries and their streaming forms."""
+"""DuckDB SQL for the scoring queries."""
 
 from collections.abc import Iterable
 
@@ -221,16 +221,3 @@ JOIN ({SNAPSHOT_FEATURES}) USING (snapshot_id)
 LEFT JOIN {_side_by_side(_predictions(_FEED_ROWS, "snapshot_id", _LIVE_FEATURES), "snapshot_id")}
     USING (snapshot_id)
 """
-
-LATEST_PREDICTIONS = f"""
-SELECT fi, snapshot_id, ts, * EXCLUDE (fi, snapshot_id, ts, status)
-FROM ({FEED_PREDICTIONS}) JOIN (SELECT snapshot_id, ts FROM feed_snapshots) USING (snapshot_id)
-WHERE status = 'ok'
-QUALIFY row_number() OVER (PARTITION BY fi ORDER BY ts DESC, snapshot_id DESC) = 1
-"""
-
-ALL_RESPONSES = f"""
-SELECT request_id, 'stored' AS channel, * EXCLUDE (request_id) FROM ({STORED_RESPONSES})
-UNION ALL
-SELECT request_id, 'live', * EXCLUDE (request_id) FROM ({LIVE_RESPONSES})
-"""

@@ -26,6 +26,8 @@ SESSION_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM does not compile longer methods, so Spark should split them up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A lone session needs no class loader of its own, which slows compiling generated code.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every Column doubles the time to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -78,7 +78,7 @@ class FeatureStore:
     def write(self, rows: DataFrame, scalers: Mapping[str, Scaler]) -> DataFrame:
         """Store the rows, sorted so that a lookup can skip row groups, and read them back."""
         in_order = rows.sortWithinPartitions("granularity", "match_id")
-        stored = write_and_read(in_order, f"{self.folder}/rows", "granularity")
+        stored = write_and_read(in_order, f"{self.folder}/rows")
         statistics = {granularity: scaler.statistics for granularity, scaler in scalers.items()}
         storage.write_json(self.spark, f"{self.folder}/scalers.json", statistics)
         return stored

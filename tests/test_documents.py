@@ -97,6 +97,14 @@ def test_each_document_is_parsed_once(spark, sample_tables):
     assert physical_plan(events.where("period = 1")).count("from_json") == 1
 
 
+def test_files_of_other_kinds_are_not_opened(spark, tmp_path):
+    files = {"source/events/1.json": goal_document(), "features/x_team_sog.csv": "match_id\n1\n"}
+    landing.unpack(landed(spark, files), str(tmp_path))
+    listed = landing.read_folder(spark, str(tmp_path))
+    (tmp_path / "features" / "x_team_sog.csv").unlink()
+    assert documents.parse_documents(listed, documents.EVENTS).count() == 1
+
+
 def test_a_folder_survives_unpacking(spark, tmp_path):
     files = {"source/a b+c%20é.json": "[]\n", "features/x.csv": "a\r\n1", "source/none.json": None}
     escapes = {"../outside.txt": "x", "/outside.txt": "x", "source/../../outside.txt": "x"}

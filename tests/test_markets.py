@@ -33,9 +33,11 @@ def test_known_over_probabilities(spark):
     assert evaluate(spark, overs) == [over for *_, over in known]
 
 
-def test_a_high_line_equals_the_poisson_sum(spark):
-    under = sum(math.exp(-28) * 28**k / math.factorial(k) for k in range(31))
-    assert evaluate(spark, [formulas.poisson_over(F.lit(28.0), 30.5)]) == [pytest.approx(1 - under)]
+@pytest.mark.parametrize(("mean", "line"), [(28.0, 30.5), (0.7, 0.5)])
+def test_fixed_and_per_row_lines_equal_the_poisson_sum(spark, mean, line):
+    under = sum(math.exp(-mean) * mean**k / math.factorial(k) for k in range(math.ceil(line)))
+    overs = [formulas.poisson_over(F.lit(mean), given) for given in (line, F.lit(line))]
+    assert evaluate(spark, overs) == pytest.approx([1 - under] * 2)
 
 
 def test_band_edges(spark):

@@ -18,6 +18,7 @@ from matchcast.queries import (
     scoring,
     scoring_sql,
     streams,
+    streams_sql,
     usage,
     usage_sql,
 )
@@ -79,8 +80,9 @@ STATED_IN_SQL = {
     scoring.score_feed_snapshots: scoring_sql.FEED_PREDICTIONS,
     usage.click_report: usage_sql.CLICK_REPORT,
     streams.stream_feed_predictions: scoring_sql.FEED_PREDICTIONS,
-    streams.stream_latest_prediction: scoring_sql.LATEST_PREDICTIONS,
-    streams.stream_request_scoring: scoring_sql.ALL_RESPONSES,
+    streams.stream_latest_prediction: streams_sql.LATEST_PREDICTIONS,
+    streams.stream_active_fixtures: streams_sql.ACTIVE_FIXTURES,
+    streams.stream_request_scoring: streams_sql.ALL_RESPONSES,
     streams.stream_feature_ingest: landing_sql.INGESTED_FEATURES,
     streams.stream_late_event_upsert: extraction_sql.TEAM_OUTCOME_FEATURES,
     streams.stream_click_counts: usage_sql.CLICK_REPORT,

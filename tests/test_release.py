@@ -11,7 +11,7 @@ from matchcast.models import specs
 from matchcast.models.registry import ModelRegistry
 from matchcast.plans import release
 from matchcast.plans.training import predict_prepared_rows, train_models
-from matchcast.queries import scoring_sql, training
+from matchcast.queries import streams_sql, training
 from matchcast.sources.prepared import FeatureStore, PreparedSets
 from matchcast.sources.tables import read_archives
 from matchcast.streaming.predictions import FeedPredictions, RequestResponses
@@ -162,7 +162,7 @@ def test_exported_copies_agree_on_every_archived_row(spark, tiny_tables):
 
 def test_trained_models_answer_the_same_requests_as_the_deployed_ones(spark, tiny_tables):
     answers = training.score_requests_with_release(spark, tiny_tables).toPandas()
-    deployed = run_sql(scoring_sql.ALL_RESPONSES, tiny_tables).to_pandas()
+    deployed = run_sql(streams_sql.ALL_RESPONSES, tiny_tables).to_pandas()
     both = answers.merge(deployed, on="request_id", how="outer", validate="one_to_one")
     assert (both.status_x == both.status_y).all()
     assert (both.confidence_score_x.notna() == (both.status_x == "ok")).all()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchcast.cli import main
 from matchcast.operators.extraction import describe_matches
 from matchcast.operators.frames import local_table
-from matchcast.queries import extraction_sql, scoring_sql, streams, usage_sql
+from matchcast.queries import extraction_sql, scoring_sql, streams_sql, usage_sql
 from matchcast.queries.scoring import deployed_models, raw_feature_store
 from matchcast.schemas import GRANULARITIES, SNAPSHOT_SCHEMA
 from matchcast.sources import landing
@@ -58,7 +58,7 @@ def test_clicks(spark, tiny_tables, tmp_path, replay):
     ("kind", "sql"),
     [
         (predictions.FeedPredictions, scoring_sql.FEED_PREDICTIONS),
-        (predictions.LatestPredictions, scoring_sql.LATEST_PREDICTIONS),
+        (predictions.LatestPredictions, streams_sql.LATEST_PREDICTIONS),
     ],
     ids=["all", "latest"],
 )
@@ -73,7 +73,7 @@ def test_requests(spark, tiny_tables, tmp_path, replay):
     job = predictions.RequestResponses(spark, f"{tmp_path}/out")
     store, models = raw_feature_store(spark, tiny_tables), deployed_models(spark, tiny_tables)
     replay("prediction_requests", lambda requests: job.start(requests, store, models))
-    expected = run_sql(scoring_sql.ALL_RESPONSES, tiny_tables)
+    expected = run_sql(streams_sql.ALL_RESPONSES, tiny_tables)
     assert_same_rows(job.read().drop("generated_at"), expected)
 
 
@@ -134,20 +134,6 @@ def test_idle_fixtures_leave_the_table_and_the_state(spark, tiny_tables, tmp_pat
     assert set(by_key(job.retired(), "fi")) == {"a", "b", "c"}
 
 
-def test_active_sample_fixtures_show_their_latest_prediction(spark, tiny_tables):
-    expected = run_sql(
-        f"""
-        SELECT fi, last_polled_at, snapshot_id, expected_goals
-        FROM (SELECT fi, max(ts) AS last_polled_at FROM feed_snapshots GROUP BY fi)
-        LEFT JOIN ({scoring_sql.LATEST_PREDICTIONS}) USING (fi)
-        QUALIFY last_polled_at >= max(last_polled_at) OVER () - INTERVAL 30 MINUTE
-        """,
-        tiny_tables,
-    )
-    active = streams.stream_active_fixtures(spark, tiny_tables)
-    assert_same_rows(active.select(expected.column_names), expected)
-
-
 def test_tables_change_together_and_compaction_keeps_the_newest_rows(spark, tmp_path):
     tables = BatchTables(spark, str(tmp_path), keys={"keyed": ["key"]}, compact_after=2)
 

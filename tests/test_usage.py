@@ -7,18 +7,10 @@ from pyspark.sql import functions as F
 
 from matchcast.operators.frames import local_table
 from matchcast.operators.usage import click_report, click_session_reach
-from matchcast.queries import usage
+from matchcast.queries import usage, usage_sql
 from matchcast.schemas import CLICK_SCHEMA
 from tests.support import by_key, rows_of, run_sql
 
-EXACT_REACH = """
-SELECT type, coalesce(day, 'ALL') AS click_day, count(*) AS click_count,
-       count(DISTINCT session_id) AS sessions
-FROM (SELECT *, strftime(clicked_at AT TIME ZONE 'UTC', '%Y-%m-%d') AS day FROM prediction_clicks)
-WHERE type IS NOT NULL
-GROUP BY GROUPING SETS ((type, day), (type))
-"""
-
 
 def test_days_are_utc_and_odd_clicks_count(spark, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
@@ -46,7 +38,7 @@ def test_reach_of_many_sessions_that_span_days(spark):
 
 def test_reach_of_the_sample_clicks(spark, sample_tables):
     estimates = by_key(usage.click_session_reach(spark, sample_tables), "type", "click_day")
-    exact = run_sql(EXACT_REACH, sample_tables).to_pylist()
+    exact = run_sql(usage_sql.EXACT_SESSION_REACH, sample_tables).to_pylist()
     assert len(estimates) == len(exact)
     for row in exact:
         estimate = estimates[row["type"], row["click_day"]]
