@@ -25,6 +25,7 @@ from matchcast.schemas import OUTCOME_CLASSES
 
 Market = dict[str, Column]
 
+# The lines that are offered.
 GOALS_LINE = 2.5
 HIGH_GOALS_LINE = 3.5
 CORNERS_LINE = 9
@@ -35,6 +36,8 @@ MIN_RATE = 0.01
 _CERTAIN_RATE = 10_000.0
 
 PROBABILITY_SUM_TOLERANCE = 0.001
+
+# Where the confidence bands begin.
 HIGH_CONFIDENCE = 0.70
 MEDIUM_CONFIDENCE = 0.50
 

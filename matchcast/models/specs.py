@@ -63,12 +63,15 @@ def boosting_grid(
     return tuple(Candidate(BOOSTED, number, *setting) for number, setting in combinations)
 
 
+# The learning rates, depths and numbers of trees that are searched.
 CLASSIFIER_GRID = boosting_grid([0.05], [3, 5], [100, 200])
 REGRESSOR_GRID = boosting_grid([0.05, 0.1], [3, 5], [100, 200])
 COUNT_CANDIDATES = (*REGRESSOR_GRID, Candidate(POISSON, 1))
 
+# What the first exploratory player model reached.
 PLAYER_GATE = QualityGate(min_r2=0.26, max_mae=0.24)
 
+# The numeric features of the models, in training order.
 SHOT_FEATURES = by_side("ht_shots", "ht_sog", "ht_goals")
 CORNER_FEATURES = by_side("ht_shots", "ht_fouls", "ht_corners")
 CARD_FEATURES = by_side("ht_fouls", "ht_yellow_cards")

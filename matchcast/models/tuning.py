@@ -18,7 +18,7 @@ from matchcast.models.poisson import PoissonRegression, fit_poisson
 from matchcast.models.specs import BOOSTED, POISSON, Candidate
 from matchcast.models.trees import TreeEnsemble
 from matchcast.operators import evaluation
-from matchcast.operators.frames import precompute_if_few, spread
+from matchcast.operators.frames import precompute, spread
 from matchcast.session import map_concurrently, run_concurrently
 
 Predictor = TreeEnsemble | PoissonRegression
@@ -64,7 +64,7 @@ def tune(model: str, examples: Examples, candidates: Sequence[Candidate]) -> Tun
     fitted = _fit_all(examples, candidates, [*folds, NO_FOLD])
 
     outputs = _out_of_fold_outputs(examples, fitted).withColumn("model", F.lit(model))
-    per_fold = precompute_if_few(evaluation.fold_scores(outputs, "weight"))
+    per_fold = precompute(evaluation.fold_scores(outputs, "weight"))
     scores = sorted(per_fold.collect(), key=lambda row: row.fold)
     ranking = {
         (row.family, row.candidate_no): row

@@ -21,7 +21,7 @@ from matchcast.functions.markets import (
 )
 from matchcast.functions.numeric import finite_or_null, is_finite, ratio_or_zero
 from matchcast.models.specs import BOOSTED, MATCH_OUTCOME, MODEL_SPECS, QualityGate
-from matchcast.operators.frames import by_value, local_table, precompute_if_few
+from matchcast.operators.frames import by_value, local_table, precompute
 from matchcast.schemas import OUTCOME_CLASSES
 
 CV_STAGE = "cv"
@@ -165,7 +165,7 @@ def residual_histogram(df: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     residual = F.col("actual") - F.col("predicted")
     rows = df.where(_is_usable()).select("model", "actual", "predicted")
     margin = F.when(F.min(residual) == F.max(residual), 0.5).otherwise(0.0)
-    ranges = precompute_if_few(
+    ranges = precompute(
         rows.groupBy("model").agg(
             (F.min(residual) - margin).alias("low"),
             (F.max(residual) + margin).alias("high"),
@@ -265,7 +265,7 @@ def naive_baselines(train_labels: DataFrame, holdout: DataFrame) -> DataFrame:
     ours, naive = F.col("model_score"), F.col("baseline_score")
     return (
         holdout.where(_is_usable())
-        .join(precompute_if_few(naive_predictions(train_labels)), "model")
+        .join(precompute(naive_predictions(train_labels)), "model")
         .groupBy("model", "train_examples", "baseline_value")
         .agg(
             F.count("*").alias("holdout_rows"),

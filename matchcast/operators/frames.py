@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
@@ -14,6 +14,7 @@ from pyspark.sql.types import NumericType, StructType
 
 from matchcast.functions.numeric import finite_or_null
 from matchcast.schemas import ID_COLUMNS
+from matchcast.sources.workspace import materialize
 
 
 class TooManyRowsError(ValueError):
@@ -63,15 +64,15 @@ def local_table(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def precompute_if_few(summary: DataFrame, max_rows: int = 10_000) -> DataFrame:
-    """Compute a summary now and keep it at hand if it has few rows; else leave it as it is.
+def precompute(summary: DataFrame, max_local_rows: int = 10_000) -> DataFrame:
+    """Compute a summary now: in memory if it has few rows, else as a table in the shared folder.
 
     The optimizer takes an aggregate to be as large as its input, and would shuffle the other
     side of a join before finding out that it could have broadcast this one.
     """
-    head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return summary
+    head = summary.limit(max_local_rows + 1).toArrow()
+    if head.num_rows > max_local_rows:
+        return materialize(summary)
     return summary.sparkSession.createDataFrame(head, summary.schema)
 
 
@@ -139,7 +140,13 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str | Colum
     return _one_per_key(df, keys, F.max_by, order, None)
 
 
-def _one_per_key(df, keys, pick, order, count_as) -> DataFrame:
+def _one_per_key(
+    df: DataFrame,
+    keys: Sequence[str],
+    pick: Callable[[Column, Column], Column],
+    order: Sequence[str | Column],
+    count_as: str | None,
+) -> DataFrame:
     others = F.struct(*(column(name) for name in df.columns if name not in keys))
     kept = df.groupBy(*keys).agg(
         pick(others, F.struct(*order)).alias("_kept"), F.count("*").alias("_rows")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchcast.operators.frames import first_per_key, precompute_if_few
+from matchcast.operators.frames import first_per_key, precompute
 from matchcast.sources.workspace import materialize
 
 RECENT_MATCHES = 5
@@ -85,7 +85,7 @@ def _within_slice(sliced: DataFrame, recent: int) -> DataFrame:
 def _rows_of_players_at_cuts(sliced: DataFrame) -> DataFrame:
     """Only the last player of a slice can go on in the next one."""
     last_players = sliced.groupBy("slice").agg(F.max("player_id").alias("player_id")).drop("slice")
-    return sliced.join(precompute_if_few(last_players), "player_id", "left_semi")
+    return sliced.join(precompute(last_players), "player_id", "left_semi")
 
 
 def _carried_totals(crossing: DataFrame, recent: int) -> DataFrame:

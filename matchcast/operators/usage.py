@@ -31,11 +31,13 @@ def click_session_reach(clicks: DataFrame) -> DataFrame:
             F.hll_sketch_agg(F.concat("session_id", F.lit(".")), SKETCH_BITS).alias("sketch"),
         )
     )
+    # A sketch that was never merged estimates by the order of its values; a self-merge ends that.
+    merged = F.hll_union(F.hll_union_agg("sketch"), F.hll_union_agg("sketch"))
     return (
         daily.withColumn("click_day", F.explode(F.array(F.col("day").cast("string"), F.lit("ALL"))))
         .groupBy("type", "click_day")
         .agg(
             F.sum("clicks").alias("click_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("sessions"),
+            F.hll_sketch_estimate(merged).alias("sessions"),
         )
     )

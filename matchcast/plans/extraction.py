@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from matchcast.operators import extraction
 from matchcast.operators.audit import audit_files
-from matchcast.operators.frames import first_per_key, precompute_if_few, union_sources
+from matchcast.operators.frames import first_per_key, precompute, union_sources
 from matchcast.operators.joins import fits_broadcast
 from matchcast.schemas import PLAYER_SOG, TEAM_OUTCOME, TEAM_SOG
 from matchcast.session import run_concurrently
 from matchcast.sources import documents, feature_files
-from matchcast.sources.workspace import materialize, write_and_read
+from matchcast.sources.workspace import materialize, scratch_scope, write_and_read
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +52,7 @@ def build_feature_tables(
     return tables, team_actions
 
 
+@scratch_scope()
 def extract_feature_files(
     events: DataFrame,
     matches: DataFrame,
@@ -97,7 +98,7 @@ def extract_from_documents(
     catalogue, match_lists = run_concurrently(
         spark, lambda: load(documents.COMPETITIONS), lambda: load(documents.MATCHES)
     )
-    seasons = precompute_if_few(_seasons(catalogue, match_lists, features_folder, force))
+    seasons = precompute(_seasons(catalogue, match_lists, features_folder, force))
     listings = materialize(
         documents.records(match_lists)
         .join(seasons.where(~F.col("finished")), "path")

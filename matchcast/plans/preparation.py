@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from matchcast.session import map_concurrently, run_concurrently
 from matchcast.sources import storage
 from matchcast.sources.feature_files import load_feature_tables
 from matchcast.sources.prepared import FeatureStore, PreparedSets
-from matchcast.sources.workspace import materialize
+from matchcast.sources.workspace import materialize, scratch_scope
 
 # The target whose sum is reported as a control total of each prepared table.
 CONTROL_TARGETS = {TEAM_OUTCOME: "total_corners", TEAM_SOG: "total_goals", PLAYER_SOG: "total_sog"}
@@ -65,6 +66,7 @@ def prepare_tables(
     return map_concurrently(sets.spark, prepare, tables)
 
 
+@scratch_scope()
 def prepare_datasets(
     features_folder: str, sets: PreparedSets, medians_from_train: bool = False
 ) -> dict[str, DataFrame]:
@@ -128,12 +130,13 @@ def merge_into_table(
 ) -> DataFrame:
     """Append the sources' keys that a stored table lacks, and return the whole table.
 
-    Stored rows are never changed, so a rerun after a stop adds only what is still missing.
+    Stored rows are never changed, so a rerun after a stop adds only what is still missing. Each
+    run writes a sub-folder of its own; an append would also commit what a killed run left behind.
     """
     merged = cleaning.merge_sources(sources, keys)
     spark = merged.sparkSession
-    reader = spark.read.schema(merged.schema)
+    reader = spark.read.schema(merged.schema).option("recursiveFileLookup", True)
     if storage.exists(spark, table):
         merged = merged.join(reader.parquet(table), list(keys), "left_anti")
-    merged.write.mode("append").parquet(table)
+    merged.write.parquet(f"{table}/added-{uuid.uuid4().hex}")
     return reader.parquet(table)

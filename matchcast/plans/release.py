@@ -18,7 +18,7 @@ from matchcast.models.registry import ModelRegistry, utc_now
 from matchcast.models.specs import MODEL_SPECS, RELEASE_VERSION
 from matchcast.models.trained import TrainedModel
 from matchcast.operators import evaluation
-from matchcast.operators.frames import local_table, precompute_if_few, union_sources
+from matchcast.operators.frames import local_table, precompute, union_sources
 from matchcast.sources import storage
 from matchcast.sources.prepared import PreparedSets
 
@@ -143,7 +143,7 @@ def validate_release(
         "model string, pairs bigint, max_difference double, passed boolean",
     )
     compared = (evaluation.parity(paired_outputs(name)).drop("unpaired") for name in release.models)
-    results = precompute_if_few(union_sources([unloadable, *compared]))
+    results = precompute(union_sources([unloadable, *compared]))
 
     all_passed = evaluation.all_passed(results)
     if all_passed:

@@ -25,6 +25,7 @@ from matchcast.operators.splitting import fold_column
 from matchcast.schemas import OUTCOME_CLASSES
 from matchcast.session import map_concurrently, run_concurrently
 from matchcast.sources.prepared import PreparedSets
+from matchcast.sources.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -90,7 +91,8 @@ def train_models(
 
     def train(name: str) -> StoredModel:
         spec = trainable[name]
-        return registry.save(*_train_model(spec, datasets[spec.granularity]))
+        with scratch_scope():
+            return registry.save(*_train_model(spec, datasets[spec.granularity]))
 
     return map_concurrently(sets.spark, train, trainable)
 
@@ -169,11 +171,9 @@ def _evaluate(
 ) -> dict[str, Any]:
     """The holdout figures of a model. Every table in them has a fixed, small number of rows."""
     spark = holdout.sparkSession
-    scored = predict_prepared_rows(model, holdout).select(
-        F.lit(spec.name).alias("model"), "actual", "predicted"
-    )
-    if spec.is_classifier:
-        scored = scored.where(_is_class(F.col("actual")))
+    labelled = holdout.where(_is_class(_label(spec))) if spec.is_classifier else holdout
+    outputs = predict_prepared_rows(model, labelled).select("actual", "predicted")
+    scored = materialize(outputs).withColumn("model", F.lit(spec.name))
     naively = scored.withColumns({"model": F.lit("baseline"), "predicted": F.lit(naive)})
 
     reports = {

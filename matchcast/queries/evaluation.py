@@ -11,7 +11,7 @@ from matchcast.models.linear import coefficient_importances
 from matchcast.models.specs import PLAYER_GATE, PLAYER_SHOTS
 from matchcast.operators import evaluation
 from matchcast.operators.evaluation import CV_STAGE, HOLDOUT_STAGE, is_classifier_row
-from matchcast.operators.frames import precompute_if_few
+from matchcast.operators.frames import precompute
 from matchcast.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -65,7 +65,7 @@ def player_quality_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     out_of_fold = _outputs(spark, sf_dir).where(
         (F.col("stage") == CV_STAGE) & (F.col("model") == PLAYER_SHOTS.name)
     )
-    verdicts = precompute_if_few(
+    verdicts = precompute(
         evaluation.quality_gate(evaluation.fold_scores(out_of_fold), PLAYER_GATE).drop("model")
     )
     if not verdicts.where(~F.col("passed")).isEmpty():
@@ -86,7 +86,7 @@ def split_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def prediction_parity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each exported model's logged outputs match the fitted model's."""
-    results = precompute_if_few(
+    results = precompute(
         evaluation.parity(evaluation.pair_logged_outputs(_outputs(spark, sf_dir)))
     )
     all_passed = evaluation.all_passed(results)

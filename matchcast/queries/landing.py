@@ -25,7 +25,7 @@ _LOADED_OVERVIEW = (
 
 
 def _files(spark: SparkSession, sf_dir: str) -> DataFrame:
-    return read_table(spark, sf_dir, "landed_files").select("path", "body")
+    return read_table(spark, sf_dir, "landed_files")
 
 
 def _restore(spark: SparkSession, sf_dir: str, below: str, folder: str | None = None) -> str:

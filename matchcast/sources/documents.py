@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.functions.text import parse_date
-from matchcast.operators.frames import spread, with_costly_columns
+from matchcast.operators.frames import with_costly_columns
 from matchcast.sources import storage
+from matchcast.sources.landing import files_matching
 from matchcast.sources.workspace import write_and_read
 
 log = logging.getLogger(__name__)
@@ -137,7 +138,7 @@ def parse_documents(files: DataFrame, kind: DocumentKind) -> DataFrame:
     An empty or unreadable file keeps one row without an ``item_no``; ``file_status`` tells the
     three cases apart. Events also get the ``match_id`` of their file's name.
     """
-    chosen = spread(files.where(F.col("path").rlike(kind.path_pattern)).select("path", "body"))
+    chosen = files_matching(files, kind.folder, kind.path_pattern)
     if kind is EVENTS:
         chosen = chosen.withColumn("match_id", match_id_of_event_file(F.col("path")))
     documents = with_elements(chosen, kind.element_schema).withColumn(

@@ -21,13 +21,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchcast.functions.text import csv_cells, parse_date, parse_id, parse_number
-from matchcast.operators.frames import (
-    collect_bounded,
-    column,
-    local_table,
-    precompute_if_few,
-    spread,
-)
+from matchcast.operators.frames import collect_bounded, column, local_table, precompute
 from matchcast.operators.joins import broadcast_if_small
 from matchcast.schemas import (
     DEAD_COLUMNS,
@@ -40,7 +34,7 @@ from matchcast.schemas import (
 )
 from matchcast.session import map_concurrently, shuffle_partitions
 from matchcast.sources import storage
-from matchcast.sources.landing import FEATURES_FOLDER, relative_path
+from matchcast.sources.landing import FEATURES_FOLDER, files_matching, relative_path
 from matchcast.sources.workspace import materialize
 
 ROWS_PER_FILE = 1_000_000
@@ -73,9 +67,9 @@ def nonempty_lines(body: Column) -> Column:
 def parse_landed_features(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The named columns of the delivered files in a data folder's ``path`` and ``body`` rows."""
     path = F.col("path")
-    documents = spread(files.where(path.rlike(LANDED_FEATURE_PATTERN)).select("path", "body"))
     lines = (
-        documents.select("path", nonempty_lines(F.col("body")).alias("lines"))
+        files_matching(files, FEATURES_FOLDER, LANDED_FEATURE_PATTERN)
+        .select("path", nonempty_lines(F.col("body")).alias("lines"))
         .withColumns(
             {
                 "context": F.regexp_extract(path, LANDED_FEATURE_PATTERN, 1),
@@ -146,7 +140,7 @@ def write_feature_files(tables: Mapping[str, DataFrame], folder: str) -> None:
         for granularity, rows in tables.items()
     }
     sizes = map_concurrently(
-        spark, lambda name: precompute_if_few(labelled[name].groupBy("context").count()), tables
+        spark, lambda name: precompute(labelled[name].groupBy("context").count()), tables
     )
 
     def write(granularity: str) -> None:
@@ -257,7 +251,7 @@ def _describe_splits(lines: DataFrame, folder: str) -> DataFrame:
     first_lines = lines.select(F.col("position").alias("start"), F.col("line").alias("first_line"))
     in_file = Window.partitionBy("uri").orderBy("split")
     return (
-        first_lines.join(precompute_if_few(extents), "start")
+        first_lines.join(precompute(extents), "start")
         .withColumn("path", relative_path(lines.sparkSession, F.col("uri"), folder))
         .where(path.rlike(delivered) | path.rlike(written))
         .select(

@@ -28,6 +28,8 @@ FEATURES_FOLDER = "features"
 
 # Left alone, a scan makes a task of every 32 files however small they are.
 FILES_PER_TASK = 1_000
+# A relative path without an empty, "." or ".." part.
+_STAYS_INSIDE = r"(?s)\A(?!(.*/)?\.{0,2}(/|\z))"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -70,6 +72,16 @@ def read_landing(spark: SparkSession, location: str) -> DataFrame:
     return read_folder(spark, location)
 
 
+def files_matching(files: DataFrame, below: str, pattern: str) -> DataFrame:
+    """The files below a sub-folder whose paths match a pattern, ready to be worked on.
+
+    Parquet can skip row groups by the sub-folder, which it cannot do by the pattern.
+    """
+    path = F.col("path")
+    chosen = files.where(path.startswith(posixpath.join(below, "")) & path.rlike(pattern))
+    return spread(chosen.select("path", "body"))
+
+
 def stream_event_folder(
     spark: SparkSession, folder: str, max_files_per_batch: int = 100_000
 ) -> DataFrame:
@@ -103,7 +115,5 @@ def unpack(files: DataFrame, folder: str, below: str = "") -> None:
                 file_system.move(draft, target)
         yield from ()
 
-    path = F.col("path")
-    inside = path.startswith(posixpath.join(below, "")) & ~path.rlike(r"(\A|/)\.{0,2}(/|\z)")
-    chosen = spread(files.where(inside).select("path", "body"))
+    chosen = files_matching(files, below, _STAYS_INSIDE)
     chosen.mapInArrow(write, "path string").write.format("noop").mode("append").save()

@@ -12,23 +12,29 @@ ARCHIVE_TABLES = {
     schemas.PLAYER_SOG: "player_archive",
 }
 
-MAX_BYTES_PER_BATCH = 256 * 2**30
-STREAM_SCHEMAS = {
+TABLE_SCHEMAS = {
+    "competition_seasons": schemas.CATALOGUE_SCHEMA,
+    "season_matches": schemas.MATCH_SCHEMA,
     "match_events": schemas.EVENT_SCHEMA,
     "landed_files": schemas.LANDED_FILE_SCHEMA,
     "feed_snapshots": schemas.SNAPSHOT_SCHEMA,
     "prediction_requests": schemas.REQUEST_SCHEMA,
     "prediction_clicks": schemas.CLICK_SCHEMA,
+    "model_terms": schemas.TERM_SCHEMA,
+    "model_outputs": schemas.OUTPUT_SCHEMA,
 }
 
+MAX_BYTES_PER_BATCH = 256 * 2**30
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """A table with its declared schema; a column that a file lacks is null."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def read_archive(spark: SparkSession, folder: str, granularity: str) -> DataFrame:
-    """The loaded but unprepared feature rows of older matches."""
-    return read_table(spark, folder, ARCHIVE_TABLES[granularity])
+    """The loaded but unprepared feature rows of older matches, with whatever columns they have."""
+    return spark.read.parquet(f"{folder}/{ARCHIVE_TABLES[granularity]}.parquet")
 
 
 def read_archives(spark: SparkSession, folder: str, *granularities: str) -> dict[str, DataFrame]:
@@ -52,7 +58,7 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """A table as a stream of its files. A backlog is worked off in batches of bounded size."""
-    reader = spark.readStream.schema(STREAM_SCHEMAS[name])
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     # The file source refuses the path of a single file but takes a pattern that matches it.
     pattern = f"{folder}/{{{name}}}.parquet"
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,22 +50,35 @@ def new_scratch_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the scratch folders made inside the block at its end, as a long-running job must."""
+    """Remove the scratch folders made inside a block or function when it ends."""
     with ExitStack() as scope:
         scope.callback(_scope.reset, _scope.set(scope))
         yield
 
 
 def write_and_read(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
-    """Store a result as Parquet in place of an earlier one, and return it as read back."""
-    df.write.mode("overwrite").partitionBy(*partition_by).options(**_WRITE_OPTIONS).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path).to(df.schema.toNullable())
+    """Store a result as Parquet in place of an earlier one, and return it as read back.
+
+    Raises ``FileExistsError`` if the path holds anything but such a table, so that a mistaken
+    argument cannot cost anybody their files.
+    """
+    own_names = ("part-*.parquet", "_SUCCESS", "_temporary", *(f"{c}=*" for c in partition_by))
+    for name in storage.child_names(df.sparkSession, path):
+        if not any(fnmatchcase(name, pattern) for pattern in own_names):
+            raise FileExistsError(f"will not replace {path}, which holds {name}")
+    return _store(df, path, "overwrite", partition_by)
 
 
-def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once for several readers.
 
     Unlike a cache the copy survives the loss of executors, and unlike a row checkpoint it keeps
     column pruning and tells the planner its true size.
     """
-    return write_and_read(df, f"{new_scratch_folder(df.sparkSession)}/rows", *partition_by)
+    return _store(df, f"{new_scratch_folder(df.sparkSession)}/rows", "errorifexists", ())
+
+
+def _store(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]) -> DataFrame:
+    df.write.mode(mode).partitionBy(*partition_by).options(**_WRITE_OPTIONS).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.to(df.schema.toNullable()) if partition_by else stored

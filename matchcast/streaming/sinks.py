@@ -66,27 +66,30 @@ class BatchTables:
         """Run the stream; ``changes`` turns each batch into the rows for each table."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            if batch_id > self._committed()["batch"]:
-                with scratch_scope():
-                    self.commit(batch_id, changes(batch))
-            else:
+            last = self._committed()["batch"]
+            if batch_id < last:
+                raise RuntimeError(f"the checkpoint in {self.folder} is older than its tables")
+            if batch_id == last:
                 # The tables have this batch already, but Spark's own state may still need it.
                 batch.write.format("noop").mode("append").save()
+                return
+            with scratch_scope():
+                self.commit(batch_id, changes(batch))
 
         writer = _writer(stream, f"{self.folder}/checkpoint", interval)
         return writer.outputMode(output_mode).foreachBatch(handle).start()
 
     def commit(self, batch_id: int, changes: Mapping[str, DataFrame]) -> None:
         """Write one batch's rows for every table, and then make them all visible at once."""
-        first_batches = self._committed()["first_batch"]
+        before = self._committed()
+        first_batches = before["first_batch"]
 
         def write(name: str) -> int:
             rows, first_batch = changes[name], first_batches.get(name, batch_id)
             if name in self.keys and batch_id - first_batch >= self.compact_after:
-                versions = self._versions(name).unionByName(
-                    rows.withColumn("batch", F.lit(batch_id))
-                )
-                rows, first_batch = self._newest(name, versions), batch_id
+                latest = rows.withColumn("batch", F.lit(batch_id))
+                rows = self._newest(name, self._versions(name, before).unionByName(latest))
+                first_batch = batch_id
             rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch_id}")
             return batch_id if name in self.snapshots else first_batch
 
@@ -102,12 +105,12 @@ class BatchTables:
 
         ``matching`` has that one column. Its range lets the scan skip most of a long history.
         """
-        versions = self._versions(name)
+        committed = self._committed()
+        versions = self._versions(name, committed)
         if matching is not None:
             (key,) = matching.columns
             in_range = F.col(key).between(*matching.agg(F.min(key), F.max(key)).first())
             versions = versions.where(in_range).join(matching, key, "left_semi")
-        committed = self._committed()
         if name in self.keys and committed["first_batch"][name] < committed["batch"]:
             return self._newest(name, versions)
         return versions.drop("batch")
@@ -115,8 +118,7 @@ class BatchTables:
     def _newest(self, name: str, versions: DataFrame) -> DataFrame:
         return last_per_key(versions, self.keys[name], ["batch"]).drop("batch")
 
-    def _versions(self, name: str) -> DataFrame:
-        committed = self._committed()
+    def _versions(self, name: str, committed: Mapping[str, Any]) -> DataFrame:
         if name not in committed["first_batch"]:
             raise FileNotFoundError(f"no batch of {name} has been committed in {self.folder}")
         first, last = committed["first_batch"][name], committed["batch"]

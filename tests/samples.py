@@ -4,22 +4,12 @@ import json
 from datetime import date
 
 from matchcast.operators.frames import local_table
-from matchcast.schemas import EVENT_SCHEMA, LANDED_FILE_SCHEMA
-
-CATALOGUE_SCHEMA = (
-    "competition_id bigint, season_id bigint, competition_name string, season_name string"
-)
-MATCH_SCHEMA = (
-    "match_id bigint, competition_id bigint, season_id bigint, match_date date, "
-    "home_team string, away_team string, home_score bigint, away_score bigint"
-)
-TERM_SCHEMA = (
-    "model string, class_index int, feature_no int, feature string, "
-    "feature_mean double, feature_scale double, weight double"
-)
-OUTPUT_SCHEMA = (
-    "output_id bigint, model string, stage string, family string, candidate_no int, fold int, "
-    "example_id bigint, actual double, predicted double, probabilities array<double>"
+from matchcast.schemas import (
+    CATALOGUE_SCHEMA,
+    EVENT_SCHEMA,
+    LANDED_FILE_SCHEMA,
+    MATCH_SCHEMA,
+    OUTPUT_SCHEMA,
 )
 
 MATCH_DAY = date(2022, 11, 20)

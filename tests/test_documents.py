@@ -94,7 +94,8 @@ def test_a_kind_without_files_loads_as_empty(spark, tmp_path):
 def test_each_document_is_parsed_once(spark, sample_tables):
     files = landing.read_landing(spark, f"{sample_tables}/landed_files.parquet")
     events = documents.records(documents.parse_documents(files, documents.EVENTS))
-    assert physical_plan(events.where("period = 1")).count("from_json") == 1
+    plan = physical_plan(events.where("period = 1"))
+    assert plan.count("from_json") == 1 and "StringStartsWith(path,source/events/)" in plan
 
 
 def test_files_of_other_kinds_are_not_opened(spark, tmp_path):

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from matchcast.functions.competitions import classify_competition
 from matchcast.operators import extraction
 from matchcast.operators.frames import local_table
-from matchcast.schemas import EVENT_DETAILS, FEATURE_COLUMNS, by_side
-from tests.samples import CATALOGUE_SCHEMA, CUP, ONE_MATCH, event, match, match_data
+from matchcast.schemas import CATALOGUE_SCHEMA, EVENT_DETAILS, FEATURE_COLUMNS, by_side
+from tests.samples import CUP, ONE_MATCH, event, match, match_data
 from tests.support import by_key, rows_of
 
 

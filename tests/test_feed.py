@@ -1,19 +1,25 @@
 """Feed payloads of every shape. All payloads, the broken ones too, are made up for the tests."""
 
 import json
+import random
 from datetime import UTC, datetime
 
 from matchcast.operators import feed
 from matchcast.operators.frames import local_table
+from matchcast.queries import feed_sql
+from matchcast.queries.feed import snapshot_features, snapshot_period_gate
 from matchcast.schemas import LIVE_STATISTICS, SNAPSHOT_SCHEMA
 from matchcast.sources.tables import read_table
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 
-def features_of(spark, payloads):
+def snapshots(spark, payloads):
     rows = [(n, "f", None, datetime(2024, 5, 1, tzinfo=UTC), p) for n, p in enumerate(payloads)]
-    features = feed.snapshot_features(local_table(spark, rows, SNAPSHOT_SCHEMA))
-    return sorted(features.collect())
+    return local_table(spark, rows, SNAPSHOT_SCHEMA)
+
+
+def features_of(spark, payloads):
+    return sorted(feed.snapshot_features(snapshots(spark, payloads)).collect())
 
 
 def features_of_results(spark, results):
@@ -113,6 +119,33 @@ def test_numbers_in_any_form(spark):
     assert [row.ht_fouls_home for row in rows] == [number for _, number in cases]
 
 
+def test_random_payloads_agree_with_the_sql(spark, tmp_path):
+    generator = random.Random(5)
+    leaves = [None, 0, 2, 45, 2.5, "", " ", "3", " 4 ", "x", "HT", "FT", "é", [], {}]
+    keys_by_depth = [
+        ["timer", "time_status", "period", "scores", "score", "stats", "z", "a"],
+        ["q", "period", "home", "away", "home_score", "away_score"],
+        ["on_target", "off_target", "fouls", "corners", "yellow_cards"],
+    ]
+
+    def value(depth):
+        if depth == len(keys_by_depth) or generator.random() < 0.2:
+            return generator.choice(leaves)
+        keys = generator.sample(keys_by_depth[depth], generator.randint(1, 5))
+        texts = {"q", "period", "time_status"}
+        return {k: generator.choice(leaves) if k in texts else value(depth + 1) for k in keys}
+
+    absurd = ["[" * 900 + "]" * 900, "9" * 400, "1e999", "-0.0", "0." + "1" * 60]
+    payloads = [json.dumps({"success": 1, "results": value(0)}) for _ in range(1500)]
+    payloads += ['{"success":1,"results":{"stats":{"home":{"fouls":%s}}}}' % one for one in absurd]
+    snapshots(spark, payloads).write.parquet(f"{tmp_path}/feed_snapshots.parquet")
+    for query, sql in [
+        (snapshot_period_gate, feed_sql.SNAPSHOT_PERIOD_GATE),
+        (snapshot_features, feed_sql.SNAPSHOT_FEATURES),
+    ]:
+        assert_same_rows(query(spark, str(tmp_path)), run_sql(sql, str(tmp_path)))
+
+
 def test_a_filter_on_the_status_does_not_parse_again(spark, tiny_tables):
     accepted = feed.snapshot_features(read_table(spark, tiny_tables, "feed_snapshots"))
     assert physical_plan(accepted.where(feed.is_ok())).count("parseJson") == 1

@@ -113,6 +113,13 @@ def test_sets_and_scalers_are_replaced_and_missing_ones_fail_clearly(spark, tmp_
         sets.read_scaler("player_sog")
 
 
+def test_a_folder_with_other_content_is_never_replaced(spark, tmp_path, team_rows):
+    (tmp_path / "team_sog" / "context=cup").mkdir(parents=True)
+    mistaken = PreparedSets(spark, str(tmp_path), f"{tmp_path}/scalers")
+    with pytest.raises(FileExistsError, match="holds context=cup"):
+        mistaken.write("team_sog", team_rows.withColumn("split", F.lit("train")))
+
+
 def test_the_store_prefers_train_rows_then_the_lowest_row_id(spark):
     rows = local_table(
         spark,
@@ -158,6 +165,17 @@ def test_merging_takes_first_rows_whole_and_never_doubles_a_match(spark, tmp_pat
     assert rows_of(jobs.merge_into_table(sources, table)) == merged
 
 
+def test_files_that_a_killed_merge_left_behind_are_not_picked_up(spark, tmp_path):
+    sources = {"archive": local_table(spark, [(1, 1)], "row_id bigint, match_id bigint")}
+    table = tmp_path / "table"
+    jobs.merge_into_table(sources, str(table))
+    for written in list(table.rglob("*.parquet")):
+        uncommitted = written.parent / "_temporary" / "0" / "task_0"
+        uncommitted.mkdir(parents=True, exist_ok=True)
+        written.rename(uncommitted / written.name)
+    assert jobs.merge_into_table(sources, str(table)).count() == 1
+
+
 def test_history_never_sees_the_current_match(spark):
     rows = [(n, 10, n, date(2023, 1, n), sog, "cup") for n, sog in [(1, 1), (2, 3), (3, 5)]]
     history = player_history_average(local_table(spark, rows, PLAYER_SCHEMA))

@@ -10,9 +10,9 @@ from matchcast.models.linear import load_linear_models
 from matchcast.operators import gateway, requests, scoring
 from matchcast.operators.frames import local_table
 from matchcast.queries.scoring import deployed_models, raw_feature_store
-from matchcast.schemas import LIVE_STATISTICS, REQUEST_SCHEMA, SNAPSHOT_SCHEMA
+from matchcast.schemas import LIVE_STATISTICS, REQUEST_SCHEMA, SNAPSHOT_SCHEMA, TERM_SCHEMA
 from matchcast.sources.tables import read_archive
-from tests.samples import TERM_SCHEMA, simple_terms
+from tests.samples import simple_terms
 from tests.support import assert_same_rows, rows_of
 
 NOW = datetime(2024, 5, 1, tzinfo=UTC)

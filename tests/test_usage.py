@@ -36,6 +36,20 @@ def test_reach_of_many_sessions_that_span_days(spark):
     assert overall.sessions == pytest.approx(200_000, rel=0.05)
 
 
+def test_reach_depends_on_neither_order_nor_repeats(spark):
+    clicks = spark.range(0, 30_000, 1, 1).select(
+        F.col("id").cast("string").alias("session_id"),
+        F.lit("BTTS").alias("type"),
+        F.timestamp_seconds(F.col("id") ** 2 / 500).alias("clicked_at"),
+    )
+    reordered = clicks.union(clicks).sort(F.hash("session_id"))
+    first, *others = (
+        rows_of(click_session_reach(rows).drop("click_count"))
+        for rows in (clicks, reordered.coalesce(1), reordered.repartition(5))
+    )
+    assert others == [first, first]
+
+
 def test_reach_of_the_sample_clicks(spark, sample_tables):
     estimates = by_key(usage.click_session_reach(spark, sample_tables), "type", "click_day")
     exact = run_sql(usage_sql.EXACT_SESSION_REACH, sample_tables).to_pylist()
