@@ -2,7 +2,7 @@
 
 First-half statistics are small counts, so a large table repeats the same few combinations of
 them over and over. Counting equal rows once loses nothing for any learner or metric here, and
-it is the only step of training that reads all the rows.
+no learner has to read the rows again.
 """
 
 from __future__ import annotations
