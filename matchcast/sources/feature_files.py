@@ -267,7 +267,8 @@ def _describe_splits(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def _header_names(first_line: Column) -> Column:
-    return csv_cells(F.ltrim(first_line, F.lit("\N{ZERO WIDTH NO-BREAK SPACE}")))
+    """A header's cells, without the byte order mark that some tools put first."""
+    return csv_cells(F.regexp_replace(first_line, r"\A\uFEFF", ""))
 
 
 def _places(header: Column, columns: Sequence[str]) -> Column:

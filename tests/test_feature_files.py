@@ -33,7 +33,7 @@ from tests.support import file_states, rows_of
 
 MIXED_LAYOUTS = {
     "new_team_sog.csv": "match_id,total_goals,source_context\n1,2,given\n\n2,n/a,\n",
-    "wc2022_team_sog.csv": "total_goals,match_id\r\n3.0,7.0\r\n4\r\n",
+    "wc2022_team_sog.csv": "\ufefftotal_goals,match_id\r\n3.0,7.0\r\n4\r\n",
     "bare_team_sog.csv": "match_id,total_goals\n",
     "left_team_sog.csv.tmp": "match_id\n9\n",
 }
@@ -97,7 +97,7 @@ def test_a_granularity_without_files_is_an_error(spark, tmp_path):
 
 
 def test_unknown_columns_are_kept_and_typed_by_their_cells(spark, tmp_path):
-    files = {"x_team_sog.csv": "﻿match_id,xg.home,venue\n1,1.5,12 Dock Road\n2,n/a,7\n"}
+    files = {"x_team_sog.csv": "\ufeffmatch_id,xg.home,venue\n1,1.5,12 Dock Road\n2,n/a,7\n"}
     table = load_feature_tables(spark, deliver(tmp_path, files), require_all=False)["team_sog"]
     assert rows_of(table.select("match_id", "`xg.home`", "venue")) == [
         (1, 1.5, "12 Dock Road"),
