@@ -20,12 +20,14 @@ MAX_INDENT = 40
 MAX_COLUMN_WIDTH = 60
 MAX_ROW_PADDING = 400
 MAX_CELL_SPAN = 50
+# The cells of a table within this many others are set one below the other.
+MAX_TABLE_DEPTH = 4
 
 _NEVER_SHOWN = frozenset(
     """audio canvas datalist defs desc head iframe metadata noembed noframes noscript rp script
     style template title video""".split()
 )
-_OWN_LINE = BLOCKS | {"caption", "option", "textarea", "tr"}
+_OWN_LINE = BLOCKS | CELLS | {"caption", "option", "textarea", "tr"}
 _SET_OFF = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
 _INDENTED = frozenset({"blockquote", "dd"})
@@ -138,6 +140,7 @@ class _Context:
     preformatted: bool = False
     in_list: bool = False
     numbering: _Numbering | None = None
+    tables: int = 0
     grid: list[list[_Cell]] | None = None
 
 
@@ -167,7 +170,7 @@ def _visit(element: Element, context: _Context) -> Iterator[tuple[Element, _Cont
         elif inner.visible:
             inner.flow.add_text(child, inner.preformatted)
 
-    if name == "table":
+    if name == "table" and inner.grid:
         outer.break_lines(1)
         outer.add_text("\n".join(_table_lines(inner.grid)), preformatted=True)
     elif name == "li":
@@ -208,7 +211,8 @@ def _inner_context(element: Element, style: dict[str, str], context: _Context) -
     if name in LISTS:
         changes |= {"in_list": True, "numbering": _numbering(element) if name == "ol" else None}
     elif name == "table":
-        changes["grid"] = []
+        changes["tables"] = context.tables + 1
+        changes["grid"] = [] if context.tables < MAX_TABLE_DEPTH else None
     elif name == "svg":
         changes["titles"] = []
     elif name == "tr" and context.grid is not None:
