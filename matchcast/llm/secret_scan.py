@@ -181,10 +181,16 @@ def _trigrams(strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     return trigrams, arrays.offsets_of(lengths)
 
 
-def _log_probabilities(strings: Sequence[str], prior_weight: float = 30.0) -> np.ndarray:
-    """Of a character given the two before it, each order smoothed towards the next lower one."""
+def _log_probabilities(strings: Sequence[str]) -> np.ndarray:
+    """Of a character given the two before it, each order smoothed towards the next lower one.
+
+    The lower order always keeps a share, since a sample's identifiers reuse a limited vocabulary
+    and their counts overstate how much of the language has been seen.
+    """
     counts = np.bincount(_trigrams(strings)[0], minlength=_SIZE**3).reshape(_SIZE, _SIZE, _SIZE)
     estimate = np.full(_SIZE, 1 / _SIZE)
     for seen in (counts.sum(axis=(0, 1)), counts.sum(axis=0), counts):
-        estimate = (seen + prior_weight * estimate) / (seen.sum(-1, keepdims=True) + prior_weight)
+        total = seen.sum(-1, keepdims=True)
+        prior_weight = 30 + total / 4
+        estimate = (seen + prior_weight * estimate) / (total + prior_weight)
     return np.log(estimate)

@@ -44,7 +44,7 @@ FOLDS = 5
 # the other, with at least this G statistic against that being chance.
 DICTIONARY_CODES = 4096
 MIN_RATE_RATIO = 12
-MIN_SIGNIFICANCE = 12.0
+MIN_SIGNIFICANCE = 10.0
 
 
 @dataclass(frozen=True)
