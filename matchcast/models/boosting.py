@@ -1,210 +1,122 @@
-"""Gradient boosting of a whole grid and all its folds at once.
-
-Tuning one model takes twenty fits and a refit of up to 200 trees. Spark ML's ``GBTRegressor``
-would run each as a thousand jobs of its own, and Spark ML has no three-class boosting. Here Spark
-first reduces the examples to *cells*, one per combination of feature bins, which is all that a
-tree can tell apart. Their number is bounded by the features' ranges, not by the number of rows.
-
-* If the cells are counted to be few, the fits run side by side, one task each.
-* Otherwise the cells stay partitioned, and each tree level of all fits is one Spark job that adds
-  up the partitions' histograms.
-
-Both ways grow the same trees.
-"""
+"""Gradient-boosted trees, fitted, stored and applied by Spark ML."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+from threading import BoundedSemaphore
 
 import numpy as np
-import pyarrow as pa
-from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.ml.feature import Bucketizer
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.models.cells import CellBlock, Fit, Level, Step, boost, pack_cells
-from matchcast.models.examples import Examples
+from matchcast.models.examples import NO_FOLD, Examples
 from matchcast.models.specs import Candidate
-from matchcast.models.trees import NO_SPLIT, TreeEnsemble
-from matchcast.operators.ranks import Bucket, Distribution
-from matchcast.sources.workspace import materialize, shared_folder
-
-MAX_BINS = 256
-# About 200 MB of arrays in a task.
-MAX_CELLS_PER_TASK = 1_000_000
-CELLS_PER_BLOCK = 100_000
-BLOCKS_PER_REDUCER = 32
-STEPS_PER_CHECKPOINT = 10
-MIN_CLASS_SHARE = 1e-9
-
-
-def fit_boosted(
-    examples: Examples,
-    candidates: Sequence[Candidate],
-    held_out_folds: Sequence[int],
-    max_cells_per_task: int = MAX_CELLS_PER_TASK,
-) -> dict[tuple[Candidate, int], TreeEnsemble]:
-    """An ensemble for every candidate and held-out fold.
-
-    Candidates that differ only in their number of trees share one fit.
-    """
-    slowest_first = sorted(candidates, key=lambda candidate: (-candidate.depth, candidate.trees))
-    fits = {
-        (c.learning_rate, c.depth, fold): _plan_fit(examples, c, fold)
-        for c in slowest_first
-        for fold in held_out_folds
-    }
-    thresholds = _bin_thresholds(examples)
-    bin_counts = [len(cuts) + 1 for cuts in thresholds]
-
-    cells, size = _count_cells(examples, thresholds), examples.size
-    if size > max_cells_per_task:
-        cells = materialize(cells)
-        size = cells.count()
-    if size <= max_cells_per_task:
-        ensembles = _fit_side_by_side(cells, bin_counts, list(fits.values()))
-    else:
-        ensembles = _fit_partitioned(cells, size, bin_counts, list(fits.values()))
-
-    grown = {key: _in_feature_units(trees, thresholds) for key, trees in zip(fits, ensembles)}
-    return {
-        (c, fold): grown[c.learning_rate, c.depth, fold].head(c.trees)
-        for c in candidates
-        for fold in held_out_folds
-    }
+from matchcast.session import run_concurrently
+from matchcast.sources.workspace import shared_folder
 
+Ensemble = GBTRegressionModel | GBTClassificationModel
 
-def predict_with_trees(ensemble: TreeEnsemble, features: Sequence[Column], where: Column) -> Column:
-    """The ensemble's outputs as an array; rows outside ``where`` get null and are not scored."""
+# A fit is a chain of short jobs, one per tree level, so it takes several to keep a cluster busy.
+# But each also caches a binned copy of its examples.
+MAX_CONCURRENT_FITS = 12
 
-    @F.arrow_udf("array<double>")
-    def predict(wanted: pa.Array, *values: pa.Array) -> pa.Array:
-        chosen = wanted.fill_null(False).to_numpy(zero_copy_only=False)
-        outputs = np.zeros((len(chosen), ensemble.outputs))
-        outputs[chosen] = ensemble.predict_array(np.stack(values)[:, chosen]).T
-        offsets = pa.array(np.arange(len(chosen) + 1) * ensemble.outputs, pa.int32())
-        return pa.ListArray.from_arrays(offsets, outputs.ravel(), mask=pa.array(~chosen))
+_running_fits = BoundedSemaphore(MAX_CONCURRENT_FITS)
+_FEATURES, _OUTPUT = "_tree_features", "_tree_output"
 
-    return predict(where, *features)
 
+@dataclass(frozen=True)
+class BoostedTrees:
+    """One ensemble for a regression, or one for each class against the rest."""
 
-def _plan_fit(examples: Examples, candidate: Candidate, held_out: int) -> Fit:
-    mean = examples.label_mean(held_out)
-    base = mean if examples.classes is None else np.log(np.maximum(mean, MIN_CLASS_SHARE))
-    sees_fold = tuple(fold != held_out for fold in examples.folds)
-    return Fit(sees_fold, candidate.learning_rate, candidate.depth, candidate.trees, base)
+    ensembles: tuple[Ensemble, ...]
 
+    @property
+    def outputs(self) -> int:
+        return len(self.ensembles)
 
-def _bin_thresholds(examples: Examples) -> list[np.ndarray]:
-    """Per feature, the midpoints between its values; quantiles where there are too many."""
+    def predict(self, df: DataFrame, features: Sequence[Column], names: Sequence[str]) -> DataFrame:
+        """Add the outputs under the given names. The classes' probabilities sum to 1."""
+        scored = df.drop(*names).withColumn(_FEATURES, array_to_vector(F.array(*features)))
+        for name, ensemble in zip(names, self.ensembles, strict=True):
+            scored = ensemble.transform(scored).withColumnRenamed(_OUTPUT, name)
+        if self.outputs > 1:
+            total = sum(map(F.col, names))
+            scored = scored.withColumns({name: vector_to_array(F.col(name))[1] for name in names})
+            scored = scored.withColumns({name: F.col(name) / total for name in names})
+        return scored.drop(_FEATURES)
 
-    def midpoints(buckets: Sequence[Bucket]) -> np.ndarray:
-        low, high, rows = np.array(buckets, dtype=float).T
-        cuts = high[:-1] / 2 + low[1:] / 2
-        if len(cuts) < MAX_BINS:
-            return np.unique(cuts)
-        bin_reached = np.floor(rows.cumsum() / rows.sum() * MAX_BINS)[:-1]
-        return np.unique(cuts[np.diff(bin_reached, prepend=0) > 0])
+    def head(self, trees: int) -> BoostedTrees:
+        """The model that a fit with fewer trees would have given."""
+        return BoostedTrees(tuple(_first_trees(ensemble, trees) for ensemble in self.ensembles))
 
-    distribution = Distribution.of_columns(examples.rows, examples.columns)
-    distribution.resolve(max_share=0.1)
-    return [midpoints(distribution.buckets[place]) for place in range(len(examples.columns))]
+    def importances(self) -> np.ndarray:
+        """Each feature's share of the trees' gain, averaged over the classes."""
+        return np.mean([each.featureImportances.toArray() for each in self.ensembles], axis=0)
 
+    def save(self, folder: str) -> dict:
+        """Write the ensembles, and return the parameters that ``load`` needs."""
+        for index, ensemble in enumerate(self.ensembles):
+            ensemble.save(f"{folder}/ensemble-{index}")
+        return {"outputs": self.outputs}
 
-def _count_cells(examples: Examples, thresholds: Sequence[np.ndarray]) -> DataFrame:
-    """Per combination of ``bins``, the ``sums`` of weight and label totals, fold after fold."""
-    bins = [f"{name}_bin" for name in examples.columns]
-    bucketizer = Bucketizer(
-        # A last, empty bucket gives even a constant feature the two that Bucketizer needs.
-        splitsArray=[[-math.inf, *cuts.tolist(), NO_SPLIT, math.inf] for cuts in thresholds],
-        inputCols=examples.columns,
-        outputCols=bins,
-    )
-    weights = [F.when(F.col("fold") == k, F.col("weight")).otherwise(0.0) for k in examples.folds]
-    sums = [total for weight in weights for total in (F.sum(weight), *examples.totals(weight))]
-    cells = bucketizer.transform(examples.rows).groupBy(bins).agg(F.array(sums).alias("sums"))
-    return cells.select(F.array(bins).alias("bins"), "sums")
-
-
-def _in_feature_units(trees: TreeEnsemble, thresholds: Sequence[np.ndarray]) -> TreeEnsemble:
-    """Trees that split on bin numbers, with the bins' upper ends in their place."""
-    values = trees.threshold.copy()
-    for feature, cuts in enumerate(thresholds):
-        splits = (trees.feature == feature) & (trees.threshold != NO_SPLIT)
-        values[splits] = cuts[trees.threshold[splits].astype(int)]
-    return replace(trees, threshold=values)
-
-
-def _fit_side_by_side(
-    cells: DataFrame, bin_counts: Sequence[int], fits: Sequence[Fit]
-) -> list[TreeEnsemble]:
-    def fit_one(table: pa.Table) -> pa.Table:
-        index = table["fit"][0].as_py()
-        own = [fits[index]]
-        block = CellBlock((packed.as_py() for packed in table["packed"]), bin_counts, own)
-        (ensemble,) = boost(block, bin_counts, own)
-        return pa.table({"fit": [index], "ensemble": [cloudpickle.dumps(vars(ensemble))]})
-
-    grown = (
-        cells.mapInArrow(pack_cells, "packed binary")
-        .withColumn("fit", F.explode(F.sequence(F.lit(0), F.lit(len(fits) - 1))))
-        .repartitionById(len(fits), "fit")
-        .groupBy("fit")
-        .applyInArrow(fit_one, "fit bigint, ensemble binary")
-    )
-    return [TreeEnsemble(**cloudpickle.loads(row.ensemble)) for row in sorted(grown.collect())]
-
-
-def _fit_partitioned(
-    cells: DataFrame, size: int, bin_counts: Sequence[int], fits: Sequence[Fit]
-) -> list[TreeEnsemble]:
-    shared_folder(cells.sparkSession)
-    blocks = (
-        cells.repartition(size // CELLS_PER_BLOCK + 2, "bins")
-        .mapInArrow(pack_cells, "packed binary")
-        .rdd.glom()
-        .filter(len)
-        .map(lambda rows: CellBlock((row.packed for row in rows), bin_counts, fits))
-    )
-    partitioned = _PartitionedCells(blocks)
-    try:
-        return boost(partitioned, bin_counts, fits)
-    finally:
-        partitioned.release()
+    @classmethod
+    def load(cls, folder: str, parameters: dict, features: int) -> BoostedTrees:
+        outputs = parameters["outputs"]
+        kind = GBTRegressionModel if outputs == 1 else GBTClassificationModel
+        ensembles = tuple(kind.load(f"{folder}/ensemble-{index}") for index in range(outputs))
+        if {ensemble.numFeatures for ensemble in ensembles} != {features}:
+            raise ValueError(f"the trees were not fitted on {features} features")
+        return cls(ensembles)
 
 
-class _PartitionedCells:
-    """``Cells`` as one block of arrays per partition.
+def fit_boosted(examples: Examples, candidate: Candidate, held_out: int = NO_FOLD) -> BoostedTrees:
+    """Fit one setting on the examples outside a fold.
 
-    This is an RDD because the blocks are revisited a thousand times, and a DataFrame would
-    convert them from and to rows on every visit. A lost block is recomputed from the last
-    checkpoint in the shared folder.
+    Spark ML checkpoints a fit in the shared folder every ten trees, so a lost executor costs no
+    more than those.
     """
+    spark = examples.rows.sparkSession
+    shared_folder(spark)
+    rows = examples.rows.where(F.col("fold") != held_out).select(
+        array_to_vector(F.array(*examples.columns)).alias(_FEATURES), "label", "weight"
+    )
+    settings = {
+        "featuresCol": _FEATURES,
+        "weightCol": "weight",
+        "maxIter": candidate.trees,
+        "maxDepth": candidate.depth,
+        "maxBins": candidate.max_bins,
+        # Spark's losses are twice the usual ones, and so are its gradients.
+        "stepSize": candidate.learning_rate / 2,
+        "seed": 42,
+    }
+
+    def fit_class(index: int) -> Ensemble:
+        learner = GBTClassifier(predictionCol="", **settings)
+        learner.setRawPredictionCol("").setProbabilityCol(_OUTPUT)
+        return _fit(learner, rows.withColumn("label", (F.col("label") == index).cast("double")))
+
+    if examples.classes is None:
+        return BoostedTrees((_fit(GBTRegressor(predictionCol=_OUTPUT, **settings), rows),))
+    fits = (partial(fit_class, index) for index in range(examples.classes))
+    return BoostedTrees(tuple(run_concurrently(spark, *fits)))
+
+
+def _fit(learner: GBTRegressor | GBTClassifier, rows: DataFrame) -> Ensemble:
+    with _running_fits:
+        return learner.fit(rows)
+
 
-    def __init__(self, blocks: RDD):
-        self._cached = [blocks.persist(StorageLevel.MEMORY_AND_DISK)]
-        self._steps_added = 0
-
-    def split_sums(self, growing: Mapping[int, list[Level]]) -> dict[int, np.ndarray]:
-        blocks = self._cached[-1]
-        sums = blocks.map(lambda block: block.split_sums(growing)).treeReduce(
-            lambda left, right: {index: left[index] + right[index] for index in left},
-            depth=math.ceil(math.log(blocks.getNumPartitions(), BLOCKS_PER_REDUCER)),
-        )
-        self.release(keep=1)
-        return sums
-
-    def add_steps(self, steps: Mapping[int, Step]) -> _PartitionedCells:
-        blocks = self._cached[-1].map(lambda block: block.add_steps(steps))
-        self._cached.append(blocks.persist(StorageLevel.MEMORY_AND_DISK))
-        self._steps_added += 1
-        if self._steps_added % STEPS_PER_CHECKPOINT == 0:
-            blocks.checkpoint()
-        return self
-
-    def release(self, keep: int = 0) -> None:
-        while len(self._cached) > keep:
-            self._cached.pop(0).unpersist()
+def _first_trees(ensemble: Ensemble, count: int) -> Ensemble:
+    """Spark ML has a public constructor for this, but only on its JVM side."""
+    if count >= ensemble.getNumTrees:
+        return ensemble
+    whole = ensemble._java_obj
+    parts = whole.uid(), whole.trees()[:count], whole.treeWeights()[:count]
+    shorter = type(ensemble)(ensemble._new_java_obj(whole.getClass().getName(), *parts))
+    return ensemble._copyValues(shorter)

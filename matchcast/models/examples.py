@@ -70,18 +70,23 @@ class Examples:
     @cached_property
     def _fold_summaries(self) -> list[Row]:
         summary = self.rows.groupBy("fold").agg(
-            F.count("*").alias("examples"),
+            F.bit_xor(F.xxhash64(*self.rows.columns)).alias("content"),
             F.sum("weight").alias("weight"),
             F.array(*self.totals(F.col("weight"))).alias("totals"),
+            F.min("label").alias("lowest_label"),
             F.array(*map(F.min, self.columns)).alias("lowest"),
             F.array(*map(F.max, self.columns)).alias("highest"),
         )
         return sorted(collect_bounded(summary, MAX_FOLDS, "folds"))
 
     @property
-    def size(self) -> int:
-        """The number of distinct examples."""
-        return sum(summary.examples for summary in self._fold_summaries)
+    def digest(self) -> tuple:
+        """Equal for equal examples, whatever their order."""
+        return self.classes, *((s.fold, s.weight, s.content) for s in self._fold_summaries)
+
+    @property
+    def lowest_label(self) -> float:
+        return min(summary.lowest_label for summary in self._fold_summaries)
 
     @property
     def folds(self) -> list[int]:

@@ -5,18 +5,15 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.models.examples import NO_FOLD, Examples
-from matchcast.session import ship_with_tasks
-
-ship_with_tasks(__name__)
 
 log = logging.getLogger(__name__)
 
@@ -38,17 +35,28 @@ class PoissonRegression:
 
     outputs = 1
 
-    def predict(self, features: Sequence[Column]) -> Column:
+    def predict(self, df: DataFrame, features: Sequence[Column], names: Sequence[str]) -> DataFrame:
+        """Add the expected count under the one given name."""
+        return df.withColumn(names[0], self.expected(features))
+
+    def expected(self, features: Sequence[Column]) -> Column:
         weighted = (weight * value for weight, value in zip(self.weights, features) if weight)
         return self.rate * F.exp(sum(weighted, F.lit(0.0)))
 
-    def predict_array(self, columns: np.ndarray) -> np.ndarray:
-        """One row of outputs for features by rows."""
-        return self.rate * np.exp(np.array([self.weights]) @ columns)
-
-    def importances(self, features: int) -> np.ndarray:
+    def importances(self) -> np.ndarray:
         """The absolute weights, which are comparable because features are standardised."""
-        return np.abs(self.weights[:features])
+        return np.abs(self.weights)
+
+    def save(self, folder: str) -> dict:
+        """The parameters that ``load`` needs; a regression has no files of its own."""
+        return asdict(self)
+
+    @classmethod
+    def load(cls, folder: str, parameters: dict, features: int) -> PoissonRegression:
+        weights = tuple(map(float, parameters["weights"]))
+        if len(weights) != features:
+            raise ValueError(f"{len(weights)} weights for {features} features")
+        return cls(float(parameters["rate"]), weights, parameters["converged"])
 
 
 def fit_poisson(
@@ -60,13 +68,15 @@ def fit_poisson(
     """Minimise the mean of ``m - label * ln(m)`` plus ``penalty / 2`` times the squared weights.
 
     The intercept is not penalised, so it takes up any constant feature, whose weight is 0.
-    Labels are counts; a negative one is fitted as 0.
+    Labels are counts: a negative one, which Spark ML cannot fit, raises ``ValueError``.
     """
     weights = np.zeros(len(examples.columns))
     mean = float(examples.label_mean(held_out)[0]) if set(examples.folds) - {held_out} else 0.0
     varying = examples.varying_features(held_out) if mean > 0 else []
     if not varying:
         return PoissonRegression(max(mean, 0.0), tuple(weights.tolist()))
+    if examples.lowest_label < 0:
+        raise ValueError(f"a Poisson regression cannot fit the count {examples.lowest_label:g}")
 
     assembler = VectorAssembler(
         inputCols=[examples.columns[place] for place in varying], outputCol="features"
@@ -80,8 +90,7 @@ def fit_poisson(
         maxIter=max_iterations,
         tol=TOLERANCE,
     )
-    counts = examples.rows.withColumn("label", F.greatest("label", F.lit(0.0)))
-    fitted = learner.fit(assembler.transform(counts.where(F.col("fold") != held_out)))
+    fitted = learner.fit(assembler.transform(examples.rows.where(F.col("fold") != held_out)))
     converged = fitted.summary.numIterations < max_iterations
     if not converged:
         log.warning("a Poisson fit has not converged after %d iterations", max_iterations)

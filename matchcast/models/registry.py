@@ -1,6 +1,6 @@
 """Stored models: one numbered version per training run, never overwritten.
 
-A version is the folder ``<model>/v<number>`` with ``model.json``, the run's record ``run.json``
+A version is the folder ``<model>/v<number>`` with the model, the run's record ``run.json``
 and, once it has passed a release check, ``stage.json``.
 """
 
@@ -44,7 +44,7 @@ class ModelRegistry:
         version = max(self._numbers(model.name), default=0) + 1
         record = {**run, "trained_at": utc_now()}
         place = self._place(model.name, version)
-        storage.write_json(self.spark, f"{place}/model.json", model.to_document(), indent=None)
+        model.save(self.spark, place)
         storage.write_json(self.spark, f"{place}/run.json", record)
         return StoredModel(model, version, record)
 
@@ -52,7 +52,7 @@ class ModelRegistry:
         """One version, by default the newest. Raises ``OSError`` or ``ValueError``."""
         version = version or self._newest(name)
         place = self._place(name, version)
-        model = TrainedModel.from_document(storage.read_json(self.spark, f"{place}/model.json"))
+        model = TrainedModel.load(self.spark, place)
         return StoredModel(model, version, storage.read_json(self.spark, f"{place}/run.json"))
 
     def mark_staged(self, name: str, version: int) -> None:

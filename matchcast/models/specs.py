@@ -12,17 +12,23 @@ RELEASE_VERSION = "1.0.0"
 
 BOOSTED = "boosted"
 POISSON = "poisson"
+MAX_BINS = 256
 
 
 @dataclass(frozen=True)
 class Candidate:
-    """One learner setting. ``number`` is its place in its family's grid, from 1."""
+    """One learner setting. ``number`` is its place in its family's grid, from 1.
+
+    Trees may split between any two values of a feature that has up to ``max_bins`` of them, and
+    at that many quantiles of any other.
+    """
 
     family: str
     number: int
     learning_rate: float | None = None
     depth: int | None = None
     trees: int | None = None
+    max_bins: int = MAX_BINS
 
 
 @dataclass(frozen=True)
@@ -54,6 +60,10 @@ class ModelSpec:
         """The same model with only the first setting of its grid."""
         return replace(self, candidates=self.candidates[:1])
 
+    def with_max_bins(self, max_bins: int) -> ModelSpec:
+        finer = (replace(candidate, max_bins=max_bins) for candidate in self.candidates)
+        return replace(self, candidates=tuple(finer))
+
 
 def boosting_grid(
     learning_rates: Sequence[float], depths: Sequence[int], trees: Sequence[int]

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass, replace
-from typing import Any
+from dataclasses import dataclass, replace
 
-import numpy as np
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.functions.numeric import finite_or
 from matchcast.models.base import feature_value, output_name
-from matchcast.models.boosting import predict_with_trees
+from matchcast.models.boosting import BoostedTrees
 from matchcast.models.poisson import PoissonRegression
 from matchcast.models.specs import BOOSTED, POISSON
-from matchcast.models.trees import TreeEnsemble
 from matchcast.operators.frames import local_table
 from matchcast.operators.scaling import Scaler
+from matchcast.sources import storage
 
 
 @dataclass(frozen=True)
@@ -25,7 +25,7 @@ class TrainedModel:
 
     name: str
     feature_names: tuple[str, ...]
-    predictor: TreeEnsemble | PoissonRegression
+    predictor: BoostedTrees | PoissonRegression
     scaler: Scaler
 
     @property
@@ -48,17 +48,15 @@ class TrainedModel:
         ]
 
     def transform(self, df: DataFrame, where: Column | None = None) -> DataFrame:
-        where = F.lit(True) if where is None else where
-        if self.family == POISSON:
-            rate = self.predictor.predict(self.inputs(df))
-            return df.withColumn(output_name(self.name), F.when(where, rate))
-        outputs = {output_name(self.name, k): F.get("_outputs", k) for k in self.classes}
-        predicted = predict_with_trees(self.predictor, self.inputs(df), where)
-        return df.withColumn("_outputs", predicted).withColumns(outputs).drop("_outputs")
+        names = [output_name(self.name, index) for index in self.classes]
+        scored = self.predictor.predict(df, self.inputs(df), names)
+        if where is None:
+            return scored
+        return scored.withColumns({name: F.when(where, F.col(name)) for name in names})
 
     def feature_importance(self, spark: SparkSession) -> DataFrame:
         """Each feature's share of the trees' gain, or its absolute Poisson weight."""
-        importances = self.predictor.importances(len(self.feature_names)).tolist()
+        importances = self.predictor.importances().tolist()
         numbered = enumerate(zip(self.feature_names, importances), start=1)
         return local_table(
             spark,
@@ -66,44 +64,26 @@ class TrainedModel:
             "model string, feature string, feature_no int, importance double",
         )
 
-    def to_document(self) -> dict[str, Any]:
-        """The model as plain JSON data, which unlike a pickle is safe to load from anywhere."""
-        parameters = {key: np.asarray(v).tolist() for key, v in asdict(self.predictor).items()}
-        return {
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write ``model.json`` and any trees, in Spark ML's format, to a new folder."""
+        document = {
             "name": self.name,
             "family": self.family,
             "feature_names": list(self.feature_names),
             "scaler": self.scaler.statistics,
-            "parameters": parameters,
+            "parameters": self.predictor.save(folder),
         }
+        storage.write_json(spark, f"{folder}/model.json", document)
 
     @classmethod
-    def from_document(cls, document: dict[str, Any]) -> TrainedModel:
-        """The inverse of ``to_document``. Raises ``ValueError`` for a damaged document."""
+    def load(cls, spark: SparkSession, folder: str) -> TrainedModel:
+        """Raises ``OSError`` for a missing model and ``ValueError`` for a damaged one."""
+        document = storage.read_json(spark, f"{folder}/model.json")
         try:
-            names, parameters = tuple(document["feature_names"]), document["parameters"]
-            load = {BOOSTED: _load_trees, POISSON: _load_poisson}[document["family"]]
+            names = tuple(document["feature_names"])
+            family = {BOOSTED: BoostedTrees, POISSON: PoissonRegression}[document["family"]]
+            predictor = family.load(folder, document["parameters"], len(names))
             scaler = Scaler({name: (m, s) for name, (m, s) in document["scaler"].items()})
-            return cls(document["name"], names, load(parameters, len(names)), scaler)
-        except (KeyError, TypeError, AttributeError) as error:
-            raise ValueError(f"not a model document: {error!r}") from error
-
-
-def _load_poisson(parameters: dict[str, Any], features: int) -> PoissonRegression:
-    weights = tuple(map(float, parameters["weights"]))
-    if len(weights) != features:
-        raise ValueError(f"{len(weights)} weights for {features} features")
-    return PoissonRegression(float(parameters["rate"]), weights, parameters["converged"])
-
-
-def _load_trees(parameters: dict[str, Any], features: int) -> TreeEnsemble:
-    trees = TreeEnsemble(
-        **{key: np.array(v, int if key == "feature" else float) for key, v in parameters.items()}
-    )
-    count, leaves = trees.leaves.shape
-    shapes = {trees.feature.shape, trees.threshold.shape, trees.gain.shape}
-    if shapes != {(count, leaves - 1)} or leaves.bit_count() != 1 or count % trees.outputs:
-        raise ValueError("the trees' arrays do not fit together")
-    if trees.feature.min() < 0 or trees.feature.max() >= features:
-        raise ValueError(f"the trees split on more than the model's {features} features")
-    return trees
+            return cls(document["name"], names, predictor, scaler)
+        except (KeyError, TypeError, AttributeError, Py4JJavaError, PySparkException) as error:
+            raise ValueError(f"the model in {folder} is damaged: {error!s:.300}") from error

@@ -2,26 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import asdict, dataclass
+import hashlib
+from collections import defaultdict
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from functools import partial
+from itertools import chain
 from typing import Any
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from matchcast.models.boosting import fit_boosted
+from matchcast import __version__
+from matchcast.functions.markets import favourite_class
+from matchcast.models.boosting import BoostedTrees, fit_boosted
 from matchcast.models.examples import NO_FOLD, Examples
 from matchcast.models.poisson import PoissonRegression, fit_poisson
-from matchcast.models.specs import BOOSTED, POISSON, Candidate
-from matchcast.models.trees import TreeEnsemble
+from matchcast.models.specs import BOOSTED, Candidate
 from matchcast.operators import evaluation
-from matchcast.operators.frames import precompute, spread
-from matchcast.session import map_concurrently, run_concurrently
+from matchcast.operators.frames import local_table, union_sources
+from matchcast.session import run_concurrently
+from matchcast.sources import storage
 
-Predictor = TreeEnsemble | PoissonRegression
+Predictor = BoostedTrees | PoissonRegression
+
+_FOLD_SCORES = (
+    "model string, family string, candidate_no int, fold int, row_count bigint, mae double, "
+    "r2 double, metric string, score double"
+)
 
 
 @dataclass(frozen=True)
@@ -40,31 +49,40 @@ class CandidateResult:
 
 @dataclass(frozen=True)
 class Tuning:
-    """The outcome of a search. ``predictor`` is the winner, fitted on all folds.
-
-    ``per_fold`` has all of ``evaluation.fold_scores`` for each candidate and fold.
-    """
+    """The outcome of a search. ``per_fold`` has the scores of each candidate on each fold."""
 
     results: list[CandidateResult]
     winner: CandidateResult
-    predictor: Predictor
     per_fold: DataFrame
 
 
-def tune(model: str, examples: Examples, candidates: Sequence[Candidate]) -> Tuning:
-    """Cross-validate the candidates on the examples' folds and refit the best.
+def fit_candidate(examples: Examples, candidate: Candidate, held_out: int = NO_FOLD) -> Predictor:
+    """Fit a candidate of either family on the examples outside a fold; by default on all."""
+    if candidate.family == BOOSTED:
+        return fit_boosted(examples, candidate, held_out)
+    return fit_poisson(examples, held_out)
 
-    Every candidate's fit on all folds is grown along with its fold fits. That is a fifth more
-    arithmetic, but it spares a second series of passes once the winner is known. With rows in
-    just one fold nothing can be validated, and the first candidate wins.
+
+def tune(
+    model: str, examples: Examples, candidates: Sequence[Candidate], journal: str | None = None
+) -> Tuning:
+    """Cross-validate the candidates on the examples' folds, side by side, and name the best.
+
+    Candidates that differ only in their number of trees share one fit. With a ``journal`` folder,
+    each fit's scores are kept there under a digest of its examples and settings, so a search that
+    was stopped, or is asked for again, makes only the fits that it lacks. With rows in just one
+    fold nothing can be validated, and the first candidate wins.
     """
     if not examples.folds:
         raise ValueError(f"{model} has no labelled training rows")
+    spark = examples.rows.sparkSession
     folds = examples.folds if len(examples.folds) > 1 else []
-    fitted = _fit_all(examples, candidates, [*folds, NO_FOLD])
-
-    outputs = _out_of_fold_outputs(examples, fitted).withColumn("model", F.lit(model))
-    per_fold = precompute(evaluation.fold_scores(outputs, "weight"))
+    validations = (
+        partial(_recall_or_validate, journal, model, examples, sharing, fold)
+        for sharing in _by_shared_fit(candidates)
+        for fold in folds
+    )
+    per_fold = local_table(spark, chain(*run_concurrently(spark, *validations)), _FOLD_SCORES)
     scores = sorted(per_fold.collect(), key=lambda row: row.fold)
     ranking = {
         (row.family, row.candidate_no): row
@@ -80,52 +98,49 @@ def tune(model: str, examples: Examples, candidates: Sequence[Candidate]) -> Tun
         results.append(CandidateResult(candidate, own, *summary))
         if winner is None or (ranked and ranked.is_selected):
             winner = results[-1]
-    return Tuning(results, winner, fitted[winner.candidate, NO_FOLD], per_fold)
+    return Tuning(results, winner, per_fold)
+
 
+def _by_shared_fit(candidates: Sequence[Candidate]) -> list[list[Candidate]]:
+    """Groups that one fit serves, each with its most trees last. The slowest fits come first."""
+    groups = defaultdict(list)
+    for candidate in sorted(candidates, key=lambda c: (-(c.depth or 0), c.trees or 0)):
+        groups[replace(candidate, number=0, trees=None)].append(candidate)
+    return list(groups.values())
 
-def _fit_all(
-    examples: Examples, candidates: Sequence[Candidate], folds: Sequence[int]
-) -> dict[tuple[Candidate, int], Predictor]:
+
+def _recall_or_validate(
+    journal: str | None, model: str, examples: Examples, sharing: list[Candidate], fold: int
+) -> list:
+    if journal is None:
+        return _validate(model, examples, sharing, fold)
     spark = examples.rows.sparkSession
-    boosted = [candidate for candidate in candidates if candidate.family == BOOSTED]
-    poisson = [(c, fold) for c in candidates if c.family == POISSON for fold in folds]
-    trees, regressions = run_concurrently(
-        spark,
-        partial(fit_boosted, examples, boosted, folds) if boosted else dict,
-        partial(map_concurrently, spark, lambda key: fit_poisson(examples, key[1]), poisson),
-    )
-    return trees | regressions
-
-
-def _out_of_fold_outputs(
-    examples: Examples, fitted: Mapping[tuple[Candidate, int], Predictor]
-) -> DataFrame:
-    """What each candidate predicts for each example when fitted without the example's fold."""
-    features = examples.columns
-    by_fold = [
-        (candidate.family, candidate.number, fold, predictor)
-        for (candidate, fold), predictor in fitted.items()
-        if fold != NO_FOLD
-    ]
-
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for family, number, fold, predictor in by_fold:
-                unseen = batch.filter(batch["fold"].to_numpy() == fold)
-                outputs = predictor.predict_array(np.stack([unseen[name] for name in features]))
-                predicted = outputs[0] if predictor.outputs == 1 else outputs.argmax(axis=0)
-                yield pa.record_batch(
-                    {
-                        "family": pa.repeat(family, len(unseen)),
-                        "candidate_no": np.full(len(unseen), number, np.int32),
-                        "fold": unseen["fold"],
-                        "weight": unseen["weight"],
-                        "actual": unseen["label"],
-                        "predicted": predicted.astype(float),
-                    }
-                )
-
-    return spread(examples.rows).mapInArrow(
-        predict,
-        "family string, candidate_no int, fold int, weight bigint, actual double, predicted double",
-    )
+    fit = repr((__version__, spark.version, model, examples.digest, sharing, fold))
+    entry = f"{journal}/{hashlib.sha256(fit.encode()).hexdigest()}.json"
+    if not storage.exists(spark, entry):
+        storage.write_json(spark, entry, _validate(model, examples, sharing, fold))
+    return storage.read_json(spark, entry)
+
+
+def _validate(model: str, examples: Examples, sharing: list[Candidate], fold: int) -> list:
+    """The scores on one fold of candidates that share a fit on the others, a row for each."""
+    fitted = fit_candidate(examples, sharing[-1], fold)
+    unseen = examples.rows.where(F.col("fold") == fold)
+    features = [F.col(name) for name in examples.columns]
+    names = [f"output_{index}" for index in range(fitted.outputs)]
+    outputs = [F.col(name) for name in names]
+
+    def predictions(candidate: Candidate) -> DataFrame:
+        predictor = fitted.head(candidate.trees) if candidate.family == BOOSTED else fitted
+        return predictor.predict(unseen, features, names).select(
+            F.lit(model).alias("model"),
+            F.lit(candidate.family).alias("family"),
+            F.lit(candidate.number).alias("candidate_no"),
+            "fold",
+            "weight",
+            F.col("label").alias("actual"),
+            (favourite_class(outputs) if examples.classes else outputs[0]).alias("predicted"),
+        )
+
+    scores = evaluation.fold_scores(union_sources(map(predictions, sharing)), "weight")
+    return scores.select(StructType.fromDDL(_FOLD_SCORES).names).collect()

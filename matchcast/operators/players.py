@@ -11,8 +11,7 @@ from matchcast.functions.numeric import four_places
 from matchcast.operators.extraction import describe_matches, usable_matches, with_event_details
 from matchcast.operators.frames import union_sources
 
-# The events do not mark assists. The last pass by a team-mate this close before a goal is one.
-ASSIST_REACH = 5
+SHOOT_OUT_PERIOD = 5
 
 APPEARANCE_POINTS = 2.0
 FANTASY_POINTS = {"goals": 5.0, "assists": 3.0, "sog": 0.5}
@@ -30,36 +29,51 @@ FIRST_HALF_INVOLVEMENT = (
 _PLAYER = ["match_id", "player_id"]
 
 
-def assists(events: DataFrame) -> DataFrame:
+def player_actions(events: DataFrame) -> DataFrame:
+    """What each player did at each ``event_index``, once however often the event was sent.
+
+    Kicks in a shoot-out count as no action.
+    """
+    in_play = ~F.col("period").eqNullSafe(SHOOT_OUT_PERIOD)
+    actions = {
+        "goals": event.is_goal(),
+        "sog": event.is_on_goal(),
+        "shots": event.is_shot(),
+        "passes": event.is_pass(),
+        "touches": event.is_touch(),
+        "dribbles": event.is_completed_dribble(),
+    }
+    flags = ((in_play & action).alias(name) for name, action in actions.items())
+    half = event.is_first_half().alias("in_first_half")
+    known = with_event_details(events).dropna(subset="player_id")
+    return known.select(*_PLAYER, "event_index", "team", half, *flags).distinct()
+
+
+def assists(events: DataFrame, key_passes: DataFrame) -> DataFrame:
     """One row per assisted goal, with the assisting ``player_id`` and ``in_first_half``.
 
-    Each goal names the few places where its assist could be, which makes the search an equi-join.
-    Both sides are reduced to one row per place first, so resent events cannot multiply.
+    An assist is a team-mate's earlier pass that is marked as having set up the scoring shot. Of
+    several such marks the last pass counts.
     """
-    place = ["match_id", "team", "event_index"]
-    known = with_event_details(events).dropna(subset=["team", "player_id"])
-    passes = known.where(event.is_pass()).groupBy(*place).agg(F.min("player_id").alias("passer"))
-    goals = (
-        known.where(event.is_goal())
-        .groupBy(*place)
-        .agg(
-            F.min("player_id").alias("scorer"),
-            F.bool_or(event.is_first_half()).alias("in_first_half"),
-        )
-        .withColumnRenamed("event_index", "goal_index")
+    actions = player_actions(events)
+    goals = actions.where("goals").selectExpr(
+        "match_id", "team", "event_index AS shot_index", "player_id AS scorer", "in_first_half"
     )
-    before = F.sequence(F.col("goal_index") - ASSIST_REACH, F.col("goal_index") - 1)
+    passes = actions.where("passes").selectExpr(*_PLAYER, "team", "event_index AS pass_index")
+    marks = key_passes.where("pass_index < shot_index").distinct()
     return (
-        goals.withColumn("event_index", F.explode(before))
-        .join(passes, place)
-        .where(F.col("passer") != F.col("scorer"))
-        .groupBy("match_id", "team", "goal_index", "in_first_half")
-        .agg(F.max_by("passer", "event_index").alias("player_id"))
+        goals.join(marks, ["match_id", "shot_index"])
+        .join(passes, ["match_id", "team", "pass_index"])
+        .where("player_id != scorer")
+        .groupBy("match_id", "shot_index", "in_first_half")
+        .agg(F.max(F.struct("pass_index", "player_id"))["player_id"].alias("player_id"))
         .select(*_PLAYER, "in_first_half")
     )
 
 
-def player_involvement(events: DataFrame, matches: DataFrame, competitions: DataFrame) -> DataFrame:
+def player_involvement(
+    events: DataFrame, matches: DataFrame, competitions: DataFrame, key_passes: DataFrame
+) -> DataFrame:
     """Per usable match and player: ``FIRST_HALF_INVOLVEMENT``, and later goals, assists and sog."""
     first_half = F.col("in_first_half")
 
@@ -69,22 +83,10 @@ def player_involvement(events: DataFrame, matches: DataFrame, competitions: Data
             F.count_if(action & ~first_half).alias(f"later_{name}"),
         ]
 
-    actions = {
-        "goals": event.is_goal(),
-        "sog": event.is_on_goal(),
-        "shots": event.is_shot(),
-        "passes": event.is_pass(),
-        "touches": event.is_touch(),
-        "dribbles": event.is_completed_dribble(),
-    }
-    own = (
-        with_event_details(events)
-        .dropna(subset="player_id")
-        .withColumn("in_first_half", event.is_first_half())
-        .groupBy(*_PLAYER)
-        .agg(*(count for name, action in actions.items() for count in by_half(name, action)))
-    )
-    assisted = assists(events).groupBy(*_PLAYER).agg(*by_half("assists", F.lit(True)))
+    actions = ("goals", "sog", "shots", "passes", "touches", "dribbles")
+    tallies = (count for name in actions for count in by_half(name, F.col(name)))
+    own = player_actions(events).groupBy(*_PLAYER).agg(*tallies)
+    assisted = assists(events, key_passes).groupBy(*_PLAYER).agg(*by_half("assists", F.lit(True)))
     counts = (*FIRST_HALF_INVOLVEMENT, *(f"later_{action}" for action in FANTASY_POINTS))
     described = usable_matches(describe_matches(matches, competitions))
     return (

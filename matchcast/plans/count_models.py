@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from matchcast.models.base import INTERCEPT, output_name, type_indicators
 from matchcast.models.examples import Examples
-from matchcast.models.poisson import PENALTY, fit_poisson
+from matchcast.models.poisson import fit_poisson
 from matchcast.models.registry import ModelRegistry
 from matchcast.models.specs import COUNT_MODELS, POISSON, SHOT_FEATURES, Candidate, ModelSpec
 from matchcast.models.trained import TrainedModel
 from matchcast.models.tuning import Predictor, tune
 from matchcast.operators import players
 from matchcast.operators.cleaning import clean_and_enrich
-from matchcast.operators.frames import local_table
+from matchcast.operators.frames import by_value, local_table
 from matchcast.operators.scaling import Scaler
 from matchcast.operators.splitting import fold_column
 from matchcast.plans.training import tuning_record
@@ -29,6 +29,7 @@ from matchcast.sources.workspace import materialize
 
 # A player's goals are so rare that the usual penalty would give all players the same chance.
 PLAYER_PENALTY = 0.001
+PLAYER_FOLDS = 5
 
 
 @dataclass(frozen=True)
@@ -56,20 +57,16 @@ class WholeTable:
         names = examples.feature_names
         return TrainedModel(name, names, predictor, self.scaler.subset(names))
 
-    def fit_poisson(
-        self, name: str, features: Sequence[str], target: str, penalty: float = PENALTY
-    ) -> TrainedModel:
+    def fit_poisson(self, name: str, features: Sequence[str], target: str) -> TrainedModel:
         """Fit on the rows that have the target."""
         examples = self.examples(features, target)
-        return self.model(name, examples, fit_poisson(examples, penalty=penalty))
+        return self.model(name, examples, fit_poisson(examples))
 
-    def with_expected(
-        self, features: Sequence[str], targets: Mapping[str, str], penalty: float = PENALTY
-    ) -> DataFrame:
+    def with_expected(self, features: Sequence[str], targets: Mapping[str, str]) -> DataFrame:
         """Add, under each name in ``targets``, the fitted mean of the column that it maps to."""
         models = map_concurrently(
             self.rows.sparkSession,
-            lambda name: self.fit_poisson(name, features, targets[name], penalty),
+            lambda name: self.fit_poisson(name, features, targets[name]),
             targets,
         )
         rows = self.rows
@@ -117,7 +114,7 @@ def cross_validate_poisson(outcome_rows: DataFrame, registry: ModelRegistry) ->
         if not examples.folds:
             return []
         tuning = tune(spec.name, examples, [Candidate(POISSON, 1)])
-        model = table.model(spec.name, examples, tuning.predictor)
+        model = table.model(spec.name, examples, fit_poisson(examples))
         registry.save(model, tuning_record(spec, tuning))
         summary = (tuning.winner.mean_score, tuning.winner.std_score)
         errors = tuning.per_fold.select("model", "fold", "row_count", "mae").collect()
@@ -143,15 +140,33 @@ def team_sog_market(sog_rows: DataFrame) -> DataFrame:
 
 
 def player_performance_market(
-    events: DataFrame, matches: DataFrame, competitions: DataFrame
+    events: DataFrame, matches: DataFrame, competitions: DataFrame, key_passes: DataFrame
 ) -> DataFrame:
     """Each player's chances to score and to assist and expected fantasy score, as of half-time.
 
-    Three regressions learn from all the matches what follows a player's first half: goals,
-    assists and shots on goal.
+    Three regressions learn what follows a player's first half: goals, assists and shots on goal.
+    The matches are dealt into folds, and each is priced by regressions fitted on the others, so
+    the market can be held against what happened.
     """
-    involvement = materialize(players.player_involvement(events, matches, competitions))
-    table = WholeTable.of(involvement, players.FIRST_HALF_INVOLVEMENT)
-    targets = {f"expected_later_{action}": f"later_{action}" for action in players.FANTASY_POINTS}
-    expected = table.with_expected(players.FIRST_HALF_INVOLVEMENT, targets, PLAYER_PENALTY)
-    return players.performance_market(expected)
+    # On the counts themselves, a log-linear model would promise dozens of goals in a long match.
+    logarithms = {f"log_{name}": F.log1p(name) for name in players.FIRST_HALF_INVOLVEMENT}
+    features, fold = list(logarithms), F.pmod(F.hash("match_id"), PLAYER_FOLDS)
+    counts = materialize(players.player_involvement(events, matches, competitions, key_passes))
+    involvement = counts.withColumns(logarithms)
+    table = WholeTable.of(involvement, features)
+
+    def held_out_mean(target: str) -> Column:
+        examples = table.examples(features, target, fold)
+
+        def without(held_out: int) -> Column:
+            regression = fit_poisson(examples, held_out, PLAYER_PENALTY)
+            return regression.expected(
+                table.model(target, examples, regression).inputs(involvement)
+            )
+
+        return by_value(fold, map_concurrently(events.sparkSession, without, examples.folds))
+
+    targets = [f"later_{action}" for action in players.FANTASY_POINTS]
+    means = map_concurrently(events.sparkSession, held_out_mean, targets)
+    expected = {f"expected_{target}": mean.cast("double") for target, mean in means.items()}
+    return players.performance_market(involvement.withColumns(expected))

@@ -1,11 +1,12 @@
 """Release jobs: export the stored models for scoring, check the export and stage it.
 
-A release is a folder with one self-contained file per model, scaler included, and a manifest.
+A release is a folder with one self-contained folder per model, scaler included, and a manifest.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
@@ -19,6 +20,7 @@ from matchcast.models.specs import MODEL_SPECS, RELEASE_VERSION
 from matchcast.models.trained import TrainedModel
 from matchcast.operators import evaluation
 from matchcast.operators.frames import local_table, precompute, union_sources
+from matchcast.session import map_concurrently
 from matchcast.sources import storage
 from matchcast.sources.prepared import PreparedSets
 
@@ -53,29 +55,33 @@ def export_models(
 
     A model that is missing or broken is listed under ``errors`` and does not stop the others.
     """
-    entries, errors = [], []
-    for name in names:
+
+    def export(name: str) -> dict[str, Any]:
         try:
             stored = registry.load(name)
         except (OSError, ValueError) as error:
             log.warning("cannot export %s: %s", name, error)
-            errors.append({"model": name, "error": str(error)})
-            continue
-        file_name = f"{name}-{version}-v{stored.version}.json"
-        document = stored.model.to_document()
-        storage.write_json(registry.spark, f"{release_folder}/{file_name}", document, indent=None)
-        entries.append(
-            {
-                "model": name,
-                "version": version,
-                "stored_version": stored.version,
-                "file": file_name,
-                "n_features": len(stored.model.feature_names),
-                "feature_names": list(stored.model.feature_names),
-                **{key: stored.run.get(key) for key in ("metric", "cv_mean", "cv_std", "holdout")},
-            }
-        )
-    manifest = {"version": version, "generated_at": utc_now(), "models": entries, "errors": errors}
+            return {"model": name, "error": str(error)}
+        # A new folder each time, so that whoever serves the earlier manifest is not disturbed.
+        folder = f"{name}-v{stored.version}-{uuid.uuid4().hex[:8]}"
+        stored.model.save(registry.spark, f"{release_folder}/{folder}")
+        return {
+            "model": name,
+            "version": version,
+            "stored_version": stored.version,
+            "folder": folder,
+            "n_features": len(stored.model.feature_names),
+            "feature_names": list(stored.model.feature_names),
+            **{key: stored.run.get(key) for key in ("metric", "cv_mean", "cv_std", "holdout")},
+        }
+
+    entries = map_concurrently(registry.spark, export, names).values()
+    manifest = {
+        "version": version,
+        "generated_at": utc_now(),
+        "models": [entry for entry in entries if "error" not in entry],
+        "errors": [entry for entry in entries if "error" in entry],
+    }
     storage.write_json(registry.spark, f"{release_folder}/{MANIFEST_FILE}", manifest)
     return manifest
 
@@ -95,17 +101,23 @@ def load_release(spark: SparkSession, release_folder: str) -> Release:
     if not manifest["models"]:
         raise ValueError(f"the manifest in {release_folder} lists no model")
 
-    models, errors = {}, {entry["model"]: entry["error"] for entry in manifest["errors"]}
-    for entry in manifest["models"]:
+    entries = {entry["model"]: entry for entry in manifest["models"]}
+    errors = {entry["model"]: entry["error"] for entry in manifest["errors"]}
+
+    def load(name: str) -> TrainedModel | None:
         try:
-            document = storage.read_json(spark, f"{release_folder}/{entry['file']}")
-            model = TrainedModel.from_document(document)
-            if (model.name, list(model.feature_names)) != (entry["model"], entry["feature_names"]):
-                raise ValueError(f"{entry['file']} is not the model that the manifest describes")
-            models[entry["model"]] = model
+            model = TrainedModel.load(spark, f"{release_folder}/{entries[name]['folder']}")
+            if (model.name, list(model.feature_names)) != (name, entries[name]["feature_names"]):
+                raise ValueError("it is not the model that the manifest describes")
+            return model
         except (OSError, ValueError) as error:
-            log.warning("cannot load %s: %s", entry["model"], error)
-            errors[entry["model"]] = str(error)
+            errors[name] = str(error)
+            return None
+
+    loaded = map_concurrently(spark, load, entries)
+    for name, error in errors.items():
+        log.warning("%s is unavailable: %s", name, error)
+    models = {name: model for name, model in loaded.items() if model}
     versions = {entry["model"]: entry["stored_version"] for entry in manifest["models"]}
     return Release(manifest["version"], models, versions, errors)
 
@@ -142,7 +154,8 @@ def validate_release(
         [(name, 0, None, False) for name in release.errors],
         "model string, pairs bigint, max_difference double, passed boolean",
     )
-    compared = (evaluation.parity(paired_outputs(name)).drop("unpaired") for name in release.models)
+    paired = map_concurrently(spark, paired_outputs, release.models)
+    compared = (evaluation.parity(pairs).drop("unpaired") for pairs in paired.values())
     results = precompute(union_sources([unloadable, *compared]))
 
     all_passed = evaluation.all_passed(results)

@@ -16,7 +16,7 @@ from matchcast.models.examples import Examples
 from matchcast.models.registry import ModelRegistry, StoredModel
 from matchcast.models.specs import MODEL_SPECS, ModelSpec
 from matchcast.models.trained import TrainedModel
-from matchcast.models.tuning import Tuning, tune
+from matchcast.models.tuning import Tuning, fit_candidate, tune
 from matchcast.operators import evaluation
 from matchcast.operators.frames import local_table
 from matchcast.operators.profiling import CARD_TARGETS, RARE_EVENT_MEAN
@@ -69,13 +69,18 @@ class _Dataset:
 
 
 def train_models(
-    sets: PreparedSets, registry: ModelRegistry, specs: Iterable[ModelSpec] | None = None
+    sets: PreparedSets,
+    registry: ModelRegistry,
+    specs: Iterable[ModelSpec] | None = None,
+    journal: str | None = None,
 ) -> dict[str, StoredModel]:
     """Train the given models, by default all seven, side by side, and store a version of each.
 
     No holdout row has a say in a fit or a choice. Raises ``FileNotFoundError`` if a saved set is
-    missing. An optional model whose target the sets lack is skipped with a warning.
+    missing. An optional model whose target the sets lack is skipped with a warning. A stopped run
+    resumes from the fold scores in the ``journal`` folder, which by default lies in the registry.
     """
+    journal = journal or f"{registry.folder}/fold-scores"
     wanted = list(MODEL_SPECS.values() if specs is None else specs)
     granularities = dict.fromkeys(spec.granularity for spec in wanted)
     datasets = map_concurrently(sets.spark, lambda name: _Dataset.load(sets, name), granularities)
@@ -92,7 +97,7 @@ def train_models(
     def train(name: str) -> StoredModel:
         spec = trainable[name]
         with scratch_scope():
-            return registry.save(*_train_model(spec, datasets[spec.granularity]))
+            return registry.save(*_train_model(spec, datasets[spec.granularity], journal))
 
     return map_concurrently(sets.spark, train, trainable)
 
@@ -136,7 +141,9 @@ def _is_class(label: Column) -> Column:
     return label.between(0, len(OUTCOME_CLASSES) - 1)
 
 
-def _train_model(spec: ModelSpec, data: _Dataset) -> tuple[TrainedModel, dict[str, Any]]:
+def _train_model(
+    spec: ModelSpec, data: _Dataset, journal: str
+) -> tuple[TrainedModel, dict[str, Any]]:
     features, label = (*spec.features, *data.indicators), _label(spec)
     if spec.is_classifier:
         train = data.train.where(_is_class(label))
@@ -145,8 +152,9 @@ def _train_model(spec: ModelSpec, data: _Dataset) -> tuple[TrainedModel, dict[st
     else:
         examples = Examples.count(data.train, features, label, data.fold)
 
-    tuning = tune(spec.name, examples, spec.candidates)
-    model = TrainedModel(spec.name, features, tuning.predictor, data.scaler.subset(features))
+    tuning = tune(spec.name, examples, spec.candidates, journal)
+    predictor = fit_candidate(examples, tuning.winner.candidate)
+    model = TrainedModel(spec.name, features, predictor, data.scaler.subset(features))
     naive = examples.naive_prediction()
     record = {
         **tuning_record(spec, tuning),

@@ -12,7 +12,7 @@ from matchcast.models import specs
 from matchcast.models.base import output_columns, type_indicators
 from matchcast.models.boosting import fit_boosted
 from matchcast.models.comparison import compare_learners
-from matchcast.models.examples import NO_FOLD, Examples
+from matchcast.models.examples import Examples
 from matchcast.models.registry import ModelRegistry, StoredModel
 from matchcast.models.trained import TrainedModel
 from matchcast.models.tuning import tune
@@ -22,16 +22,18 @@ from matchcast.operators.frames import local_table, union_sources
 from matchcast.operators.markets import PUBLISHED_FIELDS
 from matchcast.operators.requests import answer_requests
 from matchcast.operators.scaling import Scaler
+from matchcast.operators.scoring import SERVED_MODELS
 from matchcast.operators.splitting import fold_column
 from matchcast.plans import count_models, end_to_end, release
 from matchcast.plans.preparation import prepare_tables, store_from_sets
 from matchcast.plans.serving import publish
 from matchcast.plans.training import predict_prepared_rows, train_models, training_summary
-from matchcast.schemas import ID_COLUMNS, TEAM_OUTCOME, TEAM_SOG
+from matchcast.schemas import TEAM_OUTCOME, TEAM_SOG
 from matchcast.session import run_concurrently
+from matchcast.sources import landing
 from matchcast.sources.prepared import FeatureStore, PreparedSets
 from matchcast.sources.tables import read_archive, read_archives, read_match_data, read_table
-from matchcast.sources.workspace import new_output_folder
+from matchcast.sources.workspace import new_output_folder, shared_folder
 
 _IMPORTANCE_SETTING = specs.Candidate(specs.BOOSTED, 1, learning_rate=0.1, depth=3, trees=100)
 _PREDICTIONS = ("row_id", "split", "actual", "predicted")
@@ -49,29 +51,32 @@ class ArchiveRun(NamedTuple):
 def train_on_archives(
     spark: SparkSession, sf_dir: str, models: Iterable[specs.ModelSpec]
 ) -> ArchiveRun:
-    """Prepare and save the archive columns that the models use, and train from the saved sets."""
-    models = list(models)
-    used = {*ID_COLUMNS, "source_context", "competition_type"}
-    used.update(name for spec in models for name in (spec.target, *spec.features))
-    archives = read_archives(spark, sf_dir, *{spec.granularity for spec in models})
-    narrow = {
-        granularity: rows.select(*(name for name in rows.columns if name in used))
-        for granularity, rows in archives.items()
-    }
-    folder = new_output_folder(spark, "training")
+    """Prepare and save the models' whole archives, and train from the saved sets.
+
+    These runs have one journal, so equal fits on equal examples are cross-validated only once.
+    """
+    models, folder = list(models), new_output_folder(spark, "training")
     sets, registry = PreparedSets.inside(spark, folder), ModelRegistry(spark, f"{folder}/models")
-    prepare_tables(narrow, sets)
-    return ArchiveRun(folder, sets, registry, train_models(sets, registry, models))
+    prepare_tables(read_archives(spark, sf_dir, *{spec.granularity for spec in models}), sets)
+    trained = train_models(sets, registry, models, f"{shared_folder(spark)}/matchcast/fold-scores")
+    return ArchiveRun(folder, sets, registry, trained)
 
 
-def release_from_archives(spark: SparkSession, sf_dir: str) -> tuple[ArchiveRun, str]:
-    """Train all seven models with the first setting of their grids, and export them."""
-    untuned = (spec.without_tuning() for spec in specs.MODEL_SPECS.values())
-    run = train_on_archives(spark, sf_dir, untuned)
-    release.export_models(run.registry, f"{run.folder}/release")
+def release_from_archives(
+    spark: SparkSession, sf_dir: str, models: Iterable[specs.ModelSpec]
+) -> tuple[ArchiveRun, str]:
+    """Train some models and export them, and return the run and the release folder."""
+    run = train_on_archives(spark, sf_dir, models)
+    release.export_models(run.registry, f"{run.folder}/release", names=run.trained)
     return run, f"{run.folder}/release"
 
 
+def _trial_release(spark: SparkSession, sf_dir: str) -> tuple[ArchiveRun, str]:
+    """All seven models with one setting each; an export works alike whichever setting won."""
+    untuned = (spec.without_tuning() for spec in specs.MODEL_SPECS.values())
+    return release_from_archives(spark, sf_dir, untuned)
+
+
 def _train_and_predict(spark: SparkSession, sf_dir: str, *models: specs.ModelSpec) -> DataFrame:
     run = train_on_archives(spark, sf_dir, models)
     rows = run.sets.read(models[0].granularity)
@@ -131,22 +136,29 @@ def events_to_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     return end_to_end.events_to_models(spark, sf_dir, new_output_folder(spark, "full-run"))
 
 
+def documents_to_models(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Go from a copy of the data folder, its JSON documents and feature files, to seven models."""
+    folder = new_output_folder(spark, "documents-run")
+    landing.unpack(read_table(spark, sf_dir, "landed_files"), f"{folder}/data")
+    return end_to_end.documents_to_models(spark, f"{folder}/data", folder)
+
+
 def export_model_manifest(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export freshly trained models, and return their manifest as read back."""
-    _, release_folder = release_from_archives(spark, sf_dir)
+    _, release_folder = _trial_release(spark, sf_dir)
     return release.read_manifest(spark, release_folder)
 
 
 def validate_exported_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Prove on every prepared row that the exported models predict like the fitted ones."""
-    run, release_folder = release_from_archives(spark, sf_dir)
+    run, release_folder = _trial_release(spark, sf_dir)
     fitted = {name: stored.model for name, stored in run.trained.items()}
     return release.validate_release(release_folder, run.sets, run.registry, fitted)
 
 
 def score_requests_with_release(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Answer the stored and live requests with freshly trained and exported models."""
-    run, release_folder = release_from_archives(spark, sf_dir)
+    run, release_folder = release_from_archives(spark, sf_dir, SERVED_MODELS)
     store = FeatureStore(spark, f"{run.folder}/store")
     store_from_sets(run.sets, store)
     deployed = release.load_release(spark, release_folder)
@@ -197,7 +209,7 @@ def grid_search_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def boosted_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features of one boosted goals model, ranked by their share of its gain."""
     examples = _archive_examples(spark, sf_dir, specs.TOTAL_GOALS, with_folds=False)
-    (trees,) = fit_boosted(examples, [_IMPORTANCE_SETTING], [NO_FOLD]).values()
+    trees = fit_boosted(examples, _IMPORTANCE_SETTING)
     model = TrainedModel(specs.TOTAL_GOALS.name, examples.feature_names, trees, Scaler({}))
     ranked = evaluation.rank_features(model.feature_importance(spark)).drop("model")
     return ranked.withColumn("in_top_ten", F.col("importance_rank") <= evaluation.TOP_FEATURES)
@@ -205,7 +217,7 @@ def boosted_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def compare_player_learners(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cross-validated R2 of boosting for the player model against simpler learners."""
-    spec = specs.PLAYER_SHOTS.without_tuning()
+    spec = specs.PLAYER_SHOTS
     return compare_learners(spec, _archive_examples(spark, sf_dir, spec))
 
 
@@ -227,4 +239,5 @@ def team_sog_market(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def player_performance_market(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each player's chances to score and to assist and expected fantasy score, at half-time."""
-    return count_models.player_performance_market(*read_match_data(spark, sf_dir))
+    key_passes = read_table(spark, sf_dir, "key_passes")
+    return count_models.player_performance_market(*read_match_data(spark, sf_dir), key_passes)

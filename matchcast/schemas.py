@@ -104,6 +104,7 @@ EVENT_SCHEMA = (
     "match_id bigint, event_index bigint, period int, type string, team string, "
     "player_id bigint, player string, " + ", ".join(f"{name} string" for name in EVENT_DETAILS)
 )
+KEY_PASS_SCHEMA = "match_id bigint, pass_index bigint, shot_index bigint"
 LANDED_FILE_SCHEMA = "path string, body string"
 SNAPSHOT_SCHEMA = (
     "snapshot_id bigint, fi string, competition_type string, ts timestamp, payload string"

@@ -1,12 +1,35 @@
 """Ways to compare results and to look at plans."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
+from matchcast.models.specs import BOOSTED, Candidate, boosting_grid
+from matchcast.models.tuning import tune
+
+# Settings for tests of the jobs around the learner: next to no trees, and few that learn fast.
+TINY_GRID = boosting_grid([0.3], [2], [2])
+QUICK_GRID = boosting_grid([0.3], [3], [15])
+
+
+@contextmanager
+def boosting_settings(grid: tuple[Candidate, ...] | None):
+    """Have all training search these settings, or with None each model's own grid."""
+
+    def narrowed(model, examples, candidates, *journal):
+        others = [candidate for candidate in candidates if candidate.family != BOOSTED]
+        return tune(model, examples, [*grid, *others] if grid else candidates, *journal)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for module in ("plans.training", "queries.training", "models.comparison"):
+            patch.setattr(f"matchcast.{module}.tune", narrowed)
+        yield
+
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB SQL with every table of the folder as a view."""

@@ -1,74 +1,56 @@
-"""The boosted trees against a plain recursive version that tries every split on the raw rows."""
-
-from dataclasses import asdict
+"""Boosting and tuning against a plain recursive version that tries every split on the raw rows."""
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import RDD
 from pyspark.sql import functions as F
 
-from matchcast.models.boosting import MAX_BINS, STEPS_PER_CHECKPOINT, fit_boosted
-from matchcast.models.examples import NO_FOLD, Examples
-from matchcast.models.specs import boosting_grid
+from matchcast.models import tuning
+from matchcast.models.boosting import fit_boosted
+from matchcast.models.examples import Examples
+from matchcast.models.specs import BOOSTED, Candidate, boosting_grid
 from matchcast.models.trained import TrainedModel
-from matchcast.models.trees import NO_SPLIT
-from matchcast.models.tuning import tune
+from matchcast.models.tuning import fit_candidate, tune
 from matchcast.operators.scaling import Scaler
+from tests.support import physical_plan
 
 FEATURES = ["a", "b", "c"]
 
 
-def grow_tree(x, gradient, hessian, depth, penalty):
+def grow_tree(x, y, depth):
     """A function from rows to leaf values."""
 
     def worth(rows):
-        return gradient[rows].sum() ** 2 / (hessian[rows].sum() + penalty)
+        return y[rows].sum() ** 2 / len(y[rows])
 
     best_gain, best = 1e-12, None
     for feature in range(x.shape[1] if depth else 0):
-        for value in np.unique(x[:, feature]):
+        for value in np.unique(x[:, feature])[:-1]:
             right = x[:, feature] > value
-            if min(hessian[right].sum(), hessian[~right].sum()) >= 1:
-                gain = worth(right) + worth(~right) - worth(slice(None))
-                if gain > best_gain * (1 + 1e-9):
-                    best_gain, best = gain, (feature, value, right)
+            gain = worth(right) + worth(~right) - worth(slice(None))
+            if gain > best_gain * (1 + 1e-9):
+                best_gain, best = gain, (feature, value, right)
     if best is None:
-        return lambda rows: np.full(len(rows), gradient.sum() / (hessian.sum() + penalty))
+        return lambda rows: np.full(len(rows), y.mean())
     feature, value, right = best
-    low, high = (
-        grow_tree(x[side], gradient[side], hessian[side], depth - 1, penalty)
-        for side in (~right, right)
-    )
+    low, high = (grow_tree(x[side], y[side], depth - 1) for side in (~right, right))
     return lambda rows: np.where(rows[:, feature] > value, high(rows), low(rows))
 
 
 def boost_by_hand(x, y, candidate, unseen):
-    fitted, predicted = np.full(len(y), y.mean()), np.full(len(unseen), y.mean())
-    for _ in range(candidate.trees):
-        tree = grow_tree(x, y - fitted, np.ones(len(y)), candidate.depth, penalty=0)
-        fitted = fitted + candidate.learning_rate * tree(x)
-        predicted += candidate.learning_rate * tree(unseen)
+    """The first tree counts fully, and each later one with the learning rate."""
+    fitted, predicted = np.zeros(len(y)), np.zeros(len(unseen))
+    for rate in [1] + (candidate.trees - 1) * [candidate.learning_rate]:
+        tree = grow_tree(x, y - fitted, candidate.depth)
+        fitted, predicted = fitted + rate * tree(x), predicted + rate * tree(unseen)
     return predicted
 
 
-def classify_by_hand(x, y, candidate):
-    is_class = np.eye(3)[y]
-    scores = np.tile(np.log(is_class.mean(axis=0)), (len(y), 1))
-    for step in range(candidate.trees + 1):
-        chances = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True)
-        for k, chance in enumerate(chances.T if step < candidate.trees else ()):
-            hessian = 2 * chance * (1 - chance)
-            tree = grow_tree(x, is_class[:, k] - chance, hessian, candidate.depth, penalty=1)
-            scores[:, k] += candidate.learning_rate * tree(x)
-    return chances
-
-
 @pytest.fixture(scope="module")
 def rows():
     generator = np.random.default_rng(3)
-    x = generator.poisson([4, 1, 0.3], size=(600, 3)).astype(float)
-    y = np.sin(x[:, 0]) + x[:, 1] * x[:, 2] + generator.normal(size=600)
+    x = generator.integers([9, 4, 2], size=(600, 3)).astype(float)
+    y = np.round(np.sin(x[:, 0]) + x[:, 1] * x[:, 2] + generator.normal(size=600), 1)
     return x, y, np.arange(600) % 3
 
 
@@ -81,98 +63,89 @@ def examples_of(spark, x, y, fold, classes=None):
     return Examples.count(table, FEATURES, F.col("y"), F.col("fold").cast("int"), classes)
 
 
+def outputs(spark, trees, x):
+    names = [f"output_{index}" for index in range(trees.outputs)]
+    scored = trees.predict(table_of(spark, x, x[:, 0], x[:, 0]), list(map(F.col, FEATURES)), names)
+    return scored.toPandas()[names].to_numpy()
+
+
 def test_tuning_equals_cross_validation_by_hand(spark, rows):
     x, y, fold = rows
-    grid = boosting_grid([0.3], [2, 4], [3, 8])
-    tuning = tune("total_goals", examples_of(spark, *rows), grid)
-    for result in tuning.results:
+    examples = examples_of(spark, *rows)
+    search = tune("total_goals", examples, boosting_grid([0.3], [2, 3], [3, 8]))
+    for result in search.results:
         errors = [
             boost_by_hand(x[fold != k], y[fold != k], result.candidate, x[fold == k]) - y[fold == k]
             for k in range(3)
         ]
         assert result.fold_scores == pytest.approx([np.abs(error).mean() for error in errors])
         assert result.std_score == pytest.approx(np.std(result.fold_scores))
-    assert tuning.winner is min(tuning.results, key=lambda result: result.mean_score)
-    refitted = boost_by_hand(x, y, tuning.winner.candidate, x)
-    assert tuning.predictor.predict_array(x.T)[0] == pytest.approx(refitted)
-
+    assert search.winner is min(search.results, key=lambda result: result.mean_score)
+    refitted = outputs(spark, fit_candidate(examples, search.winner.candidate), x)
+    assert refitted[:, 0] == pytest.approx(boost_by_hand(x, y, search.winner.candidate, x))
 
-def test_trees_may_have_more_leaves_than_a_machine_word_has_bits(spark, rows):
-    x, y, _ = rows
-    grid = boosting_grid([0.5], [7], [2])
-    (trees,) = fit_boosted(examples_of(spark, *rows), grid, [NO_FOLD]).values()
-    assert trees.predict_array(x.T)[0] == pytest.approx(boost_by_hand(x, y, grid[0], x))
 
-
-def test_the_classifier_equals_softmax_boosting_by_hand(spark, rows):
+def test_a_journal_spares_only_equal_fits(spark, rows, tmp_path, monkeypatch):
+    fits = []
+    monkeypatch.setattr(tuning, "fit_boosted", lambda *a: fits.append(a) or fit_boosted(*a))
     x, y, fold = rows
-    labels = np.digitize(y, [-0.5, 0.8])
-    grid = boosting_grid([0.3], [3], [5])
-    (trees,) = fit_boosted(examples_of(spark, x, labels, fold, 3), grid, [NO_FOLD]).values()
-    assert trees.predict_array(x.T).T == pytest.approx(classify_by_hand(x, labels, grid[0]))
-
-
-@pytest.fixture
-def cached_blocks_keep_getting_lost(spark, monkeypatch):
-    """Drop everything that is cached after each job, as the loss of all executors would."""
-    reduce = RDD.treeReduce
 
-    def reduce_and_lose(rdd, *args, **kwargs):
-        result = reduce(rdd, *args, **kwargs)
-        for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
-            cached.unpersist(True)
-        return result
+    def search(labels, depths):
+        grid = boosting_grid([0.3], depths, [1, 2])
+        return tune("total_goals", examples_of(spark, x, labels, fold), grid, str(tmp_path)).results
 
-    monkeypatch.setattr(RDD, "treeReduce", reduce_and_lose)
+    first = search(y, [1])
+    assert search(y, [1, 2])[:2] == first and len(fits) == 3 + 3
+    assert search(np.append(y[:-1], 50), [1]) != first and len(fits) == 9
 
 
-@pytest.mark.usefixtures("cached_blocks_keep_getting_lost")
-@pytest.mark.parametrize("classes", [None, 3])
-def test_partitioned_cells_grow_the_same_trees(spark, rows, classes):
+def test_class_probabilities_sum_to_one_and_fewer_trees_need_no_new_fit(spark, rows):
     x, y, fold = rows
-    examples = examples_of(spark, x, np.digitize(y, [-0.5, 0.8]) if classes else y, fold, classes)
-    grid = boosting_grid([0.2], [1, 2], [2 if classes else STEPS_PER_CHECKPOINT + 2])
-    in_one_task = fit_boosted(examples, grid, [1, NO_FOLD])
-    partitioned = fit_boosted(examples, grid, [1, NO_FOLD], max_cells_per_task=0)
-    for key, trees in in_one_task.items():
-        for name, values in asdict(trees).items():
-            assert getattr(partitioned[key], name) == pytest.approx(values)
+    labels = np.digitize(y, [-0.5, 0.8])
+    examples = examples_of(spark, x, labels, fold, 3)
+    short, long = (fit_boosted(examples, c) for c in boosting_grid([0.3], [3], [3, 6]))
+    chances = outputs(spark, long, x)
+    assert chances.sum(axis=1) == pytest.approx(1) and (chances > 0).all()
+    assert (chances.argmax(axis=1) == labels).mean() > np.bincount(labels).max() / 600 + 0.1
+    assert outputs(spark, long.head(3), x) == pytest.approx(outputs(spark, short, x))
 
 
 def test_importance_goes_to_the_feature_that_matters(spark, rows):
     x, _, fold = rows
-    grid = boosting_grid([0.5], [2], [5])
-    (useful,) = fit_boosted(examples_of(spark, x, x[:, 1] > 0, fold), grid, [NO_FOLD]).values()
-    (flat,) = fit_boosted(examples_of(spark, x, np.full(600, 0.1), fold), grid, [NO_FOLD]).values()
-    assert useful.importances(3).tolist() == [0, 1, 0]
-    assert flat.importances(3).tolist() == [0, 0, 0]
-    assert flat.predict_array(x.T) == pytest.approx(0.1)
+    (setting,) = boosting_grid([0.5], [2], [5])
+    useful = fit_boosted(examples_of(spark, x, x[:, 1] > 0, fold), setting)
+    flat = fit_boosted(examples_of(spark, x, np.full(600, 0.5), fold), setting)
+    assert useful.importances().tolist() == [0, 1, 0]
+    assert flat.importances().tolist() == [0, 0, 0]
+    assert outputs(spark, flat, x) == pytest.approx(0.5)
 
 
-def test_a_fine_grained_feature_with_an_outlier_is_binned_by_quantile(spark):
+def test_a_fine_grained_feature_with_an_outlier_is_cut_into_the_given_bins(spark):
     tiny = np.append(np.linspace(0, 1e-6, 3000), 1e9)
     x = np.column_stack([tiny, np.zeros(3001), np.full(3001, np.nan)])
     y = np.minimum(tiny, 1e-6) * 1e6
     examples = examples_of(spark, x, y, np.zeros(3001))
-    (trees,) = fit_boosted(examples, boosting_grid([0.5], [5], [40]), [NO_FOLD]).values()
-    assert 100 < len(set(trees.threshold.ravel()) - {NO_SPLIT}) < MAX_BINS
-    assert trees.predict_array(x.T)[0] == pytest.approx(y, abs=0.02)
+    coarse, fine = (
+        outputs(spark, fit_boosted(examples, Candidate(BOOSTED, 1, 0.5, 5, 12, bins)), x)[:, 0]
+        for bins in (4, 256)
+    )
+    assert len(set(coarse)) == 4 and fine == pytest.approx(y, abs=0.02)
 
 
 def test_a_single_row_gives_a_constant_model(spark):
     examples = examples_of(spark, np.ones((1, 3)), [2], [0], classes=3)
-    tuning = tune("match_outcome", examples, boosting_grid([0.1], [2], [1, 2]))
-    assert (tuning.winner.candidate.number, tuning.winner.mean_score) == (1, None)
-    assert tuning.predictor.predict_array(np.zeros((3, 1))).argmax() == 2
+    winner = tune("match_outcome", examples, boosting_grid([0.1], [2], [1, 2])).winner
+    assert (winner.candidate.number, winner.mean_score) == (1, None)
+    assert outputs(spark, fit_candidate(examples, winner.candidate), np.zeros((1, 3))).argmax() == 2
 
 
-def test_scoring_in_spark_scales_masks_and_survives_storage(spark, rows):
+def test_scoring_in_the_jvm_scales_masks_and_survives_storage(spark, rows, tmp_path):
     x, y, fold = rows
-    examples = examples_of(spark, *rows)
-    (trees,) = fit_boosted(examples, boosting_grid([0.3], [3], [5]), [NO_FOLD]).values()
-    model = TrainedModel("m", tuple(FEATURES), trees, Scaler({"a": (10.0, 2.0)}))
-    reloaded = TrainedModel.from_document(model.to_document())
-    raw = table_of(spark, x * [2, 1, 1] + [10, 0, 0], y, fold)
-    scored = reloaded.transform(raw, where=F.when(F.col("fold") > 0, F.col("fold") == 1)).toPandas()
-    expected = np.where(fold == 1, trees.predict_array(x.T)[0], np.nan)
-    np.testing.assert_array_equal(scored.output_m_0, expected)
+    trees = fit_boosted(examples_of(spark, *rows), *boosting_grid([0.3], [3], [5]))
+    TrainedModel("m", tuple(FEATURES), trees, Scaler({"a": (10.0, 2.0)})).save(spark, str(tmp_path))
+    reloaded = TrainedModel.load(spark, str(tmp_path))
+    raw = table_of(spark, x * [2, 1, 1] + [10, 0, 0], y, fold).coalesce(1)
+    scored = reloaded.transform(raw, where=F.when(F.col("fold") > 0, F.col("fold") == 1))
+    expected = np.where(fold == 1, outputs(spark, trees, x)[:, 0], np.nan)
+    np.testing.assert_array_equal(scored.toPandas().output_m_0, expected)
+    assert "Python" not in physical_plan(scored)

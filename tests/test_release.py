@@ -2,6 +2,7 @@
 
 import json
 import shutil
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,11 +12,17 @@ from matchcast.models import specs
 from matchcast.models.registry import ModelRegistry
 from matchcast.plans import release
 from matchcast.plans.training import predict_prepared_rows, train_models
-from matchcast.queries import streams_sql, training
+from matchcast.queries import feed_sql, streams, streams_sql, training
 from matchcast.sources.prepared import FeatureStore, PreparedSets
 from matchcast.sources.tables import read_archives
-from matchcast.streaming.predictions import FeedPredictions, RequestResponses
-from tests.support import assert_same_rows, by_key, run_sql
+from matchcast.streaming.predictions import FeedMarkets, FeedPredictions, RequestResponses
+from tests.support import TINY_GRID, assert_same_rows, boosting_settings, by_key, run_sql
+
+
+@pytest.fixture(scope="module", autouse=True)
+def few_trees():
+    with boosting_settings(TINY_GRID):
+        yield
 
 
 def run(spark, command, folder, *names, **paths):
@@ -45,7 +52,7 @@ def test_a_run_records_its_choice_and_its_holdout_figures(spark, released):
     registry = ModelRegistry(spark, str(released / "registry"))
     goals, outcome = registry.load("total_goals"), registry.load("match_outcome").run
     assert goals.model.feature_names[:6] == specs.SHOT_FEATURES
-    assert (goals.run["chosen"]["trees"], len(goals.run["chosen"]["fold_scores"])) == (100, 5)
+    assert (goals.run["chosen"]["trees"], len(goals.run["chosen"]["fold_scores"])) == (2, 5)
     assert set(goals.run["holdout"]) == {"mae", "rmse", "r2"}
     assert len(goals.run["residual_histogram"]) == 30 and len(goals.run["top_features"]) <= 10
     assert (len(outcome["confusion_matrix"]), len(outcome["classification_report"])) == (9, 5)
@@ -61,20 +68,22 @@ def test_a_sound_release_is_staged(spark, work):
 
 def test_a_damaged_model_fails_alone_and_nothing_is_staged(spark, work):
     # The damage below is made up for the test.
-    files = {path.name.split("-")[0]: path for path in (work / "release").glob("*-v1.json")}
-    drifted = json.loads(files["total_goals"].read_text())
-    drifted["parameters"]["base"][0] += 0.01
-    files["total_goals"].write_text(json.dumps(drifted))
-    files["total_goals"].with_name(f".{files['total_goals'].name}.crc").unlink()
-    files["corners"].write_text(files["corners"].read_text()[:100])
-    files["red_cards"].unlink()
-
+    folders = {path.name.split("-")[0]: path for path in (work / "release").glob("*-v1-*")}
+    (folders["corners"] / "model.json").write_text("{")
+    (folders["red_cards"] / "model.json").unlink()
+    for trees in folders["match_outcome"].glob("ensemble-2/data/*.parquet"):
+        trees.write_text("no trees")
     registry = ModelRegistry(spark, str(work / "registry"))
+    goals = registry.load("total_goals").model
+    shutil.rmtree(folders["total_goals"])
+    other_trees = registry.load("goals_distribution").model.predictor
+    replace(goals, predictor=other_trees).save(spark, str(folders["total_goals"]))
+
     sets = PreparedSets.inside(spark, str(work))
     results = by_key(release.validate_release(str(work / "release"), sets, registry), "model")
     failed = {name for name, row in results.items() if not row.passed}
-    assert len(results) == 7 and failed == {"total_goals", "corners", "red_cards"}
-    assert results["total_goals"].max_difference == pytest.approx(0.01)
+    assert len(results) == 7 and failed == {"total_goals", "corners", "red_cards", "match_outcome"}
+    assert results["total_goals"].max_difference > 0.5
     assert run(spark, "validate", work, "release", "sets", "scalers", "registry") == 1
     assert not any(registry.is_staged(name, 1) for name in specs.MODEL_SPECS)
 
@@ -115,8 +124,8 @@ def test_holdout_rows_have_no_say_and_an_absent_optional_target_is_skipped(spark
     wanted = [specs.TOTAL_GOALS.without_tuning(), specs.GOALS_DISTRIBUTION]
     (again,) = train_models(altered, registry, wanted).values()
     assert again.version == 2 and "skipping goals_distribution" in caplog.text
-    first = registry.load("total_goals", 1).model.predictor
-    assert again.model.predictor.leaves == pytest.approx(first.leaves)
+    models = again.model, registry.load("total_goals", 1).model
+    assert_same_rows(*(predict_prepared_rows(model, saved.read("team_sog")) for model in models))
 
 
 def test_stored_features_are_scaled_exactly_once(spark, released):
@@ -143,6 +152,34 @@ def test_released_models_score_batches_and_streams_alike(spark, work, tiny_table
         assert_same_rows(job.read().drop("generated_at"), batch.drop("generated_at"))
 
 
+def test_a_missing_model_stops_only_its_own_market(spark, work, tiny_tables, caplog):
+    manifest = json.loads((work / "release" / "manifest.json").read_text())
+    (reds,) = (entry["folder"] for entry in manifest["models"] if entry["model"] == "red_cards")
+    (work / "release" / reds / "model.json").unlink()
+    inputs = {"tables": tiny_tables, "deployed": work / "release"}
+    assert run(spark, "serve-markets --markets cards total_goals", work, "output", **inputs) == 0
+    accepted = FeedMarkets(spark, str(work / "output")).read().where("status RLIKE '^(ok|model_)'")
+    kinds = accepted.select("market", "status", F.isnull("expected"), "model_version").distinct()
+    assert set(kinds.collect()) == {
+        ("cards", "model_unavailable", True, None),
+        ("total_goals", "ok", False, "1.0.0"),
+    }
+    assert "red_cards is unavailable" in caplog.text
+
+
+def test_a_fresh_release_answers_every_snapshot_in_every_market(spark, tiny_tables):
+    answers = streams.serve_feed_markets(spark, tiny_tables).toPandas()
+    snapshots = run_sql(feed_sql.SNAPSHOT_FEATURES, tiny_tables).to_pandas()
+    assert answers.market.nunique() == 4
+    for market, own in answers.groupby("market"):
+        both = own.merge(snapshots, on="snapshot_id", how="outer", validate="one_to_one")
+        is_ok = both.status_y == "ok"
+        assert (both.status_x == both.status_y).all()
+        assert (both.draw_probability.notna() == (is_ok & (market == "match_outcome"))).all()
+        assert (both.expected.notna() == (is_ok & (market != "match_outcome"))).all()
+        assert (both.expected_red_cards.notna() == (is_ok & (market == "cards"))).all()
+
+
 def test_the_manifest_lists_ordered_features(spark, tiny_tables):
     manifest = by_key(training.export_model_manifest(spark, tiny_tables), "model")
     for name, spec in specs.MODEL_SPECS.items():

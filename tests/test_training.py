@@ -1,14 +1,30 @@
-"""The training queries, checked on held-out rows."""
+"""The training queries, checked on held-out rows.
+
+Each test runs with few boosting settings, and once more, marked as slow, with the whole grids.
+"""
 
 import math
 
 import numpy as np
 import pytest
 
-from matchcast.models.specs import MODEL_SPECS, REGRESSOR_GRID, SHOT_FEATURES
-from matchcast.queries import extraction_sql, training
+from matchcast.models.specs import MODEL_SPECS, REGRESSOR_GRID, SHOT_FEATURES, boosting_grid
+from matchcast.queries import extraction_sql, landing_sql, training
 from matchcast.queries.preparation_sql import filled_archive
-from tests.support import by_key, run_sql
+from tests.support import QUICK_GRID, TINY_GRID, boosting_settings, by_key, run_sql
+
+FIRST_SETTING = REGRESSOR_GRID[:1]
+
+
+@pytest.fixture(autouse=True)
+def grid(request):
+    with boosting_settings(settings := getattr(request, "param", None)):
+        yield settings
+
+
+def also_with_whole_grids(few):
+    both = [pytest.param(few, id="few"), pytest.param(None, id="whole", marks=pytest.mark.slow)]
+    return pytest.mark.parametrize("grid", both, indirect=True)
 
 
 def train_and_holdout(predictions, model, folder):
@@ -35,11 +51,13 @@ def error_relative_to_the_mean(train, holdout):
         ("corners", training.train_corners, 0.88),
     ],
 )
+@also_with_whole_grids(FIRST_SETTING)
 def test_regressions_beat_the_mean(spark, sample_tables, model, query, limit):
     sets = train_and_holdout(query(spark, sample_tables).toPandas(), model, sample_tables)
     assert error_relative_to_the_mean(*sets) <= limit
 
 
+@also_with_whole_grids(FIRST_SETTING)
 def test_card_models_are_unbiased(spark, sample_tables):
     predictions = training.train_cards(spark, sample_tables).toPandas()
     for model, limit in (("yellow_cards", 0.9), ("red_cards", 1.1)):
@@ -50,6 +68,7 @@ def test_card_models_are_unbiased(spark, sample_tables):
         assert set(own.family) in ({"boosted"}, {"poisson"})
 
 
+@also_with_whole_grids(FIRST_SETTING)
 def test_the_classifier_beats_the_commonest_outcome(spark, sample_tables):
     predictions = training.train_match_outcome(spark, sample_tables).toPandas()
     chances = predictions.filter(like="probability").to_numpy()
@@ -60,6 +79,7 @@ def test_the_classifier_beats_the_commonest_outcome(spark, sample_tables):
     assert (holdout.actual == holdout.predicted).mean() >= naive + 0.02
 
 
+@also_with_whole_grids(FIRST_SETTING)
 def test_the_player_model_explains_variance_and_a_missed_gate_warns(spark, sample_tables, caplog):
     predictions = training.train_player_sog(spark, sample_tables).toPandas()
     _, holdout = train_and_holdout(predictions, "player_sog", sample_tables)
@@ -68,10 +88,11 @@ def test_the_player_model_explains_variance_and_a_missed_gate_warns(spark, sampl
     assert "misses its quality gate" in caplog.text
 
 
-def test_the_grid_search_covers_all_settings_and_marks_the_best(spark, sample_tables):
+@also_with_whole_grids(boosting_grid([0.2, 0.4], [2, 3], [4, 8]))
+def test_the_grid_search_covers_all_settings_and_marks_the_best(spark, sample_tables, grid):
     rows = sorted(training.grid_search_scores(spark, sample_tables).collect())
     assert [row[:4] for row in rows] == [
-        (c.number, c.learning_rate, c.depth, c.trees) for c in REGRESSOR_GRID
+        (c.number, c.learning_rate, c.depth, c.trees) for c in grid or REGRESSOR_GRID
     ]
     assert [row[1:4] for row in rows] == sorted(row[1:4] for row in rows)
     for row in rows:
@@ -89,20 +110,50 @@ def test_first_half_goals_matter_most(spark, sample_tables):
     assert set(ranked[ranked.importance_rank <= 2].feature) == {"ht_goals_home", "ht_goals_away"}
 
 
+@also_with_whole_grids(QUICK_GRID)
 def test_rival_learners_are_scored_on_the_same_folds(spark, tiny_tables):
     scores = by_key(training.compare_player_learners(spark, tiny_tables), "learner")
     assert set(scores) == {"boosted", "linear", "random_forest"}
     assert all(0.05 < row.mean_score < 0.6 and row.std_score > 0 for row in scores.values())
 
 
-def test_all_models_but_red_cards_beat_their_baseline(spark, sample_tables):
-    summary = by_key(training.train_all_models(spark, sample_tables), "model")
+def assert_all_but_red_cards_beat_their_baseline(summary):
     assert list(summary) == list(MODEL_SPECS)
     for name, row in summary.items():
         gain = (row.holdout_score - row.baseline_score) * (-1 if row.metric == "mae" else 1)
         assert gain > 0 or name == "red_cards"
 
 
+@also_with_whole_grids(FIRST_SETTING)
+def test_all_models_but_red_cards_beat_their_baseline(spark, sample_tables):
+    summary = by_key(training.train_all_models(spark, sample_tables), "model")
+    assert_all_but_red_cards_beat_their_baseline(summary)
+
+
+@also_with_whole_grids(QUICK_GRID)
+def test_models_from_the_events_of_thousands_of_matches_beat_their_baseline(spark, data_dir):
+    summary = by_key(training.events_to_models(spark, str(data_dir / "sf0.1")), "model")
+    assert summary["corners"].train_rows >= 2000
+    assert_all_but_red_cards_beat_their_baseline(summary)
+
+
+@also_with_whole_grids(TINY_GRID)
+def test_models_from_documents_learn_from_kept_and_extracted_rows(spark, sample_tables):
+    summary = by_key(training.documents_to_models(spark, sample_tables), "model")
+    contexts = run_sql(landing_sql.RESUMED_EXTRACTION, sample_tables).to_pandas()
+    records = run_sql(landing_sql.FEATURE_RECORDS, sample_tables).to_pandas()
+    for name, spec in MODEL_SPECS.items():
+        written = contexts[contexts.action == "written"]
+        replaced = records.path.isin(
+            "features/" + written.source_context + f"_{spec.granularity}.csv"
+        )
+        kept = ((records.granularity == spec.granularity) & ~replaced).sum()
+        extracted = (written.player_rows if name == "player_sog" else written.match_rows).sum()
+        held_out = math.ceil((kept + extracted) / 10)
+        assert summary[name][1:5] == (kept, extracted, kept + extracted - held_out, held_out)
+
+
+@also_with_whole_grids(TINY_GRID)
 def test_the_whole_chain_runs_on_a_few_matches(spark, tiny_tables):
     summary = by_key(training.events_to_models(spark, tiny_tables), "model")
     matches = run_sql(extraction_sql.TEAM_SOG_FEATURES, tiny_tables).num_rows
