@@ -8,7 +8,7 @@ absent, null or of the wrong type is null.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +22,8 @@ from matchcast.sources.workspace import write_and_read
 
 log = logging.getLogger(__name__)
 
+SOURCE_FOLDER = "source"
+
 READABLE = "ok"
 EMPTY = "empty"
 UNREADABLE = "unreadable"
@@ -44,7 +46,7 @@ class DocumentKind:
 
     @property
     def folder(self) -> str:
-        return f"source/{self.name}"
+        return f"{SOURCE_FOLDER}/{self.name}"
 
 
 def match_id_of_event_file(path: Column) -> Column:
@@ -106,6 +108,10 @@ EVENTS = DocumentKind(
 DOCUMENT_KINDS = (COMPETITIONS, MATCHES, EVENTS)
 
 
+def is_document(path: Column) -> Column:
+    return path.rlike("|".join(kind.path_pattern for kind in DOCUMENT_KINDS))
+
+
 def with_elements(files: DataFrame, element_schema: str) -> DataFrame:
     """Replace ``body`` by the array ``elements``, which is null for an unreadable document.
 
@@ -132,13 +138,14 @@ def file_status(records: Column) -> Column:
     return F.when(records.isNull(), UNREADABLE).when(records == 0, EMPTY).otherwise(READABLE)
 
 
-def parse_documents(files: DataFrame, kind: DocumentKind) -> DataFrame:
+def parse_documents(files: DataFrame, kind: DocumentKind, keep: Sequence[str] = ()) -> DataFrame:
     """The files of one kind, flattened: a row per element, numbered by ``item_no`` from 1.
 
     An empty or unreadable file keeps one row without an ``item_no``; ``file_status`` tells the
-    three cases apart. Events also get the ``match_id`` of their file's name.
+    three cases apart. Events also get the ``match_id`` of their file's name. Of the files'
+    own columns, ``path`` and those in ``keep`` stay.
     """
-    chosen = files_matching(files, kind.folder, kind.path_pattern)
+    chosen = files_matching(files, kind.folder, kind.path_pattern, keep)
     if kind is EVENTS:
         chosen = chosen.withColumn("match_id", match_id_of_event_file(F.col("path")))
     documents = with_elements(chosen, kind.element_schema).withColumn(

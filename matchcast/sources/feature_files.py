@@ -13,7 +13,6 @@ bound to its own file's header.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Collection, Mapping, Sequence
 from itertools import chain
 
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from matchcast.functions.text import csv_cells, parse_date, parse_id, parse_number
-from matchcast.operators.frames import collect_bounded, column, local_table, precompute
+from matchcast.operators.frames import collect_bounded, column, precompute, union_sources
 from matchcast.operators.joins import broadcast_if_small
 from matchcast.schemas import (
     DEAD_COLUMNS,
@@ -33,8 +32,8 @@ from matchcast.schemas import (
     TEXT_COLUMNS,
 )
 from matchcast.session import map_concurrently, shuffle_partitions
-from matchcast.sources import storage
-from matchcast.sources.landing import FEATURES_FOLDER, files_matching, relative_path
+from matchcast.sources import landing, storage
+from matchcast.sources.landing import FEATURES_FOLDER, files_matching, is_scannable, relative_path
 from matchcast.sources.workspace import materialize
 
 ROWS_PER_FILE = 1_000_000
@@ -97,42 +96,39 @@ def load_feature_tables(
     be of any size. Raises ``FileNotFoundError`` if a granularity has no file, unless
     ``require_all`` is off; its table is then empty.
     """
-    delivered, written = _list_outputs(spark, folder)
-    present = {granularity for _, granularity in delivered | written}
+    outputs = materialize(_list_outputs(spark, folder))
+    present = {row.granularity for row in outputs.select("granularity").distinct().collect()}
     if require_all and (absent := [name for name in GRANULARITIES if name not in present]):
         raise FileNotFoundError(f"{folder} has no feature file for {', '.join(absent)}")
-
-    lines = _scan_lines(spark, folder)
-    replaced = [f"{context}_{granularity}.csv" for context, granularity in delivered & written]
-    splits = materialize(_describe_splits(lines, folder).where(~F.col("path").isin(replaced)))
-    headers = collect_bounded(
-        splits.select("granularity", F.explode("header").alias("name")).distinct(),
-        MAX_COLUMNS,
-        "column names",
+    replaced = outputs.where(~F.col("is_written")).join(
+        outputs.where("is_written"), ["context", "granularity"], "left_semi"
     )
+    scan = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
 
     def load(granularity: str) -> DataFrame:
+        lines = _scan_lines(scan, outputs, folder, granularity)
+        splits = materialize(_describe_splits(lines, folder).join(replaced, "path", "left_anti"))
+        names = splits.select(F.explode("header")).distinct()
         known = [*FEATURE_COLUMNS[granularity], *DEAD_COLUMNS.get(granularity, ())]
-        found = {row.name for row in headers if row.granularity == granularity} or set(known)
+        found = {name for (name,) in collect_bounded(names, MAX_COLUMNS, "columns")} or set(known)
         extras = sorted(found - {*known, *LINE_COLUMNS, ""})
         columns = [name for name in known if name in {*found, "source_context"}] + extras
-        own_splits = splits.where(F.col("granularity") == granularity).withColumn(
-            "places", _places(F.col("header"), columns)
-        )
-        numbered = lines.join(broadcast_if_small(own_splits), ["uri", "split"]).withColumn(
+        placed = splits.withColumn("places", _places(F.col("header"), columns))
+        numbered = lines.join(broadcast_if_small(placed), ["uri", "split"]).withColumn(
             "line_no", F.col("position") + F.col("line_offset")
         )
         unknown = [name for name in extras if name not in _KNOWN_COLUMNS]
         return _infer_numbers(_typed_records(numbered, columns, {*TEXT_COLUMNS, *unknown}), unknown)
 
-    return {granularity: load(granularity) for granularity in GRANULARITIES}
+    return map_concurrently(spark, load, GRANULARITIES)
 
 
 def write_feature_files(tables: Mapping[str, DataFrame], folder: str) -> None:
     """Write the three tables per context, replacing the earlier outputs of just those contexts.
 
     A large context is spread over several tasks and files. Rows are placed and ordered by their
-    keys, so the same rows always give the same lines. The tables are read more than once.
+    keys, so the same rows always give the same lines. A record takes one line, so a line break in
+    a name is written as a space (see ``names_with_line_breaks``). The tables are read repeatedly.
     """
     spark = tables[TEAM_OUTCOME].sparkSession
     labelled = {
@@ -168,20 +164,34 @@ def write_feature_files(tables: Mapping[str, DataFrame], folder: str) -> None:
     map_concurrently(spark, write, tables)
 
 
-def with_finished_flag(contexts: DataFrame, folder: str) -> DataFrame:
+def names_with_line_breaks(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The values that ``write_feature_files`` has to alter, as they were."""
+
+    def texts(granularity: str) -> DataFrame:
+        names = [name for name in tables[granularity].columns if name in TEXT_COLUMNS]
+        values = tables[granularity].unpivot("match_id", names, "column_name", "value")
+        return values.withColumn("granularity", F.lit(granularity))
+
+    value = F.col("value")
+    return union_sources(map(texts, tables)).where(value.contains("\n") | value.contains("\r"))
+
+
+def with_finished_flag(contexts: DataFrame, folder: str, force: bool = False) -> DataFrame:
     """Add ``finished``: whether a row's ``source_context`` has all three outputs in the folder.
 
     All three must be in one layout. Otherwise a rebuild that was stopped halfway could pass for
-    finished together with the leftovers that it was meant to replace.
+    finished together with the leftovers that it was meant to replace. With ``force``, no context
+    counts as finished.
     """
-    spark = contexts.sparkSession
-    complete = {
-        (context, True)
-        for outputs in _list_outputs(spark, folder)
-        for context, _ in outputs
-        if all((context, granularity) in outputs for granularity in GRANULARITIES)
-    }
-    finished = local_table(spark, complete, "context string, finished boolean")
+    if force:
+        return contexts.withColumn("finished", F.lit(False))
+    finished = precompute(
+        _list_outputs(contexts.sparkSession, folder)
+        .groupBy("context", "is_written")
+        .agg((F.size(F.collect_set("granularity")) == len(GRANULARITIES)).alias("finished"))
+        .groupBy("context")
+        .agg(F.bool_or("finished").alias("finished"))
+    )
     return (
         contexts.withColumn("context", _folder_name(F.col("source_context")))
         .join(broadcast_if_small(finished), "context", "left")
@@ -190,24 +200,23 @@ def with_finished_flag(contexts: DataFrame, folder: str) -> DataFrame:
     )
 
 
-def pending_contexts(contexts: DataFrame, folder: str, force: bool = False) -> DataFrame:
-    """The rows whose ``source_context`` still has to be written; with ``force``, all of them."""
-    if force:
-        return contexts
-    return with_finished_flag(contexts, folder).where(~F.col("finished")).drop("finished")
-
-
-def _list_outputs(spark: SparkSession, folder: str) -> tuple[set[tuple], set[tuple]]:
-    """The (context, granularity) pairs that were delivered, and those that were written."""
-    matches = (re.fullmatch(_DELIVERED, name) for name in storage.child_names(spark, folder))
-    delivered = {match.groups() for match in matches if match}
-    written = {
-        (name.removeprefix("context="), granularity)
-        for granularity in GRANULARITIES
-        for name in storage.child_names(spark, f"{folder}/{granularity}")
-        if name.startswith("context=")
-    }
-    return delivered, written
+def _list_outputs(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature files of a folder: their ``path`` and all that it says."""
+    named = landing.list_files(spark, folder).select("path").withColumns(_from_path(F.col("path")))
+    return named.where(F.col("granularity") != "")
+
+
+def _from_path(path: Column) -> dict[str, Column]:
+    """``context``, ``granularity`` and ``is_written``; the first two are empty for other files."""
+    delivered, written = rf"\A{_DELIVERED}\z", rf"\A{_WRITTEN}\z"
+
+    def group(delivered_group: int, written_group: int) -> Column:
+        return F.concat(
+            F.regexp_extract(path, delivered, delivered_group),
+            F.regexp_extract(path, written, written_group),
+        )
+
+    return {"context": group(1, 2), "granularity": group(2, 1), "is_written": path.rlike(written)}
 
 
 def _folder_name(context: Column) -> Column:
@@ -221,49 +230,48 @@ def _csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").partitionBy("context").options(**_CSV_OPTIONS)
 
 
-def _scan_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """All non-empty lines. Within a split of a file, ``position`` rises by one per line."""
-    scan = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+def _scan_lines(scan: DataFrame, outputs: DataFrame, folder: str, granularity: str) -> DataFrame:
+    """One granularity's non-empty lines. Within a split of a file, ``position`` rises by one.
+
+    The filter is on file metadata, so the scan opens no file of another granularity.
+    """
+    spark, uri = scan.sparkSession, F.col("_metadata.file_path")
+    path = relative_path(spark, uri, folder)
+    scanned = scan.where(is_scannable(path) & (_from_path(path)["granularity"] == granularity))
+    scanned = scanned.select(
+        uri.alias("uri"), F.col("_metadata.file_block_start").alias("split"), "value"
+    )
+
+    skipped = outputs.where((F.col("granularity") == granularity) & ~is_scannable(F.col("path")))
+    escaped = F.replace(F.url_encode("path"), F.lit("+"), F.lit("%20"))
+    whole_files = landing.read_listed(skipped, folder).select(
+        F.concat(F.lit(f"{storage.qualified_uri(spark, folder)}/"), escaped),
+        F.lit(0),
+        F.explode(F.split("body", "\n")),
+    )
+
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    lines = scan.where(~value.isin("", "\r")).select(
-        F.col("_metadata.file_path").alias("uri"),
-        F.col("_metadata.file_block_start").alias("split"),
-        line.alias("line"),
-    )
-    return materialize(lines.withColumn("position", F.monotonically_increasing_id()))
+    lines = scanned.union(whole_files).where(~value.isin("", "\r"))
+    position = F.monotonically_increasing_id().alias("position")
+    return materialize(lines.select("uri", "split", line.alias("line"), position))
 
 
 def _describe_splits(lines: DataFrame, folder: str) -> DataFrame:
     """Per split of a feature file: the file's header, and the offset from position to line."""
-    path = F.col("path")
-    delivered, written = rf"\A{_DELIVERED}\z", rf"\A{_WRITTEN}\z"
-
-    def from_path(delivered_group: int, written_group: int) -> Column:
-        return F.concat(
-            F.regexp_extract(path, delivered, delivered_group),
-            F.regexp_extract(path, written, written_group),
-        )
-
-    extents = lines.groupBy("uri", "split").agg(
-        F.count("*").alias("lines"), F.min("position").alias("start")
-    )
-    first_lines = lines.select(F.col("position").alias("start"), F.col("line").alias("first_line"))
     in_file = Window.partitionBy("uri").orderBy("split")
-    return (
-        first_lines.join(precompute(extents), "start")
-        .withColumn("path", relative_path(lines.sparkSession, F.col("uri"), folder))
-        .where(path.rlike(delivered) | path.rlike(written))
-        .select(
-            "uri",
-            "split",
-            "path",
-            from_path(1, 2).alias("context"),
-            from_path(2, 1).alias("granularity"),
-            _header_names(F.first("first_line").over(in_file)).alias("header"),
-            (F.sum("lines").over(in_file) - F.col("lines") - F.col("start")).alias("line_offset"),
-        )
+    extents = lines.groupBy("uri", "split").agg(
+        F.count("*").alias("lines"),
+        F.min("position").alias("start"),
+        F.min_by("line", "position").alias("first_line"),
     )
+    return extents.select(
+        "uri",
+        "split",
+        relative_path(lines.sparkSession, F.col("uri"), folder).alias("path"),
+        _header_names(F.first("first_line").over(in_file)).alias("header"),
+        (F.sum("lines").over(in_file) - F.col("lines") - F.col("start")).alias("line_offset"),
+    ).withColumns(_from_path(F.col("path")))
 
 
 def _header_names(first_line: Column) -> Column:

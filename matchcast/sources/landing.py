@@ -9,28 +9,32 @@ from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import partial
 from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.operators.frames import spread
-from matchcast.session import ship_with_tasks
+from matchcast.operators.frames import local_table, spread
+from matchcast.session import ship_with_tasks, shuffle_partitions
 from matchcast.sources import storage
+from matchcast.sources.workspace import materialize
 
 ship_with_tasks(__name__)
 
-EVENTS_FOLDER = "source/events"
 FEATURES_FOLDER = "features"
 
 # Left alone, a scan makes a task of every 32 files however small they are.
 FILES_PER_TASK = 1_000
 # A relative path without an empty, "." or ".." part.
 _STAYS_INSIDE = r"(?s)\A(?!(.*/)?\.{0,2}(/|\z))"
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# What Hadoop, Spark and ``unpack`` leave beside the files that they write.
+_BOOKKEEPING = r"(\A|/)((\.[^/]*\.(crc|draft)|_SUCCESS)\z|(_temporary|\.spark-staging-[^/]*)/)"
+_LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_ns": pa.int64()})
+_LISTING_SCHEMA = "path string, size bigint, modified_ns bigint"
 
 
 def relative_path(spark: SparkSession, uri: Column, folder: str) -> Column:
@@ -41,28 +45,80 @@ def relative_path(spark: SparkSession, uri: Column, folder: str) -> Column:
     return F.substr(absolute, F.lit(len(root) + 2))
 
 
-def _whole_files(scan: DataFrame, folder: str) -> DataFrame:
-    path = relative_path(scan.sparkSession, F.col("_metadata.file_path"), folder)
-    return scan.select(path.alias("path"), F.col("content").cast("string").alias("body"))
+def is_scannable(path: Column) -> Column:
+    """False for what Spark's file sources hide or cannot open: ``_name``, ``.name`` and ``a:b``."""
+    return ~path.rlike(r"(\A|/)[._]|:")
+
+
+def list_files(spark: SparkSession, folder: str, below: str = "") -> DataFrame:
+    """``path``, ``size`` and ``landed_at`` of every file in a folder or its sub-folder ``below``.
+
+    Executors do the listing: one the top level, and all of them the folders that it finds.
+    """
+    uri = _executor_uri(spark, folder)
+
+    def open_folders(deeply: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Replace the folders, which have no size, by what they hold."""
+        file_system, root = FileSystem.from_uri(uri)
+        root = posixpath.join(root, "")
+        for batch in batches:
+            yield batch.filter(batch["size"].is_valid())
+            for path in batch["path"].filter(batch["size"].is_null()).to_pylist():
+                found = file_system.get_file_info(FileSelector(root + path, recursive=deeply))
+                rows = [(info.path.removeprefix(root), info.size, info.mtime_ns) for info in found]
+                if rows:
+                    yield pa.record_batch(list(map(list, zip(*rows))), _LISTING)
+
+    is_there = storage.exists(spark, posixpath.join(folder, below))
+    listing = local_table(spark, [(below, None, None)] if is_there else [], _LISTING_SCHEMA)
+    if is_there:
+        listing = (
+            listing.mapInArrow(partial(open_folders, False), _LISTING_SCHEMA)
+            .hint("rebalance", "path")
+            .mapInArrow(partial(open_folders, True), _LISTING_SCHEMA)
+        )
+    files = listing.where(F.col("size").isNotNull() & ~F.col("path").rlike(_BOOKKEEPING))
+    return files.selectExpr("path", "size", "timestamp_micros(modified_ns DIV 1000) AS landed_at")
+
+
+def read_listed(listing: DataFrame, folder: str) -> DataFrame:
+    """Add the ``body`` of listed files, whatever their names; that of an empty file is null."""
+    uri = _executor_uri(listing.sparkSession, folder)
+
+    @F.arrow_udf("binary")
+    def content(paths: pa.Array) -> pa.Array:
+        file_system, root = FileSystem.from_uri(uri)
+        bodies = []
+        for path in paths.to_pylist():
+            with file_system.open_input_file(posixpath.join(root, path)) as file:
+                bodies.append(file.read() or None)
+        return pa.array(bodies, pa.binary())
+
+    tasks = min(listing.count(), shuffle_partitions(listing.sparkSession))
+    dealt = listing.repartition(tasks, "path") if tasks else listing.limit(0)
+    return dealt.withColumn("body", content("path").cast("string"))
 
 
 def read_folder(spark: SparkSession, folder: str, below: str = "") -> DataFrame:
     """Every file of a loose data folder, or of the sub-folder ``below``.
 
-    An empty file has a null body. As everywhere in Spark, names that start with a dot or an
-    underscore are hidden.
+    Spark's own scan reads all that it can. It skips empty files and some names, so those are
+    read from a listing.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    scan = reader.load(posixpath.join(folder, below))
-    listed = storage.scanned_uris(scan).select(
-        relative_path(spark, F.col("uri"), folder).alias("path")
+    listing = materialize(list_files(spark, folder, below))
+    tasks = max(listing.count() // FILES_PER_TASK, spark.sparkContext.defaultParallelism)
+    path = relative_path(spark, F.col("_metadata.file_path"), folder)
+    scanned = (
+        spark.read.load(posixpath.join(folder, below), "binaryFile", recursiveFileLookup=True)
+        .where(is_scannable(path))
+        .select(path.alias("path"), F.col("content").cast("string").alias("body"))
     )
-    tasks = max(listed.count() // FILES_PER_TASK, spark.sparkContext.defaultParallelism)
-    files = _whole_files(scan, folder).coalesce(tasks)
+    skipped = listing.where(~is_scannable(F.col("path")) | (F.col("size") == 0))
+    return scanned.coalesce(tasks).union(read_listed(skipped.select("path"), folder))
 
-    # A scan skips empty files. They are what the listing has and the scan does not.
-    empty = listed.join(files.select("path"), "path", "left_anti")
-    return files.unionByName(empty, allowMissingColumns=True)
+
+def _executor_uri(spark: SparkSession, folder: str) -> str:
+    return storage.qualified_uri(spark, folder).replace("s3a://", "s3://", 1)
 
 
 def read_landing(spark: SparkSession, location: str) -> DataFrame:
@@ -72,24 +128,16 @@ def read_landing(spark: SparkSession, location: str) -> DataFrame:
     return read_folder(spark, location)
 
 
-def files_matching(files: DataFrame, below: str, pattern: str) -> DataFrame:
+def files_matching(
+    files: DataFrame, below: str, pattern: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """The files below a sub-folder whose paths match a pattern, ready to be worked on.
 
     Parquet can skip row groups by the sub-folder, which it cannot do by the pattern.
     """
     path = F.col("path")
     chosen = files.where(path.startswith(posixpath.join(below, "")) & path.rlike(pattern))
-    return spread(chosen.select("path", "body"))
-
-
-def stream_event_folder(
-    spark: SparkSession, folder: str, max_files_per_batch: int = 100_000
-) -> DataFrame:
-    """The event files of a loose data folder as they land."""
-    # By default the source forgets files a week older than its newest, and then ignores them.
-    reader = spark.readStream.options(maxFilesPerTrigger=max_files_per_batch, maxFileAge="36500d")
-    scan = reader.load(f"{folder}/{EVENTS_FOLDER}", "binaryFile", _FILE_SCHEMA)
-    return _whole_files(scan, folder)
+    return spread(chosen.select("path", "body", *keep))
 
 
 def unpack(files: DataFrame, folder: str, below: str = "") -> None:
@@ -100,16 +148,19 @@ def unpack(files: DataFrame, folder: str, below: str = "") -> None:
     """
     spark = files.sparkSession
     storage.make_folder(spark, posixpath.join(folder, below))
-    uri = storage.qualified_uri(spark, folder).replace("s3a://", "s3://", 1)
+    uri = _executor_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = FileSystem.from_uri(uri)
+        made = set()
         for batch in batches:
             for path, body in zip(batch["path"], batch["body"]):
                 target = posixpath.join(root, path.as_py())
                 parent = posixpath.dirname(target)
                 draft = f"{parent}/.{uuid.uuid4().hex}.draft"
-                file_system.create_dir(parent)
+                if parent not in made:
+                    file_system.create_dir(parent)
+                    made.add(parent)
                 with file_system.open_output_stream(draft, compression=None) as stream:
                     stream.write(body.as_buffer() or b"")
                 file_system.move(draft, target)

@@ -16,7 +16,8 @@ TABLE_SCHEMAS = {
     "competition_seasons": schemas.CATALOGUE_SCHEMA,
     "season_matches": schemas.MATCH_SCHEMA,
     "match_events": schemas.EVENT_SCHEMA,
-    "landed_files": schemas.LANDED_FILE_SCHEMA,
+    "key_passes": schemas.KEY_PASS_SCHEMA,
+    "landed_files": f"{schemas.LANDED_FILE_SCHEMA}, landed_at timestamp",
     "feed_snapshots": schemas.SNAPSHOT_SCHEMA,
     "prediction_requests": schemas.REQUEST_SCHEMA,
     "prediction_clicks": schemas.CLICK_SCHEMA,
@@ -58,7 +59,7 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:
     """A table as a stream of its files. A backlog is worked off in batches of bounded size."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    # The file source refuses the path of a single file but takes a pattern that matches it.
-    pattern = f"{folder}/{{{name}}}.parquet"
-    return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
+    # By default the source ignores a file that is a week older than the newest it has seen.
+    reader = spark.readStream.options(maxBytesPerTrigger=max_bytes_per_batch, maxFileAge="36500d")
+    # It also refuses the path of a single file, but takes a pattern that matches it.
+    return reader.schema(TABLE_SCHEMAS[name]).parquet(f"{folder}/{{{name}}}.parquet")

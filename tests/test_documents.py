@@ -108,6 +108,7 @@ def test_files_of_other_kinds_are_not_opened(spark, tmp_path):
 
 def test_a_folder_survives_unpacking(spark, tmp_path):
     files = {"source/a b+c%20é.json": "[]\n", "features/x.csv": "a\r\n1", "source/none.json": None}
+    files |= {f"source/{name}.json": name for name in ("_x", ".x", "2024-05-01T10:00", "_a/b=c")}
     escapes = {"../outside.txt": "x", "/outside.txt": "x", "source/../../outside.txt": "x"}
     folder = tmp_path / "data folder"
     landing.unpack(landed(spark, files | escapes), str(folder))
