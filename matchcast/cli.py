@@ -9,9 +9,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from matchcast.models.registry import ModelRegistry
-from matchcast.models.specs import MODEL_SPECS, RELEASE_VERSION, ModelSpec
+from matchcast.models.specs import MAX_BINS, MODEL_SPECS, RELEASE_VERSION, ModelSpec
 from matchcast.operators.evaluation import all_passed
 from matchcast.operators.extraction import describe_matches
+from matchcast.operators.scoring import MARKET_MODELS
 from matchcast.plans import end_to_end, extraction, preparation, release, serving, training
 from matchcast.session import build_session
 from matchcast.sources import landing
@@ -49,6 +50,17 @@ _OPTIONS = {
     "medians-from-train": {"action": "store_true", "help": "keep the holdout out of the medians"},
     "no-tuning": {"action": "store_true", "help": "use only the first setting of each grid"},
     "models": {"nargs": "+", "choices": MODEL_SPECS, "default": MODEL_SPECS, "help": "only these"},
+    "markets": {
+        "nargs": "+",
+        "choices": MARKET_MODELS,
+        "default": MARKET_MODELS,
+        "help": "only these",
+    },
+    "max-bins": {
+        "type": int,
+        "default": MAX_BINS,
+        "help": "most ranges that trees cut a feature into",
+    },
     "version": {"default": RELEASE_VERSION, "help": "version that the release is known by"},
     "keep": {"choices": FEED_STREAMS, "default": "all", "help": "which predictions to keep"},
     "interval": {"help": "keep running with this trigger, such as '2 minutes'"},
@@ -57,7 +69,10 @@ _COMMANDS: dict[Command, Sequence[str]] = {}
 
 
 def command(*arguments: str) -> Callable[[Command], Command]:
-    """Make a function a sub-command that takes the named paths and options."""
+    """Make a function a sub-command that takes the named paths and options.
+
+    Of two paths named as ``a|b``, exactly one must be given.
+    """
 
     def register(function: Command) -> Command:
         _COMMANDS[function] = arguments
@@ -70,12 +85,17 @@ def _show(result: DataFrame) -> None:
     result.show(SHOWN_ROWS, truncate=False)
 
 
+def _show_extraction(contexts: DataFrame) -> None:
+    _show(contexts.sort("source_context"))
+    _show(extraction.extracted_totals(contexts))
+
+
 def _sets(spark: SparkSession, args: Namespace) -> PreparedSets:
     return PreparedSets(spark, args.sets, args.scalers)
 
 
 def _specs(args: Namespace) -> list[ModelSpec]:
-    chosen = (MODEL_SPECS[name] for name in args.models)
+    chosen = (MODEL_SPECS[name].with_max_bins(args.max_bins) for name in args.models)
     return [spec.without_tuning() if args.no_tuning else spec for spec in chosen]
 
 
@@ -96,14 +116,16 @@ def audit(spark: SparkSession, args: Namespace) -> None:
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Write feature files from the tables of competitions, matches and events."""
     inputs = read_match_data(spark, args.tables)
-    extraction.extract_feature_files(*inputs, args.features, args.reports, args.force)
+    contexts = extraction.extract_feature_files(*inputs, args.features, args.reports, args.force)
+    _show_extraction(contexts)
 
 
 @command("data", "features", "reports", "force")
 def extract_documents(spark: SparkSession, args: Namespace) -> None:
     """Write the missing feature files from a data folder's JSON documents."""
     files = landing.read_landing(spark, args.data)
-    _show(extraction.extract_from_documents(files, args.features, args.reports, args.force))
+    contexts = extraction.extract_from_documents(files, args.features, args.reports, args.force)
+    _show_extraction(contexts)
 
 
 @command("features", "sets", "scalers", "medians-from-train")
@@ -120,7 +142,7 @@ def build_store(spark: SparkSession, args: Namespace) -> None:
     preparation.store_from_sets(_sets(spark, args), FeatureStore(spark, args.store))
 
 
-@command("sets", "scalers", "registry", "models", "no-tuning")
+@command("sets", "scalers", "registry", "models", "no-tuning", "max-bins")
 def train(spark: SparkSession, args: Namespace) -> None:
     """Tune, evaluate and store models, starting from the saved sets."""
     registry = ModelRegistry(spark, args.registry)
@@ -128,14 +150,12 @@ def train(spark: SparkSession, args: Namespace) -> None:
     _show(training.training_summary(spark, trained))
 
 
-@command("tables", "output", "training-only", "force", "models", "no-tuning")
+@command("tables|data", "output", "training-only", "force", "models", "no-tuning", "max-bins")
 def run(spark: SparkSession, args: Namespace) -> None:
-    """Extract, prepare and train in one go."""
-    _show(
-        end_to_end.events_to_models(
-            spark, args.tables, args.output, args.training_only, args.force, _specs(args)
-        )
-    )
+    """Extract, prepare and train in one go, from the tables or from a loose data folder."""
+    job = end_to_end.events_to_models if args.tables else end_to_end.documents_to_models
+    source = args.tables or args.data
+    _show(job(spark, source, args.output, args.training_only, args.force, _specs(args)))
 
 
 @command("registry", "release", "version", "models")
@@ -182,6 +202,16 @@ def stream_feed(spark: SparkSession, args: Namespace) -> None:
     job.start(snapshots, deployed.models, deployed.version, args.interval).awaitTermination()
 
 
+@command("tables", "deployed", "output", "markets", "interval")
+def serve_markets(spark: SparkSession, args: Namespace) -> None:
+    """Answer feed snapshots as they land, each market on its own."""
+    deployed = serving.load_deployed(spark, args.deployed)
+    snapshots = stream_table(spark, args.tables, "feed_snapshots")
+    predictions.FeedMarkets(spark, args.output).start(
+        snapshots, deployed.models, deployed.version, args.interval, list(args.markets)
+    ).awaitTermination()
+
+
 @command("tables", "store", "deployed", "output", "interval")
 def stream_requests(spark: SparkSession, args: Namespace) -> None:
     """Answer stored and live requests as they land."""
@@ -197,11 +227,9 @@ def stream_requests(spark: SparkSession, args: Namespace) -> None:
 
 @command("data", "output", "interval")
 def stream_documents(spark: SparkSession, args: Namespace) -> None:
-    """Build feature rows from the event files of a loose data folder as they land."""
-    described = features.describe_landed_matches(landing.read_landing(spark, args.data))
-    event_files = landing.stream_event_folder(spark, args.data)
-    job = features.FeatureIngest(spark, args.output)
-    job.start(event_files, described, args.interval).awaitTermination()
+    """Keep the feature tables current as documents land in a loose data folder, in any order."""
+    job = features.SourceIngest(spark, args.output)
+    job.follow_folder(args.data, args.interval).awaitTermination()
 
 
 @command("tables", "output", "interval")
@@ -232,8 +260,14 @@ def build_parser() -> ArgumentParser:
         subparser = commands.add_parser(name, help=purpose, description=purpose)
         subparser.set_defaults(function=function)
         for argument in arguments:
-            settings = _OPTIONS.get(argument) or {"required": True, "help": _PATHS[argument]}
-            subparser.add_argument(f"--{argument}", **settings)
+            if argument in _OPTIONS:
+                subparser.add_argument(f"--{argument}", **_OPTIONS[argument])
+            elif argument in _PATHS:
+                subparser.add_argument(f"--{argument}", required=True, help=_PATHS[argument])
+            else:
+                either = subparser.add_mutually_exclusive_group(required=True)
+                for path in argument.split("|"):
+                    either.add_argument(f"--{path}", help=_PATHS[path])
     return parser
 
 

@@ -46,6 +46,7 @@ _SIDED_STATISTICS = (
     ),
 )
 _TOTALLED_ACTIONS = ("goals", "corners", "yellow_cards", "red_cards")
+_PLAYER_COUNTS = ("total_sog", "ht_passes", "ht_touches", "ht_dribbles")
 MATCH_COUNTS = (*by_side(*_SIDED_STATISTICS), *(f"total_{name}" for name in _TOTALLED_ACTIONS))
 
 
@@ -128,7 +129,7 @@ def card_events(events: DataFrame) -> DataFrame:
     )
 
 
-def count_team_actions(events: DataFrame) -> DataFrame:
+def count_team_actions(events: DataFrame, *also_by: str) -> DataFrame:
     """First-half and whole-match counts per match and team name, with ``event_rows``.
 
     The whole match is every period, so extra time and shoot-outs count.
@@ -145,10 +146,11 @@ def count_team_actions(events: DataFrame) -> DataFrame:
     tallies = with_event_details(events).select(
         "match_id",
         "team",
+        *also_by,
         event.is_first_half().cast("int").alias("first_half"),
         *(action.cast("int").alias(name) for name, action in actions.items()),
     )
-    return tallies.groupBy("match_id", "team").agg(
+    return tallies.groupBy("match_id", "team", *also_by).agg(
         F.count("*").alias("event_rows"),
         *(F.sum(F.col(name) * F.col("first_half")).alias(f"ht_{name}") for name in actions),
         *(F.sum(name).alias(f"ft_{name}") for name in actions),
@@ -194,11 +196,8 @@ def team_sog_rows(match_actions: DataFrame) -> DataFrame:
     return match_actions.withColumns(targets).select(*FEATURE_COLUMNS[TEAM_SOG])
 
 
-def player_sog_rows(events: DataFrame, described: DataFrame) -> DataFrame:
-    """The ``player_sog`` table: one row per usable match and player with any event in it.
-
-    A player's name is the first one that the match's events give.
-    """
+def count_player_actions(events: DataFrame, *also_by: str) -> DataFrame:
+    """The player table's counts per match, player and spelling of the player's name."""
     first_half = event.is_first_half()
     actions = {
         "total_sog": event.is_on_goal(),
@@ -207,19 +206,26 @@ def player_sog_rows(events: DataFrame, described: DataFrame) -> DataFrame:
         "ht_dribbles": first_half & event.is_completed_dribble(),
     }
     # Keeping the name in the key first lets Spark hash the events instead of sorting them.
-    per_spelling = (
+    return (
         with_event_details(events)
         .where(F.col("player_id").isNotNull())
-        .groupBy("match_id", "player_id", "player")
+        .groupBy("match_id", "player_id", "player", *also_by)
         .agg(
             F.min("event_index").alias("first_seen"),
             *(F.count_if(action).alias(name) for name, action in actions.items()),
         )
     )
+
+
+def player_sog_rows(player_actions: DataFrame, described: DataFrame) -> DataFrame:
+    """The ``player_sog`` table: one row per usable match and player with any event in it.
+
+    A player's name is the first one that the match's events give.
+    """
     first_name = F.min(F.when(F.col("player").isNotNull(), F.struct("first_seen", "player")))
-    per_player = per_spelling.groupBy("match_id", "player_id").agg(
+    per_player = player_actions.groupBy("match_id", "player_id").agg(
         F.coalesce(first_name["player"], F.lit("")).alias("player_name"),
-        *(F.sum(name).alias(name) for name in actions),
+        *(F.sum(name).alias(name) for name in _PLAYER_COUNTS),
     )
     return per_player.join(usable_matches(described), "match_id")[FEATURE_COLUMNS[PLAYER_SOG]]
 
@@ -238,12 +244,17 @@ def team_sog(events: DataFrame, matches: DataFrame, competitions: DataFrame) ->
 
 def player_sog(events: DataFrame, matches: DataFrame, competitions: DataFrame) -> DataFrame:
     """Per player and match: shots on goal, with first-half passes, touches and dribbles."""
-    return player_sog_rows(events, describe_matches(matches, competitions))
+    return player_sog_rows(count_player_actions(events), describe_matches(matches, competitions))
 
 
-def rejected_matches(team_actions: DataFrame, described: DataFrame) -> DataFrame:
+def rejected_matches(event_counts: DataFrame, described: DataFrame) -> DataFrame:
     """The matches that are in none of the feature tables, each with the first reason."""
-    events = team_actions.groupBy("match_id").agg(F.sum("event_rows").alias("event_rows"))
+    return match_verdicts(event_counts, described).where(F.col("reason").isNotNull())
+
+
+def match_verdicts(event_counts: DataFrame, described: DataFrame) -> DataFrame:
+    """Every described or counted match with its ``event_rows`` and any ``reason`` to reject it."""
+    events = event_counts.groupBy("match_id").agg(F.sum("event_rows").alias("event_rows"))
     reason = (
         F.when(F.col("match_id").isNull(), "missing_id")
         .when(F.col("listed").isNull(), "unlisted_match")
@@ -259,5 +270,4 @@ def rejected_matches(team_actions: DataFrame, described: DataFrame) -> DataFrame
             reason.alias("reason"),
             F.coalesce("event_rows", F.lit(0)).alias("event_rows"),
         )
-        .where(F.col("reason").isNotNull())
     )

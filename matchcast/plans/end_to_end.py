@@ -1,16 +1,24 @@
-"""The whole chain in one run: events, feature files, prepared sets, models."""
+"""The whole chain in one run: events or documents, feature files, prepared sets, models."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchcast.models.registry import ModelRegistry
-from matchcast.models.specs import ModelSpec
-from matchcast.plans.extraction import extract_feature_files
+from matchcast.models.specs import MODEL_SPECS, ModelSpec
+from matchcast.operators.frames import by_value
+from matchcast.plans.extraction import (
+    extract_feature_files,
+    extract_from_documents,
+    extracted_totals,
+)
 from matchcast.plans.preparation import prepare_datasets
 from matchcast.plans.training import train_models, training_summary
+from matchcast.schemas import PLAYER_SOG
+from matchcast.sources.landing import FEATURES_FOLDER, read_folder
 from matchcast.sources.prepared import PreparedSets
 from matchcast.sources.tables import read_match_data
 
@@ -36,3 +44,38 @@ def events_to_models(
         prepare_datasets(features, sets)
     trained = train_models(sets, ModelRegistry(spark, f"{work_folder}/models"), specs)
     return training_summary(spark, trained)
+
+
+def documents_to_models(
+    spark: SparkSession,
+    data_folder: str,
+    work_folder: str,
+    training_only: bool = False,
+    force: bool = False,
+    specs: Iterable[ModelSpec] | None = None,
+) -> DataFrame:
+    """Like ``events_to_models``, from a loose data folder, whose ``features`` it completes.
+
+    The summary also says how many of a model's rows this run ``extracted`` from the documents,
+    and how many it ``kept`` from earlier feature files.
+    """
+    sets, match_rows, player_rows = PreparedSets.inside(spark, work_folder), 0, 0
+    if not training_only:
+        features, reports = f"{data_folder}/{FEATURES_FOLDER}", f"{work_folder}/reports"
+        contexts = extract_from_documents(read_folder(spark, data_folder), features, reports, force)
+        match_rows, player_rows = extracted_totals(contexts)["match_rows", "player_rows"].first()
+        prepare_datasets(features, sets)
+    trained = train_models(sets, ModelRegistry(spark, f"{work_folder}/models"), specs)
+
+    rows_by_model = {
+        name: player_rows if spec.granularity == PLAYER_SOG else match_rows
+        for name, spec in MODEL_SPECS.items()
+    }
+    extracted = by_value(F.col("model"), rows_by_model).cast("bigint")
+    summary = training_summary(spark, trained)
+    return summary.select(
+        "model",
+        (F.col("train_rows") + F.col("holdout_rows") - extracted).alias("kept_rows"),
+        extracted.alias("extracted_rows"),
+        *summary.columns[1:],
+    )

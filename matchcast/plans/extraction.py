@@ -22,7 +22,7 @@ log = logging.getLogger(__name__)
 
 
 def write_report(rows: DataFrame, reports_folder: str, name: str) -> DataFrame:
-    """Store a list of skipped inputs, warn unless it is empty, and return it as read back."""
+    """Store a list of skipped or altered inputs, warn unless it is empty, and read it back."""
     path = f"{reports_folder}/{name}"
     stored = write_and_read(rows, path)
     if listed := stored.count():
@@ -30,26 +30,35 @@ def write_report(rows: DataFrame, reports_folder: str, name: str) -> DataFrame:
     return stored
 
 
-def build_feature_tables(
-    events: DataFrame, described: DataFrame
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The three feature tables of the described matches, and the team counts behind them.
+def events_of(matches: DataFrame, events: DataFrame) -> DataFrame:
+    """Events, without those of other matches if these are few enough to be broadcast.
+
+    That makes a restart cheap. With many matches to do, counting all events before they meet the
+    matches shuffles less than picking them out would.
+    """
+    ids = matches.select("match_id")
+    return events.join(F.broadcast(ids), "match_id", "left_semi") if fits_broadcast(ids) else events
+
+
+def build_feature_tables(events: DataFrame, described: DataFrame) -> dict[str, DataFrame]:
+    """The three feature tables of the described matches.
 
     The events are scanned once for the teams and once for the players, however often the
     results are read. A match is in all three tables or in none.
     """
-    team_actions, players = run_concurrently(
+    events = events_of(described, events)
+    player_actions = extraction.count_player_actions(events)
+    team_actions = extraction.count_team_actions(events)
+    match_actions, players = run_concurrently(
         events.sparkSession,
-        lambda: materialize(extraction.count_team_actions(events)),
-        lambda: materialize(extraction.player_sog_rows(events, described)),
+        lambda: materialize(extraction.count_match_actions(team_actions, described)),
+        lambda: materialize(extraction.player_sog_rows(player_actions, described)),
     )
-    match_actions = materialize(extraction.count_match_actions(team_actions, described))
-    tables = {
+    return {
         TEAM_OUTCOME: extraction.team_outcome_rows(match_actions),
         TEAM_SOG: extraction.team_sog_rows(match_actions),
         PLAYER_SOG: players,
     }
-    return tables, team_actions
 
 
 @scratch_scope()
@@ -60,20 +69,21 @@ def extract_feature_files(
     features_folder: str,
     reports_folder: str,
     force: bool = False,
-) -> None:
+) -> DataFrame:
     """Write the feature files of every unfinished context; with ``force``, of every context.
 
-    Matches that cannot be used go to the report ``rejected_matches``, and the rest go on.
+    Matches that cannot be used go to the report ``rejected_matches``, which covers the finished
+    contexts too, and the rest go on. Returns what ``extract_from_documents`` does.
     """
     described = extraction.describe_matches(matches, competitions)
-    pending = feature_files.pending_contexts(described, features_folder, force)
-    tables, team_actions = build_feature_tables(events, pending)
-    rejected = extraction.rejected_matches(team_actions, described)
-    run_concurrently(
-        events.sparkSession,
-        lambda: feature_files.write_feature_files(tables, features_folder),
-        lambda: write_report(rejected, reports_folder, "rejected_matches"),
-    )
+    contexts = described.select("source_context", F.lit(True).alias("has_list")).dropna().distinct()
+    seasons = precompute(feature_files.with_finished_flag(contexts, features_folder, force))
+    unfinished = seasons.where(~F.col("finished"))
+    pending = materialize(described.join(unfinished, "source_context", "left_semi"))
+    # Only this count, which reads a single column, has to see the events of finished matches.
+    event_counts = events.groupBy("match_id").agg(F.count("*").alias("event_rows"))
+    reports = {"rejected_matches": extraction.rejected_matches(event_counts, described)}
+    return _extract(events, seasons, pending, reports, features_folder, reports_folder)
 
 
 def catalogue_entries(competition_documents: DataFrame) -> DataFrame:
@@ -81,14 +91,16 @@ def catalogue_entries(competition_documents: DataFrame) -> DataFrame:
     return extraction.with_context(documents.records(competition_documents).dropna())
 
 
+@scratch_scope()
 def extract_from_documents(
     files: DataFrame, features_folder: str, reports_folder: str, force: bool = False
 ) -> DataFrame:
     """Build the missing feature files from a data folder's JSON documents.
 
     Returns one row per catalogued context with the ``action`` taken: ``skipped`` if it was
-    finished, ``no_match_list``, ``empty`` if it has no usable match, else ``written``. The
-    reports are ``unreadable_files``, ``seasons_without_matches`` and ``rejected_matches``.
+    finished, ``no_match_list``, ``empty`` if it has no usable match, else ``written``. These
+    rows are stored as the report ``extracted_contexts`` and their sums as ``extracted_totals``,
+    beside ``unreadable_files``, ``seasons_without_matches`` and ``rejected_matches``.
     """
     spark = files.sparkSession
 
@@ -104,25 +116,31 @@ def extract_from_documents(
         .join(seasons.where(~F.col("finished")), "path")
         .select(*extraction.MATCH_COLUMNS, "item_no")
     )
-    event_files = load(documents.EVENTS, _files_of(listings, files))
-    tables, team_actions = build_feature_tables(documents.records(event_files), listings)
+    numbered = files.withColumn("match_id", documents.match_id_of_event_file(F.col("path")))
+    event_files = load(documents.EVENTS, events_of(listings, numbered))
+    events = documents.records(event_files)
+    event_counts = events.groupBy("match_id").agg(F.count("*").alias("event_rows"))
 
-    parsed = (catalogue, match_lists, event_files)
+    parsed = (catalogue, match_lists, event_files.join(listings, "match_id", "left_semi"))
     reports = {
         "unreadable_files": union_sources(map(documents.unreadable_files, parsed)),
         "seasons_without_matches": seasons.where(~F.col("finished") & ~F.col("has_list")).select(
             "source_context", "path"
         ),
-        "rejected_matches": extraction.rejected_matches(team_actions, listings).where(
+        "rejected_matches": extraction.rejected_matches(event_counts, listings).where(
             F.col("reason") != "unlisted_match"
         ),
     }
-    run_concurrently(
-        spark,
-        lambda: feature_files.write_feature_files(tables, features_folder),
-        *(partial(write_report, rows, reports_folder, name) for name, rows in reports.items()),
+    return _extract(events, seasons, listings, reports, features_folder, reports_folder)
+
+
+def extracted_totals(contexts: DataFrame) -> DataFrame:
+    """The one-row sum of an extraction's result."""
+    counts = ("match_rows", "rejected_rows", "player_rows")
+    return contexts.agg(
+        F.count_if(F.col("action") == "written").alias("written_contexts"),
+        *(F.zeroifnull(F.sum(name)).alias(name) for name in counts),
     )
-    return _actions_taken(seasons, listings, tables)
 
 
 def audit_landed_files(files: DataFrame, reports_folder: str) -> DataFrame:
@@ -144,20 +162,32 @@ def _seasons(
         F.bool_or(F.col("file_status") != documents.UNREADABLE).alias("has_list")
     )
     return (
-        feature_files.with_finished_flag(contexts, features_folder)
-        .withColumn("finished", F.col("finished") & F.lit(not force))
+        feature_files.with_finished_flag(contexts, features_folder, force)
         .join(readable, "path", "left")
         .fillna({"has_list": False})
     )
 
 
-def _files_of(listings: DataFrame, files: DataFrame) -> DataFrame:
-    """Skip the event files that no listing needs, unless that would shuffle their bodies."""
-    wanted = listings.select("match_id")
-    if not fits_broadcast(wanted):
-        return files
-    is_wanted = documents.match_id_of_event_file(F.col("path")) == F.col("match_id")
-    return files.join(F.broadcast(wanted), is_wanted, "left_semi")
+def _extract(
+    events: DataFrame,
+    seasons: DataFrame,
+    pending: DataFrame,
+    reports: Mapping[str, DataFrame],
+    features_folder: str,
+    reports_folder: str,
+) -> DataFrame:
+    """Write the pending matches' feature files and the reports, and return the actions taken."""
+    tables = build_feature_tables(events, pending)
+    reports = {**reports, "names_with_line_breaks": feature_files.names_with_line_breaks(tables)}
+    run_concurrently(
+        events.sparkSession,
+        lambda: feature_files.write_feature_files(tables, features_folder),
+        *(partial(write_report, rows, reports_folder, name) for name, rows in reports.items()),
+    )
+    actions = _actions_taken(seasons, pending, tables)
+    contexts = write_and_read(actions, f"{reports_folder}/extracted_contexts")
+    write_and_read(extracted_totals(contexts), f"{reports_folder}/extracted_totals")
+    return contexts
 
 
 def _actions_taken(

@@ -3,10 +3,11 @@
 import pytest
 
 from matchcast.cli import main
+from matchcast.models.registry import ModelRegistry
 from matchcast.queries import extraction_sql, landing_sql, scoring_sql, usage_sql
 from matchcast.streaming.clicks import ClickTracker
 from matchcast.streaming.features import LateEventUpsert
-from tests.support import assert_same_rows, run_sql
+from tests.support import TINY_GRID, assert_same_rows, boosting_settings, file_states, run_sql
 
 
 def run(spark, line):
@@ -33,6 +34,22 @@ def test_a_loose_data_folder_is_audited_and_finished_in_place(spark, tiny_tables
     assert {path.name for path in data.glob("features/team_sog/context=*")} == expected != set()
 
 
+def test_a_run_from_a_data_folder_extracts_once_and_keeps_its_models(spark, tiny_tables, tmp_path):
+    data, work = tmp_path / "data", tmp_path / "work"
+    assert run(spark, f"unpack --data {tiny_tables}/landed_files.parquet --output {data}") == 0
+
+    def extracted_matches():
+        with boosting_settings(TINY_GRID):
+            assert run(spark, f"run --data {data} --output {work} --models total_goals") == 0
+        return spark.read.parquet(f"{work}/reports/extracted_totals").first().match_rows
+
+    assert extracted_matches() > 0
+    before = file_states(data)
+    assert extracted_matches() == 0 and file_states(data) == before
+    runs = [ModelRegistry(spark, f"{work}/models").load("total_goals", v).run for v in (1, 2)]
+    assert runs[0]["train_rows"] == runs[1]["train_rows"] > 0
+
+
 def test_a_table_of_terms_can_be_deployed(spark, tiny_tables, tmp_path):
     inputs = f"--tables {tiny_tables} --deployed {tiny_tables}/model_terms.parquet"
     assert run(spark, f"score-feed {inputs} --output {tmp_path}") == 0

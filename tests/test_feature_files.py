@@ -13,7 +13,7 @@ from matchcast.functions.text import csv_cells, parse_date, parse_id, parse_numb
 from matchcast.operators import extraction
 from matchcast.operators.frames import local_table
 from matchcast.operators.profiling import ingest_summary
-from matchcast.plans.extraction import extract_feature_files, extract_from_documents
+from matchcast.plans.extraction import events_of, extract_feature_files, extract_from_documents
 from matchcast.schemas import FEATURE_COLUMNS, GRANULARITIES
 from matchcast.sources import feature_files
 from matchcast.sources.feature_files import load_feature_tables, parse_landed_features
@@ -29,7 +29,7 @@ from tests.samples import (
     match,
     match_data,
 )
-from tests.support import file_states, rows_of
+from tests.support import file_states, physical_plan, rows_of
 
 MIXED_LAYOUTS = {
     "new_team_sog.csv": "match_id,total_goals,source_context\n1,2,given\n\n2,n/a,\n",
@@ -85,6 +85,17 @@ def test_files_of_a_folder_are_combined_by_header(spark, tmp_path):
     assert rows_of(tables["team_sog"].select(*MIXED_COLUMNS)) == MIXED_RECORDS
 
 
+def test_names_that_spark_would_hide_are_read(spark, tmp_path):
+    contexts = [".dotted", "10:00 a+b%", "_old", "_x=1"]
+    files = {f"{context}_team_sog.csv": "match_id\r\n\r\n1\r\n2\n" for context in contexts}
+    table = load_feature_tables(spark, deliver(tmp_path, files), require_all=False)["team_sog"]
+    assert rows_of(table.select("path", "source_context", "line_no", "match_id")) == [
+        (
+            f"{context}_team_sog.csv", context, number, number
+        ) for context in contexts for number in (1, 2)
+    ]
+
+
 def test_packed_files_are_combined_by_header(spark):
     files = landed(spark, {f"features/{name}": text for name, text in MIXED_LAYOUTS.items()})
     records = parse_landed_features(files, MIXED_COLUMNS[1:])
@@ -146,9 +157,30 @@ def test_a_restart_redoes_only_unfinished_contexts_and_force_doubles_nothing(
     before = file_states(tmp_path / "features")
     assert extract() == [(2,), (99,)]
     assert file_states(tmp_path / "features") == before
+    rejected = spark.read.parquet(f"{tmp_path}/reports/rejected_matches")
+    assert rows_of(rejected) == [(3, "no_events", 0)]
     assert extract(force=True) == [(1,), (2,)]
 
 
+def test_events_of_finished_matches_are_dropped_before_they_are_counted(spark, two_seasons):
+    events, matches, _ = two_seasons
+    plan = physical_plan(extraction.count_team_actions(events_of(matches.limit(1), events)))
+    assert plan.rindex("HashAggregate") < plan.index("BroadcastHashJoin")
+
+
+def test_extraction_reports_its_counts_and_the_names_that_it_altered(spark, tmp_path):
+    inputs = match_data(spark, ONE_MATCH, [match(1, away="B\r\nB"), match(2)])
+    extract_feature_files(*inputs, f"{tmp_path}/features", str(tmp_path))
+    expected = {
+        "extracted_contexts": [(CUP, "written", 1, 1, 4)],
+        "extracted_totals": [(1, 1, 1, 4)],
+        "names_with_line_breaks": [(1, "away_team", "B\r\nB", "team_outcome")],
+    }
+    assert {
+        name: rows_of(spark.read.parquet(f"{tmp_path}/{name}")) for name in expected
+    } == expected
+
+
 def test_a_large_context_is_written_in_parts_with_stable_row_ids(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(feature_files, "ROWS_PER_FILE", 50)
     context = F.when(F.col("id") < 390, "hot").otherwise("long" * 100).alias("source_context")
@@ -172,7 +204,11 @@ def test_extracting_nothing_gives_a_total_of_zeros(spark, tmp_path):
     assert rows_of(ingest_summary(tables)) == [("ALL", 0, 0, 0, 0, 0, 0)]
 
 
-def test_extraction_from_documents_finishes_and_a_second_run_changes_nothing(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_extraction_from_documents_finishes_and_a_second_run_changes_nothing(
+    spark, tmp_path, configure, broadcast_limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     more = [{**catalogue_document()[0], "season_id": number} for number in (2, 3, None)]
     files = landed(
         spark,
@@ -186,6 +222,7 @@ def test_extraction_from_documents_finishes_and_a_second_run_changes_nothing(spa
             "source/events/2.json": goal_document(),
             "source/events/3.json": goal_document(player_id=None),
             "source/events/4.json": "[{",
+            "source/events/99.json": "[{",
         },
     )
 
