@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,19 +11,22 @@ from matchcast.functions import markets
 from matchcast.functions.numeric import four_places
 from matchcast.functions.text import is_integer_text, parse_integer
 from matchcast.models import specs
-from matchcast.models.base import Model, output_column, output_columns
+from matchcast.models.base import Model, output_column, output_columns, output_names
 from matchcast.models.linear import LinearModel
+from matchcast.operators.extraction import side_differences
 from matchcast.operators.feature_store import STORE_KEY
-from matchcast.operators.feed import OK, is_ok
+from matchcast.operators.feed import OK, is_ok, snapshot_features
 from matchcast.operators.frames import by_value, with_costly_columns
 from matchcast.operators.joins import lookup
 from matchcast.operators.scoring import (
     MARKET_MODELS,
     MODEL_UNAVAILABLE,
+    SERVED_MODELS,
     live_features,
     served_markets,
     with_outputs,
 )
+from matchcast.schemas import HALFTIME_DIFFERENCES
 
 STORED = "stored"
 LIVE = "live"
@@ -78,6 +81,34 @@ def answer_requests(
     return stored.unionByName(answer_live_requests(requests, models, version))
 
 
+def answer_snapshots(
+    snapshots: DataFrame,
+    models: Mapping[str, Model],
+    version: str = specs.RELEASE_VERSION,
+    asked: Sequence[str] = tuple(MARKET_MODELS),
+) -> DataFrame:
+    """Answer each feed snapshot for each asked market, so a missing model stops only its own.
+
+    A payload is parsed and scored once for all its markets. Works on streams too.
+    """
+    needed = {spec.name for market in asked for spec in MARKET_MODELS[market]}
+    deployed = {name: model for name, model in models.items() if name in needed}
+    features = side_differences(snapshot_features(snapshots), HALFTIME_DIFFERENCES)
+    status = F.coalesce(F.when(is_ok(), _unserved(models)), "status")
+    own_outputs = {
+        name: F.when(is_wanted, F.col(name))
+        for spec, is_wanted in _wanted_models().items()
+        for name in output_names(spec)
+    }
+    per_market = (
+        with_outputs(features, deployed, dict.fromkeys(SERVED_MODELS, is_ok()))
+        .withColumn("market", F.explode(F.lit(list(dict.fromkeys(asked)))))
+        .withColumn("status", status)
+        .withColumns(own_outputs)
+    )
+    return _market_columns(per_market, ("snapshot_id", "fi", "market"), version)
+
+
 def live_feature_matrix(requests: DataFrame, models: Mapping[str, LinearModel]) -> DataFrame:
     """The input vector of each live request for each deployed model that its market needs."""
     rows = _live_rows(requests)
@@ -104,13 +135,21 @@ def _unserved(models: Mapping[str, Model]) -> Column:
     return F.when(F.col("market").isin(served_markets(models)), None).otherwise(MODEL_UNAVAILABLE)
 
 
-def _respond(rows: DataFrame, models: Mapping[str, Model], version: str) -> DataFrame:
-    """Score the ok rows with their market's models and fill that market's columns."""
-    wanted = {
+def _wanted_models() -> dict[specs.ModelSpec, Column]:
+    """For each model, whether a row is to be answered with it."""
+    return {
         spec: is_ok() & (F.col("market") == market)
         for market, needed in MARKET_MODELS.items()
         for spec in needed
     }
+
+
+def _respond(rows: DataFrame, models: Mapping[str, Model], version: str) -> DataFrame:
+    return _market_columns(with_outputs(rows, models, _wanted_models()), _REQUEST_COLUMNS, version)
+
+
+def _market_columns(scored: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """The responses to rows that have the outputs of their own market's models and no others."""
     goals, corners = output_column(specs.TOTAL_GOALS), output_column(specs.CORNERS)
     reds = output_column(specs.RED_CARDS)
     yellows = F.when(reds.isNotNull(), output_column(specs.YELLOW_CARDS))
@@ -131,5 +170,4 @@ def _respond(rows: DataFrame, models: Mapping[str, Model], version: str) -> Data
         "confidence_score": confidence,
         "model_version": F.when(is_ok(), version),
     }
-    scored = with_costly_columns(with_outputs(rows, models, wanted), **overs)
-    return scored.select(*_REQUEST_COLUMNS, "status", *markets.named(response))
+    return with_costly_columns(scored, **overs).select(*keys, "status", *markets.named(response))

@@ -26,6 +26,7 @@ MARKET_MODELS = {
     "corners": (specs.CORNERS,),
     "cards": (specs.YELLOW_CARDS, specs.RED_CARDS),
 }
+SERVED_MODELS = tuple(spec for needed in MARKET_MODELS.values() for spec in needed)
 
 FEED_PREDICTIONS = (
     "home_win_probability",
@@ -106,7 +107,7 @@ def score_snapshots(snapshots: DataFrame, models: Mapping[str, Model]) -> DataFr
         rows = rows.withColumn(
             "status", F.when(is_ok(), MODEL_UNAVAILABLE).otherwise(F.col("status"))
         )
-    wanted = {spec: is_ok() for needed in MARKET_MODELS.values() for spec in needed}
+    wanted = dict.fromkeys(SERVED_MODELS, is_ok())
     published = {
         **markets.outcome_market(output_columns(specs.MATCH_OUTCOME)),
         **markets.goals_market(output_column(specs.TOTAL_GOALS)),

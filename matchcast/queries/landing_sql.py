@@ -245,3 +245,23 @@ JOIN (
 WHERE home_score IS NOT NULL AND away_score IS NOT NULL
 GROUP BY ALL
 """
+
+MATCH_INGEST_STATES = f"""
+SELECT match_id,
+       CASE WHEN listed IS NULL THEN 'unlisted_match' WHEN catalogued IS NULL THEN 'unknown_season'
+            WHEN NOT scored THEN 'missing_score' WHEN events IS NULL THEN 'no_events'
+            ELSE 'ingested' END AS status,
+       coalesce(events, 0) AS event_rows, features.* EXCLUDE (match_id)
+FROM (
+    SELECT match_id, competition_id, season_id, true AS listed,
+           home_score IS NOT NULL AND away_score IS NOT NULL AS scored
+    FROM ({MATCH_RECORDS})
+    QUALIFY row_number() OVER (PARTITION BY match_id ORDER BY path, item_no) = 1
+)
+LEFT JOIN (
+    SELECT DISTINCT competition_id, season_id, true AS catalogued FROM ({_CATALOGUE})
+) USING (competition_id, season_id)
+FULL JOIN (SELECT match_id, count(*) AS events FROM ({EVENT_RECORDS}) GROUP BY 1) USING (match_id)
+LEFT JOIN ({INGESTED_FEATURES}) AS features USING (match_id)
+WHERE match_id IS NOT NULL
+"""

@@ -7,26 +7,33 @@ from pyspark.sql import functions as F
 
 from matchcast.operators.extraction import describe_matches
 from matchcast.operators.frames import spread
+from matchcast.operators.scoring import SERVED_MODELS
+from matchcast.plans.release import load_release
 from matchcast.queries.scoring import deployed_models, raw_feature_store
+from matchcast.queries.training import release_from_archives
 from matchcast.schemas import PLAYER_SOG, TEAM_OUTCOME, TEAM_SOG
 from matchcast.sources.tables import read_table, stream_table
 from matchcast.sources.workspace import new_output_folder
 from matchcast.streaming.clicks import ClickTracker
-from matchcast.streaming.features import FeatureIngest, LateEventUpsert, describe_landed_matches
+from matchcast.streaming.features import INGESTED, LateEventUpsert, SourceIngest
 from matchcast.streaming.predictions import (
     ActiveFixtures,
+    FeedMarkets,
     FeedPredictions,
     LatestPredictions,
     RequestResponses,
 )
 
 
+def _snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
+    backlog = read_table(spark, sf_dir, "feed_snapshots")
+    return spread(stream_table(spark, sf_dir, "feed_snapshots"), as_large_as=backlog)
+
+
 def _follow_feed(
     spark: SparkSession, sf_dir: str, job: FeedPredictions | LatestPredictions | ActiveFixtures
 ) -> DataFrame:
-    backlog = read_table(spark, sf_dir, "feed_snapshots")
-    snapshots = spread(stream_table(spark, sf_dir, "feed_snapshots"), as_large_as=backlog)
-    job.start(snapshots, deployed_models(spark, sf_dir)).awaitTermination()
+    job.start(_snapshots(spark, sf_dir), deployed_models(spark, sf_dir)).awaitTermination()
     return job.read().drop("model_version")
 
 
@@ -55,16 +62,30 @@ def stream_request_scoring(spark: SparkSession, sf_dir: str) -> DataFrame:
     return job.read().drop("generated_at")
 
 
-def stream_feature_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Build the three feature tables from event files as they land, and show them side by side."""
-    job = FeatureIngest(spark, new_output_folder(spark, "ingest"))
-    described = describe_landed_matches(read_table(spark, sf_dir, "landed_files"))
-    job.start(stream_table(spark, sf_dir, "landed_files"), described).awaitTermination()
+def serve_feed_markets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Answer the feed market by market from a fresh release, fitted with one setting per model."""
+    untuned = (spec.without_tuning() for spec in SERVED_MODELS)
+    run, release_folder = release_from_archives(spark, sf_dir, untuned)
+    deployed, job = load_release(spark, release_folder), FeedMarkets(spark, f"{run.folder}/markets")
+    job.start(_snapshots(spark, sf_dir), deployed.models, deployed.version).awaitTermination()
+    return job.read().drop("generated_at")
+
+
+def stream_source_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Take in source files as they land; show each match's features, or what it is waiting for."""
+    job = SourceIngest(spark, new_output_folder(spark, "ingest"))
+    job.start(stream_table(spark, sf_dir, "landed_files")).awaitTermination()
 
     totals = job.read(TEAM_OUTCOME).select("match_id", "total_corners", "total_yellow_cards")
     players = job.read(PLAYER_SOG).groupBy("match_id").agg(F.count("*").alias("player_rows"))
     side_by_side = job.read(TEAM_SOG).join(totals, "match_id").join(players, "match_id", "left")
-    return side_by_side.fillna({"player_rows": 0})
+    return job.matches().join(side_by_side.fillna({"player_rows": 0}), "match_id", "left")
+
+
+def stream_feature_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Build the three feature tables from event files as they land, and show them side by side."""
+    matches = stream_source_ingest(spark, sf_dir)
+    return matches.where(F.col("status") == INGESTED).drop("status", "event_rows")
 
 
 def stream_late_event_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,55 +7,146 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchcast.operators import extraction
-from matchcast.operators.frames import first_per_key
-from matchcast.plans.extraction import build_feature_tables, catalogue_entries
-from matchcast.schemas import TEAM_OUTCOME
-from matchcast.sources import documents
+from matchcast.operators.frames import first_per_key, last_per_key, union_sources
+from matchcast.plans.extraction import catalogue_entries
+from matchcast.schemas import GRANULARITIES, PLAYER_SOG, TEAM_OUTCOME, TEAM_SOG
+from matchcast.session import map_concurrently, run_concurrently
+from matchcast.sources import documents, landing
 from matchcast.sources.workspace import materialize
-from matchcast.streaming.sinks import BatchTables
-
-_LANDING_ORDER = ["path", "item_no"]
+from matchcast.streaming.sinks import BatchTables, replacing
 
+INGESTED = "ingested"
 
-def describe_landed_matches(files: DataFrame) -> DataFrame:
-    """The matches of a data folder's lists with their context; a first entry beats a later one."""
-    catalogue = catalogue_entries(documents.parse_documents(files, documents.COMPETITIONS))
-    listings = documents.records(documents.parse_documents(files, documents.MATCHES))
-    return extraction.describe_matches(
-        first_per_key(listings.dropna(subset="match_id"), ["match_id"], _LANDING_ORDER),
-        first_per_key(catalogue, extraction.SEASON_KEY, _LANDING_ORDER),
-    )
+_LANDING_ORDER = ["path", "item_no"]
+# What the files say about each match, kept by file so that a rewritten one can be taken back.
+_EVIDENCE = ("listings", "team_actions", "player_actions")
 
 
-class FeatureIngest:
-    """Adds each newly landed event file, one whole match, to all three feature tables or none.
+class SourceIngest:
+    """Keeps the three feature tables current as catalogue, match and event files land.
 
-    Besides those, ``read`` serves the reports ``unreadable_files`` and ``rejected_matches``.
+    Files may land in any order, at any age, and again under the same path. A match waits until its
+    listing, season and events are all there, and is then in all three tables. Of several listings
+    or catalogue entries the first by path and place counts, so a later file may revise a match or
+    withdraw it. A batch rebuilds only the matches that its files touch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._tables = BatchTables(spark, folder)
-
-    def start(
-        self, event_files: DataFrame, described: DataFrame, interval: str | None = None
-    ) -> StreamingQuery:
-        """Take a stream of ``path`` and ``body``, and the described matches, read just once."""
-        known = materialize(described)
-
-        def extract(files: DataFrame) -> dict[str, DataFrame]:
-            parsed = materialize(documents.parse_documents(files, documents.EVENTS))
-            tables, team_actions = build_feature_tables(documents.records(parsed), known)
-            landed = known.join(parsed.select("match_id").distinct(), "match_id", "left_semi")
-            return {
-                **tables,
-                "unreadable_files": documents.unreadable_files(parsed),
-                "rejected_matches": extraction.rejected_matches(team_actions, landed),
-            }
-
-        return self._tables.start(event_files, extract, interval=interval)
-
-    def read(self, table: str) -> DataFrame:
-        return self._tables.read(table)
+        by_match = dict.fromkeys((*_EVIDENCE, "matches", *GRANULARITIES), "match_id")
+        self._spark = spark
+        self._tables = BatchTables(spark, folder, {"files": "path", **by_match}, ["catalogue"])
+
+    def start(self, files: DataFrame, interval: str | None = None) -> StreamingQuery:
+        """Take a stream of ``path``, ``body`` and ``landed_at``, such as a packed data folder."""
+        return self._tables.start(files, self._ingest, interval=interval)
+
+    def follow_folder(self, folder: str, interval: str | None = None) -> StreamingQuery:
+        """Take the files of a loose data folder.
+
+        Spark's file source never looks at a path twice, so each batch lists the folder instead.
+        """
+
+        def poll(_: DataFrame) -> dict[str, DataFrame]:
+            listed = landing.list_files(self._spark, folder, documents.SOURCE_FOLDER)
+            changed = listed.where(documents.is_document(F.col("path")))
+            if self._tables.has("files"):
+                changed = changed.join(self._tables.read("files"), ["path", "landed_at"], "anti")
+            return self._ingest(landing.read_listed(materialize(changed), folder))
+
+        ticks = self._spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        return self._tables.start(ticks, poll, interval=interval)
+
+    def read(self, granularity: str) -> DataFrame:
+        return self._tables.read(granularity)
+
+    def matches(self) -> DataFrame:
+        """Every known match with its ``event_rows`` and ``status``: ingested, or why it waits."""
+        return self._tables.read("matches")
+
+    def unreadable_files(self) -> DataFrame:
+        return documents.unreadable_files(self._tables.read("files"))
+
+    def _ingest(self, landed: DataFrame) -> dict[str, DataFrame]:
+        versions, paths = landed.agg(F.count("path"), F.count_distinct("path")).first()
+        if not paths and self._tables.has("files"):
+            return {}
+        if versions > paths:
+            landed = last_per_key(landed, ["path"], ["landed_at", "body"])
+
+        def parse(kind: documents.DocumentKind) -> DataFrame:
+            return materialize(documents.parse_documents(landed, kind, keep=["landed_at"]))
+
+        parsed = map_concurrently(self._spark, parse, documents.DOCUMENT_KINDS)
+        files = materialize(
+            union_sources(parsed.values())
+            .groupBy("path", "landed_at", "file_status")
+            .agg(F.collect_set("match_id").alias("match_ids"))
+        )
+        catalogue = catalogue_entries(parsed[documents.COMPETITIONS].drop("landed_at"))
+        catalogue = self._revised("catalogue", catalogue, files)
+        touched = self._touched_matches(files, catalogue)
+
+        events = documents.records(parsed[documents.EVENTS])
+        arrived = {
+            "listings": documents.records(parsed[documents.MATCHES]).dropna(subset="match_id"),
+            "team_actions": extraction.count_team_actions(events, "path"),
+            "player_actions": extraction.count_player_actions(events, "path"),
+        }
+        evidence = map_concurrently(
+            self._spark, lambda name: self._revised(name, arrived[name], files, touched), arrived
+        )
+        by_match = {**evidence, **_match_tables(catalogue, **evidence)}
+        changes = {name: replacing(touched, rows) for name, rows in by_match.items()}
+        return {"files": files, "catalogue": catalogue, **changes}
+
+    def _revised(
+        self, name: str, arrived: DataFrame, files: DataFrame, matches: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of the landed files, and the stored rows that came from other files."""
+        if self._tables.has(name):
+            others = self._tables.read(name, matches).join(files, "path", "left_anti")
+            arrived = arrived.unionByName(others)
+        return materialize(arrived)
+
+    def _touched_matches(self, files: DataFrame, catalogue: DataFrame) -> DataFrame:
+        """The matches that the files name or used to name, and those whose season has changed."""
+        named = F.explode("match_ids").alias("match_id")
+        touched = [files.select(named)]
+        if self._tables.has("files"):
+            touched.append(self._tables.read("files", files.select("path")).select(named))
+            before, after = _seasons(self._tables.read("catalogue")), _seasons(catalogue)
+            changed = before.subtract(after).union(after.subtract(before))
+            if not changed.isEmpty():
+                listings = self._tables.read("listings").join(
+                    changed, extraction.SEASON_KEY, "semi"
+                )
+                touched.append(listings.select("match_id"))
+        return materialize(union_sources(touched).distinct())
+
+
+def _seasons(catalogue: DataFrame) -> DataFrame:
+    return first_per_key(catalogue, extraction.SEASON_KEY, _LANDING_ORDER).drop(*_LANDING_ORDER)
+
+
+def _match_tables(
+    catalogue: DataFrame, listings: DataFrame, team_actions: DataFrame, player_actions: DataFrame
+) -> dict[str, DataFrame]:
+    """The status and the feature rows of some matches, from all that is known about them."""
+    listed = first_per_key(listings, ["match_id"], _LANDING_ORDER)
+    described = materialize(extraction.describe_matches(listed, _seasons(catalogue)))
+    match_actions, players = run_concurrently(
+        described.sparkSession,
+        lambda: materialize(extraction.count_match_actions(team_actions, described)),
+        lambda: materialize(extraction.player_sog_rows(player_actions, described)),
+    )
+    return {
+        "matches": extraction.match_verdicts(team_actions, described).select(
+            "match_id", F.coalesce("reason", F.lit(INGESTED)).alias("status"), "event_rows"
+        ),
+        TEAM_OUTCOME: extraction.team_outcome_rows(match_actions),
+        TEAM_SOG: extraction.team_sog_rows(match_actions),
+        PLAYER_SOG: players,
+    }
 
 
 class LateEventUpsert:
@@ -66,20 +157,21 @@ class LateEventUpsert:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        keys = {"team_actions": ["match_id", "team"], TEAM_OUTCOME: ["match_id"]}
-        self._tables = BatchTables(spark, folder, keys)
+        names = "team_actions", TEAM_OUTCOME, "rejected_matches"
+        self._tables = BatchTables(spark, folder, dict.fromkeys(names, "match_id"))
 
     def start(
         self, events: DataFrame, described: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         def update(batch: DataFrame) -> dict[str, DataFrame]:
             totals = self._running_totals(materialize(extraction.count_team_actions(batch)))
-            touched = described.join(totals.select("match_id"), "match_id", "left_semi")
+            touched = totals.select("match_id").distinct()
+            known = described.join(touched, "match_id", "left_semi")
             match_actions = extraction.count_match_actions(totals, described)
             return {
                 "team_actions": totals,
-                TEAM_OUTCOME: extraction.team_outcome_rows(match_actions),
-                "rejected_matches": extraction.rejected_matches(totals, touched),
+                TEAM_OUTCOME: replacing(touched, extraction.team_outcome_rows(match_actions)),
+                "rejected_matches": replacing(touched, extraction.rejected_matches(totals, known)),
             }
 
         return self._tables.start(events, update, interval=interval)
@@ -88,13 +180,13 @@ class LateEventUpsert:
         return self._tables.read(TEAM_OUTCOME)
 
     def rejections(self) -> DataFrame:
-        """A row for each batch that brought events of an unusable match, with all so far."""
+        """One row for each unusable match that has events, with the reason and their number."""
         return self._tables.read("rejected_matches")
 
     def _running_totals(self, arrived: DataFrame) -> DataFrame:
         if not self._tables.has("team_actions"):
             return arrived
-        earlier = self._tables.read("team_actions", matching=arrived.select("match_id"))
         key = ["match_id", "team"]
         sums = (F.sum(name).alias(name) for name in arrived.columns if name not in key)
-        return materialize(arrived.unionByName(earlier).groupBy(*key).agg(*sums))
+        counts = self._tables.with_stored("team_actions", arrived)
+        return materialize(counts.groupBy(key).agg(*sums))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,8 +13,8 @@ from matchcast.models.base import Model
 from matchcast.models.specs import RELEASE_VERSION
 from matchcast.operators.feed import is_ok
 from matchcast.operators.frames import last_per_key
-from matchcast.operators.requests import answer_requests
-from matchcast.operators.scoring import FEED_PREDICTIONS, score_snapshots, stamped
+from matchcast.operators.requests import answer_requests, answer_snapshots
+from matchcast.operators.scoring import FEED_PREDICTIONS, MARKET_MODELS, score_snapshots, stamped
 from matchcast.sources.workspace import materialize
 from matchcast.streaming.sinks import BatchTables, append_to_log, read_log
 
@@ -46,15 +46,36 @@ class FeedPredictions:
         return read_log(self._spark, self._folder)
 
 
+class FeedMarkets:
+    """Appends one response per snapshot and market, so a missing model stops only its market."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+
+    def start(
+        self,
+        snapshots: DataFrame,
+        models: Mapping[str, Model],
+        version: str = RELEASE_VERSION,
+        interval: str | None = None,
+        markets: Sequence[str] = tuple(MARKET_MODELS),
+    ) -> StreamingQuery:
+        responses = stamped(answer_snapshots(snapshots, models, version, markets))
+        return append_to_log(responses, self._folder, interval)
+
+    def read(self) -> DataFrame:
+        return read_log(self._spark, self._folder)
+
+
 class LatestPredictions:
     """Keeps each fixture's newest accepted prediction: what a polling client sees.
 
     An older snapshot never replaces a newer one, however late it comes. Fixtures never expire,
-    so the state grows by a row for each; ``ActiveFixtures`` is the bounded alternative.
+    so the table grows by a row for each; ``ActiveFixtures`` is the bounded alternative.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._tables = BatchTables(spark, folder, keys={"latest": ["fi"]})
+        self._tables = BatchTables(spark, folder, keys={"latest": "fi"})
 
     def start(
         self,
@@ -65,8 +86,15 @@ class LatestPredictions:
     ) -> StreamingQuery:
         accepted = score_snapshots(snapshots, models).where(is_ok())
         rows = accepted.select("fi", "snapshot_id", "ts", *_versioned_predictions(version))
-        newest = last_per_key(rows, ["fi"], ["ts", "snapshot_id"])
-        return self._tables.start(newest, lambda changed: {"latest": changed}, "update", interval)
+
+        def newest(polls: DataFrame) -> DataFrame:
+            return last_per_key(polls, ["fi"], ["ts", "snapshot_id"])
+
+        def update(batch: DataFrame) -> dict[str, DataFrame]:
+            rivals = self._tables.with_stored("latest", materialize(newest(batch)))
+            return {"latest": newest(rivals)}
+
+        return self._tables.start(rows, update, interval=interval)
 
     def read(self) -> DataFrame:
         return self._tables.read("latest")
@@ -77,7 +105,7 @@ class ActiveFixtures:
 
     Any poll keeps a fixture active, even a refused one, so its half-time prediction stays up
     through the second half. A fixture is retired once the newest poll of the whole feed is more
-    than ``idle_after`` ahead of its own, and polls that come later than that are dropped.
+    than ``idle_after`` ahead of its own. Until then each of its polls counts, however late.
     """
 
     def __init__(self, spark: SparkSession, folder: str, idle_after: timedelta = IDLE_AFTER):
@@ -91,18 +119,11 @@ class ActiveFixtures:
         version: str = RELEASE_VERSION,
         interval: str | None = None,
     ) -> StreamingQuery:
-        idle = f"{self._idle_after.total_seconds():.0f} seconds"
         dated = F.struct("ts", "snapshot_id", *_versioned_predictions(version))
-        prediction = F.when(is_ok(), dated)
-        # An aggregate reduces a hot fixture before the shuffle, and the watermark evicts it.
-        recent = (
-            score_snapshots(snapshots, models)
-            .withWatermark("ts", idle)
-            .groupBy("fi", F.window("ts", idle))
-            .agg(F.max("ts").alias("last_polled_at"), F.max(prediction).alias("prediction"))
-            .drop("window")
+        polls = score_snapshots(snapshots, models).select(
+            "fi", F.col("ts").alias("last_polled_at"), F.when(is_ok(), dated).alias("prediction")
         )
-        return self._tables.start(recent, self._retire_idle, "update", interval)
+        return self._tables.start(polls, self._retire_idle, interval=interval)
 
     def read(self) -> DataFrame:
         """The active fixtures. One without an accepted snapshot yet has null predictions."""

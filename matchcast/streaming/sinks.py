@@ -6,17 +6,19 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from matchcast.operators.frames import last_per_key
-from matchcast.session import map_concurrently
+from matchcast.operators.frames import local_table, union_sources, with_missing_columns
+from matchcast.session import map_concurrently, shuffle_partitions
 from matchcast.sources import storage
 from matchcast.sources.workspace import scratch_scope
 
-# The number of batches of changes after which a keyed table is rewritten as one.
-COMPACT_AFTER = 50
+# The number of like-sized parts at which a bucket of a keyed table merges them.
+COMPACT_AFTER = 8
+
+_REMOVED = "is_removed"
 
 
 def _writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
@@ -34,6 +36,12 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/rows")
 
 
+def replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """A change to a keyed table that also removes those of the keys that have no rows any more."""
+    gone = keys.join(rows, keys.columns, "left_anti").withColumn(_REMOVED, F.lit(True))
+    return union_sources([with_missing_columns(rows, {_REMOVED: "boolean"}), gone])
+
+
 @dataclass(frozen=True)
 class BatchTables:
     """Tables that one stream changes together or not at all.
@@ -41,18 +49,19 @@ class BatchTables:
     A batch's rows go to ``<table>/batch=<id>``, and become visible when the batch is noted in
     ``committed.json``. A batch that is handled again overwrites its own folders, so it counts once.
 
-    * A table named in ``keys`` is upserted: a row replaces the earlier one of its key. Only the
-      changed rows are written, and now and then the whole table, to keep reading it cheap.
+    * A table with a column in ``keys`` is upserted: a batch's rows for a key replace all earlier
+      ones. Keys are hashed into as many buckets as the first batch has shuffle partitions. A batch
+      reads and writes only its own buckets, and a bucket merges only parts of like size, so a row
+      is rewritten a logarithmic number of times however long the stream runs.
     * A table named in ``snapshots`` is replaced as a whole.
     * Any other table is appended to.
 
-    Folders before a table's ``first_batch`` in ``committed.json`` are no longer read and may be
-    expired by a retention rule.
+    Folders that ``committed.json`` no longer covers may be expired by a retention rule.
     """
 
     spark: SparkSession
     folder: str
-    keys: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    keys: Mapping[str, str] = field(default_factory=dict)
     snapshots: Sequence[str] = ()
     compact_after: int = COMPACT_AFTER
 
@@ -81,56 +90,101 @@ class BatchTables:
 
     def commit(self, batch_id: int, changes: Mapping[str, DataFrame]) -> None:
         """Write one batch's rows for every table, and then make them all visible at once."""
-        before = self._committed()
-        first_batches = before["first_batch"]
-
-        def write(name: str) -> int:
-            rows, first_batch = changes[name], first_batches.get(name, batch_id)
-            if name in self.keys and batch_id - first_batch >= self.compact_after:
-                latest = rows.withColumn("batch", F.lit(batch_id))
-                rows = self._newest(name, self._versions(name, before).unionByName(latest))
-                first_batch = batch_id
-            rows.write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch_id}")
-            return batch_id if name in self.snapshots else first_batch
+        tables = self._committed()["tables"]
+
+        def write(name: str) -> dict[str, Any]:
+            if name in self.keys:
+                return self._upsert(name, tables.get(name), changes[name], batch_id)
+            changes[name].write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch_id}")
+            fresh = {"first_batch": batch_id}
+            return fresh if name in self.snapshots else tables.get(name, fresh)
 
         written = map_concurrently(self.spark, write, changes)
-        committed = {"batch": batch_id, "first_batch": first_batches | written}
+        committed = {"batch": batch_id, "tables": tables | written}
         storage.write_json(self.spark, f"{self.folder}/committed.json", committed)
 
     def has(self, name: str) -> bool:
-        return name in self._committed()["first_batch"]
+        return name in self._committed()["tables"]
 
     def read(self, name: str, matching: DataFrame | None = None) -> DataFrame:
-        """A table as of the last commit, or only its rows with certain values of a key column.
-
-        ``matching`` has that one column. Its range lets the scan skip most of a long history.
-        """
+        """A table as of the last commit, or a keyed table's rows for the keys in ``matching``."""
         committed = self._committed()
-        versions = self._versions(name, committed)
+        if name not in committed["tables"]:
+            raise FileNotFoundError(f"no batch of {name} has been committed in {self.folder}")
+        table = committed["tables"][name]
+        if name in self.snapshots:
+            return self.spark.read.parquet(f"{self.folder}/{name}/batch={table['first_batch']}")
+        if name not in self.keys:
+            batches = self.spark.read.parquet(f"{self.folder}/{name}")
+            return batches.where(F.col("batch") <= committed["batch"]).drop("batch")
+
+        parts = table["parts"]
+        if matching is not None:
+            touched = matching.select(self._bucket(name, table).cast("string")).distinct().collect()
+            parts = {bucket: parts.get(bucket, []) for (bucket,) in touched}
+        versions = self._scan(name, table, parts)
         if matching is not None:
-            (key,) = matching.columns
-            in_range = F.col(key).between(*matching.agg(F.min(key), F.max(key)).first())
-            versions = versions.where(in_range).join(matching, key, "left_semi")
-        if name in self.keys and committed["first_batch"][name] < committed["batch"]:
-            return self._newest(name, versions)
-        return versions.drop("batch")
+            versions = versions.join(matching, self.keys[name], "left_semi")[versions.columns]
+        return self._newest(name, versions).where(F.col(_REMOVED).isNull()).drop(_REMOVED)
+
+    def with_stored(self, name: str, arrived: DataFrame) -> DataFrame:
+        """Some rows together with those that a keyed table has for their keys."""
+        if not self.has(name):
+            return arrived
+        return arrived.unionByName(self.read(name, matching=arrived.select(self.keys[name])))
+
+    def _upsert(self, name: str, table: dict | None, rows: DataFrame, batch_id: int) -> dict:
+        """Write a keyed table's changes. ``parts`` has each bucket's batches and their levels."""
+        rows = with_missing_columns(rows, {_REMOVED: "boolean"})
+        table = table or {
+            "schema": rows.schema.toNullable().toDDL(),
+            "buckets": shuffle_partitions(self.spark),
+            "parts": {},
+        }
+        latest = {bucket: own[-self.compact_after :] for bucket, own in table["parts"].items()}
+        due = {
+            bucket: own
+            for bucket, own in latest.items()
+            if len(own) == self.compact_after and len({level for _, level in own}) == 1
+        }
+        if due:
+            versions = self._scan(name, table, due).unionByName(
+                rows.withColumn("batch", F.lit(batch_id))
+            )
+            rows = self._newest(name, versions)
+
+        target = f"{self.folder}/{name}/batch={batch_id}"
+        laid_out = rows.withColumn("bucket", self._bucket(name, table)).hint("rebalance", "bucket")
+        writer = laid_out.sortWithinPartitions("bucket", self.keys[name]).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(target, partitionBy="bucket")
+
+        parts = dict(table["parts"])
+        for child in storage.child_names(self.spark, target):
+            if (bucket := child.removeprefix("bucket=")) in due:
+                merged = [batch_id, due[bucket][0][1] + 1]
+                parts[bucket] = [*parts[bucket][: -self.compact_after], merged]
+            elif bucket != child:
+                parts[bucket] = [*parts.get(bucket, []), [batch_id, 0]]
+        return {**table, "parts": parts}
+
+    def _bucket(self, name: str, table: Mapping[str, Any]) -> Column:
+        return F.pmod(F.xxhash64(self.keys[name]), F.lit(table["buckets"]))
+
+    def _scan(self, name: str, table: Mapping[str, Any], parts: Mapping[str, list]) -> DataFrame:
+        """All versions of the rows in some parts, with their ``batch``."""
+        base, schema = f"{self.folder}/{name}", f"{table['schema']}, batch bigint"
+        paths = [f"{base}/batch={batch}/bucket={b}" for b, own in parts.items() for batch, _ in own]
+        if not paths:
+            return local_table(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", base)
+        return reader.parquet(*paths).drop("bucket")
 
     def _newest(self, name: str, versions: DataFrame) -> DataFrame:
-        return last_per_key(versions, self.keys[name], ["batch"]).drop("batch")
-
-    def _versions(self, name: str, committed: Mapping[str, Any]) -> DataFrame:
-        if name not in committed["first_batch"]:
-            raise FileNotFoundError(f"no batch of {name} has been committed in {self.folder}")
-        first, last = committed["first_batch"][name], committed["batch"]
-        table = f"{self.folder}/{name}"
-        # Name the live folders while they are few, to keep the superseded ones from being listed.
-        few = last - first <= self.compact_after
-        paths = [f"{table}/batch={batch}" for batch in range(first, last + 1)] if few else [table]
-        versions = self.spark.read.option("basePath", table).parquet(*paths)
-        return versions.where(F.col("batch").between(first, last))
+        age = F.rank().over(Window.partitionBy(self.keys[name]).orderBy(F.desc("batch")))
+        return versions.withColumn("batch", age).where("batch = 1").drop("batch")
 
     def _committed(self) -> dict[str, Any]:
         try:
             return storage.read_json(self.spark, f"{self.folder}/committed.json")
         except FileNotFoundError:
-            return {"batch": -1, "first_batch": {}}
+            return {"batch": -1, "tables": {}}

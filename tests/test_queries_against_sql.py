@@ -83,6 +83,7 @@ STATED_IN_SQL = {
     streams.stream_latest_prediction: streams_sql.LATEST_PREDICTIONS,
     streams.stream_active_fixtures: streams_sql.ACTIVE_FIXTURES,
     streams.stream_request_scoring: streams_sql.ALL_RESPONSES,
+    streams.stream_source_ingest: landing_sql.MATCH_INGEST_STATES,
     streams.stream_feature_ingest: landing_sql.INGESTED_FEATURES,
     streams.stream_late_event_upsert: extraction_sql.TEAM_OUTCOME_FEATURES,
     streams.stream_click_counts: usage_sql.CLICK_REPORT,

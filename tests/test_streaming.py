@@ -1,5 +1,7 @@
 """Streams give the batch result across batches, restarts and a batch that is handled twice."""
 
+import os
+import time
 from datetime import UTC, datetime, timedelta
 
 import pytest
@@ -8,15 +10,15 @@ from pyspark.sql import functions as F
 from matchcast.cli import main
 from matchcast.operators.extraction import describe_matches
 from matchcast.operators.frames import local_table
-from matchcast.queries import extraction_sql, scoring_sql, streams_sql, usage_sql
+from matchcast.queries import extraction_sql, landing_sql, scoring_sql, streams_sql, usage_sql
 from matchcast.queries.scoring import deployed_models, raw_feature_store
 from matchcast.schemas import GRANULARITIES, SNAPSHOT_SCHEMA
 from matchcast.sources import landing
 from matchcast.sources.tables import read_match_data, read_table, stream_table
 from matchcast.streaming import predictions
 from matchcast.streaming.clicks import ClickTracker
-from matchcast.streaming.features import FeatureIngest, LateEventUpsert
-from matchcast.streaming.sinks import BatchTables
+from matchcast.streaming.features import LateEventUpsert, SourceIngest
+from matchcast.streaming.sinks import BatchTables, replacing
 from tests.samples import catalogue_document, goal_document, landed, listing
 from tests.support import assert_same_rows, by_key, rows_of, run_sql
 
@@ -31,13 +33,18 @@ def forget_last_commit(folder):
 
 @pytest.fixture
 def replay(spark, tiny_tables, tmp_path):
-    """Land a table in shuffled halves, with a crash after the first and a restart for each."""
+    """Land a table in shuffled halves, with a crash after the first and a restart for each.
+
+    The second half is a backfill: its files are dated a month before those of the first.
+    """
 
     def land_and_run(name, start):
         rows = read_table(spark, tiny_tables, name)
         for half in (0, 1):
             part = rows.where(F.pmod(F.hash(*rows.columns), 2) == half)
             part.write.mode("append").parquet(f"{tmp_path}/inbox/{name}.parquet")
+            for file in tmp_path.glob("inbox/*/part-*"):
+                os.utime(file, 2 * (time.time() - half * 30 * 86_400,))
             started = start(stream_table(spark, f"{tmp_path}/inbox", name))
             for query in started if isinstance(started, list) else [started]:
                 query.awaitTermination()
@@ -83,36 +90,56 @@ def test_late_events(spark, tiny_tables, tmp_path, replay):
     replay("match_events", lambda events: job.start(events, described))
     assert_same_rows(job.read(), run_sql(extraction_sql.TEAM_OUTCOME_FEATURES, tiny_tables))
 
-    reported = job.rejections().groupBy("match_id", "reason").agg(F.max("event_rows"))
     with_events = f"FROM ({extraction_sql.REJECTED_MATCHES}) WHERE event_rows > 0"
-    assert_same_rows(reported.toDF(*job.rejections().columns), run_sql(with_events, tiny_tables))
+    assert_same_rows(job.rejections(), run_sql(with_events, tiny_tables))
+
+
+def test_source_files_may_land_in_any_order(spark, tiny_tables, tmp_path, replay):
+    job = SourceIngest(spark, f"{tmp_path}/out")
+    replay("landed_files", job.start)
+    expected = run_sql(landing_sql.MATCH_INGEST_STATES, tiny_tables)
+    assert_same_rows(job.matches(), expected.select(job.matches().columns))
+    features = run_sql(landing_sql.INGESTED_FEATURES, tiny_tables)
+    assert_same_rows(job.read("team_sog"), features.select(job.read("team_sog").columns))
 
 
-def test_event_files_are_ingested_once_as_they_land(spark, tmp_path):
+def test_matches_wait_for_their_documents_and_follow_rewritten_ones(spark, tmp_path):
     data, output = f"{tmp_path}/data", f"{tmp_path}/out"
-    landings = [
-        {
-            "source/competitions/all.json": catalogue_document(),
-            "source/matches/1/1.json": [listing(1), listing(1, 2), listing(2), listing(3)],
-            "source/events/1.json": goal_document(),
-            "source/events/3.json": "[{",
-        },
-        {"source/events/2.json": goal_document(), "source/events/9.json": goal_document()},
-    ]
-    for files in landings:
+    job = SourceIngest(spark, output)
+
+    def land(files, ingested, competition_type):
         forget_last_commit(tmp_path)
         landing.unpack(landed(spark, files), data)
         assert main(["stream-documents", "--data", data, "--output", output], spark) == 0
-
-    job = FeatureIngest(spark, output)
-    for granularity in GRANULARITIES:
-        rows = job.read(granularity).select("match_id", "competition_type")
-        assert rows_of(rows) == [(1, "World Cup"), (2, "World Cup")]
-    assert rows_of(job.read("unreadable_files")) == [("source/events/3.json",)]
-    assert rows_of(job.read("rejected_matches")) == [(3, "no_events", 0), (9, "unlisted_match", 1)]
-
-
-def test_idle_fixtures_leave_the_table_and_the_state(spark, tiny_tables, tmp_path):
+        for granularity in GRANULARITIES:
+            rows = job.read(granularity).select("match_id", "competition_type")
+            assert rows_of(rows) == [(match_id, competition_type) for match_id in ingested]
+        return rows_of(job.matches().where("status != 'ingested'"))
+
+    first = {
+        "source/competitions/_all.json": catalogue_document(),
+        "source/matches/1/1.json": [
+            listing(1),
+            listing(1, 2),
+            listing(2),
+            listing(3),
+            listing(4, 7),
+        ],
+        "source/events/3.json": "[{",
+        **{f"source/events/{match_id}.json": goal_document() for match_id in (1, 2, 9)},
+    }
+    waiting = [(3, "no_events", 0), (4, "unknown_season", 0), (9, "unlisted_match", 1)]
+    assert land(first, [1, 2], "World Cup") == waiting
+    relisted = {"source/matches/1/1.json": [listing(1), listing(9)]}
+    assert land(relisted, [1, 9], "World Cup") == [(2, "unlisted_match", 1)]
+    renamed = [{**catalogue_document()[0], "competition_name": "Island Trophy"}]
+    assert land({"source/competitions/_all.json": renamed}, [1, 9], "Continental")
+    assert rows_of(job.unreadable_files()) == [("source/events/3.json",)]
+
+
+def test_idle_fixtures_leave_the_table_and_late_polls_of_active_ones_count(
+    spark, tiny_tables, tmp_path
+):
     job = predictions.ActiveFixtures(spark, f"{tmp_path}/out")
     models = deployed_models(spark, tiny_tables)
 
@@ -124,18 +151,19 @@ def test_idle_fixtures_leave_the_table_and_the_state(spark, tiny_tables, tmp_pat
         inbox.parquet(f"{tmp_path}/feed_snapshots.parquet")
         query = job.start(stream_table(spark, str(tmp_path), "feed_snapshots"), models)
         query.awaitTermination()
-        state_rows = query.lastProgress.stateOperators[0].numRowsTotal
-        return dict(job.read().select("fi", "snapshot_id").collect()), state_rows
+        assert not query.lastProgress.stateOperators
+        return dict(job.read().select("fi", "snapshot_id").collect())
 
     first_polls = [("a", 10, "HT"), ("b", 11, "HT"), ("c", 12, "FT")]
-    assert poll(*first_polls) == ({"a": 10, "b": 11, "c": None}, 3)
-    assert poll(("a", 5, "1"), ("a", 50, "2H"))[0] == {"a": 10}
-    assert poll(("d", 500, "1")) == ({"d": 500}, 1)
+    assert poll(*first_polls) == {"a": 10, "b": 11, "c": None}
+    assert poll(("a", 5, "1"), ("a", 70, "2H"), ("a", 95, "FT")) == {"a": 10}
+    assert poll(("a", 46, "HT")) == {"a": 46}
+    assert poll(("d", 500, "1")) == {"d": 500}
     assert set(by_key(job.retired(), "fi")) == {"a", "b", "c"}
 
 
 def test_tables_change_together_and_compaction_keeps_the_newest_rows(spark, tmp_path):
-    tables = BatchTables(spark, str(tmp_path), keys={"keyed": ["key"]}, compact_after=2)
+    tables = BatchTables(spark, str(tmp_path), keys={"keyed": "key"}, compact_after=2)
 
     def rows(*pairs):
         return local_table(spark, pairs, "key string, value int")
@@ -150,3 +178,19 @@ def test_tables_change_together_and_compaction_keeps_the_newest_rows(spark, tmp_
         tables.commit(batch, {"keyed": rows((key, batch)), "log": rows((key, batch))})
     assert rows_of(tables.read("keyed")) == [("a", 0), ("b", 3), (None, 2)]
     assert tables.read("log").count() == 4
+
+
+def test_a_batch_touches_only_its_buckets_and_a_removed_key_stays_removed(spark, tmp_path):
+    tables = BatchTables(spark, str(tmp_path), keys={"keyed": "id"}, compact_after=2)
+
+    def buckets(files):
+        return {str(file).split("bucket=")[1].split("/")[0] for file in files}
+
+    tables.commit(0, {"keyed": spark.range(200)})
+    tables.commit(1, {"keyed": replacing(spark.range(7, 8), spark.range(0))})
+    for batch in (2, 3):
+        tables.commit(batch, {"keyed": spark.range(0)})
+    read = tables.read("keyed", matching=spark.range(7, 8))
+    assert read.isEmpty() and tables.read("keyed").count() == 199
+    assert len(buckets(tmp_path.glob("keyed/batch=0/bucket=*"))) == 8
+    assert len(buckets([*read.inputFiles(), *tmp_path.glob("keyed/batch=[1-3]/bucket=*")])) == 1
