@@ -16,7 +16,6 @@ from matchcast.functions.text import strip_white_space
 UNKNOWN_PERIOD = "UNKNOWN"
 TEAM_STATISTICS = ("on_target", "off_target", "fouls", "corners", "yellow_cards")
 
-_END_MARK = "end of payload"
 _SIDES = "struct<home:variant, away:variant>"
 _ENVELOPE = (
     "struct<success:variant, results:struct<"
@@ -32,11 +31,18 @@ _JSON_NOTHING = ("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 def parse_payload(payload: Column) -> Column:
     """The payload followed by an end mark; alone, the parser would overlook trailing text."""
-    return F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END_MARK}"]')))
+    return F.try_parse_json(
+        F.concat(F.lit("["), payload, F.lit(","), _end_mark(payload), F.lit("]"))
+    )
+
+
+def is_valid_json(parsed: Column, payload: Column) -> Column:
+    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_end_mark(payload))
 
 
-def is_valid_json(parsed: Column) -> Column:
-    return F.try_variant_get(parsed, "$[1]", "string").eqNullSafe(_END_MARK)
+def _end_mark(payload: Column) -> Column:
+    """The payload's hash, which unlike a fixed mark the payload cannot itself end with."""
+    return F.xxhash64(payload).cast("string")
 
 
 def envelope(parsed: Column) -> Column:

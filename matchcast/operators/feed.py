@@ -28,10 +28,15 @@ def is_ok() -> Column:
 
 
 def unwrap_snapshots(snapshots: DataFrame) -> DataFrame:
-    """Add ``status`` and, where it is ok, the payload's ``results``."""
+    """Add ``status`` and, where it is ok, the payload's ``results``.
+
+    A payload that repeats a key is valid JSON, and the last value counts. Spark's parser takes
+    that as a session setting only, so it is turned on here, whoever made the session.
+    """
+    snapshots.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", True)
     parsed, envelope = F.col("parsed"), F.col("envelope")
     status = (
-        F.when(~payloads.is_valid_json(parsed), "unavailable")
+        F.when(~payloads.is_valid_json(parsed, F.col("payload")), "unavailable")
         .when(envelope.isNull(), "malformed")
         .when(payloads.is_refusal(parsed, envelope), "not_found")
         .when(envelope["results"].isNull(), "malformed")

@@ -37,9 +37,9 @@ MARKET_LINES = {
 # How to word a prediction for readers, by confidence band.
 PHRASES = {"high": "Strong signal", "medium": "Leaning this way", "low": "Too close to call"}
 GOALS_PHRASES = {
-    "high": "Expect an open game with goals",
+    "high": "Three or more goals look likely",
     "medium": "Three or more goals is the better guess",
-    "low": "Expect a tight game",
+    "low": "Two goals at most is the better guess",
 }
 
 

@@ -22,8 +22,6 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # A payload that repeats a key is valid JSON, and the last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # The JVM does not compile longer methods, so Spark should split them up.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A lone session needs no class loader of its own, which slows compiling generated code.

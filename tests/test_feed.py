@@ -30,7 +30,8 @@ def nonzero(row):
     return {name.removeprefix("ht_"): row[name] for name in LIVE_STATISTICS if row[name] != 0}
 
 
-def test_envelope_statuses(spark):
+def test_envelope_statuses_in_a_default_session(spark, configure):
+    configure({"spark.sql.variant.allowDuplicateKeys": "false"})
     cases = {
         None: "unavailable",
         "": "unavailable",
@@ -38,6 +39,9 @@ def test_envelope_statuses(spark):
         '{"success":1,"resu': "unavailable",
         '{"success":1,"results":{"a":1}} trailing': "unavailable",
         '{"success":1,"results":{"a":1}},{}': "unavailable",
+        '{"success":1,"results":{"a":1}},"end of payload"': "unavailable",
+        '{"success":1,"results":{"a":1}},"end of payload"]': "unavailable",
+        '{"success":0,"success":1,"results":{"a":1}}': "ok",
         "null": "malformed",
         '[{"success":1}]': "malformed",
         '{"success":0,"results":{"a":1}}': "not_found",
