@@ -62,7 +62,9 @@ def ragged(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
-def computed_columns(compute: Callable[..., Mapping[str, Any]], ddl: str, *inputs: Column) -> Column:
+def computed_columns(
+    compute: Callable[..., Mapping[str, Any]], ddl: str, *inputs: Column
+) -> Column:
     """The columns that ``compute`` returns by name for slices of the inputs, the first a text.
 
     They pass through a generator, so a later filter on them does not compute them again.
@@ -112,13 +114,10 @@ def with_findings(documents: DataFrame, findings: DataFrame, *added: Column) ->
     """
     variant = f"variant_{uuid.uuid4().hex}"
     same_id = F.col("document.doc_id").eqNullSafe(F.col("finding.doc_id"))
-    return (
-        documents.withColumn(variant, text_variant())
-        .alias("document")
-        .join(findings.alias("finding"), same_id & (F.col(variant) == F.col("finding.variant")), "left")
-        .select("document.*", *added)
-        .drop(variant)
-    )
+    same_text = F.col(variant) == F.col("finding.variant")
+    keyed = documents.withColumn(variant, text_variant()).alias("document")
+    joined = keyed.join(findings.alias("finding"), same_id & same_text, "left")
+    return joined.select("document.*", *added).drop(variant)
 
 
 def save_stage(result: DataFrame) -> DataFrame:
@@ -144,7 +143,7 @@ def training_sample(rows: DataFrame, population: int, max_rows: int) -> DataFram
 
 
 def sample_texts(documents: DataFrame, max_rows: int, max_bytes: int) -> list[str]:
-    """Whole texts to fit a model on: ``max_rows`` of up to 64 KiB, ``max_bytes`` in all, at most."""
+    """At most ``max_rows`` whole texts of up to 64 KiB, and ``max_bytes``, to fit a model on."""
     texts = documents.select(F.col("text").cast("string").alias("text"))
     fitting = texts.where(F.octet_length("text").between(1, 2**16))
     sample = training_sample(fitting, documents.count(), max_rows).toArrow()["text"]

@@ -82,8 +82,8 @@ def find_contamination(
         for block in blocks
     )
     found = union_sources([local_table(documents.sparkSession, [], _MATCH_SCHEMA), *passes])
-    match = F.struct("item_id", "start", "end", "similarity")
-    findings = found.groupBy("doc_id", "variant").agg(F.array_sort(F.collect_set(match)).alias("matches"))
+    matches = F.array_sort(F.collect_set(F.struct("item_id", "start", "end", "similarity")))
+    findings = found.groupBy("doc_id", "variant").agg(matches.alias("matches"))
     return with_findings(
         documents.drop("matches", "contaminated"),
         findings,
@@ -124,7 +124,9 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> Iterator[_Item]
     text = F.col("text").cast("string")
     item = F.struct(F.col("item_id").cast("long").alias("id"), F.xxhash64(text)).alias("item")
     items = benchmark.select(item, computed_columns(compute, "shingles array<long>", text))
-    placed = save_stage(items.distinct().select("item", F.posexplode("shingles").alias("place", "shingle")))
+    placed = save_stage(
+        items.distinct().select("item", F.posexplode("shingles").alias("place", "shingle"))
+    )
     weights = placed.groupBy("shingle").agg((1 / F.count_distinct("item")).alias("weight"))
     terms = F.array_sort(F.collect_list(F.struct("place", "shingle", "weight"))).alias("terms")
     weighted = placed.join(weights, "shingle").groupBy("item").agg(terms)
@@ -206,11 +208,15 @@ class _BenchmarkIndex:
             fingerprints, numbers, places = map(np.concatenate, zip(*parts))
             self._sizes[size] = HammingIndex(fingerprints, radius), numbers, places
 
-    def candidates(self, shingles: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    def candidates(
+        self, shingles: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[tuple[int, int, int]]:
         """Each text, item and place in ``shingles`` at which the item may begin."""
         largest = max(self._sizes)
         for first in range(0, len(shingles), self.WINDOWS_AT_ONCE):
-            stretch = SlidingSimHash(shingles[first:][: self.WINDOWS_AT_ONCE + largest - 1], largest)
+            stretch = SlidingSimHash(
+                shingles[first:][: self.WINDOWS_AT_ONCE + largest - 1], largest
+            )
             for size, (index, numbers, places) in self._sizes.items():
                 windows, listed = index.search(stretch.fingerprints(size)[: self.WINDOWS_AT_ONCE])
                 rows = arrays.row_at(offsets, first + windows)

@@ -30,6 +30,7 @@ _NEVER_SHOWN = frozenset(
 _OWN_LINE = BLOCKS | CELLS | {"caption", "option", "textarea", "tr"}
 _SET_OFF = HEADINGS | LISTS | {"blockquote", "dl", "figure", "hr", "p", "pre", "table"}
 _PREFORMATTED = frozenset({"listing", "pre", "textarea", "xmp"})
+_INPUTS_WITH_TEXT = frozenset({"button", "submit", "text"})
 _INDENTED = frozenset({"blockquote", "dd"})
 
 _WHITE_SPACE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
@@ -218,7 +219,9 @@ def _inner_context(element: Element, style: dict[str, str], context: _Context) -
     elif name == "tr" and context.grid is not None:
         context.grid.append([])
     elif name in CELLS and context.grid:
-        spans = (min(max(_number(element, key, 1), 1), MAX_CELL_SPAN) for key in ("colspan", "rowspan"))
+        spans = (
+            min(max(_number(element, key, 1), 1), MAX_CELL_SPAN) for key in ("colspan", "rowspan")
+        )
         context.grid[-1].append(cell := _Cell(_Flow(), *spans))
         changes |= {"flow": cell.flow, "grid": None}
     return replace(context, **changes) if changes else context
@@ -228,7 +231,7 @@ def _shown_children(element: Element) -> list[Element | str]:
     children, attributes = element.children, element.attributes
     if element.name == "details" and "open" not in attributes:
         return [c for c in children if isinstance(c, Element) and c.name == "summary"][:1]
-    if element.name == "input" and attributes.get("type", "text").lower() in ("button", "submit", "text"):
+    if element.name == "input" and attributes.get("type", "text").lower() in _INPUTS_WITH_TEXT:
         return [f" {attributes.get('value', '')} "]
     if element.name in _PREFORMATTED and children and isinstance(children[0], str):
         return [children[0].removeprefix("\n"), *children[1:]]

@@ -35,7 +35,7 @@ _TABLE_PARTS = CELLS | ROW_GROUPS | _names("caption colgroup tr")
 # No tag inside one of these closes an element outside it.
 _SCOPES = CELLS | _names("button caption object table template")
 
-# A start tag closes the nearest open element of the first group, unless one of the second is nearer.
+# A start tag closes the nearest open element of one group, unless one of the other is nearer.
 _IMPLIED_ENDS = {
     "li": (("li",), _SCOPES | LISTS),
     "dt": (("dt", "dd"), _SCOPES | {"dl"}),

@@ -165,7 +165,9 @@ def _walk(similarity: Similarity, batches: Iterable[pa.RecordBatch]) -> Iterator
 
         for distance in range(1, min(max(leaf_size, 2), len(batch))):
             depths = arrays.sliding_minimum(with_next, distance)
-            own = np.flatnonzero(depths >= (leaf_depth[distance:] if distance > 1 else region_depth))
+            own = np.flatnonzero(
+                depths >= (leaf_depth[distance:] if distance > 1 else region_depth)
+            )
             pair = sizes[own], sizes[own + distance]
             own = own[similarity.is_reached(np.minimum(*pair), np.maximum(*pair))]
             yield rows(own, doc_ids[own + distance], depths[own])

@@ -43,7 +43,9 @@ class Mixture:
 
     def __post_init__(self):
         weights = (weight for level in self.levels for weight in level.values())
-        if not all(isfinite(x) and x >= 0 for x in (*weights, self.default_weight, self.max_epochs)):
+        if not all(
+            isfinite(x) and x >= 0 for x in (*weights, self.default_weight, self.max_epochs)
+        ):
             raise ValueError("weights and epochs must be finite and not negative")
 
     @property
@@ -114,7 +116,9 @@ def mix_sources(
 
     epoch, order_key = F.col("epoch"), F.col("order_key")
     in_last_epoch = epoch == F.col("last_epoch")
-    budgeted = F.when(in_last_epoch & (order_key == F.col("end")), F.ceil(F.col("rest") / F.col("rows")))
+    budgeted = F.when(
+        in_last_epoch & (order_key == F.col("end")), F.ceil(F.col("rest") / F.col("rows"))
+    )
     return (
         lookup(sized, ends, ["path"], spread_by="identity", how="inner")
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), "last_epoch")))
@@ -191,6 +195,7 @@ def _prefix_ends(sizes: DataFrame, budgets: DataFrame, mixture: Mixture) -> Data
         )
         before = F.sum("tokens").over(Window.partitionBy("path").orderBy("end")) - F.col("tokens")
         ranges = ranges.withColumn("rest", F.col("rest") - before)
-        ends = save_stage(ranges.where("rest BETWEEN 1 AND tokens").drop("tokens").hint("rebalance"))
+        last_ranges = ranges.where("rest BETWEEN 1 AND tokens").drop("tokens")
+        ends = save_stage(last_ranges.hint("rebalance"))
         in_reach = F.shiftright(order_key, shift) == F.col("end")
     return ends

@@ -67,7 +67,9 @@ def _link(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, Data
     )
     linkable = signatures.where("doc_id IS NOT NULL AND n_shingles > 0")
     distinct_sets = linkable.groupBy("digest", "n_shingles").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("rows"), F.first("labels").alias("labels")
+        F.min(
+            "doc_id"
+        ).alias("doc_id"), F.count("*").alias("rows"), F.first("labels").alias("labels")
     )
     originals = save_stage(distinct_sets.where("rows > 1").selectExpr("digest", "doc_id AS left"))
     copies = linkable.join(originals, "digest").selectExpr("left", "doc_id AS right")
@@ -101,7 +103,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     for end in ("right", "left"):
         pairs = pairs.join(sets.selectExpr(f"doc_id AS {end}", f"shingles AS {end}_set"), end)
     shared = F.size(F.array_intersect("left_set", "right_set")).cast("long")
-    return pairs.where(similarity.is_reached(shared, F.size("left_set") + F.size("right_set") - shared))
+    return pairs.where(
+        similarity.is_reached(shared, F.size("left_set") + F.size("right_set") - shared)
+    )
 
 
 def _remaining_links(
@@ -154,7 +158,8 @@ def _tiles(members: DataFrame) -> DataFrame:
     )
     in_core, rim_blocks = F.col("group") == F.col("core"), F.col("rim_blocks")
     draw = F.xxhash64("doc_id")
-    block = F.when(in_core, rim_blocks + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, rim_blocks))
+    core_block = rim_blocks + F.pmod(draw, "core_blocks")
+    block = F.when(in_core, core_block).otherwise(F.pmod(draw, rim_blocks))
     partners = rim_blocks + F.when(in_core, 0).otherwise(F.col("core_blocks"))
     return (
         members.join(save_stage(plans), "crowd")
@@ -180,7 +185,9 @@ def _tile_comparison(similarity: Similarity) -> Callable:
             for side in ("first_block", "second_block")
         )
         shared = _intersections(sets.flatten().to_numpy(), sizes, first, second)
-        linked = np.nonzero(similarity.is_reached(shared, sizes[first, None] + sizes[second] - shared))
+        linked = np.nonzero(
+            similarity.is_reached(shared, sizes[first, None] + sizes[second] - shared)
+        )
         groups = tile["group"].to_numpy()
         left, right = groups[first[linked[0]]], groups[second[linked[1]]]
         nodes, roots = smallest_reachable(left[left != right], right[left != right])

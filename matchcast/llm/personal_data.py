@@ -22,10 +22,13 @@ from matchcast.llm.spans import Span, with_spans
 from matchcast.llm.texts import ALPHANUMERIC, STARTS_CODE_POINT, Texts, Tokens
 
 KINDS = (*PATTERN_KINDS, "name", "address", "id")
+# What fails the arithmetic check of one of these kinds is none, however much it looks like one.
+_CHECKED_KINDS = ("ip", "card")
 
-# A token's case. Its shape is the same, except that numbers have one shape for each length.
-_LOWER, _TITLE, _UPPER, _MIXED, _NUMBER, _NO_TOKEN = range(6)
-_CASES, _SHAPES = 6, 16
+# A token's case, or that it comes three times running. Its shape is the same, except that numbers
+# have one shape for each length.
+_LOWER, _TITLE, _UPPER, _MIXED, _STUTTER, _NUMBER, _NO_TOKEN = range(7)
+_CASES, _SHAPES = 7, 17
 
 
 @dataclass(frozen=True)
@@ -48,20 +51,21 @@ class PersonalDataTagger:
         """
         usable = examples.select("text", "spans").dropna().where(F.length("text") <= 10_000)
         rows = training_sample(usable, usable.count(), max_rows).collect()
+        if not rows:
+            raise ValueError("there is no usable example")
         tokens = _tokenize([row.text for row in rows])
         folded = pc.utf8_lower(tokens.texts.slices(tokens.starts, tokens.ends).cast(pa.string()))
         tagger = cls(_commonest(folded, 3000), _commonest(_gaps(tokens), 60))
         batches = []
         for batch in batched(rows, 16):
             tokens = _tokenize([row.text for row in batch])
-            batches.append((tagger._graph(tokens)[0], _labels(tokens, [row.spans for row in batch])))
-        _, n_features = tagger._graph(tokens)
-        return cls(tagger.words, tagger.gaps, SkipChainCRF.fit(batches, n_features, len(KINDS) + 1))
+            batches.append((tagger._graph(tokens), _labels(tokens, [row.spans for row in batch])))
+        return cls(tagger.words, tagger.gaps, SkipChainCRF.fit(batches, len(KINDS) + 1))
 
     def tag(self, texts: Sequence[str], min_confidence: float) -> list[list[Span]]:
         """Each text's runs of tokens of one kind whose mean probability reaches the minimum."""
         tokens = _tokenize(texts)
-        marginals = self.field.marginals(self._graph(tokens)[0])
+        marginals = self.field.marginals(self._graph(tokens))
         tagged = np.flatnonzero(marginals[0] < 0.5)
         kinds, rows = marginals[1:, tagged].argmax(axis=0), arrays.row_at(tokens.offsets, tagged)
         heads, counts = arrays.runs(kinds, rows, tagged - np.arange(len(tagged)))
@@ -74,46 +78,45 @@ class PersonalDataTagger:
                 found[rows[head]].append(Span(KINDS[kinds[head]], start, end, by_pattern=False))
         return found
 
-    def _graph(self, tokens: Tokens) -> tuple[TokenGraph, int]:
-        """The tokens' features and skip edges, and the number of features that there can be."""
+    def _graph(self, tokens: Tokens) -> TokenGraph:
         encoded = tokens.encoded()
-        ids, distinct = encoded.indices.to_numpy().astype(np.intp), encoded.dictionary.cast(pa.string())
-        folded, distinct_shapes = pc.utf8_lower(distinct), _shapes(distinct)
-        word, shape = _numbers(folded, self.words)[ids], distinct_shapes[ids]
-        case = np.where(shape > _NO_TOKEN, _NUMBER, shape)
-        words, gaps = len(self.words) + 2, len(self.gaps) + 2
+        ids = encoded.indices.to_numpy().astype(np.intp)
+        distinct = encoded.dictionary.cast(pa.string())
+        folded, rows = pc.utf8_lower(distinct), tokens.rows()
+        words, shapes = _numbers(folded, self.words)[ids], _shapes(distinct)[ids]
+        _, copies = arrays.runs(ids, rows)
+        shapes[np.repeat(copies > 2, copies) & (shapes < _NUMBER)] = _STUTTER
+        skips = _like_mentions(rows, ids, shapes, folded)
+        templates = self._templates(tokens, words, shapes)
+        # A lone capitalised word is seldom a name; one with skip edges can leave that to them.
+        is_linked = np.bincount(skips.ravel(), minlength=len(ids)) > 0
+        templates.append((is_linked * _SHAPES + shapes, 2 * _SHAPES))
+        origins = arrays.offsets_of([size for _, size in templates])
+        features = np.array([values + origin for (values, _), origin in zip(templates, origins)])
+        return TokenGraph(features, int(origins[-1]), tokens.offsets, skips)
 
-        rows = tokens.rows()
+    def _templates(
+        self, tokens: Tokens, word: np.ndarray, shape: np.ndarray
+    ) -> list[tuple[np.ndarray, int]]:
+        """For each feature template, its value at every token and how many values it has."""
+        rows, words, gaps = tokens.rows(), len(self.words) + 2, len(self.gaps) + 2
 
         def beside(values: np.ndarray, distance: int, outside: int) -> np.ndarray:
             padding = (max(-distance, 0), max(distance, 0))
-            window = slice(padding[1], padding[1] + len(values))
+            window = slice(padding[1], padding[1] + len(rows))
             same_text = np.pad(rows, padding, constant_values=-1)[window] == rows
             return np.where(same_text, np.pad(values, padding)[window], outside)
 
-        before = beside(np.append(_numbers(_gaps(tokens), self.gaps), 0)[: len(rows)], -1, gaps - 1)
+        before = beside(_numbers(_gaps(tokens), self.gaps), -1, gaps - 1)
         after = beside(before, 1, gaps - 1)
-        templates = [
-            ((before * gaps + after) * _SHAPES + shape, gaps * gaps * _SHAPES),
-            (shape, _SHAPES),
-        ]
+        templates = [((before * gaps + after) * _SHAPES + shape, gaps * gaps * _SHAPES)]
         for distance, gap in ((-1, before), (1, after)):
             pair = beside(shape, distance, _NO_TOKEN) * _SHAPES + shape
             templates.append((pair * gaps + gap, _SHAPES * _SHAPES * gaps))
+        case = np.where(shape > _NO_TOKEN, _NUMBER, shape)
         for distance in range(-2, 3):
             templates.append((beside(word, distance, words - 1) * _CASES + case, words * _CASES))
-        origins = arrays.offsets_of([size for _, size in templates])
-        features = np.array([values + origin for (values, _), origin in zip(templates, origins)])
-
-        may_link = np.isin(distinct_shapes, (_TITLE, _UPPER)) | (distinct_shapes >= _NO_TOKEN + 4)
-        may_link &= pc.utf8_length(distinct).to_numpy() >= 3
-        stems = np.zeros(len(distinct), np.int64)
-        stems[may_link] = pc.ascii_rtrim(folded.filter(may_link), "s").dictionary_encode().indices
-        mentions = np.flatnonzero(may_link[ids])
-        keys, order = arrays.sort_with_order(rows[mentions] * len(distinct) + stems[ids[mentions]])
-        later = np.flatnonzero(~arrays.run_heads(keys))
-        skips = mentions[order[np.array([later - 1, later])]]
-        return TokenGraph(features, tokens.offsets, skips), int(origins[-1])
+        return templates
 
 
 def find_personal_data(
@@ -138,7 +141,10 @@ def _scan(tagger: PersonalDataTagger, min_confidence: float, texts: list[str]) -
         spans = sorted(pattern_spans(text), key=lambda span: span.start)
         reach = [0, *accumulate((span.end for span in spans), max)]
         starts = [span.start for span in spans]
-        found.append(spans + [new for new in tagged if reach[bisect_left(starts, new.end)] <= new.start])
+        beside_patterns = [
+            new for new in tagged if reach[bisect_left(starts, new.end)] <= new.start
+        ]
+        found.append(spans + [new for new in beside_patterns if new.kind not in _CHECKED_KINDS])
     return found
 
 
@@ -150,7 +156,7 @@ def _gaps(tokens: Tokens) -> pa.Array:
     return tokens.texts.slices(tokens.ends[:-1], tokens.starts[1:])
 
 
-def _commonest(values: pa.Array, most: int, min_count: int = 6) -> pa.Array:
+def _commonest(values: pa.Array, most: int, min_count: int = 15) -> pa.Array:
     counts = pa.Table.from_struct_array(values.value_counts())
     ranked = counts.sort_by([("counts", "descending"), ("values", "ascending")])[:most]
     return ranked.filter(pc.field("counts") >= min_count)["values"].combine_chunks()
@@ -168,6 +174,18 @@ def _shapes(tokens: pa.Array) -> np.ndarray:
     return np.select(outcomes, [number, _LOWER, _TITLE, _UPPER], _MIXED).astype(np.intp)
 
 
+def _like_mentions(
+    rows: np.ndarray, ids: np.ndarray, shapes: np.ndarray, folded: pa.Array
+) -> np.ndarray:
+    """Each capitalised word or long number with its text's next, up to case and a final s."""
+    may_link = (shapes == _TITLE) | (shapes == _UPPER) | (shapes >= _NO_TOKEN + 4)
+    mentions = np.flatnonzero(may_link & (pc.utf8_length(folded).to_numpy() >= 3)[ids])
+    stems = pc.ascii_rtrim(folded.take(ids[mentions]), "s").dictionary_encode().indices.to_numpy()
+    keys, order = arrays.sort_with_order(rows[mentions] * len(folded) + stems)
+    later = np.flatnonzero(~arrays.run_heads(keys))
+    return mentions[order[np.array([later - 1, later])]]
+
+
 def _code_point_ranges(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     """Where each token starts and ends within its own text."""
     code_points = arrays.offsets_of(tokens.texts.flags(STARTS_CODE_POINT))

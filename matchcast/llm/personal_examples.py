@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -40,7 +39,7 @@ _FORMS = {
     "email": ["{user} at {user} dot com", "{user} [at] {user} [dot] org", "{user}(at){user}.net"],
 }
 
-# Sentences in which <kind> is personal data.
+# Sentences in which <kind> is personal data, and sentences that only look as if they had some.
 _PERSONAL = """
     My name is <name>.|Contact <name> at <phone>.|Dear <name>,|Regards, <name>|Sincerely, <name>
     Name: <name>|Author: <name>|Patient: <name>|Signed by <name>|Please ask for <name>.|I am <name>
@@ -56,58 +55,76 @@ _NOT_PERSONAL = """
     ISBN #-###-#####-#|#,###,### items|Chapter ## {word}|Contact us at the office.|Dear customer,
     The name is too long.|Name: {user}|Call it a day.|at ##:##|##.# percent|Regards to all.
     I am here.|look at the dot|under the {word} License|Address the {user} first.|Figure # {word}
+    {word} {word} {word}|{word} {word} {word} {word} {word}|{word}. {word}. {word} {word}
+    ################|#### #### #### ####|build ###.###.##.#|item #########|+## ###
 """
+_SLOT = re.compile(f"<(name|family|{'|'.join(_FORMS)})>")
 
 
 def labelled_examples(
-    documents: DataFrame, count: int = 1500, max_documents: int = 300, seed: int = 0
+    documents: DataFrame, count: int = 2000, max_documents: int = 300, seed: int = 0
 ) -> DataFrame:
     """``count`` annotated texts around lines of up to ``max_documents`` documents and 1 MiB."""
-    rng = random.Random(seed)
-    sample = "\n".join(sample_texts(documents, max_documents, 2**20))
-    lines = [line for line in sample.splitlines() if 0 < len(line) <= 600] or ["and so on"]
-    words = sorted(set(re.findall(r"\b[^\W\d_]{4,14}\b", sample.lower())))
-    words += ["".join(rng.choices("aeioubdklmnrst", k=7)) for _ in range(count)]
-    rows = [_example(rng, lines, words) for _ in range(count)]
+    writer = _ExampleWriter("\n".join(sample_texts(documents, max_documents, 2**20)), seed)
+    rows = [writer.example() for _ in range(count)]
     return local_table(documents.sparkSession, rows, EXAMPLE_SCHEMA)
 
 
-def _example(rng: random.Random, lines: Sequence[str], words: Sequence[str]) -> tuple[str, list]:
-    def filled(form: str) -> str:
-        fillers = {
-            "#": lambda: str(rng.randrange(10)),
-            "{word}": lambda: rng.choice(words).title(),
-            "{user}": lambda: rng.choice(words),
-            "{street}": lambda: rng.choice(_STREETS),
+class _ExampleWriter:
+    def __init__(self, sample: str, seed: int):
+        self._rng = random.Random(seed)
+        lines = [line for line in sample.splitlines() if 0 < len(line) <= 300]
+        self._lines = lines or ["and so on"]
+        self._words = sorted(set(re.findall(r"\b[^\W\d_]{4,14}\b", sample.lower())))
+        self._words += ["".join(self._rng.choices("aeioubdklmnrst", k=7)) for _ in range(5000)]
+
+    def example(self) -> tuple[str, list[tuple]]:
+        """A text and its spans."""
+        rng = self._rng
+        introduction, thing = self._sentence(_PERSONAL), self._filled("{word}")
+        parts = [introduction, self._sentence(_NOT_PERSONAL), rng.choice(self._lines)]
+        # A bare mention looks alike for a person and a thing; only its skip edge tells them apart.
+        if "<name>" in introduction:
+            parts += [self._in_passing("<family>") for _ in range(rng.choice([0, 0, 1, 2]))]
+        parts += [self._in_passing(thing) for _ in range(rng.choice([0, 1, 1, 1, 2, 2, 3, 5]))]
+        if rng.random() < 0.3:
+            word, line = rng.choice(parts[2].split(" ")).title(), self._in_passing(thing)
+            stutter = rng.choice([" ", " ", ", ", ". "]).join([word] * rng.randint(2, 12))
+            parts.append(rng.choice([stutter, line.upper(), line.title()]))
+        rng.shuffle(parts)
+
+        given, family = (
+            rng.choice(names) if rng.random() < 0.3 else self._filled("{word}")
+            for names in (_GIVEN_NAMES, _FAMILY_NAMES)
+        )
+        forms = {
+            **_FORMS,
+            "name": [*3 * [f"{given} {family}"], family],
+            "family": [*5 * [family], family.upper()],
         }
-        return re.sub(r"#|\{\w+\}", lambda slot: fillers[slot[0]](), form)
-
-    def sentence(choices: str) -> str:
-        return rng.choice(re.split(r"\||\n +", choices.strip()))
-
-    def in_passing(mention: str) -> str:
-        around = rng.choice(lines).split(" ")[:12]
-        around.insert(rng.randint(0, len(around)), mention)
+        text, spans = "", []
+        marked = "".join(part + rng.choice(" \n") for part in parts)
+        for number, piece in enumerate(_SLOT.split(marked)):
+            if number % 2:
+                kind = "name" if piece == "family" else piece
+                piece = self._filled(rng.choice(forms[piece]))
+                spans.append((kind, len(text), len(text) + len(piece)))
+            text += piece
+        return text, spans + [span[:3] for span in pattern_spans(text)]
+
+    def _filled(self, form: str) -> str:
+        def fill(slot: re.Match) -> str:
+            if slot[0] == "#":
+                return str(self._rng.randrange(10))
+            word = self._rng.choice(_STREETS if slot[0] == "{street}" else self._words)
+            return word if slot[0] == "{user}" else word.title()
+
+        return re.sub(r"#|\{\w+\}", fill, form)
+
+    def _sentence(self, choices: str) -> str:
+        return self._filled(self._rng.choice(choices.strip().replace("\n", "|").split("|")).strip())
+
+    def _in_passing(self, mention: str) -> str:
+        around = self._rng.choice(self._lines).split(" ")[:8]
+        around.insert(self._rng.randint(0, len(around)), mention)
         return " ".join(around)
-
-    given, family = (
-        rng.choice(names) if rng.random() < 0.4 else filled("{word}")
-        for names in (_GIVEN_NAMES, _FAMILY_NAMES)
-    )
-    introduction, thing = filled(sentence(_PERSONAL)), filled("{word}")
-    parts = [introduction, filled(sentence(_NOT_PERSONAL)), rng.choice(lines), in_passing(thing)]
-    # A bare mention looks the same for a person and a thing; only its skip edge tells them apart.
-    parts += [in_passing("<family>") for _ in range(rng.randrange(3)) if "<name>" in introduction]
-    parts += [in_passing(thing) for _ in range(rng.randrange(2))]
-    rng.shuffle(parts)
-
-    text, spans = "", []
-    marked = "".join(part + rng.choice(" \n") for part in parts)
-    for number, piece in enumerate(re.split(f"<(name|family|{'|'.join(_FORMS)})>", marked)):
-        if number % 2:
-            kind = "name" if piece == "family" else piece
-            names = {"name": [f"{given} {family}"] * 3 + [family], "family": [family] * 5 + [family.upper()]}
-            piece = filled(rng.choice({**_FORMS, **names}[piece]))
-            spans.append((kind, len(text), len(text) + len(piece)))
-        text += piece
-    return text, spans + [span[:3] for span in pattern_spans(text)]

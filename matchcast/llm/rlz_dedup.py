@@ -85,11 +85,13 @@ class ReferenceBlock:
     def longest_match(self, words: np.ndarray, most: int | None = None) -> np.ndarray:
         """The length of the longest phrase from each of these words on that also starts earlier."""
         places = self._places[words]
-        lengths = self._matcher.lengths(np.tile(places, 2), self._sources[:, places].ravel(), 0, most)
+        lengths = self._matcher.lengths(
+            np.tile(places, 2), self._sources[:, places].ravel(), 0, most
+        )
         return lengths.reshape(2, -1).max(axis=0)
 
     def factors(self) -> tuple[np.ndarray, np.ndarray]:
-        """Start and length of each factor of the passages' greedy parses; a new word has length 0."""
+        """Start and length of each factor of the greedy parses; a new word has length 0."""
         cursors, ends = self._offsets[:-1], self._offsets[1:]
         starts, lengths = [], []
         while len(cursors):
@@ -142,7 +144,9 @@ def _parse_blocks(
         yield _with_nulls(spans, schema)
 
         rows = arrays.row_at(words.offsets, new)
-        yield _with_nulls(_windows(block, words, new[block["spread"].to_numpy()[rows]], length), schema)
+        yield _with_nulls(
+            _windows(block, words, new[block["spread"].to_numpy()[rows]], length), schema
+        )
         goes_on = block["home"].to_numpy()[rows] == batch["home"][-1].as_py()
         reference = block.take(np.unique(rows[goes_on])).to_batches()
 

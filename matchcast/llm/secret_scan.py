@@ -157,7 +157,9 @@ def _pattern_spans(text: str, tokens: list[re.Match]) -> list[Span]:
     ]
     if ":" in text or "=" in text:
         assignments = _ASSIGNMENT.finditer(text)
-        spans += [Span("assign", *m.span()) for m in assignments if len(m[2]) >= _MIN_ASSIGNED_LENGTH]
+        spans += [
+            Span("assign", *m.span()) for m in assignments if len(m[2]) >= _MIN_ASSIGNED_LENGTH
+        ]
     return spans
 
 

@@ -17,11 +17,12 @@ import numpy as np
 class TokenGraph:
     """The tokens of a batch of documents; document ``i`` has ``offsets[i]:offsets[i + 1]``.
 
-    ``features`` has a row of feature numbers for each template. ``skips`` has a row of earlier and
-    a row of later tokens, and no token twice in one row.
+    ``features`` has a row of numbers below ``n_features`` for each template. ``skips`` has a row of
+    earlier and a row of later tokens, and no token twice in one row.
     """
 
     features: np.ndarray
+    n_features: int
     offsets: np.ndarray
     skips: np.ndarray
 
@@ -98,24 +99,28 @@ class SkipChainCRF:
     def fit(
         cls,
         batches: Sequence[tuple[TokenGraph, np.ndarray]],
-        n_features: int,
         n_labels: int,
         epochs: int = 5,
-        learning_rate: float = 0.25,
+        learning_rate: float = 0.5,
     ) -> SkipChainCRF:
-        """Maximise the likelihood of each batch's labels by AdaGrad, with beliefs as marginals."""
-        shapes = (n_features, n_labels), (n_labels, n_labels), (n_labels, n_labels)
+        """Maximise the likelihood of each batch's labels by AdaGrad, with beliefs as marginals.
+
+        Skip edges learn only what a disagreement costs. If they could reward one kind of agreement,
+        any word that is repeated often enough would be taken for that kind.
+        """
+        shapes = (batches[0][0].n_features, n_labels), (n_labels, n_labels), (n_labels, n_labels)
         weights = [np.zeros(shape, np.float32) for shape in shapes]
         squares = [np.full(shape, 0.1, np.float32) for shape in shapes]
         model = cls(*weights)
         for graph, labels in epochs * list(batches):
             truth = np.eye(n_labels, dtype=np.float32)[:, labels]
             beliefs, edge_sets = model._propagate(graph)
-            edge_gradients = [edges.gradient(beliefs, truth) for edges in edge_sets]
+            chain_gradient, skip_gradient = (edges.gradient(beliefs, truth) for edges in edge_sets)
+            skip_gradient = (skip_gradient + skip_gradient.T) * (1 - np.eye(n_labels))
             errors = np.tile(truth - _normalised(beliefs), len(graph.features))
             used, uses = np.unique(graph.features.ravel(), return_inverse=True)
             feature_gradient = np.column_stack([np.bincount(uses, row) for row in errors])
-            updates = zip((used, ..., ...), (feature_gradient, *edge_gradients))
+            updates = zip((used, ..., ...), (feature_gradient, chain_gradient, skip_gradient))
             for weight, square, (rows, gradient) in zip(weights, squares, updates):
                 square[rows] += gradient**2
                 weight[rows] += learning_rate * gradient / np.sqrt(square[rows])

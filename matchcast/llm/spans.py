@@ -52,4 +52,6 @@ def with_spans(
         return {"spans": found, "redacted_text": changed}
 
     scanned = annotate(documents, compute, _FINDINGS)
-    return scanned.withColumn("redacted_text", F.coalesce("redacted_text", F.col("text").cast("string")))
+    return scanned.withColumn(
+        "redacted_text", F.coalesce("redacted_text", F.col("text").cast("string"))
+    )

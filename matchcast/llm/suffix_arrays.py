@@ -61,9 +61,13 @@ class PrefixMatcher:
         self._loads = eight_bytes_at(symbols).copy()
 
     def lengths(
-        self, left: np.ndarray, right: np.ndarray, known: np.ndarray | int = 0, most: int | None = None
+        self,
+        left: np.ndarray,
+        right: np.ndarray,
+        known: np.ndarray | int = 0,
+        most: int | None = None,
     ) -> np.ndarray:
-        """Each pair's common prefix, up to ``most``, given that it has ``known`` symbols at least."""
+        """Each pair's common prefix, up to ``most``, of which some symbols may be ``known``."""
         limits = np.minimum(self._size - np.maximum(left, right), most or self._size)
         lengths = np.minimum(known, limits)
         per_load, loads = 64 // self._symbol_bits, 1

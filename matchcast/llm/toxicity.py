@@ -112,7 +112,7 @@ class ToxicityModel:
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``score``, the probability that a text is toxic, with ``n_windows`` and ``n_toxic_windows``.
+    """Add ``score``, the chance that a text is toxic, ``n_windows`` and ``n_toxic_windows``.
 
     The score depends on the text alone. Each row is scored whole, without a shuffle, so repeated
     rows and null ids are like any others. A null or empty text scores as one without toxic windows.
@@ -137,7 +137,8 @@ def _transcribe(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The two codes of each word, and the offsets between the texts."""
     words = Texts.folded(column).split(ALPHANUMERIC)
     stems = replace(words, ends=np.minimum(words.ends, words.starts + STEM_BYTES))
-    return np.column_stack([words.hashes(), arrays.mix(stems.hashes())]).view(np.int64), words.offsets
+    codes = np.column_stack([words.hashes(), arrays.mix(stems.hashes())])
+    return codes.view(np.int64), words.offsets
 
 
 def _windows(column: pa.Array) -> tuple[list[bytes], np.ndarray]:
@@ -177,7 +178,8 @@ def _train_dictionaries(sample: DataFrame) -> list[Dictionaries]:
     """The dictionaries without each fold in turn, and last those from all of the sample."""
 
     def count_of(label: int, fold: int) -> Column:
-        return F.count_if((F.col("toxic") == label) & (F.col("fold") != fold)).alias(f"n{label}_{fold}")
+        is_used = (F.col("toxic") == label) & (F.col("fold") != fold)
+        return F.count_if(is_used).alias(f"n{label}_{fold}")
 
     trainings = [(label, fold) for fold in range(FOLDS + 1) for label in (0, 1)]
     codes = computed_columns(_distinct_codes, "codes array<long>", F.col("text"))

@@ -29,18 +29,24 @@ def test_sliding_fingerprints_are_majority_votes(size):
     features = np.random.default_rng(size).integers(-(2**63), 2**63, 1500)
     bits = np.unpackbits(features.view(np.uint8)).reshape(-1, 64)
     votes = [2 * bits[at : at + size].sum(axis=0) > size for at in range(1501 - size)]
-    assert (SlidingSimHash(features, size).fingerprints(size) == np.packbits(votes).view("u8")).all()
+    assert (
+        SlidingSimHash(features, size).fingerprints(size) == np.packbits(votes).view("u8")
+    ).all()
 
 
 @pytest.mark.parametrize("block_shingles", [300, 2**16])
 def test_verbatim_items_of_any_length_are_located(spark, block_shingles):
     lengths = [2, 3, 14, 15, 37, 59, 400]
     items = [(length, prose(length, length)) for length in lengths]
-    rows = [(n, f"{prose(100, 8180)}\n{text.upper().replace(' ', ', ')} — end") for n, text in items]
+    rows = [
+        (n, f"{prose(100, 8180)}\n{text.upper().replace(' ', ', ')} — end") for n, text in items
+    ]
     rows += [(0, prose(101, 50_000)), (-1, None), (-2, "")]
     odd_items = [(900, None), (901, ""), (902, "end"), items[3]]
     matching = Matching(block_shingles=block_shingles)
-    found = find_contamination(documents(spark, rows), benchmark(spark, items + odd_items), matching)
+    found = find_contamination(
+        documents(spark, rows), benchmark(spark, items + odd_items), matching
+    )
     assert {row.doc_id: (row.contaminated, row.matches) for row in found.collect()} == {
         **{n: (True, [(n, 8180, 8180 + n, 1.0)]) for n in lengths},
         **{n: (False, []) for n in (0, -1, -2)},
@@ -49,19 +55,28 @@ def test_verbatim_items_of_any_length_are_located(spark, block_shingles):
 
 def test_lightly_edited_items_are_found_and_fragments_are_not(spark):
     items = [(n, prose(n, 30 + n % 30)) for n in range(100)]
-    rows = [(n, f"{prose(200 + n, 20)} {edited(text, 12)} {prose(400 + n, 9)}") for n, text in items]
+    rows = [
+        (n, f"{prose(200 + n, 20)} {edited(text, 12)} {prose(400 + n, 9)}") for n, text in items
+    ]
     rows += [(1000 + n, f"{prose(200 + n, 60)} {text[:50]}") for n, text in items]
-    found = find_contamination(documents(spark, rows), benchmark(spark, items)).where("contaminated")
-    hits = found.select("doc_id", "matches.item_id").collect()
+    found = find_contamination(documents(spark, rows), benchmark(spark, items))
+    hits = found.where("contaminated").select("doc_id", "matches.item_id").collect()
     assert len(hits) >= 95 and all([doc_id] == item_ids for doc_id, item_ids in hits)
 
 
 def test_a_template_that_all_items_share_is_no_contamination(spark):
     template = prose(1, 45)
     items = [(n, f"{template} {prose(10 + n, 6)}") for n in range(40)]
-    rows = [(1, f"{template} {prose(2, 30)}"), (2, items[7][1]), (2, items[7][1]), (None, items[8][1])]
+    rows = [
+        (1, f"{template} {prose(2, 30)}"),
+        (2, items[7][1]),
+        (2, items[7][1]),
+        (None, items[8][1]),
+    ]
     found = find_contamination(documents(spark, rows), benchmark(spark, items))
-    assert rows_of(found.select("doc_id", "matches.item_id")) == [(1, []), (2, [7]), (2, [7]), (None, [8])]
+    assert rows_of(
+        found.select("doc_id", "matches.item_id")
+    ) == [(1, []), (2, [7]), (2, [7]), (None, [8])]
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):

@@ -26,7 +26,9 @@ RENDERINGS = {
     "<ol reversed><li>a<li>b</ol><dl><dt>term<dd>meaning<dt>next</dl>": (
         "2. a\n1. b\n\nterm\n  meaning\nnext"
     ),
-    "a<pre>\nif x:\n    <b>y</b>\n\nz</pre><blockquote>q</blockquote>": "a\n\nif x:\n    y\n\nz\n\n  q",
+    "a<pre>\nif x:\n    <b>y</b>\n\nz</pre><blockquote>q</blockquote>": (
+        "a\n\nif x:\n    y\n\nz\n\n  q"
+    ),
     "<table><caption>Cap<tr><th>Name<th>N<tr><td>漢字<td>10<tr><td><td>7</table>end": (
         "Cap\nName  N\n漢字  10\n      7\n\nend"
     ),
@@ -44,11 +46,15 @@ def test_rendering(page, text):
     assert render_html(page)[1] == text
 
 
-TAGS = "p div b a span ul ol li table tr td th tbody caption h1 pre dd br body select option".split()
+TAGS = """
+    p div b a span ul ol li table tr td th tbody caption h1 pre dd br body select option
+""".split()
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.sampled_from([*TAGS, *(f"/{tag}" for tag in TAGS), "td rowspan=2"]), max_size=30))
+@given(
+    st.lists(st.sampled_from([*TAGS, *(f"/{tag}" for tag in TAGS), "td rowspan=2"]), max_size=30)
+)
 def test_no_tag_soup_loses_or_repeats_visible_text(tags):
     page = "".join(f"<{tag}> w{number} " for number, tag in enumerate(tags))
     words = [word for word in render_html(page)[1].split() if word.startswith("w")]
@@ -57,7 +63,16 @@ def test_no_tag_soup_loses_or_repeats_visible_text(tags):
 
 @pytest.mark.parametrize(
     "piece",
-    ["<div>x", "<ul><li>x", "<table><td>x", "<td>x", "<b>x</p>", "x<", "<tr><td rowspan=99>x", "x&#9"],
+    [
+        "<div>x",
+        "<ul><li>x",
+        "<table><td>x",
+        "<td>x",
+        "<b>x</p>",
+        "x<",
+        "<tr><td rowspan=99>x",
+        "x&#9",
+    ],
 )
 def test_huge_and_deep_pages_take_linear_time_and_space(piece):
     began = time.process_time()
@@ -68,7 +83,9 @@ def test_huge_and_deep_pages_take_linear_time_and_space(piece):
 
 def test_odd_rows(spark):
     page = "<title> A &amp;\n B </title><p>text"
-    pages = local_table(spark, [(1, page), (1, page), (2, None), (None, "")], "page_id long, html string")
+    pages = local_table(
+        spark, [(1, page), (1, page), (2, None), (None, "")], "page_id long, html string"
+    )
     assert rows_of(extract_text(pages).drop("html")) == [
         (1, "A & B", "text"),
         (1, "A & B", "text"),

@@ -53,7 +53,9 @@ def test_threshold_chains_case_and_short_texts(spark):
     texts = [base, " ".join(words_of(base)[:19]), " ".join(words_of(base)[4:]), *chain[::-1]]
     texts += ["A b", "a\nB", "b a", "a", "É", "é", "a b a", None, "", "", " \n"]
     texts += [long_text, edited(long_text, 7), f"{long_text[:9000]} {prose(4, 60_000)}"]
-    found = rows_of(group_near_duplicates(documents(spark, enumerate(texts)), STRICT).select(*COLUMNS))
+    found = rows_of(
+        group_near_duplicates(documents(spark, enumerate(texts)), STRICT).select(*COLUMNS)
+    )
     assert found == brute_force(enumerate(texts))
     assert found[:3] == [(0, 20, 0, True), (1, 17, 0, False), (2, 16, 2, True)]
 
@@ -62,7 +64,9 @@ def test_no_link_is_lost_in_crowded_regions(spark, configure, monkeypatch):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "500"})
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 100)
     rng, base, footer = random.Random(5), prose(1, 110), prose(2, 80)
-    texts = [edited(base, *rng.sample(range(110), rng.randint(2, 3)), tag=f"t{n}x") for n in range(500)]
+    texts = [
+        edited(base, *rng.sample(range(110), rng.randint(2, 3)), tag=f"t{n}x") for n in range(500)
+    ]
     texts += [f"{prose(n, rng.randint(5, 30))} {footer}" for n in range(300)] + 200 * texts[:1]
     rows = list(zip(rng.sample(range(2**40), len(texts)), texts))
     found = group_near_duplicates(documents(spark, rows), STRICT).select(*COLUMNS)

@@ -40,7 +40,9 @@ def test_a_toxic_passage_stands_out_anywhere_in_a_long_text(spark):
 
     texts = [(n, toxic(n) if n % 4 == 0 else prose(5000 + n, 120)) for n in range(200)]
     labels = [(n, int(n % 4 == 0)) for n in range(200)] + [(0, 1), (1, None), (None, 1), (999, 0)]
-    model = ToxicityModel.fit(documents(spark, texts), local_table(spark, labels, "doc_id long, toxic int"))
+    model = ToxicityModel.fit(
+        documents(spark, texts), local_table(spark, labels, "doc_id long, toxic int")
+    )
     rows = [(1, toxic(900)), (2, f"{prose(1, 80_000)} {toxic(901).upper()}"), (None, toxic(900))]
     rows += [(3, prose(2, 80_000)), (4, ""), (5, None)]
     scores = dict(score_toxicity(documents(spark, rows), model).select("doc_id", "score").collect())
