@@ -114,7 +114,7 @@ class PersonalDataTagger:
             pair = beside(shape, distance, _NO_TOKEN) * _SHAPES + shape
             templates.append((pair * gaps + gap, _SHAPES * _SHAPES * gaps))
         case = np.where(shape > _NO_TOKEN, _NUMBER, shape)
-        for distance in range(-2, 3):
+        for distance in range(-3, 3):
             templates.append((beside(word, distance, words - 1) * _CASES + case, words * _CASES))
         return templates
 

@@ -82,7 +82,9 @@ class _ExampleWriter:
         """A text and its spans."""
         rng = self._rng
         introduction, thing = self._sentence(_PERSONAL), self._filled("{word}")
-        parts = [introduction, self._sentence(_NOT_PERSONAL), rng.choice(self._lines)]
+        sentences = introduction, self._sentence(_NOT_PERSONAL)
+        parts = [rng.choice([sentence, self._in_passing(sentence)]) for sentence in sentences]
+        parts.append(rng.choice(self._lines))
         # A bare mention looks alike for a person and a thing; only its skip edge tells them apart.
         if "<name>" in introduction:
             parts += [self._in_passing("<family>") for _ in range(rng.choice([0, 0, 1, 2]))]

@@ -60,9 +60,8 @@ def remove_repeated_words(
     parsed = save_stage(parse(shared_passages(documents, windows, layout)))
     is_span = F.col("end").isNotNull()
     spans = parsed.where(is_span).unionByName(parse(parsed.where(~is_span).drop("end")))
-    return remove_spans(
-        documents, spans, windows.units, size="n_words long", kept="kept_text string"
-    )
+    cut = remove_spans(documents, spans, as_words, size="n_words long", kept="kept_text binary")
+    return cut.withColumn("kept_text", F.col("kept_text").cast("string"))
 
 
 class ReferenceBlock:

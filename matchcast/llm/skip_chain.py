@@ -100,7 +100,7 @@ class SkipChainCRF:
         cls,
         batches: Sequence[tuple[TokenGraph, np.ndarray]],
         n_labels: int,
-        epochs: int = 5,
+        epochs: int = 8,
         learning_rate: float = 0.5,
     ) -> SkipChainCRF:
         """Maximise the likelihood of each batch's labels by AdaGrad, with beliefs as marginals.
