@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.llm.batches import save_stage
 from matchcast.llm.decontamination import find_contamination
 from matchcast.llm.mixing import mix_sources
 from matchcast.llm.near_duplicates import drop_near_duplicates
@@ -18,6 +17,7 @@ from matchcast.llm.queries import TRAINING_MIXTURE, read_corpus_table
 from matchcast.llm.repetition import check_quality
 from matchcast.llm.secret_scan import RandomnessModel, labelled_samples, scan_secrets
 from matchcast.operators.frames import spread
+from matchcast.sources.workspace import new_output_folder, scratch_scope, write_and_read
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -62,7 +62,8 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, storing each result in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = save_stage(stage(spark, docs, sf_dir))
+    docs, folder = read_corpus_table(spark, sf_dir, "documents"), new_output_folder(spark, "corpus")
+    for name, stage in STAGES:
+        with scratch_scope():
+            docs = write_and_read(stage(spark, docs, sf_dir), f"{folder}/{name}")
     return docs
