@@ -51,7 +51,20 @@ _OCCURRENCE = np.dtype(
         ("doc_id", "<i8"),
     ]
 )
-_ROUTE = np.dtype([("windows", "<u2"), ("start", "<u4"), ("spread", "?"), ("home", "<i8")])
+# Consecutive windows of a document, with the home that they go to.
+_ROUTE = np.dtype(
+    [
+        ("home", "<i8"),
+        ("windows", "<u4"),
+        ("start", "<u4"),
+        ("spread", "?"),
+        ("variant", "<i4"),
+        ("doc_id", "<i8"),
+    ]
+)
+# Records travel packed, a row for each bucket that a task has any for.
+_PACKED = pa.schema({"bucket": pa.int64(), "records": pa.binary()})
+_PACKED_SCHEMA = "bucket long, records binary"
 
 _WINDOWS_AT_ONCE = 2**15
 
@@ -91,7 +104,9 @@ def as_bytes(texts: Texts) -> Units:
 def as_words(texts: Texts) -> Units:
     words = texts.split()
     return Units(
-        words.offsets, words.hashes, lambda starts, ends: (words.starts[starts], words.ends[ends - 1])
+        words.offsets, words.hashes, lambda starts, ends: (
+            words.starts[starts], words.ends[ends - 1]
+        )
     )
 
 
@@ -115,14 +130,13 @@ def shared_passages(documents: DataFrame, windows: Windows, layout: Layout) -> D
     anchors = text_bytes / windows.unit_bytes * 4 / (windows.length + 3)
     buckets = max(ceil(anchors / layout.records), shuffle_partitions(documents.sparkSession))
     routes = save_stage(
-        texts.mapInArrow(
-            partial(_deal_anchors, windows, layout, buckets), "bucket long, occurrences binary"
-        )
+        texts.mapInArrow(partial(_deal_anchors, windows, layout, buckets), _PACKED_SCHEMA)
         .groupBy("bucket")
-        .applyInArrow(_router(layout), "doc_id long, variant int, routes binary")
+        .applyInArrow(_router(layout, buckets), _PACKED_SCHEMA)
+        .groupBy("bucket")
+        .applyInArrow(_routes_by_document, "doc_id long, variant int, routes binary")
     )
-    by_document = routes.groupBy("doc_id", "variant").agg(F.collect_list("routes").alias("routes"))
-    routed = texts.join(by_document, ["doc_id", "variant"])
+    routed = texts.join(routes, ["doc_id", "variant"])
     return save_stage(routed.mapInArrow(partial(_cut_passages, windows), PASSAGE_SCHEMA))
 
 
@@ -221,26 +235,29 @@ def _deal_anchors(
         bucket[frequent] = salted % buckets
         bucket[order[starts]] = stays
         occurrences["spread"][frequent] = True
-        dealt = {key: occurrences.take(rows).tobytes() for key, rows in arrays.split_by(bucket)}
-        if dealt:
-            yield pa.record_batch({"bucket": list(dealt), "occurrences": list(dealt.values())})
+        yield _packed(occurrences, bucket)
+
 
+def _packed(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
+    dealt = {bucket: records.take(rows).tobytes() for bucket, rows in arrays.split_by(buckets)}
+    return pa.record_batch([list(dealt), list(dealt.values())], _PACKED)
 
-def _router(layout: Layout) -> Callable:
+
+def _router(layout: Layout, buckets: int) -> Callable:
     def route_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Routes for one bucket. Should it overflow, its frequent anchors are routed early."""
         held, limit = np.empty(0, _OCCURRENCE), 4 * layout.records
         for batch in batches:
-            held = np.concatenate([held, Texts.of(batch["occurrences"]).data.view(_OCCURRENCE)])
+            held = np.concatenate([held, Texts.of(batch["records"]).data.view(_OCCURRENCE)])
             if len(held) > limit:
                 held, starts, counts = _by_anchor(held)
                 done = np.repeat(counts > layout.copies, counts)
                 held["spread"] |= done
                 done[starts] = False
-                yield _routes(held[done], layout)
+                yield _routes(held[done], layout, buckets)
                 held = held[~done]
                 limit = max(limit, 2 * len(held))
-        yield _routes(held, layout)
+        yield _routes(held, layout, buckets)
 
     return route_bucket
 
@@ -251,64 +268,65 @@ def _by_anchor(occurrences: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndar
     return occurrences.take(order), *arrays.runs(anchors)
 
 
-def _routes(occurrences: np.ndarray, layout: Layout) -> pa.RecordBatch:
-    """For each document, the homes of those of its anchors that occur more than once."""
+def _routes(occurrences: np.ndarray, layout: Layout, buckets: int) -> pa.RecordBatch:
+    """The homes of the anchors that occur more than once, packed by the bucket of the document."""
     occurrences, _, counts = _by_anchor(occurrences)
     shared = occurrences.compress(np.repeat(counts > 1, counts) | occurrences["spread"])
-    shared = shared.take(np.lexsort((shared["start"], shared["variant"], shared["doc_id"])))
-
-    anchors, order = arrays.sort_with_order(shared["anchor"])
-    starts, counts = arrays.runs(anchors)
-    spread = (counts > layout.copies) | np.logical_or.reduceat(shared["spread"][order], starts)
+    shared, starts, counts = _by_anchor(_in_corpus_order(shared))
+    spread = (counts > layout.copies) | np.logical_or.reduceat(shared["spread"], starts)
     rank = arrays.expand(np.zeros_like(counts), counts)
-    first = order[np.arange(len(order)) - rank % layout.copies]
     sections = arrays.mix(arrays.mix(shared["doc_id"]) + shared["start"] // layout.section)
 
     routes = np.empty(len(shared), _ROUTE)
-    routes["windows"], routes["start"] = shared["windows"], shared["start"]
-    routes["spread"][order] = np.repeat(spread, counts)
-    routes["home"][order] = sections.view(np.int64)[first]
-    starts, counts = arrays.runs(shared["doc_id"], shared["variant"])
+    for name in ("windows", "start", "variant", "doc_id"):
+        routes[name] = shared[name]
+    routes["spread"] = np.repeat(spread, counts)
+    routes["home"] = sections.view(np.int64)[np.arange(len(shared)) - rank % layout.copies]
+    return _packed(routes, arrays.mix(routes["doc_id"]) % buckets)
+
+
+def _in_corpus_order(records: np.ndarray) -> np.ndarray:
+    for key in ("start", "variant", "doc_id"):
+        values = records[key].astype(np.int64)
+        records = records.take(arrays.sort_with_order(values - values.min(initial=0))[1])
+    return records
+
+
+def _routes_by_document(bucket: pa.Table) -> pa.Table:
+    """A row for each document, in which neighbouring routes to one home are joined."""
+    routes = _in_corpus_order(Texts.of(bucket["records"]).data.view(_ROUTE))
+    document = np.cumsum(arrays.run_heads(routes["doc_id"], routes["variant"]))
+    places = document << 32 | routes["start"]
+    # Repeated rows bring overlapping routes; each window follows the first that names it.
+    ends = np.maximum.accumulate(places + routes["windows"])
+    starts = np.maximum(places, np.append(0, ends[:-1]))
+    routes, starts, ends = (values.compress(starts < ends) for values in (routes, starts, ends))
+
+    skipped = starts - arrays.offsets_of(ends - starts)[:-1]
+    heads, counts = arrays.runs(skipped, routes["home"], routes["spread"])
+    routes = routes.take(heads)
+    routes["start"], routes["windows"] = starts[heads], ends[heads + counts - 1] - starts[heads]
+    heads, counts = arrays.runs(routes["doc_id"], routes["variant"])
     packed = Texts(routes.view(np.uint8), arrays.offsets_of(counts * _ROUTE.itemsize))
-    return pa.record_batch(
-        {
-            "doc_id": shared["doc_id"][starts],
-            "variant": shared["variant"][starts],
-            "routes": packed.to_arrow(),
-        }
-    )
+    ids = {name: routes[name][heads] for name in ("doc_id", "variant")}
+    return pa.table({**ids, "routes": packed.to_arrow()})
 
 
 def _cut_passages(windows: Windows, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches, "text", 2**20):
-        texts = Texts.of(batch["text"])
-        units = windows.units(texts)
-        packed = Texts.of(batch["routes"].flatten())
-        routes = packed.data.view(_ROUTE)
-        pieces = arrays.offsets_of(batch["routes"].value_lengths().to_numpy())
-        rows = arrays.owners(packed.offsets[pieces] // _ROUTE.itemsize)
-
-        places = units.offsets[rows] + routes["start"]
-        order = np.lexsort((routes["home"], routes["windows"], places))
-        # Repeated rows bring overlapping routes; each window follows the first that names it.
-        reach = np.maximum.accumulate(places[order] + routes["windows"][order])
-        starts = np.maximum(places[order], np.append(0, reach[:-1]))
-        order, starts, ends = order[starts < reach], starts[starts < reach], reach[starts < reach]
-
-        gaps = starts - arrays.offsets_of(ends - starts)[:-1]
-        heads, counts = arrays.runs(rows[order], gaps, routes["home"][order], routes["spread"][order])
-        starts, ends = starts[heads], ends[heads + counts - 1] + windows.length - 1
-        routes, rows = routes.take(order[heads]), rows[order[heads]]
-        data = texts.data.tobytes()
-        bodies = [data[start:end] for start, end in zip(*units.byte_range(starts, ends))]
+        texts, packed = Texts.of(batch["text"]), Texts.of(batch["routes"])
+        routes, rows = packed.data.view(_ROUTE), arrays.owners(packed.offsets // _ROUTE.itemsize)
+        units, data = windows.units(texts), texts.data.tobytes()
+        starts = units.offsets[rows] + routes["start"]
+        ranges = units.byte_range(starts, starts + routes["windows"] + windows.length - 1)
         yield pa.record_batch(
             {
                 "spread": routes["spread"].copy(),
                 "home": routes["home"].copy(),
                 "doc_id": batch["doc_id"].take(rows),
                 "variant": batch["variant"].take(rows),
-                "start": starts - units.offsets[rows],
-                "body": pa.array(bodies, pa.binary()),
+                "start": routes["start"].astype(np.int64),
+                "body": pa.array([data[start:end] for start, end in zip(*ranges)], pa.binary()),
             }
         )
 
