@@ -129,8 +129,10 @@ def shared_passages(documents: DataFrame, windows: Windows, layout: Layout) -> D
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     anchors = text_bytes / windows.unit_bytes * 4 / (windows.length + 3)
     buckets = max(ceil(anchors / layout.records), shuffle_partitions(documents.sparkSession))
+    # Salts depend on the order of rows, which must be the same if a lost task runs again.
+    ordered = texts.sortWithinPartitions("doc_id", "variant")
     routes = save_stage(
-        texts.mapInArrow(partial(_deal_anchors, windows, layout, buckets), _PACKED_SCHEMA)
+        ordered.mapInArrow(partial(_deal_anchors, windows, layout, buckets), _PACKED_SCHEMA)
         .groupBy("bucket")
         .applyInArrow(_router(layout, buckets), _PACKED_SCHEMA)
         .groupBy("bucket")
