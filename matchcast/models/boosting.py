@@ -55,8 +55,9 @@ class BoostedTrees:
         return BoostedTrees(tuple(_first_trees(ensemble, trees) for ensemble in self.ensembles))
 
     def importances(self) -> np.ndarray:
-        """Each feature's share of the trees' gain, averaged over the classes."""
-        return np.mean([each.featureImportances.toArray() for each in self.ensembles], axis=0)
+        """Each feature's share of the trees' reduction in squared error; zeros if none splits."""
+        gains = sum(map(_gains_by_feature, self.ensembles))
+        return gains / (gains.sum() or 1)
 
     def save(self, folder: str) -> dict:
         """Write the ensembles, and return the parameters that ``load`` needs."""
@@ -112,6 +113,26 @@ def _fit(learner: GBTRegressor | GBTClassifier, rows: DataFrame) -> Ensemble:
         return learner.fit(rows)
 
 
+def _gains_by_feature(ensemble: Ensemble) -> np.ndarray:
+    """Unlike ``featureImportances``, this counts a tree only as far as the model follows it.
+
+    Otherwise the many late trees, which fit little but noise, would outweigh the first.
+    """
+    gains = np.zeros(ensemble.numFeatures)
+    for tree, weight in zip(ensemble._java_obj.trees(), ensemble.treeWeights):
+        nodes = [(tree.rootNode(), 1 if weight == 1 else weight * (1 - weight))]
+        while nodes:
+            node, share = nodes.pop()
+            if node.toString().startswith("InternalNode"):
+                gains[node.split().featureIndex()] += share * node.gain()
+                left, right = node.leftChild(), node.rightChild()
+                # A node predicts its rows' mean, which tells how they divide among its children.
+                low, mean, high = (each.prediction() for each in (left, node, right))
+                to_right = np.clip((mean - low) / (high - low), 0, 1) if high != low else 0.5
+                nodes += [(left, share * (1 - to_right)), (right, share * to_right)]
+    return gains
+
+
 def _first_trees(ensemble: Ensemble, count: int) -> Ensemble:
     """Spark ML has a public constructor for this, but only on its JVM side."""
     if count >= ensemble.getNumTrees:
