@@ -99,33 +99,39 @@ def _search_shards(
     length: int, shard_bytes: int, parts: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """For each shard, the spans that it alone shows to be repeats, and its runs to be merged."""
-    for shard in _shards(batches, shard_bytes):
-        texts = Texts.of(shard["body"])
-        suffixes = suffix_array(texts.data, depth=length)
-        strings = np.cumsum(common_prefixes(texts.data, suffixes, depth=length) < length)
-        rows = arrays.owners(texts.offsets)[suffixes]
-        whole = np.flatnonzero(suffixes + length <= texts.offsets[1:][rows])
-        suffixes, strings, rows = suffixes[whole], strings[whole], rows[whole]
-
-        repeated = _in_later_document(strings, shard["doc_id"].to_numpy()[rows])
-        marked = np.zeros(len(texts.data), bool)
-        marked[suffixes[repeated]] = True
-        starts = np.flatnonzero(marked)
-        spans = covered_spans(shard, texts.offsets, starts, starts + length)
-
-        undecided = np.flatnonzero(~repeated & shard["spread"].to_numpy()[rows])
-        suffixes, strings, rows = suffixes[undecided], strings[undecided], rows[undecided]
-        places = np.zeros(len(rows), _PLACE)
-        places["doc_id"] = shard["doc_id"].to_numpy()[rows]
-        places["variant"] = shard["variant"].to_numpy()[rows]
-        places["start"] = shard["start"].to_numpy()[rows] + suffixes - texts.offsets[rows]
-        runs = list(_sorted_runs(texts.data, length, parts, suffixes, strings, places))
-        yield pa.record_batch(
-            {
-                "spans": _as_one_row(pa.record_batch(spans).to_struct_array()),
-                "runs": _as_one_row(pa.array(runs, _RUN_TYPE)),
-            }
-        )
+    for passages in _shards(batches, shard_bytes):
+        # Equal passages would only add equal suffixes, so the earliest stands for them all.
+        bodies = passages["body"].combine_chunks().dictionary_encode().indices.to_numpy()
+        is_copy = _in_later_document(bodies, passages["doc_id"].to_numpy())
+        copies = passages.filter(is_copy)
+        offsets = arrays.offsets_of(byte_lengths(copies["body"]))
+        whole = covered_spans(copies, offsets, offsets[:-1], offsets[1:])
+
+        found, runs = _search_shard(passages.filter(~is_copy), length, parts)
+        spans = pa.concat_batches(map(pa.record_batch, (found, whole))).to_struct_array()
+        yield pa.record_batch({"spans": _as_one_row(spans), "runs": _as_one_row(runs)})
+
+
+def _search_shard(shard: pa.Table, length: int, parts: int) -> tuple[dict, pa.Array]:
+    texts, doc_ids = Texts.of(shard["body"]), shard["doc_id"].to_numpy()
+    suffixes = suffix_array(texts.data, depth=length)
+    strings = np.cumsum(common_prefixes(texts.data, suffixes, depth=length) < length)
+    rows = arrays.owners(texts.offsets)[suffixes]
+    within_passage = np.flatnonzero(suffixes + length <= texts.offsets[1:][rows])
+    suffixes, strings, rows = (values[within_passage] for values in (suffixes, strings, rows))
+
+    repeated = _in_later_document(strings, doc_ids[rows])
+    starts = np.flatnonzero(np.bincount(suffixes[repeated]))
+    spans = covered_spans(shard, texts.offsets, starts, starts + length)
+
+    undecided = np.flatnonzero(~repeated & shard["spread"].to_numpy()[rows])
+    suffixes, strings, rows = (values[undecided] for values in (suffixes, strings, rows))
+    places = np.zeros(len(rows), _PLACE)
+    places["doc_id"] = doc_ids[rows]
+    places["variant"] = shard["variant"].to_numpy()[rows]
+    places["start"] = shard["start"].to_numpy()[rows] + suffixes - texts.offsets[rows]
+    runs = _sorted_runs(texts.data, length, parts, suffixes, strings, places)
+    return spans, pa.array(list(runs), _RUN_TYPE)
 
 
 def _as_one_row(values: pa.Array) -> pa.ListArray:
