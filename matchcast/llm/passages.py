@@ -20,7 +20,7 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,8 +63,8 @@ _ROUTE = np.dtype(
     ]
 )
 # Records travel packed, a row for each bucket that a task has any for.
-_PACKED = pa.schema({"bucket": pa.int64(), "records": pa.binary()})
-_PACKED_SCHEMA = "bucket long, records binary"
+_PACKED = pa.schema({"bucket": pa.int32(), "records": pa.binary()})
+_PACKED_SCHEMA = "bucket int, records binary"
 
 _WINDOWS_AT_ONCE = 2**15
 
@@ -131,17 +131,19 @@ def shared_passages(documents: DataFrame, windows: Windows, layout: Layout) -> D
     buckets = max(ceil(anchors / layout.records), shuffle_partitions(documents.sparkSession))
     # Salts depend on the order of rows, which must be the same if a lost task runs again.
     ordered = texts.sortWithinPartitions("doc_id", "variant")
-    routes = save_stage(
-        ordered.mapInArrow(partial(_deal_anchors, windows, layout, buckets), _PACKED_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(_router(layout, buckets), _PACKED_SCHEMA)
-        .groupBy("bucket")
-        .applyInArrow(_routes_by_document, "doc_id long, variant int, routes binary")
-    )
+    anchors = ordered.mapInArrow(partial(_deal_anchors, windows, layout, buckets), _PACKED_SCHEMA)
+    homes = by_bucket(anchors).applyInArrow(_router(layout, buckets), _PACKED_SCHEMA)
+    per_document = "doc_id long, variant int, routes binary"
+    routes = save_stage(by_bucket(homes).applyInArrow(_routes_by_document, per_document))
     routed = texts.join(routes, ["doc_id", "variant"])
     return save_stage(routed.mapInArrow(partial(_cut_passages, windows), PASSAGE_SCHEMA))
 
 
+def by_bucket(rows: DataFrame) -> GroupedData:
+    """Group by ``bucket``. Buckets are dealt to the tasks in turn, which is evener than a hash."""
+    return rows.repartitionById(shuffle_partitions(rows.sparkSession), "bucket").groupBy("bucket")
+
+
 def by_home(passages: DataFrame) -> DataFrame:
     """Each home's passages together in one partition, in corpus order."""
     return passages.repartition("home").sortWithinPartitions(

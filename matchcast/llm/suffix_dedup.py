@@ -20,6 +20,7 @@ from matchcast.llm.passages import (
     Layout,
     Windows,
     as_bytes,
+    by_bucket,
     by_home,
     covered_spans,
     remove_spans,
@@ -34,9 +35,9 @@ _PLACE = np.dtype([("doc_id", "<i8"), ("variant", "<i4"), ("start", "<u4"), ("sl
 _NO_DOCUMENT = np.iinfo(np.int64).max
 
 _SHARD_RESULT = f"""
-    spans array<struct<{SPAN_SCHEMA}>>, runs array<struct<part long, keys binary, places binary>>
+    spans array<struct<{SPAN_SCHEMA}>>, runs array<struct<bucket int, keys binary, places binary>>
 """
-_RUN_TYPE = pa.struct({"part": pa.int64(), "keys": pa.binary(), "places": pa.binary()})
+_RUN_TYPE = pa.struct({"bucket": pa.int32(), "keys": pa.binary(), "places": pa.binary()})
 
 
 def remove_repeated_bytes(
@@ -66,7 +67,7 @@ def remove_repeated_bytes(
     )
     within_shards = shards.select(F.inline("spans"))
     runs = shards.select(F.inline("runs"))
-    across_shards = runs.groupBy("part").applyInArrow(_run_merger(min_length), SPAN_SCHEMA)
+    across_shards = by_bucket(runs).applyInArrow(_run_merger(min_length), SPAN_SCHEMA)
     spans = within_shards.unionByName(across_shards)
     return remove_spans(
         documents, spans, windows.units, size="n_bytes long", kept="kept_bytes binary"
@@ -161,7 +162,7 @@ def _sorted_runs(
         own = places.take(members)
         own["slot"] = np.cumsum(heads) - 1
         keys = sliding_window_view(data, length)[suffixes[members[heads]]]
-        yield {"part": part, "keys": keys.tobytes(), "places": own.tobytes()}
+        yield {"bucket": part, "keys": keys.tobytes(), "places": own.tobytes()}
 
 
 def _merge(left: _Run, right: _Run) -> tuple[_Run, np.ndarray]:
