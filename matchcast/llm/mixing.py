@@ -20,8 +20,8 @@ from matchcast.operators.joins import lookup
 TokenCounter = Callable[[pa.Array], np.ndarray]
 
 _ADDED_COLUMNS = ("domain", "epoch", "order_key", "n_tokens", "n_budgeted")
-# An epoch's end is first placed among 16,384 ranges of its order, then within one of them.
-_ORDER_SHIFTS = (50, 0)
+# A prefix's end is placed among 256 ranges of the order, 4,096 parts of that range, and its keys.
+_ORDER_SHIFTS = (56, 44, 0)
 
 
 @dataclass(frozen=True)
