@@ -67,7 +67,7 @@ def count_words(column: pa.Array) -> np.ndarray:
 
 
 def tokenizer_counter(path: str) -> TokenCounter:
-    """Count the tokens of a ``tokenizers`` JSON file, which only the driver needs to reach."""
+    """Count the tokens of a ``tokenizers`` JSON file, which executors need no copy of."""
     tokenizer = Tokenizer.from_file(path)
 
     def count(column: pa.Array) -> np.ndarray:

@@ -67,9 +67,9 @@ def _link(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, Data
     )
     linkable = signatures.where("doc_id IS NOT NULL AND n_shingles > 0")
     distinct_sets = linkable.groupBy("digest", "n_shingles").agg(
-        F.min(
-            "doc_id"
-        ).alias("doc_id"), F.count("*").alias("rows"), F.first("labels").alias("labels")
+        F.min("doc_id").alias("doc_id"),
+        F.count("*").alias("rows"),
+        F.first("labels").alias("labels"),
     )
     originals = save_stage(distinct_sets.where("rows > 1").selectExpr("digest", "doc_id AS left"))
     copies = linkable.join(originals, "digest").selectExpr("left", "doc_id AS right")

@@ -103,11 +103,11 @@ def as_bytes(texts: Texts) -> Units:
 
 def as_words(texts: Texts) -> Units:
     words = texts.split()
-    return Units(
-        words.offsets, words.hashes, lambda starts, ends: (
-            words.starts[starts], words.ends[ends - 1]
-        )
-    )
+
+    def byte_range(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return words.starts[starts], words.ends[ends - 1]
+
+    return Units(words.offsets, words.hashes, byte_range)
 
 
 @dataclass(frozen=True)
@@ -127,8 +127,9 @@ def shared_passages(documents: DataFrame, windows: Windows, layout: Layout) -> D
     """The passages that hold every window which may occur twice, each window in exactly one."""
     texts = keyed_texts(documents).dropna(subset="doc_id")
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    anchors = text_bytes / windows.unit_bytes * 4 / (windows.length + 3)
-    buckets = max(ceil(anchors / layout.records), shuffle_partitions(documents.sparkSession))
+    # The anchor changes about four times within a window's length.
+    expected = text_bytes / windows.unit_bytes * 4 / (windows.length + 3)
+    buckets = max(ceil(expected / layout.records), shuffle_partitions(documents.sparkSession))
     # Salts depend on the order of rows, which must be the same if a lost task runs again.
     ordered = texts.sortWithinPartitions("doc_id", "variant")
     anchors = ordered.mapInArrow(partial(_deal_anchors, windows, layout, buckets), _PACKED_SCHEMA)
@@ -232,9 +233,9 @@ def _deal_anchors(
         starts, counts = arrays.runs(keys)
         starts, counts = starts[counts > layout.copies], counts[counts > layout.copies]
         frequent = order[arrays.expand(starts, counts)]
-        # The first home's worth stays in the anchor's own bucket, to tell it of the others.
         salts = arrays.expand(np.zeros_like(counts), counts) // layout.copies
         salted = arrays.mix(np.repeat(occurrences["doc_id"][order[starts]], counts) ^ salts << 48)
+        # The first occurrence stays in the anchor's own bucket, to tell it of the others.
         stays = bucket[order[starts]]
         bucket[frequent] = salted % buckets
         bucket[order[starts]] = stays
@@ -243,8 +244,14 @@ def _deal_anchors(
 
 
 def _packed(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    dealt = {bucket: records.take(rows).tobytes() for bucket, rows in arrays.split_by(buckets)}
-    return pa.record_batch([list(dealt), list(dealt.values())], _PACKED)
+    buckets, order = arrays.sort_with_order(buckets)
+    heads, counts = arrays.runs(buckets)
+    return pa.record_batch([buckets[heads], _blobs(records.take(order), counts)], _PACKED)
+
+
+def _blobs(records: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """Consecutive records, ``counts`` at a time, as binary values."""
+    return Texts(records.view(np.uint8), arrays.offsets_of(counts * records.itemsize)).to_arrow()
 
 
 def _router(layout: Layout, buckets: int) -> Callable:
@@ -311,9 +318,8 @@ def _routes_by_document(bucket: pa.Table) -> pa.Table:
     routes = routes.take(heads)
     routes["start"], routes["windows"] = starts[heads], ends[heads + counts - 1] - starts[heads]
     heads, counts = arrays.runs(routes["doc_id"], routes["variant"])
-    packed = Texts(routes.view(np.uint8), arrays.offsets_of(counts * _ROUTE.itemsize))
     ids = {name: routes[name][heads] for name in ("doc_id", "variant")}
-    return pa.table({**ids, "routes": packed.to_arrow()})
+    return pa.table({**ids, "routes": _blobs(routes, counts)})
 
 
 def _cut_passages(windows: Windows, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -29,9 +29,8 @@ def test_sliding_fingerprints_are_majority_votes(size):
     features = np.random.default_rng(size).integers(-(2**63), 2**63, 1500)
     bits = np.unpackbits(features.view(np.uint8)).reshape(-1, 64)
     votes = [2 * bits[at : at + size].sum(axis=0) > size for at in range(1501 - size)]
-    assert (
-        SlidingSimHash(features, size).fingerprints(size) == np.packbits(votes).view("u8")
-    ).all()
+    fingerprints = SlidingSimHash(features, size).fingerprints(size)
+    assert (fingerprints == np.packbits(votes).view(np.uint64)).all()
 
 
 @pytest.mark.parametrize("block_shingles", [300, 2**16])
@@ -74,9 +73,8 @@ def test_a_template_that_all_items_share_is_no_contamination(spark):
         (None, items[8][1]),
     ]
     found = find_contamination(documents(spark, rows), benchmark(spark, items))
-    assert rows_of(
-        found.select("doc_id", "matches.item_id")
-    ) == [(1, []), (2, [7]), (2, [7]), (None, [8])]
+    matched = rows_of(found.select("doc_id", "matches.item_id"))
+    assert matched == [(1, []), (2, [7]), (2, [7]), (None, [8])]
 
 
 def test_an_empty_benchmark_contaminates_nothing(spark):
