@@ -90,9 +90,9 @@ def test_names_that_spark_would_hide_are_read(spark, tmp_path):
     files = {f"{context}_team_sog.csv": "match_id\r\n\r\n1\r\n2\n" for context in contexts}
     table = load_feature_tables(spark, deliver(tmp_path, files), require_all=False)["team_sog"]
     assert rows_of(table.select("path", "source_context", "line_no", "match_id")) == [
-        (
-            f"{context}_team_sog.csv", context, number, number
-        ) for context in contexts for number in (1, 2)
+        (f"{context}_team_sog.csv", context, number, number)
+        for context in contexts
+        for number in (1, 2)
     ]
 
 
@@ -176,9 +176,8 @@ def test_extraction_reports_its_counts_and_the_names_that_it_altered(spark, tmp_
         "extracted_totals": [(1, 1, 1, 4)],
         "names_with_line_breaks": [(1, "away_team", "B\r\nB", "team_outcome")],
     }
-    assert {
-        name: rows_of(spark.read.parquet(f"{tmp_path}/{name}")) for name in expected
-    } == expected
+    for name, rows in expected.items():
+        assert rows_of(spark.read.parquet(f"{tmp_path}/{name}")) == rows
 
 
 def test_a_large_context_is_written_in_parts_with_stable_row_ids(spark, tmp_path, monkeypatch):

@@ -137,10 +137,9 @@ def test_archived_rows_are_scored_with_their_gaps_filled(spark, run):
         team_outcome=[{"ht_goals_diff": math.log(2), "ht_corners_home": 2}],
     )
     terms = local_table(spark, simple_terms(), TERM_SCHEMA)
-    scores = run(
-        scoring.score_archived_rows, model_terms=terms, **tables
-    ).sort("row_id", "class_index")
-    predictions = scores.toPandas().groupby("model").prediction.agg(list)
+    scores = run(scoring.score_archived_rows, model_terms=terms, **tables).toPandas()
+    in_order = scores.sort_values(["row_id", "class_index"])
+    predictions = in_order.groupby("model").prediction.agg(list)
     assert predictions["total_goals"] == pytest.approx([3.2, 3.7, 2.95])
     assert predictions["match_outcome"] == pytest.approx([4 / 7, 2 / 7, 1 / 7])
     assert predictions["corners"] == pytest.approx([math.exp(2)])
