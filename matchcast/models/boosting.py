@@ -23,12 +23,30 @@ Ensemble = GBTRegressionModel | GBTClassificationModel
 
 # A fit is a chain of short jobs, one per tree level, so it takes several to keep a cluster busy.
 # But each also caches a binned copy of its examples.
-MAX_CONCURRENT_FITS = 12
+MAX_CONCURRENT_FITS = 20
 
 _running_fits = BoundedSemaphore(MAX_CONCURRENT_FITS)
 _FEATURES, _OUTPUT = "_tree_features", "_tree_output"
 
 
+# On creation a PySpark model wraps each of its trees in a Python object. Over a whole grid that
+# takes minutes, and nothing here needs them.
+class _RegressionModel(GBTRegressionModel):
+    trees = None
+
+
+class _ClassificationModel(GBTClassificationModel):
+    trees = None
+
+
+class _Regressor(GBTRegressor):
+    _create_model = staticmethod(_RegressionModel)
+
+
+class _Classifier(GBTClassifier):
+    _create_model = staticmethod(_ClassificationModel)
+
+
 @dataclass(frozen=True)
 class BoostedTrees:
     """One ensemble for a regression, or one for each class against the rest."""
@@ -98,12 +116,12 @@ def fit_boosted(examples: Examples, candidate: Candidate, held_out: int = NO_FOL
     }
 
     def fit_class(index: int) -> Ensemble:
-        learner = GBTClassifier(predictionCol="", **settings)
+        learner = _Classifier(predictionCol="", **settings)
         learner.setRawPredictionCol("").setProbabilityCol(_OUTPUT)
         return _fit(learner, rows.withColumn("label", (F.col("label") == index).cast("double")))
 
     if examples.classes is None:
-        return BoostedTrees((_fit(GBTRegressor(predictionCol=_OUTPUT, **settings), rows),))
+        return BoostedTrees((_fit(_Regressor(predictionCol=_OUTPUT, **settings), rows),))
     fits = (partial(fit_class, index) for index in range(examples.classes))
     return BoostedTrees(tuple(run_concurrently(spark, *fits)))
 

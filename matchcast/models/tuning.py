@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from matchcast import __version__
 from matchcast.functions.markets import favourite_class
-from matchcast.models.boosting import BoostedTrees, fit_boosted
+from matchcast.models.boosting import MAX_CONCURRENT_FITS, BoostedTrees, fit_boosted
 from matchcast.models.examples import NO_FOLD, Examples
 from matchcast.models.poisson import PoissonRegression, fit_poisson
 from matchcast.models.specs import BOOSTED, Candidate
@@ -82,7 +82,8 @@ def tune(
         for sharing in _by_shared_fit(candidates)
         for fold in folds
     )
-    per_fold = local_table(spark, chain(*run_concurrently(spark, *validations)), _FOLD_SCORES)
+    validated = run_concurrently(spark, *validations, at_once=MAX_CONCURRENT_FITS)
+    per_fold = local_table(spark, chain(*validated), _FOLD_SCORES)
     scores = sorted(per_fold.collect(), key=lambda row: row.fold)
     ranking = {
         (row.family, row.candidate_no): row

@@ -43,9 +43,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def run_concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def run_concurrently(
+    spark: SparkSession, *actions: Callable[[], Any], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Any]:
     """Run independent Spark actions side by side, in the caller's job group."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         inheriting = (inheritable_thread_target(spark)(action) for action in actions)
         futures = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in futures]
