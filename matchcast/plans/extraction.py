@@ -179,13 +179,13 @@ def _extract(
     """Write the pending matches' feature files and the reports, and return the actions taken."""
     tables = build_feature_tables(events, pending)
     reports = {**reports, "names_with_line_breaks": feature_files.names_with_line_breaks(tables)}
-    run_concurrently(
+    actions, *_ = run_concurrently(
         events.sparkSession,
+        lambda: precompute(_actions_taken(seasons, pending, tables)),
         lambda: feature_files.write_feature_files(tables, features_folder),
         *(partial(write_report, rows, reports_folder, name) for name, rows in reports.items()),
     )
-    actions = _actions_taken(seasons, pending, tables)
-    contexts = write_and_read(actions, f"{reports_folder}/extracted_contexts")
+    contexts = write_and_read(actions.hint("rebalance"), f"{reports_folder}/extracted_contexts")
     write_and_read(extracted_totals(contexts), f"{reports_folder}/extracted_totals")
     return contexts
 

@@ -10,7 +10,7 @@ from matchcast.operators import extraction
 from matchcast.operators.frames import first_per_key, last_per_key, union_sources
 from matchcast.plans.extraction import catalogue_entries
 from matchcast.schemas import GRANULARITIES, PLAYER_SOG, TEAM_OUTCOME, TEAM_SOG
-from matchcast.session import map_concurrently, run_concurrently
+from matchcast.session import map_concurrently
 from matchcast.sources import documents, landing
 from matchcast.sources.workspace import materialize
 from matchcast.streaming.sinks import BatchTables, replacing
@@ -134,18 +134,14 @@ def _match_tables(
     """The status and the feature rows of some matches, from all that is known about them."""
     listed = first_per_key(listings, ["match_id"], _LANDING_ORDER)
     described = materialize(extraction.describe_matches(listed, _seasons(catalogue)))
-    match_actions, players = run_concurrently(
-        described.sparkSession,
-        lambda: materialize(extraction.count_match_actions(team_actions, described)),
-        lambda: materialize(extraction.player_sog_rows(player_actions, described)),
-    )
+    match_actions = materialize(extraction.count_match_actions(team_actions, described))
     return {
         "matches": extraction.match_verdicts(team_actions, described).select(
             "match_id", F.coalesce("reason", F.lit(INGESTED)).alias("status"), "event_rows"
         ),
         TEAM_OUTCOME: extraction.team_outcome_rows(match_actions),
         TEAM_SOG: extraction.team_sog_rows(match_actions),
-        PLAYER_SOG: players,
+        PLAYER_SOG: extraction.player_sog_rows(player_actions, described),
     }
 
 

@@ -91,8 +91,9 @@ class LatestPredictions:
             return last_per_key(polls, ["fi"], ["ts", "snapshot_id"])
 
         def update(batch: DataFrame) -> dict[str, DataFrame]:
-            rivals = self._tables.with_stored("latest", materialize(newest(batch)))
-            return {"latest": newest(rivals)}
+            if self._tables.has("latest"):
+                batch = self._tables.with_stored("latest", materialize(newest(batch)))
+            return {"latest": newest(batch)}
 
         return self._tables.start(rows, update, interval=interval)
 

@@ -37,9 +37,12 @@ def read_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def replacing(keys: DataFrame, rows: DataFrame) -> DataFrame:
-    """A change to a keyed table that also removes those of the keys that have no rows any more."""
-    gone = keys.join(rows, keys.columns, "left_anti").withColumn(_REMOVED, F.lit(True))
-    return union_sources([with_missing_columns(rows, {_REMOVED: "boolean"}), gone])
+    """A change to a keyed table after which these keys have just these rows, or none.
+
+    Each key gets a marker row, which supersedes its earlier rows and is never read.
+    """
+    markers = keys.withColumn(_REMOVED, F.lit(True))
+    return union_sources([with_missing_columns(rows, {_REMOVED: "boolean"}), markers])
 
 
 @dataclass(frozen=True)
@@ -125,7 +128,9 @@ class BatchTables:
         versions = self._scan(name, table, parts)
         if matching is not None:
             versions = versions.join(matching, self.keys[name], "left_semi")[versions.columns]
-        return self._newest(name, versions).where(F.col(_REMOVED).isNull()).drop(_REMOVED)
+        if any(len(own) > 1 for own in parts.values()):
+            versions = self._newest(name, versions)
+        return versions.where(F.col(_REMOVED).isNull()).drop(_REMOVED, "batch")
 
     def with_stored(self, name: str, arrived: DataFrame) -> DataFrame:
         """Some rows together with those that a keyed table has for their keys."""
