@@ -66,15 +66,27 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
-class OwnFolder:
+class NewFolder:
+    """A folder that is made here, and so may be removed again. It must not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path
+        self._file_system, self._location = _locate(spark, path)
+        if self._file_system.exists(self._location):
+            raise FileExistsError(f"{path} exists already")
+        self._file_system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._location, True)
+
+
+class OwnFolder(NewFolder):
     """A new, uniquely named folder, which is removed when the application exits at the latest."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent}/{uuid.uuid4().hex}"
-        self._file_system, self._location = _locate(spark, self.path)
-        self._file_system.mkdirs(self._location)
+        super().__init__(spark, f"{parent}/{uuid.uuid4().hex}")
         self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
-        self._file_system.delete(self._location, True)
+        super().remove()
         self._file_system.cancelDeleteOnExit(self._location)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -17,6 +20,8 @@ from matchcast.sources.workspace import scratch_scope
 
 # The number of like-sized parts at which a bucket of a keyed table merges them.
 COMPACT_AFTER = 8
+# How long a superseded folder stays, for the sake of readers that began before it was.
+RETENTION = timedelta(hours=6)
 
 _REMOVED = "is_removed"
 
@@ -59,7 +64,8 @@ class BatchTables:
     * A table named in ``snapshots`` is replaced as a whole.
     * Any other table is appended to.
 
-    Folders that ``committed.json`` no longer covers may be expired by a retention rule.
+    A folder that this run made is removed once ``committed.json`` has not covered it for the time
+    of ``retention``. What earlier runs left is never touched.
     """
 
     spark: SparkSession
@@ -67,6 +73,10 @@ class BatchTables:
     keys: Mapping[str, str] = field(default_factory=dict)
     snapshots: Sequence[str] = ()
     compact_after: int = COMPACT_AFTER
+    retention: timedelta = RETENTION
+    # By table and batch: the folders that this run made, and since when some are superseded.
+    _made: dict[tuple[str, int], storage.NewFolder] = field(default_factory=dict, init=False)
+    _superseded: dict[tuple[str, int], float] = field(default_factory=dict, init=False)
 
     def start(
         self,
@@ -96,15 +106,20 @@ class BatchTables:
         tables = self._committed()["tables"]
 
         def write(name: str) -> dict[str, Any]:
+            target = f"{self.folder}/{name}/batch={batch_id}"
+            if name in self.keys or name in self.snapshots:
+                with suppress(FileExistsError):
+                    self._made[name, batch_id] = storage.NewFolder(self.spark, target)
             if name in self.keys:
                 return self._upsert(name, tables.get(name), changes[name], batch_id)
-            changes[name].write.mode("overwrite").parquet(f"{self.folder}/{name}/batch={batch_id}")
+            changes[name].write.mode("overwrite").parquet(target)
             fresh = {"first_batch": batch_id}
             return fresh if name in self.snapshots else tables.get(name, fresh)
 
         written = map_concurrently(self.spark, write, changes)
         committed = {"batch": batch_id, "tables": tables | written}
         storage.write_json(self.spark, f"{self.folder}/committed.json", committed)
+        self._expire(committed["tables"])
 
     def has(self, name: str) -> bool:
         return name in self._committed()["tables"]
@@ -172,6 +187,19 @@ class BatchTables:
                 parts[bucket] = [*parts.get(bucket, []), [batch_id, 0]]
         return {**table, "parts": parts}
 
+    def _expire(self, tables: Mapping[str, dict]) -> None:
+        in_use = {(name, table.get("first_batch")) for name, table in tables.items()} | {
+            (name, batch)
+            for name, table in tables.items()
+            for own in table.get("parts", {}).values()
+            for batch, _ in own
+        }
+        now = time.monotonic()
+        for key in self._made.keys() - in_use:
+            if now - self._superseded.setdefault(key, now) >= self.retention.total_seconds():
+                self._made.pop(key).remove()
+                del self._superseded[key]
+
     def _bucket(self, name: str, table: Mapping[str, Any]) -> Column:
         return F.pmod(F.xxhash64(self.keys[name]), F.lit(table["buckets"]))
 

@@ -194,3 +194,20 @@ def test_a_batch_touches_only_its_buckets_and_a_removed_key_stays_removed(spark,
     assert read.isEmpty() and tables.read("keyed").count() == 199
     assert len(buckets(tmp_path.glob("keyed/batch=0/bucket=*"))) == 8
     assert len(buckets([*read.inputFiles(), *tmp_path.glob("keyed/batch=[1-3]/bucket=*")])) == 1
+
+
+def test_a_run_removes_only_its_own_superseded_folders(spark, tmp_path):
+    def run(batches, retention):
+        tables = BatchTables(spark, str(tmp_path), {"keyed": "id"}, ["whole"], 2, retention)
+        for batch in batches:
+            rows = spark.range(1).withColumn("value", F.lit(batch))
+            tables.commit(batch, dict.fromkeys(("keyed", "whole", "log"), rows))
+        assert rows_of(tables.read("keyed")) == rows_of(tables.read("whole")) == [(0, batch)]
+        assert tables.read("log").count() == batch + 1
+        return [
+            sorted(int(folder.name.removeprefix("batch=")) for folder in tmp_path.glob(f"{name}/*"))
+            for name in ("keyed", "whole")
+        ]
+
+    assert run([0, 1], timedelta(hours=1)) == [[0, 1], [0, 1]]
+    assert run([2, 3, 4, 5], timedelta(0)) == [[0, 1, 2, 5], [0, 1, 5]]
