@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from matchcast.llm.batches import annotate
+from matchcast.llm.html_styles import HIDING_VALUES, StyleSheet
 from matchcast.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, parse_html
 from matchcast.llm.texts import decoded
 
@@ -43,7 +44,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     them. List items keep their bullets or numbers and their nesting, table cells are aligned in
     columns, and preformatted text keeps its white space. Left out is what a browser does not show:
     scripts, styles, comments, templates, closed dialogs and details, and whatever the ``hidden``
-    attribute or an inline style hides. Style sheets are not evaluated.
+    attribute, an inline style or a plain rule of the page's own ``StyleSheet`` hides.
 
     Each row is rendered alone and whole, without a shuffle, so repeated rows and null ids are like
     any others. Broken markup is mended as a browser would; a null page has the empty text, and a
@@ -60,9 +61,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
 def render_html(page: str) -> tuple[str | None, str]:
     """A page's title and its visible text."""
     page = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    flow, titles = _Flow(), []
+    root, flow, titles = parse_html(page), _Flow(), []
     # Each open element is a generator of its children, so that deep pages need no deep recursion.
-    visits = [_visit(parse_html(page), _Context(flow, titles))]
+    visits = [_visit(root, _Context(flow, titles, StyleSheet(root)))]
     while visits:
         if child := next(visits[-1], None):
             visits.append(_visit(*child))
@@ -137,6 +138,7 @@ class _Context:
 
     flow: _Flow
     titles: list[str]
+    styles: StyleSheet
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
@@ -147,7 +149,7 @@ class _Context:
 
 def _visit(element: Element, context: _Context) -> Iterator[tuple[Element, _Context]]:
     """Render an element, yielding each child element for the caller to render in its turn."""
-    name, style, outer = element.name, _inline_style(element), context.flow
+    name, style, outer = element.name, context.styles.style_of(element), context.flow
     if _is_hidden(element, style):
         titled = [element] if name == "title" else element.children if name == "head" else []
         for title in (e for e in titled if isinstance(e, Element) and e.name == "title"):
@@ -180,13 +182,6 @@ def _visit(element: Element, context: _Context) -> Iterator[tuple[Element, _Cont
     outer.break_lines(breaks)
 
 
-def _inline_style(element: Element) -> dict[str, str]:
-    if "style" not in element.attributes:
-        return {}
-    rules = element.attributes["style"].lower().replace("!important", "").split(";")
-    return {key.strip(): value.strip() for key, _, value in (r.partition(":") for r in rules)}
-
-
 def _is_hidden(element: Element, style: dict[str, str]) -> bool:
     is_shut = element.name == "dialog" and "open" not in element.attributes
     by_default = "none" if is_shut or "hidden" in element.attributes else ""
@@ -206,7 +201,7 @@ def _breaks_around(name: str, style: dict[str, str], context: _Context) -> int:
 def _inner_context(element: Element, style: dict[str, str], context: _Context) -> _Context:
     name, changes = element.name, {}
     if "visibility" in style and style["visibility"] != "inherit":
-        changes["visible"] = style["visibility"] not in ("hidden", "collapse")
+        changes["visible"] = style["visibility"] not in HIDING_VALUES["visibility"]
     if name in _PREFORMATTED or "white-space" in style:
         changes["preformatted"] = style.get("white-space", "pre").startswith("pre")
     if name in LISTS:

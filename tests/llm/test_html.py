@@ -46,6 +46,36 @@ def test_rendering(page, text):
     assert render_html(page)[1] == text
 
 
+STYLED = "<p class='a md:b' id=c>one <b>two</b></p><p class=a>three</p>four"
+STYLE_SHEETS = {
+    ".a { DISPLAY: none }": "four",
+    "b, #c { visibility: hidden } b { visibility: visible }": "two three four",
+    "#c { display: block } p.a { display: none }": "one two four",
+    "p { display: none !important; display: block } #c { display: block }": "four",
+    "@import 'x;{'; /* .a { display: none } */ b { content: '}'; display: none }": "one three four",
+    "div .a, .a::after, .A, .a.x { display: none } body { display: none }": "one two three four",
+    "@media (max-width: 9px) { .a { display: none } }": "one two three four",
+    "@media screen { .a { display: none } } @media print { .a { display: block } }": "four",
+    r".a { display: none } @media (min-width: 9px) { .md\:b { display: block } }": "one two four",
+    ".a { display: none } body > #c { display: block } .a:hover { display: block }": "one two four",
+    ".a { display: none !important } body p { display: block }": "four",
+    "} .a { display: none": "one two three four",
+}
+
+
+@pytest.mark.parametrize("sheet, words", STYLE_SHEETS.items())
+def test_a_style_sheet_hides_only_what_it_surely_hides(sheet, words):
+    assert render_html(f"{STYLED}<style>{sheet}</style>")[1].split() == words.split()
+
+
+def test_style_sheets_lay_out_text_and_yield_to_inline_styles():
+    sheets = "<style>i { display: block } .off { display: none }</style>"
+    sheets += "<style media=print>i { display: none }</style>"
+    sheets += "<noscript><style>u { display: none }</style></noscript>"
+    page = f"{sheets}a<i>b</i><u class=off style='display:inline'>c</u><u>d</u>"
+    assert render_html(page)[1] == "a\nb\ncd"
+
+
 TAGS = """
     p div b a span ul ol li table tr td th tbody caption h1 pre dd br body select option
 """.split()
@@ -72,6 +102,7 @@ def test_no_tag_soup_loses_or_repeats_visible_text(tags):
         "x<",
         "<tr><td rowspan=99>x",
         "x&#9",
+        "<style>.a,p b{display:block;.b{</style><b class=a>x",
     ],
 )
 def test_huge_and_deep_pages_take_linear_time_and_space(piece):
