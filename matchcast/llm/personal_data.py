@@ -75,6 +75,7 @@ class PersonalDataTagger:
             starts, ends = _code_point_ranges(tokens)
             for head, count in zip(heads[sure], counts[sure]):
                 start, end = int(starts[tagged[head]]), int(ends[tagged[head] + count - 1])
+                start -= _opens_before(texts[rows[head]], start, end)
                 found[rows[head]].append(Span(KINDS[kinds[head]], start, end, by_pattern=False))
         return found
 
@@ -148,6 +149,11 @@ def _scan(tagger: PersonalDataTagger, min_confidence: float, texts: list[str]) -
     return found
 
 
+def _opens_before(text: str, start: int, end: int) -> bool:
+    """Whether a span closes a bracket that opens right before it, as after an area code."""
+    return text[start - 1 : start] == "(" and ")" in text[start:end]
+
+
 def _tokenize(texts: Sequence[str]) -> Tokens:
     return Texts.of(pa.array(texts, pa.string())).split(ALPHANUMERIC)
 

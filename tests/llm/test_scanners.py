@@ -144,7 +144,7 @@ def test_the_tagger_finds_what_no_pattern_does(spark, tagger):
     sentences = {
         "My name is Ngozi Okonkwo.": ("name", "Ngozi Okonkwo"),
         "Send it to 48 Larkspur Avenue soon.": ("address", "48 Larkspur Avenue"),
-        "Phone: (212) 555-0147": ("phone", "212) 555-0147"),
+        "Phone: (212) 555-0147": ("phone", "(212) 555-0147"),
         "SSN: 900-12-3456": ("id", "900-12-3456"),
     }
     texts = [f"{prose(1, 30)}. {sentence}\n{prose(2, 30)}" for sentence in sentences]
