@@ -2,16 +2,16 @@
 
 A toxic text is mostly ordinary words, so dictionaries of each class's *commonest* strings differ
 mainly by chance. Each dictionary here is trained on what sets its class apart instead. And text is
-transcribed before it is compressed, each word as a fixed-length code for itself and one for its
-stem, so that the compressor gains nothing from fragments of words and as much from a short word as
-from a long one.
+transcribed before it is compressed, each word as fixed-length codes for itself and for its stems,
+so that the compressor gains nothing from chance fragments of words, and a short word counts too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -32,19 +32,22 @@ from matchcast.llm.texts import ALPHANUMERIC, Texts
 from matchcast.operators.frames import union_sources
 from matchcast.session import map_concurrently
 
-STEM_BYTES = 6
-WINDOW_WORDS = 16
+# A word's stems are its beginnings of these lengths, since no one length suits all languages.
+STEM_BYTES = (4, 5, 6, 7)
+# A window's codes take under 512 bytes. After that many without a match, zstandard skips some.
+WINDOW_WORDS = 12
 # Toxic windows are counted in the whole text, and in its worst passage of this many windows.
-PASSAGE_WINDOWS = 24
+PASSAGE_WINDOWS = 32
 # The bytes by which the toxic dictionary must win a window; calibration picks one of these.
 THRESHOLDS = (2, 4, 7, 11)
 FOLDS = 5
 
-# A dictionary holds up to this many codes, each this many times as common in its own class as in
-# the other, with at least this G statistic against that being chance.
+# A dictionary holds up to this many codes, each so many times as common in its own class as in the
+# other, with at least such a G statistic against that being chance. The more labels there are, the
+# stricter it can afford to be, so cross-validation picks one of these settings.
 DICTIONARY_CODES = 4096
-MIN_RATE_RATIO = 12
-MIN_SIGNIFICANCE = 10.0
+RATE_RATIOS = (8, 32)
+SIGNIFICANCES = (12, 24, 48)
 
 
 @dataclass(frozen=True)
@@ -54,14 +57,13 @@ class Dictionaries:
     ordinary: bytes
     toxic: bytes
 
-    def savings(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """How much shorter the toxic dictionary makes each window, and each text's offset."""
-        windows, offsets = _windows(column)
+    def savings(self, windows: Sequence[bytes]) -> np.ndarray:
+        """By how many bytes the toxic dictionary makes each window shorter than the other does."""
         ordinary, toxic = (
             np.fromiter(map(len, map(_compressor(content).compress, windows)), np.int64)
             for content in (self.ordinary, self.toxic)
         )
-        return ordinary - toxic, offsets
+        return ordinary - toxic
 
 
 @dataclass(frozen=True)
@@ -78,9 +80,10 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn from up to ``max_rows_per_class`` labels of ``doc_id`` and ``toxic`` (0 or 1).
 
-        Threshold and calibration are fitted on savings from dictionaries that never saw the text
-        in question, and keep the classes' true shares. Labels with another value or without a
-        document are not used. Without both classes every text gets the same score.
+        The dictionaries' setting, the threshold and the calibration are fitted on savings from
+        dictionaries that never saw the text in question, and keep the classes' true shares. Labels
+        with another value or without a document are not used. Without both classes every text gets
+        the same score.
         """
         usable = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
         counted = dict(usable.groupBy("toxic").count().collect())
@@ -97,18 +100,19 @@ class ToxicityModel:
         )
 
         *without_fold, from_all = _train_dictionaries(sample)
+        candidates = list(product(from_all, THRESHOLDS))
         compute = partial(_held_out_evidence, without_fold)
         held_out = computed_columns(compute, "evidence array<double>", F.col("text"), F.col("fold"))
         scored = sample.select("toxic", held_out).toArrow()
         classes = scored["toxic"].to_numpy()
         evidence = scored["evidence"].combine_chunks().flatten().to_numpy()
-        evidence = evidence.reshape(len(classes), len(THRESHOLDS), 3)
+        evidence = evidence.reshape(len(classes), len(candidates), 3)
 
         weights = np.take(population, classes) / np.bincount(classes)[classes]
         weights *= len(classes) / max(sum(population), 1)
         fits = [_logistic_fit(features, classes, weights) for features in evidence.swapaxes(0, 1)]
         best = int(np.argmin([loss for _, loss in fits]))
-        return cls(from_all, THRESHOLDS[best], fits[best][0])
+        return cls(*candidates[best], fits[best][0])
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -124,8 +128,8 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def _score(
     dictionaries: Dictionaries, threshold: int, coefficients: np.ndarray, column: pa.Array
 ) -> dict:
-    savings, offsets = dictionaries.savings(column)
-    is_toxic = savings >= threshold
+    windows, offsets = _windows(column)
+    is_toxic = dictionaries.savings(windows) >= threshold
     return {
         "score": _logistic(_evidence(is_toxic, offsets) @ coefficients),
         "n_windows": np.diff(offsets),
@@ -134,10 +138,15 @@ def _score(
 
 
 def _transcribe(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The two codes of each word, and the offsets between the texts."""
+    """The codes of each word and of its stems, and the offsets between the texts."""
     words = Texts.folded(column).split(ALPHANUMERIC)
-    stems = replace(words, ends=np.minimum(words.ends, words.starts + STEM_BYTES))
-    codes = np.column_stack([words.hashes(), arrays.mix(stems.hashes())])
+    heads = arrays.eight_bytes_at(words.texts.data)[words.starts]
+    lengths = words.ends - words.starts
+    stems = (
+        arrays.mix(heads << (64 - 8 * np.minimum(lengths, size)).astype(np.uint64) | size)
+        for size in STEM_BYTES
+    )
+    codes = np.column_stack([words.hashes(), *stems])
     return codes.view(np.int64), words.offsets
 
 
@@ -147,7 +156,7 @@ def _windows(column: pa.Array) -> tuple[list[bytes], np.ndarray]:
     counts = np.diff(word_offsets)
     offsets = arrays.offsets_of(-(-counts // WINDOW_WORDS))
     # Zeros at the end make any window worth compressing; stored raw, it would hide a small saving.
-    windows = np.zeros((offsets[-1], WINDOW_WORDS + 3, 2), np.int64)
+    windows = np.zeros((offsets[-1], WINDOW_WORDS + 2, codes.shape[1]), np.int64)
     windows[np.divmod(arrays.expand(offsets[:-1] * WINDOW_WORDS, counts), WINDOW_WORDS)] = codes
     return [window.tobytes() for window in windows], offsets
 
@@ -174,8 +183,8 @@ def _distinct_codes(column: pa.Array) -> dict:
     return {"codes": [np.unique(own) for own in np.split(codes, offsets[1:-1])]}
 
 
-def _train_dictionaries(sample: DataFrame) -> list[Dictionaries]:
-    """The dictionaries without each fold in turn, and last those from all of the sample."""
+def _train_dictionaries(sample: DataFrame) -> list[list[Dictionaries]]:
+    """Every setting's dictionaries without each fold in turn, and last from all of the sample."""
 
     def count_of(label: int, fold: int) -> Column:
         is_used = (F.col("toxic") == label) & (F.col("fold") != fold)
@@ -191,20 +200,32 @@ def _train_dictionaries(sample: DataFrame) -> list[Dictionaries]:
     )
     totals = counts.agg(*(F.sum(name).alias(name) for name in counts.columns[1:])).first()
 
-    def content(training: tuple[int, int]) -> bytes:
-        label, fold = training
+    def ranked(selection: tuple[tuple[int, int], int]) -> list[tuple[int, float]]:
+        """The most telling codes of a class with their significance, in ascending order."""
+        (label, fold), ratio = selection
         own, other = f"n{label}_{fold}", f"n{1 - label}_{fold}"
         if not (totals[own] and totals[other]):
-            return b""
+            return []
         share = totals[own] / (totals[own] + totals[other])
         significance = _g_statistic(F.col(own), F.col(other), share)
-        is_typical = F.col(own) / share >= MIN_RATE_RATIO * F.col(other) / (1 - share)
-        telling = counts.where(is_typical & (significance >= MIN_SIGNIFICANCE))
-        best = telling.orderBy(significance.desc(), "code").limit(DICTIONARY_CODES).select("code")
-        return best.toArrow()["code"].to_numpy()[::-1].tobytes()
+        is_typical = F.col(own) / share >= ratio * F.col(other) / (1 - share)
+        telling = counts.where(is_typical & (significance >= min(SIGNIFICANCES)))
+        best = telling.orderBy(significance.desc(), "code").limit(DICTIONARY_CODES)
+        return best.select("code", significance).collect()[::-1]
+
+    rankings = map_concurrently(sample.sparkSession, ranked, product(trainings, RATE_RATIOS))
 
-    contents = map_concurrently(sample.sparkSession, content, trainings)
-    return [Dictionaries(contents[0, fold], contents[1, fold]) for fold in range(FOLDS + 1)]
+    def dictionaries(fold: int, ratio: int, least: int) -> Dictionaries:
+        chosen = (
+            [code for code, significance in rankings[(label, fold), ratio] if significance >= least]
+            for label in (0, 1)
+        )
+        return Dictionaries(*(np.array(codes, np.int64).tobytes() for codes in chosen))
+
+    return [
+        [dictionaries(fold, *setting) for setting in product(RATE_RATIOS, SIGNIFICANCES)]
+        for fold in range(FOLDS + 1)
+    ]
 
 
 def _g_statistic(own: Column, other: Column, share: float) -> Column:
@@ -227,12 +248,16 @@ def _evidence(is_toxic: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _held_out_evidence(
-    without_fold: Sequence[Dictionaries], column: pa.Array, folds: pa.Array
+    without_fold: Sequence[Sequence[Dictionaries]], column: pa.Array, folds: pa.Array
 ) -> dict:
-    evidence = np.zeros((len(column), 3 * len(THRESHOLDS)))
+    """Each text's evidence under every setting and threshold, without its own fold's labels."""
+    evidence = np.zeros((len(column), 3 * len(without_fold[0]) * len(THRESHOLDS)))
     for fold, rows in arrays.split_by(folds.to_numpy()):
-        savings, offsets = without_fold[fold].savings(column.take(rows))
-        evidence[rows] = np.hstack([_evidence(savings >= least, offsets) for least in THRESHOLDS])
+        windows, offsets = _windows(column.take(rows))
+        savings = [dictionaries.savings(windows) for dictionaries in without_fold[fold]]
+        evidence[rows] = np.hstack(
+            [_evidence(saved >= least, offsets) for saved, least in product(savings, THRESHOLDS)]
+        )
     return {"evidence": ragged(np.arange(len(column) + 1) * evidence.shape[1], evidence.ravel())}
 
 

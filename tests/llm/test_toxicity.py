@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchcast.llm import queries
 from matchcast.llm.toxicity import ToxicityModel, score_toxicity
 from matchcast.operators.frames import local_table
-from tests.llm.corpus import documents, prose, stored_rows
+from tests.llm.corpus import documents, edited, prose, stored_rows
 from tests.support import assert_same_rows, by_key
 
 # A made-up insult.
@@ -50,6 +50,16 @@ def test_a_toxic_passage_stands_out_anywhere_in_a_long_text(spark):
     assert scores[3] < 0.1 and scores[4] == scores[5] < 0.1
 
 
+@pytest.mark.parametrize("stem", [INSULT[:4], INSULT])
+def test_a_stem_is_known_with_a_new_ending_at_any_place_of_a_window(spark, stem):
+    texts = [(n, prose(n, 60) + f" {stem}{n:x}" * (n % 3 == 0)) for n in range(150)]
+    corpus = documents(spark, texts)
+    model = ToxicityModel.fit(corpus, corpus.selectExpr("doc_id", "doc_id % 3 = 0 AS toxic"))
+    rows = [(at, edited(prose(500 + at, 64), at, tag=f"{stem}zy")) for at in range(64)]
+    scored = score_toxicity(documents(spark, rows), model).collect()
+    assert all(row.n_toxic_windows == 1 and row.score > 0.5 for row in scored)
+
+
 @pytest.mark.parametrize("label, is_toxic", [(0, False), (1, True), (None, False)])
 def test_without_both_classes_all_scores_are_equal(spark, label, is_toxic):
     corpus = documents(spark, [(n, prose(n, 40)) for n in range(20)])
