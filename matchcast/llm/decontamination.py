@@ -7,9 +7,9 @@ Punjani and Fleet, "Fast search in Hamming space with multi-index hashing" (2012
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -18,28 +18,18 @@ from pyspark.sql import functions as F
 
 from matchcast.llm import arrays
 from matchcast.llm.batches import (
+    annotate,
     computed_columns,
     gathered,
     keyed_texts,
     ragged,
     save_stage,
-    small_batches,
     with_findings,
 )
 from matchcast.llm.texts import ALPHANUMERIC, Texts
-from matchcast.operators.frames import local_table, union_sources
-
-_MATCH = pa.schema(
-    {
-        "doc_id": pa.int64(),
-        "variant": pa.int32(),
-        "item_id": pa.int64(),
-        "start": pa.int64(),
-        "end": pa.int64(),
-        "similarity": pa.float64(),
-    }
-)
-_MATCH_SCHEMA = "doc_id long, variant int, item_id long, start long, end long, similarity double"
+from matchcast.operators.frames import union_sources
+
+_MATCHES = "matches array<struct<item_id: long, start: long, end: long, similarity: double>>"
 
 
 @dataclass(frozen=True)
@@ -48,8 +38,8 @@ class Matching:
 
     Its SimHash over ``shingle_words``-word shingles must lie within ``radius`` of 64 bits of the
     item's, and their weighted Jaccard similarity must reach ``min_similarity``. The benchmark goes
-    to the executors in blocks of about ``block_shingles``, one for each pass over the corpus;
-    that bounds memory and changes no result.
+    to the executors in blocks of about ``block_shingles``, which bounds memory and changes no
+    result.
     """
 
     shingle_words: int = 2
@@ -71,25 +61,40 @@ def find_contamination(
     is always found. A shingle that ``n`` items share weighs ``1 / n`` in the similarity, so that
     the wording of a common template counts for little.
 
+    Documents meet the benchmark's first block as they stream by, without a shuffle. Any further
+    block takes a pass of its own, whose matches are joined to the documents.
+
     Long texts are searched whole. Null and empty texts match nothing, nor does an item with too
     few words for one shingle. Repeated rows and rows without an id are judged like any other, and
     a repeated item is reported once.
     """
-    texts = keyed_texts(documents)
+
+    def search(rows: DataFrame, items: Sequence[_Item]) -> DataFrame:
+        return annotate(rows, _BenchmarkBlock(items, matching).search, _MATCHES)
+
     blocks = gathered(_weighted_items(benchmark, matching), len, matching.block_shingles)
-    passes = (
-        save_stage(texts.mapInArrow(partial(_search, block, matching), _MATCH_SCHEMA))
-        for block in blocks
-    )
-    found = union_sources([local_table(documents.sparkSession, [], _MATCH_SCHEMA), *passes])
-    matches = F.array_sort(F.collect_set(F.struct("item_id", "start", "end", "similarity")))
-    findings = found.groupBy("doc_id", "variant").agg(matches.alias("matches"))
-    return with_findings(
-        documents.drop("matches", "contaminated"),
-        findings,
-        F.coalesce("finding.matches", F.array()).alias("matches"),
-        F.col("finding.matches").isNotNull().alias("contaminated"),
+    found = search(documents.drop("contaminated"), next(blocks, []))
+    has_match = F.size("matches") > 0
+    passes = [
+        save_stage(search(keyed_texts(documents), items).where(has_match).drop("text"))
+        for items in blocks
+    ]
+    if passes:
+        found = _with_further_matches(found, union_sources(passes))
+    in_order = F.array_sort(F.array_distinct("matches"))
+    return found.withColumns({"matches": in_order, "contaminated": has_match})
+
+
+def _with_further_matches(found: DataFrame, further: DataFrame) -> DataFrame:
+    findings = (
+        further.select("doc_id", "variant", F.explode("matches").alias("match"))
+        .groupBy("doc_id", "variant")
+        .agg(F.collect_set("match").alias("matches"))
     )
+    united = F.concat("document.matches", F.coalesce("finding.matches", F.array()))
+    # The documents have no column of this name yet.
+    joined = with_findings(found, findings, united.alias("contaminated"))
+    return joined.drop("matches").withColumnRenamed("contaminated", "matches")
 
 
 @dataclass(frozen=True)
@@ -191,63 +196,58 @@ def window_size(shingles: int) -> int:
     return size
 
 
-class _BenchmarkIndex:
-    """For each window size, the fingerprints of the items of that size."""
+class _BenchmarkBlock:
+    """Some items of a benchmark, which each task indexes when it first searches for them."""
 
     WINDOWS_AT_ONCE = 2**13
 
-    def __init__(self, items: Sequence[_Item], radius: int):
+    def __init__(self, items: Sequence[_Item], matching: Matching):
+        self._items, self._matching = items, matching
+
+    def search(self, column: pa.Array) -> dict:
+        """Each text's ``matches``: for every item the candidate that fits best, if well enough."""
+        shingles, offsets = _shingles(column, self._matching.shingle_words)
+        best = {}
+        for row, number, place in self._candidates(shingles, offsets):
+            item = self._items[number]
+            own, place = shingles[offsets[row] : offsets[row + 1]], place - offsets[row]
+            start, end = max(place, 0), min(place + len(item), len(own))
+            fit = -item.similarity(set(own[start:end].tolist())), start, end
+            best[row, number] = min(fit, best.get((row, number), fit))
+        matches = [[] for _ in range(len(column))]
+        for (row, number), (misfit, start, end) in best.items():
+            if -misfit >= self._matching.min_similarity:
+                end_word = end + self._matching.shingle_words - 1
+                matches[row].append((self._items[number].item_id, start, end_word, -misfit))
+        return {"matches": matches}
+
+    @cached_property
+    def _indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
+        """For each window size, its items' fingerprints with the item and the place of each."""
         by_size = defaultdict(list)
-        for number, item in enumerate(items):
+        for number, item in enumerate(self._items):
             size = window_size(len(item))
             fingerprints = SlidingSimHash(item.shingles, size).fingerprints(size)
             places = np.arange(len(fingerprints))
             by_size[size].append((fingerprints, np.full_like(places, number), places))
-        self._sizes = {}
+        indexes = {}
         for size, parts in by_size.items():
             fingerprints, numbers, places = map(np.concatenate, zip(*parts))
-            self._sizes[size] = HammingIndex(fingerprints, radius), numbers, places
+            indexes[size] = HammingIndex(fingerprints, self._matching.radius), numbers, places
+        return indexes
 
-    def candidates(
+    def _candidates(
         self, shingles: np.ndarray, offsets: np.ndarray
     ) -> Iterator[tuple[int, int, int]]:
         """Each text, item and place in ``shingles`` at which the item may begin."""
-        largest = max(self._sizes)
+        largest = max(self._indexes, default=1)
         for first in range(0, len(shingles), self.WINDOWS_AT_ONCE):
             stretch = SlidingSimHash(
                 shingles[first:][: self.WINDOWS_AT_ONCE + largest - 1], largest
             )
-            for size, (index, numbers, places) in self._sizes.items():
+            for size, (index, numbers, places) in self._indexes.items():
                 windows, listed = index.search(stretch.fingerprints(size)[: self.WINDOWS_AT_ONCE])
                 rows = arrays.row_at(offsets, first + windows)
                 found = np.column_stack([rows, numbers[listed], first + windows - places[listed]])
                 within_text = first + windows + size <= offsets[rows + 1]
                 yield from set(map(tuple, found[within_text].tolist()))
-
-
-def _search(
-    items: Sequence[_Item], matching: Matching, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    index = _BenchmarkIndex(items, matching.radius)
-    for batch in small_batches(batches, "text"):
-        shingles, offsets = _shingles(batch["text"], matching.shingle_words)
-        best = {}
-        for row, number, place in index.candidates(shingles, offsets):
-            own, place = shingles[offsets[row] : offsets[row + 1]], place - offsets[row]
-            start, end = max(place, 0), min(place + len(items[number]), len(own))
-            fit = -items[number].similarity(set(own[start:end].tolist())), start, end
-            best[row, number] = min(fit, best.get((row, number), fit))
-        matches = [
-            {
-                "doc_id": batch["doc_id"][row],
-                "variant": batch["variant"][row],
-                "item_id": items[number].item_id,
-                "start": start,
-                "end": end + matching.shingle_words - 1,
-                "similarity": -misfit,
-            }
-            for (row, number), (misfit, start, end) in best.items()
-            if -misfit >= matching.min_similarity
-        ]
-        if matches:
-            yield pa.RecordBatch.from_pylist(matches, _MATCH)

@@ -7,7 +7,7 @@ from matchcast.llm import queries
 from matchcast.llm.decontamination import HammingIndex, Matching, SlidingSimHash, find_contamination
 from matchcast.operators.frames import local_table
 from tests.llm.corpus import documents, edited, prose, stored_rows
-from tests.support import by_key, rows_of
+from tests.support import by_key, physical_plan, rows_of
 
 
 def benchmark(spark, rows):
@@ -77,6 +77,20 @@ def test_a_template_that_all_items_share_is_no_contamination(spark):
     assert matched == [(1, []), (2, [7]), (2, [7]), (None, [8])]
 
 
+def test_matches_of_all_blocks_are_united_and_one_block_needs_no_join(spark):
+    items = [(n, prose(n, 20)) for n in range(4)]
+    text = " ".join(text for _, text in items)
+    rows = local_table(spark, [(1, text), (1, text), (None, text)], "doc_id long, text string")
+    at_once, in_blocks = (
+        find_contamination(rows, benchmark(spark, items), Matching(block_shingles=size))
+        for size in (1000, 1)
+    )
+    matches = [(n, 20 * n, 20 * n + 20, 1.0) for n in range(4)]
+    expected = [(doc_id, text, matches, True) for doc_id in (1, 1, None)]
+    assert rows_of(at_once) == rows_of(in_blocks) == expected
+    assert not any(step in physical_plan(at_once) for step in ("Join", "Exchange"))
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     found = find_contamination(documents(spark, [(1, "a b c")]), benchmark(spark, []))
     assert rows_of(found) == [(1, "a b c", [], False)]
