@@ -67,6 +67,7 @@ def find_contamination(
     Long texts are searched whole. Null and empty texts match nothing, nor does an item with too
     few words for one shingle. Repeated rows and rows without an id are judged like any other, and
     a repeated item is reported once.
+    An empty table gives an empty one. Other columns pass through, unless named like an added one.
     """
 
     def search(rows: DataFrame, items: Sequence[_Item]) -> DataFrame:

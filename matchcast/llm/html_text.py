@@ -49,6 +49,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Each row is rendered alone and whole, without a shuffle, so repeated rows and null ids are like
     any others. Broken markup is mended as a browser would; a null page has the empty text, and a
     page without a title a null one.
+    An empty table gives an empty one. Other columns pass through, unless named like an added one.
     """
 
     def compute(column: pa.Array) -> dict:

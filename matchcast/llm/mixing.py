@@ -95,6 +95,7 @@ def mix_sources(
     Only token counts are shuffled, and no leaf is sorted, however large. A null language or source
     is a name like any other. Texts without tokens are left out. Repeated rows count each time and
     are taken together, sharing what is left if the prefix ends in them.
+    An empty table gives an empty one. Other columns pass through, unless named like an added one.
     """
     domain = F.coalesce(by_value(F.col("source"), mixture.domain_of_source), F.lit("other"))
     path = F.array(domain, F.col("lang").cast("string"), F.col("source").cast("string"))

@@ -34,6 +34,7 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     Shingles are 64-bit hashes. A null or wordless text has none and is linked with nothing. Long
     texts are processed whole. Rows that share an id are one document with several texts. A row
     without an id is linked with nothing, has a null ``component_id`` and is kept.
+    An empty table gives an empty one. Other columns pass through, unless named like an added one.
     """
     signatures, components = _link(documents, similarity)
     findings = (

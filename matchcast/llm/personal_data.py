@@ -132,6 +132,7 @@ def find_personal_data(
 
     Each row is scanned alone and whole, without a shuffle, so repeated rows and null ids are like
     any others. A null or empty text has no spans and stays as it is.
+    An empty table gives an empty one. Other columns pass through, unless named like an added one.
     """
     return with_spans(documents, partial(_scan, tagger, min_confidence), KINDS)
 

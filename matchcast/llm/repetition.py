@@ -57,6 +57,7 @@ def check_quality(documents: DataFrame, rules: QualityRules = QualityRules()) ->
 
     Each row is judged alone and whole, without a shuffle, so repeated rows and null ids get a
     verdict like any other. A null text is empty: its measures are zero and it is not kept.
+    An empty table gives an empty one. Other columns pass through, unless named like an added one.
     """
     too_repetitive = 100 * F.col("n_repeat_words") > rules.max_phrase_percent * F.col("n_words")
     base_failed = (F.col("n_words") < rules.min_words) | too_repetitive

@@ -50,6 +50,7 @@ def remove_repeated_words(
     Words are runs of anything but ASCII white space. A null text is empty, and long texts are
     processed whole. Repeated rows count as one and get equal results; other texts that share an
     id are ordered by their hashes. A row without an id neither loses words nor takes any.
+    An empty table gives an empty one. Other columns pass through, unless named like an added one.
     """
     windows = Windows(as_words, min_words, _TYPICAL_WORD_BYTES)
 

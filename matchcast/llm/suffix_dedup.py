@@ -55,6 +55,7 @@ def remove_repeated_bytes(
 
     A null text is empty, and long texts are processed whole. Repeats within one ``doc_id`` stay,
     so repeated rows get equal results. A row without an id neither loses bytes nor takes any.
+    An empty table gives an empty one. Other columns pass through, unless named like an added one.
     """
     windows = Windows(as_bytes, min_length, unit_bytes=1)
     shared = shared_passages(documents, windows, layout)

@@ -120,6 +120,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     The score depends on the text alone. Each row is scored whole, without a shuffle, so repeated
     rows and null ids are like any others. A null or empty text scores as one without toxic windows.
+    An empty table gives an empty one. Other columns pass through, unless named like an added one.
     """
     compute = partial(_score, model.dictionaries, model.threshold, model.coefficients)
     return annotate(documents, compute, "score double, n_windows long, n_toxic_windows long")
