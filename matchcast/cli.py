@@ -61,10 +61,12 @@ _OPTIONS = {
         "default": MAX_BINS,
         "help": "most ranges that trees cut a feature into",
     },
+    "no-overlap": {"action": "store_true", "help": "begin a tree only when the last is finished"},
     "version": {"default": RELEASE_VERSION, "help": "version that the release is known by"},
     "keep": {"choices": FEED_STREAMS, "default": "all", "help": "which predictions to keep"},
     "interval": {"help": "keep running with this trigger, such as '2 minutes'"},
 }
+_TRAINING_OPTIONS = ("models", "no-tuning", "max-bins", "no-overlap")
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
 
@@ -95,7 +97,7 @@ def _sets(spark: SparkSession, args: Namespace) -> PreparedSets:
 
 
 def _specs(args: Namespace) -> list[ModelSpec]:
-    chosen = (MODEL_SPECS[name].with_max_bins(args.max_bins) for name in args.models)
+    chosen = (MODEL_SPECS[m].with_growth(args.max_bins, not args.no_overlap) for m in args.models)
     return [spec.without_tuning() if args.no_tuning else spec for spec in chosen]
 
 
@@ -142,7 +144,7 @@ def build_store(spark: SparkSession, args: Namespace) -> None:
     preparation.store_from_sets(_sets(spark, args), FeatureStore(spark, args.store))
 
 
-@command("sets", "scalers", "registry", "models", "no-tuning", "max-bins")
+@command("sets", "scalers", "registry", *_TRAINING_OPTIONS)
 def train(spark: SparkSession, args: Namespace) -> None:
     """Tune, evaluate and store models, starting from the saved sets."""
     registry = ModelRegistry(spark, args.registry)
@@ -150,7 +152,7 @@ def train(spark: SparkSession, args: Namespace) -> None:
     _show(training.training_summary(spark, trained))
 
 
-@command("tables|data", "output", "training-only", "force", "models", "no-tuning", "max-bins")
+@command("tables|data", "output", "training-only", "force", *_TRAINING_OPTIONS)
 def run(spark: SparkSession, args: Namespace) -> None:
     """Extract, prepare and train in one go, from the tables or from a loose data folder."""
     job = end_to_end.events_to_models if args.tables else end_to_end.documents_to_models

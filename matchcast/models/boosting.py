@@ -1,161 +1,187 @@
-"""Gradient-boosted trees, fitted, stored and applied by Spark ML."""
+"""Gradient boosting in which one pass over the examples serves every model, setting and fold.
+
+The examples are binned once and stay partitioned, each with its running prediction, the margin,
+under every fit. A pass is one Spark job that sums gradients by fit, node, feature and bin. Only
+those sums reach the Spark driver; their size depends on the settings and not on the rows. The
+number of passes depends on nothing but the longest and the deepest setting.
+
+Every ``TREES_PER_CHECKPOINT`` trees the margins are written to the shared folder. Between those
+writes a pass changes nothing, so a lost executor costs only the tasks that it was running.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections import defaultdict
+from collections.abc import Callable, Hashable, Sequence
+from contextlib import ExitStack, closing
+from dataclasses import dataclass, field
 from functools import partial
-from threading import BoundedSemaphore
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from matchcast.models.examples import NO_FOLD, Examples
+from pyspark.sql import DataFrame
+
+from matchcast.models import histograms
+from matchcast.models.binning import Bins
+from matchcast.models.ensembles import BoostedTrees, PlainTree
+from matchcast.models.examples import NO_FOLD, ExampleTable
+from matchcast.models.growth import Cohort, ErrorSums, Fit
+from matchcast.models.histograms import Layout, Request
 from matchcast.models.specs import Candidate
+from matchcast.operators.frames import union_sources
 from matchcast.session import run_concurrently
-from matchcast.sources.workspace import shared_folder
-
-Ensemble = GBTRegressionModel | GBTClassificationModel
-
-# A fit is a chain of short jobs, one per tree level, so it takes several to keep a cluster busy.
-# But each also caches a binned copy of its examples.
-MAX_CONCURRENT_FITS = 20
-
-_running_fits = BoundedSemaphore(MAX_CONCURRENT_FITS)
-_FEATURES, _OUTPUT = "_tree_features", "_tree_output"
+from matchcast.sources.workspace import cached_copy
 
+TREES_PER_CHECKPOINT = 16
+# The most partial sums that one task, or the Spark driver, adds up.
+FAN_IN = 16
+# A task's work in cells, lanes times examples: the least that pays for its sums, and the most.
+MIN_TASK_CELLS, MAX_TASK_CELLS = 2**16, 2**24
 
-# On creation a PySpark model wraps each of its trees in a Python object. Over a whole grid that
-# takes minutes, and nothing here needs them.
-class _RegressionModel(GBTRegressionModel):
-    trees = None
 
+class Trial(NamedTuple):
+    """One setting for one target of a table, fitted outside a fold or by default on all rows."""
 
-class _ClassificationModel(GBTClassificationModel):
-    trees = None
+    table: ExampleTable
+    target: str
+    candidate: Candidate
+    held_out: int = NO_FOLD
 
-
-class _Regressor(GBTRegressor):
-    _create_model = staticmethod(_RegressionModel)
-
-
-class _Classifier(GBTClassifier):
-    _create_model = staticmethod(_ClassificationModel)
+    @property
+    def fit(self) -> Fit:
+        """Trials that differ only in their number of trees share a fit."""
+        return Fit(self.target, self.candidate.learning_rate, self.held_out)
 
 
 @dataclass(frozen=True)
-class BoostedTrees:
-    """One ensemble for a regression, or one for each class against the rest."""
-
-    ensembles: tuple[Ensemble, ...]
-
-    @property
-    def outputs(self) -> int:
-        return len(self.ensembles)
-
-    def predict(self, df: DataFrame, features: Sequence[Column], names: Sequence[str]) -> DataFrame:
-        """Add the outputs under the given names. The classes' probabilities sum to 1."""
-        scored = df.drop(*names).withColumn(_FEATURES, array_to_vector(F.array(*features)))
-        for name, ensemble in zip(names, self.ensembles, strict=True):
-            scored = ensemble.transform(scored).withColumnRenamed(_OUTPUT, name)
-        if self.outputs > 1:
-            total = sum(map(F.col, names))
-            scored = scored.withColumns({name: vector_to_array(F.col(name))[1] for name in names})
-            scored = scored.withColumns({name: F.col(name) / total for name in names})
-        return scored.drop(_FEATURES)
-
-    def head(self, trees: int) -> BoostedTrees:
-        """The model that a fit with fewer trees would have given."""
-        return BoostedTrees(tuple(_first_trees(ensemble, trees) for ensemble in self.ensembles))
-
-    def importances(self) -> np.ndarray:
-        """Each feature's share of the trees' reduction in squared error; zeros if none splits."""
-        gains = sum(map(_gains_by_feature, self.ensembles))
-        return gains / (gains.sum() or 1)
-
-    def save(self, folder: str) -> dict:
-        """Write the ensembles, and return the parameters that ``load`` needs."""
-        for index, ensemble in enumerate(self.ensembles):
-            ensemble.save(f"{folder}/ensemble-{index}")
-        return {"outputs": self.outputs}
-
-    @classmethod
-    def load(cls, folder: str, parameters: dict, features: int) -> BoostedTrees:
-        outputs = parameters["outputs"]
-        kind = GBTRegressionModel if outputs == 1 else GBTClassificationModel
-        ensembles = tuple(kind.load(f"{folder}/ensemble-{index}") for index in range(outputs))
-        if {ensemble.numFeatures for ensemble in ensembles} != {features}:
-            raise ValueError(f"the trees were not fitted on {features} features")
-        return cls(ensembles)
-
-
-def fit_boosted(examples: Examples, candidate: Candidate, held_out: int = NO_FOLD) -> BoostedTrees:
-    """Fit one setting on the examples outside a fold.
-
-    Spark ML checkpoints a fit in the shared folder every ten trees, so a lost executor costs no
-    more than those.
+class Sweep:
+    """The trees and held-out errors of the trials that were boosted together."""
+
+    _cohorts: dict[Trial, Cohort] = field(default_factory=dict)
+
+    def errors(self, trial: Trial) -> ErrorSums:
+        cohort = self._cohorts[trial]
+        return cohort.errors[trial.candidate.trees][cohort.fits.index(trial.fit)]
+
+    def model(self, trial: Trial) -> BoostedTrees:
+        cohort, size = self._cohorts[trial], trial.candidate.trees
+        bins, first = cohort.bins, cohort.fits.index(trial.fit) * cohort.outputs
+        lanes = slice(first, first + cohort.outputs)
+        splits = np.stack([tree.splits[lanes] for tree in cohort.trees[:size]], axis=1)
+        leaves = np.stack([tree.leaves[lanes] for tree in cohort.trees[:size]], axis=1)
+        leaves[:, 0] += cohort.starts[lanes]
+        features, thresholds = bins.features[splits], bins.upper_edges[splits]
+        chains = zip(features.tolist(), thresholds.tolist(), leaves.tolist())
+
+        gains = np.stack([gains[lanes] for gains in cohort.gains[:size]], axis=1)
+        return BoostedTrees.of(
+            trial.table.rows.sparkSession,
+            [list(map(PlainTree, *chain)) for chain in chains],
+            np.bincount(features.ravel(), gains.ravel(), len(bins.cuts)).tolist(),
+        )
+
+
+def boost(trials: Sequence[Trial]) -> Sweep:
+    """Fit all trials in step, and score each on its held-out fold along the way.
+
+    A regression starts from the mean and follows the squared error. A classifier starts from the
+    classes' shares and takes Newton steps on the softmax loss, with a tree for each class in every
+    step. Each trial needs a labelled example outside its fold.
     """
-    spark = examples.rows.sparkSession
-    shared_folder(spark)
-    rows = examples.rows.where(F.col("fold") != held_out).select(
-        array_to_vector(F.array(*examples.columns)).alias(_FEATURES), "label", "weight"
+    if not trials:
+        return Sweep()
+    spark = trials[0].table.rows.sparkSession
+    sharing_bins = _grouped(trials, lambda trial: (trial.table, trial.candidate.max_bins))
+    tables = run_concurrently(
+        spark, *(partial(_BinnedTable, number, own) for number, own in enumerate(sharing_bins))
     )
-    settings = {
-        "featuresCol": _FEATURES,
-        "weightCol": "weight",
-        "maxIter": candidate.trees,
-        "maxDepth": candidate.depth,
-        "maxBins": candidate.max_bins,
-        # Spark's losses are twice the usual ones, and so are its gradients.
-        "stepSize": candidate.learning_rate / 2,
-        "seed": 42,
-    }
-
-    def fit_class(index: int) -> Ensemble:
-        learner = _Classifier(predictionCol="", **settings)
-        learner.setRawPredictionCol("").setProbabilityCol(_OUTPUT)
-        return _fit(learner, rows.withColumn("label", (F.col("label") == index).cast("double")))
-
-    if examples.classes is None:
-        return BoostedTrees((_fit(_Regressor(predictionCol=_OUTPUT, **settings), rows),))
-    fits = (partial(fit_class, index) for index in range(examples.classes))
-    return BoostedTrees(tuple(run_concurrently(spark, *fits)))
-
-
-def _fit(learner: GBTRegressor | GBTClassifier, rows: DataFrame) -> Ensemble:
-    with _running_fits:
-        return learner.fit(rows)
-
-
-def _gains_by_feature(ensemble: Ensemble) -> np.ndarray:
-    """Unlike ``featureImportances``, this counts a tree only as far as the model follows it.
-
-    Otherwise the many late trees, which fit little but noise, would outweigh the first.
-    """
-    gains = np.zeros(ensemble.numFeatures)
-    for tree, weight in zip(ensemble._java_obj.trees(), ensemble.treeWeights):
-        nodes = [(tree.rootNode(), 1 if weight == 1 else weight * (1 - weight))]
-        while nodes:
-            node, share = nodes.pop()
-            if node.toString().startswith("InternalNode"):
-                gains[node.split().featureIndex()] += share * node.gain()
-                left, right = node.leftChild(), node.rightChild()
-                # A node predicts its rows' mean, which tells how they divide among its children.
-                low, mean, high = (each.prediction() for each in (left, node, right))
-                to_right = np.clip((mean - low) / (high - low), 0, 1) if high != low else 0.5
-                nodes += [(left, share * (1 - to_right)), (right, share * to_right)]
-    return gains
-
-
-def _first_trees(ensemble: Ensemble, count: int) -> Ensemble:
-    """Spark ML has a public constructor for this, but only on its JVM side."""
-    if count >= ensemble.getNumTrees:
-        return ensemble
-    whole = ensemble._java_obj
-    parts = whole.uid(), whole.trees()[:count], whole.treeWeights()[:count]
-    shorter = type(ensemble)(ensemble._new_java_obj(whole.getClass().getName(), *parts))
-    return ensemble._copyValues(shorter)
+    cohorts = [cohort for table in tables for cohort in table.cohorts]
+
+    with closing(_Margins(tables)) as margins:
+        while not all(cohort.is_done for cohort in cohorts):
+            if max(cohort.backlog for cohort in cohorts) > TREES_PER_CHECKPOINT:
+                margins.checkpoint(_requests(tables))
+                for cohort in cohorts:
+                    cohort.margins_were_stored()
+            requests = _requests(tables)
+            for number, sums in margins.summed(requests).items():
+                cohorts[number].advance(requests[number], sums)
+    return Sweep({trial: cohort for table in tables for trial, cohort in table.cohort_of.items()})
+
+
+def fit_boosted(table: ExampleTable, candidate: Candidate) -> dict[str, BoostedTrees]:
+    """One setting fitted on all examples, for each target of a table."""
+    trials = [Trial(table, target, candidate) for target in table.targets]
+    sweep = boost(trials)
+    return {trial.target: sweep.model(trial) for trial in trials}
+
+
+def _grouped(trials: Sequence[Trial], key: Callable[[Trial], Hashable]) -> list[list[Trial]]:
+    groups = defaultdict(list)
+    for trial in trials:
+        groups[key(trial)].append(trial)
+    return list(groups.values())
+
+
+class _BinnedTable:
+    """The binned ``rows`` that some trials share, and the cohorts that grow on them."""
+
+    def __init__(self, number: int, trials: Sequence[Trial]):
+        table = trials[0].table
+        bins = Bins.fit(table.rows, table.columns, trials[0].candidate.max_bins)
+        self.number, self.cohorts, self.cohort_of = number, [], {}
+        for alike in _grouped(trials, lambda each: (each.candidate.depth, each.candidate.overlap)):
+            fits, setting = list(dict.fromkeys(trial.fit for trial in alike)), alike[0].candidate
+            sizes = {trial.candidate.trees for trial in alike}
+            self.cohorts.append(Cohort(table, bins, fits, setting.depth, setting.overlap, sizes))
+            self.cohort_of.update(dict.fromkeys(alike, self.cohorts[-1]))
+        self.layout = Layout(bins.starts, sum(cohort.lanes for cohort in self.cohorts))
+
+        cells = table.rows.count() * self.layout.lanes
+        cores = table.rows.sparkSession.sparkContext.defaultParallelism
+        tasks = math.ceil(np.clip(cores, cells / MAX_TASK_CELLS, cells / MIN_TASK_CELLS))
+        examples = table.rows.select("fold", "weight", *table.columns, *table.label_columns)
+        self.rows = examples.repartition(tasks).mapInArrow(
+            partial(histograms.bin_examples, number, bins.cuts, self.layout),
+            histograms.STATE_SCHEMA,
+        )
+
+
+def _requests(tables: Sequence[_BinnedTable]) -> list[Request]:
+    return [
+        cohort.request(table.number, end - cohort.lanes)
+        for table in tables
+        for cohort, end in zip(table.cohorts, accumulate(each.lanes for each in table.cohorts))
+    ]
+
+
+class _Margins:
+    """The binned examples of all tables with their margins, stored and cached."""
+
+    def __init__(self, tables: Sequence[_BinnedTable]):
+        self._layouts, self._copy = [table.layout for table in tables], ExitStack()
+        self._replace(union_sources(table.rows for table in tables))
+
+    def summed(self, requests: Sequence[Request]) -> dict[int, np.ndarray]:
+        """One pass. The partitions' sums meet in a tree, so that no process gets many of them."""
+        work = partial(histograms.sum_partition, self._layouts, requests)
+        sums, parts = self._rows.mapInArrow(work, histograms.SUMS_SCHEMA), self._partitions
+        while parts > FAN_IN:
+            parts = math.ceil(parts / FAN_IN)
+            sums = sums.repartition(parts).mapInArrow(histograms.merge_sums, histograms.SUMS_SCHEMA)
+        return histograms.add_up(sums.toArrow().to_batches())
+
+    def checkpoint(self, requests: Sequence[Request]) -> None:
+        work = partial(histograms.apply_recent_trees, self._layouts, requests)
+        self._replace(self._rows.mapInArrow(work, histograms.STATE_SCHEMA))
+
+    def close(self) -> None:
+        self._copy.close()
+
+    def _replace(self, rows: DataFrame) -> None:
+        with self._copy:
+            self._copy = ExitStack()
+            self._rows = self._copy.enter_context(cached_copy(rows))
+        self._partitions = self._rows.rdd.getNumPartitions()

@@ -12,7 +12,7 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, CrossValidatorModel
 from pyspark.sql import DataFrame
 
-from matchcast.models.examples import Examples
+from matchcast.models.examples import Examples, ExampleTable
 from matchcast.models.specs import ModelSpec
 from matchcast.models.tuning import tune
 from matchcast.operators.frames import local_table
@@ -37,13 +37,13 @@ def cross_validate(
 
 
 def compare_learners(
-    spec: ModelSpec, examples: Examples, rivals: Mapping[str, Estimator] | None = None
+    spec: ModelSpec, table: ExampleTable, rivals: Mapping[str, Estimator] | None = None
 ) -> DataFrame:
     """The mean and spread over the folds of a model's best candidate and of each rival.
 
     By default the rivals are a linear regression and a random forest.
     """
-    spark = examples.rows.sparkSession
+    spark, examples = table.rows.sparkSession, table.by_target[spec.name]
     rivals = rivals or {
         # The indicators add up to the intercept; a slight penalty keeps the fit determined.
         "linear": LinearRegression(regParam=1e-6),
@@ -51,7 +51,7 @@ def compare_learners(
     }
     own, *validated = run_concurrently(
         spark,
-        partial(tune, spec.name, examples, spec.candidates),
+        lambda: tune({spec: table})[spec.name],
         *(partial(cross_validate, examples, rival, spec.metric) for rival in rivals.values()),
     )
     scores = {own.winner.candidate.family: (own.winner.mean_score, own.winner.std_score)}

@@ -7,7 +7,7 @@ no learner has to read the rows again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -25,15 +25,18 @@ NO_FOLD = -1
 MAX_FOLDS = 1_000
 
 
-@dataclass(frozen=True)
-class Examples:
-    """Distinct rows of ``x0``, ``x1`` and so on, ``label`` and ``fold``, each with a ``weight``.
+@dataclass(frozen=True, eq=False)
+class ExampleTable:
+    """Distinct rows of features ``x0``, ``x1``, ..., labels ``y0``, ``y1``, ... and ``fold``.
 
-    ``classes`` is the number of classes of the label, or None for a regression.
+    Each has a ``weight``. Models that learn from the same features share one table, in which a
+    label is null where a row lacks that target. ``classes`` is the number of classes of the
+    labels, or None for regressions.
     """
 
     rows: DataFrame
     feature_names: tuple[str, ...]
+    targets: tuple[str, ...]
     classes: int | None = None
 
     @classmethod
@@ -41,20 +44,61 @@ class Examples:
         cls,
         train: DataFrame,
         feature_names: Sequence[str],
-        label: Column,
+        labels: Mapping[str, Column],
         fold: Column | None = None,
         classes: int | None = None,
-    ) -> Examples:
-        """Count the labelled rows of ``train``. A feature that is absent or null is 0."""
+    ) -> ExampleTable:
+        """Count the rows of ``train`` that have a label. A feature that is absent or null is 0."""
         available = set(train.columns)
         features = [finite_or(feature_value(name, available), 0.0) for name in feature_names]
+        known = {f"y{at}": finite_or_null(y.cast("double")) for at, y in enumerate(labels.values())}
         labelled = train.select(
             *(value.alias(f"x{place}") for place, value in enumerate(features)),
-            finite_or_null(label.cast("double")).alias("label"),
+            *(label.alias(name) for name, label in known.items()),
             (F.lit(0) if fold is None else fold).alias("fold"),
-        ).dropna(subset="label")
+        ).dropna("all", subset=list(known))
         counted = labelled.groupBy(*labelled.columns).agg(F.count("*").alias("weight"))
-        return cls(materialize(counted), tuple(feature_names), classes)
+        return cls(materialize(counted), tuple(feature_names), tuple(labels), classes)
+
+    @property
+    def columns(self) -> list[str]:
+        return [f"x{place}" for place in range(len(self.feature_names))]
+
+    @property
+    def label_columns(self) -> list[str]:
+        return [f"y{place}" for place in range(len(self.targets))]
+
+    @cached_property
+    def by_target(self) -> dict[str, Examples]:
+        """Each target's own view of the table."""
+        views = (
+            self.rows.select(*self.columns, F.col(label).alias("label"), "fold", "weight")
+            for label in self.label_columns
+        )
+        return {
+            target: Examples(view.dropna(subset="label"), self.feature_names, self.classes)
+            for target, view in zip(self.targets, views)
+        }
+
+
+@dataclass(frozen=True)
+class Examples:
+    """The rows of an ``ExampleTable`` that have one target, which is their ``label``."""
+
+    rows: DataFrame
+    feature_names: tuple[str, ...]
+    classes: int | None = None
+
+    @classmethod
+    def count(
+        cls,
+        train: DataFrame,
+        feature_names: Sequence[str],
+        label: Column,
+        fold: Column | None = None,
+    ) -> Examples:
+        """The examples of a regression that shares its table with no other."""
+        return ExampleTable.count(train, feature_names, {"label": label}, fold).by_target["label"]
 
     @property
     def columns(self) -> list[str]:
@@ -70,24 +114,24 @@ class Examples:
     @cached_property
     def _fold_summaries(self) -> list[Row]:
         summary = self.rows.groupBy("fold").agg(
-            F.bit_xor(F.xxhash64(*self.rows.columns)).alias("content"),
             F.sum("weight").alias("weight"),
             F.array(*self.totals(F.col("weight"))).alias("totals"),
+            F.sum(F.col("label") ** 2 * F.col("weight")).alias("squares"),
             F.min("label").alias("lowest_label"),
+            F.max("label").alias("highest_label"),
             F.array(*map(F.min, self.columns)).alias("lowest"),
             F.array(*map(F.max, self.columns)).alias("highest"),
         )
         return sorted(collect_bounded(summary, MAX_FOLDS, "folds"))
 
-    @property
-    def digest(self) -> tuple:
-        """Equal for equal examples, whatever their order."""
-        return self.classes, *((s.fold, s.weight, s.content) for s in self._fold_summaries)
-
     @property
     def lowest_label(self) -> float:
         return min(summary.lowest_label for summary in self._fold_summaries)
 
+    @property
+    def highest_label(self) -> float:
+        return max(summary.highest_label for summary in self._fold_summaries)
+
     @property
     def folds(self) -> list[int]:
         """The folds that have rows."""
@@ -98,6 +142,13 @@ class Examples:
         kept = [summary for summary in self._fold_summaries if summary.fold != held_out]
         return np.sum([s.totals for s in kept], axis=0) / sum(s.weight for s in kept)
 
+    def label_variance(self, fold: int) -> float:
+        """The population variance of the label within one fold; exactly 0 if it is constant."""
+        (own,) = (summary for summary in self._fold_summaries if summary.fold == fold)
+        if own.lowest_label == own.highest_label:
+            return 0.0
+        return own.squares / own.weight - (own.totals[0] / own.weight) ** 2
+
     def varying_features(self, held_out: int = NO_FOLD) -> list[int]:
         """The places of the features that are not constant outside one fold."""
         kept = [summary for summary in self._fold_summaries if summary.fold != held_out]

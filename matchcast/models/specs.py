@@ -20,7 +20,9 @@ class Candidate:
     """One learner setting. ``number`` is its place in its family's grid, from 1.
 
     Trees may split between any two values of a feature that has up to ``max_bins`` of them, and
-    at that many quantiles of any other.
+    at that many quantiles of the values of any other. With ``overlap`` a tree is begun in every
+    pass over the examples, while the trees before it still lack their lowest levels. Without it
+    a tree waits for the one before, which takes ``depth`` times as many passes.
     """
 
     family: str
@@ -29,6 +31,7 @@ class Candidate:
     depth: int | None = None
     trees: int | None = None
     max_bins: int = MAX_BINS
+    overlap: bool = True
 
 
 @dataclass(frozen=True)
@@ -60,9 +63,10 @@ class ModelSpec:
         """The same model with only the first setting of its grid."""
         return replace(self, candidates=self.candidates[:1])
 
-    def with_max_bins(self, max_bins: int) -> ModelSpec:
-        finer = (replace(candidate, max_bins=max_bins) for candidate in self.candidates)
-        return replace(self, candidates=tuple(finer))
+    def with_growth(self, max_bins: int = MAX_BINS, overlap: bool = True) -> ModelSpec:
+        """The same grid with another way to grow its trees; see ``Candidate``."""
+        changed = (replace(each, max_bins=max_bins, overlap=overlap) for each in self.candidates)
+        return replace(self, candidates=tuple(changed))
 
 
 def boosting_grid(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from matchcast.functions.numeric import finite_or
 from matchcast.models.base import feature_value, output_name
-from matchcast.models.boosting import BoostedTrees
+from matchcast.models.ensembles import BoostedTrees
 from matchcast.models.poisson import PoissonRegression
 from matchcast.models.specs import BOOSTED, POISSON
 from matchcast.operators.frames import local_table

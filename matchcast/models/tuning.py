@@ -2,37 +2,38 @@
 
 from __future__ import annotations
 
-import hashlib
-from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass
 from functools import partial
-from itertools import chain
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from matchcast import __version__
-from matchcast.functions.markets import favourite_class
-from matchcast.models.boosting import MAX_CONCURRENT_FITS, BoostedTrees, fit_boosted
-from matchcast.models.examples import NO_FOLD, Examples
+from matchcast.models.boosting import Sweep, Trial, boost
+from matchcast.models.ensembles import BoostedTrees
+from matchcast.models.examples import NO_FOLD, ExampleTable
 from matchcast.models.poisson import PoissonRegression, fit_poisson
-from matchcast.models.specs import BOOSTED, Candidate
+from matchcast.models.specs import BOOSTED, Candidate, ModelSpec
 from matchcast.operators import evaluation
-from matchcast.operators.frames import local_table, union_sources
+from matchcast.operators.frames import local_table
 from matchcast.session import run_concurrently
-from matchcast.sources import storage
 
 Predictor = BoostedTrees | PoissonRegression
 
 _FOLD_SCORES = (
     "model string, family string, candidate_no int, fold int, row_count bigint, mae double, "
-    "r2 double, metric string, score double"
+    "r2 double, accuracy double, metric string, score double"
 )
 
 
+class _Scores(NamedTuple):
+    row_count: int
+    mae: float
+    r2: float | None
+    accuracy: float
+
+
 @dataclass(frozen=True)
 class CandidateResult:
     """How one candidate did on the folds, by the model's own metric."""
@@ -49,99 +50,91 @@ class CandidateResult:
 
 @dataclass(frozen=True)
 class Tuning:
-    """The outcome of a search. ``per_fold`` has the scores of each candidate on each fold."""
+    """The outcome of one model's search.
+
+    ``per_fold`` has the scores of each candidate on each fold, and ``refit`` gives the winner as
+    fitted on all folds.
+    """
 
     results: list[CandidateResult]
     winner: CandidateResult
     per_fold: DataFrame
+    refit: Callable[[], Predictor]
 
 
-def fit_candidate(examples: Examples, candidate: Candidate, held_out: int = NO_FOLD) -> Predictor:
-    """Fit a candidate of either family on the examples outside a fold; by default on all."""
-    if candidate.family == BOOSTED:
-        return fit_boosted(examples, candidate, held_out)
-    return fit_poisson(examples, held_out)
-
-
-def tune(
-    model: str, examples: Examples, candidates: Sequence[Candidate], journal: str | None = None
-) -> Tuning:
-    """Cross-validate the candidates on the examples' folds, side by side, and name the best.
+def tune(tables: Mapping[ModelSpec, ExampleTable]) -> dict[str, Tuning]:
+    """Cross-validate each model's candidates on its table, where its name is a target.
 
-    Candidates that differ only in their number of trees share one fit. With a ``journal`` folder,
-    each fit's scores are kept there under a digest of its examples and settings, so a search that
-    was stopped, or is asked for again, makes only the fits that it lacks. With rows in just one
-    fold nothing can be validated, and the first candidate wins.
+    All boosted candidates of all models grow in one sweep, on each fold and, as if on one more, on
+    all folds. So neither more settings nor more folds nor the refit cost another pass. With rows
+    in just one fold nothing can be validated, and the first candidate wins.
     """
-    if not examples.folds:
-        raise ValueError(f"{model} has no labelled training rows")
-    spark = examples.rows.sparkSession
-    folds = examples.folds if len(examples.folds) > 1 else []
-    validations = (
-        partial(_recall_or_validate, journal, model, examples, sharing, fold)
-        for sharing in _by_shared_fit(candidates)
-        for fold in folds
+    if not tables:
+        return {}
+    spark = next(iter(tables.values())).rows.sparkSession
+    trials = [trial for spec, table in tables.items() for trial in _trials(spec, table)]
+    boosted = [trial for trial in trials if trial.candidate.family == BOOSTED]
+    others = [t for t in trials if t.candidate.family != BOOSTED and t.held_out != NO_FOLD]
+    sweep, *validated = run_concurrently(
+        spark, partial(boost, boosted), *(partial(_validate_poisson, trial) for trial in others)
     )
-    validated = run_concurrently(spark, *validations, at_once=MAX_CONCURRENT_FITS)
-    per_fold = local_table(spark, chain(*validated), _FOLD_SCORES)
-    scores = sorted(per_fold.collect(), key=lambda row: row.fold)
-    ranking = {
-        (row.family, row.candidate_no): row
-        for row in evaluation.select_best_candidates(per_fold.coalesce(1)).collect()
-    }
-
-    results, winner = [], None
-    for candidate in candidates:
-        key = (candidate.family, candidate.number)
-        own = [row.score for row in scores if (row.family, row.candidate_no) == key]
-        ranked = ranking.get(key)
-        summary = (ranked.mean_score, ranked.std_score) if ranked else (None, None)
-        results.append(CandidateResult(candidate, own, *summary))
-        if winner is None or (ranked and ranked.is_selected):
-            winner = results[-1]
-    return Tuning(results, winner, per_fold)
-
-
-def _by_shared_fit(candidates: Sequence[Candidate]) -> list[list[Candidate]]:
-    """Groups that one fit serves, each with its most trees last. The slowest fits come first."""
-    groups = defaultdict(list)
-    for candidate in sorted(candidates, key=lambda c: (-(c.depth or 0), c.trees or 0)):
-        groups[replace(candidate, number=0, trees=None)].append(candidate)
-    return list(groups.values())
-
-
-def _recall_or_validate(
-    journal: str | None, model: str, examples: Examples, sharing: list[Candidate], fold: int
-) -> list:
-    if journal is None:
-        return _validate(model, examples, sharing, fold)
-    spark = examples.rows.sparkSession
-    fit = repr((__version__, spark.version, model, examples.digest, sharing, fold))
-    entry = f"{journal}/{hashlib.sha256(fit.encode()).hexdigest()}.json"
-    if not storage.exists(spark, entry):
-        storage.write_json(spark, entry, _validate(model, examples, sharing, fold))
-    return storage.read_json(spark, entry)
-
-
-def _validate(model: str, examples: Examples, sharing: list[Candidate], fold: int) -> list:
-    """The scores on one fold of candidates that share a fit on the others, a row for each."""
-    fitted = fit_candidate(examples, sharing[-1], fold)
-    unseen = examples.rows.where(F.col("fold") == fold)
-    features = [F.col(name) for name in examples.columns]
-    names = [f"output_{index}" for index in range(fitted.outputs)]
-    outputs = [F.col(name) for name in names]
-
-    def predictions(candidate: Candidate) -> DataFrame:
-        predictor = fitted.head(candidate.trees) if candidate.family == BOOSTED else fitted
-        return predictor.predict(unseen, features, names).select(
-            F.lit(model).alias("model"),
-            F.lit(candidate.family).alias("family"),
-            F.lit(candidate.number).alias("candidate_no"),
-            "fold",
-            "weight",
-            F.col("label").alias("actual"),
-            (favourite_class(outputs) if examples.classes else outputs[0]).alias("predicted"),
-        )
-
-    scores = evaluation.fold_scores(union_sources(map(predictions, sharing)), "weight")
-    return scores.select(StructType.fromDDL(_FOLD_SCORES).names).collect()
+    scores = {t: _boosted_scores(sweep, t) for t in boosted if t.held_out != NO_FOLD}
+    scores.update(zip(others, validated))
+
+    metrics = {spec.name: spec.metric for spec in tables}
+    rows = [
+        (*_key(trial.target, trial.candidate), trial.held_out, *own, metric, getattr(own, metric))
+        for trial, own in scores.items()
+        for metric in [metrics[trial.target]]
+    ]
+    per_fold = local_table(spark, rows, _FOLD_SCORES).coalesce(1)
+    ranking = {row[:3]: row for row in evaluation.select_best_candidates(per_fold).collect()}
+
+    def outcome(spec: ModelSpec) -> Tuning:
+        results, winner = [], None
+        for candidate in spec.candidates:
+            key = _key(spec.name, candidate)
+            ranked, own = ranking.get(key), [row[-1] for row in rows if row[:3] == key]
+            summary = (ranked.mean_score, ranked.std_score) if ranked else (None, None)
+            results.append(CandidateResult(candidate, own, *summary))
+            if winner is None or (ranked and ranked.is_selected):
+                winner = results[-1]
+        refit = partial(_refit, sweep, Trial(tables[spec], spec.name, winner.candidate))
+        return Tuning(results, winner, per_fold.where(F.col("model") == spec.name), refit)
+
+    return {spec.name: outcome(spec) for spec in tables}
+
+
+def _key(model: str, candidate: Candidate) -> tuple[str, str, int]:
+    return model, candidate.family, candidate.number
+
+
+def _trials(spec: ModelSpec, table: ExampleTable) -> list[Trial]:
+    folds = table.by_target[spec.name].folds
+    if not folds:
+        raise ValueError(f"{spec.name} has no labelled training rows")
+    held_out = [*folds, NO_FOLD] if len(folds) > 1 else [NO_FOLD]
+    return [Trial(table, spec.name, each, fold) for each in spec.candidates for fold in held_out]
+
+
+def _refit(sweep: Sweep, trial: Trial) -> Predictor:
+    if trial.candidate.family == BOOSTED:
+        return sweep.model(trial)
+    return fit_poisson(trial.table.by_target[trial.target])
+
+
+def _boosted_scores(sweep: Sweep, trial: Trial) -> _Scores:
+    """The figures of ``evaluation.scores``, from the sums that the sweep took as it went."""
+    sums, r2 = sweep.errors(trial), None
+    if trial.table.classes is None:
+        variance = trial.table.by_target[trial.target].label_variance(trial.held_out)
+        r2 = 1 - sums.squared / sums.weight / variance if variance else float(sums.squared == 0)
+    return _Scores(round(sums.weight), sums.absolute / sums.weight, r2, sums.hits / sums.weight)
+
+
+def _validate_poisson(trial: Trial) -> _Scores:
+    examples = trial.table.by_target[trial.target]
+    expected = fit_poisson(examples, trial.held_out).expected(list(map(F.col, examples.columns)))
+    unseen = examples.rows.where(F.col("fold") == trial.held_out)
+    outputs = unseen.select("weight", F.col("label").alias("actual"), expected.alias("predicted"))
+    return _Scores(*evaluation.scores(outputs, [], "weight").select(*_Scores._fields).first())

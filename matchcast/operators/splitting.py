@@ -66,8 +66,7 @@ def fold_column(
     by their lowest key and are dealt to the folds in turn, which keeps the folds within one row
     of each other both overall and per class.
     """
-    label = F.lit("all") if label is None else label
-    keys = Distribution(df, label, F.col(key))
+    keys = Distribution(df, F.lit("all") if label is None else label, F.col(key))
     sizes = keys.sizes
 
     first_ranks, dealt = {}, 0
@@ -81,7 +80,8 @@ def fold_column(
         return sum(((F.col(key) >= first).cast("int") for first in first_keys), F.lit(0))
 
     per_class = {group: folds_passed(found) for group, found in keys.values_at(first_ranks).items()}
-    return by_value(label, per_class).cast("int")
+    fold = per_class.get("all", F.lit(None)) if label is None else by_value(label, per_class)
+    return fold.cast("int")
 
 
 def assign_folds(

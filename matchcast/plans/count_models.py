@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.models.base import INTERCEPT, output_name, type_indicators
-from matchcast.models.examples import Examples
+from matchcast.models.examples import Examples, ExampleTable
 from matchcast.models.poisson import fit_poisson
 from matchcast.models.registry import ModelRegistry
 from matchcast.models.specs import COUNT_MODELS, POISSON, SHOT_FEATURES, Candidate, ModelSpec
@@ -47,11 +47,18 @@ class WholeTable:
         )
         return cls(rows, scaler, indicators)
 
+    def count(
+        self, features: Sequence[str], targets: Mapping[str, str], fold: Column | None = None
+    ) -> ExampleTable:
+        """The scaled examples, with a label for each name in ``targets`` from its column."""
+        labels = {name: F.col(target) for name, target in targets.items()}
+        scaled = self.scaler.transform(self.rows)
+        return ExampleTable.count(scaled, (*features, *self.indicators), labels, fold)
+
     def examples(
         self, features: Sequence[str], target: str, fold: Column | None = None
     ) -> Examples:
-        names = (*features, *self.indicators)
-        return Examples.count(self.scaler.transform(self.rows), names, F.col(target), fold)
+        return self.count(features, {target: target}, fold).by_target[target]
 
     def model(self, name: str, examples: Examples, predictor: Predictor) -> TrainedModel:
         names = examples.feature_names
@@ -110,11 +117,12 @@ def cross_validate_poisson(outcome_rows: DataFrame, registry: ModelRegistry) ->
     )
 
     def validate(spec: ModelSpec) -> list[tuple]:
-        examples = table.examples(spec.features, spec.target, fold)
+        counted = table.count(spec.features, {spec.name: spec.target}, fold)
+        examples = counted.by_target[spec.name]
         if not examples.folds:
             return []
-        tuning = tune(spec.name, examples, [Candidate(POISSON, 1)])
-        model = table.model(spec.name, examples, fit_poisson(examples))
+        tuning = tune({replace(spec, candidates=(Candidate(POISSON, 1),)): counted})[spec.name]
+        model = table.model(spec.name, examples, tuning.refit())
         registry.save(model, tuning_record(spec, tuning))
         summary = (tuning.winner.mean_score, tuning.winner.std_score)
         errors = tuning.per_fold.select("model", "fold", "row_count", "mae").collect()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,11 +14,11 @@ from pyspark.sql import functions as F
 
 from matchcast.functions.markets import favourite_class
 from matchcast.models.base import output_column, output_columns, type_indicators
-from matchcast.models.examples import Examples
+from matchcast.models.examples import Examples, ExampleTable
 from matchcast.models.registry import ModelRegistry, StoredModel
 from matchcast.models.specs import MODEL_SPECS, ModelSpec
 from matchcast.models.trained import TrainedModel
-from matchcast.models.tuning import Tuning, fit_candidate, tune
+from matchcast.models.tuning import Tuning, tune
 from matchcast.operators import evaluation
 from matchcast.operators.frames import local_table
 from matchcast.operators.profiling import CARD_TARGETS, RARE_EVENT_MEAN
@@ -67,20 +69,27 @@ class _Dataset:
         )
         return cls(train, holdout, *details)
 
+    def examples(self, alike: Sequence[ModelSpec]) -> ExampleTable:
+        """One table for a classifier, or for regressions that have the same features."""
+        features = (*alike[0].features, *self.indicators)
+        labels = {spec.name: _label(spec) for spec in alike}
+        if not alike[0].is_classifier:
+            return ExampleTable.count(self.train, features, labels, self.fold)
+        (label,) = labels.values()
+        train = self.train.where(_is_class(label))
+        fold = fold_column(train, label=label)
+        return ExampleTable.count(train, features, labels, fold, len(OUTCOME_CLASSES))
+
 
+@scratch_scope()
 def train_models(
-    sets: PreparedSets,
-    registry: ModelRegistry,
-    specs: Iterable[ModelSpec] | None = None,
-    journal: str | None = None,
+    sets: PreparedSets, registry: ModelRegistry, specs: Iterable[ModelSpec] | None = None
 ) -> dict[str, StoredModel]:
-    """Train the given models, by default all seven, side by side, and store a version of each.
+    """Train the given models, by default all seven, in one sweep, and store a version of each.
 
     No holdout row has a say in a fit or a choice. Raises ``FileNotFoundError`` if a saved set is
-    missing. An optional model whose target the sets lack is skipped with a warning. A stopped run
-    resumes from the fold scores in the ``journal`` folder, which by default lies in the registry.
+    missing. An optional model whose target the sets lack is skipped with a warning.
     """
-    journal = journal or f"{registry.folder}/fold-scores"
     wanted = list(MODEL_SPECS.values() if specs is None else specs)
     granularities = dict.fromkeys(spec.granularity for spec in wanted)
     datasets = map_concurrently(sets.spark, lambda name: _Dataset.load(sets, name), granularities)
@@ -94,12 +103,14 @@ def train_models(
         else:
             raise ValueError(f"the saved {spec.granularity} sets have no column {spec.target}")
 
-    def train(name: str) -> StoredModel:
-        spec = trainable[name]
-        with scratch_scope():
-            return registry.save(*_train_model(spec, datasets[spec.granularity], journal))
+    tables = _example_tables(sets.spark, trainable.values(), datasets)
+    tunings = tune({spec: tables[name] for name, spec in trainable.items()})
+
+    def store(name: str) -> StoredModel:
+        spec, examples = trainable[name], tables[name].by_target[name]
+        return registry.save(*_conclude(spec, datasets[spec.granularity], examples, tunings[name]))
 
-    return map_concurrently(sets.spark, train, trainable)
+    return map_concurrently(sets.spark, store, trainable)
 
 
 def training_summary(spark: SparkSession, trained: Mapping[str, StoredModel]) -> DataFrame:
@@ -141,20 +152,23 @@ def _is_class(label: Column) -> Column:
     return label.between(0, len(OUTCOME_CLASSES) - 1)
 
 
-def _train_model(
-    spec: ModelSpec, data: _Dataset, journal: str
-) -> tuple[TrainedModel, dict[str, Any]]:
-    features, label = (*spec.features, *data.indicators), _label(spec)
-    if spec.is_classifier:
-        train = data.train.where(_is_class(label))
-        fold = fold_column(train, label=label)
-        examples = Examples.count(train, features, label, fold, len(OUTCOME_CLASSES))
-    else:
-        examples = Examples.count(data.train, features, label, data.fold)
+def _example_tables(
+    spark: SparkSession, specs: Iterable[ModelSpec], datasets: Mapping[str, _Dataset]
+) -> dict[str, ExampleTable]:
+    """The table of each model. A classifier has its own, since its folds follow its classes."""
+    sharing = defaultdict(list)
+    for spec in specs:
+        sharing[spec.granularity, spec.features, spec.is_classifier and spec.name].append(spec)
+    counts = (partial(datasets[key[0]].examples, alike) for key, alike in sharing.items())
+    return {name: table for table in run_concurrently(spark, *counts) for name in table.targets}
 
-    tuning = tune(spec.name, examples, spec.candidates, journal)
-    predictor = fit_candidate(examples, tuning.winner.candidate)
-    model = TrainedModel(spec.name, features, predictor, data.scaler.subset(features))
+
+def _conclude(
+    spec: ModelSpec, data: _Dataset, examples: Examples, tuning: Tuning
+) -> tuple[TrainedModel, dict[str, Any]]:
+    """The winner of a search as a model, and the record of its run."""
+    features = examples.feature_names
+    model = TrainedModel(spec.name, features, tuning.refit(), data.scaler.subset(features))
     naive = examples.naive_prediction()
     record = {
         **tuning_record(spec, tuning),

@@ -12,7 +12,7 @@ from matchcast.models import specs
 from matchcast.models.base import output_columns, type_indicators
 from matchcast.models.boosting import fit_boosted
 from matchcast.models.comparison import compare_learners
-from matchcast.models.examples import Examples
+from matchcast.models.examples import ExampleTable
 from matchcast.models.registry import ModelRegistry, StoredModel
 from matchcast.models.trained import TrainedModel
 from matchcast.models.tuning import tune
@@ -33,7 +33,7 @@ from matchcast.session import run_concurrently
 from matchcast.sources import landing
 from matchcast.sources.prepared import FeatureStore, PreparedSets
 from matchcast.sources.tables import read_archive, read_archives, read_match_data, read_table
-from matchcast.sources.workspace import new_output_folder, shared_folder
+from matchcast.sources.workspace import new_output_folder
 
 _IMPORTANCE_SETTING = specs.Candidate(specs.BOOSTED, 1, learning_rate=0.1, depth=3, trees=100)
 _PREDICTIONS = ("row_id", "split", "actual", "predicted")
@@ -51,15 +51,11 @@ class ArchiveRun(NamedTuple):
 def train_on_archives(
     spark: SparkSession, sf_dir: str, models: Iterable[specs.ModelSpec]
 ) -> ArchiveRun:
-    """Prepare and save the models' whole archives, and train from the saved sets.
-
-    These runs have one journal, so equal fits on equal examples are cross-validated only once.
-    """
+    """Prepare and save the models' whole archives, and train from the saved sets."""
     models, folder = list(models), new_output_folder(spark, "training")
     sets, registry = PreparedSets.inside(spark, folder), ModelRegistry(spark, f"{folder}/models")
     prepare_tables(read_archives(spark, sf_dir, *{spec.granularity for spec in models}), sets)
-    trained = train_models(sets, registry, models, f"{shared_folder(spark)}/matchcast/fold-scores")
-    return ArchiveRun(folder, sets, registry, trained)
+    return ArchiveRun(folder, sets, registry, train_models(sets, registry, models))
 
 
 def release_from_archives(
@@ -169,7 +165,7 @@ def score_requests_with_release(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _archive_examples(
     spark: SparkSession, sf_dir: str, spec: specs.ModelSpec, with_folds: bool = True
-) -> Examples:
+) -> ExampleTable:
     """A model's whole archive as examples, filled but not scaled."""
     archive = read_archive(spark, sf_dir, spec.granularity)
     rows, indicators, fold = run_concurrently(
@@ -178,13 +174,14 @@ def _archive_examples(
         lambda: type_indicators(backfill_competition_type(archive)),
         lambda: fold_column(archive) if with_folds else None,
     )
-    return Examples.count(rows, (*spec.features, *indicators), F.col(spec.target), fold)
+    labels = {spec.name: F.col(spec.target)}
+    return ExampleTable.count(rows, (*spec.features, *indicators), labels, fold)
 
 
 def grid_search_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five fold errors of every boosting setting for the goals model, with the best marked."""
     spec = specs.TOTAL_GOALS
-    tuning = tune(spec.name, _archive_examples(spark, sf_dir, spec), spec.candidates)
+    tuning = tune({spec: _archive_examples(spark, sf_dir, spec)})[spec.name]
     rows = [
         (
             result.candidate.number,
@@ -209,7 +206,7 @@ def grid_search_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def boosted_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features of one boosted goals model, ranked by their share of its gain."""
     examples = _archive_examples(spark, sf_dir, specs.TOTAL_GOALS, with_folds=False)
-    trees = fit_boosted(examples, _IMPORTANCE_SETTING)
+    (trees,) = fit_boosted(examples, _IMPORTANCE_SETTING).values()
     model = TrainedModel(specs.TOTAL_GOALS.name, examples.feature_names, trees, Scaler({}))
     ranked = evaluation.rank_features(model.feature_importance(spark)).drop("model")
     return ranked.withColumn("in_top_ten", F.col("importance_rank") <= evaluation.TOP_FEATURES)

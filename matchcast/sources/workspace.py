@@ -42,7 +42,7 @@ def new_output_folder(spark: SparkSession, label: str) -> str:
 
 def new_scratch_folder(spark: SparkSession) -> str:
     """An empty folder that lasts until the enclosing ``scratch_scope`` or the application ends."""
-    folder = storage.OwnFolder(spark, f"{shared_folder(spark)}/matchcast/scratch")
+    folder = _own_folder(spark)
     if scope := _scope.get(None):
         scope.callback(folder.remove)
     return folder.path
@@ -78,6 +78,21 @@ def materialize(df: DataFrame) -> DataFrame:
     return _store(df, f"{new_scratch_folder(df.sparkSession)}/rows", "errorifexists", ())
 
 
+@contextmanager
+def cached_copy(df: DataFrame) -> Iterator[DataFrame]:
+    """A stored and cached copy for many passes, which is gone when the block ends."""
+    folder = _own_folder(df.sparkSession)
+    with ExitStack() as cleanup:
+        cleanup.callback(folder.remove)
+        copy = _store(df, f"{folder.path}/rows", "errorifexists", ()).cache()
+        cleanup.callback(copy.unpersist)
+        yield copy
+
+
+def _own_folder(spark: SparkSession) -> storage.OwnFolder:
+    return storage.OwnFolder(spark, f"{shared_folder(spark)}/matchcast/scratch")
+
+
 def _store(df: DataFrame, path: str, mode: str, partition_by: Sequence[str]) -> DataFrame:
     df.write.mode(mode).partitionBy(*partition_by).options(**_WRITE_OPTIONS).parquet(path)
     stored = df.sparkSession.read.schema(df.schema).parquet(path)

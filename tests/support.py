@@ -1,7 +1,9 @@
 """Ways to compare results and to look at plans."""
 
 import math
+import uuid
 from contextlib import contextmanager
+from dataclasses import replace
 from pathlib import Path
 
 import duckdb
@@ -12,18 +14,20 @@ from pyspark.sql import DataFrame
 from matchcast.models.specs import BOOSTED, Candidate, boosting_grid
 from matchcast.models.tuning import tune
 
-# Settings for tests of the jobs around the learner: next to no trees, and few that learn fast.
+# For tests of the jobs around the learner, which ask nothing of the models' quality.
 TINY_GRID = boosting_grid([0.3], [2], [2])
-QUICK_GRID = boosting_grid([0.3], [3], [15])
 
 
 @contextmanager
-def boosting_settings(grid: tuple[Candidate, ...] | None):
-    """Have all training search these settings, or with None each model's own grid."""
+def boosting_settings(grid: tuple[Candidate, ...]):
+    """Have all training search these settings in place of each model's own grid."""
 
-    def narrowed(model, examples, candidates, *journal):
-        others = [candidate for candidate in candidates if candidate.family != BOOSTED]
-        return tune(model, examples, [*grid, *others] if grid else candidates, *journal)
+    def with_grid(spec):
+        others = [candidate for candidate in spec.candidates if candidate.family != BOOSTED]
+        return replace(spec, candidates=(*grid, *others))
+
+    def narrowed(tables):
+        return tune({with_grid(spec): table for spec, table in tables.items()})
 
     with pytest.MonkeyPatch.context() as patch:
         for module in ("plans.training", "queries.training", "models.comparison"):
@@ -66,6 +70,18 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def count_jobs(spark, action) -> int:
+    """The number of Spark jobs that an action runs."""
+    group, context = uuid.uuid4().hex, spark.sparkContext
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def file_states(folder: Path) -> dict[Path, int]:
     """When each file below a folder was last changed."""
     return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}

@@ -1,49 +1,66 @@
 """Boosting and tuning against a plain recursive version that tries every split on the raw rows."""
 
+from dataclasses import replace
+
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import functions as F
 
-from matchcast.models import tuning
+from matchcast.models import boosting
+from matchcast.models.binning import Bins
 from matchcast.models.boosting import fit_boosted
-from matchcast.models.examples import Examples
-from matchcast.models.specs import BOOSTED, Candidate, boosting_grid
+from matchcast.models.examples import ExampleTable
+from matchcast.models.specs import BOOSTED, TOTAL_GOALS, Candidate, boosting_grid
 from matchcast.models.trained import TrainedModel
-from matchcast.models.tuning import fit_candidate, tune
+from matchcast.models.tuning import tune
 from matchcast.operators.scaling import Scaler
-from tests.support import physical_plan
+from tests.support import count_jobs, physical_plan
 
 FEATURES = ["a", "b", "c"]
 
 
-def grow_tree(x, y, depth):
-    """A function from rows to leaf values."""
+def leaf_values(x, rows, slopes, penalty):
+    """A tree's value for the marked rows. ``slopes`` has gradients and curvatures by level."""
+    (gradient, curvature), *lower = slopes
+
+    def value(part):
+        return gradient[part].sum() / (curvature[part].sum() + penalty)
+
+    def worth(part):
+        return gradient[part].sum() * value(part)
 
-    def worth(rows):
-        return y[rows].sum() ** 2 / len(y[rows])
+    best_gain, sides = 1e-9, [rows]
+    for feature in x.T:
+        for cut in np.unique(feature):
+            parts = [rows & (feature <= cut), rows & (feature > cut)]
+            if all(curvature[part].sum() >= 1 for part in parts):
+                gain = sum(map(worth, parts)) - worth(rows)
+                if gain > best_gain * (1 + 1e-9):
+                    best_gain, sides = gain, parts
+    return sum(leaf_values(x, s, lower, penalty) if lower else s * value(s) for s in sides)
 
-    best_gain, best = 1e-12, None
-    for feature in range(x.shape[1] if depth else 0):
-        for value in np.unique(x[:, feature])[:-1]:
-            right = x[:, feature] > value
-            gain = worth(right) + worth(~right) - worth(slice(None))
-            if gain > best_gain * (1 + 1e-9):
-                best_gain, best = gain, (feature, value, right)
-    if best is None:
-        return lambda rows: np.full(len(rows), y.mean())
-    feature, value, right = best
-    low, high = (grow_tree(x[side], y[side], depth - 1) for side in (~right, right))
-    return lambda rows: np.where(rows[:, feature] > value, high(rows), low(rows))
 
+def softmax(margins):
+    return np.exp(margins) / np.exp(margins).sum(axis=0)
 
-def boost_by_hand(x, y, candidate, unseen):
-    """The first tree counts fully, and each later one with the learning rate."""
-    fitted, predicted = np.zeros(len(y)), np.zeros(len(unseen))
-    for rate in [1] + (candidate.trees - 1) * [candidate.learning_rate]:
-        tree = grow_tree(x, y - fitted, candidate.depth)
-        fitted, predicted = fitted + rate * tree(x), predicted + rate * tree(unseen)
-    return predicted
+
+def boost_by_hand(x, y, candidate, learns, classes=None):
+    """The outputs for all rows of a fit on those marked by ``learns``."""
+    wanted = np.array([y == k for k in range(classes)] if classes else [np.nan_to_num(y)], float)
+    mean = wanted[:, learns].mean(axis=1, keepdims=True)
+    margins, history = np.tile(np.log(mean) if classes else mean, len(y)), []
+    for tree in range(candidate.trees):
+        outputs = softmax(margins) if classes else margins
+        curvatures = 2 * outputs * (1 - outputs) if classes else np.ones_like(margins)
+        history.append(np.stack([wanted - outputs, curvatures], axis=1) * learns)
+        lags = range(candidate.depth)[::-1] if candidate.overlap else [0] * candidate.depth
+        for k in range(len(margins)):
+            slopes = [history[max(tree - lag, 0)][k] for lag in lags]
+            values = leaf_values(x, np.ones(len(y), bool), slopes, 1 if classes else 0)
+            margins[k] += candidate.learning_rate * values
+    return (softmax(margins) if classes else margins).T
 
 
 @pytest.fixture(scope="module")
@@ -54,98 +71,146 @@ def rows():
     return x, y, np.arange(600) % 3
 
 
-def table_of(spark, x, y, fold):
-    return spark.createDataFrame(pa.table({**dict(zip(FEATURES, x.T)), "y": y, "fold": fold}))
+def table_of(spark, x, **columns):
+    return spark.createDataFrame(pa.table({**dict(zip(FEATURES, x.T)), **columns}))
+
+
+def examples_of(spark, x, fold, classes=None, **labels):
+    table = table_of(spark, x, fold=fold, **labels)
+    targets = {name: F.col(name) for name in labels}
+    return ExampleTable.count(table, FEATURES, targets, F.col("fold").cast("int"), classes)
 
 
-def examples_of(spark, x, y, fold, classes=None):
-    table = table_of(spark, x, y, fold)
-    return Examples.count(table, FEATURES, F.col("y"), F.col("fold").cast("int"), classes)
+def spec_of(name, metric, grid):
+    return replace(TOTAL_GOALS, name=name, metric=metric, candidates=grid)
 
 
 def outputs(spark, trees, x):
     names = [f"output_{index}" for index in range(trees.outputs)]
-    scored = trees.predict(table_of(spark, x, x[:, 0], x[:, 0]), list(map(F.col, FEATURES)), names)
+    scored = trees.predict(table_of(spark, x), list(map(F.col, FEATURES)), names)
     return scored.toPandas()[names].to_numpy()
 
 
-def test_tuning_equals_cross_validation_by_hand(spark, rows):
+@pytest.mark.parametrize("overlap", [True, False])
+def test_one_sweep_equals_each_cross_validation_by_hand(spark, rows, monkeypatch, overlap):
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 3)
     x, y, fold = rows
-    examples = examples_of(spark, *rows)
-    search = tune("total_goals", examples, boosting_grid([0.3], [2, 3], [3, 8]))
-    for result in search.results:
-        errors = [
-            boost_by_hand(x[fold != k], y[fold != k], result.candidate, x[fold == k]) - y[fold == k]
-            for k in range(3)
-        ]
-        assert result.fold_scores == pytest.approx([np.abs(error).mean() for error in errors])
-        assert result.std_score == pytest.approx(np.std(result.fold_scores))
-    assert search.winner is min(search.results, key=lambda result: result.mean_score)
-    refitted = outputs(spark, fit_candidate(examples, search.winner.candidate), x)
-    assert refitted[:, 0] == pytest.approx(boost_by_hand(x, y, search.winner.candidate, x))
-
-
-def test_a_journal_spares_only_equal_fits(spark, rows, tmp_path, monkeypatch):
-    fits = []
-    monkeypatch.setattr(tuning, "fit_boosted", lambda *a: fits.append(a) or fit_boosted(*a))
+    labels = {
+        "mae": y,
+        "r2": np.where(np.arange(600) % 7 == 0, np.nan, x[:, 0] - y),
+        "accuracy": np.digitize(y, [-0.5, 0.8]).astype(float),
+    }
+    shared = examples_of(spark, x, fold, mae=labels["mae"], r2=labels["r2"])
+    tables = [shared, shared, examples_of(spark, x, fold, 3, accuracy=labels["accuracy"])]
+    grid = boosting_grid([0.2, 0.4], [2, 3], [3, 7])
+    specs = [spec_of(metric, metric, grid).with_growth(overlap=overlap) for metric in labels]
+    searches = tune(dict(zip(specs, tables)))
+
+    for (metric, label), table in zip(labels.items(), tables):
+        search, known = searches[metric], ~np.isnan(label)
+        for result in search.results:
+            scores = []
+            for k in range(3):
+                seen, unseen = known & (fold != k), known & (fold == k)
+                fitted = boost_by_hand(x, label, result.candidate, seen, table.classes)[unseen]
+                errors = label[unseen] - (fitted.argmax(axis=1) if table.classes else fitted[:, 0])
+                r2 = 1 - (errors**2).mean() / label[unseen].var()
+                figures = {"mae": np.abs(errors).mean(), "r2": r2, "accuracy": (errors == 0).mean()}
+                scores.append(figures[metric])
+            assert result.fold_scores == pytest.approx(scores)
+            assert result.std_score == pytest.approx(np.std(result.fold_scores))
+        best = min if metric == "mae" else max
+        assert search.winner is best(search.results, key=lambda result: round(result.mean_score, 9))
+        expected = boost_by_hand(x, label, search.winner.candidate, known, table.classes)
+        assert outputs(spark, search.refit(), x) == pytest.approx(expected, abs=1e-6)
+
+
+def test_the_jobs_do_not_grow_with_settings_folds_or_targets(spark, rows):
+    x, y, _ = rows
+
+    def jobs(folds, grid, **labels):
+        table = examples_of(spark, x, np.arange(600) % folds, **labels)
+        assert all(len(examples.folds) == folds for examples in table.by_target.values())
+        return count_jobs(spark, lambda: tune({spec_of(n, "mae", grid): table for n in labels}))
+
+    few = jobs(2, boosting_grid([0.3], [3], [6]), y=y)
+    many = jobs(6, boosting_grid([0.1, 0.2, 0.3], [1, 2, 3], [2, 4, 6]), y=y, z=-y)
+    longer = jobs(2, boosting_grid([0.3], [3], [10]), y=y)
+    assert (many, longer) == (few, few + 4)
+
+
+def test_the_trees_are_the_same_over_many_partitions_and_without_the_cache(
+    spark, rows, monkeypatch, configure
+):
     x, y, fold = rows
+    table, (setting,) = examples_of(spark, x, fold, y=y), boosting_grid([0.3], [4], [4])
+    expected = outputs(spark, fit_boosted(table, setting)["y"], x)
 
-    def search(labels, depths):
-        grid = boosting_grid([0.3], depths, [1, 2])
-        return tune("total_goals", examples_of(spark, x, labels, fold), grid, str(tmp_path)).results
+    summed, partitions = boosting._Margins.summed, set()
 
-    first = search(y, [1])
-    assert search(y, [1, 2])[:2] == first and len(fits) == 3 + 3
-    assert search(np.append(y[:-1], 50), [1]) != first and len(fits) == 9
+    def after_losing_the_cache(margins, requests):
+        spark.catalog.clearCache()
+        partitions.add(margins._partitions)
+        return summed(margins, requests)
 
-
-def test_class_probabilities_sum_to_one_and_fewer_trees_need_no_new_fit(spark, rows):
-    x, y, fold = rows
-    labels = np.digitize(y, [-0.5, 0.8])
-    examples = examples_of(spark, x, labels, fold, 3)
-    short, long = (fit_boosted(examples, c) for c in boosting_grid([0.3], [3], [3, 6]))
-    chances = outputs(spark, long, x)
-    assert chances.sum(axis=1) == pytest.approx(1) and (chances > 0).all()
-    assert (chances.argmax(axis=1) == labels).mean() > np.bincount(labels).max() / 600 + 0.1
-    assert outputs(spark, long.head(3), x) == pytest.approx(outputs(spark, short, x))
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    monkeypatch.setattr(boosting._Margins, "summed", after_losing_the_cache)
+    for name, value in {"MIN_TASK_CELLS": 70, "MAX_TASK_CELLS": 70, "FAN_IN": 3}.items():
+        monkeypatch.setattr(boosting, name, value)
+    np.testing.assert_array_equal(outputs(spark, fit_boosted(table, setting)["y"], x), expected)
+    assert min(partitions) > 3
 
 
 def test_importance_goes_to_the_feature_that_matters(spark, rows):
     x, _, fold = rows
-    (setting,) = boosting_grid([0.5], [2], [5])
-    useful = fit_boosted(examples_of(spark, x, x[:, 1] > 0, fold), setting)
-    flat = fit_boosted(examples_of(spark, x, np.full(600, 0.5), fold), setting)
-    assert useful.importances().tolist() == [0, 1, 0]
-    assert flat.importances().tolist() == [0, 0, 0]
-    assert outputs(spark, flat, x) == pytest.approx(0.5)
+    table = examples_of(spark, x, fold, useful=x[:, 1] > 0, flat=np.full(600, 0.1))
+    fitted = fit_boosted(table, *boosting_grid([0.5], [2], [5]))
+    assert fitted["useful"].importances().tolist() == [0, 1, 0]
+    assert fitted["flat"].importances().tolist() == [0, 0, 0]
+    assert outputs(spark, fitted["flat"], x) == pytest.approx(0.1)
+
+
+def test_bins_part_neighbouring_values_or_equally_many_of_them(spark):
+    close = np.array([1.0, np.nextafter(1, 2), np.nextafter(np.nextafter(1, 2), 2), 1.0] * 25)
+    x = np.column_stack([np.arange(100.0) ** 3, close, np.zeros(100)])
+    many, few, one = Bins.fit(table_of(spark, x), FEATURES, max_bins=4).cuts
+    assert np.bincount(many.searchsorted(x[:, 0])).tolist() == [25] * 4
+    assert few.searchsorted(close[:4]).tolist() == [0, 1, 2, 0] and len(one) == 0
 
 
 def test_a_fine_grained_feature_with_an_outlier_is_cut_into_the_given_bins(spark):
     tiny = np.append(np.linspace(0, 1e-6, 3000), 1e9)
     x = np.column_stack([tiny, np.zeros(3001), np.full(3001, np.nan)])
     y = np.minimum(tiny, 1e-6) * 1e6
-    examples = examples_of(spark, x, y, np.zeros(3001))
+    table = examples_of(spark, x, np.zeros(3001), y=y)
     coarse, fine = (
-        outputs(spark, fit_boosted(examples, Candidate(BOOSTED, 1, 0.5, 5, 12, bins)), x)[:, 0]
+        outputs(spark, fit_boosted(table, Candidate(BOOSTED, 1, 0.5, 5, 12, bins))["y"], x)[:, 0]
         for bins in (4, 256)
     )
     assert len(set(coarse)) == 4 and fine == pytest.approx(y, abs=0.02)
 
 
 def test_a_single_row_gives_a_constant_model(spark):
-    examples = examples_of(spark, np.ones((1, 3)), [2], [0], classes=3)
-    winner = tune("match_outcome", examples, boosting_grid([0.1], [2], [1, 2])).winner
-    assert (winner.candidate.number, winner.mean_score) == (1, None)
-    assert outputs(spark, fit_candidate(examples, winner.candidate), np.zeros((1, 3))).argmax() == 2
+    spec = spec_of("y", "accuracy", boosting_grid([0.1], [2], [1, 2]))
+    search = tune({spec: examples_of(spark, np.ones((1, 3)), [0], classes=3, y=[2])})["y"]
+    assert (search.winner.candidate.number, search.winner.mean_score) == (1, None)
+    assert outputs(spark, search.refit(), np.zeros((1, 3))).argmax() == 2
+
+
+def test_a_target_without_labels_is_refused(spark):
+    table = examples_of(spark, np.ones((2, 3)), [0, 1], y=[1.0, 2.0], z=[np.nan, np.inf])
+    with pytest.raises(ValueError, match="z has no labelled"):
+        tune({spec_of("z", "mae", boosting_grid([0.1], [2], [1])): table})
 
 
 def test_scoring_in_the_jvm_scales_masks_and_survives_storage(spark, rows, tmp_path):
     x, y, fold = rows
-    trees = fit_boosted(examples_of(spark, *rows), *boosting_grid([0.3], [3], [5]))
+    trees = fit_boosted(examples_of(spark, x, fold, y=y), *boosting_grid([0.3], [3], [5]))["y"]
     TrainedModel("m", tuple(FEATURES), trees, Scaler({"a": (10.0, 2.0)})).save(spark, str(tmp_path))
     reloaded = TrainedModel.load(spark, str(tmp_path))
-    raw = table_of(spark, x * [2, 1, 1] + [10, 0, 0], y, fold).coalesce(1)
+    raw = table_of(spark, x * [2, 1, 1] + [10, 0, 0], fold=fold).coalesce(1)
     scored = reloaded.transform(raw, where=F.when(F.col("fold") > 0, F.col("fold") == 1))
     expected = np.where(fold == 1, outputs(spark, trees, x)[:, 0], np.nan)
     np.testing.assert_array_equal(scored.toPandas().output_m_0, expected)
-    assert "Python" not in physical_plan(scored)
+    assert "Python" not in physical_plan(scored) and reloaded.predictor.gains == trees.gains
+    assert GBTRegressionModel.load(f"{tmp_path}/ensemble-0").getNumTrees == 5

@@ -1,28 +1,30 @@
-"""The training queries, checked on held-out rows.
-
-Each test runs with few boosting settings, and once more, marked as slow, with the whole grids.
-"""
+"""The training queries with their whole grids, checked on held-out rows."""
 
 import math
 
 import numpy as np
 import pytest
 
-from matchcast.models.specs import MODEL_SPECS, REGRESSOR_GRID, SHOT_FEATURES, boosting_grid
-from matchcast.queries import extraction_sql, landing_sql, training
+from matchcast.models.specs import MODEL_SPECS, REGRESSOR_GRID, SHOT_FEATURES
+from matchcast.queries import extraction_sql, feed_sql, landing_sql, streams, training
 from matchcast.queries.preparation_sql import filled_archive
-from tests.support import QUICK_GRID, TINY_GRID, boosting_settings, by_key, run_sql
+from tests.support import TINY_GRID, boosting_settings, by_key, run_sql
+
+
+@pytest.fixture(scope="module")
+def whole_run(spark, sample_tables):
+    return training.train_on_archives(spark, sample_tables, MODEL_SPECS.values())
 
 
-@pytest.fixture(autouse=True)
-def grid(request):
-    with boosting_settings(settings := getattr(request, "param", None)):
-        yield settings
+@pytest.fixture
+def shared_run(whole_run, monkeypatch):
+    """Let the archive queries take their models from the one run that has trained all seven."""
 
+    def some_of_the_run(spark, folder, models):
+        trained = {spec.name: whole_run.trained[spec.name] for spec in models}
+        return whole_run._replace(trained=trained)
 
-def also_with_whole_grids(few):
-    both = [pytest.param(few, id="few"), pytest.param(None, id="whole", marks=pytest.mark.slow)]
-    return pytest.mark.parametrize("grid", both, indirect=True)
+    monkeypatch.setattr(training, "train_on_archives", some_of_the_run)
 
 
 def train_and_holdout(predictions, model, folder):
@@ -49,14 +51,12 @@ def error_relative_to_the_mean(train, holdout):
         ("corners", training.train_corners, 0.88),
     ],
 )
-@also_with_whole_grids(QUICK_GRID)
-def test_regressions_beat_the_mean(spark, sample_tables, model, query, limit):
+def test_regressions_beat_the_mean(spark, sample_tables, shared_run, model, query, limit):
     sets = train_and_holdout(query(spark, sample_tables).toPandas(), model, sample_tables)
     assert error_relative_to_the_mean(*sets) <= limit
 
 
-@also_with_whole_grids(QUICK_GRID)
-def test_card_models_are_unbiased(spark, sample_tables):
+def test_card_models_are_unbiased(spark, sample_tables, shared_run):
     predictions = training.train_cards(spark, sample_tables).toPandas()
     for model, limit in (("yellow_cards", 0.9), ("red_cards", 1.1)):
         own = predictions[predictions.model == model]
@@ -66,8 +66,7 @@ def test_card_models_are_unbiased(spark, sample_tables):
         assert set(own.family) in ({"boosted"}, {"poisson"})
 
 
-@also_with_whole_grids(QUICK_GRID)
-def test_the_classifier_beats_the_commonest_outcome(spark, sample_tables):
+def test_the_classifier_beats_the_commonest_outcome(spark, sample_tables, shared_run):
     predictions = training.train_match_outcome(spark, sample_tables).toPandas()
     chances = predictions.filter(like="probability").to_numpy()
     assert np.allclose(chances.sum(axis=1), 1) and (chances >= 0).all()
@@ -77,20 +76,33 @@ def test_the_classifier_beats_the_commonest_outcome(spark, sample_tables):
     assert (holdout.actual == holdout.predicted).mean() >= naive + 0.02
 
 
-@also_with_whole_grids(QUICK_GRID)
-def test_the_player_model_explains_variance_and_a_missed_gate_warns(spark, sample_tables, caplog):
+def test_the_player_model_explains_variance(spark, sample_tables, shared_run):
     predictions = training.train_player_sog(spark, sample_tables).toPandas()
     _, holdout = train_and_holdout(predictions, "player_sog", sample_tables)
     squared_error = ((holdout.actual - holdout.predicted) ** 2).mean()
     assert 1 - squared_error / holdout.actual.var(ddof=0) >= 0.12
+
+
+def test_a_missed_gate_only_warns(spark, tiny_tables, caplog):
+    with boosting_settings(TINY_GRID):
+        assert training.train_player_sog(spark, tiny_tables).count() > 0
     assert "misses its quality gate" in caplog.text
 
 
-@also_with_whole_grids(boosting_grid([0.2, 0.4], [2, 3], [4, 8]))
-def test_the_grid_search_covers_all_settings_and_marks_the_best(spark, sample_tables, grid):
+def test_every_candidate_of_every_model_has_five_fold_scores(whole_run):
+    for name, spec in MODEL_SPECS.items():
+        run = whole_run.trained[name].run
+        settings = [(c["learning_rate"], c["depth"], c["trees"]) for c in run["candidates"]]
+        assert settings == [(c.learning_rate, c.depth, c.trees) for c in spec.candidates]
+        assert {len(candidate["fold_scores"]) for candidate in run["candidates"]} == {5}
+        means = [np.mean(candidate["fold_scores"]) for candidate in run["candidates"]]
+        assert run["cv_mean"] == pytest.approx(min(means) if spec.metric == "mae" else max(means))
+
+
+def test_the_grid_search_covers_all_settings_and_marks_the_best(spark, sample_tables):
     rows = sorted(training.grid_search_scores(spark, sample_tables).collect())
     assert [row[:4] for row in rows] == [
-        (c.number, c.learning_rate, c.depth, c.trees) for c in grid or REGRESSOR_GRID
+        (c.number, c.learning_rate, c.depth, c.trees) for c in REGRESSOR_GRID
     ]
     assert [row[1:4] for row in rows] == sorted(row[1:4] for row in rows)
     for row in rows:
@@ -108,7 +120,6 @@ def test_first_half_goals_matter_most(spark, sample_tables):
     assert set(ranked[ranked.importance_rank <= 2].feature) == {"ht_goals_home", "ht_goals_away"}
 
 
-@also_with_whole_grids(QUICK_GRID)
 def test_rival_learners_are_scored_on_the_same_folds(spark, tiny_tables):
     scores = by_key(training.compare_player_learners(spark, tiny_tables), "learner")
     assert set(scores) == {"boosted", "linear", "random_forest"}
@@ -122,20 +133,34 @@ def assert_all_but_red_cards_beat_their_baseline(summary):
         assert gain > 0 or name == "red_cards"
 
 
-@also_with_whole_grids(QUICK_GRID)
-def test_all_models_but_red_cards_beat_their_baseline(spark, sample_tables):
+def test_all_models_but_red_cards_beat_their_baseline(spark, sample_tables, shared_run):
     summary = by_key(training.train_all_models(spark, sample_tables), "model")
     assert_all_but_red_cards_beat_their_baseline(summary)
 
 
-@also_with_whole_grids(QUICK_GRID)
+def test_served_expectations_follow_the_first_half(spark, sample_tables, shared_run):
+    answers = streams.serve_feed_markets(spark, sample_tables).toPandas()
+    snapshots = run_sql(feed_sql.SNAPSHOT_FEATURES, sample_tables).to_pandas()
+    periods = run_sql(feed_sql.SNAPSHOT_PERIOD_GATE, sample_tables).to_pandas()
+    at_half_time = periods.snapshot_id[periods.period == "HT"]
+    snapshots = snapshots[snapshots.snapshot_id.isin(at_half_time) & (snapshots.status == "ok")]
+    for market, model, seen in (
+        ("total_goals", "total_goals", "ht_goals"),
+        ("corners", "corners", "ht_corners"),
+        ("cards", "yellow_cards", "ht_yellow_cards"),
+    ):
+        spec, rows = MODEL_SPECS[model], answers[answers.market == market].merge(snapshots)
+        archive = run_sql(filled_archive(spec.granularity), sample_tables).to_pandas()
+        assert rows.expected.corr(rows[f"{seen}_home"] + rows[f"{seen}_away"]) >= 0.7
+        assert rows.expected.mean() == pytest.approx(archive[spec.target].mean(), rel=0.25)
+
+
 def test_models_from_the_events_of_thousands_of_matches_beat_their_baseline(spark, data_dir):
     summary = by_key(training.events_to_models(spark, str(data_dir / "sf0.1")), "model")
     assert summary["corners"].train_rows >= 2000
     assert_all_but_red_cards_beat_their_baseline(summary)
 
 
-@also_with_whole_grids(TINY_GRID)
 def test_models_from_documents_learn_from_kept_and_extracted_rows(spark, sample_tables):
     summary = by_key(training.documents_to_models(spark, sample_tables), "model")
     contexts = run_sql(landing_sql.RESUMED_EXTRACTION, sample_tables).to_pandas()
@@ -151,9 +176,9 @@ def test_models_from_documents_learn_from_kept_and_extracted_rows(spark, sample_
         assert summary[name][1:5] == (kept, extracted, kept + extracted - held_out, held_out)
 
 
-@also_with_whole_grids(TINY_GRID)
 def test_the_whole_chain_runs_on_a_few_matches(spark, tiny_tables):
-    summary = by_key(training.events_to_models(spark, tiny_tables), "model")
+    with boosting_settings(TINY_GRID):
+        summary = by_key(training.events_to_models(spark, tiny_tables), "model")
     matches = run_sql(extraction_sql.TEAM_SOG_FEATURES, tiny_tables).num_rows
     players = run_sql(extraction_sql.PLAYER_SOG_FEATURES, tiny_tables).num_rows
     assert list(summary) == list(MODEL_SPECS)
