@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.llm import personal_patterns, secret_scan
 from matchcast.llm.decontamination import find_contamination
+from matchcast.llm.exact_dedup import group_exact_duplicates
 from matchcast.llm.html_text import extract_text
 from matchcast.llm.lsh_forest import Similarity
 from matchcast.llm.mixing import Mixture, mix_sources
@@ -20,7 +22,12 @@ from matchcast.llm.rlz_dedup import remove_repeated_words
 from matchcast.llm.secret_scan import RandomnessModel, labelled_samples, scan_secrets
 from matchcast.llm.suffix_dedup import remove_repeated_bytes
 from matchcast.llm.toxicity import ToxicityModel, score_toxicity
+from matchcast.llm.vector_codes import ProductQuantizer
+from matchcast.llm.vectors import in_fixed_point
+from matchcast.llm.whitening import Whitening
 from matchcast.operators.frames import spread
+from matchcast.operators.joins import lookup
+from matchcast.sources.workspace import materialize
 
 TOXIC_FROM_SCORE = 0.3
 
@@ -154,3 +161,66 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A training mix as large as the corpus, in the proportions of ``TRAINING_MIXTURE``."""
     return mix_sources(_documents(spark, sf_dir), TRAINING_MIXTURE)
+
+
+def exact_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts that differ in white space at most, and the one that stays."""
+    return group_exact_duplicates(read_corpus_table(spark, sf_dir, "documents"), carry=["doc_id"])
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding's 16 whitened coordinates, fitted on the distinct vectors of a 1/64 grid.
+
+    ``deviation`` is the exact squared distance from the mean times ``n`` squared, or null where
+    that outgrows 64 bits.
+    """
+    embeddings = read_corpus_table(spark, sf_dir, "embeddings").select("vec_id", "embedding")
+    on_grid = materialize(in_fixed_point(embeddings, scale=64, offset=1_000_000))
+    distinct = materialize(on_grid.select("embedding").distinct())
+    whitening = Whitening.fit(distinct, components=16)
+
+    n = F.lit(whitening.moments.count).cast("long")
+    sums = F.lit([int(total) for total in whitening.moments.total]).cast("array<long>")
+    deviation = F.aggregate(
+        F.zip_with("embedding", sums, lambda x, total: n * x - total),
+        F.lit(0).cast("long"),
+        lambda so_far, apart: F.try_add(so_far, F.try_multiply(apart, apart)),
+    )
+    explained = F.lit(whitening.explained.tolist()).cast("array<double>")
+    return (
+        whitening.transform(on_grid)
+        .select("vec_id", deviation.alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, "place").alias("explained"),
+            F.lit(whitening.identity_error(distinct)).alias("identity_error"),
+        )
+    )
+
+
+def compressed_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding as eight codes of 16 entries, with its error and that of its whole label."""
+    embeddings = read_corpus_table(spark, sf_dir, "embeddings")["vec_id", "label", "embedding"]
+    on_grid = materialize(in_fixed_point(embeddings, scale=4096))
+    quantizer = ProductQuantizer.fit(on_grid, parts=8, entries=16, rounds=6)
+    listed = ",".join(map(str, quantizer.codebooks.ravel().tolist()))
+
+    digits = F.transform("codes", lambda code: F.lpad(F.lower(F.hex(code)), 2, "0"))
+    # Unlike the labels themselves, structs of null labels are equal in a join.
+    encoded = quantizer.encode(on_grid).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", F.struct("label").alias("group")
+    )
+    coded = materialize(encoded.dropna(subset="code"))
+    label_errors = materialize(coded.groupBy("group").agg(F.sum("error").alias("label_error")))
+    return lookup(coded, label_errors, ["group"], spread_by="vec_id").select(
+        "vec_id",
+        "code",
+        "error",
+        "label_error",
+        F.lit(sha256(listed.encode()).hexdigest()).alias("codebooks_sha256"),
+    )
