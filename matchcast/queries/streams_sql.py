@@ -19,5 +19,5 @@ ACTIVE_FIXTURES = f"""
 SELECT fi, last_polled_at, ts, * EXCLUDE (fi, last_polled_at, ts)
 FROM (SELECT fi, max(ts) AS last_polled_at FROM feed_snapshots GROUP BY fi)
 LEFT JOIN ({LATEST_PREDICTIONS}) USING (fi)
-QUALIFY last_polled_at >= max(last_polled_at) OVER () - INTERVAL 30 MINUTE
+QUALIFY last_polled_at >= list_min(max(last_polled_at, 2) OVER ()) - INTERVAL 30 MINUTE
 """

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,14 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 from matchcast.models.base import Model
 from matchcast.models.specs import RELEASE_VERSION
 from matchcast.operators.feed import is_ok
-from matchcast.operators.frames import last_per_key
+from matchcast.operators.frames import last_per_key, union_sources
 from matchcast.operators.requests import answer_requests, answer_snapshots
 from matchcast.operators.scoring import FEED_PREDICTIONS, MARKET_MODELS, score_snapshots, stamped
 from matchcast.sources.workspace import materialize
-from matchcast.streaming.sinks import BatchTables, append_to_log, read_log
+from matchcast.streaming.sinks import BatchTables, append_to_log, read_log, replacing
 
 # Fixtures are polled every few minutes, so one that is silent for this long is over.
 IDLE_AFTER = timedelta(minutes=30)
+# The number of fixtures that must have reached a time before the feed counts as having done so.
+CLOCK_QUORUM = 2
 
 
 def _versioned_predictions(version: str) -> list[str | Column]:
@@ -105,13 +107,24 @@ class ActiveFixtures:
     """Keeps the newest prediction of the fixtures that are still polled, with bounded state.
 
     Any poll keeps a fixture active, even a refused one, so its half-time prediction stays up
-    through the second half. A fixture is retired once the newest poll of the whole feed is more
-    than ``idle_after`` ahead of its own. Until then each of its polls counts, however late.
+    through the second half. A fixture is retired once the feed's clock is more than ``idle_after``
+    ahead of its last poll. It then rests in a keyed archive, from which a later poll revives it
+    with its prediction. So any order and any cut into batches gives the same rows.
+
+    The clock is the latest time that ``quorum`` different fixtures have reached, so one wrong
+    timestamp cannot run it ahead. Polls dated more than ``idle_after`` into the real future count
+    for nothing, however many they are, and are set aside.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, idle_after: timedelta = IDLE_AFTER):
-        self._tables = BatchTables(spark, folder, snapshots=["active"])
-        self._idle_after = idle_after
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        idle_after: timedelta = IDLE_AFTER,
+        quorum: int = CLOCK_QUORUM,
+    ):
+        self._tables = BatchTables(spark, folder, keys={"retired": "fi"}, snapshots=["active"])
+        self._idle_after, self._quorum = idle_after, quorum
 
     def start(
         self,
@@ -131,21 +144,38 @@ class ActiveFixtures:
         return self._tables.read("active").select("fi", "last_polled_at", "prediction.*")
 
     def retired(self) -> DataFrame:
-        """The last state of each fixture at each time it was retired."""
+        """The last state of every fixture that is not active."""
         return self._tables.read("retired").select("fi", "last_polled_at", "prediction.*")
 
-    def _retire_idle(self, polled: DataFrame) -> dict[str, DataFrame]:
+    def misdated(self) -> DataFrame:
+        """The fixtures that had polls set aside, with the latest such date of each batch."""
+        return self._tables.read("misdated")
+
+    def _retire_idle(self, polls: DataFrame) -> dict[str, DataFrame]:
+        polled_at = F.col("last_polled_at")
+        is_dated = F.coalesce(polled_at <= datetime.now(UTC) + self._idle_after, F.lit(False))
+        arrived = materialize(_newest_state(polls, "fi", is_dated.alias("is_dated")))
+        states = arrived.where("is_dated").drop("is_dated")
+        newcomers = states.select("fi")
         if self._tables.has("active"):
-            polled = polled.unionByName(self._tables.read("active"))
-        fixtures = materialize(
-            polled.groupBy("fi").agg(
-                F.max("last_polled_at").alias("last_polled_at"),
-                F.max("prediction").alias("prediction"),
-            )
-        )
-        clock = fixtures.agg(F.max("last_polled_at")).scalar()
-        is_active = F.col("last_polled_at") >= clock - F.lit(self._idle_after)
-        return {"active": fixtures.where(is_active), "retired": fixtures.where(~is_active)}
+            active = self._tables.read("active")
+            newcomers = newcomers.join(active, "fi", "left_anti")
+            states = union_sources([states, active, self._tables.read("retired", newcomers)])
+            states = materialize(_newest_state(states, "fi"))
+
+        leaders = states.select(polled_at).orderBy(polled_at.desc()).limit(self._quorum)
+        is_active = polled_at >= leaders.agg(F.min(polled_at)).scalar() - F.lit(self._idle_after)
+        return {
+            "active": states.where(is_active),
+            "retired": replacing(newcomers, states.where(~is_active)),
+            "misdated": arrived.where("NOT is_dated").select("fi", "last_polled_at"),
+        }
+
+
+def _newest_state(states: DataFrame, *key: str | Column) -> DataFrame:
+    """A prediction begins with its time and snapshot, so the greatest is the newest."""
+    newest = (F.max(name).alias(name) for name in ("last_polled_at", "prediction"))
+    return states.groupBy(*key).agg(*newest)
 
 
 class RequestResponses:

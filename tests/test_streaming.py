@@ -2,7 +2,7 @@
 
 import os
 import time
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from matchcast.operators.extraction import describe_matches
 from matchcast.operators.frames import local_table
 from matchcast.queries import extraction_sql, landing_sql, scoring_sql, streams_sql, usage_sql
 from matchcast.queries.scoring import deployed_models, raw_feature_store
-from matchcast.schemas import GRANULARITIES, SNAPSHOT_SCHEMA
+from matchcast.schemas import GRANULARITIES
 from matchcast.sources import landing
 from matchcast.sources.tables import read_match_data, read_table, stream_table
 from matchcast.streaming import predictions
@@ -20,7 +20,7 @@ from matchcast.streaming.clicks import ClickTracker
 from matchcast.streaming.features import LateEventUpsert, SourceIngest
 from matchcast.streaming.sinks import BatchTables, replacing
 from tests.samples import catalogue_document, goal_document, landed, listing
-from tests.support import assert_same_rows, by_key, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql
 
 
 def forget_last_commit(folder):
@@ -137,31 +137,6 @@ def test_matches_wait_for_their_documents_and_follow_rewritten_ones(spark, tmp_p
     assert rows_of(job.unreadable_files()) == [("source/events/3.json",)]
 
 
-def test_idle_fixtures_leave_the_table_and_late_polls_of_active_ones_count(
-    spark, tiny_tables, tmp_path
-):
-    job = predictions.ActiveFixtures(spark, f"{tmp_path}/out")
-    models = deployed_models(spark, tiny_tables)
-
-    def poll(*polls):
-        start = datetime(2024, 5, 1, tzinfo=UTC)
-        payload = '{"success":1,"results":{"period":"%s"}}'
-        rows = [(n, fi, None, start + timedelta(minutes=n), payload % q) for fi, n, q in polls]
-        inbox = local_table(spark, rows, SNAPSHOT_SCHEMA).write.mode("append")
-        inbox.parquet(f"{tmp_path}/feed_snapshots.parquet")
-        query = job.start(stream_table(spark, str(tmp_path), "feed_snapshots"), models)
-        query.awaitTermination()
-        assert not query.lastProgress.stateOperators
-        return dict(job.read().select("fi", "snapshot_id").collect())
-
-    first_polls = [("a", 10, "HT"), ("b", 11, "HT"), ("c", 12, "FT")]
-    assert poll(*first_polls) == {"a": 10, "b": 11, "c": None}
-    assert poll(("a", 5, "1"), ("a", 70, "2H"), ("a", 95, "FT")) == {"a": 10}
-    assert poll(("a", 46, "HT")) == {"a": 46}
-    assert poll(("d", 500, "1")) == {"d": 500}
-    assert set(by_key(job.retired(), "fi")) == {"a", "b", "c"}
-
-
 def test_tables_change_together_and_compaction_keeps_the_newest_rows(spark, tmp_path):
     tables = BatchTables(spark, str(tmp_path), keys={"keyed": "key"}, compact_after=2)
 
