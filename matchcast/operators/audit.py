@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.operators.frames import spread
 from matchcast.schemas import GRANULARITIES
 from matchcast.sources.documents import DOCUMENT_KINDS, file_status, with_elements
-from matchcast.sources.feature_files import LANDED_FEATURE_PATTERN, nonempty_lines
+from matchcast.sources.feature_files import LANDED_FEATURE_PATTERN
+from matchcast.sources.landing import spread_files
+from matchcast.sources.lines import nonempty_lines
 
 OTHER_KIND = "other"
 
@@ -23,7 +24,7 @@ def audit_files(files: DataFrame) -> DataFrame:
     )
     csv_records = F.greatest(F.array_size(nonempty_lines(body)) - 1, F.lit(0))
     sorted_out = (
-        spread(files.select("path", "body"))
+        spread_files(files.select("path", "body"))
         .withColumn("kind", kind_of_path)
         .withColumns(
             {

@@ -3,17 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.operators.frames import estimated_bytes
 from matchcast.session import shuffle_partitions
+from matchcast.sources.workspace import materialize
 
 # A key with over a 500th of the rows is hot, and is cut into at most as many parts.
 MAX_HOT_KEYS = 500
 SALTS_PER_PARTITION = 16
 
+# A key sets six bits in one word of a Bloom filter, which lets one other key in 3,000 pass.
+KEYS_PER_FILTER_WORD, BITS_PER_KEY, SPARE_FILTER_WORDS = 2, 6, 4_096
+# 32 MiB. With 30 million keys this filter still stops 97% of the others.
+MAX_FILTER_WORDS = 2**22
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether a table's size is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
@@ -26,6 +33,39 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if fits_broadcast(df) else df
 
 
+def probably_among(facts: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """All facts whose integer key is in ``keys`` and next to no others, without a shuffle.
+
+    Keys that fit a broadcast are matched exactly, and any more by ``bloom_filtered``.
+    """
+    if fits_broadcast(keys := keys.select(key)):
+        return facts.join(F.broadcast(keys), key, "left_semi")[facts.columns]
+    return bloom_filtered(facts, keys, key)
+
+
+def bloom_filtered(facts: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The facts that pass a Bloom filter of some integer keys, whose size is bounded.
+
+    Unlike a join it is a plain condition, which the optimizer moves in front of all other work.
+    """
+    keys = keys.select(key).dropna()
+    words = min(keys.count() // KEYS_PER_FILTER_WORD + SPARE_FILTER_WORDS, MAX_FILTER_WORDS)
+    value = F.col(key).cast("bigint")
+    word, bits = F.pmod(F.hash(value), F.lit(words)), _filter_bits(value)
+    unset = keys.sparkSession.range(words).select(F.col("id").alias("word"), F.lit(0).alias("bits"))
+    filled = unset.union(keys.select(word, bits)).groupBy("word").agg(F.bit_or("bits").alias("set"))
+    bloom = materialize(filled.agg(F.sort_array(F.collect_list(F.struct("*")))["set"].alias("all")))
+    return facts.where(value.isNotNull() & (F.get(bloom.scalar(), word).bitwiseAND(bits) == bits))
+
+
+def _filter_bits(value: Column) -> Column:
+    """A word with the bits that a key sets, each placed by six bits of its hash."""
+    one, hashed = F.lit(1).cast("bigint"), F.xxhash64(value)
+    places = (F.shiftright(hashed, 6 * n).bitwiseAND(63).cast("int") for n in range(BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    return reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+
 def lookup(
     facts: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "left"
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from matchcast.operators import extraction
 from matchcast.operators.audit import audit_files
 from matchcast.operators.frames import first_per_key, precompute, union_sources
-from matchcast.operators.joins import fits_broadcast
+from matchcast.operators.joins import bloom_filtered, probably_among
 from matchcast.schemas import PLAYER_SOG, TEAM_OUTCOME, TEAM_SOG
 from matchcast.session import run_concurrently
 from matchcast.sources import documents, feature_files
@@ -31,13 +31,12 @@ def write_report(rows: DataFrame, reports_folder: str, name: str) -> DataFrame:
 
 
 def events_of(matches: DataFrame, events: DataFrame) -> DataFrame:
-    """Events, without those of other matches if these are few enough to be broadcast.
+    """The events of some matches, with next to none of any other.
 
-    That makes a restart cheap. With many matches to do, counting all events before they meet the
-    matches shuffles less than picking them out would.
+    The others are dropped where they are scanned, so a restart does not count the events of
+    finished matches, however many are left to do.
     """
-    ids = matches.select("match_id")
-    return events.join(F.broadcast(ids), "match_id", "left_semi") if fits_broadcast(ids) else events
+    return probably_among(events, matches, "match_id")
 
 
 def build_feature_tables(events: DataFrame, described: DataFrame) -> dict[str, DataFrame]:
@@ -101,6 +100,8 @@ def extract_from_documents(
     finished, ``no_match_list``, ``empty`` if it has no usable match, else ``written``. These
     rows are stored as the report ``extracted_contexts`` and their sums as ``extracted_totals``,
     beside ``unreadable_files``, ``seasons_without_matches`` and ``rejected_matches``.
+
+    The event files of finished matches are not parsed, and in a loose folder not even opened.
     """
     spark = files.sparkSession
 
@@ -117,7 +118,7 @@ def extract_from_documents(
         .select(*extraction.MATCH_COLUMNS, "item_no")
     )
     numbered = files.withColumn("match_id", documents.match_id_of_event_file(F.col("path")))
-    event_files = load(documents.EVENTS, events_of(listings, numbered))
+    event_files = load(documents.EVENTS, bloom_filtered(numbered, listings, "match_id"))
     events = documents.records(event_files)
     event_counts = events.groupBy("match_id").agg(F.count("*").alias("event_rows"))
 

@@ -43,6 +43,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def max_partition_bytes(spark: SparkSession) -> int:
+    """How much of some files one task of a scan reads."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def run_concurrently(
     spark: SparkSession, *actions: Callable[[], Any], at_once: int = MAX_CONCURRENT_JOBS
 ) -> list[Any]:

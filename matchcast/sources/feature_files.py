@@ -7,8 +7,8 @@ A features folder may mix two layouts::
 
 Written parts replace a delivered file of the same context and granularity: it stays on disk but
 is no longer read. Files differ in their columns and in the order of them. Spark's CSV reader
-binds the files of one scan by position, so the files are scanned as lines and every line is
-bound to its own file's header.
+binds the files of one scan by position, so an index of the files' headers is built first, and
+every line is parsed by its own file's header as it is read.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from itertools import chain
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.functions.text import csv_cells, parse_date, parse_id, parse_number
@@ -32,9 +32,9 @@ from matchcast.schemas import (
     TEXT_COLUMNS,
 )
 from matchcast.session import map_concurrently, shuffle_partitions
-from matchcast.sources import landing, storage
-from matchcast.sources.landing import FEATURES_FOLDER, files_matching, is_scannable, relative_path
-from matchcast.sources.workspace import materialize
+from matchcast.sources.landing import FEATURES_FOLDER, files_matching
+from matchcast.sources.lines import index_lines, nonempty_lines, read_lines
+from matchcast.sources.manifest import list_files
 
 ROWS_PER_FILE = 1_000_000
 MAX_COLUMNS = 10_000
@@ -58,11 +58,6 @@ _CSV_OPTIONS = {
 _MISSING_NUMBER_MARKS = ("n/a", "na", "nan", "null")
 
 
-def nonempty_lines(body: Column) -> Column:
-    """The non-empty lines of a text whose lines end in LF or CRLF."""
-    return F.array_remove(F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n"), "")
-
-
 def parse_landed_features(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The named columns of the delivered files in a data folder's ``path`` and ``body`` rows."""
     path = F.col("path")
@@ -94,29 +89,26 @@ def load_feature_tables(
 
     Records also get the ``LINE_COLUMNS``. Files are split among tasks like any text, so they may
     be of any size. Raises ``FileNotFoundError`` if a granularity has no file, unless
-    ``require_all`` is off; its table is then empty.
+    ``require_all`` is off; its table is then empty. The tables read the files themselves.
     """
-    outputs = materialize(_list_outputs(spark, folder))
+    outputs = _list_outputs(spark, folder)
     present = {row.granularity for row in outputs.select("granularity").distinct().collect()}
     if require_all and (absent := [name for name in GRANULARITIES if name not in present]):
         raise FileNotFoundError(f"{folder} has no feature file for {', '.join(absent)}")
     replaced = outputs.where(~F.col("is_written")).join(
         outputs.where("is_written"), ["context", "granularity"], "left_semi"
     )
-    scan = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.csv", recursiveFileLookup=True)
+    index = index_lines(outputs.join(replaced, "path", "left_anti"), folder)
 
     def load(granularity: str) -> DataFrame:
-        lines = _scan_lines(scan, outputs, folder, granularity)
-        splits = materialize(_describe_splits(lines, folder).join(replaced, "path", "left_anti"))
-        names = splits.select(F.explode("header")).distinct()
+        ranges, header = index.where(index.granularity == granularity), _header_names(index.header)
+        names = ranges.select(F.explode(header)).distinct()
         known = [*FEATURE_COLUMNS[granularity], *DEAD_COLUMNS.get(granularity, ())]
         found = {name for (name,) in collect_bounded(names, MAX_COLUMNS, "columns")} or set(known)
         extras = sorted(found - {*known, *LINE_COLUMNS, ""})
         columns = [name for name in known if name in {*found, "source_context"}] + extras
-        placed = splits.withColumn("places", _places(F.col("header"), columns))
-        numbered = lines.join(broadcast_if_small(placed), ["uri", "split"]).withColumn(
-            "line_no", F.col("position") + F.col("line_offset")
-        )
+        placed = ranges.withColumn("places", _places(header, columns)).drop("header")
+        numbered = read_lines(placed, folder)
         unknown = [name for name in extras if name not in _KNOWN_COLUMNS]
         return _infer_numbers(_typed_records(numbered, columns, {*TEXT_COLUMNS, *unknown}), unknown)
 
@@ -201,8 +193,8 @@ def with_finished_flag(contexts: DataFrame, folder: str, force: bool = False) ->
 
 
 def _list_outputs(spark: SparkSession, folder: str) -> DataFrame:
-    """The feature files of a folder: their ``path`` and all that it says."""
-    named = landing.list_files(spark, folder).select("path").withColumns(_from_path(F.col("path")))
+    """The feature files of a folder: their ``size``, their ``path`` and all that it says."""
+    named = list_files(spark, folder).select("path", "size").withColumns(_from_path(F.col("path")))
     return named.where(F.col("granularity") != "")
 
 
@@ -230,50 +222,6 @@ def _csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("overwrite").partitionBy("context").options(**_CSV_OPTIONS)
 
 
-def _scan_lines(scan: DataFrame, outputs: DataFrame, folder: str, granularity: str) -> DataFrame:
-    """One granularity's non-empty lines. Within a split of a file, ``position`` rises by one.
-
-    The filter is on file metadata, so the scan opens no file of another granularity.
-    """
-    spark, uri = scan.sparkSession, F.col("_metadata.file_path")
-    path = relative_path(spark, uri, folder)
-    scanned = scan.where(is_scannable(path) & (_from_path(path)["granularity"] == granularity))
-    scanned = scanned.select(
-        uri.alias("uri"), F.col("_metadata.file_block_start").alias("split"), "value"
-    )
-
-    skipped = outputs.where((F.col("granularity") == granularity) & ~is_scannable(F.col("path")))
-    escaped = F.replace(F.url_encode("path"), F.lit("+"), F.lit("%20"))
-    whole_files = landing.read_listed(skipped, folder).select(
-        F.concat(F.lit(f"{storage.qualified_uri(spark, folder)}/"), escaped),
-        F.lit(0),
-        F.explode(F.split("body", "\n")),
-    )
-
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    lines = scanned.union(whole_files).where(~value.isin("", "\r"))
-    position = F.monotonically_increasing_id().alias("position")
-    return materialize(lines.select("uri", "split", line.alias("line"), position))
-
-
-def _describe_splits(lines: DataFrame, folder: str) -> DataFrame:
-    """Per split of a feature file: the file's header, and the offset from position to line."""
-    in_file = Window.partitionBy("uri").orderBy("split")
-    extents = lines.groupBy("uri", "split").agg(
-        F.count("*").alias("lines"),
-        F.min("position").alias("start"),
-        F.min_by("line", "position").alias("first_line"),
-    )
-    return extents.select(
-        "uri",
-        "split",
-        relative_path(lines.sparkSession, F.col("uri"), folder).alias("path"),
-        _header_names(F.first("first_line").over(in_file)).alias("header"),
-        (F.sum("lines").over(in_file) - F.col("lines") - F.col("start")).alias("line_offset"),
-    ).withColumns(_from_path(F.col("path")))
-
-
 def _header_names(first_line: Column) -> Column:
     """A header's cells, without the byte order mark that some tools put first."""
     return csv_cells(F.regexp_replace(first_line, r"\A\uFEFF", ""))

@@ -10,115 +10,39 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterator, Sequence
-from functools import partial
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.operators.frames import local_table, spread
-from matchcast.session import ship_with_tasks, shuffle_partitions
+from matchcast.operators.frames import spread
+from matchcast.session import ship_with_tasks
 from matchcast.sources import storage
-from matchcast.sources.workspace import materialize
+from matchcast.sources.manifest import Folder, dealt_by_size, file_text, list_files, worker_uri
 
 ship_with_tasks(__name__)
 
 FEATURES_FOLDER = "features"
 
-# Left alone, a scan makes a task of every 32 files however small they are.
-FILES_PER_TASK = 1_000
 # A relative path without an empty, "." or ".." part.
 _STAYS_INSIDE = r"(?s)\A(?!(.*/)?\.{0,2}(/|\z))"
-# What Hadoop, Spark and ``unpack`` leave beside the files that they write.
-_BOOKKEEPING = r"(\A|/)((\.[^/]*\.(crc|draft)|_SUCCESS)\z|(_temporary|\.spark-staging-[^/]*)/)"
-_LISTING = pa.schema({"path": pa.string(), "size": pa.int64(), "modified_ns": pa.int64()})
-_LISTING_SCHEMA = "path string, size bigint, modified_ns bigint"
+# Marks a ``body`` column whose files are dealt to tasks already.
+_DEALT = "dealt_by_size"
 
 
-def relative_path(spark: SparkSession, uri: Column, folder: str) -> Column:
-    """The path of a scanned file below a folder, with the URI's escapes undone."""
-    root = unquote(urlsplit(storage.qualified_uri(spark, folder)).path).rstrip("/")
-    escaped = F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
-    absolute = F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-    return F.substr(absolute, F.lit(len(root) + 2))
+def read_listed(manifest: DataFrame, folder: str) -> DataFrame:
+    """Add the ``body`` of the files in a manifest; that of an empty file is null.
 
-
-def is_scannable(path: Column) -> Column:
-    """False for what Spark's file sources hide or cannot open: ``_name``, ``.name`` and ``a:b``."""
-    return ~path.rlike(r"(\A|/)[._]|:")
-
-
-def list_files(spark: SparkSession, folder: str, below: str = "") -> DataFrame:
-    """``path``, ``size`` and ``landed_at`` of every file in a folder or its sub-folder ``below``.
-
-    Executors do the listing: one the top level, and all of them the folders that it finds.
+    Any table of ``path`` and ``size`` will do, such as an object store's inventory. A later filter
+    on its columns is applied before a file is opened.
     """
-    uri = _executor_uri(spark, folder)
-
-    def open_folders(deeply: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Replace the folders, which have no size, by what they hold."""
-        file_system, root = FileSystem.from_uri(uri)
-        root = posixpath.join(root, "")
-        for batch in batches:
-            yield batch.filter(batch["size"].is_valid())
-            for path in batch["path"].filter(batch["size"].is_null()).to_pylist():
-                found = file_system.get_file_info(FileSelector(root + path, recursive=deeply))
-                rows = [(info.path.removeprefix(root), info.size, info.mtime_ns) for info in found]
-                if rows:
-                    yield pa.record_batch(list(map(list, zip(*rows))), _LISTING)
-
-    is_there = storage.exists(spark, posixpath.join(folder, below))
-    listing = local_table(spark, [(below, None, None)] if is_there else [], _LISTING_SCHEMA)
-    if is_there:
-        listing = (
-            listing.mapInArrow(partial(open_folders, False), _LISTING_SCHEMA)
-            .hint("rebalance", "path")
-            .mapInArrow(partial(open_folders, True), _LISTING_SCHEMA)
-        )
-    files = listing.where(F.col("size").isNotNull() & ~F.col("path").rlike(_BOOKKEEPING))
-    return files.selectExpr("path", "size", "timestamp_micros(modified_ns DIV 1000) AS landed_at")
-
-
-def read_listed(listing: DataFrame, folder: str) -> DataFrame:
-    """Add the ``body`` of listed files, whatever their names; that of an empty file is null."""
-    uri = _executor_uri(listing.sparkSession, folder)
-
-    @F.arrow_udf("binary")
-    def content(paths: pa.Array) -> pa.Array:
-        file_system, root = FileSystem.from_uri(uri)
-        bodies = []
-        for path in paths.to_pylist():
-            with file_system.open_input_file(posixpath.join(root, path)) as file:
-                bodies.append(file.read() or None)
-        return pa.array(bodies, pa.binary())
-
-    tasks = min(listing.count(), shuffle_partitions(listing.sparkSession))
-    dealt = listing.repartition(tasks, "path") if tasks else listing.limit(0)
-    return dealt.withColumn("body", content("path").cast("string"))
+    body = file_text(manifest.sparkSession, folder, lambda file: file.read(), F.col("path"))
+    return dealt_by_size(manifest, "path").select("*", body.alias("body", metadata={_DEALT: True}))
 
 
 def read_folder(spark: SparkSession, folder: str, below: str = "") -> DataFrame:
-    """Every file of a loose data folder, or of the sub-folder ``below``.
-
-    Spark's own scan reads all that it can. It skips empty files and some names, so those are
-    read from a listing.
-    """
-    listing = materialize(list_files(spark, folder, below))
-    tasks = max(listing.count() // FILES_PER_TASK, spark.sparkContext.defaultParallelism)
-    path = relative_path(spark, F.col("_metadata.file_path"), folder)
-    scanned = (
-        spark.read.load(posixpath.join(folder, below), "binaryFile", recursiveFileLookup=True)
-        .where(is_scannable(path))
-        .select(path.alias("path"), F.col("content").cast("string").alias("body"))
-    )
-    skipped = listing.where(~is_scannable(F.col("path")) | (F.col("size") == 0))
-    return scanned.coalesce(tasks).union(read_listed(skipped.select("path"), folder))
-
-
-def _executor_uri(spark: SparkSession, folder: str) -> str:
-    return storage.qualified_uri(spark, folder).replace("s3a://", "s3://", 1)
+    """Every file of a loose data folder, or of the sub-folder ``below``, which is listed once."""
+    return read_listed(list_files(spark, folder, below), folder).select("path", "body")
 
 
 def read_landing(spark: SparkSession, location: str) -> DataFrame:
@@ -137,7 +61,12 @@ def files_matching(
     """
     path = F.col("path")
     chosen = files.where(path.startswith(posixpath.join(below, "")) & path.rlike(pattern))
-    return spread(chosen.select("path", "body", *keep))
+    return spread_files(chosen.select("path", "body", *keep))
+
+
+def spread_files(files: DataFrame) -> DataFrame:
+    """``spread`` a packed folder. A loose one only looks small, by the size of its manifest."""
+    return files if _DEALT in files.schema["body"].metadata else spread(files)
 
 
 def unpack(files: DataFrame, folder: str, below: str = "") -> None:
@@ -148,14 +77,14 @@ def unpack(files: DataFrame, folder: str, below: str = "") -> None:
     """
     spark = files.sparkSession
     storage.make_folder(spark, posixpath.join(folder, below))
-    uri = _executor_uri(spark, folder)
+    uri = worker_uri(spark, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = FileSystem.from_uri(uri)
-        made = set()
+        destination, made = Folder(uri), set()
+        file_system = destination.file_system
         for batch in batches:
             for path, body in zip(batch["path"], batch["body"]):
-                target = posixpath.join(root, path.as_py())
+                target = destination.root + path.as_py()
                 parent = posixpath.dirname(target)
                 draft = f"{parent}/.{uuid.uuid4().hex}.draft"
                 if parent not in made:

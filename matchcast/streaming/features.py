@@ -13,6 +13,7 @@ from matchcast.schemas import GRANULARITIES, PLAYER_SOG, TEAM_OUTCOME, TEAM_SOG
 from matchcast.session import map_concurrently
 from matchcast.sources import documents, landing
 from matchcast.sources.workspace import materialize
+from matchcast.streaming.listing import stream_listing
 from matchcast.streaming.sinks import BatchTables, replacing
 
 INGESTED = "ingested"
@@ -43,18 +44,20 @@ class SourceIngest:
     def follow_folder(self, folder: str, interval: str | None = None) -> StreamingQuery:
         """Take the files of a loose data folder.
 
-        Spark's file source never looks at a path twice, so each batch lists the folder instead.
+        A tick on which nothing has landed starts no batch. Otherwise only the files that
+        ``stream_listing`` offers are looked up among those handled before.
         """
 
-        def poll(_: DataFrame) -> dict[str, DataFrame]:
-            listed = landing.list_files(self._spark, folder, documents.SOURCE_FOLDER)
-            changed = listed.where(documents.is_document(F.col("path")))
+        def ingest_unseen(offered: DataFrame) -> dict[str, DataFrame]:
+            unseen = materialize(offered.where(documents.is_document(F.col("path"))))
             if self._tables.has("files"):
-                changed = changed.join(self._tables.read("files"), ["path", "landed_at"], "anti")
-            return self._ingest(landing.read_listed(materialize(changed), folder))
+                seen = self._tables.read("files", matching=unseen.select("path"))
+                unseen = materialize(unseen.join(seen, ["path", "landed_at"], "left_anti"))
+            return self._ingest(landing.read_listed(unseen, folder))
 
-        ticks = self._spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
-        return self._tables.start(ticks, poll, interval=interval)
+        sections = [kind.folder for kind in documents.DOCUMENT_KINDS]
+        listing = stream_listing(self._spark, folder, sections)
+        return self._tables.start(listing, ingest_unseen, interval=interval)
 
     def read(self, granularity: str) -> DataFrame:
         return self._tables.read(granularity)

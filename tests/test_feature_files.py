@@ -2,7 +2,9 @@
 
 import csv
 import io
+import uuid
 from datetime import date
+from pathlib import Path
 
 import pytest
 from hypothesis import given, settings
@@ -15,8 +17,9 @@ from matchcast.operators.frames import local_table
 from matchcast.operators.profiling import ingest_summary
 from matchcast.plans.extraction import events_of, extract_feature_files, extract_from_documents
 from matchcast.schemas import FEATURE_COLUMNS, GRANULARITIES
-from matchcast.sources import feature_files
+from matchcast.sources import feature_files, landing, lines
 from matchcast.sources.feature_files import load_feature_tables, parse_landed_features
+from matchcast.sources.manifest import list_files
 from tests.samples import (
     CUP,
     LEAGUE,
@@ -124,6 +127,27 @@ def test_a_large_file_is_split_among_tasks_and_keeps_its_line_numbers(spark, tmp
     assert rows_of(table.select("line_no", "match_id")) == [(n, n) for n in range(1, 4001)]
 
 
+@pytest.mark.parametrize("range_bytes", [1, 7])
+def test_ranges_may_end_anywhere_in_a_line(spark, tmp_path, monkeypatch, range_bytes):
+    monkeypatch.setattr(lines, "BYTES_PER_BATCH", range_bytes)
+    text = "\ufeff\r\n\nid,name\r\n1,Łódź Кубок\n\n\r\n2,\r\n3,x\r"
+    folder = deliver(tmp_path, {"a": text, "b": "\n\n", "c": "id", "d": ""})
+    numbered = lines.read_lines(lines.index_lines(list_files(spark, folder), folder), folder)
+    assert rows_of(numbered.select("path", "header", "line_no", "line")) == [
+        *(("a", "id,name", *line) for line in enumerate(["id,name", "1,Łódź Кубок", "2,", "3,x"])),
+        ("c", "id", 0, "id"),
+    ]
+
+
+def test_loading_stores_an_index_but_no_lines(spark, tmp_path):
+    text = "match_id,note\n" + "".join(f"{n},{uuid.uuid4()}\n" for n in range(20_000))
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(file_states(shared))
+    tables = load_feature_tables(spark, deliver(tmp_path, {"x_team_sog.csv": text}), False)
+    assert tables["team_sog"].select("note").distinct().count() == 20_000
+    assert sum(path.stat().st_size for path in file_states(shared).keys() - before) < len(text) / 20
+
+
 @pytest.fixture
 def two_seasons(spark):
     name = ' Łódź, "the" \\ Кубок '
@@ -249,3 +273,23 @@ def test_extraction_from_documents_finishes_and_a_second_run_changes_nothing(
     before = file_states(tmp_path / "features")
     assert [row[1] for row in extract()] == ["skipped", "empty", "no_match_list", "skipped"]
     assert file_states(tmp_path / "features") == before
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_restart_does_not_open_the_event_files_of_finished_matches(
+    spark, tmp_path, configure, broadcast_limit
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    documents = {
+        "source/competitions/all.json": catalogue_document(),
+        "source/matches/1/1.json": [listing(match_id) for match_id in range(1, 30)],
+        "source/matches/2/1.json": [listing(30), listing(31)],
+        **{f"source/events/{match_id}.json": goal_document() for match_id in range(1, 32)},
+        **{f"features/{CUP}_{granularity}.csv": "match_id\n" for granularity in GRANULARITIES},
+    }
+    landing.unpack(landed(spark, documents), str(tmp_path))
+    files = landing.read_folder(spark, str(tmp_path))
+    for match_id in range(1, 30):
+        (tmp_path / f"source/events/{match_id}.json").unlink()
+    actions = extract_from_documents(files, f"{tmp_path}/features", f"{tmp_path}/reports")
+    assert rows_of(actions) == [(CUP, "skipped", 0, 0, 0), (LEAGUE, "written", 2, 0, 2)]
