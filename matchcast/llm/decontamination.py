@@ -1,15 +1,12 @@
-"""Find benchmark items inside documents, with SimHash windows and a multi-index Hamming search.
-
-See Charikar, "Similarity estimation techniques from rounding algorithms" (2002), and Norouzi,
-Punjani and Fleet, "Fast search in Hamming space with multi-index hashing" (2012).
-"""
+"""Find benchmark items inside documents, with SimHash windows and a multi-index Hamming search."""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +23,7 @@ from matchcast.llm.batches import (
     save_stage,
     with_findings,
 )
+from matchcast.llm.simhash import HammingIndex, chance_within, fingerprints, window_votes
 from matchcast.llm.texts import ALPHANUMERIC, Texts
 from matchcast.operators.frames import union_sources
 
@@ -36,16 +34,25 @@ _MATCHES = "matches array<struct<item_id: long, start: long, end: long, similari
 class Matching:
     """When a stretch of a document counts as a benchmark item.
 
-    Its SimHash over ``shingle_words``-word shingles must lie within ``radius`` of 64 bits of the
-    item's, and their weighted Jaccard similarity must reach ``min_similarity``. The benchmark goes
-    to the executors in blocks of about ``block_shingles``, which bounds memory and changes no
-    result.
+    The weighted Jaccard similarity of their ``shingle_words``-word shingles must reach
+    ``min_similarity``. It is computed where one of a window's 64-bit SimHashes lies within
+    ``radius`` of the item's, and there are so many of those that a copy right at the threshold is
+    missed with ``miss_probability``. One pass over the documents searches for about
+    ``block_shingles`` of the benchmark, which bounds memory and changes no result.
     """
 
     shingle_words: int = 2
-    radius: int = 11
+    radius: int = 14
     min_similarity: float = 0.5
-    block_shingles: int = 2**16
+    miss_probability: float = 0.02
+    block_shingles: int = 2**20
+
+    @property
+    def hashes(self) -> int:
+        """The number of independent SimHashes of each window."""
+        shared = 2 * self.min_similarity / (1 + self.min_similarity)
+        missed = 1 - chance_within(self.radius, shared)
+        return ceil(log(self.miss_probability) / log(missed)) if missed > 0 else 1
 
 
 def find_contamination(
@@ -56,10 +63,11 @@ def find_contamination(
     A match has the ``item_id``, the half-open word range that fits the item best and their
     ``similarity``; ``contaminated`` says whether there is one. Case and punctuation are ignored.
 
-    Every window of every document is fingerprinted, in sizes that step up by about a third. An
-    item is indexed by all its own windows of the largest size that it fills, so a verbatim copy
-    is always found. A shingle that ``n`` items share weighs ``1 / n`` in the similarity, so that
-    the wording of a common template counts for little.
+    Every window of every document is looked at, in sizes that step up by about a third, and is
+    fingerprinted unless it has too few of the benchmark's shingles to be a copy. An item is indexed
+    by all its own windows of the largest size that it fills, so a verbatim copy is always found. A
+    shingle that ``n`` items share weighs ``1 / n`` in the similarity, so that the wording of a
+    common template counts for little. Of ranges that fit equally well the first is reported.
 
     Documents meet the benchmark's first block as they stream by, without a shuffle. Any further
     block takes a pass of its own, whose matches are joined to the documents.
@@ -102,16 +110,21 @@ def _with_further_matches(found: DataFrame, further: DataFrame) -> DataFrame:
 class _Item:
     item_id: int | None
     shingles: np.ndarray
-    weights: dict[int, float]
+    weights: np.ndarray
 
     def __len__(self) -> int:
         return len(self.shingles)
 
     def similarity(self, window: set[int]) -> float:
         """Weighted Jaccard similarity; a shingle that the item lacks has the item's mean weight."""
-        shared = [self.weights[shingle] for shingle in self.weights if shingle in window]
+        weights = self._weight_of
+        shared = [weight for shingle, weight in weights.items() if shingle in window]
         strays = len(window) - len(shared)
-        return sum(shared) / (sum(self.weights.values()) * (1 + strays / len(self.weights)))
+        return sum(shared) / (sum(weights.values()) * (1 + strays / len(weights)))
+
+    @cached_property
+    def _weight_of(self) -> dict[int, float]:
+        return dict(zip(self.shingles.tolist(), self.weights.tolist()))
 
 
 def _shingles(column: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -138,55 +151,7 @@ def _weighted_items(benchmark: DataFrame, matching: Matching) -> Iterator[_Item]
     weighted = placed.join(weights, "shingle").groupBy("item").agg(terms)
     rows = save_stage(weighted.select("item.id", "terms.shingle", "terms.weight")).toLocalIterator()
     for item_id, shingles, shingle_weights in rows:
-        yield _Item(item_id, np.array(shingles), dict(zip(shingles, shingle_weights)))
-
-
-class SlidingSimHash:
-    """The SimHash of every window of a sequence of 64-bit features, from running bit counts."""
-
-    def __init__(self, features: np.ndarray, largest_size: int):
-        # Several counters share a machine word. Overflows cancel out in a window's difference.
-        self._counter = np.min_scalar_type(largest_size)
-        bits = np.unpackbits(np.append(0, features).view(np.uint8)).reshape(-1, 64)
-        self._counts = np.cumsum(bits.astype(self._counter, copy=False).view(np.uint64), axis=0)
-
-    def fingerprints(self, size: int) -> np.ndarray:
-        votes = (self._counts[size:] - self._counts[:-size]).view(self._counter)
-        return np.packbits(votes > size // 2).view(np.uint64)
-
-
-class HammingIndex:
-    """Finds every stored 64-bit fingerprint within a radius of a query.
-
-    Two fingerprints within the radius differ in at most a quarter of it in one of their four
-    16-bit blocks. Each block has a table that lists a fingerprint under all values that close.
-    """
-
-    def __init__(self, fingerprints: np.ndarray, radius: int):
-        self._fingerprints, self._radius = fingerprints, radius
-        values = np.arange(2**16, dtype=np.uint16)
-        flips = values[np.bitwise_count(values) <= radius // 4]
-        self._tables = []
-        for block in fingerprints.view(np.uint16).reshape(-1, 4).T:
-            keys = (block[:, None] ^ flips).ravel()
-            counts = np.bincount(keys, minlength=2**16)
-            entries = (np.argsort(keys, kind="stable") // len(flips)).astype(np.int32)
-            self._tables.append((counts > 0, arrays.offsets_of(counts).astype(np.int32), entries))
-
-    def search(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places of queries and of the fingerprints near them; a pair may come repeatedly."""
-        pairs = []
-        blocks = queries.view(np.uint16).reshape(-1, 4).T
-        for keys, (occupied, offsets, entries) in zip(blocks, self._tables):
-            asking = np.flatnonzero(occupied.take(keys))
-            keys = keys.take(asking).astype(np.intp)
-            starts = offsets.take(keys)
-            counts = offsets.take(keys + 1) - starts
-            asking, listed = np.repeat(asking, counts), entries.take(arrays.expand(starts, counts))
-            distances = np.bitwise_count(queries.take(asking) ^ self._fingerprints.take(listed))
-            near = np.flatnonzero(distances <= self._radius)
-            pairs.append([asking[near], listed[near]])
-        return tuple(np.concatenate(pairs, axis=1))
+        yield _Item(item_id, np.array(shingles), np.array(shingle_weights))
 
 
 def window_size(shingles: int) -> int:
@@ -200,8 +165,6 @@ def window_size(shingles: int) -> int:
 class _BenchmarkBlock:
     """Some items of a benchmark, which each task indexes when it first searches for them."""
 
-    WINDOWS_AT_ONCE = 2**13
-
     def __init__(self, items: Sequence[_Item], matching: Matching):
         self._items, self._matching = items, matching
 
@@ -223,32 +186,80 @@ class _BenchmarkBlock:
         return {"matches": matches}
 
     @cached_property
-    def _indexes(self) -> dict[int, tuple[HammingIndex, np.ndarray, np.ndarray]]:
-        """For each window size, its items' fingerprints with the item and the place of each."""
-        by_size = defaultdict(list)
+    def _shelves(self) -> list[_Shelf]:
+        by_size = defaultdict(dict)
         for number, item in enumerate(self._items):
-            size = window_size(len(item))
-            fingerprints = SlidingSimHash(item.shingles, size).fingerprints(size)
-            places = np.arange(len(fingerprints))
-            by_size[size].append((fingerprints, np.full_like(places, number), places))
-        indexes = {}
-        for size, parts in by_size.items():
-            fingerprints, numbers, places = map(np.concatenate, zip(*parts))
-            indexes[size] = HammingIndex(fingerprints, self._matching.radius), numbers, places
-        return indexes
+            by_size[window_size(len(item))][number] = item.shingles
+        return [_Shelf(items, size, self._matching) for size, items in by_size.items()]
 
     def _candidates(
         self, shingles: np.ndarray, offsets: np.ndarray
     ) -> Iterator[tuple[int, int, int]]:
         """Each text, item and place in ``shingles`` at which the item may begin."""
-        largest = max(self._indexes, default=1)
+        for shelf in self._shelves:
+            for windows, numbers, places in shelf.near_windows(shingles):
+                rows = arrays.row_at(offsets, windows)
+                found = np.column_stack([rows, numbers, windows - places])
+                found = found[windows + shelf.size <= offsets[rows + 1]]
+                found = found[np.lexsort(found.T)]
+                yield from found[arrays.run_heads(*found.T)].tolist()
+
+
+class _Shelf:
+    """The items that are indexed by windows of one size.
+
+    Fingerprints that are loose enough for edited copies are dear, and nearly all windows have next
+    to nothing in common with any item. So each *lane* of a few items has a bit map of its shingles,
+    and a window is passed over if it has less than the least similarity's share in every lane.
+    """
+
+    ITEMS_PER_LANE = 32
+    # Bounds on the working arrays of the screen, the fingerprints and the search.
+    WINDOWS_AT_ONCE, SEARCHES_AT_ONCE = 2**14, 2**7
+
+    def __init__(self, items: Mapping[int, np.ndarray], size: int, matching: Matching):
+        self.size, self._matching, self._numbers = size, matching, np.array(list(items))
+        self._shingles = np.concatenate(list(items.values()))
+        self._offsets = arrays.offsets_of(list(map(len, items.values())))
+
+        width = ceil(len(items) / self.ITEMS_PER_LANE / 8)
+        slots = 2 ** (4 * len(self._shingles) // width).bit_length()
+        lanes = arrays.owners(self._offsets) % (8 * width)
+        self._lane_maps = np.zeros((slots, width), np.uint8)
+        cells = self._shingles & slots - 1, lanes // 8
+        np.bitwise_or.at(self._lane_maps, cells, (1 << lanes % 8).astype(np.uint8))
+
+    def near_windows(self, shingles: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        """The starts of windows within the radius of an item's, with that item and its start."""
+        starts = self._screened(shingles)
+        for first, asked in self._fingerprints(shingles, starts):
+            index, stored = self._index
+            for skipped in range(0, len(asked), self.SEARCHES_AT_ONCE):
+                windows, entries = index.search(asked[skipped:][: self.SEARCHES_AT_ONCE])
+                items = arrays.row_at(self._offsets, stored[entries])
+                places = stored[entries] - self._offsets[items]
+                yield starts[first + skipped + windows], self._numbers[items], places
+
+    def _screened(self, shingles: np.ndarray) -> np.ndarray:
+        (slots, width), starts = self._lane_maps.shape, [np.zeros(0, np.int64)]
+        needed = ceil(self._matching.min_similarity * self.size)
         for first in range(0, len(shingles), self.WINDOWS_AT_ONCE):
-            stretch = SlidingSimHash(
-                shingles[first:][: self.WINDOWS_AT_ONCE + largest - 1], largest
-            )
-            for size, (index, numbers, places) in self._indexes.items():
-                windows, listed = index.search(stretch.fingerprints(size)[: self.WINDOWS_AT_ONCE])
-                rows = arrays.row_at(offsets, first + windows)
-                found = np.column_stack([rows, numbers[listed], first + windows - places[listed]])
-                within_text = first + windows + size <= offsets[rows + 1]
-                yield from set(map(tuple, found[within_text].tolist()))
+            stretch = shingles[first:][: self.WINDOWS_AT_ONCE + self.size - 1]
+            votes = window_votes(self._lane_maps.take(stretch & slots - 1, axis=0), self.size)
+            starts.append(first + np.unique(np.flatnonzero(votes >= needed) // (8 * width)))
+        return np.concatenate(starts)
+
+    def _fingerprints(
+        self, shingles: np.ndarray, starts: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """The fingerprints of ascending windows by stretch, each after so many earlier ones."""
+        for first, count in zip(*arrays.runs(starts // self.WINDOWS_AT_ONCE)):
+            own = starts[first : first + count]
+            yield first, fingerprints(shingles, own, self.size, self._matching.hashes)
+
+    @cached_property
+    def _index(self) -> tuple[HammingIndex, np.ndarray]:
+        """The items' own windows, and where each starts."""
+        starts = arrays.expand(self._offsets[:-1], np.diff(self._offsets) - self.size + 1)
+        stored = np.vstack([own for _, own in self._fingerprints(self._shingles, starts)])
+        return HammingIndex(stored, self._matching.radius), starts

@@ -1,10 +1,16 @@
 """Benchmark search against brute force and planted items."""
 
+import random
+import re
+from collections import Counter
+from itertools import pairwise
+
 import numpy as np
 import pytest
 
-from matchcast.llm import queries
-from matchcast.llm.decontamination import HammingIndex, Matching, SlidingSimHash, find_contamination
+from matchcast.llm import arrays, queries
+from matchcast.llm.decontamination import Matching, find_contamination
+from matchcast.llm.simhash import HammingIndex, chance_within, fingerprints
 from matchcast.operators.frames import local_table
 from tests.llm.corpus import documents, edited, prose, stored_rows
 from tests.support import by_key, physical_plan, rows_of
@@ -14,23 +20,89 @@ def benchmark(spark, rows):
     return local_table(spark, rows, "item_id long, text string")
 
 
-@pytest.mark.parametrize("radius", [0, 3, 6, 11])
+@pytest.mark.parametrize("radius", [0, 3, 6, 11, 14, 17])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     rng = np.random.default_rng(radius)
-    stored = rng.integers(2**64, size=200, dtype=np.uint64)
-    flipped = rng.random((3000, 64)) < rng.random((3000, 1)) / 4
-    asked = rng.choice(stored, 3000) ^ np.packbits(flipped).view(np.uint64)
-    near = np.nonzero(np.bitwise_count(asked[:, None] ^ stored) <= radius)
-    assert set(zip(*HammingIndex(stored, radius).search(asked))) == set(zip(*near)) != set()
+    stored = rng.integers(2**64, size=(200, 3), dtype=np.uint64)
+    flipped = rng.random((3000, 3 * 64)) < rng.random((3000, 1)) / 3
+    asked = rng.choice(stored, 3000) ^ np.packbits(flipped, axis=1).view(np.uint64)
+    near = np.nonzero((np.bitwise_count(asked[:, None] ^ stored) <= radius).any(axis=2))
+    assert list(zip(*HammingIndex(stored, radius).search(asked))) == list(zip(*near)) != []
 
 
 @pytest.mark.parametrize("size", [1, 31, 255, 601])
 def test_sliding_fingerprints_are_majority_votes(size):
-    features = np.random.default_rng(size).integers(-(2**63), 2**63, 1500)
-    bits = np.unpackbits(features.view(np.uint8)).reshape(-1, 64)
-    votes = [2 * bits[at : at + size].sum(axis=0) > size for at in range(1501 - size)]
-    fingerprints = SlidingSimHash(features, size).fingerprints(size)
-    assert (fingerprints == np.packbits(votes).view(np.uint64)).all()
+    features = np.random.default_rng(size).integers(2**64, size=2500, dtype=np.uint64)
+    starts = np.array([*range(40), 70, 900, 901, 2500 - size])
+    for number, found in enumerate(fingerprints(features, starts, size, hashes=3).T):
+        hashed = arrays.mix(features ^ arrays.mix(np.array([number])))
+        bits = np.unpackbits(hashed.view(np.uint8)).reshape(-1, 64)
+        votes = [2 * bits[at : at + size].sum(axis=0) > size for at in starts]
+        assert (found == np.packbits(votes).view(np.uint64)).all()
+
+
+def test_overlapping_windows_are_as_close_as_predicted():
+    features = np.random.default_rng(0).integers(2**64, size=60, dtype=np.uint64)
+    first, second = fingerprints(features, np.array([0, 15]), size=45, hashes=5000)
+    within = (np.bitwise_count(first ^ second) <= 14).mean()
+    assert within == pytest.approx(chance_within(14, shared=2 / 3), abs=0.03)
+
+
+def similarities_by_hand(texts, items):
+    """The best similarity of every text with every item, trying each place."""
+
+    def shingles(text):
+        return list(pairwise(re.findall(r"\w+", text.lower())))
+
+    items = {item_id: shingles(text) for item_id, text in items}
+    holders = Counter(shingle for item in items.values() for shingle in set(item))
+    weights = {item_id: {s: 1 / holders[s] for s in item} for item_id, item in items.items()}
+
+    def similarity(own, window):
+        total, strays = sum(own.values()), len(window - own.keys())
+        return sum(own[s] for s in window & own.keys()) / (total + strays * total / len(own))
+
+    best = {}
+    for doc_id, text in ((doc_id, shingles(text)) for doc_id, text in texts):
+        present = set(text)
+        for item_id, own in weights.items():
+            if 2 * sum(own[s] for s in present & own.keys()) >= sum(own.values()):
+                length = len(items[item_id])
+                windows = (set(text[max(at, 0) : at + length]) for at in range(-length, len(text)))
+                best[doc_id, item_id] = max(similarity(own, window) for window in windows)
+    return best
+
+
+def test_recall_against_brute_force_for_each_number_of_edits(spark, data_dir):
+    rng, items = random.Random(1), stored_rows(data_dir / "sf0.1", "benchmark", "item_id", "text")
+
+    def copy(text, edits):
+        changed = edited(text, *rng.sample(range(len(text.split())), edits))
+        return f"{prose(rng.random(), 30)} {changed} {prose(rng.random(), rng.choice([0, 30]))}"
+
+    rows = list(enumerate(copy(text, edits) for _, text in items for edits in range(10)))
+    expected = {key: s for key, s in similarities_by_hand(rows, items).items() if s >= 0.5 - 1e-9}
+    result = find_contamination(documents(spark, rows), benchmark(spark, items)).collect()
+    found = {(row.doc_id, m.item_id): m.similarity for row in result for m in row.matches}
+    assert all(similarity <= expected[key] + 1e-9 for key, similarity in found.items())
+    recall = [np.mean([key in found for key in expected if key[0] % 10 == n]) for n in range(10)]
+    assert recall[0] == 1 and min(recall) >= 0.95
+
+
+def test_a_large_benchmark_is_searched_in_one_pass(spark):
+    items = [(n, prose(n, 15 + n % 45)) for n in range(20_000)]
+    rows = [(n, f"{prose(-n - 10**6, 90)} {edited(items[n][1], 7)}") for n in range(0, 20_000, 997)]
+    table = local_table(spark, rows, "doc_id long, text string")
+    found = find_contamination(table, benchmark(spark, items))
+    assert physical_plan(found).count("ArrowEvalPython") == 1 and "Join" not in physical_plan(found)
+    assert rows_of(found.select("doc_id", "matches.item_id")) == [(n, [n]) for n, _ in rows]
+
+
+def test_of_equally_good_ranges_the_first_is_reported(spark):
+    item = prose(1, 20)
+    text = f"{edited(item, 9)} {prose(2, 5)} {item} {prose(3, 5)} {item}"
+    found = find_contamination(documents(spark, [(1, text)]), benchmark(spark, [(7, item)]))
+    assert found.first().matches == [(7, 25, 45, 1.0)]
 
 
 @pytest.mark.parametrize("block_shingles", [300, 2**16])
