@@ -6,19 +6,22 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast.llm import arrays, lsh_forest
 from matchcast.llm.batches import keyed_texts, save_stage, with_findings
 from matchcast.llm.components import connected_components, smallest_reachable
 from matchcast.llm.lsh_forest import Similarity
+from matchcast.operators.joins import lookup
 
 # A document in a crowded region is first tried with this many of its closest neighbours.
 FIRST_TRIES = 3
 # What is left is compared in blocks of about this many shingles, and no more documents than this.
 BLOCK_SHINGLES = 2**18
 BLOCK_DOCUMENTS = 2**10
+# Sending a block to a task costs about as much as comparing it with this share of a block.
+SENDING_COST = 0.2
 
 _COLUMNS_AT_ONCE = 2**12
 
@@ -29,7 +32,8 @@ def group_near_duplicates(documents: DataFrame, similarity: Similarity = Similar
     1. Documents with equal shingle sets are linked, and one of them stands for the others.
     2. The forest proposes pairs (see ``lsh_forest``), which are confirmed on their whole sets.
     3. In a crowded region, such as thousands of near copies, that joins most documents with a few
-       comparisons each. Those still apart are then compared exactly, so no link is given up.
+       comparisons each. Those still apart are then compared exactly, so no link is given up. In a
+       large crowd only those meet that have one of their rarest shingles in common.
 
     Shingles are 64-bit hashes. A null or wordless text has none and is linked with nothing. Long
     texts are processed whole. Rows that share an id are one document with several texts. A row
@@ -73,7 +77,7 @@ def _link(documents: DataFrame, similarity: Similarity) -> tuple[DataFrame, Data
         F.first("labels").alias("labels"),
     )
     originals = save_stage(distinct_sets.where("rows > 1").selectExpr("digest", "doc_id AS left"))
-    copies = linkable.join(originals, "digest").selectExpr("left", "doc_id AS right")
+    copies = _joined(linkable["digest", "doc_id"], originals, "digest")["left", "doc_id"]
 
     proposed = save_stage(lsh_forest.neighbours(distinct_sets, similarity))
     involved = proposed.select(F.explode(F.array("doc_id", "other")).alias("doc_id")).distinct()
@@ -123,13 +127,15 @@ def _remaining_links(
     unsettled = _where_groups_meet(members, "region").select("doc_id", "group").distinct()
     suspects = save_stage(sets.join(unsettled, "doc_id").withColumn("size", F.size("shingles")))
 
-    shingles = suspects.withColumn("shingles", F.explode("shingles"))
-    overlaps = _where_groups_meet(shingles, "shingles").groupBy("doc_id", "variant", "size").count()
+    shingles = suspects.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    shared = _keys_of_several_groups(shingles, "shingle")
+    overlaps = _joined(shingles, shared, "shingle").groupBy("doc_id", "variant", "size").count()
     hopeful = overlaps.where(similarity.is_reached(F.col("count"), F.col("size").cast("long")))
     remaining = _where_groups_meet(save_stage(members.join(hopeful, "doc_id", "semi")), "region")
     crowds = connected_components(remaining.selectExpr("doc_id AS left", "first_id AS right"))
+    in_crowds = save_stage(suspects.join(crowds.toDF("doc_id", "crowd"), "doc_id"))
     return (
-        _tiles(save_stage(suspects.join(crowds.toDF("doc_id", "crowd"), "doc_id")))
+        _tiles(_parted_by_rare_shingles(in_crowds, shared, similarity))
         .groupBy("crowd", "first_block", "second_block")
         .applyInArrow(_tile_comparison(similarity), "left long, right long")
     )
@@ -137,19 +143,87 @@ def _remaining_links(
 
 def _where_groups_meet(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose key occurs in several groups, with the key's smallest id as ``first_id``."""
+    return _joined(rows, _keys_of_several_groups(rows, key).drop("holders"), key)
+
+
+def _keys_of_several_groups(rows: DataFrame, key: str) -> DataFrame:
     keys = rows.groupBy(key).agg(
-        F.min("doc_id").alias("first_id"), (F.min("group") != F.max("group")).alias("mixed")
+        F.min("doc_id").alias("first_id"),
+        F.count("*").alias("holders"),
+        (F.min("group") != F.max("group")).alias("mixed"),
+    )
+    return save_stage(keys.where("mixed").drop("mixed"))
+
+
+def _joined(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """An inner join that salts a key which many documents have."""
+    return lookup(rows, table, [key], spread_by="doc_id", how="inner")
+
+
+def _share_of_a_block() -> Column:
+    return F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
+
+
+def _parted_by_rare_shingles(
+    members: DataFrame, shared: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Replace a crowd of several blocks by its ``_prefix_lists``, where those are less work.
+
+    They are not for long documents, each of which would be sent to hundreds of lists.
+    """
+    large = save_stage(_work(members, "crowd").where("blocks > 1").select("crowd", "work"))
+    if large.isEmpty():
+        return members
+    lists = _prefix_lists(_joined(members, large.select("crowd"), "crowd"), shared, similarity)
+    in_lists = _work(lists, "crowd", "list").groupBy("crowd").agg(F.sum("work").alias("in_lists"))
+    is_less = F.zeroifnull("in_lists") < F.col("work")
+    parted = save_stage(large.join(in_lists, "crowd", "left").where(is_less)["crowd", "work"])
+
+    whole = lookup(members, parted, ["crowd"], spread_by="doc_id").where("work IS NULL")
+    listed = _joined(lists, parted, "crowd").selectExpr("doc_id", "variant", "list AS crowd")
+    in_parts = members.drop("crowd").join(listed, ["doc_id", "variant"])
+    return save_stage(whole.drop("work").unionByName(in_parts))
+
+
+def _work(members: DataFrame, *key: str) -> DataFrame:
+    """What the ``_tiles`` of each key's members cost, in comparisons of two whole blocks."""
+    by_group = members.groupBy(*key, "group").agg(F.sum(_share_of_a_block()).alias("share"))
+    blocks, rim = F.sum("share"), F.sum("share") - F.max("share")
+    work = blocks * (rim + SENDING_COST)
+    return by_group.groupBy(*key).agg(blocks.alias("blocks"), work.alias("work"))
+
+
+def _prefix_lists(members: DataFrame, shared: DataFrame, similarity: Similarity) -> DataFrame:
+    """Lists of a crowd's members such that any two that are linked are together in one.
+
+    Order all shingles by rarity. Two sets have nothing in common before their first common shingle,
+    so it must come early enough in both for the rest to reach the threshold. A shingle's list holds
+    the members for which that is so. This is the prefix filter with the size and position filters
+    of Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection" (2008).
+    """
+    size, before = F.col("size").cast("long"), F.col("before")
+    shingles = members.withColumn("shingle", F.explode("shingles")).drop("shingles")
+    commonest_first = Window.partitionBy("doc_id", "variant").orderBy(F.desc("holders"), "shingle")
+    prefixes = save_stage(
+        _joined(shingles, shared, "shingle")
+        .withColumn("before", size - F.row_number().over(commonest_first))
+        .where(similarity.is_reached(size - before, size))
+        .withColumn("list", F.xxhash64("crowd", "shingle"))
+        .drop(*shared.columns)
+    )
+    may_be_the_smaller = similarity.is_reached(size - before, size + before)
+    smallest = prefixes.where(may_be_the_smaller).groupBy("list").agg(F.min(size).alias("least"))
+    within_reach = _joined(prefixes, save_stage(smallest), "list").where(
+        similarity.is_reached(size - before, F.col("least") + before)
     )
-    # Read back from a table, the join is one whose hot keys adaptive execution can split.
-    return rows.join(save_stage(keys.where("mixed").drop("mixed")), key)
+    return _where_groups_meet(within_reach, "list")
 
 
 def _tiles(members: DataFrame) -> DataFrame:
     """Deal each crowd into pairs of blocks, leaving out the pairs within its largest group."""
-    share = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
     plans = (
         members.groupBy("crowd", "group")
-        .agg(F.sum(share).alias("blocks"))
+        .agg(F.sum(_share_of_a_block()).alias("blocks"))
         .groupBy("crowd")
         .agg(
             F.max_by("group", F.struct("blocks", "group")).alias("core"),
@@ -163,7 +237,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     block = F.when(in_core, core_block).otherwise(F.pmod(draw, rim_blocks))
     partners = rim_blocks + F.when(in_core, 0).otherwise(F.col("core_blocks"))
     return (
-        members.join(save_stage(plans), "crowd")
+        _joined(members, save_stage(plans), "crowd")
         .withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), partners - 1))})
         .select(
             "crowd",

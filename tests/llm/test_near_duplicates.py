@@ -73,6 +73,36 @@ def test_no_link_is_lost_in_crowded_regions(spark, configure, monkeypatch):
     assert rows_of(found) == brute_force(rows)
 
 
+def test_pages_of_one_template_cost_in_proportion_to_their_number(spark, monkeypatch):
+    tiles, tile_rows, words = near_duplicates._tiles, [], words_of(prose(1, 110))
+
+    def counted_tiles(members):
+        tile_rows.append(tiles(members).count())
+        return tiles(members)
+
+    def page(rng):
+        variants = {at: f"v{at}x{rng.randrange(3)}" for at in rng.sample(range(110), 4)}
+        return " ".join(variants.get(at, word) for at, word in enumerate(words))
+
+    monkeypatch.setattr(near_duplicates, "_tiles", counted_tiles)
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 128)
+    for count in (500, 2000):
+        rows = [(n, page(random.Random(n))) for n in range(count)]
+        found = rows_of(group_near_duplicates(documents(spark, rows), STRICT).select(*COLUMNS))
+        assert found == brute_force(rows) and not all(kept for *_, kept in found)
+    assert tile_rows[1] <= 6 * tile_rows[0]
+
+
+def test_prefix_lists_alone_lose_no_link_between_texts_of_different_lengths(spark, monkeypatch):
+    for name, value in {"FIRST_TRIES": 0, "BLOCK_DOCUMENTS": 50, "SENDING_COST": -10}.items():
+        monkeypatch.setattr(near_duplicates, name, value)
+    rng = random.Random(3)
+    texts = (words_of(edited(prose(1, 70), *rng.sample(range(8, 62), 3))) for _ in range(600))
+    rows = list(enumerate(" ".join(own[rng.randrange(8) : -rng.randint(1, 8)]) for own in texts))
+    found = rows_of(group_near_duplicates(documents(spark, rows), STRICT).select(*COLUMNS))
+    assert found == brute_force(rows) and 100 < sum(kept for *_, kept in found) < 600
+
+
 def test_repeated_rows_shared_ids_and_null_ids(spark):
     first, second = prose(1, 30), prose(2, 40)
     rows = [(1, first), (1, first), (2, first), (2, second), (3, second), (None, first)]
