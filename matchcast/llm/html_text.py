@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import accumulate
 from unicodedata import combining, east_asian_width
 
 import pyarrow as pa
@@ -16,13 +16,8 @@ from matchcast.llm.html_styles import HIDING_VALUES, StyleSheet
 from matchcast.llm.html_tree import BLOCKS, CELLS, HEADINGS, LISTS, Element, parse_html
 from matchcast.llm.texts import decoded
 
-# Bounds on padding, so that no page's text is much longer than the page. Text is never cut.
-MAX_INDENT = 40
-MAX_COLUMN_WIDTH = 60
-MAX_ROW_PADDING = 400
-MAX_CELL_SPAN = 50
-# The cells of a table within this many others are set one below the other.
-MAX_TABLE_DEPTH = 4
+# The greatest spans of a table cell that the HTML standard allows.
+_MAX_COLSPAN, _MAX_ROWSPAN = 1_000, 65_534
 
 _NEVER_SHOWN = frozenset(
     """audio canvas datalist defs desc head iframe metadata noembed noframes noscript rp script
@@ -37,7 +32,22 @@ _INDENTED = frozenset({"blockquote", "dd"})
 _WHITE_SPACE = re.compile(r"[ \t\n\f]{2,}|[\t\n\f]")
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Padding:
+    """Bounds on the spaces that layout adds, so that no text is much longer than its page.
+
+    A cell that is wider than ``column`` pushes its neighbours aside, a cell that would start beyond
+    ``row`` follows the one before it, and the cells of a table within ``nested_tables`` others are
+    set one below the other. Text is never cut.
+    """
+
+    indent: int = 40
+    column: int = 60
+    row: int = 400
+    nested_tables: int = 4
+
+
+def extract_text(pages: DataFrame, padding: Padding = Padding()) -> DataFrame:
     """Add the ``title`` and all the visible ``text`` of each page's ``html``.
 
     Blocks get lines of their own, and paragraphs, headings, lists and tables a blank line around
@@ -53,16 +63,16 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
 
     def compute(column: pa.Array) -> dict:
-        titles, texts = zip(*map(render_html, decoded(column)))
+        titles, texts = zip(*(render_html(page, padding) for page in decoded(column)))
         return {"title": titles, "text": texts}
 
     return annotate(pages, compute, "title string, text string", of="html")
 
 
-def render_html(page: str) -> tuple[str | None, str]:
+def render_html(page: str, padding: Padding = Padding()) -> tuple[str | None, str]:
     """A page's title and its visible text."""
     page = page.removeprefix("\ufeff").replace("\r\n", "\n").replace("\r", "\n").replace("\0", "")
-    root, flow, titles = parse_html(page), _Flow(), []
+    root, flow, titles = parse_html(page), _Flow(padding), []
     # Each open element is a generator of its children, so that deep pages need no deep recursion.
     visits = [_visit(root, _Context(flow, titles, StyleSheet(root)))]
     while visits:
@@ -76,7 +86,8 @@ def render_html(page: str) -> tuple[str | None, str]:
 class _Flow:
     """Lines of text under construction. Breaks and list markers wait until text follows them."""
 
-    def __init__(self):
+    def __init__(self, padding: Padding):
+        self.padding = padding
         self.indent = 0
         self.marker = ""
         self._pieces: list[str] = []
@@ -107,7 +118,7 @@ class _Flow:
         if not text:
             return
         if self._breaks or not self._pieces:
-            margin = self.marker.rjust(min(self.indent, MAX_INDENT))
+            margin = self.marker.rjust(min(self.indent, self.padding.indent))
             self._pieces.append("\n" * self._breaks + margin if self._pieces else margin)
         elif self._space:
             self._pieces.append(" ")
@@ -176,7 +187,7 @@ def _visit(element: Element, context: _Context) -> Iterator[tuple[Element, _Cont
 
     if name == "table" and inner.grid:
         outer.break_lines(1)
-        outer.add_text("\n".join(_table_lines(inner.grid)), preformatted=True)
+        outer.add_text("\n".join(_table_lines(inner.grid, outer.padding)), preformatted=True)
     elif name == "li":
         outer.marker = ""
     outer.indent = indent
@@ -209,16 +220,13 @@ def _inner_context(element: Element, style: dict[str, str], context: _Context) -
         changes |= {"in_list": True, "numbering": _numbering(element) if name == "ol" else None}
     elif name == "table":
         changes["tables"] = context.tables + 1
-        changes["grid"] = [] if context.tables < MAX_TABLE_DEPTH else None
+        changes["grid"] = [] if context.tables < context.flow.padding.nested_tables else None
     elif name == "svg":
         changes["titles"] = []
     elif name == "tr" and context.grid is not None:
         context.grid.append([])
     elif name in CELLS and context.grid:
-        spans = (
-            min(max(_number(element, key, 1), 1), MAX_CELL_SPAN) for key in ("colspan", "rowspan")
-        )
-        context.grid[-1].append(cell := _Cell(_Flow(), *spans))
+        context.grid[-1].append(cell := _Cell(_Flow(context.flow.padding), *_spans(element)))
         changes |= {"flow": cell.flow, "grid": None}
     return replace(context, **changes) if changes else context
 
@@ -239,6 +247,12 @@ def _number(element: Element, attribute: str, default: int) -> int:
     return int(digits[0].strip()) if digits else default
 
 
+def _spans(cell: Element) -> tuple[int, int]:
+    """A cell's columns and rows. A ``rowspan`` of 0 stands for all rows that follow."""
+    columns, rows = _number(cell, "colspan", 1), _number(cell, "rowspan", 1) or _MAX_ROWSPAN
+    return min(max(columns, 1), _MAX_COLSPAN), min(max(rows, 1), _MAX_ROWSPAN)
+
+
 def _numbering(element: Element) -> _Numbering:
     if "reversed" not in element.attributes:
         return _Numbering(_number(element, "start", 1), 1)
@@ -261,8 +275,9 @@ def _width(line: str) -> int:
     return sum(0 if combining(c) else 2 if east_asian_width(c) in "WF" else 1 for c in line)
 
 
-def _table_lines(grid: list[list[_Cell]]) -> Iterator[str]:
-    starts = _column_starts(grid)
+def _table_lines(grid: list[list[_Cell]], padding: Padding) -> Iterator[str]:
+    _place_cells(grid)
+    starts = _column_starts([cell for row in grid for cell in row], padding.column)
     for row in grid:
         columns = [(starts[cell.column], cell.flow.lines()) for cell in row]
         if any(len(lines) > 1 and "" in lines for _, lines in columns):
@@ -274,26 +289,38 @@ def _table_lines(grid: list[list[_Cell]]) -> Iterator[str]:
             for number, line in enumerate(lines):
                 pieces, used = rendered[number]
                 if line:
-                    gap = max(min(start, MAX_ROW_PADDING) - used, 2 if used else 0)
+                    gap = max(min(start, padding.row) - used, 2 if used else 0)
                     pieces.append(" " * gap + line)
                     rendered[number] = pieces, used + gap + _width(line)
         yield from ("".join(pieces) for pieces, _ in rendered if pieces)
 
 
-def _column_starts(grid: list[list[_Cell]]) -> list[int]:
-    """Give each cell its column, past those that cells above reach into, and place the columns."""
-    taken_until: dict[int, int] = {}
+def _place_cells(grid: list[list[_Cell]]) -> None:
+    """Give each cell its column, past those that cells above reach into, which are a bit set."""
+    taken, ending_before = 0, defaultdict(list)
     for number, row in enumerate(grid):
-        column = 0
+        for cell in ending_before.pop(number, ()):
+            taken &= ~((1 << cell.columns) - 1 << cell.column)
+        column, reaching_down = 0, 0
         for cell in row:
-            while taken_until.get(column, 0) > number:
-                column += 1
-            cell.column, column = column, column + cell.columns
-            taken_until |= dict.fromkeys(range(cell.column, column), number + cell.rows)
-
-    widths = [0] * len(taken_until)
-    for cell in sorted((cell for row in grid for cell in row), key=lambda cell: cell.columns):
-        needed = min(max(map(_width, cell.flow.lines())), MAX_COLUMN_WIDTH)
-        last = cell.column + cell.columns - 1
-        widths[last] += max(needed + 2 * bool(needed) - sum(widths[cell.column : last + 1]), 0)
-    return [0, *accumulate(widths)]
+            ahead = taken >> column
+            cell.column = column + (ahead ^ ahead + 1).bit_length() - 1
+            column = cell.column + cell.columns
+            if cell.rows > 1:
+                reaching_down |= (1 << cell.columns) - 1 << cell.column
+                ending_before[number + cell.rows].append(cell)
+        taken |= reaching_down
+
+
+def _column_starts(cells: list[_Cell], widest: int) -> dict[int, int]:
+    """Where each column begins at which a cell begins or ends: past all that end before it."""
+    ending_at = defaultdict(list)
+    for cell in cells:
+        ending_at[cell.column + cell.columns].append(cell)
+    starts, reached = {}, 0
+    for column in sorted({*ending_at, *(cell.column for cell in cells)}):
+        for cell in ending_at[column]:
+            needed = min(max(map(_width, cell.flow.lines())), widest)
+            reached = max(reached, starts[cell.column] + needed + 2 * bool(needed))
+        starts[column] = reached
+    return starts

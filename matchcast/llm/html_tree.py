@@ -8,7 +8,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from html import unescape
 
 
@@ -34,6 +34,8 @@ _FORMATTING = _names("a b big code em font i nobr s small strike strong tt u")
 _TABLE_PARTS = CELLS | ROW_GROUPS | _names("caption colgroup tr")
 # No tag inside one of these closes an element outside it.
 _SCOPES = CELLS | _names("button caption object table template")
+# Like a browser, the builder gives up on a formatting element that is misnested too deeply.
+_MAX_MISNESTING = 32
 
 # A start tag closes the nearest open element of one group, unless one of the other is nearer.
 _IMPLIED_ENDS = {
@@ -118,11 +120,11 @@ class _TreeBuilder:
         if name in HEADINGS and self._open[-1].name in HEADINGS:
             self._close(HEADINGS, ())
 
-        self._open[-1].children.append(element)
         is_foreign = name in ("svg", "math") or self._nearest(("svg", "math"))
-        if name not in _VOID and not (attributes.endswith("/") and is_foreign):
-            self._depths[name].append(len(self._open))
-            self._open.append(element)
+        if name in _VOID or (attributes.endswith("/") and is_foreign):
+            self._open[-1].children.append(element)
+        else:
+            self._push(element)
         return element
 
     def end(self, name: str) -> None:
@@ -134,11 +136,40 @@ class _TreeBuilder:
             barriers = _SCOPES | LISTS if name == "li" else _SCOPES
             if not self._close(HEADINGS if name in HEADINGS else (name,), barriers) and name == "p":
                 self._open[-1].children.append(Element("p"))
-        elif name in _SCOPES or name in _FORMATTING or name in ("head", "noscript", "svg"):
+        elif name in _FORMATTING:
+            self._end_formatting(name)
+        elif name in _SCOPES or name in ("head", "noscript", "svg"):
             self._close((name,), () if name == "template" else _SCOPES)
         elif name not in ("body", "html"):
             self._close((name,), _SCOPES | BLOCKS)
 
+    def _end_formatting(self, name: str) -> None:
+        """End a formatting element, but not the blocks and other formatting that it has opened.
+
+        As in the standard's adoption agency algorithm, such a block moves out of the element, and
+        only what it holds so far stays in a copy of it.
+        """
+        depth = self._nearest((name,))
+        if depth <= self._nearest(_SCOPES) or len(self._open) - depth > _MAX_MISNESTING:
+            return
+        ended, *inner = self._open[depth:]
+        self._close_from(depth)
+        for holder, element in zip([ended, *inner], inner):
+            if element.name in BLOCKS:
+                holder.children.pop()
+        for element in inner:
+            if element.name in BLOCKS:
+                held = element.children
+                element.children = [replace(ended, children=held)] if held else []
+                self._push(element)
+            elif element.name in _FORMATTING:
+                self._push(replace(element, children=[]))
+
+    def _push(self, element: Element) -> None:
+        self._open[-1].children.append(element)
+        self._depths[element.name].append(len(self._open))
+        self._open.append(element)
+
     def _enter_table(self, name: str) -> None:
         """Close what a new row or cell ends, and open the row that a cell lacks."""
         if self._nearest(("table",)) <= self._nearest(("template",)):

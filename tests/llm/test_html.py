@@ -1,13 +1,14 @@
 """Pages and the text that a reader would see."""
 
 import time
+from itertools import groupby
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from matchcast.llm import queries
-from matchcast.llm.html_text import extract_text, render_html
+from matchcast.llm.html_text import Padding, extract_text, render_html
 from matchcast.operators.frames import local_table
 from tests.support import rows_of
 
@@ -38,6 +39,10 @@ RENDERINGS = {
     "<table><tr><td><table><tr><td>a<td>b</table><td>c</table>": "a  b  c",
     "<table><tr><td>menu<td><p>one<p>two</table>": "menu\none\n\ntwo",
     "<svg><title>x</title><path/><text>a</text></svg> <textarea><b>&amp;</textarea>": "a\n<b>&",
+    "<b><div hidden>x</b>y</div>a": "a",
+    "<b><ol><li>a</b><li>b": "1. a\n2. b",
+    "<b hidden><div>x</b>a</div><b><i hidden>y</b>z</i>b": "a\nb",
+    "<table><td rowspan=0>a<td>b<tr><td>c<tr><td colspan=70>d<td>e</table>": "a  b\n   c\n   d  e",
 }
 
 
@@ -46,6 +51,18 @@ def test_rendering(page, text):
     assert render_html(page)[1] == text
 
 
+def test_a_long_rowspan_keeps_the_cells_beside_it_aligned():
+    rows = "".join(f"<tr><td>{number}" for number in range(1, 61))
+    lines = render_html(f"<table><td rowspan=60>head<td>0{rows}")[1].split("\n")
+    assert lines == ["head  0", *(f"      {number}" for number in range(1, 60)), "60"]
+
+
+def test_padding_is_bounded_as_asked():
+    page = "<table><td>wide cell<td>a<tr><td>b<td>c</table>"
+    assert render_html(page)[1] == "wide cell  a\nb          c"
+    assert render_html(page, Padding(column=3))[1] == "wide cell  a\nb    c"
+
+
 STYLED = "<p class='a md:b' id=c>one <b>two</b></p><p class=a>three</p>four"
 STYLE_SHEETS = {
     ".a { DISPLAY: none }": "four",
@@ -91,6 +108,50 @@ def test_no_tag_soup_loses_or_repeats_visible_text(tags):
     assert sorted(words) == sorted(f"w{number}" for number in range(len(tags)))
 
 
+def markup_of(node) -> str:
+    if isinstance(node, str):
+        return f" {node} "
+    tag, children = node
+    inner = (f"<li>item {markup_of(c)}" if tag in ("ul", "ol") else markup_of(c) for c in children)
+    return f"<{tag}>{''.join(inner)}</{tag.split()[0]}>"
+
+
+def pieces_of(node) -> list[str | list[str]]:
+    """A node's words, and a list of finished lines for each of its blocks."""
+    if isinstance(node, str):
+        return [node]
+    tag, children = node
+    if tag not in ("ul", "ol"):
+        inner = [] if "hidden" in tag else [piece for c in children for piece in pieces_of(c)]
+        indent = {"div": "", "blockquote": "  "}.get(tag)
+        return inner if indent is None else [[indent + line for line in lines_of(inner)]]
+    lines = []
+    for number, child in enumerate(children, start=1):
+        marker = f"{number}. " if tag == "ol" else "- "
+        for at, line in enumerate(lines_of(["item", *pieces_of(child)])):
+            lines.append((" " * len(marker) if at else marker) + line)
+    return [lines]
+
+
+def lines_of(pieces) -> list[str]:
+    runs = groupby(pieces, type)
+    return sum(([" ".join(run)] if kind is str else sum(run, []) for kind, run in runs), [])
+
+
+ELEMENTS = ["div", "b", "span", "ul", "ol", "blockquote", "div hidden", "b hidden"]
+TREES = st.recursive(
+    st.sampled_from(["one", "two", "three"]),
+    lambda nodes: st.tuples(st.sampled_from(ELEMENTS), st.lists(nodes, max_size=4)),
+)
+
+
+@settings(max_examples=500, deadline=None)
+@given(TREES)
+def test_generated_pages_have_the_lines_of_a_recursive_renderer(tree):
+    lines = render_html(markup_of(tree))[1].split("\n")
+    assert list(filter(None, lines)) == lines_of(pieces_of(tree))
+
+
 @pytest.mark.parametrize(
     "piece",
     [
@@ -101,6 +162,9 @@ def test_no_tag_soup_loses_or_repeats_visible_text(tags):
         "<b>x</p>",
         "x<",
         "<tr><td rowspan=99>x",
+        "<tr><td rowspan=0>x",
+        "<td colspan=999>x",
+        "<b><div><i>x</b>",
         "x&#9",
         "<style>.a,p b{display:block;.b{</style><b class=a>x",
     ],
