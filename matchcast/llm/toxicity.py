@@ -42,25 +42,25 @@ PASSAGE_WINDOWS = 32
 THRESHOLDS = (2, 4, 7, 11)
 FOLDS = 5
 
-# A dictionary holds up to this many codes, each so many times as common in its own class as in the
-# other, with at least such a G statistic against that being chance. The more labels there are, the
-# stricter it can afford to be, so cross-validation picks one of these settings.
-DICTIONARY_CODES = 4096
+# A dictionary holds codes that are so many times as common in its own class as in the other, with
+# at least such a G statistic against that being chance. The more labels there are, the stricter it
+# can afford to be, so cross-validation picks one of these settings.
 RATE_RATIOS = (8, 32)
 SIGNIFICANCES = (12, 24, 48)
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The contents of the two zstandard dictionaries."""
+    """The contents of the two zstandard dictionaries, and the bytes that each is filled up to."""
 
     ordinary: bytes
     toxic: bytes
+    size: int
 
     def savings(self, windows: Sequence[bytes]) -> np.ndarray:
         """By how many bytes the toxic dictionary makes each window shorter than the other does."""
         ordinary, toxic = (
-            np.fromiter(map(len, map(_compressor(content).compress, windows)), np.int64)
+            np.fromiter(map(len, map(_compressor(content, self.size).compress, windows)), np.int64)
             for content in (self.ordinary, self.toxic)
         )
         return ordinary - toxic
@@ -76,14 +76,19 @@ class ToxicityModel:
 
     @classmethod
     def fit(
-        cls, documents: DataFrame, labels: DataFrame, max_rows_per_class: int = 5000
+        cls,
+        documents: DataFrame,
+        labels: DataFrame,
+        max_rows_per_class: int = 5000,
+        dictionary_codes: int = 4096,
     ) -> ToxicityModel:
         """Learn from up to ``max_rows_per_class`` labels of ``doc_id`` and ``toxic`` (0 or 1).
 
         The dictionaries' setting, the threshold and the calibration are fitted on savings from
         dictionaries that never saw the text in question, and keep the classes' true shares. Labels
         with another value or without a document are not used. Without both classes every text gets
-        the same score.
+        the same score. Of settings with equal losses the first, which is the least strict, wins.
+        Each dictionary holds up to ``dictionary_codes`` words and stems.
         """
         usable = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
         counted = dict(usable.groupBy("toxic").count().collect())
@@ -99,7 +104,7 @@ class ToxicityModel:
             .select("text", "toxic", F.pmod("variant", F.lit(FOLDS)).alias("fold"))
         )
 
-        *without_fold, from_all = _train_dictionaries(sample)
+        *without_fold, from_all = _train_dictionaries(sample, dictionary_codes)
         candidates = list(product(from_all, THRESHOLDS))
         compute = partial(_held_out_evidence, without_fold)
         held_out = computed_columns(compute, "evidence array<double>", F.col("text"), F.col("fold"))
@@ -162,10 +167,10 @@ def _windows(column: pa.Array) -> tuple[list[bytes], np.ndarray]:
     return [window.tobytes() for window in windows], offsets
 
 
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+def _compressor(content: bytes, size: int) -> zstandard.ZstdCompressor:
     parameters = zstandard.ZstdCompressionParameters(
         strategy=zstandard.STRATEGY_FAST,
-        window_log=17,
+        window_log=max(17, size.bit_length() + 1),
         hash_log=17,
         chain_log=6,
         search_log=1,
@@ -173,7 +178,7 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
         target_length=1,
     )
     # Equal lengths give both dictionaries equal tables, so they differ by their contents alone.
-    padded = content.rjust(8 * DICTIONARY_CODES, b"\xff") + 16 * b"\xff"
+    padded = content.rjust(size, b"\xff") + 16 * b"\xff"
     dictionary = zstandard.ZstdCompressionDict(padded, zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=parameters)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
@@ -184,7 +189,7 @@ def _distinct_codes(column: pa.Array) -> dict:
     return {"codes": [np.unique(own) for own in np.split(codes, offsets[1:-1])]}
 
 
-def _train_dictionaries(sample: DataFrame) -> list[list[Dictionaries]]:
+def _train_dictionaries(sample: DataFrame, max_codes: int) -> list[list[Dictionaries]]:
     """Every setting's dictionaries without each fold in turn, and last from all of the sample."""
 
     def count_of(label: int, fold: int) -> Column:
@@ -211,7 +216,7 @@ def _train_dictionaries(sample: DataFrame) -> list[list[Dictionaries]]:
         significance = _g_statistic(F.col(own), F.col(other), share)
         is_typical = F.col(own) / share >= ratio * F.col(other) / (1 - share)
         telling = counts.where(is_typical & (significance >= min(SIGNIFICANCES)))
-        best = telling.orderBy(significance.desc(), "code").limit(DICTIONARY_CODES)
+        best = telling.orderBy(significance.desc(), "code").limit(max_codes)
         return best.select("code", significance).collect()[::-1]
 
     rankings = map_concurrently(sample.sparkSession, ranked, product(trainings, RATE_RATIOS))
@@ -221,7 +226,7 @@ def _train_dictionaries(sample: DataFrame) -> list[list[Dictionaries]]:
             [code for code, significance in rankings[(label, fold), ratio] if significance >= least]
             for label in (0, 1)
         )
-        return Dictionaries(*(np.array(codes, np.int64).tobytes() for codes in chosen))
+        return Dictionaries(*(np.array(own, np.int64).tobytes() for own in chosen), 8 * max_codes)
 
     return [
         [dictionaries(fold, *setting) for setting in product(RATE_RATIOS, SIGNIFICANCES)]

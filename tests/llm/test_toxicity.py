@@ -1,11 +1,14 @@
 """Toxicity scores on held-out documents."""
 
+import math
+from itertools import batched
 from zlib import crc32
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from matchcast.llm import queries
+from matchcast.llm import queries, toxicity
 from matchcast.llm.toxicity import ToxicityModel, score_toxicity
 from matchcast.operators.frames import local_table
 from tests.llm.corpus import documents, edited, prose, stored_rows
@@ -50,6 +53,28 @@ def test_a_toxic_passage_stands_out_anywhere_in_a_long_text(spark):
     assert scores[3] < 0.1 and scores[4] == scores[5] < 0.1
 
 
+def test_scores_equal_compressing_each_window_by_hand(spark):
+    texts = [(n, prose(n, 60) + f" {INSULT}" * (n % 3 == 0)) for n in range(150)]
+    corpus = documents(spark, texts)
+    labels = corpus.selectExpr("doc_id", "doc_id % 3 = 0 AS toxic")
+    model = ToxicityModel.fit(corpus, labels, dictionary_codes=64)
+    contents = model.dictionaries.ordinary, model.dictionaries.toxic
+
+    def is_toxic(words):
+        codes = b"".join(toxicity._transcribe(pa.array([word]))[0].tobytes() for word in words)
+        window = codes.ljust(len(codes) // len(words) * 14, b"\0")
+        ordinary, toxic = (len(toxicity._compressor(c, 8 * 64).compress(window)) for c in contents)
+        return ordinary - toxic >= model.threshold
+
+    rows = [(n, edited(prose(n, 90 * n), *range(0, 500, 7 * n), tag=INSULT)) for n in range(1, 9)]
+    for row in score_toxicity(documents(spark, rows), model).collect():
+        flags = [is_toxic(words) for words in batched(row.text.split(), 12)]
+        worst = max(sum(flags[at : at + 32]) for at in range(len(flags)))
+        logit = model.coefficients @ [1, math.sqrt(sum(flags) / len(flags)), math.sqrt(worst / 32)]
+        assert row[2:] == pytest.approx((1 / (1 + math.exp(-logit)), len(flags), sum(flags)))
+        assert any(flags)
+
+
 @pytest.mark.parametrize("stem", [INSULT[:4], INSULT])
 def test_a_stem_is_known_with_a_new_ending_at_any_place_of_a_window(spark, stem):
     texts = [(n, prose(n, 60) + f" {stem}{n:x}" * (n % 3 == 0)) for n in range(150)]
