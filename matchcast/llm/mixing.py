@@ -10,7 +10,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from matchcast.llm.batches import computed_columns, save_stage, text_variant
 from matchcast.llm.texts import Texts, decoded
@@ -68,6 +67,9 @@ def count_words(column: pa.Array) -> np.ndarray:
 
 def tokenizer_counter(path: str) -> TokenCounter:
     """Count the tokens of a ``tokenizers`` JSON file, which executors need no copy of."""
+    # An optional dependency, which no other operator should need.
+    from tokenizers import Tokenizer
+
     tokenizer = Tokenizer.from_file(path)
 
     def count(column: pa.Array) -> np.ndarray:

@@ -4,11 +4,15 @@ import os
 import random
 from collections import Counter, defaultdict
 from dataclasses import replace
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+from matchcast.llm import queries
 from matchcast.llm.mixing import Mixture, leaf_budgets, mix_sources, tokenizer_counter
 from matchcast.operators.frames import local_table
+from tests.llm.corpus import words_of
 from tests.support import physical_plan, rows_of
 
 SUPPLY = {
@@ -62,6 +66,45 @@ def test_each_leaf_takes_a_prefix_of_its_epochs(spark, configure, broadcast_limi
     assert {epoch for _, epoch, _ in expected} == {0, 1, 2}
 
 
+def budgets_by_hand(supply, budget, levels):
+    """Share a budget among siblings, and share out again what those that run dry leave over."""
+    if not levels:
+        return dict.fromkeys(supply, budget)
+    branches = defaultdict(dict)
+    for path, tokens in supply.items():
+        branches[path[-len(levels)]][path] = tokens
+    weights, shares = {name: levels[0].get(name, 1) for name in branches}, {}
+    while weights:
+        rate = Fraction(budget - sum(shares.values()), sum(weights.values()))
+        offers = {name: (rate * own, sum(branches[name].values())) for name, own in weights.items()}
+        settled = [name for name, (offer, most) in offers.items() if offer > most] or list(offers)
+        for name in settled:
+            shares[name] = min(offers[name])
+            del weights[name]
+    parts = (budgets_by_hand(branches[name], share, levels[1:]) for name, share in shares.items())
+    return {path: share for part in parts for path, share in part.items()}
+
+
+def test_the_query_equals_budgeting_and_sorting_by_hand(spark, sample_tables):
+    recipe, identity = queries.TRAINING_MIXTURE, F.xxhash64("doc_id", F.hash("text"))
+    draws = F.array(*(F.xxhash64(F.lit(0), F.lit(n).cast("long"), identity) for n in (0, 1)))
+    leaves, stored = defaultdict(list), spark.read.parquet(f"{sample_tables}/documents.parquet")
+    for row in stored.withColumn("draws", draws).collect():
+        path = recipe.domain_of_source.get(row.source, "other"), row.lang, row.source
+        leaves[path].append((row.draws, row.doc_id, len(words_of(row.text))))
+    supply = {path: 2 * sum(tokens for *_, tokens in own) for path, own in leaves.items()}
+
+    expected = []
+    for path, share in budgets_by_hand(supply, sum(supply.values()) // 2, recipe.levels).items():
+        left = int(share + Fraction(1, 2))
+        for epoch in (0, 1):
+            for _, doc_id, tokens in sorted(leaves[path], key=lambda own: own[0][epoch]):
+                expected += [(doc_id, epoch, min(tokens, left))] * (left > 0 and tokens > 0)
+                left -= tokens
+    mixed = queries.source_mixture(spark, sample_tables)
+    assert rows_of(mixed.select("doc_id", "epoch", "n_budgeted")) == sorted(expected)
+
+
 def test_the_seed_picks_the_documents_and_texts_are_not_shuffled(spark, sample_tables):
     stored = spark.read.parquet(f"{sample_tables}/documents.parquet")
     mixes = [mix_sources(stored, replace(MIXTURE, seed=seed), budget=50_000) for seed in (1, 2)]

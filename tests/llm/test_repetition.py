@@ -66,6 +66,12 @@ def test_each_limit_rejects_on_its_own(spark):
     assert found[5].longest_repeat == 199_999
 
 
+def test_repeated_rows_and_null_ids_are_judged_like_any_other(spark):
+    rows = [(doc_id, prose(1, 60)) for doc_id in (1, 1, None)]
+    first, *others = check_quality(documents(spark, rows)).drop("doc_id").collect()
+    assert others == [first, first] and first.kept
+
+
 def test_filtering_on_the_verdict_measures_once_and_shuffles_nothing(spark, sample_tables):
     stored = queries.read_corpus_table(spark, sample_tables, "documents")
     plan = physical_plan(check_quality(stored).where("kept"))
