@@ -142,9 +142,14 @@ def training_sample(rows: DataFrame, population: int, max_rows: int) -> DataFram
     return likely.distinct().orderBy(draw).limit(max_rows)
 
 
-def sample_texts(documents: DataFrame, max_rows: int, max_bytes: int) -> list[str]:
-    """At most ``max_rows`` whole texts of up to 64 KiB, and ``max_bytes``, to fit a model on."""
-    texts = documents.select(F.col("text").cast("string").alias("text"))
-    fitting = texts.where(F.octet_length("text").between(1, 2**16))
-    sample = training_sample(fitting, documents.count(), max_rows).toArrow()["text"]
-    return decoded(sample.filter(np.cumsum(byte_lengths(sample)) <= max_bytes))
+def sample_passages(documents: DataFrame, max_rows: int, passage_bytes: int = 4_096) -> list[str]:
+    """At most ``max_rows`` passages to fit a model on.
+
+    Texts of any length are cut into passages, and each of those has the same chance.
+    """
+    text = F.col("text").cast("string")
+    contents = documents.where(text != "").select(text.cast("binary").alias("content"))
+    starts = F.sequence(F.lit(1), F.length("content"), F.lit(passage_bytes))
+    cut = contents.withColumn("start", F.explode(starts))
+    passages = cut.select(F.substring("content", F.col("start"), passage_bytes).alias("passage"))
+    return decoded(training_sample(passages, documents.count(), max_rows).toArrow()["passage"])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import accumulate, batched
 
@@ -12,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchcast.llm import arrays
 from matchcast.llm.batches import training_sample
 from matchcast.llm.personal_patterns import PATTERN_KINDS, pattern_spans
+from matchcast.llm.personal_words import Lexicon
 from matchcast.llm.skip_chain import SkipChainCRF, TokenGraph
 from matchcast.llm.spans import Span, with_spans
 from matchcast.llm.texts import ALPHANUMERIC, STARTS_CODE_POINT, Texts, Tokens
@@ -29,6 +30,14 @@ _CHECKED_KINDS = ("ip", "card")
 # have one shape for each length.
 _LOWER, _TITLE, _UPPER, _MIXED, _STUTTER, _NUMBER, _NO_TOKEN = range(7)
 _CASES, _SHAPES = 7, 17
+# Tokens with more bytes between them, as between paragraphs or table cells, are no neighbours.
+_WIDEST_GAP = 3
+
+# Labelling takes about 80 bytes for each character, so a longer text is labelled in segments.
+SEGMENT_CHARACTERS = 2**21
+# So much text on either side of a token decides all its features.
+_CONTEXT_CHARACTERS = 200
+_WORD = re.compile(r"\w+")
 
 
 @dataclass(frozen=True)
@@ -36,39 +45,83 @@ class PersonalDataTagger:
     """Labels runs of letters and digits by their own and their neighbours' words and shapes.
 
     A word is known by itself if it is in ``words``; so is what stands between two tokens if it is
-    in ``gaps``. Skip edges join each capitalised word or long number to its next like mention.
+    in ``gaps``. Other words count by their class in the ``lexicon``. Skip edges join each
+    capitalised word or long number to its next like mention.
     """
 
     words: pa.Array
     gaps: pa.Array
+    lexicon: Lexicon
     field: SkipChainCRF | None = None
 
     @classmethod
-    def fit(cls, examples: DataFrame, max_rows: int = 2000) -> PersonalDataTagger:
+    def fit(
+        cls,
+        examples: DataFrame,
+        max_rows: int = 2000,
+        max_words: int = 3000,
+        max_gaps: int = 60,
+        lexicon: Lexicon = Lexicon(),
+    ) -> PersonalDataTagger:
         """Learn from up to ``max_rows`` rows of a ``text`` and its ``spans`` (kind, start, end).
 
-        Rows with a null, or with a text of more than 10,000 characters, are not used.
+        Rows with a null are not used. The model knows the commonest ``max_words`` words and
+        ``max_gaps`` gaps. A lexicon with more names finds more of those that nothing introduces.
         """
-        usable = examples.select("text", "spans").dropna().where(F.length("text") <= 10_000)
+        usable = examples.select("text", "spans").dropna()
         rows = training_sample(usable, usable.count(), max_rows).collect()
         if not rows:
             raise ValueError("there is no usable example")
         tokens = _tokenize([row.text for row in rows])
         folded = pc.utf8_lower(tokens.texts.slices(tokens.starts, tokens.ends).cast(pa.string()))
-        tagger = cls(_commonest(folded, 3000), _commonest(_gaps(tokens), 60))
+        tagger = cls(_commonest(folded, max_words), _commonest(_gaps(tokens), max_gaps), lexicon)
         batches = []
         for batch in batched(rows, 16):
             tokens = _tokenize([row.text for row in batch])
             batches.append((tagger._graph(tokens), _labels(tokens, [row.spans for row in batch])))
-        return cls(tagger.words, tagger.gaps, SkipChainCRF.fit(batches, len(KINDS) + 1))
+        return replace(tagger, field=SkipChainCRF.fit(batches, len(KINDS) + 1))
 
     def tag(self, texts: Sequence[str], min_confidence: float) -> list[list[Span]]:
         """Each text's runs of tokens of one kind whose mean probability reaches the minimum."""
+        short = [text if len(text) <= SEGMENT_CHARACTERS else "" for text in texts]
+        return [
+            spans if len(text) <= SEGMENT_CHARACTERS else self._tag_segments(text, min_confidence)
+            for text, spans in zip(texts, self._tag_at_once(short, min_confidence))
+        ]
+
+    def _tag_segments(self, text: str, min_confidence: float) -> list[Span]:
+        """Label each segment twice, the second time after the passages that gave its words away.
+
+        Those come from the whole text, so skip edges still carry evidence between any two segments.
+        """
+
+        def label(start: int, preface: str = "") -> list[Span]:
+            first, end = max(start - _CONTEXT_CHARACTERS, 0), start + SEGMENT_CHARACTERS
+            passage, shift = preface + text[first : end + _CONTEXT_CHARACTERS], first - len(preface)
+            (found,) = self._tag_at_once([passage], min_confidence)
+            moved = (Span(span.kind, span.start + shift, span.end + shift, False) for span in found)
+            return [span for span in moved if start <= span.start < end]
+
+        starts, evidence = range(0, len(text), SEGMENT_CHARACTERS), {}
+        for _, start, end, _ in (span for start in starts for span in label(start)):
+            around = max(start - _CONTEXT_CHARACTERS, 0), end + _CONTEXT_CHARACTERS
+            for word in _WORD.findall(text[start:end].lower()):
+                evidence.setdefault(word, around)
+
+        def preface(start: int) -> str:
+            words = _WORD.findall(text[start : start + SEGMENT_CHARACTERS].lower())
+            passages = sorted({evidence[word] for word in words if word in evidence})
+            return "".join(text[first:last] + "\n" for first, last in passages)
+
+        return [span for start in starts for span in label(start, preface(start))]
+
+    def _tag_at_once(self, texts: Sequence[str], min_confidence: float) -> list[list[Span]]:
         tokens = _tokenize(texts)
         marginals = self.field.marginals(self._graph(tokens))
         tagged = np.flatnonzero(marginals[0] < 0.5)
         kinds, rows = marginals[1:, tagged].argmax(axis=0), arrays.row_at(tokens.offsets, tagged)
-        heads, counts = arrays.runs(kinds, rows, tagged - np.arange(len(tagged)))
+        parts = _stretches(tokens)[tagged]
+        heads, counts = arrays.runs(kinds, parts, tagged - np.arange(len(tagged)))
         sure = np.add.reduceat(marginals[kinds + 1, tagged], heads) >= min_confidence * counts
         found = [[] for _ in texts]
         if sure.any():
@@ -88,7 +141,7 @@ class PersonalDataTagger:
         _, copies = arrays.runs(ids, rows)
         shapes[np.repeat(copies > 2, copies) & (shapes < _NUMBER)] = _STUTTER
         skips = _like_mentions(rows, ids, shapes, folded)
-        templates = self._templates(tokens, words, shapes)
+        templates = self._templates(tokens, words, shapes, self._word_classes(folded)[ids])
         # A lone capitalised word is seldom a name; one with skip edges can leave that to them.
         is_linked = np.bincount(skips.ravel(), minlength=len(ids)) > 0
         templates.append((is_linked * _SHAPES + shapes, 2 * _SHAPES))
@@ -96,17 +149,23 @@ class PersonalDataTagger:
         features = np.array([values + origin for (values, _), origin in zip(templates, origins)])
         return TokenGraph(features, int(origins[-1]), tokens.offsets, skips)
 
+    def _word_classes(self, folded: pa.Array) -> np.ndarray:
+        """Each word's place in the lexicon's classes; one past the last if it has none."""
+        listed = pa.array([word.lower() for words in self.lexicon for word in words], pa.string())
+        classes = np.repeat(range(len(self.lexicon) + 1), [*map(len, self.lexicon), 1])
+        return classes[_numbers(folded, listed)]
+
     def _templates(
-        self, tokens: Tokens, word: np.ndarray, shape: np.ndarray
+        self, tokens: Tokens, word: np.ndarray, shape: np.ndarray, word_class: np.ndarray
     ) -> list[tuple[np.ndarray, int]]:
         """For each feature template, its value at every token and how many values it has."""
-        rows, words, gaps = tokens.rows(), len(self.words) + 2, len(self.gaps) + 2
+        parts, words, gaps = _stretches(tokens), len(self.words) + 2, len(self.gaps) + 2
 
         def beside(values: np.ndarray, distance: int, outside: int) -> np.ndarray:
             padding = (max(-distance, 0), max(distance, 0))
-            window = slice(padding[1], padding[1] + len(rows))
-            same_text = np.pad(rows, padding, constant_values=-1)[window] == rows
-            return np.where(same_text, np.pad(values, padding)[window], outside)
+            window = slice(padding[1], padding[1] + len(parts))
+            is_near = np.pad(parts, padding, constant_values=-1)[window] == parts
+            return np.where(is_near, np.pad(values, padding)[window], outside)
 
         before = beside(_numbers(_gaps(tokens), self.gaps), -1, gaps - 1)
         after = beside(before, 1, gaps - 1)
@@ -117,6 +176,11 @@ class PersonalDataTagger:
         case = np.where(shape > _NO_TOKEN, _NUMBER, shape)
         for distance in range(-3, 3):
             templates.append((beside(word, distance, words - 1) * _CASES + case, words * _CASES))
+        role, roles = word_class * _CASES + case, (len(self.lexicon) + 1) * _CASES
+        space = _numbers(pa.array([b" "]), self.gaps)[0]
+        for distance, gap in ((-1, before), (1, after), (2, after)):
+            pair = beside(role, distance, _NO_TOKEN) * roles + role
+            templates.append((2 * pair + (gap == space), 2 * roles * roles))
         return templates
 
 
@@ -159,6 +223,11 @@ def _tokenize(texts: Sequence[str]) -> Tokens:
     return Texts.of(pa.array(texts, pa.string())).split(ALPHANUMERIC)
 
 
+def _stretches(tokens: Tokens) -> np.ndarray:
+    """A number for each token that rises with each text and after each wide gap."""
+    return tokens.rows() + np.cumsum(tokens.starts - np.roll(tokens.ends, 1) > _WIDEST_GAP)
+
+
 def _gaps(tokens: Tokens) -> pa.Array:
     return tokens.texts.slices(tokens.ends[:-1], tokens.starts[1:])
 

@@ -8,30 +8,19 @@ from __future__ import annotations
 
 import random
 import re
+import textwrap
 
 from pyspark.sql import DataFrame
 
-from matchcast.llm.batches import sample_texts
+from matchcast.llm.batches import sample_passages
 from matchcast.llm.personal_patterns import pattern_spans
+from matchcast.llm.personal_words import Lexicon
 from matchcast.operators.frames import local_table
 
 EXAMPLE_SCHEMA = "text string, spans array<struct<kind: string, start: long, end: long>>"
 
-# Common given names, family names and kinds of street.
-_GIVEN_NAMES = """
-    Ahmed Aisha Alice Anna Antonio Barbara Bob Carlos Carmen Charles Claire Daniel David Elena
-    Elizabeth Emily Emma Fatima Hans James Jane Jean Jennifer John Jose Juan Julia Klaus Laura Linda
-    Lucas Maria Marie Mary Michael Mohammed Olivia Patricia Paul Peter Pierre Priya Richard Robert
-    Sarah Sofia Susan Thomas Wei William
-""".split()
-_FAMILY_NAMES = """
-    Anderson Bernard Brown Chen Davis Doe Dubois Fischer Garcia Gonzalez Johnson Jones Khan Kim Lee
-    Lopez Martin Martinez Miller Müller Nguyen Patel Rodriguez Rossi Schmidt Silva Smith Taylor Wang
-    Weber Williams Wilson
-""".split()
-_STREETS = "Street St Avenue Ave Road Rd Lane Drive Boulevard Way Court Place".split()
-
-# In these forms # is a digit, {word} a capitalised word and {user} one in lower case.
+# In these forms # is a digit, {word} a capitalised word and {user} one in lower case. The other
+# slots take a word of the lexicon.
 _FORMS = {
     "address": ["## {word} {street}", "### {word} {street}", "#### {word} {word} {street}"],
     "phone": ["(###) ###-####", "###-###-####", "###.###.####", "0### ### ####", "0# ## ## ## ##"],
@@ -49,6 +38,9 @@ _PERSONAL = """
     Call <phone>|call me at <phone>|Phone: <phone>|Tel. <phone>|Mobile <phone>|Fax: <phone>
     SSN <id>|SSN: <id>|social security number is <id>|Passport number <id>|Tax ID: <id>
     Write to <email>|Email: <email>|reach me at <email>
+    Written by <person>|Posted by <person>|my colleague <person>|my friend <person>|Cc: <person>
+    her husband <person>|his wife <person>|Attn: <person>|Employee: <person>|Full name: <person>
+    <person> was born in 19##.|<person>, aged ##,|said <person>.|<person> wrote:|spoke with <person>
 """
 _NOT_PERSONAL = """
     the {word} {word} Company|Version #.#|version #.#.#|in 20##|20##-##-##|Order ######|pages ##-##
@@ -57,23 +49,38 @@ _NOT_PERSONAL = """
     I am here.|look at the dot|under the {word} License|Address the {user} first.|Figure # {word}
     {word} {word} {word}|{word} {word} {word} {word} {word}|{word}. {word}. {word} {word}
     ################|#### #### #### ####|build ###.###.##.#|item #########|+## ###
+    the class name {word}|a file named {word}|the {word} {common}|{common} {word}|{common} {common}
+    {word} {word} {common}|{common} {word} {word}|{common} {common} {common}|{common} of {word}
+    the name {acronym}|{acronym} {word}|{word} {acronym}|{acronym} {acronym}|{acronym} ###
+    RFC ### {word} {word}|in {word} {word}|{word} {word}|"{acronym}"|## {word} {word}
+    www.{user}.com|see {user}.org|https://{user}.net/{user}|{user}.{user}()|“{word} {word}”
+    by its name. {word} {user}|{user}(name) {word}|see also {word} {word}|{word} in {word} {word}
+    call {user}(###)|number ###|pages ###-###|{user} at {user} {user}|written in {word}
 """
-_SLOT = re.compile(f"<(name|family|{'|'.join(_FORMS)})>")
+_TELLING = "<listed>|<listed>|<listed>|<address>|<phone>|{word} {word}|{word} {common}|{acronym}"
+_THINGS = """
+    {word}|{word}|{word}|{family}|{acronym}|{common}
+    {word} {word}|{word} {word}|{word} {word} {word}
+"""
+_PART_GAPS = (*" " * 4, *"\n" * 4, "\n\n   ", "   |  ")
+_NUMBER_GAPS = (", ", ", ", ",", "_", "  ", "     ", "\n", " | ", ":", "/", " x ", "' '")
+_PUNCTUATION = "%s|%s|%s|%s,|%s.|%s's|(%s)|to: %s\n|'%s'|\n%s\n---\n|* %s:|[%s]".split("|")
+_SLOT = re.compile(f"<(name|person|family|listed|{'|'.join(_FORMS)})>")
 
 
 def labelled_examples(
-    documents: DataFrame, count: int = 2000, max_documents: int = 300, seed: int = 0
+    documents: DataFrame, count: int = 2000, max_passages: int = 300, seed: int = 0
 ) -> DataFrame:
-    """``count`` annotated texts around lines of up to ``max_documents`` documents and 1 MiB."""
-    writer = _ExampleWriter("\n".join(sample_texts(documents, max_documents, 2**20)), seed)
+    """``count`` annotated texts around the lines of up to ``max_passages`` passages."""
+    writer = _ExampleWriter("\n".join(sample_passages(documents, max_passages)), seed)
     rows = [writer.example() for _ in range(count)]
     return local_table(documents.sparkSession, rows, EXAMPLE_SCHEMA)
 
 
 class _ExampleWriter:
     def __init__(self, sample: str, seed: int):
-        self._rng = random.Random(seed)
-        lines = [line for line in sample.splitlines() if 0 < len(line) <= 300]
+        self._rng, self._lexicon = random.Random(seed), Lexicon()
+        lines = [part for line in sample.splitlines() for part in textwrap.wrap(line, 160)]
         self._lines = lines or ["and so on"]
         self._words = sorted(set(re.findall(r"\b[^\W\d_]{4,14}\b", sample.lower())))
         self._words += ["".join(self._rng.choices("aeioubdklmnrst", k=7)) for _ in range(5000)]
@@ -81,14 +88,21 @@ class _ExampleWriter:
     def example(self) -> tuple[str, list[tuple]]:
         """A text and its spans."""
         rng = self._rng
-        introduction, thing = self._sentence(_PERSONAL), self._filled("{word}")
+        introduction, thing = self._sentence(_PERSONAL), self._sentence(_THINGS)
         sentences = introduction, self._sentence(_NOT_PERSONAL)
         parts = [rng.choice([sentence, self._in_passing(sentence)]) for sentence in sentences]
         parts.append(rng.choice(self._lines))
+        # Some forms give themselves away whatever stands around them.
+        lead = rng.choice(["", "", "", self._filled("{common} ")])
+        parts.append(self._in_passing(self._punctuated(lead + self._sentence(_TELLING))))
         # A bare mention looks alike for a person and a thing; only its skip edge tells them apart.
-        if "<name>" in introduction:
+        if "<name>" in introduction or "<person>" in introduction:
             parts += [self._in_passing("<family>") for _ in range(rng.choice([0, 0, 1, 2]))]
-        parts += [self._in_passing(thing) for _ in range(rng.choice([0, 1, 1, 1, 2, 2, 3, 5]))]
+        for _ in range(rng.choice([0, 1, 1, 1, 2, 2, 3, 5])):
+            parts.append(self._in_passing(rng.choice([thing, self._punctuated(thing)])))
+        if rng.random() < 0.3:
+            numbers = ("#" * rng.randint(1, 4) for _ in range(rng.randint(2, 6)))
+            parts.append(self._in_passing(self._filled(rng.choice(_NUMBER_GAPS).join(numbers))))
         if rng.random() < 0.3:
             word, line = rng.choice(parts[2].split(" ")).title(), self._in_passing(thing)
             stutter = rng.choice([" ", " ", ", ", ". "]).join([word] * rng.randint(2, 12))
@@ -97,35 +111,42 @@ class _ExampleWriter:
 
         given, family = (
             rng.choice(names) if rng.random() < 0.3 else self._filled("{word}")
-            for names in (_GIVEN_NAMES, _FAMILY_NAMES)
+            for names in (self._lexicon.given_names, self._lexicon.family_names)
         )
         forms = {
             **_FORMS,
             "name": [*3 * [f"{given} {family}"], family],
+            "person": [f"{given} {family}"],
+            "listed": ["{given} {family}", "{given} {word}", "{given} {word}", "{word} {family}"],
             "family": [*5 * [family], family.upper()],
         }
         text, spans = "", []
-        marked = "".join(part + rng.choice(" \n") for part in parts)
+        marked = "".join(part + rng.choice(_PART_GAPS) for part in parts)
         for number, piece in enumerate(_SLOT.split(marked)):
             if number % 2:
-                kind = "name" if piece == "family" else piece
+                kind = piece if piece in _FORMS else "name"
                 piece = self._filled(rng.choice(forms[piece]))
                 spans.append((kind, len(text), len(text) + len(piece)))
             text += piece
         return text, spans + [span[:3] for span in pattern_spans(text)]
 
     def _filled(self, form: str) -> str:
+        listed = dict(zip(("{given}", "{family}", "{street}", "{common}"), self._lexicon))
+
         def fill(slot: re.Match) -> str:
             if slot[0] == "#":
                 return str(self._rng.randrange(10))
-            word = self._rng.choice(_STREETS if slot[0] == "{street}" else self._words)
-            return word if slot[0] == "{user}" else word.title()
+            word = self._rng.choice(listed.get(slot[0], self._words))
+            return {"{user}": word, "{acronym}": word[:6].upper()}.get(slot[0], word.title())
 
         return re.sub(r"#|\{\w+\}", fill, form)
 
     def _sentence(self, choices: str) -> str:
         return self._filled(self._rng.choice(choices.strip().replace("\n", "|").split("|")).strip())
 
+    def _punctuated(self, mention: str) -> str:
+        return self._rng.choice(_PUNCTUATION) % mention
+
     def _in_passing(self, mention: str) -> str:
         around = self._rng.choice(self._lines).split(" ")[:8]
         around.insert(self._rng.randint(0, len(around)), mention)

@@ -8,15 +8,15 @@ import string
 from bisect import bisect_right
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date, timedelta
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from matchcast.llm import arrays
-from matchcast.llm.batches import sample_texts, training_sample
+from matchcast.llm.batches import sample_passages, training_sample
 from matchcast.llm.spans import Span, with_spans
 from matchcast.operators.frames import local_table
 
@@ -31,6 +31,7 @@ _MIN_ASSIGNED_LENGTH = 12
 # Both of these lie within a token, so only tokens need searching for them.
 _TOKEN_PATTERNS = {"access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-9a-f]{16,}")}
 _TOKEN = re.compile("[A-Za-z0-9+/_-]{16,}=*")
+_PLAIN_TOKEN = re.compile("[A-Z]?[a-z+/_=-]+")
 
 _ALPHABET = string.ascii_letters + string.digits + "+/_-="
 # Code 0 is the start of a string, or a character that tokens do not have.
@@ -72,11 +73,8 @@ class RandomnessModel:
 
     @classmethod
     def fit(cls, samples: DataFrame, max_rows: int = 100_000) -> RandomnessModel:
-        """Learn from up to ``max_rows`` rows of ``sample`` and ``is_random``.
-
-        Rows with a null, or with a sample of more than 1,000 characters, are not used.
-        """
-        usable = samples.select("sample", "is_random").dropna().where(F.length("sample") <= 1000)
+        """Learn from up to ``max_rows`` rows of ``sample`` and ``is_random`` without a null."""
+        usable = samples.select("sample", "is_random").dropna()
         rows = training_sample(usable, usable.count(), max_rows).toArrow()
         texts, labels = rows["sample"].to_pylist(), rows["is_random"].to_pylist()
         ordinary, keys = (
@@ -92,17 +90,20 @@ class RandomnessModel:
 
 
 def labelled_samples(
-    documents: DataFrame, per_label: int = 20_000, max_documents: int = 500, seed: int = 0
+    documents: DataFrame, per_label: int = 20_000, max_passages: int = 500, seed: int = 0
 ) -> DataFrame:
     """Samples for ``RandomnessModel.fit`` where nobody has labelled any.
 
     Random strings are drawn from the usual key alphabets. Identifiers are put together, in the
-    usual naming styles, from the words of up to ``max_documents`` documents and 2 MiB of text.
+    usual naming styles, from the words of up to ``max_passages`` passages of the corpus. Its own
+    long tokens count as ordinary too, unless they mix cases or hold a digit, and so do the rules,
+    blanks, table borders and dates that pages are laid out with.
     """
     rng = random.Random(seed)
-    text = " ".join(sample_texts(documents, max_documents, 2**21))
+    text = " ".join(sample_passages(documents, max_passages))
     corpus_words = re.findall(r"(?<![A-Za-z0-9])[A-Za-z][a-z]{1,30}(?![A-Za-z0-9])", text)
-    rows = []
+    plain = sorted(set(filter(_PLAIN_TOKEN.fullmatch, _TOKEN.findall(text))))
+    rows = [(token, False) for token in (*plain, *(_ornament(rng) for _ in range(per_label // 5)))]
     for _ in range(per_label):
         vocabulary = corpus_words if corpus_words and rng.random() < 0.7 else _CODE_WORDS
         rows.append((_identifier(rng, vocabulary), False))
@@ -174,6 +175,23 @@ def _identifier(rng: random.Random, vocabulary: Sequence[str]) -> str:
     return rng.choice(["", "", "", "_", "_", "-", "/"]).join(words)
 
 
+def _ornament(rng: random.Random) -> str:
+    """A rule, a border, a blank beside a word, a filler of one character, or some dates."""
+    stroke, joint, word = rng.choice("--__+/="), rng.choice("++/_-"), rng.choice(_CODE_WORDS)
+    runs = [stroke * rng.randint(1, 12) for _ in range(rng.randint(2, 5))]
+    word = rng.choice([str.lower, str.title, str.upper])(word)
+    days = (date(2000, 1, 1) + timedelta(rng.randrange(11_000)) for _ in range(2))
+    forms = (
+        joint + joint.join(runs) + joint,
+        joint.join(runs),
+        (stroke + joint) * rng.randint(4, 12),
+        rng.choice([word + runs[0], runs[0] + word, word.join(runs[:2])]),
+        rng.choice(_ALPHABET) * rng.randint(4, 24),
+        joint.join(map(str, days)),
+    )
+    return rng.choice(forms)
+
+
 def _trigrams(strings: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
     """Each character with the two before it as one number, and the offsets between the strings."""
     padded = "".join(f"\0\0{text}" for text in strings).encode("ascii", "replace")

@@ -103,5 +103,29 @@ def test_each_stage_acts_on_its_own_case(spark, tmp_path):
     assert all(row.n_chars == len(row.text) for row in mixed)
 
 
+def test_a_markdown_page_comes_through_unchanged(spark, tmp_path):
+    layout = ["-" * 40, "|" + "-" * 20 + "|:" + "-" * 18 + "|", "Sign here: " + "_" * 20]
+    page = "\n".join([prose(1, 40), *layout, "+--------+----------+", prose(2, 40)])
+    mixed = corpus_pipeline.run(spark, write_tables(spark, tmp_path, {1: page}))
+    assert [row.text for row in mixed.collect()] == [page]
+
+
+@pytest.mark.parametrize(
+    "name, survivors",
+    [
+        ("quality_rules", [3, 3, 4]),
+        ("near_duplicates", [1, 2, 3, 4]),
+        ("decontamination", [1, 2, 3, 3, 4]),
+        ("secret_scan", [1, 2, 3, 3, 4]),
+        ("source_mixing", [3, 3, 4]),
+    ],
+)
+def test_each_stage_on_null_empty_repeated_and_long_texts(spark, tmp_path, name, survivors):
+    texts = {1: None, 2: "", 3: prose(1, 80), 4: prose(2, 100_000)}
+    rows = local_table(spark, [(n, texts[n], None, None, None) for n in (1, 2, 3, 3, 4)], DOCUMENTS)
+    result = dict(corpus_pipeline.STAGES)[name](spark, rows, write_tables(spark, tmp_path, {}))
+    assert sorted(result.select("doc_id", "text").collect()) == [(n, texts[n]) for n in survivors]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_tables(spark, tmp_path, {})).count() == 0

@@ -1,22 +1,27 @@
 """Secrets and personal data. Every credential, name and number here is made up for the test."""
 
+import math
 import random
 import re
 import string
+from collections import Counter
 from dataclasses import replace
 from itertools import product
+from pydoc_data.topics import topics
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from matchcast.llm import queries
+from matchcast.llm import personal_data, queries
+from matchcast.llm.batches import sample_passages
 from matchcast.llm.personal_data import PersonalDataTagger, find_personal_data
 from matchcast.llm.personal_examples import labelled_examples
 from matchcast.llm.personal_patterns import pattern_spans
 from matchcast.llm.secret_scan import RandomnessModel, labelled_samples, scan_secrets
 from matchcast.llm.skip_chain import SkipChainCRF, TokenGraph
+from matchcast.operators.frames import local_table
 from tests.llm.corpus import digest, documents, prose, stored_rows
 from tests.support import by_key
 
@@ -127,6 +132,53 @@ def test_unseen_keys_are_random_and_unseen_identifiers_are_not(spark, randomness
     assert len(names) > 30 and len(flagged & set(names)) <= 0.03 * len(names)
 
 
+def test_rules_blanks_borders_and_help_pages_hold_no_secret(spark, randomness):
+    marks = ["-", "_", "+", "/", "x", "X", "-+", "_-", "-=", "+-----", "___/", "=====+"]
+    texts = [f"Sign here: {mark * length}" for mark in marks for length in (16, 20, 45, 200)]
+    texts += ["Name____________________Date", "-----BEGIN-----notes", "2019-03-14/2021-11-30"]
+    found = scan_secrets(documents(spark, enumerate([*texts, *topics.values()])), randomness)
+    assert [span for row in found.collect() for span in added(row)] == []
+
+
+def test_the_likelihood_ratio_equals_plain_counting(spark):
+    samples = {False: ["user_name", "get_user", "name" * 400], True: ["x9Kq2", "Zq9x_"]}
+
+    def log_likelihood(token, strings):
+        grams = Counter(
+            f"^^{text}"[at + 2 - order : at + 3]
+            for text in strings
+            for at, order in product(range(len(text)), range(3))
+        )
+        total = 0
+        for at in range(len(token)):
+            chance = 1 / 68
+            for gram in (f"^^{token}"[at + 2 - order : at + 3] for order in range(3)):
+                seen = sum(count for other, count in grams.items() if other[:-1] == gram[:-1])
+                chance = (grams[gram] + (30 + seen / 4) * chance) / (seen + 30 + seen / 4)
+            total += math.log(chance)
+        return total
+
+    rows = [(text, label) for label, texts in samples.items() for text in texts]
+    model = RandomnessModel.fit(local_table(spark, rows, "sample string, is_random boolean"))
+    tokens = ["user_user", "q9x9Kq", "n", "+/="]
+    ratios = [log_likelihood(t, samples[True]) - log_likelihood(t, samples[False]) for t in tokens]
+    assert model.score(tokens) == pytest.approx(ratios, abs=1e-4)
+
+
+def test_every_part_of_a_long_text_can_be_sampled(spark):
+    text = " ".join(map(str, range(40_000)))
+    corpus = documents(spark, [(1, text), (2, None), (3, "")])
+    assert sum(map(len, sample_passages(corpus, 1000))) == len(text)
+    assert len(sample_passages(corpus, 7)) == 7
+
+
+def test_repeated_rows_are_scanned_alike(spark, randomness, tagger):
+    rows = documents(spark, 3 * [(1, "secret: abcdefghijklm from 10.0.0.1")])
+    for found in (scan_secrets(rows, randomness), find_personal_data(rows, tagger)):
+        first, *others = found.collect()
+        assert others == [first, first] and len(first.spans) == 1
+
+
 def test_redaction_long_texts_and_missing_texts(spark, randomness, tagger):
     rows = [(1, "é token='0123456789abcdef0' to a@b.example"), (2, None), (3, ""), (4, "x")]
     rows += [(5, "a" * 300_000 + " @ " + "1" * 300_000 + " 10.0.0.1"), (None, "10.0.0.1")]
@@ -166,6 +218,37 @@ def test_names_are_recognised_far_from_their_introduction_through_skip_edges(tag
     assert distant_mentions(replace(tagger, field=chain_only), introduced) == 0
 
 
+def test_a_text_of_several_segments_is_labelled_like_a_whole_one(tagger, monkeypatch):
+    parts = ["Dear Ngozi Okonkwo,", "Okonkwo", "Phone: (212) 555-0147", "Laura Chen", "Okonkwo"]
+    text = " ".join(f"{prose(n, 150)} {part}" for n, part in enumerate(parts[::-1] + parts))
+    whole = tagger.tag([text, "x"], 0.8)
+    monkeypatch.setattr(personal_data, "SEGMENT_CHARACTERS", 997)
+    assert tagger.tag([text, "x"], 0.8) == whole and len(whole[0]) >= 9
+
+
+# Sentence forms that no training example has.
+UNSEEN_FORMS = """
+    From: %s|The report was reviewed by %s last week.|Yesterday I met %s at the conference.
+    %s has approved the budget.|Thanks to %s for the patch.|Our new manager, %s, starts on Monday.
+    According to %s, sales fell.|Can you forward this to %s?|The award goes to %s!|Reported-by: %s
+    If %s calls, take a message.|We interviewed %s about the accident.
+"""
+PEOPLE = "Laura Chen|Michael Oyelaran|Sarah Whitfield|Tendai Johnson|Priya Raman|David Kowalczyk"
+
+
+def test_names_in_unseen_sentence_forms_and_hardly_any_in_help_pages(tagger):
+    forms = [form.strip() for form in re.split(r"[|\n]", UNSEEN_FORMS.strip())]
+    cases = [(form % name, name) for form in forms for name in PEOPLE.split("|")]
+    texts = [*(text for text, _ in cases), *topics.values()]
+    found = {
+        (text, text[span.start : span.end])
+        for text, spans in zip(texts, tagger.tag(texts, 0.8))
+        for span in spans
+    }
+    right = len(found & set(cases))
+    assert right >= 0.9 * len(cases) and right >= 0.9 * len(found)
+
+
 def test_held_out_examples_are_tagged_accurately(corpus, tagger):
     examples = labelled_examples(corpus, count=300, seed=1).collect()
     tagged = tagger.tag([row.text for row in examples], 0.8)
