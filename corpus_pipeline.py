@@ -23,23 +23,35 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what is too short or too repetitive, and so all null and empty texts."""
+    """Drop what is too short or too repetitive, and so all null and empty texts.
+
+    Each row is judged alone and whole, however long it is and however often it is repeated.
+    """
     return check_quality(spread(docs)).where("kept").select(*DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with 80% of their five-word shingles in common, keep the smallest id, once."""
+    """Of documents with 80% of their five-word shingles in common, keep the smallest id, once.
+
+    Long texts are compared whole. Null and empty ones are like no other and stay.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop every document that holds a benchmark item, whether or not it has an id."""
+    """Drop every document that holds a benchmark item, whether or not it has an id.
+
+    Long texts are searched whole. Null and empty ones stay, and repeated rows go or stay together.
+    """
     checked = find_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark"))
     return checked.where("NOT contaminated").select(*DOCUMENT_COLUMNS)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by their kinds and recount those texts; leave other rows as they are."""
+    """Replace credentials by their kinds and recount those texts; leave other rows as they are.
+
+    No row is dropped or added. Long texts are scanned whole; null and empty ones hold nothing.
+    """
     scanned = scan_secrets(docs, RandomnessModel.fit(labelled_samples(docs)))
     length = F.when(F.size("spans") > 0, F.length("redacted_text")).otherwise(F.col("n_chars"))
     redacted = scanned.withColumns({"text": F.col("redacted_text"), "n_chars": length})
@@ -47,7 +59,10 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A row per document and epoch of the mix; a null language or source has the default weight."""
+    """A row per document and epoch of the mix; a null language or source has the default weight.
+
+    Null and empty texts are left out, long ones stay whole, and repeated rows are taken together.
+    """
     return mix_sources(docs.select(*DOCUMENT_COLUMNS), TRAINING_MIXTURE)
 
 
