@@ -63,7 +63,8 @@ class _Sapling:
         best = np.where(is_gain, best, bins.no_split)
         to_left = np.take_along_axis(left, best, axis=2)
 
-        self.splits = np.hstack([self.splits, best[..., 0]], dtype=np.int32)
+        narrowest = np.min_scalar_type(bins.no_split)
+        self.splits = np.hstack([self.splits, best[..., 0]]).astype(narrowest)
         self.gains = np.hstack([self.gains, np.where(is_gain, gain, 0)[..., 0]])
         self.sums = np.concatenate([to_left, whole - to_left], axis=2).reshape(len(best), -1)
 

@@ -19,7 +19,7 @@ from matchcast.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 STATE_SCHEMA = "table int, fold int, weight long, labels binary, bins binary, margins binary"
-SUMS_SCHEMA = "request long, sums binary"
+SUMS_SCHEMA = "request long, size long, sums binary"
 
 # The cells, lanes times rows, that are worked on at once. They then fit the processor's cache.
 BLOCK_CELLS = 2**16
@@ -104,19 +104,23 @@ class _Block:
         """
         lanes, inner = splits.shape
         reached = np.zeros((lanes, len(self.folds)), np.min_scalar_type(inner))
-        members = np.full((lanes, 1, self.above.shape[1]), 0xFF, np.uint8)
-        while (width := members.shape[1]) <= inner:
-            right = members & self.above[splits[:, width - 1 : 2 * width - 1]]
-            members = np.stack([members ^ right, right], axis=2).reshape(lanes, 2 * width, -1)
-            went_right = np.bitwise_or.reduce(right, axis=1)
-            reached += reached + np.unpackbits(went_right, axis=1, count=len(self.folds))
+        members = np.full((1, lanes, self.above.shape[1]), 0xFF, np.uint8)
+        while (width := len(members)) <= inner:
+            children = np.empty((width, 2, *members.shape[1:]), np.uint8)
+            above = self.above.take(splits.T[width - 1 : 2 * width - 1], axis=0)
+            right = np.bitwise_and(members, above, out=children[:, 1])
+            np.bitwise_xor(members, right, out=children[:, 0])
+            reached += reached
+            reached |= np.unpackbits(np.bitwise_or.reduce(right), axis=1, count=len(self.folds))
+            members = children.reshape(2 * width, lanes, -1)
         return reached
 
     def catch_up(self, request: Request) -> None:
         """Add a request's recent trees to its margins."""
+        margins = self.margins[request.lanes]
         for splits, leaves in request.recent:
             first_leaves = np.arange(0, leaves.size, leaves.shape[1])[:, None]
-            self.margins[request.lanes] += leaves.take(first_leaves + self.route(splits))
+            margins += leaves.take(first_leaves + self.route(splits), mode="clip")
 
     def add_sums(self, request: Request, sums: np.ndarray) -> None:
         errors, histograms = request.parts(sums, len(self.above))
@@ -222,14 +226,17 @@ def add_up(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
     """Each request's total of some rows of ``SUMS_SCHEMA``."""
     totals = {}
     for batch in batches:
-        for number, sums in zip(batch["request"].to_pylist(), batch["sums"]):
-            totals[number] = totals.get(number, 0) + np.frombuffer(sums.as_buffer())
+        for number, size, packed in zip(*batch.to_pydict().values()):
+            sums = np.frombuffer(pa.decompress(packed, size))
+            totals[number] = totals[number] + sums if number in totals else sums
     return totals
 
 
 def _as_rows(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """The sums are compressed, since a deep node has no rows in most bins."""
     for number, sums in totals.items():
-        yield pa.record_batch({"request": [number], "sums": [sums.tobytes()]})
+        packed = pa.compress(sums, asbytes=True)
+        yield pa.record_batch({"request": [number], "size": [sums.nbytes], "sums": [packed]})
 
 
 def _current_blocks(
