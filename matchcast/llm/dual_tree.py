@@ -13,9 +13,9 @@ from typing import NamedTuple
 
 import numpy as np
 
-from matchcast.llm.arrays import expand, run_heads, runs, sort_with_order
+from matchcast.llm.arrays import expand, run_heads, runs, sort_with_order, split_by
 
-POINTS_PER_LEAF = 8
+POINTS_PER_LEAF = 32
 
 
 class BoxTree(NamedTuple):
@@ -42,7 +42,7 @@ class BoxTree(NamedTuple):
         starts, sizes = np.array([0]), np.array([len(points)])
         while len(starts):
             places, firsts = expand(starts, sizes), np.cumsum(sizes) - sizes
-            members = points[order[places]]
+            members = points.take(order[places], axis=0)
             low, high = np.minimum.reduceat(members, firsts), np.maximum.reduceat(members, firsts)
             splits = (sizes > leaf_size) & (low < high).any(axis=1)
             first_child = np.where(splits, nodes + 2 * np.cumsum(splits) - 2, 0)
@@ -167,11 +167,14 @@ def _compare_singly(
     points: BoxTree, entries: BoxTree, leaves: np.ndarray, candidates: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The places of the leaves' points, and the nearest of its leaf's candidates for each."""
-    firsts, counts = runs(leaves)
-    sizes = points.sizes[leaves[firsts]]
-    places, choices = expand(points.starts[leaves[firsts]], sizes), counts.repeat(sizes)
-    tried, heads = candidates[expand(firsts.repeat(sizes), choices)], np.cumsum(choices) - choices
-    distances = squared_lengths(points.points[places].repeat(choices, 0) - entries.points[tried])
-    is_nearest = distances == np.minimum.reduceat(distances, heads).repeat(choices)
-    numbers = np.where(is_nearest, entries.order[tried], np.iinfo(np.int64).max)
-    return places, np.minimum.reduceat(numbers, heads)
+    nearest = np.full(len(points.points), -1)
+    least = np.full(len(points.points), np.iinfo(np.int64).max)
+    for number, pairs in split_by(entries.order[candidates]):
+        entry = entries.points[candidates[pairs[0]]]
+        places = expand(points.starts[leaves[pairs]], points.sizes[leaves[pairs]])
+        # The squared distance, less the point's own squared length.
+        distances = entry @ entry - points.points.take(places, axis=0) @ (2 * entry)
+        nearer = np.flatnonzero(distances < least[places])
+        nearest[places[nearer]], least[places[nearer]] = number, distances[nearer]
+    places = np.flatnonzero(nearest >= 0)
+    return places, nearest[places]
