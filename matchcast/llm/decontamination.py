@@ -231,14 +231,26 @@ class _Shelf:
 
     def near_windows(self, shingles: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """The starts of windows within the radius of an item's, with that item and its start."""
-        starts = self._screened(shingles)
-        for first, asked in self._fingerprints(shingles, starts):
+        starts, heads, copies = self._by_content(shingles, self._screened(shingles))
+        for first, asked in self._fingerprints(shingles, starts[heads]):
             index, stored = self._index
             for skipped in range(0, len(asked), self.SEARCHES_AT_ONCE):
-                windows, entries = index.search(asked[skipped:][: self.SEARCHES_AT_ONCE])
-                items = arrays.row_at(self._offsets, stored[entries])
-                places = stored[entries] - self._offsets[items]
-                yield starts[first + skipped + windows], self._numbers[items], places
+                found, entries = index.search(asked[skipped:][: self.SEARCHES_AT_ONCE])
+                found += first + skipped
+                windows = starts[arrays.expand(heads[found], copies[found])]
+                places = stored[entries].repeat(copies[found])
+                items = arrays.row_at(self._offsets, places)
+                yield windows, self._numbers[items], places - self._offsets[items]
+
+    def _by_content(self, shingles: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The starts in runs of windows with the same shingles, and each run's head and length.
+
+        A phrase that is repeated over and over then costs one search for all its windows.
+        """
+        sums = arrays.offsets_of(shingles)
+        contents = np.unique_all(sums[starts + self.size] - sums[starts])
+        firsts, order = arrays.sort_with_order(contents.indices[contents.inverse_indices])
+        return starts[order], *arrays.runs(firsts)
 
     def _screened(self, shingles: np.ndarray) -> np.ndarray:
         (slots, width), starts = self._lane_maps.shape, [np.zeros(0, np.int64)]

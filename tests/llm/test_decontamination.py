@@ -98,6 +98,12 @@ def test_a_large_benchmark_is_searched_in_one_pass(spark):
     assert rows_of(found.select("doc_id", "matches.item_id")) == [(n, [n]) for n, _ in rows]
 
 
+def test_a_repetitive_item_is_found_in_each_repetitive_text(spark):
+    rows = [(1, "na ki " * 500), (2, "lo " + "na ki " * 9), (3, "na ki lo " * 300)]
+    found = find_contamination(documents(spark, rows, 1), benchmark(spark, [(7, "na ki " * 8)]))
+    assert rows_of(found.select("doc_id", "matches.similarity")) == [(1, [1]), (2, [1]), (3, [])]
+
+
 def test_of_equally_good_ranges_the_first_is_reported(spark):
     item = prose(1, 20)
     text = f"{edited(item, 9)} {prose(2, 5)} {item} {prose(3, 5)} {item}"
