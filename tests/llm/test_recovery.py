@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from matchcast.llm.batches import save_stage
+from matchcast.llm.exact_dedup import group_exact_duplicates
 from matchcast.llm.mixing import Mixture, mix_sources
 from matchcast.llm.near_duplicates import group_near_duplicates
 from matchcast.llm.passages import Layout
@@ -23,6 +24,7 @@ OPERATORS = {
     "repeated bytes": partial(remove_repeated_bytes, layout=SALTED),
     "repeated words": partial(remove_repeated_words, layout=SALTED),
     "near duplicates": group_near_duplicates,
+    "exact duplicates": group_exact_duplicates,
     "mixing": partial(mix_sources, mixture=Mixture(), budget=5000),
 }
 
