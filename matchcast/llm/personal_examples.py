@@ -41,6 +41,7 @@ _PERSONAL = """
     Written by <person>|Posted by <person>|my colleague <person>|my friend <person>|Cc: <person>
     her husband <person>|his wife <person>|Attn: <person>|Employee: <person>|Full name: <person>
     <person> was born in 19##.|<person>, aged ##,|said <person>.|<person> wrote:|spoke with <person>
+    {salutation} <name>|{salutation} <person>,|{salutation} <name>.|{salutation}. <person>
 """
 _NOT_PERSONAL = """
     the {word} {word} Company|Version #.#|version #.#.#|in 20##|20##-##-##|Order ######|pages ##-##
@@ -65,6 +66,7 @@ _THINGS = """
 _PART_GAPS = (*" " * 4, *"\n" * 4, "\n\n   ", "   |  ")
 _NUMBER_GAPS = (", ", ", ", ",", "_", "  ", "     ", "\n", " | ", ":", "/", " x ", "' '")
 _PUNCTUATION = "%s|%s|%s|%s,|%s.|%s's|(%s)|to: %s\n|'%s'|\n%s\n---\n|* %s:|[%s]".split("|")
+_LEXICON_SLOTS = ("{given}", "{family}", "{street}", "{salutation}", "{common}")
 _SLOT = re.compile(f"<(name|person|family|listed|{'|'.join(_FORMS)})>")
 
 
@@ -131,7 +133,7 @@ class _ExampleWriter:
         return text, spans + [span[:3] for span in pattern_spans(text)]
 
     def _filled(self, form: str) -> str:
-        listed = dict(zip(("{given}", "{family}", "{street}", "{common}"), self._lexicon))
+        listed = dict(zip(_LEXICON_SLOTS, self._lexicon, strict=True))
 
         def fill(slot: re.Match) -> str:
             if slot[0] == "#":

@@ -33,17 +33,20 @@ _FAMILY_NAMES = """
 """
 # Kinds of street.
 _STREETS = "Street St Avenue Ave Road Rd Lane Drive Boulevard Blvd Way Court Place Terrace"
+# Titles and greetings, which a name usually follows.
+_SALUTATIONS = """
+    Ask Contact Dear Doctor Dr Frau Hello Herr Hi Madame Meet Miss Monsieur Mr Mrs Ms President Prof
+    Professor Señor Señora Sir Tell Thanks
+"""
 # Everyday words that often begin a sentence or stand in headings, titles and names of institutions.
 _COMMON_WORDS = """
-    A About After Airport All An And Ask Association At Award Bank Before But By Call Center Chapter
-    City Class College Committee Company Contact Corporation Council County Customer Data Dear
-    Department Doctor Dr Email Error Every Example Exception False Figure File For Foundation Frau
-    Friday From Function Group Hello Herr Hi Hospital Hotel If In Inc Institute International It
-    Library License Ltd Madame Meet Method Module Monday Monsieur Mr Mrs Ms Museum National New None
-    Note Object Office On Our Please President Prize Prof Professor Saint San Saturday School
-    Section Service Señor Since States Sunday Support System Table Team Tell Thank Thanks That The
-    Then This Thursday To Today Tomorrow True Tuesday Type United University Value We Wednesday When
-    With Yesterday
+    A About After Airport All An And Association At Award Bank Before But By Call Center Chapter
+    City Class College Committee Company Corporation Council County Customer Data Department Email
+    Error Every Example Exception False Figure File For Foundation Friday From Function Group
+    Hospital Hotel If In Inc Institute International It Library License Ltd Method Module Monday
+    Museum National New None Note Object Office On Our Please Prize Saint San Saturday School
+    Section Service Since States Sunday Support System Table Team Thank That The Then This Thursday
+    To Today Tomorrow True Tuesday Type United University Value We Wednesday When With Yesterday
 """
 
 
@@ -53,4 +56,5 @@ class Lexicon(NamedTuple):
     given_names: Sequence[str] = tuple(_GIVEN_NAMES.split())
     family_names: Sequence[str] = tuple(_FAMILY_NAMES.split())
     streets: Sequence[str] = tuple(_STREETS.split())
+    salutations: Sequence[str] = tuple(_SALUTATIONS.split())
     common_words: Sequence[str] = tuple(_COMMON_WORDS.split())
