@@ -1,7 +1,8 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-Documents are rows with an integer ``doc_id`` and a ``text``. Every operator returns its input's
-columns followed by its own; an input column with the name of a result column is replaced.
+Documents are rows with an integer ``doc_id`` and a ``text``, and embeddings rows with a ``vec_id``
+and an ``embedding``. Every operator returns its input's columns followed by its own; an input
+column with the name of a result column is replaced.
 """
 
 from matchcast.session import ship_with_tasks
