@@ -89,17 +89,6 @@ class Examples:
     feature_names: tuple[str, ...]
     classes: int | None = None
 
-    @classmethod
-    def count(
-        cls,
-        train: DataFrame,
-        feature_names: Sequence[str],
-        label: Column,
-        fold: Column | None = None,
-    ) -> Examples:
-        """The examples of a regression that shares its table with no other."""
-        return ExampleTable.count(train, feature_names, {"label": label}, fold).by_target["label"]
-
     @property
     def columns(self) -> list[str]:
         return [f"x{place}" for place in range(len(self.feature_names))]

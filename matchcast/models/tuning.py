@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import chain
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
@@ -72,7 +73,8 @@ def tune(tables: Mapping[ModelSpec, ExampleTable]) -> dict[str, Tuning]:
     if not tables:
         return {}
     spark = next(iter(tables.values())).rows.sparkSession
-    trials = [trial for spec, table in tables.items() for trial in _trials(spec, table)]
+    by_model = run_concurrently(spark, *(partial(_trials, *model) for model in tables.items()))
+    trials = list(chain(*by_model))
     boosted = [trial for trial in trials if trial.candidate.family == BOOSTED]
     others = [t for t in trials if t.candidate.family != BOOSTED and t.held_out != NO_FOLD]
     sweep, *validated = run_concurrently(

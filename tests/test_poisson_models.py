@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from matchcast.models.examples import Examples
+from matchcast.models.examples import ExampleTable
 from matchcast.models.poisson import fit_poisson
 from matchcast.models.registry import ModelRegistry
 from matchcast.models.specs import COUNT_MODELS, SHOT_FEATURES
@@ -96,7 +96,7 @@ def test_targets_without_a_positive_mean(spark, tiny_tables):
 
 def test_a_fit_that_stops_early_says_so(spark, caplog):
     rows = local_table(spark, [(0.0, 1.0), (1.0, 9.0), (2.0, 0.0)], "x double, y double")
-    examples = Examples.count(rows, ["x", "absent"], F.col("y"))
+    examples = ExampleTable.count(rows, ["x", "absent"], {"y": F.col("y")}).by_target["y"]
     assert fit_poisson(examples).converged and fit_poisson(examples).weights[1] == 0
     assert not fit_poisson(examples, max_iterations=1).converged
     assert "has not converged" in caplog.text
@@ -105,7 +105,7 @@ def test_a_fit_that_stops_early_says_so(spark, caplog):
 def test_a_negative_count_is_refused_and_not_rewritten(spark):
     rows = local_table(spark, enumerate([-3, 9, 4, 2]), "x int, y int")
     with pytest.raises(ValueError, match="cannot fit the count -3"):
-        fit_poisson(Examples.count(rows, ["x"], F.col("y")))
+        fit_poisson(ExampleTable.count(rows, ["x"], {"y": F.col("y")}).by_target["y"])
 
 
 def test_assists_are_marked_passes_and_resent_events_and_shoot_outs_add_nothing(spark):
