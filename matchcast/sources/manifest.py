@@ -108,6 +108,8 @@ def list_files(spark: SparkSession, folder: str, below: str = "") -> DataFrame:
 
     One task begins. The folders that it leaves over are shared among all cores, and so on.
     """
+    if not storage.exists(spark, posixpath.join(folder, below)):
+        return local_table(spark, [], MANIFEST_SCHEMA)
     walk, cores = partial(_walk, worker_uri(spark, folder)), spark.sparkContext.defaultParallelism
     unopened, count, parts = local_table(spark, [(below,)], "path string"), 1, []
     while count:
