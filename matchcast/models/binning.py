@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchcast.operators.frames import stack_finite
-from matchcast.operators.ranks import Distribution
+
+# Quantiles are exact up to this many values for each bin, and beyond that to this part of a bin.
+RANKS_PER_BIN = 64
 
 
 @dataclass(frozen=True)
@@ -22,20 +24,18 @@ class Bins:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str], max_bins: int) -> Bins:
-        """Cut half-way between neighbouring values, so that all bins hold equally many values.
+        """A bin for each value of a feature, or ``max_bins`` that hold equally many of its values.
 
-        A feature with up to ``max_bins`` distinct values gets a bin for each. The ranks are exact
-        and take no label into account, so one binning serves every target and fold.
+        No label is taken into account, so one binning serves every target and fold.
         """
+        shares = (np.arange(1, max_bins + 1) / max_bins - 1e-12).tolist()
+        quantiles = F.percentile_approx("value", shares, 2 * RANKS_PER_BIN * max_bins)
         distinct = stack_finite(rows, columns).distinct()
-        values = Distribution(distinct, F.col("place"), F.col("value"))
-
-        def ranks_beside_cuts(size: int) -> list[int]:
-            firsts = {size * step // max_bins for step in range(max_bins)} - {0}
-            return [rank for first in sorted(firsts) for rank in (first - 1, first)]
-
-        found = values.values_at({at: ranks_beside_cuts(n) for at, n in values.sizes.items()})
-        return cls(tuple(_between_pairs(found.get(place, [])) for place in range(len(columns))))
+        cuts = [np.zeros(0)] * len(columns)
+        for place, size, tops in distinct.groupBy("place").agg(F.count("*"), quantiles).collect():
+            values = np.unique(tops)
+            cuts[place] = _half_way(values) if size <= max_bins else values[:-1]
+        return cls(tuple(cuts))
 
     @cached_property
     def starts(self) -> np.ndarray:
@@ -58,7 +58,7 @@ class Bins:
         return len(self.features) - 1
 
 
-def _between_pairs(values: Sequence[float]) -> np.ndarray:
-    low, high = np.reshape(values, (-1, 2)).T
+def _half_way(values: np.ndarray) -> np.ndarray:
+    low, high = values[:-1], values[1:]
     middle = low / 2 + high / 2
     return np.where(middle < high, middle, low)

@@ -178,6 +178,13 @@ def test_bins_part_neighbouring_values_or_equally_many_of_them(spark):
     assert few.searchsorted(close[:4]).tolist() == [0, 1, 2, 0] and len(one) == 0
 
 
+def test_many_features_with_many_values_are_binned_evenly(spark):
+    names = [f"x{place}" for place in range(8)]
+    table = spark.range(200_000).select(*(F.rand(at).alias(name) for at, name in enumerate(names)))
+    for cuts in Bins.fit(table, names, max_bins=256).cuts:
+        assert cuts == pytest.approx(np.arange(1, 256) / 256, abs=0.005)
+
+
 def test_a_fine_grained_feature_with_an_outlier_is_cut_into_the_given_bins(spark):
     tiny = np.append(np.linspace(0, 1e-6, 3000), 1e9)
     x = np.column_stack([tiny, np.zeros(3001), np.full(3001, np.nan)])
