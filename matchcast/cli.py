@@ -14,6 +14,7 @@ from matchcast.operators.evaluation import all_passed
 from matchcast.operators.extraction import describe_matches
 from matchcast.operators.scoring import MARKET_MODELS
 from matchcast.plans import end_to_end, extraction, preparation, release, serving, training
+from matchcast.plans.player_market import run_player_market
 from matchcast.session import build_session
 from matchcast.sources import landing
 from matchcast.sources.prepared import FeatureStore, PreparedSets
@@ -160,6 +161,15 @@ def run(spark: SparkSession, args: Namespace) -> None:
     _show(job(spark, source, args.output, args.training_only, args.force, _specs(args)))
 
 
+@command("tables", "registry", "output", "version")
+def player_market(spark: SparkSession, args: Namespace) -> None:
+    """Learn and price each player's chances to score and to assist, and the fantasy score."""
+    inputs = (*read_match_data(spark, args.tables), read_table(spark, args.tables, "key_passes"))
+    registry = ModelRegistry(spark, args.registry)
+    market = run_player_market(*inputs, registry, args.output, args.version)
+    _show(market.errors.sort("prediction", "split"))
+
+
 @command("registry", "release", "version", "models")
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export the newest stored version of each model, with a manifest."""

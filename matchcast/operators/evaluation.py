@@ -32,6 +32,8 @@ CANDIDATE_KEY = ["model", "family", "candidate_no"]
 HISTOGRAM_BINS = 30
 PARITY_TOLERANCE = 0.001
 TOP_FEATURES = 10
+# Predictions are ranked within bands this narrow on a log scale, and then the bands in turn.
+BANDS_PER_LOG_UNIT = 4_096
 
 
 def is_classifier_row() -> Column:
@@ -95,6 +97,35 @@ def regression_metrics(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return scores(df, by).drop("accuracy")
 
 
+def roc_auc(df: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each group's chance that a row that ``came_true`` is ``predicted`` above one that did not.
+
+    It is exact, and a tie counts half. Rows without a finite prediction or an outcome are skipped,
+    and a group with one outcome only gets null. Equal predictions are counted before the shuffle,
+    and no task sorts more than one band of the distinct ones.
+    """
+    predicted, came_true, hits = F.col("predicted"), F.col("came_true"), F.col("hits")
+    band = F.signum(predicted) * F.floor(F.log1p(F.abs(predicted)) * BANDS_PER_LOG_UNIT)
+
+    def merged(parts: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+        """A part's hits win against the misses of all lower parts."""
+        lower = F.sum("misses").over(Window.partitionBy(*key).orderBy(order)) - F.col("misses")
+        ranked = parts.withColumn("wins", F.col("wins") + hits * lower)
+        return ranked.groupBy(*key).agg(*(F.sum(n).alias(n) for n in ("hits", "misses", "wins")))
+
+    ties = (
+        df.where(is_finite(predicted))
+        .groupBy(*by, "predicted")
+        .agg(
+            F.count_if(came_true).cast("double").alias("hits"),
+            F.count_if(~came_true).alias("misses"),
+        )
+        .withColumns({"band": band, "wins": hits * F.col("misses") / 2})
+    )
+    whole = merged(merged(ties, [*by, "band"], "predicted"), by, "band")
+    return whole.select(*by, F.try_divide("wins", hits * F.col("misses")).alias("roc_auc"))
+
+
 def confusion_matrix(df: DataFrame) -> DataFrame:
     """Row counts for all nine pairs of actual and predicted outcome, empty pairs included."""
     counted = (

@@ -1,17 +1,19 @@
-"""What each player does in a match, and the market on it."""
+"""What each player does in a match, the player's form before it, and the market on it.
+
+As in the feature tables, every period belongs to the match and a repeated event counts each time.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast.functions import events as event
-from matchcast.functions.markets import over_under
 from matchcast.functions.numeric import four_places
 from matchcast.operators.extraction import describe_matches, usable_matches, with_event_details
 from matchcast.operators.frames import union_sources
-
-SHOOT_OUT_PERIOD = 5
+from matchcast.operators.joins import lookup, probably_among
+from matchcast.sources.workspace import materialize
 
 APPEARANCE_POINTS = 2.0
 FANTASY_POINTS = {"goals": 5.0, "assists": 3.0, "sog": 0.5}
@@ -25,98 +27,122 @@ FIRST_HALF_INVOLVEMENT = (
     "ht_touches",
     "ht_dribbles",
 )
+MATCH_TOTALS = tuple(f"ft_{action}" for action in FANTASY_POINTS)
+FORM = ("earlier_matches", *(f"earlier_{action}" for action in FANTASY_POINTS))
 
-_PLAYER = ["match_id", "player_id"]
-
-
-def player_actions(events: DataFrame) -> DataFrame:
-    """What each player did at each ``event_index``, once however often the event was sent.
+# Keeps a price finite for a first half that lies far outside all that the models have seen.
+MOST_EXPECTED = 100.0
 
-    Kicks in a shoot-out count as no action.
-    """
-    in_play = ~F.col("period").eqNullSafe(SHOOT_OUT_PERIOD)
-    actions = {
-        "goals": event.is_goal(),
-        "sog": event.is_on_goal(),
-        "shots": event.is_shot(),
-        "passes": event.is_pass(),
-        "touches": event.is_touch(),
-        "dribbles": event.is_completed_dribble(),
-    }
-    flags = ((in_play & action).alias(name) for name, action in actions.items())
-    half = event.is_first_half().alias("in_first_half")
-    known = with_event_details(events).dropna(subset="player_id")
-    return known.select(*_PLAYER, "event_index", "team", half, *flags).distinct()
+_PLAYER = ["match_id", "player_id"]
+_PLAYER_DAY = ["player_id", "match_date"]
 
 
 def assists(events: DataFrame, key_passes: DataFrame) -> DataFrame:
-    """One row per assisted goal, with the assisting ``player_id`` and ``in_first_half``.
+    """``ft_assists`` and ``ht_assists`` of each player who has one in a match.
 
-    An assist is a team-mate's earlier pass that is marked as having set up the scoring shot. Of
-    several such marks the last pass counts.
+    An assist is a pass that is marked as having set up a goal of the same team; further marks for
+    it add nothing. It belongs to the first half only if both the pass and the goal do. Passes are
+    many and assists few, so a filter of the marks drops the other passes before any shuffle.
     """
-    actions = player_actions(events)
-    goals = actions.where("goals").selectExpr(
-        "match_id", "team", "event_index AS shot_index", "player_id AS scorer", "in_first_half"
+    known = with_event_details(events).dropna(subset="team")
+    place = F.xxhash64(F.col("match_id").cast("bigint"), F.col("pass_index").cast("bigint"))
+    goals = (
+        known.where(event.is_goal())
+        .groupBy("match_id", F.col("event_index").alias("shot_index"), "team")
+        .agg(F.bool_or(event.is_first_half()).alias("early_goal"))
+    )
+    marks = key_passes.select("match_id", "pass_index", "shot_index").distinct()
+    assisting = materialize(
+        marks.join(goals, ["match_id", "shot_index"])
+        .groupBy("match_id", "pass_index", "team")
+        .agg(F.bool_or("early_goal").alias("early_goal"))
+    )
+    passes = known.where(event.is_pass() & F.col("player_id").isNotNull()).withColumns(
+        {"pass_index": F.col("event_index"), "early_pass": event.is_first_half()}
     )
-    passes = actions.where("passes").selectExpr(*_PLAYER, "team", "event_index AS pass_index")
-    marks = key_passes.where("pass_index < shot_index").distinct()
+    likely = probably_among(*(df.withColumn("place", place) for df in (passes, assisting)), "place")
+    is_early = (F.col("early_pass") & F.col("early_goal")).cast("int")
     return (
-        goals.join(marks, ["match_id", "shot_index"])
-        .join(passes, ["match_id", "team", "pass_index"])
-        .where("player_id != scorer")
-        .groupBy("match_id", "shot_index", "in_first_half")
-        .agg(F.max(F.struct("pass_index", "player_id"))["player_id"].alias("player_id"))
-        .select(*_PLAYER, "in_first_half")
+        likely.groupBy(*_PLAYER, "pass_index", "team", "early_pass")
+        .count()
+        .join(assisting, ["match_id", "pass_index", "team"])
+        .groupBy(*_PLAYER)
+        .agg(
+            F.sum("count").alias("ft_assists"),
+            F.sum(F.col("count") * is_early).alias("ht_assists"),
+        )
     )
 
 
 def player_involvement(
     events: DataFrame, matches: DataFrame, competitions: DataFrame, key_passes: DataFrame
 ) -> DataFrame:
-    """Per usable match and player: ``FIRST_HALF_INVOLVEMENT``, and later goals, assists and sog."""
-    first_half = F.col("in_first_half")
-
-    def by_half(name: str, action: Column) -> list[Column]:
-        return [
-            F.count_if(action & first_half).alias(f"ht_{name}"),
-            F.count_if(action & ~first_half).alias(f"later_{name}"),
-        ]
-
-    actions = ("goals", "sog", "shots", "passes", "touches", "dribbles")
-    tallies = (count for name in actions for count in by_half(name, F.col(name)))
-    own = player_actions(events).groupBy(*_PLAYER).agg(*tallies)
-    assisted = assists(events, key_passes).groupBy(*_PLAYER).agg(*by_half("assists", F.lit(True)))
-    counts = (*FIRST_HALF_INVOLVEMENT, *(f"later_{action}" for action in FANTASY_POINTS))
+    """``FIRST_HALF_INVOLVEMENT`` and ``MATCH_TOTALS`` of each player in each usable match."""
+    actions = {
+        "goals": event.is_goal(),
+        "sog": event.is_on_goal(),
+        "shots": event.is_shot(),
+        "passes": event.is_pass(),
+        "touches": event.is_touch(),
+        "dribbles": event.is_completed_dribble(),
+    }
+    tallies = {
+        **{f"ht_{name}": action & event.is_first_half() for name, action in actions.items()},
+        **{f"ft_{name}": actions[name] for name in ("goals", "sog")},
+    }
+    own = (
+        with_event_details(events)
+        .dropna(subset="player_id")
+        .select(*_PLAYER, *(flag.cast("bigint").alias(name) for name, flag in tallies.items()))
+    )
+    counts = (*FIRST_HALF_INVOLVEMENT, *MATCH_TOTALS)
     described = usable_matches(describe_matches(matches, competitions))
     return (
-        union_sources([own, assisted])
+        union_sources([own, assists(events, key_passes)])
         .groupBy(*_PLAYER)
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
-        .join(described.select("match_id", "competition_type"), "match_id")
+        .join(described.select("match_id", "match_date", "competition_type"), "match_id")
     )
 
 
-def performance_market(involvement: DataFrame) -> DataFrame:
-    """The player market from first-half counts and an ``expected_later_`` column per action.
+def with_form(involvement: DataFrame, counted: Column) -> DataFrame:
+    """Add ``FORM``: the player's totals over the ``counted`` rows of earlier days.
 
-    What a player has done in the first half is certain; the rest is taken as Poisson.
+    Matches of one day have no order, so they do not see each other. An undated match neither has
+    form nor gives any. Days are summed first, so even the longest career is a row for each day.
     """
+    values = dict(zip(FORM, [F.lit(1), *map(F.col, MATCH_TOTALS)]))
+    career = Window.partitionBy("player_id").orderBy("match_date")
+    earlier = career.rowsBetween(Window.unboundedPreceding, -1)
+    totals = (
+        F.sum(F.sum(F.when(counted, value))).over(earlier).alias(name)
+        for name, value in values.items()
+    )
+    days = materialize(involvement.dropna(subset="match_date").groupBy(*_PLAYER_DAY).agg(*totals))
+    return lookup(involvement, days, _PLAYER_DAY, spread_by="match_id").fillna(0, list(FORM))
+
 
-    def expected(action: str) -> Column:
-        return F.col(f"ht_{action}") + F.col(f"expected_later_{action}")
+def fantasy_score(counts: dict[str, Column]) -> Column:
+    """The points for playing and for so many of each action in ``FANTASY_POINTS``."""
+    return APPEARANCE_POINTS + sum(FANTASY_POINTS[name] * count for name, count in counts.items())
+
+
+def performance_market(first_halves: DataFrame, later: dict[str, Column]) -> DataFrame:
+    """Add ``score_probability``, ``assist_probability`` and ``expected_fantasy_score``.
+
+    What a player has done in the first half is certain. The rest is taken as Poisson, with the
+    mean that ``later`` gives for each action.
+    """
+    means = {action: F.least(later[action], F.lit(MOST_EXPECTED)) for action in FANTASY_POINTS}
 
     def at_least_one(action: str) -> Column:
-        later = 1 - F.exp(-F.col(f"expected_later_{action}"))
-        return F.when(F.col(f"ht_{action}") > 0, 1.0).otherwise(later)
-
-    fantasy = sum(points * expected(action) for action, points in FANTASY_POINTS.items())
-    return involvement.select(
-        *_PLAYER,
-        four_places(expected("goals")).alias("expected_goals"),
-        four_places(expected("assists")).alias("expected_assists"),
-        four_places(at_least_one("goals")).alias("score_probability"),
-        four_places(at_least_one("assists")).alias("assist_probability"),
-        four_places(APPEARANCE_POINTS + fantasy).alias("expected_fantasy_score"),
-        over_under(at_least_one("goals"))["confidence_score"].alias("confidence_score"),
+        return F.when(F.col(f"ht_{action}") > 0, 1.0).otherwise(1 - F.exp(-means[action]))
+
+    expected = {action: F.col(f"ht_{action}") + mean for action, mean in means.items()}
+    return first_halves.withColumns(
+        {
+            "score_probability": four_places(at_least_one("goals")),
+            "assist_probability": four_places(at_least_one("assists")),
+            "expected_fantasy_score": four_places(fantasy_score(expected)),
+        }
     )

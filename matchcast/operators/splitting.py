@@ -37,14 +37,14 @@ def holdout_quotas(sizes: Mapping[Hashable, int], share: Fraction) -> dict[Hasha
     return quotas
 
 
-def stratified_split(
+def split_column(
     df: DataFrame,
     key: str = "row_id",
     by: str = "competition_type",
     share: Fraction = HOLDOUT_SHARE,
     seed: int = HOLDOUT_SEED,
-) -> DataFrame:
-    """Add ``split``: ``holdout`` for an exact share of each stratum and ``train`` for the rest.
+) -> Column:
+    """``holdout`` for an exact share of each stratum of ``df``, and ``train`` for the rest.
 
     Rows are drawn by a seeded hash of the unique ``key``, so the split is the same however the
     rows are ordered or partitioned, and after any task is retried.
@@ -54,7 +54,18 @@ def stratified_split(
     quotas = holdout_quotas(draws.sizes, share)
     last = draws.values_at({stratum: [quota - 1] for stratum, quota in quotas.items() if quota})
     cut = by_value(F.col(by), {stratum: value for stratum, (value,) in last.items()})
-    return df.withColumn("split", F.when(draw <= cut, HOLDOUT).otherwise(TRAIN))
+    return F.when(draw <= cut, HOLDOUT).otherwise(TRAIN)
+
+
+def stratified_split(
+    df: DataFrame,
+    key: str = "row_id",
+    by: str = "competition_type",
+    share: Fraction = HOLDOUT_SHARE,
+    seed: int = HOLDOUT_SEED,
+) -> DataFrame:
+    """Add the ``split`` column described in ``split_column``."""
+    return df.withColumn("split", split_column(df, key, by, share, seed))
 
 
 def fold_column(

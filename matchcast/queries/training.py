@@ -25,6 +25,7 @@ from matchcast.operators.scaling import Scaler
 from matchcast.operators.scoring import SERVED_MODELS
 from matchcast.operators.splitting import fold_column
 from matchcast.plans import count_models, end_to_end, release
+from matchcast.plans.player_market import run_player_market
 from matchcast.plans.preparation import prepare_tables, store_from_sets
 from matchcast.plans.serving import publish
 from matchcast.plans.training import predict_prepared_rows, train_models, training_summary
@@ -236,5 +237,7 @@ def team_sog_market(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def player_performance_market(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each player's chances to score and to assist and expected fantasy score, at half-time."""
-    key_passes = read_table(spark, sf_dir, "key_passes")
-    return count_models.player_performance_market(*read_match_data(spark, sf_dir), key_passes)
+    inputs = (*read_match_data(spark, sf_dir), read_table(spark, sf_dir, "key_passes"))
+    folder = new_output_folder(spark, "player-market")
+    market = run_player_market(*inputs, ModelRegistry(spark, f"{folder}/models"), folder)
+    return market.predictions.drop("model_version", "generated_at")

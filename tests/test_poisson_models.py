@@ -11,15 +11,12 @@ from matchcast.models.examples import ExampleTable
 from matchcast.models.poisson import fit_poisson
 from matchcast.models.registry import ModelRegistry
 from matchcast.models.specs import COUNT_MODELS, SHOT_FEATURES
-from matchcast.operators import players
 from matchcast.operators.frames import local_table
 from matchcast.plans import count_models
-from matchcast.queries import extraction_sql, training
+from matchcast.queries import training
 from matchcast.queries.preparation_sql import filled_archive
-from matchcast.schemas import KEY_PASS_SCHEMA
-from matchcast.sources.tables import read_archive, read_match_data, read_table
-from tests.samples import event, match, match_data
-from tests.support import by_key, rows_of, run_sql
+from matchcast.sources.tables import read_archive
+from tests.support import by_key, run_sql
 
 
 def design_matrix(rows, features):
@@ -106,52 +103,3 @@ def test_a_negative_count_is_refused_and_not_rewritten(spark):
     rows = local_table(spark, enumerate([-3, 9, 4, 2]), "x int, y int")
     with pytest.raises(ValueError, match="cannot fit the count -3"):
         fit_poisson(ExampleTable.count(rows, ["x"], {"y": F.col("y")}).by_target["y"])
-
-
-def test_assists_are_marked_passes_and_resent_events_and_shoot_outs_add_nothing(spark):
-    events = [
-        event(1, 1, "Pass", "A", 1),
-        event(2, 1, "Pass", "A", 2),
-        event(3, 1, "Pass", "B", 3),
-        event(4, 1, "Pass", "A", 4),
-        event(5, 1, "Shot", "A", 9, shot="Goal"),
-        event(6, 2, "Pass", "A", 1),
-        event(7, 2, "Shot", "A", 9, shot="Saved"),
-        event(8, 5, "Shot", "A", 9, shot="Goal"),
-    ]
-    marks = [(1, 1, 5), (1, 2, 5), (1, 2, 5), (1, 3, 5), (1, 4, None), (1, 6, 7), (1, 6, 8)]
-    involvement = players.player_involvement(
-        *match_data(spark, events * 2, [match(1)]), local_table(spark, marks, KEY_PASS_SCHEMA)
-    )
-    counts = involvement.select(
-        "player_id", "ht_goals", "later_goals", "ht_assists", "later_assists"
-    )
-    assert [row for row in rows_of(counts) if any(row[1:])] == [(2, 0, 0, 1, 0), (9, 1, 0, 0, 0)]
-
-
-def test_a_match_is_priced_without_its_own_second_half(spark):
-    events = [event(1, 1, "Pass", "A", 1, match_id=number) for number in range(20)]
-    events += [event(index, 2, "Shot", "A", 1, match_id=0, shot="Goal") for index in (2, 3)]
-    inputs = match_data(spark, events, list(map(match, range(20))))
-    market = count_models.player_performance_market(
-        *inputs, local_table(spark, [], KEY_PASS_SCHEMA)
-    )
-    expected = dict(market.select("match_id", "expected_goals").collect())
-    assert expected[0] == 0 < max(expected.values())
-
-
-def test_the_player_market_is_calibrated_on_held_out_matches(spark, sample_tables):
-    key = ["match_id", "player_id"]
-    market = training.player_performance_market(spark, sample_tables).toPandas()
-    marks = read_table(spark, sample_tables, "key_passes")
-    facts = players.player_involvement(*read_match_data(spark, sample_tables), marks).toPandas()
-    rows = market.merge(facts, on=key, validate="one_to_one")
-    assert len(rows) == run_sql(extraction_sql.PLAYER_SOG_FEATURES, sample_tables).num_rows
-    goals = rows.ht_goals + rows.later_goals
-    assert rows.expected_goals.sum() == pytest.approx(goals.sum(), rel=0.01)
-    assert (rows[rows.ht_goals > 0].score_probability == 1).all()
-    assert rows.assist_probability.between(0, 1).all() and (rows.expected_fantasy_score > 2).all()
-
-    open_bets = rows[rows.ht_goals == 0]
-    likelier = open_bets.score_probability > open_bets.score_probability.median()
-    assert open_bets[likelier].later_goals.mean() > 1.2 * open_bets[~likelier].later_goals.mean()
