@@ -11,6 +11,7 @@ from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchcast.session import shuffle_partitions
 from matchcast.sources import storage
 
 _WRITE_OPTIONS = {
@@ -78,6 +79,23 @@ def materialize(df: DataFrame) -> DataFrame:
     return _store(df, f"{new_scratch_folder(df.sparkSession)}/rows", "errorifexists", ())
 
 
+def materialize_bucketed(df: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but a later join on ``key`` shuffles only its other side.
+
+    Nothing is shuffled here either. A task writes a file for each bucket that it has rows of, so
+    the key should take few values in each partition. Buckets need an entry in the catalog, which
+    lasts just until the table is opened.
+    """
+    spark, name = df.sparkSession, f"matchcast_scratch_{uuid.uuid4().hex}"
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    writer = df.write.bucketBy(min(shuffle_partitions(spark), most), key).options(**_WRITE_OPTIONS)
+    writer.saveAsTable(name, "parquet", path=f"{new_scratch_folder(spark)}/rows")
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")
+
+
 @contextmanager
 def cached_copy(df: DataFrame) -> Iterator[DataFrame]:
     """A stored and cached copy for many passes, which is gone when the block ends."""
