@@ -5,6 +5,10 @@ counting Bloom filter, of which only the cells that were hit twice are kept. The
 each hash up in those. A row whose hash is not there is alone for certain and passes straight
 through. Only the others are shuffled, and grouped by their whole hash, so a false positive costs
 time but never changes a result.
+
+A filter that is too large to broadcast stays distributed. Each row then sends it a probe of three
+numbers, and the answers come back as bit maps to where the rows are stored, so that even then no
+unrepeated row moves.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 
 from matchcast.operators.frames import column
 from matchcast.operators.joins import lookup
-from matchcast.sources.workspace import materialize
+from matchcast.sources.workspace import materialize, materialize_bucketed
 
 RESULT_COLUMNS = ("keep_id", "group_size", "kept", "text_sha256")
 
@@ -32,6 +36,8 @@ MAX_BROADCAST_BLOCKS = 4_000_000
 
 # Where ``monotonically_increasing_id`` keeps the partition.
 _PARTITION_SHIFT = 33
+# The consecutive rows that one of Spark's bit maps has room for are a chunk.
+_CHUNK_SHIFT = 15
 
 
 def normalized(text: Column) -> Column:
@@ -49,8 +55,7 @@ def group_exact_duplicates(
 
     A group is the rows with one ``normalized`` text, and its smallest ``doc_id`` is kept. The
     columns named in ``carry``, by default all, are stored once beside the hashes and come first.
-    A filter of more than ``max_broadcast_blocks`` stays distributed, and then all rows meet it in
-    a salted join; the result is the same.
+    A filter of more than ``max_broadcast_blocks`` stays distributed; the result is the same.
 
     Null and empty texts form one group, and texts of any length are hashed whole. A null id comes
     after all others. Of rows that tie on id and text exactly one is kept, and all count towards
@@ -59,14 +64,13 @@ def group_exact_duplicates(
     wanted = documents.columns if carry is None else carry
     names = [name for name in wanted if name.lower() not in RESULT_COLUMNS]
     carried = [f"carried_{place}" for place in range(len(names))]
-    hashed = materialize(
-        documents.select(
-            *(column(name).alias(alias) for name, alias in zip(names, carried)),
-            F.col("doc_id").cast("long").alias("doc_id"),
-            F.unhex(F.sha2(normalized(F.col("text")), 256)).alias("digest"),
-            F.monotonically_increasing_id().alias("row_no"),
-        )
+    numbered = documents.select(
+        *(column(name).alias(alias) for name, alias in zip(names, carried)),
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.unhex(F.sha2(normalized(F.col("text")), 256)).alias("digest"),
+        F.monotonically_increasing_id().alias("row_no"),
     )
+    hashed = materialize_bucketed(numbered.withColumn("chunk", _chunk()), "chunk")
     screened = flag_possible_repeats(hashed, rows_per_block, max_broadcast_blocks)
     alone = screened.where(~F.col("may_repeat")).withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
@@ -86,18 +90,37 @@ def flag_possible_repeats(
     rows_per_block: float = ROWS_PER_BLOCK,
     max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS,
 ) -> DataFrame:
-    """Add ``may_repeat`` to rows of ``digest`` and ``row_no``: true wherever a digest repeats."""
+    """Add ``may_repeat`` to rows of ``digest`` and ``row_no``: true wherever a digest repeats.
+
+    For a filter that stays distributed, the rows must be stored in buckets by their ``chunk``.
+    """
     blocks, digest = int(hashed.count() / rows_per_block) + 1, F.col("digest")
     placed = hashed.withColumn("block", F.pmod(F.xxhash64(digest), F.lit(blocks)))
     cells = [_cell(digest, lane) for lane in range(_LANES)]
+    asking = placed.withColumn("cells", _interleaved(cells))
+    may_repeat = F.col("cells").bitwiseAND(F.bitwise_not(F.zeroifnull("hit_twice"))) == 0
 
     repeats = materialize(_cells_hit_twice(placed, cells))
     if repeats.count() <= max_broadcast_blocks:
-        probed = placed.join(F.broadcast(repeats), "block", "left")
-    else:
-        probed = lookup(placed, repeats, ["block"], spread_by="row_no")
-    misses = _interleaved(cells).bitwiseAND(F.bitwise_not(F.zeroifnull("hit_twice")))
-    return probed.withColumn("may_repeat", misses == 0).drop("block", "hit_twice")
+        probed = asking.join(F.broadcast(repeats), "block", "left")
+        return probed.select(*hashed.columns, may_repeat.alias("may_repeat"))
+    probes = asking.select("block", "cells", "row_no")
+    answers = lookup(probes, repeats, ["block"], spread_by="row_no", how="inner")
+    return _flagged_in_place(hashed, answers.where(may_repeat))
+
+
+def _chunk() -> Column:
+    return F.shiftright("row_no", _CHUNK_SHIFT)
+
+
+def _flagged_in_place(hashed: DataFrame, suspects: DataFrame) -> DataFrame:
+    """Add ``may_repeat`` for the suspects' row numbers, which travel as one bit map a chunk."""
+    place = F.col("row_no") % 2**_CHUNK_SHIFT
+    maps = suspects.groupBy(_chunk().alias("chunk")).agg(F.bitmap_construct_agg(place).alias("map"))
+    own_byte = F.substring("map", F.shiftright(place, 3).cast("int") + 1, 1)
+    own_bit = F.getbit(F.conv(F.hex(own_byte), 16, 10).cast("int"), (place % 8).cast("int"))
+    joined = hashed.join(materialize(maps).hint("shuffle_hash"), "chunk", "left")
+    return joined.select(*hashed.columns, own_bit.eqNullSafe(1).alias("may_repeat"))
 
 
 def _cell(digest: Column, lane: int) -> Column:

@@ -72,6 +72,19 @@ def test_the_filter_flags_every_repeat_and_few_others_without_a_shuffle(spark):
     assert suspects.where("row_no >= 2000").count() < 0.012 * 48_000
 
 
+def test_a_distributed_filter_moves_no_unrepeated_row(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    text = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 140_001).cast("string")
+    table = spark.range(0, 150_000, 1, 2).select(F.col("id").alias("doc_id"), text.alias("text"))
+    result = group_exact_duplicates(table, max_broadcast_blocks=0)
+    assert counted(result) == grouped_by_hand(table.collect())
+
+    # The first scan is that of the unrepeated rows, and their steps are listed above it.
+    above_unrepeated, scan = physical_plan(result).split("FileScan")[:2]
+    assert "Exchange" not in above_unrepeated and "carried_1" in scan and "Bucketed: true" in scan
+    assert not re.search("Python|Arrow|RDD|Broadcast", physical_plan(result))
+
+
 def test_other_columns_stay_and_clashing_ones_are_replaced(spark):
     extras = ["digest", "block", "row_no", "carried_0", "a.b", "Kept", "group_size"]
     table = documents(spark, [(2, "x  y"), (1, "x y"), (3, "z")])
