@@ -4,14 +4,23 @@ The integral of the resolvent around a circle projects onto the eigenvectors who
 inside it (Polizzi, 2009). A quadrature rule turns it into a few complex shifted solves.
 Rayleigh-Ritz extracts the eigenpairs from the projected subspace, and Sylvester's law of inertia
 says how many an interval must yield, so none can be missed.
+
+The solves are nearly all of the work, and independent of each other. So all intervals iterate in
+step, and an iteration is one Spark job over every interval and node of the quadrature.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import SparkSession
+
+from matchcast.llm.vectors import summarize
 
 # On the upper half circle. The rule damps an eigenvalue two radii from the centre by 2^-32.
 QUADRATURE_NODES = 16
@@ -32,6 +41,58 @@ class Interval(NamedTuple):
     count: int
 
 
+class Contour(NamedTuple):
+    """A circle in the complex plane, and the vectors to project onto the eigenvectors inside it."""
+
+    centre: float
+    radius: float
+    block: np.ndarray
+
+
+Projector = Callable[[np.ndarray, Sequence[Contour]], list[np.ndarray]]
+
+
+def project(
+    matrix: np.ndarray, contours: Sequence[Contour], solves: Iterable[int] | None = None
+) -> list[np.ndarray]:
+    """Each block's projection by the trapezoid rule, or the part of it that some solves make.
+
+    Solves are numbered by contour and then by node. Those on the lower half of a circle are the
+    conjugates of those on the upper, and are not made.
+    """
+    sums = [np.zeros_like(contour.block) for contour in contours]
+    for solve in range(len(contours) * QUADRATURE_NODES) if solves is None else solves:
+        number, node = divmod(solve, QUADRATURE_NODES)
+        centre, radius, block = contours[number]
+        offset = radius * np.exp(1j * np.pi * (node + 0.5) / QUADRATURE_NODES)
+        shifted = np.negative(matrix, dtype=complex)
+        shifted[np.diag_indices_from(shifted)] += centre + offset
+        sums[number] += (offset * np.linalg.solve(shifted, block)).real / QUADRATURE_NODES
+    return sums
+
+
+def project_in_tasks(
+    spark: SparkSession, matrix: np.ndarray, contours: Sequence[Contour]
+) -> list[np.ndarray]:
+    """``project`` with the solves shared among the cluster's cores, which each get the matrix."""
+    context, solves = spark.sparkContext, len(contours) * QUADRATURE_NODES
+    problem = context.broadcast((matrix, [tuple(contour) for contour in contours]))
+
+    def of_batch(batch: pa.RecordBatch) -> list[np.ndarray]:
+        shared_matrix, circles = problem.value
+        return project(shared_matrix, [Contour(*own) for own in circles], batch["id"].to_pylist())
+
+    try:
+        dealt = spark.range(0, solves, 1, min(solves, context.defaultParallelism))
+        return summarize(dealt, of_batch, lambda left, right: list(map(np.add, left, right)))
+    finally:
+        problem.destroy()
+
+
+def on_cluster(spark: SparkSession) -> Projector:
+    return partial(project_in_tasks, spark)
+
+
 class Inertia:
     """Counts eigenvalues from the signs of the pivots of ``matrix - shift = L D L^T``.
 
@@ -70,7 +131,9 @@ class Inertia:
         return next((cut for cut in cuts if not self.between(cut - margin, cut + margin)), None)
 
 
-def leading_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+def leading_eigenpairs(
+    matrix: np.ndarray, count: int, projector: Projector = project
+) -> tuple[np.ndarray, np.ndarray]:
     """Up to ``count`` eigenvalues in falling order, and their unit eigenvectors as columns.
 
     The matrix is symmetric. Eigenvalues up to about ``NEGLIGIBLE`` times its norm are left out.
@@ -82,10 +145,9 @@ def leading_eigenpairs(matrix: np.ndarray, count: int) -> tuple[np.ndarray, np.n
     scaled = matrix / norm
     inertia = Inertia(scaled)
     floor = inertia.clear_cut(0, 2 * NEGLIGIBLE) or NEGLIGIBLE
-    for interval in _intervals(inertia, floor, 1.125):
-        if len(values) >= count:
-            break
-        own_values, own_vectors = eigenpairs_in(scaled, interval, inertia)
+    intervals = _intervals(inertia, floor, 1.125)
+    wanted = list(takewhile(lambda interval: inertia.above(interval.high) < count, intervals))
+    for own_values, own_vectors in eigenpairs_in(scaled, wanted, inertia, projector):
         values, vectors = np.append(values, own_values), np.hstack([vectors, own_vectors])
     largest = np.take_along_axis(vectors, np.abs(vectors).argmax(axis=0, keepdims=True), axis=0)
     return values[:count] * norm, (vectors * np.sign(largest))[:, :count]
@@ -103,40 +165,52 @@ def _intervals(inertia: Inertia, low: float, high: float) -> Iterator[Interval]:
 
 
 def eigenpairs_in(
-    matrix: np.ndarray, interval: Interval, inertia: Inertia
-) -> tuple[np.ndarray, np.ndarray]:
-    """All eigenpairs of an interval, in falling order, for a matrix of norm 1.
-
-    Raises ``ArithmeticError`` rather than return fewer or more than the interval's count.
-    """
-    centre, radius = (interval.low + interval.high) / 2, (interval.high - interval.low) / 2
-    width = inertia.between(centre - 2 * radius, centre + 2 * radius)
-    generator, basis = np.random.default_rng(0), np.zeros((len(matrix), 0))
-    for iteration in range(MAX_ITERATIONS):
-        fresh = generator.normal(size=(len(matrix), 1 if iteration else width + 2))
-        basis, _ = np.linalg.qr(np.hstack([basis, fresh]))
-        projected = project(matrix, centre, radius, basis)
-        basis, responses, _ = np.linalg.svd(projected, full_matrices=False)
-        values, vectors = _rayleigh_ritz(matrix, basis[:, responses > _LEAST_RESPONSE])
-        residuals = np.linalg.norm(matrix @ vectors - vectors * values, axis=0)
-        found = (interval.low < values) & (values <= interval.high) & (residuals <= _ROUNDING)
-        if found.sum() == interval.count:
-            return values[found][::-1], vectors[:, found][:, ::-1]
-    raise ArithmeticError(f"found {found.sum()} of the eigenvalues in {interval}")
-
-
-def project(matrix: np.ndarray, centre: float, radius: float, block: np.ndarray) -> np.ndarray:
-    """The block's part in the eigenvectors inside a circle, by the trapezoid rule.
-
-    The solves on the lower half of the circle are the conjugates of those on the upper.
+    matrix: np.ndarray,
+    intervals: Sequence[Interval],
+    inertia: Inertia,
+    projector: Projector = project,
+) -> list[tuple[np.ndarray, np.ndarray]]:
+    """All eigenpairs of each interval, in falling order, for a matrix of norm 1.
+
+    Raises ``ArithmeticError`` rather than return fewer or more than an interval's count.
     """
-    angles = np.pi * (np.arange(QUADRATURE_NODES) + 0.5) / QUADRATURE_NODES
-    identity = np.eye(len(matrix))
-    terms = (
-        (offset * np.linalg.solve((centre + offset) * identity - matrix, block)).real
-        for offset in radius * np.exp(1j * angles)
-    )
-    return sum(terms) / QUADRATURE_NODES
+    searches = [_Search(matrix, interval, inertia) for interval in intervals]
+    for iteration in range(MAX_ITERATIONS + 1):
+        if not (pending := [search for search in searches if not search.is_done]):
+            return [(search.values, search.vectors) for search in searches]
+        if iteration < MAX_ITERATIONS:
+            projections = projector(matrix, [search.contour() for search in pending])
+            for search, projected in zip(pending, projections, strict=True):
+                search.extract(projected)
+    raise ArithmeticError(f"found {len(pending[0].values)} eigenvalues in {pending[0].interval}")
+
+
+class _Search:
+    """The subspace iteration in one interval, with the eigenpairs that have converged."""
+
+    def __init__(self, matrix: np.ndarray, interval: Interval, inertia: Inertia):
+        self.interval, self.values, self.vectors = interval, np.zeros(0), matrix[:, :0]
+        self._matrix, self._basis, self._generator = matrix, self.vectors, np.random.default_rng(0)
+        self._centre, span = (interval.low + interval.high) / 2, interval.high - interval.low
+        self._radius = span / 2
+        self._fresh = inertia.between(self._centre - span, self._centre + span) + 2
+
+    @property
+    def is_done(self) -> bool:
+        return len(self.values) == self.interval.count
+
+    def contour(self) -> Contour:
+        """The basis so far and random vectors: at first enough for all eigenvalues nearby."""
+        fresh = self._generator.normal(size=(len(self._matrix), self._fresh))
+        return Contour(self._centre, self._radius, np.linalg.qr(np.hstack([self._basis, fresh])).Q)
+
+    def extract(self, projected: np.ndarray) -> None:
+        (low, high, _), self._fresh = self.interval, 1
+        self._basis, responses, _ = np.linalg.svd(projected, full_matrices=False)
+        values, vectors = _rayleigh_ritz(self._matrix, self._basis[:, responses > _LEAST_RESPONSE])
+        residuals = np.linalg.norm(self._matrix @ vectors - vectors * values, axis=0)
+        found = np.flatnonzero((low < values) & (values <= high) & (residuals <= _ROUNDING))[::-1]
+        self.values, self.vectors = values[found], vectors[:, found]
 
 
 def _rayleigh_ritz(matrix: np.ndarray, basis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,8 +1,9 @@
 """Whitening embeddings: uncorrelated coordinates of variance 1 along the main components.
 
 Spark reduces the vectors to their covariance, whose size depends on the dimension alone. Its
-leading components come from contour integration (see ``feast``), and applying them is a
-projection without a shuffle.
+leading components come from contour integration, whose solves are Spark tasks too (see ``feast``),
+and applying them is a projection without a shuffle. A fit can be stored, and extended by new
+vectors without reading the earlier ones again.
 """
 
 from __future__ import annotations
@@ -12,18 +13,24 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.llm.feast import leading_eigenpairs
+from matchcast.llm.feast import leading_eigenpairs, on_cluster
 from matchcast.llm.vectors import as_matrix, as_vectors, summarize, usable, usual_dimension
-from matchcast.operators.frames import column
+from matchcast.operators.frames import column, local_table
+from matchcast.sources.workspace import write_and_read
 
 # A covariance of this dimension takes 128 MiB.
 MAX_DIMENSION = 4_096
 # A deviation below this share of the mean is left over from rounding the mean.
 _ROUNDING = 1e-12
 
+_STORED = (
+    "place int, total double, scatter array<double>, axes array<double>, "
+    "count long, variances array<double>"
+)
+
 
 class Moments(NamedTuple):
     """The number of some vectors, their sum, and the summed products of their deviations."""
@@ -79,11 +86,37 @@ class Whitening:
         dimension = usual_dimension(rows, column(of))
         if dimension > MAX_DIMENSION:
             raise ValueError(f"cannot whiten {dimension:,} dimensions, at most {MAX_DIMENSION:,}")
-        moments = moments_of(rows, column(of), dimension)
-        variances, axes = leading_eigenpairs(moments.covariance, components)
+        return cls._solved(rows.sparkSession, moments_of(rows, column(of), dimension), components)
+
+    def extended(self, rows: DataFrame, components: int, of: str = "embedding") -> Whitening:
+        """The fit of the earlier vectors together with those new ones that have their length."""
+        if not self.moments.count:
+            return self.fit(rows, components, of)
+        added = moments_of(rows, column(of), len(self.moments.total))
+        return self._solved(rows.sparkSession, self.moments.merge(added), components)
+
+    @classmethod
+    def _solved(cls, spark: SparkSession, moments: Moments, components: int) -> Whitening:
+        variances, axes = leading_eigenpairs(moments.covariance, components, on_cluster(spark))
         is_real = np.sqrt(variances) > _ROUNDING * (np.abs(moments.mean) @ np.abs(axes))
         return cls(moments, variances[is_real], axes[:, is_real])
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the fit as a Parquet table with a row for each dimension."""
+        count, total, scatter = self.moments
+        own = enumerate(zip(total, scatter, self.axes))
+        rows = [(place, *figures, count, self.variances) for place, figures in own]
+        write_and_read(local_table(spark, rows, _STORED), path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """Exactly the fit that ``save`` stored."""
+        rows = spark.read.schema(_STORED).parquet(path).toArrow().sort_by("place")
+        if not len(rows):
+            return cls(Moments(0, np.zeros(0), np.zeros((0, 0))), np.zeros(0), np.zeros((0, 0)))
+        _, total, scatter, axes, counts, variances = (np.stack(c.to_numpy()) for c in rows.columns)
+        return cls(Moments(int(counts[0]), total, scatter), variances[0], axes)
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the whole variance."""

@@ -11,6 +11,7 @@ from matchcast.llm.whitening import Whitening
 from matchcast.operators.frames import local_table
 from tests.llm.corpus import stored_rows
 from tests.llm.embeddings import folder_with, unusable_rows
+from tests.support import count_jobs
 
 
 def with_spectrum(values, seed=0):
@@ -19,8 +20,8 @@ def with_spectrum(values, seed=0):
     return (matrix + matrix.T) / 2
 
 
-def assert_leading_eigenpairs(matrix, spectrum, count):
-    values, axes = feast.leading_eigenpairs(matrix, count)
+def assert_leading_eigenpairs(matrix, spectrum, count, projector=feast.project):
+    values, axes = feast.leading_eigenpairs(matrix, count, projector)
     expected, error = sorted(filter(None, spectrum), reverse=True)[:count], 1e-12 * max(spectrum)
     assert values == pytest.approx(expected, abs=error, rel=0)
     assert matrix @ axes == pytest.approx(axes * values, abs=error, rel=0)
@@ -41,7 +42,8 @@ def assert_leading_eigenpairs(matrix, spectrum, count):
         [0.0, 0.0],
     ],
 )
-def test_no_eigenpair_is_missed_in_clusters_tails_or_ties(spectrum):
+def test_no_eigenpair_is_missed_in_clusters_tails_or_ties(spark, spectrum):
+    assert_leading_eigenpairs(with_spectrum(spectrum), spectrum, 16, feast.on_cluster(spark))
     assert_leading_eigenpairs(with_spectrum(spectrum), spectrum, 16)
     assert_leading_eigenpairs(np.diag(spectrum), spectrum, 16)
 
@@ -56,13 +58,22 @@ def test_inertia_counts_and_the_contour_projects():
     matrix = with_spectrum(np.arange(10.0))
     assert [feast.Inertia(matrix).above(shift - 0.5) for shift in range(11)] == [*range(11)][::-1]
     inside = np.linalg.eigh(matrix).eigenvectors[:, 4:6]
-    assert feast.project(matrix, 4.5, 0.9, np.eye(10)) == pytest.approx(inside @ inside.T, abs=1e-6)
+    (projected,) = feast.project(matrix, [feast.Contour(4.5, 0.9, np.eye(10))])
+    assert projected == pytest.approx(inside @ inside.T, abs=1e-6)
+
+
+def test_all_intervals_share_their_jobs_and_every_solve_is_in_a_task(spark, monkeypatch):
+    spectrum = np.linspace(1, 2, 128)
+    matrix, projector = with_spectrum(spectrum), feast.on_cluster(spark)
+    monkeypatch.delattr(np.linalg, "solve")
+    jobs = count_jobs(spark, lambda: assert_leading_eigenpairs(matrix, spectrum, 128, projector))
+    assert 1 <= jobs <= 4 < len(spectrum) / feast.INTERVAL_SIZE
 
 
 def test_a_missed_eigenvalue_is_an_error():
     matrix = with_spectrum([0.1, 0.4, 0.9])
     with pytest.raises(ArithmeticError, match="found 2"):
-        feast.eigenpairs_in(matrix, feast.Interval(0.2, 1.0, 3), feast.Inertia(matrix))
+        feast.eigenpairs_in(matrix, [feast.Interval(0.2, 1.0, 3)], feast.Inertia(matrix))
 
 
 def assert_whitened_by_hand(result, rows, components):
@@ -125,3 +136,20 @@ def test_all_rows_and_columns_stay_and_drift_shows(spark, monkeypatch):
 def test_equal_vectors_that_do_not_average_exactly_give_no_component(spark):
     table = spark.range(1000).select(F.array(F.lit(0.1), F.lit(0.7)).alias("embedding"))
     assert len(Whitening.fit(table, components=2).variances) == 0
+
+
+@pytest.mark.parametrize("earlier", [0, 1, 40, 60])
+def test_a_stored_fit_is_extended_without_its_vectors(spark, tmp_path, earlier):
+    matrix = np.random.default_rng(4).normal(size=(60, 5)) * np.arange(1, 6)
+    old, new = (
+        local_table(spark, zip(part.tolist()), "embedding array<double>")
+        for part in np.split(matrix, [earlier])
+    )
+    fitted = Whitening.fit(old, components=3)
+    fitted.save(spark, str(tmp_path))
+    stored = Whitening.load(spark, str(tmp_path))
+    np.testing.assert_equal(vars(stored), vars(fitted))
+
+    whole = stored.extended(new, components=3)
+    assert whole.variances == pytest.approx(np.linalg.eigvalsh(np.cov(matrix.T, ddof=0))[:1:-1])
+    assert whole.moments.count == 60 and whole.identity_error(old.union(new)) < 1e-9
