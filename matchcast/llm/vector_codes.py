@@ -17,12 +17,13 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.llm.dual_tree import BoxTree, assign, codebook_tree, squared_lengths
 from matchcast.llm.vectors import as_matrix, as_vectors, summarize, usable, usual_dimension
 from matchcast.operators.frames import column
+from matchcast.sources import storage
 from matchcast.sources.workspace import materialize, scratch_scope
 
 # The integers in one tree of parts, which bounds a task's memory.
@@ -75,6 +76,18 @@ class ProductQuantizer:
                 codebooks = np.where(counts > 0, means, codebooks)
         return cls(dimension, codebooks)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the codebooks as a JSON file. Without them, stored codes cannot be decoded."""
+        shape, entries = self.codebooks.shape, self.codebooks.ravel().tolist()
+        document = {"dimension": self.dimension, "shape": shape, "entries": entries}
+        storage.write_json(spark, path, document, indent=None)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ProductQuantizer:
+        """Exactly the codebooks that ``save`` stored."""
+        stored = storage.read_json(spark, path)
+        return cls(stored["dimension"], np.int64(stored["entries"]).reshape(stored["shape"]))
+
     def encode(self, rows: DataFrame, of: str = "embedding") -> DataFrame:
         """Add each part's nearest entry as ``codes``, and the squared distance as ``error``.
 

@@ -118,3 +118,18 @@ def test_entries_whose_distances_would_overflow_are_refused(spark):
     table = local_table(spark, [(1, [2**40, 0])], "vec_id long, embedding array<long>")
     with pytest.raises(ValueError, match="64 bits"):
         ProductQuantizer.fit(table, parts=2)
+
+
+@pytest.mark.parametrize("count", [0, 50])
+def test_stored_codebooks_give_the_same_codes_and_vectors(spark, tmp_path, count):
+    entries = (F.hash("id", F.lit(place)).cast("long") % 1000 for place in range(7))
+    table = spark.range(count).select(F.col("id").alias("vec_id"), F.array(*entries).alias("v"))
+    fitted = ProductQuantizer.fit(table, parts=2, entries=4, rounds=1, of="v")
+    fitted.save(spark, f"{tmp_path}/codebooks.json")
+    stored = ProductQuantizer.load(spark, f"{tmp_path}/codebooks.json")
+    np.testing.assert_array_equal(stored.codebooks, fitted.codebooks, strict=True)
+    first, second = (
+        each.encode(table, of="v").withColumn("decoded", each.decoded(F.col("codes"))).collect()
+        for each in (fitted, stored)
+    )
+    assert first == second and len(first) == count
