@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 from pyspark.ml.feature import VectorAssembler
@@ -68,16 +68,20 @@ def fit_poisson(
     """Minimise the mean of ``m - label * ln(m)`` plus ``penalty / 2`` times the squared weights.
 
     The intercept is not penalised, so it takes up any constant feature, whose weight is 0.
-    Labels are counts: a negative one, which Spark ML cannot fit, raises ``ValueError``.
+
+    Spark ML refuses a negative label, though the minimum exists as long as the mean is positive.
+    Such a row is given to it as label 0 with ``1 - label / m`` times the weight. That bounds the
+    row's loss from above and touches it at the current ``m``, so refitting ends at the minimum.
     """
-    weights = np.zeros(len(examples.columns))
     mean = float(examples.label_mean(held_out)[0]) if set(examples.folds) - {held_out} else 0.0
-    varying = examples.varying_features(held_out) if mean > 0 else []
-    if not varying:
-        return PoissonRegression(max(mean, 0.0), tuple(weights.tolist()))
-    if examples.lowest_label < 0:
-        raise ValueError(f"a Poisson regression cannot fit the count {examples.lowest_label:g}")
-
+    fitted = PoissonRegression(max(mean, 0.0), (0.0,) * len(examples.columns))
+    if not (varying := examples.varying_features(held_out) if mean > 0 else []):
+        return fitted
+
+    rows = examples.rows.where(F.col("fold") != held_out)
+    weight, count = F.col("weight"), F.greatest("label", F.lit(0.0))
+    if has_negatives := examples.lowest_label < 0:
+        mean = rows.agg(F.sum(count * weight) / F.sum(weight)).first()[0]
     assembler = VectorAssembler(
         inputCols=[examples.columns[place] for place in varying], outputCol="features"
     )
@@ -87,12 +91,22 @@ def fit_poisson(
         weightCol="weight",
         # Spark averages the loss over the fitted means, which add up to the labels' sum.
         regParam=penalty / mean,
-        maxIter=max_iterations,
         tol=TOLERANCE,
     )
-    fitted = learner.fit(assembler.transform(examples.rows.where(F.col("fold") != held_out)))
-    converged = fitted.summary.numIterations < max_iterations
-    if not converged:
-        log.warning("a Poisson fit has not converged after %d iterations", max_iterations)
-    weights[varying] = fitted.coefficients.toArray()
-    return PoissonRegression(math.exp(fitted.intercept), tuple(weights.tolist()), converged)
+
+    def bounded_at(current: PoissonRegression) -> DataFrame:
+        share = F.col("label") / current.expected(list(map(F.col, examples.columns)))
+        raised = F.when(F.col("label") < 0, weight * (1 - share)).otherwise(weight)
+        return rows.withColumns({"label": count, "weight": raised}) if has_negatives else rows
+
+    iterations_left, weights = max_iterations, np.zeros(len(examples.columns))
+    while iterations_left > 0:
+        model = learner.setMaxIter(iterations_left).fit(assembler.transform(bounded_at(fitted)))
+        iterations_left -= model.summary.numIterations
+        weights[varying] = model.coefficients.toArray()
+        moves = np.append(weights - fitted.weights, model.intercept - math.log(fitted.rate))
+        fitted = PoissonRegression(math.exp(model.intercept), tuple(weights.tolist()))
+        if iterations_left > 0 and (not has_negatives or np.abs(moves).max() < TOLERANCE):
+            return fitted
+    log.warning("a Poisson fit has not converged after %d iterations", max_iterations)
+    return replace(fitted, converged=False)

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from matchcast.models.examples import ExampleTable
+from matchcast.models.examples import NO_FOLD, ExampleTable
 from matchcast.models.poisson import fit_poisson
 from matchcast.models.registry import ModelRegistry
 from matchcast.models.specs import COUNT_MODELS, SHOT_FEATURES
@@ -99,7 +99,24 @@ def test_a_fit_that_stops_early_says_so(spark, caplog):
     assert "has not converged" in caplog.text
 
 
-def test_a_negative_count_is_refused_and_not_rewritten(spark):
-    rows = local_table(spark, enumerate([-3, 9, 4, 2]), "x int, y int")
-    with pytest.raises(ValueError, match="cannot fit the count -3"):
-        fit_poisson(ExampleTable.count(rows, ["x"], {"y": F.col("y")}).by_target["y"])
+@pytest.mark.parametrize("held_out", [NO_FOLD, 0])
+def test_a_negative_count_is_fitted_as_it_stands(spark, held_out):
+    rows = pd.DataFrame({"x": [0, 0, 1, 2, 3, 4], "y": [-1, -1, 9, 14, 2, 20], "fold": [0] * 6})
+    rows.loc[2:, "fold"] = 1
+    table = ExampleTable.count(spark.createDataFrame(rows), ["x"], {"y": F.col("y")}, F.col("fold"))
+    fitted, seen = fit_poisson(table.by_target["y"], held_out), rows[rows.fold != held_out]
+    expected = newton(seen[["x"]].assign(intercept=1.0), seen.y).tolist()
+    assert [*fitted.weights, math.log(fitted.rate)] == pytest.approx(expected, abs=1e-7)
+    assert fitted.converged
+
+
+def test_negative_counts_in_an_archive_stop_no_model(spark, tiny_tables, tmp_path):
+    # Every fortieth row gets a negative count, which is made up for the test.
+    corners = F.when(F.col("row_id") % 40 == 0, -4).otherwise(F.col("total_corners"))
+    archive = read_archive(spark, tiny_tables, "team_outcome").withColumn("total_corners", corners)
+    archive.write.parquet(f"{tmp_path}/outcome_archive.parquet")
+    rows, spec = filled("team_outcome", str(tmp_path)), COUNT_MODELS[0]
+    expected = newton(design_matrix(rows, spec.features), rows[spec.target]).to_dict()
+    fitted = training.fit_poisson_models(spark, str(tmp_path)).where(F.col("model") == spec.name)
+    assert rows[spec.target].min() == -4
+    assert dict(fitted.drop("model").collect()) == pytest.approx(expected, abs=1e-8)
