@@ -63,11 +63,12 @@ _OPTIONS = {
         "help": "most ranges that trees cut a feature into",
     },
     "no-overlap": {"action": "store_true", "help": "begin a tree only when the last is finished"},
+    "progress": {"help": "folder for the trees so far, from which a stopped training goes on"},
     "version": {"default": RELEASE_VERSION, "help": "version that the release is known by"},
     "keep": {"choices": FEED_STREAMS, "default": "all", "help": "which predictions to keep"},
     "interval": {"help": "keep running with this trigger, such as '2 minutes'"},
 }
-_TRAINING_OPTIONS = ("models", "no-tuning", "max-bins", "no-overlap")
+_TRAINING_OPTIONS = ("models", "no-tuning", "max-bins", "no-overlap", "progress")
 _COMMANDS: dict[Command, Sequence[str]] = {}
 
 
@@ -149,7 +150,7 @@ def build_store(spark: SparkSession, args: Namespace) -> None:
 def train(spark: SparkSession, args: Namespace) -> None:
     """Tune, evaluate and store models, starting from the saved sets."""
     registry = ModelRegistry(spark, args.registry)
-    trained = training.train_models(_sets(spark, args), registry, _specs(args))
+    trained = training.train_models(_sets(spark, args), registry, _specs(args), args.progress)
     _show(training.training_summary(spark, trained))
 
 
@@ -157,8 +158,8 @@ def train(spark: SparkSession, args: Namespace) -> None:
 def run(spark: SparkSession, args: Namespace) -> None:
     """Extract, prepare and train in one go, from the tables or from a loose data folder."""
     job = end_to_end.events_to_models if args.tables else end_to_end.documents_to_models
-    source = args.tables or args.data
-    _show(job(spark, source, args.output, args.training_only, args.force, _specs(args)))
+    options = (args.training_only, args.force, _specs(args), args.progress)
+    _show(job(spark, args.tables or args.data, args.output, *options))
 
 
 @command("tables", "registry", "output", "version")

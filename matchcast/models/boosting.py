@@ -6,7 +6,8 @@ those sums reach the Spark driver; their size depends on the settings and not on
 number of passes depends on nothing but the longest and the deepest setting.
 
 Every ``TREES_PER_CHECKPOINT`` trees the margins are written to the shared folder. Between those
-writes a pass changes nothing, so a lost executor costs only the tasks that it was running.
+writes a pass changes nothing, so a lost executor costs only the tasks that it was running. If the
+trees are saved at the same times, even a lost application costs only the passes since then.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from matchcast.models.ensembles import BoostedTrees, PlainTree
 from matchcast.models.examples import NO_FOLD, ExampleTable
 from matchcast.models.growth import Cohort, ErrorSums, Fit
 from matchcast.models.histograms import Layout, Request
+from matchcast.models.progress import Progress, nested, part_of
 from matchcast.models.specs import Candidate
 from matchcast.operators.frames import union_sources
 from matchcast.session import run_concurrently
@@ -83,19 +85,22 @@ class Sweep:
         )
 
 
-def boost(trials: Sequence[Trial]) -> Sweep:
+def boost(trials: Sequence[Trial], progress_folder: str | None = None) -> Sweep:
     """Fit all trials in step, and score each on its held-out fold along the way.
 
     A regression starts from the mean and follows the squared error. A classifier starts from the
     classes' shares and takes Newton steps on the softmax loss, with a tree for each class in every
     step. Each trial needs a labelled example outside its fold.
+
+    With a ``progress_folder``, the same trials on the same examples go on where an earlier call
+    stopped, and end with exactly the trees that it would have grown.
     """
     if not trials:
         return Sweep()
     spark = trials[0].table.rows.sparkSession
     sharing_bins = _grouped(trials, lambda trial: (trial.table, trial.candidate.max_bins))
     tables = run_concurrently(
-        spark, *(partial(_BinnedTable, number, own) for number, own in enumerate(sharing_bins))
+        spark, *(partial(_BinnedTable, *own, progress_folder) for own in enumerate(sharing_bins))
     )
     cohorts = [cohort for table in tables for cohort in table.cohorts]
 
@@ -105,9 +110,13 @@ def boost(trials: Sequence[Trial]) -> Sweep:
                 margins.checkpoint(_requests(tables))
                 for cohort in cohorts:
                     cohort.margins_were_stored()
+                for table in tables:
+                    table.save_progress()
             requests = _requests(tables)
             for number, sums in margins.summed(requests).items():
                 cohorts[number].advance(requests[number], sums)
+    for table in tables:
+        table.save_progress()
     return Sweep({trial: cohort for table in tables for trial, cohort in table.cohort_of.items()})
 
 
@@ -128,15 +137,23 @@ def _grouped(trials: Sequence[Trial], key: Callable[[Trial], Hashable]) -> list[
 class _BinnedTable:
     """The binned ``rows`` that some trials share, and the cohorts that grow on them."""
 
-    def __init__(self, number: int, trials: Sequence[Trial]):
-        table = trials[0].table
-        bins = Bins.fit(table.rows, table.columns, trials[0].candidate.max_bins)
+    def __init__(self, number: int, trials: Sequence[Trial], progress_folder: str | None):
+        table, settings = trials[0].table, [trial[1:] for trial in trials]
+        self._progress = Progress.of(progress_folder, table, settings) if progress_folder else None
+        if saved := self._progress.load() if self._progress else {}:
+            # Cuts that come from a sketch might differ a little if they were fitted again.
+            bins = Bins(tuple(saved[f"cuts/{name}"] for name in table.columns))
+        else:
+            bins = Bins.fit(table.rows, table.columns, trials[0].candidate.max_bins)
+        self._cuts = dict(zip(table.columns, bins.cuts))
         self.number, self.cohorts, self.cohort_of = number, [], {}
         for alike in _grouped(trials, lambda each: (each.candidate.depth, each.candidate.overlap)):
             fits, setting = list(dict.fromkeys(trial.fit for trial in alike)), alike[0].candidate
             sizes = {trial.candidate.trees for trial in alike}
             self.cohorts.append(Cohort(table, bins, fits, setting.depth, setting.overlap, sizes))
             self.cohort_of.update(dict.fromkeys(alike, self.cohorts[-1]))
+        for place, cohort in enumerate(self.cohorts if saved else []):
+            cohort.resume(part_of(saved, f"cohort{place}"))
         self.layout = Layout(bins.starts, sum(cohort.lanes for cohort in self.cohorts))
 
         cells = table.rows.count() * self.layout.lanes
@@ -148,6 +165,13 @@ class _BinnedTable:
             histograms.STATE_SCHEMA,
         )
 
+    def save_progress(self) -> None:
+        if self._progress:
+            state = nested("cuts", self._cuts)
+            for place, cohort in enumerate(self.cohorts):
+                state |= nested(f"cohort{place}", cohort.state())
+            self._progress.save(state)
+
 
 def _requests(tables: Sequence[_BinnedTable]) -> list[Request]:
     return [

@@ -10,6 +10,7 @@ import numpy as np
 from matchcast.models.binning import Bins
 from matchcast.models.examples import Examples, ExampleTable
 from matchcast.models.histograms import Frontier, Request, Tree
+from matchcast.models.progress import State, nested, part_of
 
 # Each side of a split needs this much curvature, which for a regression is one row.
 MIN_CHILD_WEIGHT = 1.0
@@ -130,6 +131,29 @@ class Cohort:
     def margins_were_stored(self) -> None:
         self._recent = []
 
+    def state(self) -> State:
+        """All that the passes so far have found, unfinished trees included."""
+        state = {
+            "splits": np.array([tree.splits for tree in self.trees]),
+            "leaves": np.array([tree.leaves for tree in self.trees]),
+            "gains": np.array(self.gains),
+            **nested("errors", {str(size): np.array(own) for size, own in self.errors.items()}),
+        }
+        for age, sapling in enumerate(self._growing):
+            state |= nested(f"sapling{age}", vars(sapling))
+        return state if self._root is None else {**state, "root": self._root}
+
+    def resume(self, state: State) -> None:
+        """Go on from the ``state`` of an equal cohort. The margins have all its trees to add."""
+        self.trees = list(map(Tree, state["splits"], state["leaves"]))
+        self.gains, self._root = list(state["gains"]), state.get("root")
+        self._recent += self.trees
+        for size, errors in part_of(state, "errors").items():
+            self.errors[int(size)] = [ErrorSums(*own) for own in errors.tolist()]
+        while saved := part_of(state, f"sapling{len(self._growing)}"):
+            self._growing.append(_Sapling(self.lanes))
+            vars(self._growing[-1]).update(saved)
+
     def request(self, table: int, first_lane: int) -> Request:
         """What the next pass must sum, given where this cohort's margins are stored."""
         frontiers = [sapling.frontier() for sapling in self._growing]

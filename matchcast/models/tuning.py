@@ -63,12 +63,15 @@ class Tuning:
     refit: Callable[[], Predictor]
 
 
-def tune(tables: Mapping[ModelSpec, ExampleTable]) -> dict[str, Tuning]:
+def tune(
+    tables: Mapping[ModelSpec, ExampleTable], progress_folder: str | None = None
+) -> dict[str, Tuning]:
     """Cross-validate each model's candidates on its table, where its name is a target.
 
     All boosted candidates of all models grow in one sweep, on each fold and, as if on one more, on
     all folds. So neither more settings nor more folds nor the refit cost another pass. With rows
-    in just one fold nothing can be validated, and the first candidate wins.
+    in just one fold nothing can be validated, and the first candidate wins. ``boost`` says what the
+    ``progress_folder`` is for.
     """
     if not tables:
         return {}
@@ -78,7 +81,9 @@ def tune(tables: Mapping[ModelSpec, ExampleTable]) -> dict[str, Tuning]:
     boosted = [trial for trial in trials if trial.candidate.family == BOOSTED]
     others = [t for t in trials if t.candidate.family != BOOSTED and t.held_out != NO_FOLD]
     sweep, *validated = run_concurrently(
-        spark, partial(boost, boosted), *(partial(_validate_poisson, trial) for trial in others)
+        spark,
+        partial(boost, boosted, progress_folder),
+        *(partial(_validate_poisson, trial) for trial in others),
     )
     scores = {t: _boosted_scores(sweep, t) for t in boosted if t.held_out != NO_FOLD}
     scores.update(zip(others, validated))

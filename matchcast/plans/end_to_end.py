@@ -30,19 +30,21 @@ def events_to_models(
     training_only: bool = False,
     force: bool = False,
     specs: Iterable[ModelSpec] | None = None,
+    progress_folder: str | None = None,
 ) -> DataFrame:
     """Extract, prepare and train, and return the ``training_summary``.
 
     The work folder gets ``features``, ``reports``, ``sets``, ``scalers`` and ``models``. A
     restart skips the finished contexts unless ``force`` is set. ``training_only`` starts from the
-    sets that an earlier run saved there.
+    sets that an earlier run saved there, and with that run's ``progress_folder`` from its trees.
     """
     sets = PreparedSets.inside(spark, work_folder)
     if not training_only:
         features, reports = f"{work_folder}/features", f"{work_folder}/reports"
         extract_feature_files(*read_match_data(spark, tables_folder), features, reports, force)
         prepare_datasets(features, sets)
-    trained = train_models(sets, ModelRegistry(spark, f"{work_folder}/models"), specs)
+    registry = ModelRegistry(spark, f"{work_folder}/models")
+    trained = train_models(sets, registry, specs, progress_folder)
     return training_summary(spark, trained)
 
 
@@ -53,6 +55,7 @@ def documents_to_models(
     training_only: bool = False,
     force: bool = False,
     specs: Iterable[ModelSpec] | None = None,
+    progress_folder: str | None = None,
 ) -> DataFrame:
     """Like ``events_to_models``, from a loose data folder, whose ``features`` it completes.
 
@@ -65,7 +68,8 @@ def documents_to_models(
         contexts = extract_from_documents(read_folder(spark, data_folder), features, reports, force)
         match_rows, player_rows = extracted_totals(contexts)["match_rows", "player_rows"].first()
         prepare_datasets(features, sets)
-    trained = train_models(sets, ModelRegistry(spark, f"{work_folder}/models"), specs)
+    registry = ModelRegistry(spark, f"{work_folder}/models")
+    trained = train_models(sets, registry, specs, progress_folder)
 
     rows_by_model = {
         name: player_rows if spec.granularity == PLAYER_SOG else match_rows

@@ -83,12 +83,16 @@ class _Dataset:
 
 @scratch_scope()
 def train_models(
-    sets: PreparedSets, registry: ModelRegistry, specs: Iterable[ModelSpec] | None = None
+    sets: PreparedSets,
+    registry: ModelRegistry,
+    specs: Iterable[ModelSpec] | None = None,
+    progress_folder: str | None = None,
 ) -> dict[str, StoredModel]:
     """Train the given models, by default all seven, in one sweep, and store a version of each.
 
     No holdout row has a say in a fit or a choice. Raises ``FileNotFoundError`` if a saved set is
-    missing. An optional model whose target the sets lack is skipped with a warning.
+    missing. An optional model whose target the sets lack is skipped with a warning. Given the same
+    ``progress_folder``, a run on the same sets takes over the trees of one that was stopped.
     """
     wanted = list(MODEL_SPECS.values() if specs is None else specs)
     granularities = dict.fromkeys(spec.granularity for spec in wanted)
@@ -104,7 +108,7 @@ def train_models(
             raise ValueError(f"the saved {spec.granularity} sets have no column {spec.target}")
 
     tables = _example_tables(sets.spark, trainable.values(), datasets)
-    tunings = tune({spec: tables[name] for name, spec in trainable.items()})
+    tunings = tune({spec: tables[name] for name, spec in trainable.items()}, progress_folder)
 
     def store(name: str) -> StoredModel:
         spec, examples = trainable[name], tables[name].by_target[name]

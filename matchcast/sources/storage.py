@@ -38,23 +38,33 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """One small JSON document. Raises ``OSError`` or, if it is no JSON, ``ValueError``."""
+    return json.loads(read_bytes(spark, path))
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file. Raises ``OSError``."""
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         raise FileNotFoundError(f"{path} does not exist")
     try:
         with closing(file_system.open(location)) as stream:
-            return json.loads(bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)))
+            return bytes(spark._jvm.org.apache.commons.io.IOUtils.toByteArray(stream))
     except Py4JJavaError as error:
         raise OSError(f"cannot read {path}: {error.java_exception}") from error
 
 
 def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
-    """Write one small JSON document; readers see the old or the new one, never a part."""
+    """Write one small JSON document as ``write_bytes`` does."""
+    write_bytes(spark, path, json.dumps(document, indent=indent, allow_nan=False).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file; readers see the old or the new one, never a part."""
     file_system, location = _locate(spark, path)
     hadoop = spark._jvm.org.apache.hadoop.fs
     draft = hadoop.Path(location.getParent(), f".{uuid.uuid4().hex}.draft")
     with closing(file_system.create(draft)) as stream:
-        stream.write(json.dumps(document, indent=indent, allow_nan=False).encode())
+        stream.write(content)
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     context = hadoop.FileContext.getFileContext(location.toUri(), file_system.getConf())

@@ -26,8 +26,8 @@ def boosting_settings(grid: tuple[Candidate, ...]):
         others = [candidate for candidate in spec.candidates if candidate.family != BOOSTED]
         return replace(spec, candidates=(*grid, *others))
 
-    def narrowed(tables):
-        return tune({with_grid(spec): table for spec, table in tables.items()})
+    def narrowed(tables, *options):
+        return tune({with_grid(spec): table for spec, table in tables.items()}, *options)
 
     with pytest.MonkeyPatch.context() as patch:
         for module in ("plans.training", "queries.training", "models.comparison"):
