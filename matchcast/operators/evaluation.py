@@ -126,6 +126,27 @@ def roc_auc(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return whole.select(*by, F.try_divide("wins", hits * F.col("misses")).alias("roc_auc"))
 
 
+def probability_quality(outputs: DataFrame) -> DataFrame:
+    """How good the ``probabilities`` of each outcome are, which accuracy alone does not show.
+
+    Per class: how often it came true beside its mean probability, the Brier score and the ROC AUC
+    against the other two. Rows without a class or three finite probabilities are skipped.
+    """
+    actual, chances = F.col("actual"), F.col("probabilities")
+    usable = outputs.where(actual.isin(*range(len(OUTCOME_CLASSES))) & is_complete(chances))
+    cases = usable.select(actual, F.posexplode(chances).alias("place", "predicted")).withColumns(
+        {"label": class_name(F.col("place")), "came_true": actual == F.col("place")}
+    )
+    happened = F.col("came_true").cast("double")
+    summary = cases.groupBy("label").agg(
+        F.count("*").alias("row_count"),
+        F.avg(happened).alias("observed_share"),
+        F.avg("predicted").alias("mean_probability"),
+        F.avg((F.col("predicted") - happened) ** 2).alias("brier_score"),
+    )
+    return summary.join(roc_auc(cases, ["label"]), "label")
+
+
 def confusion_matrix(df: DataFrame) -> DataFrame:
     """Row counts for all nine pairs of actual and predicted outcome, empty pairs included."""
     counted = (

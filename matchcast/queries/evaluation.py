@@ -53,6 +53,11 @@ def confusion_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
     return evaluation.confusion_matrix(_classifier_holdout(spark, sf_dir))
 
 
+def outcome_probability_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Holdout calibration, Brier score and ROC AUC of the home, draw and away probabilities."""
+    return evaluation.probability_quality(_classifier_holdout(spark, sf_dir))
+
+
 def select_best_candidates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every tuning candidate's cross-validated score, with each model's winner marked."""
     return evaluation.select_best_candidates(

@@ -62,6 +62,20 @@ FROM (
 )
 """
 
+OUTCOME_PROBABILITY_QUALITY = f"""
+WITH cases AS (
+    SELECT label, probabilities[place + 1] AS chance, (actual = place)::INT AS hit,
+           rank() OVER (PARTITION BY label ORDER BY chance)
+               + (count(*) OVER (PARTITION BY label, chance) - 1) / 2 AS mean_rank
+    FROM {_USABLE} JOIN {_CLASSES} classes(place, label) ON true
+    WHERE model = 'match_outcome' AND stage = 'holdout'
+)
+SELECT label, count(*) AS row_count, avg(hit) AS observed_share, avg(chance) AS mean_probability,
+       avg((chance - hit) ** 2) AS brier_score,
+       (avg(mean_rank) FILTER (hit = 1) - (sum(hit) + 1) / 2) / nullif(sum(1 - hit), 0) AS roc_auc
+FROM cases GROUP BY label
+"""
+
 RESIDUAL_HISTOGRAM = f"""
 WITH residuals AS (
     SELECT model, actual, predicted, actual - predicted AS r FROM {_USABLE}

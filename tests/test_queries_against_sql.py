@@ -56,6 +56,7 @@ STATED_IN_SQL = {
     evaluation.residual_histogram: evaluation_sql.RESIDUAL_HISTOGRAM,
     evaluation.classification_report: evaluation_sql.CLASSIFICATION_REPORT,
     evaluation.confusion_matrix: evaluation_sql.CONFUSION_MATRIX,
+    evaluation.outcome_probability_quality: evaluation_sql.OUTCOME_PROBABILITY_QUALITY,
     evaluation.select_best_candidates: evaluation_sql.BEST_CANDIDATES,
     evaluation.player_quality_gate: evaluation_sql.PLAYER_QUALITY_GATE,
     evaluation.naive_baselines: evaluation_sql.NAIVE_BASELINES,
