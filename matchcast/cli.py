@@ -14,11 +14,11 @@ from matchcast.operators.evaluation import all_passed
 from matchcast.operators.extraction import describe_matches
 from matchcast.operators.scoring import MARKET_MODELS
 from matchcast.plans import end_to_end, extraction, preparation, release, serving, training
-from matchcast.plans.player_market import run_player_market
+from matchcast.plans.player_market import price_open_matches, run_player_market
 from matchcast.session import build_session
 from matchcast.sources import landing
 from matchcast.sources.prepared import FeatureStore, PreparedSets
-from matchcast.sources.tables import read_match_data, read_table, stream_table
+from matchcast.sources.tables import read_match_data, read_player_data, read_table, stream_table
 from matchcast.streaming import clicks, features, predictions
 
 log = logging.getLogger(__name__)
@@ -165,12 +165,18 @@ def run(spark: SparkSession, args: Namespace) -> None:
 @command("tables", "registry", "output", "version")
 def player_market(spark: SparkSession, args: Namespace) -> None:
     """Learn and price each player's chances to score and to assist, and the fantasy score."""
-    inputs = (*read_match_data(spark, args.tables), read_table(spark, args.tables, "key_passes"))
-    registry = ModelRegistry(spark, args.registry)
+    inputs, registry = read_player_data(spark, args.tables), ModelRegistry(spark, args.registry)
     market = run_player_market(*inputs, registry, args.output, args.version)
     _show(market.errors.sort("prediction", "split"))
 
 
+@command("tables", "registry", "output")
+def price_players(spark: SparkSession, args: Namespace) -> None:
+    """Price the players of matches that have no result yet, with the stored player models."""
+    registry = ModelRegistry(spark, args.registry)
+    price_open_matches(*read_player_data(spark, args.tables), registry, args.output)
+
+
 @command("registry", "release", "version", "models")
 def export(spark: SparkSession, args: Namespace) -> None:
     """Export the newest stored version of each model, with a manifest."""

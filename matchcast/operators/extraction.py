@@ -75,13 +75,14 @@ def describe_matches(matches: DataFrame, competitions: DataFrame) -> DataFrame:
     return matches.join(contexts, SEASON_KEY, "left").select(*MATCH_COLUMNS)
 
 
-def _has_scores() -> Column:
+def has_scores() -> Column:
+    """Whether a match has both its official scores."""
     return F.col("home_score").isNotNull() & F.col("away_score").isNotNull()
 
 
 def usable_matches(described: DataFrame) -> DataFrame:
     """The described matches that have a catalogued season and both scores."""
-    return described.where(F.col("source_context").isNotNull() & _has_scores())
+    return described.where(F.col("source_context").isNotNull() & has_scores())
 
 
 def attach_match_context(
@@ -259,7 +260,7 @@ def match_verdicts(event_counts: DataFrame, described: DataFrame) -> DataFrame:
         F.when(F.col("match_id").isNull(), "missing_id")
         .when(F.col("listed").isNull(), "unlisted_match")
         .when(F.col("source_context").isNull(), "unknown_season")
-        .when(~_has_scores(), "missing_score")
+        .when(~has_scores(), "missing_score")
         .when(F.col("event_rows").isNull(), "no_events")
     )
     return (

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from matchcast.functions import events as event
 from matchcast.functions.numeric import four_places
-from matchcast.operators.extraction import describe_matches, usable_matches, with_event_details
+from matchcast.operators.extraction import describe_matches, has_scores, with_event_details
 from matchcast.operators.frames import union_sources
 from matchcast.operators.joins import lookup, probably_among
 from matchcast.sources.workspace import materialize
@@ -77,7 +77,10 @@ def assists(events: DataFrame, key_passes: DataFrame) -> DataFrame:
 def player_involvement(
     events: DataFrame, matches: DataFrame, competitions: DataFrame, key_passes: DataFrame
 ) -> DataFrame:
-    """``FIRST_HALF_INVOLVEMENT`` and ``MATCH_TOTALS`` of each player in each usable match."""
+    """``FIRST_HALF_INVOLVEMENT`` and ``MATCH_TOTALS`` of each player in each catalogued match.
+
+    A match ``is_finished`` once it has both official scores. Until then its totals may grow.
+    """
     actions = {
         "goals": event.is_goal(),
         "sog": event.is_on_goal(),
@@ -96,12 +99,13 @@ def player_involvement(
         .select(*_PLAYER, *(flag.cast("bigint").alias(name) for name, flag in tallies.items()))
     )
     counts = (*FIRST_HALF_INVOLVEMENT, *MATCH_TOTALS)
-    described = usable_matches(describe_matches(matches, competitions))
+    described = describe_matches(matches, competitions).dropna(subset="source_context")
+    details = ("match_date", "competition_type", has_scores().alias("is_finished"))
     return (
         union_sources([own, assists(events, key_passes)])
         .groupBy(*_PLAYER)
         .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in counts))
-        .join(described.select("match_id", "match_date", "competition_type"), "match_id")
+        .join(described.select("match_id", *details), "match_id")
     )
 
 

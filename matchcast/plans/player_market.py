@@ -8,20 +8,23 @@ form of any player sees what happened in them.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.models.base import output_name
+from matchcast.models.base import Model, output_name
 from matchcast.models.poisson import fit_poisson
 from matchcast.models.registry import ModelRegistry
 from matchcast.models.specs import RELEASE_VERSION
 from matchcast.models.trained import TrainedModel
 from matchcast.operators import evaluation, players
+from matchcast.operators.joins import probably_among
 from matchcast.operators.splitting import split_column
 from matchcast.plans.count_models import WholeTable
+from matchcast.plans.release import Release
 from matchcast.plans.serving import publish
 from matchcast.schemas import HOLDOUT, TRAIN
 from matchcast.session import map_concurrently
@@ -54,12 +57,13 @@ def run_player_market(
     folder: str,
     version: str = RELEASE_VERSION,
 ) -> PlayerMarket:
-    """Fit on nine tenths of the matches, store the models, and price every player in every match.
+    """Fit on nine tenths of the finished matches, store the models, and price all of them.
 
     The folder gets ``player_predictions``, with what happened, the version and the time, and
     ``player_errors``. An action that never follows half-time in training is not expected at all.
     """
-    counts = materialize(players.player_involvement(events, matches, competitions, key_passes))
+    involvement = players.player_involvement(events, matches, competitions, key_passes)
+    counts = materialize(involvement.where("is_finished"))
     played = materialize(counts.select("match_id", "competition_type").distinct())
     is_train = F.col("split") == TRAIN
     divided = counts.withColumn("split", split_column(played, key="match_id"))
@@ -82,7 +86,12 @@ def run_player_market(
     errors = write_and_read(market_errors(predictions), f"{folder}/player_errors")
 
     held_out = errors.where(F.col("split") == HOLDOUT).drop("split").sort("prediction").collect()
-    record = {"version": version, "penalty": PENALTY, "holdout": [row.asDict() for row in held_out]}
+    record = {
+        "run_id": uuid.uuid4().hex,
+        "version": version,
+        "penalty": PENALTY,
+        "holdout": [row.asDict() for row in held_out],
+    }
     for name, model in models.items():
         registry.save(model, {"model": name, **record})
     for row in held_out:
@@ -90,6 +99,32 @@ def run_player_market(
     return PlayerMarket(predictions, errors)
 
 
+@scratch_scope()
+def price_open_matches(
+    events: DataFrame,
+    matches: DataFrame,
+    competitions: DataFrame,
+    key_passes: DataFrame,
+    registry: ModelRegistry,
+    folder: str,
+) -> DataFrame:
+    """Price the players of matches without a result, into the table ``open_player_prices``.
+
+    Nothing is fitted: the models are the newest stored ones, and form comes from all finished
+    matches. Events that have landed from after half-time change no price.
+    """
+    deployed = load_player_models(registry)
+    counts = materialize(players.player_involvement(events, matches, competitions, key_passes))
+    is_finished = F.col("is_finished")
+    playing = materialize(counts.where(~is_finished).select("player_id").distinct())
+    careers = probably_among(counts, playing, "player_id")
+    first_halves = players.with_form(careers, counted=is_finished).where(~is_finished)
+    priced = price_players(first_halves, deployed.models).select(
+        "match_id", "player_id", *_outcomes(), F.lit(deployed.version).alias("model_version")
+    )
+    return publish(priced, f"{folder}/open_player_prices")
+
+
 def fit_player_models(train: DataFrame) -> dict[str, TrainedModel]:
     """The three regressions by name, from one table of examples of involvement with form."""
     later = {name: F.col(f"ft_{each}") - F.col(f"ht_{each}") for each, name in MODEL_NAMES.items()}
@@ -102,12 +137,15 @@ def fit_player_models(train: DataFrame) -> dict[str, TrainedModel]:
     return map_concurrently(train.sparkSession, fit, later)
 
 
-def load_player_models(registry: ModelRegistry) -> dict[str, TrainedModel]:
-    """The newest stored version of each of the three regressions."""
-    return {name: registry.load(name).model for name in MODEL_NAMES.values()}
+def load_player_models(registry: ModelRegistry) -> Release:
+    """The newest stored regressions. Raises ``ValueError`` if a run stored only some of them."""
+    stored = [registry.load(name) for name in MODEL_NAMES.values()]
+    if len({each.run["run_id"] for each in stored}) > 1:
+        raise ValueError(f"the newest player models in {registry.folder} are of different runs")
+    return Release(stored[0].run["version"], {each.model.name: each.model for each in stored})
 
 
-def price_players(first_halves: DataFrame, models: Mapping[str, TrainedModel]) -> DataFrame:
+def price_players(first_halves: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """Add the market to rows of first-half involvement and form. Works on streams too."""
     scored = _with_features(first_halves)
     for model in models.values():

@@ -25,7 +25,7 @@ from matchcast.operators.scaling import Scaler
 from matchcast.operators.scoring import SERVED_MODELS
 from matchcast.operators.splitting import fold_column
 from matchcast.plans import count_models, end_to_end, release
-from matchcast.plans.player_market import run_player_market
+from matchcast.plans.player_market import price_open_matches, run_player_market
 from matchcast.plans.preparation import prepare_tables, store_from_sets
 from matchcast.plans.serving import publish
 from matchcast.plans.training import predict_prepared_rows, train_models, training_summary
@@ -33,7 +33,13 @@ from matchcast.schemas import TEAM_OUTCOME, TEAM_SOG
 from matchcast.session import run_concurrently
 from matchcast.sources import landing
 from matchcast.sources.prepared import FeatureStore, PreparedSets
-from matchcast.sources.tables import read_archive, read_archives, read_match_data, read_table
+from matchcast.sources.tables import (
+    read_archive,
+    read_archives,
+    read_match_data,
+    read_player_data,
+    read_table,
+)
 from matchcast.sources.workspace import new_output_folder
 
 _IMPORTANCE_SETTING = specs.Candidate(specs.BOOSTED, 1, learning_rate=0.1, depth=3, trees=100)
@@ -237,7 +243,14 @@ def team_sog_market(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def player_performance_market(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each player's chances to score and to assist and expected fantasy score, at half-time."""
-    inputs = (*read_match_data(spark, sf_dir), read_table(spark, sf_dir, "key_passes"))
-    folder = new_output_folder(spark, "player-market")
+    inputs, folder = read_player_data(spark, sf_dir), new_output_folder(spark, "player-market")
     market = run_player_market(*inputs, ModelRegistry(spark, f"{folder}/models"), folder)
     return market.predictions.drop("model_version", "generated_at")
+
+
+def open_match_player_prices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The player market of matches without a result, from freshly stored models."""
+    inputs, folder = read_player_data(spark, sf_dir), new_output_folder(spark, "open-players")
+    registry = ModelRegistry(spark, f"{folder}/models")
+    run_player_market(*inputs, registry, folder)
+    return price_open_matches(*inputs, registry, folder).drop("generated_at")

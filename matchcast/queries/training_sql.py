@@ -23,3 +23,11 @@ LEFT JOIN (
     GROUP BY ALL
 ) USING (match_id, player_id)
 """
+
+PLAYERS_OF_OPEN_MATCHES = """
+SELECT DISTINCT match_id, player_id
+FROM match_events
+JOIN season_matches USING (match_id)
+JOIN competition_seasons USING (competition_id, season_id)
+WHERE player_id IS NOT NULL AND (home_score IS NULL OR away_score IS NULL)
+"""

@@ -55,6 +55,11 @@ def read_match_data(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFr
     )
 
 
+def read_player_data(spark: SparkSession, folder: str) -> tuple[DataFrame, ...]:
+    """The tables of ``read_match_data``, followed by the key passes."""
+    return *read_match_data(spark, folder), read_table(spark, folder, "key_passes")
+
+
 def stream_table(
     spark: SparkSession, folder: str, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH
 ) -> DataFrame:

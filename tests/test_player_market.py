@@ -15,7 +15,7 @@ from matchcast.plans import player_market
 from matchcast.queries import training, training_sql
 from matchcast.schemas import KEY_PASS_SCHEMA
 from tests.samples import event, match, match_data
-from tests.support import assert_same_rows, by_key, rows_of, run_sql
+from tests.support import assert_same_rows, by_key, file_states, rows_of, run_sql
 
 PRICES = ["score_probability", "assist_probability", "expected_fantasy_score"]
 
@@ -74,14 +74,51 @@ def test_the_stored_models_price_a_new_first_half(spark, work):
     assert [row["prediction"] for row in stored.run["holdout"]] == sorted(PRICES)
     schema = ", ".join(f"{name} long" for name in (*players.FIRST_HALF_INVOLVEMENT, *players.FORM))
     halves = [(0, 0, 0, 0, 3, 1, 0, 9, 0, 0, 0), (0, 1, 2, 3, 3, 1, 1, 9, 5, 2, 12)]
-    priced = player_market.price_players(
-        local_table(spark, halves, schema), player_market.load_player_models(registry)
-    )
+    models = player_market.load_player_models(registry).models
+    priced = player_market.price_players(local_table(spark, halves, schema), models)
     defender, striker = priced.collect()
     assert 0 < defender.score_probability < striker.score_probability < 1
     assert defender.assist_probability < striker.assist_probability == 1
 
 
+def test_an_open_match_is_priced_by_its_first_half_and_finished_matches(spark, work, tmp_path):
+    finished = [(n, 1, 1, date(2022, 1, n), "A", "B", 1, 0) for n in range(1, 9)]
+    matches = [*finished, match(9, score=(None, None)), match(10, 7, score=(None, None))]
+    events = [event(n, 1, "Pass", "A", n, match_id=m) for n in (1, 2, 3) for m in range(1, 11)]
+    events += [event(4, 2, "Shot", "A", 3, match_id=m, shot="Goal") for m in range(1, 9)]
+    events += [event(4, 2, "Shot", "A", 2, match_id=9, shot="Goal")]
+    inputs = (*match_data(spark, events, matches), local_table(spark, [], KEY_PASS_SCHEMA))
+    registry = ModelRegistry(spark, f"{work}/models")
+    priced = player_market.price_open_matches(*inputs, registry, str(tmp_path))
+    assert rows_of(priced["match_id", "model_version"]) == 3 * [(9, "2.1.0")]
+    quiet, late_scorer, in_form = (row[1:] for row in rows_of(priced["player_id", *PRICES]))
+    assert quiet == late_scorer and quiet[0] < in_form[0] < 1
+
+
+def test_the_query_prices_every_player_of_every_match_without_a_result(spark, sample_tables):
+    priced = training.open_match_player_prices(spark, sample_tables).dropna()
+    expected = run_sql(training_sql.PLAYERS_OF_OPEN_MATCHES, sample_tables)
+    assert expected.num_rows > 0
+    assert_same_rows(priced["match_id", "player_id"], expected)
+
+
+def test_missing_models_and_those_of_a_stopped_run_price_nothing(spark, work, tmp_path):
+    trained, mixed = ModelRegistry(spark, f"{work}/models"), ModelRegistry(spark, str(tmp_path))
+    with pytest.raises(FileNotFoundError, match="player_later_goals"):
+        player_market.load_player_models(mixed)
+    for name in player_market.MODEL_NAMES.values():
+        mixed.save(trained.load(name).model, {"run_id": name})
+    with pytest.raises(ValueError, match="different runs"):
+        player_market.load_player_models(mixed)
+
+
+def test_the_pricing_command_fits_nothing(spark, sample_tables, work, tmp_path):
+    before = file_states(work)
+    paths = f"--tables {sample_tables} --registry {work}/models --output {tmp_path}"
+    assert main(f"price-players {paths}".split(), spark) == 0 and file_states(work) == before
+    assert not spark.read.parquet(f"{tmp_path}/open_player_prices").dropna().isEmpty()
+
+
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
 def test_an_assist_is_a_pass_marked_for_a_goal_of_its_team(spark, configure, threshold):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
