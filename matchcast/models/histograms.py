@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 from matchcast.session import ship_with_tasks
+from matchcast.workers import freeze_imports
 
 ship_with_tasks(__name__)
 
@@ -208,6 +209,7 @@ def sum_partition(
     layouts: Sequence[Layout], requests: Sequence[Request], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """A row of ``SUMS_SCHEMA`` for each request that has rows here, however many they are."""
+    freeze_imports()
     totals = {}
     for _, block, numbers in _current_blocks(layouts, requests, batches):
         for number in numbers:
