@@ -37,6 +37,8 @@ from matchcast.session import run_concurrently
 from matchcast.sources.workspace import cached_copy
 
 TREES_PER_CHECKPOINT = 16
+# The held-out rows are also scored after every so many trees, which takes no pass of its own.
+TREES_PER_CURVE_POINT = 10
 # The most partial sums that one task, or the Spark driver, adds up.
 FAN_IN = 16
 # A task's work in cells, lanes times examples: the least that pays for its sums, and the most.
@@ -64,8 +66,13 @@ class Sweep:
     _cohorts: dict[Trial, Cohort] = field(default_factory=dict)
 
     def errors(self, trial: Trial) -> ErrorSums:
+        return self.curve(trial)[trial.candidate.trees]
+
+    def curve(self, trial: Trial) -> dict[int, ErrorSums]:
+        """The errors by rising number of trees, up to the trial's own."""
         cohort = self._cohorts[trial]
-        return cohort.errors[trial.candidate.trees][cohort.fits.index(trial.fit)]
+        fit, most = cohort.fits.index(trial.fit), trial.candidate.trees
+        return {size: errors[fit] for size, errors in sorted(cohort.errors.items()) if size <= most}
 
     def model(self, trial: Trial) -> BoostedTrees:
         cohort, size = self._cohorts[trial], trial.candidate.trees
@@ -150,6 +157,7 @@ class _BinnedTable:
         for alike in _grouped(trials, lambda each: (each.candidate.depth, each.candidate.overlap)):
             fits, setting = list(dict.fromkeys(trial.fit for trial in alike)), alike[0].candidate
             sizes = {trial.candidate.trees for trial in alike}
+            sizes.update(range(TREES_PER_CURVE_POINT, max(sizes), TREES_PER_CURVE_POINT))
             self.cohorts.append(Cohort(table, bins, fits, setting.depth, setting.overlap, sizes))
             self.cohort_of.update(dict.fromkeys(alike, self.cohorts[-1]))
         for place, cohort in enumerate(self.cohorts if saved else []):

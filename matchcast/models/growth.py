@@ -121,7 +121,7 @@ class Cohort:
 
     @property
     def is_done(self) -> bool:
-        return self._sizes <= self.errors.keys()
+        return max(self._sizes) in self.errors
 
     @property
     def backlog(self) -> int:

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import chain
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchcast.models.boosting import Sweep, Trial, boost
 from matchcast.models.ensembles import BoostedTrees
 from matchcast.models.examples import NO_FOLD, ExampleTable
+from matchcast.models.growth import ErrorSums
 from matchcast.models.poisson import PoissonRegression, fit_poisson
 from matchcast.models.specs import BOOSTED, Candidate, ModelSpec
 from matchcast.operators import evaluation
+from matchcast.operators.curves import learning_curves
 from matchcast.operators.frames import local_table
 from matchcast.session import run_concurrently
 
@@ -26,6 +28,10 @@ _FOLD_SCORES = (
     "model string, family string, candidate_no int, fold int, row_count bigint, mae double, "
     "r2 double, accuracy double, metric string, score double"
 )
+_CURVE_SCORES = (
+    "model string, metric string, learning_rate double, depth int, trees int, fold int, "
+    "score double"
+)
 
 
 class _Scores(NamedTuple):
@@ -54,13 +60,14 @@ class Tuning:
     """The outcome of one model's search.
 
     ``per_fold`` has the scores of each candidate on each fold, and ``refit`` gives the winner as
-    fitted on all folds.
+    fitted on all folds. ``curves`` gives the ``learning_curves`` of the boosted candidates.
     """
 
     results: list[CandidateResult]
     winner: CandidateResult
     per_fold: DataFrame
     refit: Callable[[], Predictor]
+    curves: Callable[[], DataFrame]
 
 
 def tune(
@@ -85,7 +92,7 @@ def tune(
         partial(boost, boosted, progress_folder),
         *(partial(_validate_poisson, trial) for trial in others),
     )
-    scores = {t: _boosted_scores(sweep, t) for t in boosted if t.held_out != NO_FOLD}
+    scores = {t: _boosted_scores(sweep.errors(t), t) for t in boosted if t.held_out != NO_FOLD}
     scores.update(zip(others, validated))
 
     metrics = {spec.name: spec.metric for spec in tables}
@@ -107,7 +114,8 @@ def tune(
             if winner is None or (ranked and ranked.is_selected):
                 winner = results[-1]
         refit = partial(_refit, sweep, Trial(tables[spec], spec.name, winner.candidate))
-        return Tuning(results, winner, per_fold.where(F.col("model") == spec.name), refit)
+        curves = partial(_curves, spark, sweep, spec, boosted)
+        return Tuning(results, winner, per_fold.where(F.col("model") == spec.name), refit, curves)
 
     return {spec.name: outcome(spec) for spec in tables}
 
@@ -130,9 +138,23 @@ def _refit(sweep: Sweep, trial: Trial) -> Predictor:
     return fit_poisson(trial.table.by_target[trial.target])
 
 
-def _boosted_scores(sweep: Sweep, trial: Trial) -> _Scores:
+def _curves(
+    spark: SparkSession, sweep: Sweep, spec: ModelSpec, boosted: Sequence[Trial]
+) -> DataFrame:
+    """Candidates that differ only in their number of trees lie on one curve."""
+    points = {
+        (t.candidate.learning_rate, t.candidate.depth, size, t.held_out): _boosted_scores(sums, t)
+        for t in boosted
+        if t.target == spec.name and t.held_out != NO_FOLD
+        for size, sums in sweep.curve(t).items()
+    }
+    rows = [(spec.name, spec.metric, *at, getattr(own, spec.metric)) for at, own in points.items()]
+    return learning_curves(local_table(spark, rows, _CURVE_SCORES).coalesce(1))
+
+
+def _boosted_scores(sums: ErrorSums, trial: Trial) -> _Scores:
     """The figures of ``evaluation.scores``, from the sums that the sweep took as it went."""
-    sums, r2 = sweep.errors(trial), None
+    r2 = None
     if trial.table.classes is None:
         variance = trial.table.by_target[trial.target].label_variance(trial.held_out)
         r2 = 1 - sums.squared / sums.weight / variance if variance else float(sums.squared == 0)

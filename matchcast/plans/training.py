@@ -20,6 +20,7 @@ from matchcast.models.specs import MODEL_SPECS, ModelSpec
 from matchcast.models.trained import TrainedModel
 from matchcast.models.tuning import Tuning, tune
 from matchcast.operators import evaluation
+from matchcast.operators.curves import curve_verdicts
 from matchcast.operators.frames import local_table
 from matchcast.operators.profiling import CARD_TARGETS, RARE_EVENT_MEAN
 from matchcast.operators.scaling import Scaler
@@ -179,6 +180,7 @@ def _conclude(
         "train_rows": data.train_rows,
         "holdout_rows": data.holdout_rows,
         "baseline_value": naive,
+        "learning_curves": [row.asDict() for row in curve_verdicts(tuning.curves()).collect()],
         **_evaluate(spec, model, data.holdout, naive),
     }
 

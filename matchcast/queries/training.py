@@ -210,6 +210,12 @@ def grid_search_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def player_learning_curves(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The player model's cross-validated R2 after every ten trees, for each rate and depth."""
+    spec = specs.PLAYER_SHOTS
+    return tune({spec: _archive_examples(spark, sf_dir, spec)})[spec.name].curves()
+
+
 def boosted_feature_importance(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The features of one boosted goals model, ranked by their share of its gain."""
     examples = _archive_examples(spark, sf_dir, specs.TOTAL_GOALS, with_folds=False)

@@ -125,6 +125,19 @@ def test_one_sweep_equals_each_cross_validation_by_hand(spark, rows, monkeypatch
         assert outputs(spark, search.refit(), x) == pytest.approx(expected, abs=1e-6)
 
 
+def test_learning_curves_equal_fits_that_stop_at_each_size(spark, rows, monkeypatch):
+    monkeypatch.setattr(boosting, "TREES_PER_CURVE_POINT", 2)
+    x, y, fold = rows
+    spec = spec_of("y", "mae", boosting_grid([0.3, 0.6], [2], [3, 7]))
+    points = tune({spec: examples_of(spark, x, fold, y=y)})["y"].curves().collect()
+    assert sorted(point.trees for point in points) == sorted(2 * [2, 3, 4, 6, 7])
+    for point in points:
+        stopped = Candidate(BOOSTED, 1, point.learning_rate, point.depth, point.trees)
+        fits = (boost_by_hand(x, y, stopped, fold != k)[:, 0] for k in range(3))
+        scores = [np.abs(y - fitted)[fold == k].mean() for k, fitted in enumerate(fits)]
+        assert point.mean_score == pytest.approx(np.mean(scores))
+
+
 def test_the_jobs_do_not_grow_with_settings_folds_or_targets(spark, rows):
     x, y, _ = rows
 
