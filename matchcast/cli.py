@@ -17,6 +17,7 @@ from matchcast.plans import end_to_end, extraction, preparation, release, servin
 from matchcast.plans.player_market import price_open_matches, run_player_market
 from matchcast.session import build_session
 from matchcast.sources import landing
+from matchcast.sources.inventory import write_inventory
 from matchcast.sources.prepared import FeatureStore, PreparedSets
 from matchcast.sources.tables import read_match_data, read_player_data, read_table, stream_table
 from matchcast.streaming import clicks, features, predictions
@@ -47,6 +48,7 @@ _PATHS = {
 }
 _OPTIONS = {
     "force": {"action": "store_true", "help": "rebuild finished contexts too"},
+    "inventory": {"help": "table of the loose data folder's files, in place of listing it"},
     "training-only": {"action": "store_true", "help": "skip extraction and preparation"},
     "medians-from-train": {"action": "store_true", "help": "keep the holdout out of the medians"},
     "no-tuning": {"action": "store_true", "help": "use only the first setting of each grid"},
@@ -109,10 +111,17 @@ def unpack(spark: SparkSession, args: Namespace) -> None:
     landing.unpack(landing.read_landing(spark, args.data), args.output)
 
 
-@command("data", "reports")
+@command("data", "output")
+def list_files(spark: SparkSession, args: Namespace) -> None:
+    """List a loose data folder once, as an inventory for later commands."""
+    _show(write_inventory(spark, args.data, args.output).selectExpr("count(*)", "sum(size)"))
+
+
+@command("data", "reports", "inventory")
 def audit(spark: SparkSession, args: Namespace) -> None:
     """Check every file of a data folder and quarantine the unreadable ones."""
-    files = extraction.audit_landed_files(landing.read_landing(spark, args.data), args.reports)
+    landed = landing.read_landing(spark, args.data, args.inventory)
+    files = extraction.audit_landed_files(landed, args.reports)
     _show(files.groupBy("kind", "status").count().sort("kind", "status"))
 
 
@@ -124,10 +133,10 @@ def extract(spark: SparkSession, args: Namespace) -> None:
     _show_extraction(contexts)
 
 
-@command("data", "features", "reports", "force")
+@command("data", "features", "reports", "force", "inventory")
 def extract_documents(spark: SparkSession, args: Namespace) -> None:
     """Write the missing feature files from a data folder's JSON documents."""
-    files = landing.read_landing(spark, args.data)
+    files = landing.read_landing(spark, args.data, args.inventory)
     contexts = extraction.extract_from_documents(files, args.features, args.reports, args.force)
     _show_extraction(contexts)
 
@@ -154,12 +163,16 @@ def train(spark: SparkSession, args: Namespace) -> None:
     _show(training.training_summary(spark, trained))
 
 
-@command("tables|data", "output", "training-only", "force", *_TRAINING_OPTIONS)
+@command("tables|data", "output", "training-only", "force", "inventory", *_TRAINING_OPTIONS)
 def run(spark: SparkSession, args: Namespace) -> None:
     """Extract, prepare and train in one go, from the tables or from a loose data folder."""
-    job = end_to_end.events_to_models if args.tables else end_to_end.documents_to_models
-    options = (args.training_only, args.force, _specs(args), args.progress)
-    _show(job(spark, args.tables or args.data, args.output, *options))
+    options = (args.output, args.training_only, args.force, _specs(args), args.progress)
+    if args.data:
+        _show(end_to_end.documents_to_models(spark, args.data, *options, args.inventory))
+    elif args.inventory:
+        raise ValueError("--inventory goes with --data")
+    else:
+        _show(end_to_end.events_to_models(spark, args.tables, *options))
 
 
 @command("tables", "registry", "output", "version")

@@ -56,16 +56,19 @@ def documents_to_models(
     force: bool = False,
     specs: Iterable[ModelSpec] | None = None,
     progress_folder: str | None = None,
+    inventory: str | None = None,
 ) -> DataFrame:
     """Like ``events_to_models``, from a loose data folder, whose ``features`` it completes.
 
     The summary also says how many of a model's rows this run ``extracted`` from the documents,
-    and how many it ``kept`` from earlier feature files.
+    and how many it ``kept`` from earlier feature files. An ``inventory`` names the documents in
+    place of a listing.
     """
     sets, match_rows, player_rows = PreparedSets.inside(spark, work_folder), 0, 0
     if not training_only:
         features, reports = f"{data_folder}/{FEATURES_FOLDER}", f"{work_folder}/reports"
-        contexts = extract_from_documents(read_folder(spark, data_folder), features, reports, force)
+        files = read_folder(spark, data_folder, inventory=inventory)
+        contexts = extract_from_documents(files, features, reports, force)
         match_rows, player_rows = extracted_totals(contexts)["match_rows", "player_rows"].first()
         prepare_datasets(features, sets)
     registry = ModelRegistry(spark, f"{work_folder}/models")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from matchcast.operators.frames import spread
 from matchcast.session import ship_with_tasks
 from matchcast.sources import storage
+from matchcast.sources.inventory import read_inventory
 from matchcast.sources.manifest import Folder, dealt_by_size, file_text, list_files, worker_uri
 
 ship_with_tasks(__name__)
@@ -30,26 +31,38 @@ _STAYS_INSIDE = r"(?s)\A(?!(.*/)?\.{0,2}(/|\z))"
 _DEALT = "dealt_by_size"
 
 
-def read_listed(manifest: DataFrame, folder: str) -> DataFrame:
+def read_listed(manifest: DataFrame, folder: str, missing_ok: bool = False) -> DataFrame:
     """Add the ``body`` of the files in a manifest; that of an empty file is null.
 
-    Any table of ``path`` and ``size`` will do, such as an object store's inventory. A later filter
-    on its columns is applied before a file is opened.
+    Any table of ``path`` and ``size`` will do. A later filter on its columns is applied before a
+    file is opened. With ``missing_ok``, a file that is gone counts as empty and is no error.
     """
-    body = file_text(manifest.sparkSession, folder, lambda file: file.read(), F.col("path"))
+    spark, path = manifest.sparkSession, F.col("path")
+    body = file_text(spark, folder, lambda file: file.read(), path, missing_ok=missing_ok)
     return dealt_by_size(manifest, "path").select("*", body.alias("body", metadata={_DEALT: True}))
 
 
-def read_folder(spark: SparkSession, folder: str, below: str = "") -> DataFrame:
-    """Every file of a loose data folder, or of the sub-folder ``below``, which is listed once."""
-    return read_listed(list_files(spark, folder, below), folder).select("path", "body")
+def read_folder(
+    spark: SparkSession, folder: str, below: str = "", inventory: str | None = None
+) -> DataFrame:
+    """Every file of a loose data folder, or of the sub-folder ``below``, which is listed once.
+
+    With an ``inventory`` for ``read_inventory`` it is not listed at all. Files that landed after
+    the inventory was taken are then not seen, and those removed since have a null body.
+    """
+    if inventory is None:
+        return read_listed(list_files(spark, folder, below), folder).select("path", "body")
+    manifest = read_inventory(spark, inventory, folder, below)
+    return read_listed(manifest, folder, missing_ok=True).select("path", "body")
 
 
-def read_landing(spark: SparkSession, location: str) -> DataFrame:
+def read_landing(spark: SparkSession, location: str, inventory: str | None = None) -> DataFrame:
     """A data folder, which is packed if its name ends in ``.parquet`` and loose otherwise."""
-    if location.rstrip("/").endswith(".parquet"):
-        return spark.read.parquet(location).select("path", "body")
-    return read_folder(spark, location)
+    if not location.rstrip("/").endswith(".parquet"):
+        return read_folder(spark, location, inventory=inventory)
+    if inventory is not None:
+        raise ValueError(f"{location} is packed and takes no inventory")
+    return spark.read.parquet(location).select("path", "body")
 
 
 def files_matching(

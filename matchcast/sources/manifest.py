@@ -13,7 +13,7 @@ import os
 import posixpath
 import re
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from functools import partial
 from itertools import batched
@@ -35,13 +35,16 @@ MANIFEST_SCHEMA = "path string, size bigint, landed_at timestamp"
 
 # A task that has found this many sub-folders leaves the others to be shared out.
 FOLDERS_PER_TASK = 500
+# A mounted folder gives many names in one call, but each size takes a call of its own. Beyond this
+# many entries, files are listed as ``UNSIZED`` and looked up by all cores.
+SIZES_PER_TASK, UNSIZED = 20_000, -1
 # What a task holds at once.
 NAMES_PER_BATCH, BYTES_PER_BATCH = 10_000, 8 * 2**20
 # Opening a file costs about as much as reading this many bytes.
 OPEN_COST_BYTES = 2**16
 
 # What Hadoop, Spark and this library leave beside the files that they write.
-_BOOKKEEPING = re.compile(r"\..*\.(crc|draft)|_SUCCESS|_temporary|\.spark-staging-.*")
+BOOKKEEPING = re.compile(r"\..*\.(crc|draft)|_SUCCESS|_temporary|\.spark-staging-.*")
 _ENTRIES = pa.schema(
     {"path": pa.string(), "size": pa.int64(), "landed_at": pa.timestamp("us", "UTC")}
 )
@@ -62,16 +65,24 @@ class Folder:
         self.file_system, root = FileSystem.from_uri(uri)
         self.root = posixpath.join(root, "")
 
-    def entries(self, below: str) -> Iterator[Entry]:
+    def entries(self, below: str, sized: float = math.inf) -> Iterator[Entry]:
         """What lies directly in a sub-folder; nothing if there is no such folder.
 
-        A mounted file system is read entry by entry. An object store's client gives all at once.
+        A mounted file system is read entry by entry, and after ``sized`` of them its files are
+        ``UNSIZED``. An object store's client gives all at once, with their sizes.
         """
-        is_mounted = isinstance(self.file_system, LocalFileSystem)
-        for name, size, changed in (self._scan if is_mounted else self._list)(self.root + below):
-            if not _BOOKKEEPING.fullmatch(name):
+        path, is_mounted = self.root + below, isinstance(self.file_system, LocalFileSystem)
+        for name, size, changed in self._scan(path, sized) if is_mounted else self._list(path):
+            if not BOOKKEEPING.fullmatch(name):
                 yield Entry(posixpath.join(below, name), size, changed and changed // 1000)
 
+    def described(self, paths: Sequence[str]) -> Iterator[Entry]:
+        """The entries of those of some files that still exist."""
+        found = self.file_system.get_file_info([self.root + path for path in paths])
+        for path, info in zip(paths, found, strict=True):
+            if info.is_file:
+                yield Entry(path, info.size, info.mtime_ns // 1000)
+
     def changed_at(self, below: str) -> int | None:
         """When a sub-folder last gained or lost an entry, in nanoseconds, if that is recorded."""
         return self.file_system.get_file_info(self.root + below).mtime_ns
@@ -84,9 +95,12 @@ class Folder:
             yield info.base_name, info.size, info.mtime_ns
 
     @staticmethod
-    def _scan(path: str) -> Iterator[tuple]:
+    def _scan(path: str, sized: float = math.inf) -> Iterator[tuple]:
         with suppress(FileNotFoundError), os.scandir(path) as found:
-            for entry in found:
+            for number, entry in enumerate(found):
+                if number >= sized and entry.is_file():
+                    yield entry.name, UNSIZED, None
+                    continue
                 with suppress(FileNotFoundError):
                     status = entry.stat()
                     yield entry.name, None if entry.is_dir() else status.st_size, status.st_mtime_ns
@@ -106,24 +120,38 @@ def as_batches(entries: Iterable[Entry]) -> Iterator[pa.RecordBatch]:
 def list_files(spark: SparkSession, folder: str, below: str = "") -> DataFrame:
     """The manifest of a folder, or of its sub-folder ``below``, stored in the shared folder.
 
-    One task begins. The folders that it leaves over are shared among all cores, and so on.
+    One task begins. The folders that it leaves over are shared among all cores, and so on. So are
+    the files of a wide folder, whose sizes would keep a single task waiting for hours.
     """
     if not storage.exists(spark, posixpath.join(folder, below)):
         return local_table(spark, [], MANIFEST_SCHEMA)
     walk, cores = partial(_walk, worker_uri(spark, folder)), spark.sparkContext.defaultParallelism
     unopened, count, parts = local_table(spark, [(below,)], "path string"), 1, []
+    size, unsized = F.col("size"), 0
     while count:
         dealt = unopened.repartition(min(count, cores), "path")
         parts.append(materialize(dealt.mapInArrow(walk, MANIFEST_SCHEMA)))
-        unopened = parts[-1].where(F.col("size").isNull()).select("path")
-        count = unopened.count()
-    return union_sources(parts).where(F.col("size").isNotNull())
+        unopened = parts[-1].where(size.isNull()).select("path")
+        count, more = parts[-1].agg(F.count_if(size.isNull()), F.count_if(size == UNSIZED)).first()
+        unsized += more
+    if unsized:
+        names = union_sources(parts).where(size == UNSIZED).select("path")
+        dealt = names.repartition(max(min(unsized, cores), unsized // SIZES_PER_TASK), "path")
+        describe = partial(_describe, worker_uri(spark, folder))
+        parts.append(materialize(dealt.mapInArrow(describe, MANIFEST_SCHEMA)))
+    return union_sources(parts).where(size >= 0)
+
+
+def _describe(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    folder = Folder(uri)
+    for batch in batches:
+        yield from as_batches(folder.described(batch["path"].to_pylist()))
 
 
 def _walk(uri: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def files_then_leftovers(unopened: deque[str]) -> Iterator[Entry]:
         for _ in range(len(unopened) + FOLDERS_PER_TASK):
-            for entry in folder.entries(unopened.popleft()) if unopened else ():
+            for entry in folder.entries(unopened.popleft(), SIZES_PER_TASK) if unopened else ():
                 if entry.size is None and len(unopened) < NAMES_PER_BATCH:
                     unopened.append(entry.path)
                 else:
@@ -145,11 +173,17 @@ def dealt_by_size(pieces: DataFrame, *key: str) -> DataFrame:
 
 
 def file_text(
-    spark: SparkSession, folder: str, read: Callable[..., bytes], path: Column, *arguments: Column
+    spark: SparkSession,
+    folder: str,
+    read: Callable[..., bytes],
+    path: Column,
+    *arguments: Column,
+    missing_ok: bool = False,
 ) -> Column:
     """What ``read`` takes from the open file at a path, given the arguments, as text.
 
-    Null for a null path, which opens nothing, and where nothing is read.
+    Null for a null path, which opens nothing, and where nothing is read. A file that does not exist
+    fails the job, or with ``missing_ok`` is null too.
     """
     uri = worker_uri(spark, folder)
 
@@ -158,8 +192,13 @@ def file_text(
         def text_of(name: str | None, *values) -> bytes:
             if name is None:
                 return b""
-            with source.open(name) as file:
-                return read(file, *values)
+            try:
+                with source.open(name) as file:
+                    return read(file, *values)
+            except FileNotFoundError:
+                if missing_ok:
+                    return b""
+                raise
 
         source = Folder(uri)
         for batch in batches:

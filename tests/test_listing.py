@@ -34,6 +34,20 @@ def test_a_wide_and_deep_tree_is_shared_among_tasks(spark, tmp_path, monkeypatch
     assert len(listed.inputFiles()) > 3 and list_files(spark, str(tmp_path), "absent").isEmpty()
 
 
+def test_the_sizes_in_a_wide_folder_are_looked_up_by_many_tasks(spark, tmp_path, monkeypatch):
+    for number in range(90):
+        write(tmp_path, f"wide/{number}" + "/inner" * (number % 9 == 0), "x" * number, age=number)
+    by_one_task = list_files(spark, str(tmp_path))
+    monkeypatch.setattr(manifest, "SIZES_PER_TASK", 4)
+    shared = list_files(spark, str(tmp_path))
+    assert rows_of(shared) == rows_of(by_one_task) and shared.count() == 90
+    assert len(by_one_task.inputFiles()) == 1 and len(shared.inputFiles()) > 10
+
+    folder = Folder(tmp_path.as_uri())
+    assert sum(entry.size == manifest.UNSIZED for entry in folder.entries("wide", 4)) >= 76
+    assert [entry.path for entry in folder.described(["wide/gone", "wide/1"])] == ["wide/1"]
+
+
 def test_a_flat_folder_is_listed_without_holding_its_names(tmp_path):
     for number in range(5000):
         (tmp_path / f"{number:0100}").touch()
