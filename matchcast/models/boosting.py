@@ -23,6 +23,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchcast.models import histograms
 from matchcast.models.binning import Bins
@@ -202,7 +203,9 @@ class _Margins:
         sums, parts = self._rows.mapInArrow(work, histograms.SUMS_SCHEMA), self._partitions
         while parts > FAN_IN:
             parts = math.ceil(parts / FAN_IN)
-            sums = sums.repartition(parts).mapInArrow(histograms.merge_sums, histograms.SUMS_SCHEMA)
+            numbered = sums.withColumn("origin", F.spark_partition_id())
+            dealt = numbered.repartitionById(parts, "origin").drop("origin")
+            sums = dealt.mapInArrow(histograms.merge_sums, histograms.SUMS_SCHEMA)
         return histograms.add_up(sums.toArrow().to_batches())
 
     def checkpoint(self, requests: Sequence[Request]) -> None:
