@@ -31,6 +31,8 @@ MAX_ITERATIONS = 12
 NEGLIGIBLE, _ROUNDING = 1e-12, 2e-14
 # The projection keeps half or more of a wanted direction. One that it damps below this is noise.
 _LEAST_RESPONSE = 1e-3
+# The reflections that are gathered before they are applied to the matrix, as one product.
+_PANEL = 32
 
 
 class Interval(NamedTuple):
@@ -103,15 +105,28 @@ class Inertia:
     def __init__(self, matrix: np.ndarray):
         rest, self._diagonal, self._couplings = np.array(matrix, float), [], [0.0]
         while len(rest):
-            self._diagonal.append(float(rest[0, 0]))
-            axis, rest = rest[1:, 0].copy(), rest[1:, 1:]
+            rest = self._reduce_panel(rest)
+
+    def _reduce_panel(self, matrix: np.ndarray) -> np.ndarray:
+        """Reflect the first few columns, and return what is left of the matrix.
+
+        Meanwhile the reflected matrix is ``matrix - left @ right``, which is never formed.
+        """
+        width = min(_PANEL, len(matrix))
+        left, right = np.zeros((len(matrix), 2 * width)), np.zeros((2 * width, len(matrix)))
+        for at in range(width):
+            entries, below = matrix[at:, at] - left[at:] @ right[:, at], slice(at + 1, None)
+            axis = entries[1:]
+            self._diagonal.append(float(entries[0]))
             self._couplings.append(float(axis @ axis))
             if self._couplings[-1] > np.finfo(float).tiny:
                 axis[0] += np.copysign(np.linalg.norm(axis), axis[0])
                 axis /= np.linalg.norm(axis)
-                image = 2 * rest @ axis
+                image = 2 * (matrix[below, below] @ axis - left[below] @ (right[:, below] @ axis))
                 image -= (axis @ image) * axis
-                rest -= np.column_stack([axis, image]) @ np.stack([image, axis])
+                left[below, at] = right[width + at, below] = axis
+                left[below, width + at] = right[at, below] = image
+        return matrix[width:, width:] - left[width:] @ right[:, width:]
 
     def above(self, shift: float) -> int:
         """The number of eigenvalues above a shift."""

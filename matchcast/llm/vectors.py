@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 
 from matchcast.llm.arrays import offsets_of
 from matchcast.operators.frames import column, with_costly_columns
+from matchcast.workers import freeze_imports
 
 Summary = TypeVar("Summary")
 
-# The most summaries that one task, or the Spark driver, merges.
-FAN_IN = 16
+# The most summaries that one task, or the Spark driver, merges, and their most bytes together.
+FAN_IN, MERGED_BYTES = 16, 2**27
 
 _SUMMARIES = "summary binary"
 
@@ -68,11 +69,14 @@ def summarize(
     rows: DataFrame,
     of_batch: Callable[[pa.RecordBatch], Summary],
     merge: Callable[[Summary, Summary], Summary],
+    summary_bytes: int = 0,
 ) -> Summary | None:
     """Merge the fixed-size summaries of all batches; None without rows.
 
     Each task merges its own, and the tasks' summaries meet in a tree, so that no process holds
-    more than about ``FAN_IN`` of them however large the table is.
+    more than about ``FAN_IN`` of them however large the table is. Where their ``summary_bytes``
+    add up to more than ``MERGED_BYTES``, fewer meet at once: down to two in a task, and one in the
+    Spark driver.
     """
 
     def merged(summaries: Iterator[Summary]) -> Summary | None:
@@ -85,12 +89,17 @@ def summarize(
         return (of_batch(batch) for batch in batches if len(batch))
 
     def task(read: Callable, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_imports()
         if (summary := merged(read(batches))) is not None:
             yield pa.record_batch({"summary": [cloudpickle.dumps(summary)]})
 
     parts = rows.rdd.getNumPartitions()
     summaries = rows.mapInArrow(partial(task, computed), _SUMMARIES)
-    while parts > FAN_IN:
-        parts = math.ceil(parts / FAN_IN)
-        summaries = summaries.repartition(parts).mapInArrow(partial(task, decoded), _SUMMARIES)
+    at_once = min(FAN_IN, max(MERGED_BYTES // max(summary_bytes, 1), 1))
+    while parts > at_once:
+        parts = math.ceil(parts / max(at_once, 2))
+        # A plain repartition would send each lone row to a random task, and some would get many.
+        numbered = summaries.withColumn("origin", F.spark_partition_id())
+        dealt = numbered.repartitionById(parts, "origin")
+        summaries = dealt.mapInArrow(partial(task, decoded), _SUMMARIES)
     return merged(decoded(summaries.toArrow().to_batches()))

@@ -64,7 +64,7 @@ def moments_of(rows: DataFrame, vector: Column, dimension: int) -> Moments:
 
     vectors = rows.select(usable(vector, dimension).alias("vector")).dropna()
     none = Moments(0, np.zeros(dimension), np.zeros((dimension, dimension)))
-    return summarize(vectors, of_batch, Moments.merge) or none
+    return summarize(vectors, of_batch, Moments.merge, none.scatter.nbytes) or none
 
 
 @dataclass(frozen=True)

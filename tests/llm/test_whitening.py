@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from matchcast.llm import feast, queries, vectors
@@ -153,3 +154,21 @@ def test_a_stored_fit_is_extended_without_its_vectors(spark, tmp_path, earlier):
     whole = stored.extended(new, components=3)
     assert whole.variances == pytest.approx(np.linalg.eigvalsh(np.cov(matrix.T, ddof=0))[:1:-1])
     assert whole.moments.count == 60 and whole.identity_error(old.union(new)) < 1e-9
+
+
+@pytest.mark.parametrize("size", [31, 32, 33, 150])
+def test_inertia_is_right_in_every_gap_across_panels(size):
+    inertia = feast.Inertia(with_spectrum(np.arange(float(size))))
+    assert [inertia.above(shift - 0.5) for shift in range(size + 1)] == [*range(size + 1)][::-1]
+
+
+@pytest.mark.parametrize(("share", "at_once"), [(0, 16), (1 / 3, 3), (2, 2)])
+def test_fewer_summaries_meet_in_one_process_when_they_are_large(spark, share, at_once):
+    def merge(left, right):
+        task = TaskContext.get()
+        return left[0] + right[0], [*left[1], *right[1], task and task.taskAttemptId()]
+
+    rows, size = spark.range(0, 180, 1, 18), int(share * vectors.MERGED_BYTES)
+    count, mergers = vectors.summarize(rows, lambda batch: (len(batch), []), merge, size)
+    assert count == 180 and max(map(mergers.count, mergers)) < at_once
+    assert (None in mergers) == (share < 1)
