@@ -64,17 +64,25 @@ class ProductQuantizer:
         vectors = rows.select(column(key).alias("key"), vector).dropna(subset="vector")
         first = vectors.orderBy(F.asc_nulls_last("key"), "vector").limit(entries).collect()
         seeds = np.array([row.vector for row in first], np.int64).reshape(len(first), dimension)
-        codebooks = _cut(seeds, parts)
-
-        planted = vectors.select("vector").mapInArrow(partial(_plant, dimension, parts), _TREES)
-        with scratch_scope():
-            forest = materialize(planted)
-            for _ in range(rounds if first else 0):
-                totals = summarize(forest, partial(_totals, codebooks), np.add)
-                sums, counts = np.split(totals, [-1], axis=2)
-                means = (sums // np.maximum(counts, 1)).astype(np.int64)
-                codebooks = np.where(counts > 0, means, codebooks)
-        return cls(dimension, codebooks)
+        return cls(dimension, _cut(seeds, parts)).refined(rows, rounds, of)
+
+    @scratch_scope()
+    def refined(self, rows: DataFrame, rounds: int, of: str = "embedding") -> ProductQuantizer:
+        """These codebooks after further rounds, on the same vectors or on ones that have drifted.
+
+        Entries keep their numbers. Once a round moves none, the later ones could not either and are
+        spared. Without a usable vector of the codebooks' dimension, nothing changes.
+        """
+        dimension, codebooks = self.dimension, self.codebooks
+        if not (rounds and codebooks.size):
+            return self
+        vectors = rows.select(usable(column(of), dimension).alias("vector"))
+        forest = materialize(vectors.mapInArrow(partial(_plant, dimension, len(codebooks)), _TREES))
+        for _ in range(rounds):
+            before, codebooks = codebooks, _moved(codebooks, forest)
+            if np.array_equal(before, codebooks):
+                break
+        return ProductQuantizer(dimension, codebooks)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the codebooks as a JSON file. Without them, stored codes cannot be decoded."""
@@ -144,6 +152,15 @@ def _plant(
             yield pa.record_batch({"part": list(range(parts)), "tree": trees})
 
 
+def _moved(codebooks: np.ndarray, forest: DataFrame) -> np.ndarray:
+    """One round of Lloyd's algorithm, which is one pass over the stored trees."""
+    totals = summarize(forest, partial(_totals, codebooks), np.add, codebooks.nbytes)
+    if totals is None:
+        return codebooks
+    sums, counts = np.split(totals, [-1], axis=2)
+    return np.where(counts > 0, (sums // np.maximum(counts, 1)).astype(np.int64), codebooks)
+
+
 def _totals(codebooks: np.ndarray, trees: pa.RecordBatch) -> np.ndarray:
     """By part and entry, the sum of the parts that are nearest to it and then their number."""
     parts, entries, width = codebooks.shape

@@ -14,6 +14,7 @@ from matchcast.llm.vector_codes import ProductQuantizer
 from matchcast.operators.frames import local_table
 from tests.llm.corpus import digest, stored_rows
 from tests.llm.embeddings import folder_with, unusable_rows
+from tests.support import count_jobs
 
 
 def distances(points, codebook):
@@ -133,3 +134,25 @@ def test_stored_codebooks_give_the_same_codes_and_vectors(spark, tmp_path, count
         for each in (fitted, stored)
     )
     assert first == second and len(first) == count
+
+
+def integer_rows(spark, vectors):
+    return local_table(spark, enumerate(vectors), "vec_id long, embedding array<long>")
+
+
+def test_further_rounds_equal_a_longer_fit(spark):
+    rows = integer_rows(spark, np.random.default_rng(1).integers(-99, 99, (300, 4)).tolist())
+    short, longer = (ProductQuantizer.fit(rows, 2, 5, rounds) for rounds in (1, 3))
+    assert short.codebooks.tolist() != longer.codebooks.tolist()
+    assert short.refined(rows, 2).codebooks.tolist() == longer.codebooks.tolist()
+    for unusable in ([], [None, [1, 2], [1, 2, 3, None]]):
+        unmoved = short.refined(integer_rows(spark, unusable), 2)
+        assert unmoved.codebooks.tolist() == short.codebooks.tolist()
+
+
+def test_entries_follow_drifted_vectors_and_rounds_end_when_they_rest(spark):
+    quantizer = ProductQuantizer(1, np.array([[[0], [100], [900]]]))
+    drifted = integer_rows(spark, [[-10], [-13], [120], [123]])
+    assert quantizer.refined(drifted, 50).codebooks.ravel().tolist() == [-12, 121, 900]
+    enough = count_jobs(spark, lambda: quantizer.refined(drifted, 2))
+    assert count_jobs(spark, lambda: quantizer.refined(drifted, 50)) == enough
