@@ -9,6 +9,9 @@ time but never changes a result.
 A filter that is too large to broadcast stays distributed. Each row then sends it a probe of three
 numbers, and the answers come back as bit maps to where the rows are stored, so that even then no
 unrepeated row moves.
+
+A corpus that grows is deduplicated batch by batch. Of the earlier results only the hashes are read,
+and only those that pass a filter of the new batch are counted and shuffled.
 """
 
 from __future__ import annotations
@@ -21,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchcast.operators.frames import column
-from matchcast.operators.joins import lookup
+from matchcast.operators.joins import bloom_filtered, lookup
 from matchcast.sources.workspace import materialize, materialize_bucketed
 
 RESULT_COLUMNS = ("keep_id", "group_size", "kept", "text_sha256")
@@ -50,6 +53,7 @@ def group_exact_duplicates(
     carry: Sequence[str] | None = None,
     rows_per_block: float = ROWS_PER_BLOCK,
     max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """Every row with ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` of its group.
 
@@ -57,6 +61,9 @@ def group_exact_duplicates(
     columns named in ``carry``, by default all, are stored once beside the hashes and come first.
     A filter of more than ``max_broadcast_blocks`` stays distributed; the result is the same.
 
+    ``earlier`` holds the results of earlier batches. A text among them stays with the row that was
+    kept then, even against a smaller id, and their rows count towards its size.
+
     Null and empty texts form one group, and texts of any length are hashed whole. A null id comes
     after all others. Of rows that tie on id and text exactly one is kept, and all count towards
     the size. An empty table stays empty, and a column named like a result is replaced.
@@ -71,11 +78,12 @@ def group_exact_duplicates(
         F.monotonically_increasing_id().alias("row_no"),
     )
     hashed = materialize_bucketed(numbered.withColumn("chunk", _chunk()), "chunk")
-    screened = flag_possible_repeats(hashed, rows_per_block, max_broadcast_blocks)
+    known = None if earlier is None else _earlier_groups(earlier, hashed)
+    screened = flag_possible_repeats(hashed, rows_per_block, max_broadcast_blocks, known)
     alone = screened.where(~F.col("may_repeat")).withColumns(
         {"keep_id": F.col("doc_id"), "group_size": F.lit(1).cast("long"), "kept": F.lit(True)}
     )
-    both = alone.unionByName(_grouped(screened.where("may_repeat")))
+    both = alone.unionByName(_grouped(screened.where("may_repeat"), known))
     with_digest = both.withColumn("text_sha256", F.lower(F.hex("digest")))
     return with_digest.select(*carried, *RESULT_COLUMNS).toDF(*names, *RESULT_COLUMNS)
 
@@ -89,18 +97,21 @@ def flag_possible_repeats(
     hashed: DataFrame,
     rows_per_block: float = ROWS_PER_BLOCK,
     max_broadcast_blocks: int = MAX_BROADCAST_BLOCKS,
+    known: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``may_repeat`` to rows of ``digest`` and ``row_no``: true wherever a digest repeats.
 
-    For a filter that stays distributed, the rows must be stored in buckets by their ``chunk``.
+    The digests of ``known`` count too. For a filter that stays distributed, the rows must be stored
+    in buckets by their ``chunk``.
     """
-    blocks, digest = int(hashed.count() / rows_per_block) + 1, F.col("digest")
-    placed = hashed.withColumn("block", F.pmod(F.xxhash64(digest), F.lit(blocks)))
+    digest = F.col("digest")
+    counted = hashed if known is None else hashed.select(digest).union(known.select(digest))
+    block = F.pmod(F.xxhash64(digest), F.lit(int(counted.count() / rows_per_block) + 1))
     cells = [_cell(digest, lane) for lane in range(_LANES)]
-    asking = placed.withColumn("cells", _interleaved(cells))
+    asking = hashed.withColumns({"block": block, "cells": _interleaved(cells)})
     may_repeat = F.col("cells").bitwiseAND(F.bitwise_not(F.zeroifnull("hit_twice"))) == 0
 
-    repeats = materialize(_cells_hit_twice(placed, cells))
+    repeats = materialize(_cells_hit_twice(counted.withColumn("block", block), cells))
     if repeats.count() <= max_broadcast_blocks:
         probed = asking.join(F.broadcast(repeats), "block", "left")
         return probed.select(*hashed.columns, may_repeat.alias("may_repeat"))
@@ -109,6 +120,15 @@ def flag_possible_repeats(
     return _flagged_in_place(hashed, answers.where(may_repeat))
 
 
+def _earlier_groups(earlier: DataFrame, hashed: DataFrame) -> DataFrame:
+    """The ``earlier_id`` and ``earlier_size`` of each digest that the new rows may have too."""
+    digests = earlier.select(F.unhex("text_sha256").alias("digest"), "keep_id")
+    key = F.xxhash64("digest").alias("key")
+    likely = bloom_filtered(digests.select("*", key), hashed.select(key), "key").groupBy("digest")
+    first, size = F.min(F.col("keep_id").cast("long")), F.count("*")
+    return materialize(likely.agg(first.alias("earlier_id"), size.alias("earlier_size")))
+
+
 def _chunk() -> Column:
     return F.shiftright("row_no", _CHUNK_SHIFT)
 
@@ -158,7 +178,7 @@ def _cells_hit_twice(placed: DataFrame, cells: Sequence[Column]) -> DataFrame:
     return counted.where("in_every_lane").drop("in_every_lane")
 
 
-def _grouped(suspects: DataFrame) -> DataFrame:
+def _grouped(suspects: DataFrame, known: DataFrame | None) -> DataFrame:
     """Add each row's group. A row's input partition is its salt.
 
     So a group of any size is first reduced to a row for each partition, and no task then gets more
@@ -171,9 +191,23 @@ def _grouped(suspects: DataFrame) -> DataFrame:
         F.min(F.min(precedence)).over(whole_group).alias("first"),
         F.sum(F.count("*")).over(whole_group).alias("group_size"),
     )
+    if known is not None:
+        groups = _continued(groups, known)
     return salted.join(groups.hint("merge"), ["digest", "origin"]).select(
         *suspects.columns,
         F.col("first.doc_id").alias("keep_id"),
         "group_size",
         (F.col("row_no") == F.col("first.row_no")).alias("kept"),
     )
+
+
+def _continued(groups: DataFrame, known: DataFrame) -> DataFrame:
+    """Let a known group begin with its earlier row, whose number no new row has."""
+    first, size = F.col("first"), F.col("earlier_size")
+    earlier_row = F.expr("struct(false AS lacks_id, earlier_id AS doc_id, -1L AS row_no)")
+    return groups.join(known, "digest", "left").select(
+        "digest",
+        "origin",
+        F.when(size.isNull(), first).otherwise(earlier_row).alias("first"),
+        (F.col("group_size") + F.zeroifnull(size)).alias("group_size"),
+    )

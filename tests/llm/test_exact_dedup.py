@@ -98,3 +98,28 @@ def test_other_columns_stay_and_clashing_ones_are_replaced(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert group_exact_duplicates(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("settings", [{}, {"max_broadcast_blocks": 0}])
+def test_each_batch_gets_the_groups_of_all_rows_so_far(spark, tmp_path, settings):
+    rows = [(n, "hot" if n % 3 == 0 else str(n % 701) if n % 50 else None) for n in range(900)]
+    earlier = None
+    for end in (300, 600, 900):
+        batch = documents(spark, rows[end - 300 : end], 3)
+        result = group_exact_duplicates(batch, earlier=earlier, **settings)
+        so_far = grouped_by_hand(rows[:end])
+        assert counted(result) == Counter(row for row in so_far if row[0] >= end - 300)
+        result.write.mode("append").parquet(str(tmp_path))
+        earlier = spark.read.parquet(str(tmp_path))
+    assert not re.search("Python|Arrow|RDD", physical_plan(result))
+
+
+def test_a_row_that_was_kept_earlier_is_never_displaced(spark):
+    earlier = group_exact_duplicates(documents(spark, [(9, "a b"), (None, ""), (8, "gone")]))
+    batch = documents(spark, [(1, "a\tb"), (1, "a b"), (2, None), (3, "new")])
+    result = group_exact_duplicates(batch, ["doc_id"], earlier=earlier).drop("text_sha256")
+    expected = [(1, 9, 3, False), (1, 9, 3, False), (2, None, 2, False), (3, 3, 1, True)]
+    assert sorted(result.collect()) == expected
+    assert group_exact_duplicates(batch.limit(0), earlier=earlier).collect() == []
+    first_batch = group_exact_duplicates(batch, earlier=earlier.limit(0))
+    assert counted(first_batch) == grouped_by_hand(batch.collect())
