@@ -113,6 +113,25 @@ def test_the_grid_search_covers_all_settings_and_marks_the_best(spark, sample_ta
     assert best.mean_mae < 0.9 * np.abs(goals - goals.mean()).mean()
 
 
+def test_each_run_records_how_many_trees_its_settings_need(whole_run):
+    for name, spec in MODEL_SPECS.items():
+        run, sign = whole_run.trained[name].run, -1 if spec.metric == "mae" else 1
+        curves = {(own["learning_rate"], own["depth"]): own for own in run["learning_curves"]}
+        for candidate in (own for own in run["candidates"] if own["trees"]):
+            curve = curves[candidate["learning_rate"], candidate["depth"]]
+            assert sign * (curve["best_score"] - candidate["mean_score"]) >= -1e-9
+            assert 10 <= curve["enough_trees"] <= curve["best_trees"] <= 200
+
+
+def test_each_player_curve_has_twenty_points_and_one_best(spark, tiny_tables):
+    points = training.player_learning_curves(spark, tiny_tables).toPandas()
+    curves = points.groupby(["learning_rate", "depth"])
+    assert len(curves) == 4
+    for _, curve in curves:
+        assert sorted(curve.trees) == list(range(10, 201, 10))
+        assert curve.mean_score[curve.is_best].tolist() == [curve.mean_score.max()]
+
+
 def test_first_half_goals_matter_most(spark, sample_tables):
     ranked = training.boosted_feature_importance(spark, sample_tables).sort("feature_no").toPandas()
     assert tuple(ranked.feature[:6]) == SHOT_FEATURES and ranked.feature[6:].is_monotonic_increasing
