@@ -52,11 +52,6 @@ class Bins:
         """The greatest value that falls into each bin."""
         return np.concatenate([np.append(cuts, np.inf) for cuts in self.cuts])
 
-    @property
-    def no_split(self) -> int:
-        """A bin that no row lies above."""
-        return len(self.features) - 1
-
 
 def _half_way(values: np.ndarray) -> np.ndarray:
     low, high = values[:-1], values[1:]

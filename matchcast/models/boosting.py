@@ -1,9 +1,10 @@
 """Gradient boosting in which one pass over the examples serves every model, setting and fold.
 
-The examples are binned once and stay partitioned, each with its running prediction, the margin,
-under every fit. A pass is one Spark job that sums gradients by fit, node, feature and bin. Only
-those sums reach the Spark driver; their size depends on the settings and not on the rows. The
-number of passes depends on nothing but the longest and the deepest setting.
+The examples are binned once and merged into patterns. These stay partitioned, each with its running
+prediction, the margin, under every fit. A pass sums gradients by fit, node, feature and bin, and
+executors choose the splits from those sums. Only the splits reach the Spark driver; their size
+depends on the settings and not on the rows or bins. The number of passes depends on nothing but the
+longest and the deepest setting.
 
 Every ``TREES_PER_CHECKPOINT`` trees the margins are written to the shared folder. Between those
 writes a pass changes nothing, so a lost executor costs only the tasks that it was running. If the
@@ -25,24 +26,27 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.models import histograms
+from matchcast.models import histograms, patterns
 from matchcast.models.binning import Bins
 from matchcast.models.ensembles import BoostedTrees, PlainTree
 from matchcast.models.examples import NO_FOLD, ExampleTable
-from matchcast.models.growth import Cohort, ErrorSums, Fit
-from matchcast.models.histograms import Layout, Request
+from matchcast.models.growth import Cohort, ErrorSums, Fit, gradient_grain
+from matchcast.models.histograms import Request
+from matchcast.models.patterns import Layout
 from matchcast.models.progress import Progress, nested, part_of
 from matchcast.models.specs import Candidate
+from matchcast.models.splits import ANSWER_SCHEMA, Answer, answer_requests
 from matchcast.operators.frames import union_sources
 from matchcast.session import run_concurrently
-from matchcast.sources.workspace import cached_copy
+from matchcast.sources.workspace import cached_blocks, materialize, scratch_scope
 
 TREES_PER_CHECKPOINT = 16
 # The held-out rows are also scored after every so many trees, which takes no pass of its own.
 TREES_PER_CURVE_POINT = 10
-# The most partial sums that one task, or the Spark driver, adds up.
+# The most partial sums of one request that a task adds up.
 FAN_IN = 16
-# A task's work in cells, lanes times examples: the least that pays for its sums, and the most.
+# A task's work in cells, lanes times patterns plus examples: the least that pays for merging its
+# sums, and the most.
 MIN_TASK_CELLS, MAX_TASK_CELLS = 2**16, 2**24
 
 
@@ -107,12 +111,13 @@ def boost(trials: Sequence[Trial], progress_folder: str | None = None) -> Sweep:
         return Sweep()
     spark = trials[0].table.rows.sparkSession
     sharing_bins = _grouped(trials, lambda trial: (trial.table, trial.candidate.max_bins))
-    tables = run_concurrently(
-        spark, *(partial(_BinnedTable, *own, progress_folder) for own in enumerate(sharing_bins))
-    )
+    binnings = (partial(_BinnedTable, *own, progress_folder) for own in enumerate(sharing_bins))
+    with scratch_scope():
+        tables = run_concurrently(spark, *binnings)
+        margins = _Margins(tables)
     cohorts = [cohort for table in tables for cohort in table.cohorts]
 
-    with closing(_Margins(tables)) as margins:
+    with closing(margins):
         while not all(cohort.is_done for cohort in cohorts):
             if max(cohort.backlog for cohort in cohorts) > TREES_PER_CHECKPOINT:
                 margins.checkpoint(_requests(tables))
@@ -121,8 +126,8 @@ def boost(trials: Sequence[Trial], progress_folder: str | None = None) -> Sweep:
                 for table in tables:
                     table.save_progress()
             requests = _requests(tables)
-            for number, sums in margins.summed(requests).items():
-                cohorts[number].advance(requests[number], sums)
+            for number, answer in margins.summed(requests).items():
+                cohorts[number].advance(requests[number], answer)
     for table in tables:
         table.save_progress()
     return Sweep({trial: cohort for table in tables for trial, cohort in table.cohort_of.items()})
@@ -163,16 +168,20 @@ class _BinnedTable:
             self.cohort_of.update(dict.fromkeys(alike, self.cohorts[-1]))
         for place, cohort in enumerate(self.cohorts if saved else []):
             cohort.resume(part_of(saved, f"cohort{place}"))
-        self.layout = Layout(bins.starts, sum(cohort.lanes for cohort in self.cohorts))
 
-        cells = table.rows.count() * self.layout.lanes
-        cores = table.rows.sparkSession.sparkContext.defaultParallelism
-        tasks = math.ceil(np.clip(cores, cells / MAX_TASK_CELLS, cells / MIN_TASK_CELLS))
-        examples = table.rows.select("fold", "weight", *table.columns, *table.label_columns)
-        self.rows = examples.repartition(tasks).mapInArrow(
-            partial(histograms.bin_examples, number, bins.cuts, self.layout),
-            histograms.STATE_SCHEMA,
+        views = table.by_target.values()
+        self.layout = Layout(
+            bins.starts,
+            sum(cohort.lanes for cohort in self.cohorts),
+            table.classes or 1,
+            np.array([gradient_grain(view) if view.folds else 1.0 for view in views]),
+            np.unique([trial.held_out for trial in trials]),
         )
+        examples = table.rows.select("fold", "weight", *table.columns, *table.label_columns)
+        binning = partial(patterns.bin_examples, number, bins.cuts, self.layout)
+        self.rows = materialize(examples.mapInArrow(binning, patterns.BINNED_SCHEMA))
+        cells = F.approx_count_distinct("pattern") * self.layout.lanes + F.count("*")
+        (self.cells,) = self.rows.agg(cells).first()
 
     def save_progress(self) -> None:
         if self._progress:
@@ -190,27 +199,53 @@ def _requests(tables: Sequence[_BinnedTable]) -> list[Request]:
     ]
 
 
+def _dealt(tables: Sequence[_BinnedTable], tasks: int) -> DataFrame:
+    """All binned examples in tasks of equal work, each with whole patterns of few tables."""
+    ends, slots = list(accumulate(table.cells for table in tables)), []
+    for table, end in zip(tables, ends):
+        cell = end - 1 - F.pmod(F.xxhash64("pattern"), F.lit(table.cells))
+        slots.append(table.rows.withColumn("task", (cell * tasks / ends[-1]).cast("int")))
+    return union_sources(slots).repartitionById(tasks, "task").drop("task")
+
+
 class _Margins:
-    """The binned examples of all tables with their margins, stored and cached."""
+    """The blocks of all tables with their margins, stored and cached."""
 
     def __init__(self, tables: Sequence[_BinnedTable]):
         self._layouts, self._copy = [table.layout for table in tables], ExitStack()
-        self._replace(union_sources(table.rows for table in tables))
-
-    def summed(self, requests: Sequence[Request]) -> dict[int, np.ndarray]:
+        cells = sum(table.cells for table in tables)
+        cores = tables[0].rows.sparkSession.sparkContext.defaultParallelism
+        waves = math.ceil(cells / (cores * MAX_TASK_CELLS))
+        self._partitions = min(waves * cores, math.ceil(cells / MIN_TASK_CELLS))
+        in_order = _dealt(tables, self._partitions).sortWithinPartitions("table", "pattern")
+        packing = partial(patterns.pack_blocks, self._layouts)
+        self._replace(in_order.mapInArrow(packing, patterns.BLOCK_SCHEMA))
+
+    def summed(self, requests: Sequence[Request]) -> dict[int, Answer]:
         """One pass. The partitions' sums meet in a tree, so that no process gets many of them."""
+        is_scored = any(request.is_scored for request in requests)
+        blocks, parts = self._rows if is_scored else self._rows.drop("examples"), self._partitions
         work = partial(histograms.sum_partition, self._layouts, requests)
-        sums, parts = self._rows.mapInArrow(work, histograms.SUMS_SCHEMA), self._partitions
-        while parts > FAN_IN:
-            parts = math.ceil(parts / FAN_IN)
-            numbered = sums.withColumn("origin", F.spark_partition_id())
-            dealt = numbered.repartitionById(parts, "origin").drop("origin")
-            sums = dealt.mapInArrow(histograms.merge_sums, histograms.SUMS_SCHEMA)
-        return histograms.add_up(sums.toArrow().to_batches())
+        without_trees = [request._replace(recent=()) for request in requests]
+        answer = partial(answer_requests, self._layouts, without_trees)
+        if parts == 1:
+            answers = blocks.mapInArrow(lambda batches: answer(work(batches)), ANSWER_SCHEMA)
+        else:
+            sums = blocks.mapInArrow(work, histograms.SUMS_SCHEMA)
+            while parts > FAN_IN:
+                parts = math.ceil(parts / FAN_IN)
+                neighbours = (F.spark_partition_id() / FAN_IN).cast("int")
+                numbered = sums.withColumn("task", neighbours * len(requests) + F.col("request"))
+                dealt = numbered.repartitionById(parts * len(requests), F.col("task").cast("int"))
+                sums = dealt.drop("task").mapInArrow(histograms.merge_sums, histograms.SUMS_SCHEMA)
+            tasks = min(len(requests), self._partitions)
+            dealt = sums.repartitionById(tasks, F.col("request").cast("int"))
+            answers = dealt.mapInArrow(answer, ANSWER_SCHEMA)
+        return {number: Answer.unpacked(content) for number, content in answers.collect()}
 
     def checkpoint(self, requests: Sequence[Request]) -> None:
         work = partial(histograms.apply_recent_trees, self._layouts, requests)
-        self._replace(self._rows.mapInArrow(work, histograms.STATE_SCHEMA))
+        self._replace(self._rows.mapInArrow(work, patterns.BLOCK_SCHEMA))
 
     def close(self) -> None:
         self._copy.close()
@@ -218,5 +253,4 @@ class _Margins:
     def _replace(self, rows: DataFrame) -> None:
         with self._copy:
             self._copy = ExitStack()
-            self._rows = self._copy.enter_context(cached_copy(rows))
-        self._partitions = self._rows.rdd.getNumPartitions()
+            self._rows = self._copy.enter_context(cached_blocks(rows, self._partitions))

@@ -1,4 +1,4 @@
-"""Choosing splits from summed histograms, for many boosting fits at once."""
+"""Growing trees level by level, for many boosting fits at once."""
 
 from __future__ import annotations
 
@@ -11,9 +11,8 @@ from matchcast.models.binning import Bins
 from matchcast.models.examples import Examples, ExampleTable
 from matchcast.models.histograms import Frontier, Request, Tree
 from matchcast.models.progress import State, nested, part_of
+from matchcast.models.splits import Answer, Level, best_constant
 
-# Each side of a split needs this much curvature, which for a regression is one row.
-MIN_CHILD_WEIGHT = 1.0
 # The L2 penalty on a classifier's leaves, whose curvature vanishes where it is sure.
 CLASSIFIER_PENALTY = 1.0
 # Gradients keep this many bits of the labels' range, which leaves 25 for exact sums.
@@ -47,36 +46,9 @@ class _Sapling:
         self.gains = np.zeros((lanes, 0))
         self.sums = np.zeros((lanes, 1), complex)
 
-    def frontier(self) -> Frontier:
-        """The heaviest node is not counted, since it is what the others leave of the root."""
-        return Frontier(self.splits, self.sums.imag.argmax(axis=1))
-
-    def deepen(self, histograms: np.ndarray, bins: Bins, penalty: float) -> None:
-        """Split each node where it gains most: on a tie at the first feature's lowest cut."""
-        whole = histograms[..., : bins.starts[1]].sum(axis=2, keepdims=True)
-        left = histograms.cumsum(axis=2) - whole * bins.features
-        right = whole - left
-        gains = _worth(left, penalty) + _worth(right, penalty)
-        gains[np.minimum(left.imag, right.imag) < MIN_CHILD_WEIGHT] = 0
-        best, unsplit = gains.argmax(axis=2, keepdims=True), _worth(whole, penalty)
-        gain = np.take_along_axis(gains, best, axis=2) - unsplit
-        is_gain = gain > 1e-12 * unsplit
-        best = np.where(is_gain, best, bins.no_split)
-        to_left = np.take_along_axis(left, best, axis=2)
-
-        narrowest = np.min_scalar_type(bins.no_split)
-        self.splits = np.hstack([self.splits, best[..., 0]]).astype(narrowest)
-        self.gains = np.hstack([self.gains, np.where(is_gain, gain, 0)[..., 0]])
-        self.sums = np.concatenate([to_left, whole - to_left], axis=2).reshape(len(best), -1)
-
-
-def _worth(sums: np.ndarray, penalty: float) -> np.ndarray:
-    """By how much the best constant lowers the loss of rows with these sums."""
-    return sums.real * _best_constant(sums, penalty)
-
-
-def _best_constant(sums: np.ndarray, penalty: float) -> np.ndarray:
-    return sums.real / np.maximum(sums.imag + penalty, MIN_CHILD_WEIGHT)
+    def deepen(self, level: Level) -> None:
+        self.splits = np.hstack([self.splits, level.splits]).astype(level.splits.dtype)
+        self.gains, self.sums = np.hstack([self.gains, level.gains]), level.sums
 
 
 class Cohort:
@@ -105,19 +77,18 @@ class Cohort:
         examples = [table.by_target[fit.target] for fit in fits]
         self._targets = np.array([table.targets.index(fit.target) for fit in fits])
         self._held_out = np.array([fit.held_out for fit in fits])
-        self._grains = np.array(list(map(_grain, examples)))
         self._rates = np.repeat([fit.learning_rate for fit in fits], self.outputs)[:, None]
 
         means = np.array([own.label_mean(fit.held_out) for own, fit in zip(examples, fits)])
         starts = np.log(np.maximum(means, ABSENT_CLASS_SHARE)) if table.classes else means
-        self.starts = (np.rint(starts.T / self._grains) * self._grains).T.reshape(-1, 1)
+        grains = np.array(list(map(gradient_grain, examples)))
+        self.starts = (np.rint(starts.T / grains) * grains).T.reshape(-1, 1)
 
         self.trees: list[Tree] = []
         self.gains: list[np.ndarray] = []
         self.errors: dict[int, list[ErrorSums]] = {}
         self._recent = [Tree(_Sapling(self.lanes).splits, self.starts)]
         self._growing: list[_Sapling] = []
-        self._root: np.ndarray | None = None
 
     @property
     def is_done(self) -> bool:
@@ -141,12 +112,12 @@ class Cohort:
         }
         for age, sapling in enumerate(self._growing):
             state |= nested(f"sapling{age}", vars(sapling))
-        return state if self._root is None else {**state, "root": self._root}
+        return state
 
     def resume(self, state: State) -> None:
         """Go on from the ``state`` of an equal cohort. The margins have all its trees to add."""
         self.trees = list(map(Tree, state["splits"], state["leaves"]))
-        self.gains, self._root = list(state["gains"]), state.get("root")
+        self.gains = list(state["gains"])
         self._recent += self.trees
         for size, errors in part_of(state, "errors").items():
             self.errors[int(size)] = [ErrorSums(*own) for own in errors.tolist()]
@@ -156,53 +127,41 @@ class Cohort:
 
     def request(self, table: int, first_lane: int) -> Request:
         """What the next pass must sum, given where this cohort's margins are stored."""
-        frontiers = [sapling.frontier() for sapling in self._growing]
-        if self._root is None and len(self.trees) < max(self._sizes):
-            frontiers.append(Frontier(_Sapling(self.lanes).splits, np.full(self.lanes, -1)))
         return Request(
             table,
             slice(first_lane, first_lane + self.lanes),
             self._targets,
             self._held_out,
-            self._grains,
+            self._penalty,
             self._recent,
-            frontiers,
+            [Frontier(sapling.splits) for sapling in self._next_saplings()],
             is_scored=len(self.trees) in self._sizes - self.errors.keys(),
         )
 
-    def advance(self, request: Request, sums: np.ndarray) -> None:
+    def advance(self, request: Request, answer: Answer) -> None:
         """Take in the answer to a request."""
-        errors, cells = request.parts(sums, len(self.bins.features))
         if request.is_scored:
-            self.errors[len(self.trees)] = [ErrorSums(*own) for own in errors.tolist()]
-        if not request.frontiers:
-            return
-
-        ends = np.cumsum([frontier.nodes for frontier in request.frontiers])
-        histograms = np.split(cells, ends[:-1], axis=1)
-        if self._root is None:
-            self._root = histograms.pop()
-        for own, frontier in zip(histograms, request.frontiers):
-            own[np.arange(self.lanes), frontier.skipped] = self._root[:, 0] - own.sum(axis=1)
+            self.errors[len(self.trees)] = [ErrorSums(*own) for own in answer.errors.tolist()]
+        self._growing = self._next_saplings()
+        for sapling, level in zip(self._growing, answer.levels, strict=True):
+            sapling.deepen(level)
+        if self._growing and self._growing[0].sums.shape[1] == 2**self._depth:
+            self._finish(self._growing.pop(0))
 
+    def _next_saplings(self) -> list[_Sapling]:
+        """The trees that the next pass deepens: the unfinished ones, and a new one if it is due."""
         begun = len(self.trees) + len(self._growing)
-        if begun < max(self._sizes) and (self._overlap or not self._growing):
-            self._growing.append(_Sapling(self.lanes))
-            histograms.append(self._root)
-        for sapling, own in zip(self._growing, histograms, strict=True):
-            sapling.deepen(own, self.bins, self._penalty)
-        if self._growing[0].sums.shape[1] == 2**self._depth:
-            self._finish(self._growing.pop(0))
+        is_due = begun < max(self._sizes) and (self._overlap or not self._growing)
+        return [*self._growing, _Sapling(self.lanes)] if is_due else self._growing
 
     def _finish(self, sapling: _Sapling) -> None:
-        tree = Tree(sapling.splits, self._rates * _best_constant(sapling.sums, self._penalty))
+        tree = Tree(sapling.splits, self._rates * best_constant(sapling.sums, self._penalty))
         self.trees.append(tree)
         self.gains.append(sapling.gains)
         self._recent = [*self._recent, tree]
-        self._root = None
 
 
-def _grain(examples: Examples) -> float:
+def gradient_grain(examples: Examples) -> float:
     """The power of two that gradients are rounded to."""
     spread = examples.highest_label - examples.lowest_label
     scale = 1.0 if examples.classes else spread or abs(examples.lowest_label) / 2**GRADIENT_BITS

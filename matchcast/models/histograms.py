@@ -1,40 +1,40 @@
-"""The tasks of boosting: bin examples, move their predictions on and sum their gradients.
+"""The tasks of boosting: move the predictions of blocks of patterns on and sum their gradients.
 
 A *lane* is one chain of trees: a regression has one, and a classifier one for each class. All
-lanes of a table see the same binned rows, so a task treats them together, as arrays of lanes by
-rows. A tree is complete and lies in heap order; each split is the bin above which rows go right.
+lanes of a table see the same patterns, so a task treats them together, as arrays of lanes by
+patterns. A tree is complete and lies in heap order; each split is the bin above which rows go
+right.
 """
 
 from __future__ import annotations
 
+import math
+import pickle
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import pairwise
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+from matchcast.models.patterns import Layout, block_row
 from matchcast.session import ship_with_tasks
 from matchcast.workers import freeze_imports
 
 ship_with_tasks(__name__)
 
-STATE_SCHEMA = "table int, fold int, weight long, labels binary, bins binary, margins binary"
 SUMS_SCHEMA = "request long, size long, sums binary"
 
-# The cells, lanes times rows, that are worked on at once. They then fit the processor's cache.
-BLOCK_CELLS = 2**16
+# The cells, lanes times patterns, that are worked on at once. They then fit the processor's cache.
+CELLS_AT_ONCE = 2**15
+# The trees that are added to one lane's margins while these are in that cache.
+TREES_AT_ONCE = 16
+# The nodes of several trees are counted in one go, if they make at most this many combinations.
+JOINT_NODES = 32
 # The sums over a fit's held-out rows: weight, absolute error, squared error and exact hits.
 ERROR_SUMS = 4
 
 
-class Layout(NamedTuple):
-    """The first bin of each feature of a table, and the number of its lanes."""
-
-    bin_starts: np.ndarray
-    lanes: int
-
-
 class Tree(NamedTuple):
     """One finished tree for each lane."""
 
@@ -43,10 +43,9 @@ class Tree(NamedTuple):
 
 
 class Frontier(NamedTuple):
-    """The upper levels of one tree for each lane, and the node below them that is not counted."""
+    """The upper levels of one tree for each lane."""
 
     splits: np.ndarray
-    skipped: np.ndarray
 
     @property
     def nodes(self) -> int:
@@ -56,15 +55,15 @@ class Frontier(NamedTuple):
 class Request(NamedTuple):
     """What one pass is to sum for some fits on one table.
 
-    ``targets``, ``held_out`` and ``grains`` have an entry for each fit. ``recent`` holds the trees
-    that the stored margins do not include yet.
+    ``targets`` and ``held_out`` have an entry for each fit, and ``penalty`` is that of their
+    leaves. ``recent`` holds the trees that the stored margins do not include yet.
     """
 
     table: int
     lanes: slice
     targets: np.ndarray
     held_out: np.ndarray
-    grains: np.ndarray
+    penalty: float
     recent: Sequence[Tree]
     frontiers: Sequence[Frontier]
     is_scored: bool
@@ -76,142 +75,175 @@ class Request(NamedTuple):
     def empty_sums(self, bins: int) -> np.ndarray:
         return np.zeros(ERROR_SUMS * len(self.targets) + 2 * np.prod(self.shape(bins)))
 
-    def parts(self, sums: np.ndarray, bins: int) -> tuple[np.ndarray, np.ndarray]:
-        """Views of each fit's error sums and of the histograms.
+    def parts(self, sums: np.ndarray, bins: int) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Views of each fit's error sums and of each frontier's histograms.
 
         A cell is one complex number, ``gradient + curvature * 1j``, so one addition sums both.
         """
         errors, cells = np.split(sums, [ERROR_SUMS * len(self.targets)])
-        return errors.reshape(-1, ERROR_SUMS), cells.view(complex).reshape(self.shape(bins))
+        ends = np.cumsum([frontier.nodes for frontier in self.frontiers], dtype=int)
+        histograms = np.split(cells.view(complex).reshape(self.shape(bins)), ends, axis=1)
+        return errors.reshape(-1, ERROR_SUMS), histograms[:-1]
 
 
 class _Block:
-    """Some rows of one table, each array with the rows along its last axis."""
-
-    def __init__(self, rows: pa.RecordBatch, layout: Layout):
-        self.folds, self.weights = rows["fold"].to_numpy(), rows["weight"].to_numpy()
-        self.labels = _unpacked(rows["labels"], np.float64)
-        self.margins = _unpacked(rows["margins"], np.float64)
-        self.bins = _unpacked(rows["bins"], np.int32)
-        ranges = (np.arange(*ends, dtype=np.int32) for ends in pairwise(layout.bin_starts))
-        self.above = np.concatenate(
-            [np.packbits(own > each[:, None], axis=1) for own, each in zip(self.bins, ranges)]
-        )
-
-    def route(self, splits: np.ndarray) -> np.ndarray:
-        """The node below the given levels that each row reaches in each lane.
-
-        A node's rows are a bit set, so splitting it is one AND for eight rows.
+    """Some patterns of one table, each array with the patterns along its last axis."""
+
+    def __init__(self, row: pa.RecordBatch, layout: Layout):
+        self.row, self.layout = row, layout
+        stored = pickle.loads(row["patterns"][0].as_buffer())
+        self.above, bundles, self.rests, self.weights, self.totals = stored
+        self.bundles = [(codes, *_membership(own)) for codes, own in bundles]
+        self.size, self._first_cells = self.rests.shape[1], {}
+        margins, shape = np.frombuffer(row["margins"][0].as_buffer()), (layout.lanes, self.size)
+        self.margins = margins.reshape(shape).copy() if margins.size else np.zeros(shape)
+
+    def route(self, *trees: np.ndarray) -> np.ndarray:
+        """The node below some splits that each pattern reaches in each lane.
+
+        For several trees it is the combination of nodes, with the first tree's in the top bits. A
+        node's patterns are a bit set, so splitting it is one AND for eight of them.
         """
-        lanes, inner = splits.shape
-        reached = np.zeros((lanes, len(self.folds)), np.min_scalar_type(inner))
-        members = np.full((1, lanes, self.above.shape[1]), 0xFF, np.uint8)
-        while (width := len(members)) <= inner:
-            children = np.empty((width, 2, *members.shape[1:]), np.uint8)
-            above = self.above.take(splits.T[width - 1 : 2 * width - 1], axis=0)
-            right = np.bitwise_and(members, above, out=children[:, 1])
-            np.bitwise_xor(members, right, out=children[:, 0])
-            reached += reached
-            reached |= np.unpackbits(np.bitwise_or.reduce(right), axis=1, count=len(self.folds))
-            members = children.reshape(2 * width, lanes, -1)
+        lanes, combinations = len(trees[0]), math.prod(splits.shape[1] + 1 for splits in trees)
+        reached = np.zeros((lanes, self.size), np.min_scalar_type(combinations - 1))
+        for splits in trees:
+            turns = []
+            while (width := 2 ** len(turns)) <= splits.shape[1]:
+                right = self.above.take(splits.T[width - 1 : 2 * width - 1], axis=0)
+                # Each earlier turn picks the half of the level's nodes that a pattern lies in.
+                for turn in turns:
+                    right, other = right[: len(right) // 2], right[len(right) // 2 :]
+                    other ^= right
+                    other &= turn
+                    right ^= other
+                turns.append(right[0])
+                reached += reached
+                reached |= np.unpackbits(right[0], axis=1, count=self.size)
         return reached
 
     def catch_up(self, request: Request) -> None:
         """Add a request's recent trees to its margins."""
-        margins = self.margins[request.lanes]
-        for splits, leaves in request.recent:
-            first_leaves = np.arange(0, leaves.size, leaves.shape[1])[:, None]
-            margins += leaves.take(first_leaves + self.route(splits), mode="clip")
+        for trees in batched(request.recent, TREES_AT_ONCE):
+            reached = [self.route(tree.splits) for tree in trees]
+            for lane, margins in enumerate(self.margins[request.lanes]):
+                for tree, leaves in zip(trees, reached):
+                    margins += tree.leaves[lane].take(leaves[lane], mode="clip")
 
     def add_sums(self, request: Request, sums: np.ndarray) -> None:
         errors, histograms = request.parts(sums, len(self.above))
-        labels = self.labels[request.targets]
-        weights = np.where(np.isnan(labels), 0.0, self.weights)
-        labels = np.nan_to_num(labels)
-        margins = self.margins[request.lanes].reshape(len(labels), -1, len(self.folds))
-        is_held_out = self.folds == request.held_out[:, None]
+        margins = self.margins[request.lanes].reshape(len(errors), -1, self.size)
         if request.is_scored:
-            errors += _error_sums(labels, margins, weights * is_held_out)
+            examples = pickle.loads(self.row["examples"][0].as_buffer())
+            for fit, held_out in enumerate(zip(request.targets, request.held_out)):
+                errors[fit] += _error_sums(margins[fit], *examples[held_out])
         if request.frontiers:
-            slopes = _slopes(labels, margins, request.grains) * (weights * ~is_held_out)[:, None]
-            self._count(request.frontiers, slopes.reshape(len(histograms), -1), histograms)
-
-    def _count(
-        self, frontiers: Sequence[Frontier], slopes: np.ndarray, histograms: np.ndarray
-    ) -> None:
-        _, nodes, bins = histograms.shape
-        cells, matters, first_node = histograms.reshape(-1), slopes != 0, 0
-        for frontier in frontiers:
-            reached = self.route(frontier.splits)
-            counted = np.flatnonzero(matters & (reached != frontier.skipped[:, None]))
-            lanes = counted // len(self.folds)
-            rows, values = counted - lanes * len(self.folds), slopes.take(counted)
-            first_cells = (lanes * nodes + first_node + reached.take(counted)) * bins
-            for feature_bins in self.bins:
-                np.add.at(cells, first_cells + feature_bins.take(rows), values)
-            first_node += frontier.nodes
-
-
-def _slopes(labels: np.ndarray, margins: np.ndarray, grains: np.ndarray) -> np.ndarray:
-    """The loss's negative gradient and curvature: squared error, or for several outputs softmax.
-
-    Both are rounded to a power of two, the fit's grain. Their sums are then exact, and so the
-    trees are the same however the rows are partitioned and in whatever order tasks finish.
-    """
-    outputs, grains = margins.shape[1], grains[:, None, None]
-    slopes = np.empty(margins.shape, complex)
-    if outputs == 1:
-        gradients, slopes.imag = labels[:, None] - margins, 1
-    else:
-        chances = np.exp(margins - margins.max(axis=1, keepdims=True))
-        chances /= chances.sum(axis=1, keepdims=True)
-        gradients = (labels[:, None] == np.arange(outputs)[:, None]) - chances
-        slopes.imag = np.rint(2 * chances * (1 - chances) / grains) * grains
-    slopes.real = np.rint(gradients / grains) * grains
-    return slopes
-
-
-def _error_sums(labels: np.ndarray, margins: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    errors = np.abs(labels - (margins[:, 0] if margins.shape[1] == 1 else margins.argmax(axis=1)))
-    terms = (1, errors, errors**2, errors == 0)
-    return np.column_stack([(weights * term).sum(axis=1) for term in terms])
-
-
-def bin_examples(
-    table: int, cuts: Sequence[np.ndarray], layout: Layout, batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Rows of fold, weight, features and labels as rows of ``STATE_SCHEMA`` with zero margins."""
-    for batch in batches:
-        fold, weight, *columns = batch.columns
-        values = [column.to_numpy(zero_copy_only=False) for column in columns]
-        bins = [at + own.searchsorted(x) for at, own, x in zip(layout.bin_starts, cuts, values)]
-        yield pa.record_batch(
-            {
-                "table": np.full(len(batch), table, np.int32),
-                "fold": fold.cast(pa.int32()),
-                "weight": weight,
-                "labels": _packed(np.array(values[len(cuts) :])),
-                "bins": _packed(np.array(bins, np.int32)),
-                "margins": _packed(np.zeros((layout.lanes, len(batch)))),
-            }
-        )
+            self._count(request, margins, histograms)
+
+    def _count(self, request: Request, margins: np.ndarray, histograms: list[np.ndarray]) -> None:
+        groups, outputs = _counted_together(request.frontiers), self.layout.outputs
+        reached = [self.route(*(request.frontiers[at].splits for at in own)) for own in groups]
+        step = max(CELLS_AT_ONCE // (outputs * self.size), 1)
+        for first in range(0, len(margins), step):
+            fits = slice(first, first + step)
+            lanes = slice(fits.start * outputs, fits.stop * outputs)
+            slopes = self._slopes(margins[fits], request.targets[fits], request.held_out[fits])
+            for group, nodes in zip(groups, reached):
+                widths = [request.frontiers[at].nodes for at in group]
+                joint = self._by_bin(slopes, nodes[lanes], math.prod(widths))
+                for at, width in zip(group, widths):
+                    joint = joint.reshape(len(joint), width, -1, len(self.above))
+                    histograms[at][lanes] += joint.sum(axis=2)
+                    joint = joint.sum(axis=1)
+
+    def _by_bin(self, slopes: np.ndarray, reached: np.ndarray, nodes: int) -> np.ndarray:
+        """Slopes summed by lane, node and bin. A pattern is counted once for each bundle."""
+        width = len(reached) * nodes
+        places = reached.astype(np.intp)
+        places[1:] += np.arange(nodes, width, nodes)[:, None]
+        by_bin, index = np.zeros((len(self.above), 2 * width)), np.empty_like(places)
+        if width not in self._first_cells:
+            self._first_cells[width] = [own[0].astype(np.intp) * width for own in self.bundles]
+        for first_cells, (_, bins, membership) in zip(self._first_cells[width], self.bundles):
+            cells = np.zeros((membership.shape[1], 2 * width))
+            np.add(first_cells, places, out=index)
+            np.add.at(cells.reshape(-1).view(complex), index.reshape(-1), slopes.reshape(-1))
+            by_bin[bins] = membership @ cells
+        return by_bin.view(complex).T.copy().reshape(len(reached), nodes, -1)
+
+    def _slopes(self, margins: np.ndarray, targets: np.ndarray, held_out: np.ndarray) -> np.ndarray:
+        """The negative gradient and curvature of squared error, or for several outputs of softmax.
+
+        Those of each example are rounded to a power of two, the target's grain. Their sums are then
+        exact, and so the trees are the same however the rows are partitioned and in whatever order
+        tasks finish.
+        """
+        grains = self.layout.grains[targets, None, None]
+        seen = targets, self.layout.folds.searchsorted(held_out)
+        weights, slopes = self.weights[seen], np.empty(margins.shape, complex)
+        if self.layout.outputs == 1:
+            missing, slopes.imag = self.rests[targets, None] - margins, weights
+        else:
+            chances = np.exp(margins - margins.max(axis=1, keepdims=True))
+            chances /= chances.sum(axis=1, keepdims=True)
+            missing, slopes.imag = -chances, _weighed(2 * chances * (1 - chances), grains, weights)
+        np.add(self.totals[seen], _weighed(missing, grains, weights), out=slopes.real)
+        return slopes
+
+
+def _weighed(values: np.ndarray, grains: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Round values to their grains and multiply them by their weights, in place."""
+    values /= grains
+    np.rint(values, out=values)
+    values *= grains
+    values *= weights
+    return values
+
+
+def _membership(combinations: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bins that occur in a bundle, and for each a 1 at the combinations that have it."""
+    bins, places = np.unique(combinations.ravel(), return_inverse=True)
+    membership = np.zeros((len(bins), combinations.shape[1]))
+    membership[places.reshape(combinations.shape), np.arange(combinations.shape[1])] = 1
+    return bins, membership
+
+
+def _counted_together(frontiers: Sequence[Frontier]) -> list[list[int]]:
+    """The places of the frontiers, in groups of at most ``JOINT_NODES`` combinations of nodes."""
+    groups = []
+    for place, frontier in enumerate(frontiers):
+        for group in groups:
+            if frontier.nodes * math.prod(frontiers[at].nodes for at in group) <= JOINT_NODES:
+                group.append(place)
+                break
+        else:
+            groups.append([place])
+    return groups
+
+
+def _error_sums(
+    margins: np.ndarray, patterns: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> list[float]:
+    outputs = margins[0] if len(margins) == 1 else margins.argmax(axis=0).astype(float)
+    errors, weights = np.abs(labels - outputs.take(patterns)), weights.astype(float)
+    return [(weights * term).sum() for term in (1, errors, errors**2, errors == 0)]
 
 
 def apply_recent_trees(
     layouts: Sequence[Layout], requests: Sequence[Request], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows with margins that include the requests' recent trees."""
-    for rows, block, _ in _current_blocks(layouts, requests, batches):
-        yield rows.drop_columns("margins").append_column("margins", _packed(block.margins))
+    """The same blocks with margins that include the requests' recent trees."""
+    for block, _ in _current_blocks(layouts, requests, batches):
+        kept = (block.row[name][0].as_py() for name in ("table", "patterns", "examples"))
+        yield block_row(*kept, block.margins.tobytes())
 
 
 def sum_partition(
     layouts: Sequence[Layout], requests: Sequence[Request], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A row of ``SUMS_SCHEMA`` for each request that has rows here, however many they are."""
+    """A row of ``SUMS_SCHEMA`` for each request that has blocks here, however many they are."""
     freeze_imports()
     totals = {}
-    for _, block, numbers in _current_blocks(layouts, requests, batches):
+    for block, numbers in _current_blocks(layouts, requests, batches):
         for number in numbers:
             if number not in totals:
                 totals[number] = requests[number].empty_sums(len(block.above))
@@ -243,31 +275,12 @@ def _as_rows(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
 
 def _current_blocks(
     layouts: Sequence[Layout], requests: Sequence[Request], batches: Iterable[pa.RecordBatch]
-) -> Iterator[tuple[pa.RecordBatch, _Block, list[int]]]:
-    """Short runs of one table's rows, each as an up-to-date block and with its requests."""
+) -> Iterator[tuple[_Block, list[int]]]:
+    """Each block with its margins up to date, and the numbers of its table's requests."""
     for batch in batches:
-        tables = batch["table"].to_numpy()
-        for start, end in pairwise(np.flatnonzero(np.diff(tables, prepend=-1, append=-1))):
-            layout = layouts[tables[start]]
-            numbers = [at for at, request in enumerate(requests) if request.table == tables[start]]
-            step = max(BLOCK_CELLS // layout.lanes, 1)
-            for first in range(start, end, step):
-                rows = batch[first : min(first + step, end)]
-                block = _Block(rows, layout)
-                for number in numbers:
-                    block.catch_up(requests[number])
-                yield rows, block, numbers
-
-
-def _packed(columns: np.ndarray) -> pa.Array:
-    """An array of values by rows as one binary value for each row."""
-    width, content = len(columns) * columns.itemsize, pa.py_buffer(columns.T.tobytes())
-    packed = pa.Array.from_buffers(pa.binary(width), columns.shape[1], [None, content])
-    return packed.cast(pa.binary())
-
-
-def _unpacked(packed: pa.Array, dtype: type) -> np.ndarray:
-    packed = packed.cast(pa.large_binary())
-    _, offsets, content = packed.buffers()
-    start, end = np.frombuffer(offsets, np.int64)[[packed.offset, packed.offset + len(packed)]]
-    return np.frombuffer(content[start:end], dtype).reshape(len(packed), -1).T.copy()
+        for place, table in enumerate(batch["table"].to_pylist()):
+            block = _Block(batch.slice(place, 1), layouts[table])
+            numbers = [at for at, request in enumerate(requests) if request.table == table]
+            for number in numbers:
+                block.catch_up(requests[number])
+            yield block, numbers

@@ -10,6 +10,7 @@ from contextvars import ContextVar
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchcast.session import shuffle_partitions
 from matchcast.sources import storage
@@ -19,6 +20,14 @@ _WRITE_OPTIONS = {
     # Counts compress so well that a default row group would be too much work for one task.
     "parquet.block.size": str(8 * 2**20),
 }
+# Parquet would hold a hundred rows before it looks at their size, and copies of some as statistics.
+_BLOCK_OPTIONS = {
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.enable.dictionary": "false",
+    "compression": "uncompressed",
+}
 
 _scope: ContextVar[ExitStack] = ContextVar("scratch_scope")
 
@@ -97,12 +106,21 @@ def materialize_bucketed(df: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def cached_copy(df: DataFrame) -> Iterator[DataFrame]:
-    """A stored and cached copy for many passes, which is gone when the block ends."""
-    folder = _own_folder(df.sparkSession)
+def cached_blocks(df: DataFrame, partitions: int) -> Iterator[DataFrame]:
+    """A stored and cached copy of few, large rows for many passes, gone when the block ends.
+
+    The rows stay in their partitions. A scan alone would group them by the size of their files,
+    which says little about their work.
+    """
+    spark, folder = df.sparkSession, _own_folder(df.sparkSession)
     with ExitStack() as cleanup:
         cleanup.callback(folder.remove)
-        copy = _store(df, f"{folder.path}/rows", "errorifexists", ()).cache()
+        placed, path = df.withColumn("origin", F.spark_partition_id()), f"{folder.path}/rows"
+        placed.write.options(**_WRITE_OPTIONS, **_BLOCK_OPTIONS).parquet(path)
+        stored = spark.read.schema(placed.schema).parquet(path)
+        copy = stored.repartitionById(partitions, "origin").drop("origin").cache()
+        # Shuffle files would otherwise stay until the JVM happens to collect their RDD.
+        cleanup.callback(copy.rdd.cleanShuffleDependencies)
         cleanup.callback(copy.unpersist)
         yield copy
 
