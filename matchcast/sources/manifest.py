@@ -38,8 +38,8 @@ FOLDERS_PER_TASK = 500
 # A mounted folder gives many names in one call, but each size takes a call of its own. Beyond this
 # many entries, files are listed as ``UNSIZED`` and looked up by all cores.
 SIZES_PER_TASK, UNSIZED = 20_000, -1
-# What a task holds at once.
-NAMES_PER_BATCH, BYTES_PER_BATCH = 10_000, 8 * 2**20
+# What a task holds at once. The bytes are copied several times on their way to the JVM.
+NAMES_PER_BATCH, BYTES_PER_BATCH = 10_000, 2**20
 # Opening a file costs about as much as reading this many bytes.
 OPEN_COST_BYTES = 2**16
 

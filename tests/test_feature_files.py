@@ -139,6 +139,15 @@ def test_ranges_may_end_anywhere_in_a_line(spark, tmp_path, monkeypatch, range_b
     ]
 
 
+def test_a_large_file_is_read_a_mebibyte_at_a_time(spark, tmp_path):
+    folder = deliver(tmp_path, {"a": "".join(f"{n:099}\n" for n in range(40_000))})
+    index = lines.index_lines(list_files(spark, folder), folder)
+    assert index.agg(F.max("size")).first()[0] <= 2**20
+    in_place = F.count_if(F.col("line").cast("bigint") == F.col("line_no"))
+    counts = lines.read_lines(index, folder).agg(F.count("*"), in_place)
+    assert rows_of(counts) == [(40_000, 40_000)]
+
+
 def test_loading_stores_an_index_but_no_lines(spark, tmp_path):
     text = "match_id,note\n" + "".join(f"{n},{uuid.uuid4()}\n" for n in range(20_000))
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
