@@ -175,6 +175,7 @@ class _BinnedTable:
             sum(cohort.lanes for cohort in self.cohorts),
             table.classes or 1,
             np.array([gradient_grain(view) if view.folds else 1.0 for view in views]),
+            np.array([view.lowest_label if view.folds else 0.0 for view in views]),
             np.unique([trial.held_out for trial in trials]),
         )
         examples = table.rows.select("fold", "weight", *table.columns, *table.label_columns)

@@ -32,14 +32,15 @@ PATTERNS_PER_COMBINATION = 64
 class Layout(NamedTuple):
     """What the tasks know of a table.
 
-    That is the first bin of each feature, the number of lanes and of outputs, the grain of each
-    target, and in rising order the folds that some fit holds out.
+    That is the first bin of each feature, the number of lanes and of outputs, the grain and the
+    lowest label of each target, and in rising order the folds that some fit holds out.
     """
 
     bin_starts: np.ndarray
     lanes: int
     outputs: int
     grains: np.ndarray
+    lowest_labels: np.ndarray
     folds: np.ndarray
 
     @property
@@ -123,7 +124,11 @@ def _merged(rows: pa.Table, layout: Layout) -> tuple[tuple, dict]:
     for target, labels in enumerate(by_target):
         is_known = ~np.isnan(labels)
         if layout.outputs == 1:
-            wanted = [np.nan_to_num(labels) - rests[target, places]]
+            # Totals are exact only within the labels' range, so its start counts among the rests.
+            lowest = layout.lowest_labels[target]
+            start = lowest - np.fmod(lowest, 2 * layout.grains[target])
+            wanted = [np.nan_to_num(labels) - rests[target, places] - start]
+            rests[target] += start
         else:
             wanted = labels == np.arange(layout.outputs)[:, None]
         for at, fold in enumerate(layout.folds.tolist()):
