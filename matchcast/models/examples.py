@@ -126,6 +126,10 @@ class Examples:
         """The folds that have rows."""
         return [summary.fold for summary in self._fold_summaries]
 
+    def weight(self, held_out: int = NO_FOLD) -> int:
+        """The number of rows that the examples outside one fold stand for."""
+        return sum(summary.weight for summary in self._fold_summaries if summary.fold != held_out)
+
     def label_mean(self, held_out: int = NO_FOLD) -> np.ndarray:
         """The mean label, or each class's share, outside one fold."""
         kept = [summary for summary in self._fold_summaries if summary.fold != held_out]
@@ -138,11 +142,16 @@ class Examples:
             return 0.0
         return own.squares / own.weight - (own.totals[0] / own.weight) ** 2
 
-    def varying_features(self, held_out: int = NO_FOLD) -> list[int]:
-        """The places of the features that are not constant outside one fold."""
+    def feature_ranges(self, held_out: int = NO_FOLD) -> tuple[np.ndarray, np.ndarray]:
+        """The lowest and the highest value of each feature outside one fold."""
         kept = [summary for summary in self._fold_summaries if summary.fold != held_out]
         lowest = np.min([summary.lowest for summary in kept], axis=0)
         highest = np.max([summary.highest for summary in kept], axis=0)
+        return lowest, highest
+
+    def varying_features(self, held_out: int = NO_FOLD) -> list[int]:
+        """The places of the features that are not constant outside one fold."""
+        lowest, highest = self.feature_ranges(held_out)
         return np.flatnonzero(lowest < highest).tolist()
 
     def naive_prediction(self) -> float:

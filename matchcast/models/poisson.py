@@ -1,25 +1,34 @@
-"""Penalised Poisson regression with Spark ML."""
+"""Penalised Poisson regression by Newton's method.
+
+Spark sums the derivatives over the examples. What reaches the Spark driver in an iteration depends
+on the features and folds, and not on the rows or tasks.
+"""
 
 from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial
+from itertools import groupby
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchcast.models import poisson_sums
 from matchcast.models.examples import NO_FOLD, Examples
+from matchcast.models.poisson_sums import Guess
+from matchcast.sources.workspace import materialize_blocks, scratch_scope
 
 log = logging.getLogger(__name__)
 
 PENALTY = 1.0
 MAX_ITERATIONS = 500
 TOLERANCE = 1e-7
+# A loss that rises by this share of its size may have done so by rounding alone.
+LOSS_ROUNDING = 1e-10
 
 
 @dataclass(frozen=True)
@@ -67,46 +76,88 @@ def fit_poisson(
 ) -> PoissonRegression:
     """Minimise the mean of ``m - label * ln(m)`` plus ``penalty / 2`` times the squared weights.
 
-    The intercept is not penalised, so it takes up any constant feature, whose weight is 0.
-
-    Spark ML refuses a negative label, though the minimum exists as long as the mean is positive.
-    Such a row is given to it as label 0 with ``1 - label / m`` times the weight. That bounds the
-    row's loss from above and touches it at the current ``m``, so refitting ends at the minimum.
+    The intercept is not penalised, so it takes up any constant feature, whose weight is 0. A label
+    may be negative, since the minimum exists as long as their mean is positive.
     """
-    mean = float(examples.label_mean(held_out)[0]) if set(examples.folds) - {held_out} else 0.0
-    fitted = PoissonRegression(max(mean, 0.0), (0.0,) * len(examples.columns))
-    if not (varying := examples.varying_features(held_out) if mean > 0 else []):
-        return fitted
-
-    rows = examples.rows.where(F.col("fold") != held_out)
-    weight, count = F.col("weight"), F.greatest("label", F.lit(0.0))
-    if has_negatives := examples.lowest_label < 0:
-        mean = rows.agg(F.sum(count * weight) / F.sum(weight)).first()[0]
-    assembler = VectorAssembler(
-        inputCols=[examples.columns[place] for place in varying], outputCol="features"
-    )
-    learner = GeneralizedLinearRegression(
-        family="poisson",
-        link="log",
-        weightCol="weight",
-        # Spark averages the loss over the fitted means, which add up to the labels' sum.
-        regParam=penalty / mean,
-        tol=TOLERANCE,
-    )
-
-    def bounded_at(current: PoissonRegression) -> DataFrame:
-        share = F.col("label") / current.expected(list(map(F.col, examples.columns)))
-        raised = F.when(F.col("label") < 0, weight * (1 - share)).otherwise(weight)
-        return rows.withColumns({"label": count, "weight": raised}) if has_negatives else rows
-
-    iterations_left, weights = max_iterations, np.zeros(len(examples.columns))
-    while iterations_left > 0:
-        model = learner.setMaxIter(iterations_left).fit(assembler.transform(bounded_at(fitted)))
-        iterations_left -= model.summary.numIterations
-        weights[varying] = model.coefficients.toArray()
-        moves = np.append(weights - fitted.weights, model.intercept - math.log(fitted.rate))
-        fitted = PoissonRegression(math.exp(model.intercept), tuple(weights.tolist()))
-        if iterations_left > 0 and (not has_negatives or np.abs(moves).max() < TOLERANCE):
-            return fitted
-    log.warning("a Poisson fit has not converged after %d iterations", max_iterations)
-    return replace(fitted, converged=False)
+    return fit_poisson_folds(examples, [held_out], penalty, max_iterations)[held_out]
+
+
+@scratch_scope()
+def fit_poisson_folds(
+    examples: Examples,
+    held_out: Iterable[int],
+    penalty: float = PENALTY,
+    max_iterations: int = MAX_ITERATIONS,
+) -> dict[int, PoissonRegression]:
+    """``fit_poisson`` outside each of some folds. One pass over the examples moves all fits on."""
+    searches, blocks = {fold: _Search(examples, fold, penalty) for fold in held_out}, None
+    for _ in range(max_iterations):
+        guesses = {fold: own.guess for fold, own in searches.items() if not own.converged}
+        if not guesses:
+            break
+        blocks = _as_blocks(examples) if blocks is None else blocks
+        work = partial(poisson_sums.sum_derivatives, guesses)
+        parts = blocks.mapInArrow(work, poisson_sums.SUMS_SCHEMA)
+        totals = sorted(parts.groupBy("held_out", "place").sum("total").collect())
+        for fold, own in groupby(totals, lambda row: row.held_out):
+            searches[fold].advance(np.array([total for *_, total in own]))
+    if not all(search.converged for search in searches.values()):
+        log.warning("a Poisson fit has not converged after %d iterations", max_iterations)
+    return {fold: search.fitted(len(examples.columns)) for fold, search in searches.items()}
+
+
+def _as_blocks(examples: Examples) -> DataFrame:
+    cells = F.array("fold", "weight", "label", *examples.columns).cast("array<double>")
+    rows = examples.rows.dropna(subset="fold").select(cells.alias("cells"))
+    packed = rows.mapInArrow(poisson_sums.pack_examples, poisson_sums.BLOCK_SCHEMA)
+    return materialize_blocks(packed)
+
+
+class _Search:
+    """Newton's method for one fit, from the mean label. A step that raises the loss is halved."""
+
+    def __init__(self, examples: Examples, held_out: int, penalty: float):
+        self._rows = examples.weight(held_out)
+        self._mean = float(examples.label_mean(held_out)[0]) if self._rows else 0.0
+        self._varying = examples.varying_features(held_out) if self._mean > 0 else []
+        self.converged = not self._varying
+        if self._varying:
+            # Far from zero, a feature could hardly be told from the intercept.
+            self._centres = np.clip(0.0, *examples.feature_ranges(held_out))[self._varying]
+            self._ridge = np.append(np.full(len(self._varying), penalty), 0.0)
+            self._best = np.append(np.zeros(len(self._varying)), math.log(self._mean))
+            self._step, self._loss = np.zeros_like(self._best), math.inf
+
+    @property
+    def guess(self) -> Guess:
+        return Guess(self._varying, self._centres, self._best + self._step)
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take in the summed loss, gradient and Hessian of the guess."""
+        tried = self.guess.coefficients
+        (loss,), gradient, hessian = np.split(sums / self._rows, [1, 1 + len(tried)])
+        loss += self._ridge @ tried**2 / 2
+        allowed = self._loss + LOSS_ROUNDING * (abs(self._loss) + self._mean)
+        if not np.isfinite(sums).all() or loss > allowed:
+            self._step /= 2
+            return
+        hessian = hessian.reshape(len(tried), -1) + np.diag(self._ridge)
+        self._best, self._loss = tried, loss
+        self._step = -_solved(hessian, gradient + self._ridge * tried)
+        # A small move of a weight is still a large one if its feature has a wide range.
+        reach = np.sqrt(np.maximum(hessian.diagonal() / hessian[-1, -1], 1))
+        if np.abs(self._step * reach).max() < TOLERANCE:
+            self._best, self.converged = tried + self._step, True
+
+    def fitted(self, features: int) -> PoissonRegression:
+        rate, weights = max(self._mean, 0.0), np.zeros(features)
+        if self._varying:
+            weights[self._varying] = self._best[:-1]
+            rate = math.exp(self._best[-1] - self._best[:-1] @ self._centres)
+        return PoissonRegression(rate, tuple(weights.tolist()), self.converged)
+
+
+def _solved(hessian: np.ndarray, gradient: np.ndarray) -> np.ndarray:
+    """Solve whatever the features' units, and also where some are sums of others."""
+    scales = np.sqrt(np.where(hessian.diagonal() > 0, hessian.diagonal(), 1))
+    return np.linalg.lstsq(hessian / np.outer(scales, scales), gradient / scales)[0] / scales

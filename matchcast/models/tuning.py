@@ -15,11 +15,11 @@ from matchcast.models.boosting import Sweep, Trial, boost
 from matchcast.models.ensembles import BoostedTrees
 from matchcast.models.examples import NO_FOLD, ExampleTable
 from matchcast.models.growth import ErrorSums
-from matchcast.models.poisson import PoissonRegression, fit_poisson
+from matchcast.models.poisson import PoissonRegression, fit_poisson_folds
 from matchcast.models.specs import BOOSTED, Candidate, ModelSpec
 from matchcast.operators import evaluation
 from matchcast.operators.curves import learning_curves
-from matchcast.operators.frames import local_table
+from matchcast.operators.frames import by_value, local_table
 from matchcast.session import run_concurrently
 
 Predictor = BoostedTrees | PoissonRegression
@@ -76,24 +76,26 @@ def tune(
     """Cross-validate each model's candidates on its table, where its name is a target.
 
     All boosted candidates of all models grow in one sweep, on each fold and, as if on one more, on
-    all folds. So neither more settings nor more folds nor the refit cost another pass. With rows
-    in just one fold nothing can be validated, and the first candidate wins. ``boost`` says what the
-    ``progress_folder`` is for.
+    all folds. So neither more settings nor more folds nor the refit cost another pass. A model's
+    Poisson fits share their passes likewise. With rows in just one fold nothing can be validated,
+    and the first candidate wins. ``boost`` says what the ``progress_folder`` is for.
     """
     if not tables:
         return {}
     spark = next(iter(tables.values())).rows.sparkSession
     by_model = run_concurrently(spark, *(partial(_trials, *model) for model in tables.items()))
-    trials = list(chain(*by_model))
-    boosted = [trial for trial in trials if trial.candidate.family == BOOSTED]
-    others = [t for t in trials if t.candidate.family != BOOSTED and t.held_out != NO_FOLD]
+    boosted = [trial for trial in chain(*by_model) if trial.candidate.family == BOOSTED]
+    others = ([trial for trial in own if trial.candidate.family != BOOSTED] for own in by_model)
     sweep, *validated = run_concurrently(
         spark,
         partial(boost, boosted, progress_folder),
-        *(partial(_validate_poisson, trial) for trial in others),
+        *(partial(_validate_poisson, own) for own in others if own),
     )
     scores = {t: _boosted_scores(sweep.errors(t), t) for t in boosted if t.held_out != NO_FOLD}
-    scores.update(zip(others, validated))
+    regressions = {}
+    for fitted, own_scores in validated:
+        regressions |= fitted
+        scores |= own_scores
 
     metrics = {spec.name: spec.metric for spec in tables}
     rows = [
@@ -113,7 +115,8 @@ def tune(
             results.append(CandidateResult(candidate, own, *summary))
             if winner is None or (ranked and ranked.is_selected):
                 winner = results[-1]
-        refit = partial(_refit, sweep, Trial(tables[spec], spec.name, winner.candidate))
+        chosen = Trial(tables[spec], spec.name, winner.candidate)
+        refit = partial(regressions.get if chosen in regressions else sweep.model, chosen)
         curves = partial(_curves, spark, sweep, spec, boosted)
         return Tuning(results, winner, per_fold.where(F.col("model") == spec.name), refit, curves)
 
@@ -132,12 +135,6 @@ def _trials(spec: ModelSpec, table: ExampleTable) -> list[Trial]:
     return [Trial(table, spec.name, each, fold) for each in spec.candidates for fold in held_out]
 
 
-def _refit(sweep: Sweep, trial: Trial) -> Predictor:
-    if trial.candidate.family == BOOSTED:
-        return sweep.model(trial)
-    return fit_poisson(trial.table.by_target[trial.target])
-
-
 def _curves(
     spark: SparkSession, sweep: Sweep, spec: ModelSpec, boosted: Sequence[Trial]
 ) -> DataFrame:
@@ -161,9 +158,18 @@ def _boosted_scores(sums: ErrorSums, trial: Trial) -> _Scores:
     return _Scores(round(sums.weight), sums.absolute / sums.weight, r2, sums.hits / sums.weight)
 
 
-def _validate_poisson(trial: Trial) -> _Scores:
-    examples = trial.table.by_target[trial.target]
-    expected = fit_poisson(examples, trial.held_out).expected(list(map(F.col, examples.columns)))
-    unseen = examples.rows.where(F.col("fold") == trial.held_out)
-    outputs = unseen.select("weight", F.col("label").alias("actual"), expected.alias("predicted"))
-    return _Scores(*evaluation.scores(outputs, [], "weight").select(*_Scores._fields).first())
+def _validate_poisson(
+    trials: Sequence[Trial],
+) -> tuple[dict[Trial, PoissonRegression], dict[Trial, _Scores]]:
+    """The fits of one model's Poisson trials, and the scores of those that hold out a fold."""
+    examples = trials[0].table.by_target[trials[0].target]
+    fits = fit_poisson_folds(examples, (trial.held_out for trial in trials))
+    features, by_fold = list(map(F.col, examples.columns)), {}
+    if expected := {fold: fit.expected(features) for fold, fit in fits.items() if fold != NO_FOLD}:
+        outputs = {"actual": F.col("label"), "predicted": by_value(F.col("fold"), expected)}
+        scored = evaluation.scores(examples.rows.withColumns(outputs), ["fold"], "weight")
+        by_fold = {fold: _Scores(*own) for fold, *own in scored["fold", *_Scores._fields].collect()}
+    return (
+        {trial: fits[trial.held_out] for trial in trials},
+        {trial: by_fold[trial.held_out] for trial in trials if trial.held_out != NO_FOLD},
+    )

@@ -88,6 +88,13 @@ def materialize(df: DataFrame) -> DataFrame:
     return _store(df, f"{new_scratch_folder(df.sparkSession)}/rows", "errorifexists", ())
 
 
+def materialize_blocks(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows so large that a task should hold only a few at once."""
+    path = f"{new_scratch_folder(df.sparkSession)}/rows"
+    df.write.options(**_WRITE_OPTIONS, **_BLOCK_OPTIONS).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def materialize_bucketed(df: DataFrame, key: str) -> DataFrame:
     """Like ``materialize``, but a later join on ``key`` shuffles only its other side.
 

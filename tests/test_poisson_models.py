@@ -1,6 +1,7 @@
 """The Poisson regressions against Newton's method in NumPy."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -10,13 +11,14 @@ from pyspark.sql import functions as F
 from matchcast.models.examples import NO_FOLD, ExampleTable
 from matchcast.models.poisson import fit_poisson
 from matchcast.models.registry import ModelRegistry
-from matchcast.models.specs import COUNT_MODELS, SHOT_FEATURES
+from matchcast.models.specs import CORNERS, COUNT_MODELS, POISSON, SHOT_FEATURES, Candidate
+from matchcast.models.tuning import tune
 from matchcast.operators.frames import local_table
 from matchcast.plans import count_models
 from matchcast.queries import training
 from matchcast.queries.preparation_sql import filled_archive
 from matchcast.sources.tables import read_archive
-from tests.support import by_key, run_sql
+from tests.support import by_key, count_jobs, run_sql
 
 
 def design_matrix(rows, features):
@@ -120,3 +122,35 @@ def test_negative_counts_in_an_archive_stop_no_model(spark, tiny_tables, tmp_pat
     fitted = training.fit_poisson_models(spark, str(tmp_path)).where(F.col("model") == spec.name)
     assert rows[spec.target].min() == -4
     assert dict(fitted.drop("model").collect()) == pytest.approx(expected, abs=1e-8)
+
+
+def test_more_folds_and_the_refit_cost_no_more_passes(spark):
+    spec = replace(CORNERS, name="y", candidates=(Candidate(POISSON, 1),))
+
+    def jobs(folds):
+        rows = spark.range(20 * folds).selectExpr("id % 20 x", "id % 4 y", "int(id / 20) fold")
+        table, searches = ExampleTable.count(rows, ["x"], {"y": F.col("y")}, F.col("fold")), {}
+        tuning = count_jobs(spark, lambda: searches.update(tune({spec: table})))
+        assert len(searches["y"].winner.fold_scores) == folds
+        return tuning, count_jobs(spark, searches["y"].refit)
+
+    assert jobs(6) == (jobs(2)[0], 0)
+
+
+@pytest.mark.parametrize(
+    ("feature", "label", "penalty"),
+    [
+        ("if(id = 0, 1, 0)", "if(id = 0, 1000000, 1)", 1e-3),
+        ("id % 10 * 1e9", "pow(2, id % 10)", 1.0),
+        ("id % 2", "id % 2 * 3 + id % 5", 0.0),
+    ],
+    ids=["overshooting", "wide_range", "unpenalised_and_dependent"],
+)
+def test_awkward_examples_end_where_the_gradient_vanishes(spark, feature, label, penalty):
+    rows = spark.range(2_000).selectExpr(f"{feature} a", "1 - id % 2 b", f"{label} y")
+    examples = ExampleTable.count(rows, ["a", "b"], {"y": F.col("y")}).by_target["y"]
+    fitted, (*x, y) = fit_poisson(examples, penalty=penalty), rows.toPandas().to_numpy(float).T
+    design, means = np.vstack([x, np.ones(len(y))]), fitted.rate * np.exp(np.dot(fitted.weights, x))
+    pull = penalty * np.append(fitted.weights, 0)
+    assert design @ means / len(y) + pull == pytest.approx(design @ y / len(y), rel=1e-9)
+    assert fitted.converged
