@@ -53,6 +53,12 @@ def strip_white_space(text: Column) -> Column:
     return F.regexp_replace(text, r"(?U)\A\s+|\s+\z", "")
 
 
+def on_one_line(text: Column) -> Column:
+    """A space for each CR and LF. ``translate`` would decode and look up every character."""
+    space = F.lit(" ")
+    return F.replace(F.replace(text, F.lit("\r"), space), F.lit("\n"), space)
+
+
 def csv_cells(line: Column) -> Column:
     """The cells of one CSV line, however many there are; ``from_csv`` must know the number."""
 

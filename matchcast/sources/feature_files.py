@@ -19,7 +19,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from matchcast.functions.text import csv_cells, parse_date, parse_id, parse_number
+from matchcast.functions.text import csv_cells, on_one_line, parse_date, parse_id, parse_number
 from matchcast.operators.frames import collect_bounded, column, precompute, union_sources
 from matchcast.operators.joins import broadcast_if_small
 from matchcast.schemas import (
@@ -134,13 +134,11 @@ def write_feature_files(tables: Mapping[str, DataFrame], folder: str) -> None:
     def write(granularity: str) -> None:
         keys, columns = FEATURE_KEYS[granularity], tables[granularity].columns
         target = f"{folder}/{granularity}"
-        on_one_line = {
-            name: F.translate(name, "\r\n", "  ") for name in columns if name in TEXT_COLUMNS
-        }
+        texts = {name: on_one_line(F.col(name)) for name in columns if name in TEXT_COLUMNS}
         part = F.pmod(F.xxhash64(*keys), F.ceil(F.col("count") / ROWS_PER_FILE))
         rows = (
             labelled[granularity]
-            .withColumns(on_one_line)
+            .withColumns(texts)
             .join(sizes[granularity], "context")
             .repartition(shuffle_partitions(spark), "context", part)
             .sortWithinPartitions("context", *keys)

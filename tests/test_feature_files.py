@@ -229,6 +229,23 @@ def test_a_large_context_is_written_in_parts_with_stable_row_ids(spark, tmp_path
     assert written_ids("second", rows.repartition(3)) == ids
 
 
+def test_line_breaks_become_spaces_without_a_lookup_per_character(spark, tmp_path, monkeypatch):
+    writer, plans = feature_files._csv_writer, []
+
+    def recorded(rows):
+        plans.append(physical_plan(rows))
+        return writer(rows)
+
+    monkeypatch.setattr(feature_files, "_csv_writer", recorded)
+    names = {"a\r\nb": "a  b", "\nÖ\r⚽\n": " Ö ⚽ ", "plain": "plain", None: None}
+    records = [(number, name, "cup") for number, name in enumerate(names)]
+    rows = local_table(spark, records, "match_id bigint, home_team string, source_context string")
+    feature_files.write_feature_files({"team_outcome": rows}, str(tmp_path))
+    loaded = load_feature_tables(spark, str(tmp_path), require_all=False)["team_outcome"]
+    assert dict(loaded["match_id", "home_team"].collect()) == dict(enumerate(names.values()))
+    assert plans and not any("translate(" in plan for plan in plans)
+
+
 def test_extracting_nothing_gives_a_total_of_zeros(spark, tmp_path):
     nothing = match_data(spark, [], [match(1)])
     extract_feature_files(*nothing, f"{tmp_path}/features", f"{tmp_path}/reports")
