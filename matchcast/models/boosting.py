@@ -178,7 +178,9 @@ class _BinnedTable:
             np.array([view.lowest_label if view.folds else 0.0 for view in views]),
             np.unique([trial.held_out for trial in trials]),
         )
-        examples = table.rows.select("fold", "weight", *table.columns, *table.label_columns)
+        # Spark hands one array to Python faster than as many columns.
+        values = F.array(*table.columns, *table.label_columns).alias("values")
+        examples = table.rows.select("fold", "weight", values)
         binning = partial(patterns.bin_examples, number, bins.cuts, self.layout)
         self.rows = materialize(examples.mapInArrow(binning, patterns.BINNED_SCHEMA))
         cells = F.approx_count_distinct("pattern") * self.layout.lanes + F.count("*")

@@ -53,11 +53,12 @@ class Layout(NamedTuple):
 def bin_examples(
     table: int, cuts: Sequence[np.ndarray], layout: Layout, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Rows of fold, weight, features and labels as rows of ``BINNED_SCHEMA``."""
+    """Rows of fold, weight and an array of features and labels, as rows of ``BINNED_SCHEMA``."""
     for batch in batches:
-        fold, weight, *columns = batch.columns
-        values = [column.to_numpy(zero_copy_only=False) for column in columns]
-        labels = np.column_stack(values[len(cuts) :])
+        fold, weight, cells = batch.columns
+        shape = len(batch), len(cuts) + len(layout.grains)
+        values = cells.flatten().to_numpy(zero_copy_only=False).reshape(shape).T
+        labels = values[len(cuts) :].T
         found = np.zeros(len(batch), layout.pattern_type)
         for place, own in enumerate(cuts):
             found["bins"][:, place] = layout.bin_starts[place] + own.searchsorted(values[place])

@@ -3,6 +3,7 @@
 import pickle
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +60,14 @@ def test_patterns_may_span_blocks(spark, monkeypatch, configure, label, classes)
     parted = boost(trials)
     np.testing.assert_equal(parted._cohorts[trials[0]].trees, whole._cohorts[trials[0]].trees)
     assert parted.errors(trials[0]) == pytest.approx(whole.errors(trials[0]), rel=1e-14)
+
+
+def test_features_and_labels_are_binned_from_one_array():
+    cuts, folds = [np.array([0.5]), np.array([1.5, 2.5])], np.array([NO_FOLD])
+    layout = patterns.Layout(np.array([0, 2, 5]), 2, 1, np.full(2, 2.0**-20), np.zeros(2), folds)
+    values = [[9.0, 9.0, 9.0, 9.0], [0.0, 3.0, 7.0, None], [1.0, 2.0, None, 4.0]]
+    batch = pa.record_batch({"fold": [0, 1, 2], "weight": [1, 2, 3], "values": values})
+    (binned,) = patterns.bin_examples(0, cuts, layout, [batch[1:]])
+    found, labels = (b"".join(binned[name].to_pylist()) for name in ("pattern", "labels"))
+    assert np.frombuffer(found, layout.pattern_type)["bins"].tolist() == [[0, 4], [1, 3]]
+    np.testing.assert_equal(np.frombuffer(labels), [7, np.nan, np.nan, 4])
