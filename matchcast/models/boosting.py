@@ -23,6 +23,7 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +36,7 @@ from matchcast.models.histograms import Request
 from matchcast.models.patterns import Layout
 from matchcast.models.progress import Progress, nested, part_of
 from matchcast.models.specs import Candidate
-from matchcast.models.splits import ANSWER_SCHEMA, Answer, answer_requests
+from matchcast.models.splits import Answer, answer_requests
 from matchcast.operators.frames import union_sources
 from matchcast.session import run_concurrently
 from matchcast.sources.workspace import cached_blocks, materialize, scratch_scope
@@ -211,6 +212,14 @@ def _dealt(tables: Sequence[_BinnedTable], tasks: int) -> DataFrame:
     return union_sources(slots).repartitionById(tasks, "task").drop("task")
 
 
+def _merged_with_neighbours(sums: RDD, parts: int, requests: int) -> RDD:
+    """The sums of each ``FAN_IN`` partitions added up, in a task for each part and request."""
+    numbered = sums.mapPartitionsWithIndex(
+        lambda partition, own: ((partition // FAN_IN * requests + each[0], each) for each in own)
+    )
+    return numbered.partitionBy(parts * requests, int).values().mapPartitions(histograms.merge_sums)
+
+
 class _Margins:
     """The blocks of all tables with their margins, stored and cached."""
 
@@ -226,29 +235,21 @@ class _Margins:
 
     def summed(self, requests: Sequence[Request]) -> dict[int, Answer]:
         """One pass. The partitions' sums meet in a tree, so that no process gets many of them."""
-        is_scored = any(request.is_scored for request in requests)
-        blocks, parts = self._rows if is_scored else self._rows.drop("examples"), self._partitions
-        work = partial(histograms.sum_partition, self._layouts, requests)
+        work, parts = partial(histograms.sum_partition, self._layouts, requests), self._partitions
+        sums = self._blocks.mapPartitions(work)
+        while parts > FAN_IN:
+            parts = math.ceil(parts / FAN_IN)
+            sums = _merged_with_neighbours(sums, parts, len(requests))
+        if parts > 1:
+            sums = sums.partitionBy(min(len(requests), self._partitions), int)
         without_trees = [request._replace(recent=()) for request in requests]
-        answer = partial(answer_requests, self._layouts, without_trees)
-        if parts == 1:
-            answers = blocks.mapInArrow(lambda batches: answer(work(batches)), ANSWER_SCHEMA)
-        else:
-            sums = blocks.mapInArrow(work, histograms.SUMS_SCHEMA)
-            while parts > FAN_IN:
-                parts = math.ceil(parts / FAN_IN)
-                neighbours = (F.spark_partition_id() / FAN_IN).cast("int")
-                numbered = sums.withColumn("task", neighbours * len(requests) + F.col("request"))
-                dealt = numbered.repartitionById(parts * len(requests), F.col("task").cast("int"))
-                sums = dealt.drop("task").mapInArrow(histograms.merge_sums, histograms.SUMS_SCHEMA)
-            tasks = min(len(requests), self._partitions)
-            dealt = sums.repartitionById(tasks, F.col("request").cast("int"))
-            answers = dealt.mapInArrow(answer, ANSWER_SCHEMA)
+        answers = sums.mapPartitions(partial(answer_requests, self._layouts, without_trees))
         return {number: Answer.unpacked(content) for number, content in answers.collect()}
 
     def checkpoint(self, requests: Sequence[Request]) -> None:
         work = partial(histograms.apply_recent_trees, self._layouts, requests)
-        self._replace(self._rows.mapInArrow(work, patterns.BLOCK_SCHEMA))
+        spark, schema = self._rows.sparkSession, self._rows.schema
+        self._replace(spark.createDataFrame(self._blocks.mapPartitions(work), schema))
 
     def close(self) -> None:
         self._copy.close()
@@ -256,4 +257,5 @@ class _Margins:
     def _replace(self, rows: DataFrame) -> None:
         with self._copy:
             self._copy = ExitStack()
-            self._rows = self._copy.enter_context(cached_blocks(rows, self._partitions))
+            copy = cached_blocks(rows, self._partitions)
+            self._rows, self._blocks = self._copy.enter_context(copy)

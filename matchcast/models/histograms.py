@@ -17,13 +17,14 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from matchcast.models.patterns import Layout, block_row
+from matchcast.models.patterns import BlockRow, Layout
 from matchcast.session import ship_with_tasks
 from matchcast.workers import freeze_imports
 
 ship_with_tasks(__name__)
 
-SUMS_SCHEMA = "request long, size long, sums binary"
+# The number of a request, with the size of its sums and their compressed bytes.
+PackedSums = tuple[int, tuple[int, bytes]]
 
 # The cells, lanes times patterns, that are worked on at once. They then fit the processor's cache.
 CELLS_AT_ONCE = 2**15
@@ -89,13 +90,13 @@ class Request(NamedTuple):
 class _Block:
     """Some patterns of one table, each array with the patterns along its last axis."""
 
-    def __init__(self, row: pa.RecordBatch, layout: Layout):
+    def __init__(self, row: BlockRow, layout: Layout):
         self.row, self.layout = row, layout
-        stored = pickle.loads(row["patterns"][0].as_buffer())
-        self.above, bundles, self.rests, self.weights, self.totals = stored
+        _, patterns, self._examples, margins = row
+        self.above, bundles, self.rests, self.weights, self.totals = pickle.loads(patterns)
         self.bundles = [(codes, *_membership(own)) for codes, own in bundles]
         self.size, self._first_cells = self.rests.shape[1], {}
-        margins, shape = np.frombuffer(row["margins"][0].as_buffer()), (layout.lanes, self.size)
+        margins, shape = np.frombuffer(margins), (layout.lanes, self.size)
         self.margins = margins.reshape(shape).copy() if margins.size else np.zeros(shape)
 
     def route(self, *trees: np.ndarray) -> np.ndarray:
@@ -133,7 +134,7 @@ class _Block:
         errors, histograms = request.parts(sums, len(self.above))
         margins = self.margins[request.lanes].reshape(len(errors), -1, self.size)
         if request.is_scored:
-            examples = pickle.loads(self.row["examples"][0].as_buffer())
+            examples = pickle.loads(self._examples)
             for fit, held_out in enumerate(zip(request.targets, request.held_out)):
                 errors[fit] += _error_sums(margins[fit], *examples[held_out])
         if request.frontiers:
@@ -229,58 +230,55 @@ def _error_sums(
 
 
 def apply_recent_trees(
-    layouts: Sequence[Layout], requests: Sequence[Request], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+    layouts: Sequence[Layout], requests: Sequence[Request], rows: Iterable[BlockRow]
+) -> Iterator[BlockRow]:
     """The same blocks with margins that include the requests' recent trees."""
-    for block, _ in _current_blocks(layouts, requests, batches):
-        kept = (block.row[name][0].as_py() for name in ("table", "patterns", "examples"))
-        yield block_row(*kept, block.margins.tobytes())
+    for block, _ in _current_blocks(layouts, requests, rows):
+        yield *block.row[:-1], block.margins.tobytes()
 
 
 def sum_partition(
-    layouts: Sequence[Layout], requests: Sequence[Request], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A row of ``SUMS_SCHEMA`` for each request that has blocks here, however many they are."""
+    layouts: Sequence[Layout], requests: Sequence[Request], rows: Iterable[BlockRow]
+) -> Iterator[PackedSums]:
+    """The sums of each request that has blocks here, however many they are."""
     freeze_imports()
     totals = {}
-    for block, numbers in _current_blocks(layouts, requests, batches):
+    for block, numbers in _current_blocks(layouts, requests, rows):
         for number in numbers:
             if number not in totals:
                 totals[number] = requests[number].empty_sums(len(block.above))
             block.add_sums(requests[number], totals[number])
-    return _as_rows(totals)
+    return _packed(totals)
 
 
-def merge_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``SUMS_SCHEMA`` added up by request."""
-    return _as_rows(add_up(batches))
+def merge_sums(parts: Iterable[PackedSums]) -> Iterator[PackedSums]:
+    """Partial sums added up by request."""
+    return _packed(add_up(parts))
 
 
-def add_up(batches: Iterable[pa.RecordBatch]) -> dict[int, np.ndarray]:
-    """Each request's total of some rows of ``SUMS_SCHEMA``."""
+def add_up(parts: Iterable[PackedSums]) -> dict[int, np.ndarray]:
+    """Each request's total of some partial sums."""
     totals = {}
-    for batch in batches:
-        for number, size, packed in zip(*batch.to_pydict().values()):
-            sums = np.frombuffer(pa.decompress(packed, size))
-            totals[number] = totals[number] + sums if number in totals else sums
+    for number, (size, packed) in parts:
+        sums = np.frombuffer(pa.decompress(packed, size))
+        totals[number] = totals[number] + sums if number in totals else sums
     return totals
 
 
-def _as_rows(totals: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _packed(totals: dict[int, np.ndarray]) -> Iterator[PackedSums]:
     """The sums are compressed, since a deep node has no rows in most bins."""
     for number, sums in totals.items():
-        packed = pa.compress(sums, asbytes=True)
-        yield pa.record_batch({"request": [number], "size": [sums.nbytes], "sums": [packed]})
+        yield number, (sums.nbytes, pa.compress(sums, asbytes=True))
 
 
 def _current_blocks(
-    layouts: Sequence[Layout], requests: Sequence[Request], batches: Iterable[pa.RecordBatch]
+    layouts: Sequence[Layout], requests: Sequence[Request], rows: Iterable[BlockRow]
 ) -> Iterator[tuple[_Block, list[int]]]:
     """Each block with its margins up to date, and the numbers of its table's requests."""
-    for batch in batches:
-        for place, table in enumerate(batch["table"].to_pylist()):
-            block = _Block(batch.slice(place, 1), layouts[table])
-            numbers = [at for at, request in enumerate(requests) if request.table == table]
-            for number in numbers:
-                block.catch_up(requests[number])
-            yield block, numbers
+    for row in rows:
+        table = row[0]
+        block = _Block(row, layouts[table])
+        numbers = [at for at, request in enumerate(requests) if request.table == table]
+        for number in numbers:
+            block.catch_up(requests[number])
+        yield block, numbers

@@ -22,6 +22,7 @@ ship_with_tasks(__name__)
 
 BINNED_SCHEMA = "table int, pattern binary, fold int, weight long, labels binary"
 BLOCK_SCHEMA = "table int, patterns binary, examples binary, margins binary"
+BlockRow = tuple[int, bytes, bytes, bytes]
 
 # A block ends at this many cells, lanes times patterns, or at this many examples.
 CELLS_PER_BLOCK, EXAMPLES_PER_BLOCK = 2**20, 2**19
@@ -81,12 +82,8 @@ def pack_blocks(
     """Binned examples, sorted by table and pattern, as rows of ``BLOCK_SCHEMA`` with no margins."""
     for table, rows in _runs(layouts, batches):
         patterns, examples = map(pickle.dumps, _merged(rows, layouts[table]))
-        yield block_row(table, patterns, examples, b"")
-
-
-def block_row(table: int, patterns: bytes, examples: bytes, margins: bytes) -> pa.RecordBatch:
-    parts = {"patterns": [patterns], "examples": [examples], "margins": [margins]}
-    return pa.record_batch({"table": pa.array([table], pa.int32()), **parts})
+        parts = {"patterns": [patterns], "examples": [examples], "margins": [b""]}
+        yield pa.record_batch({"table": pa.array([table], pa.int32()), **parts})
 
 
 def _runs(

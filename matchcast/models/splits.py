@@ -7,16 +7,13 @@ from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from matchcast.models.histograms import Request, add_up
+from matchcast.models.histograms import PackedSums, Request, add_up
 from matchcast.models.patterns import Layout
 from matchcast.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-ANSWER_SCHEMA = "request long, answer binary"
-
 # Each side of a split needs this much curvature, which for a regression is one row.
 MIN_CHILD_WEIGHT = 1.0
 
@@ -42,15 +39,15 @@ class Answer(NamedTuple):
 
 
 def answer_requests(
-    layouts: Sequence[Layout], requests: Sequence[Request], batches: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """A row of ``ANSWER_SCHEMA`` for each request, given all its partial sums."""
-    for number, sums in add_up(batches).items():
+    layouts: Sequence[Layout], requests: Sequence[Request], parts: Iterable[PackedSums]
+) -> Iterator[tuple[int, bytes]]:
+    """The number and the packed answer of each request, given all its partial sums."""
+    for number, sums in add_up(parts).items():
         request = requests[number]
         starts = layouts[request.table].bin_starts
         errors, histograms = request.parts(sums, starts[-1])
         levels = [_best_splits(own, starts, request.penalty) for own in histograms]
-        yield pa.record_batch({"request": [number], "answer": [pickle.dumps((errors, levels))]})
+        yield number, pickle.dumps((errors, levels))
 
 
 def best_constant(sums: np.ndarray, penalty: float) -> np.ndarray:

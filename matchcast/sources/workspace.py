@@ -9,6 +9,7 @@ from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from fnmatch import fnmatchcase
 
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -113,11 +114,12 @@ def materialize_bucketed(df: DataFrame, key: str) -> DataFrame:
 
 
 @contextmanager
-def cached_blocks(df: DataFrame, partitions: int) -> Iterator[DataFrame]:
-    """A stored and cached copy of few, large rows for many passes, gone when the block ends.
+def cached_blocks(df: DataFrame, partitions: int) -> Iterator[tuple[DataFrame, RDD[tuple]]]:
+    """Few, large rows for many passes: stored, and cached as tuples. Both end with the block.
 
-    The rows stay in their partitions. A scan alone would group them by the size of their files,
-    which says little about their work.
+    The tuples are cached as Python reads them, where a DataFrame's rows would be copied into Arrow
+    anew in every pass. They stay in their partitions. A scan alone would group them by the size of
+    their files, which says little about their work.
     """
     spark, folder = df.sparkSession, _own_folder(df.sparkSession)
     with ExitStack() as cleanup:
@@ -125,11 +127,12 @@ def cached_blocks(df: DataFrame, partitions: int) -> Iterator[DataFrame]:
         placed, path = df.withColumn("origin", F.spark_partition_id()), f"{folder.path}/rows"
         placed.write.options(**_WRITE_OPTIONS, **_BLOCK_OPTIONS).parquet(path)
         stored = spark.read.schema(placed.schema).parquet(path)
-        copy = stored.repartitionById(partitions, "origin").drop("origin").cache()
+        in_place = stored.repartitionById(partitions, "origin").drop("origin")
+        copy = in_place.rdd.map(tuple).persist(StorageLevel.MEMORY_AND_DISK_DESER)
         # Shuffle files would otherwise stay until the JVM happens to collect their RDD.
-        cleanup.callback(copy.rdd.cleanShuffleDependencies)
+        cleanup.callback(copy.cleanShuffleDependencies)
         cleanup.callback(copy.unpersist)
-        yield copy
+        yield in_place, copy
 
 
 def _own_folder(spark: SparkSession) -> storage.OwnFolder:

@@ -71,3 +71,39 @@ def test_features_and_labels_are_binned_from_one_array():
     found, labels = (b"".join(binned[name].to_pylist()) for name in ("pattern", "labels"))
     assert np.frombuffer(found, layout.pattern_type)["bins"].tolist() == [[0, 4], [1, 3]]
     np.testing.assert_equal(np.frombuffer(labels), [7, np.nan, np.nan, 4])
+
+
+def test_a_pass_reads_cached_blocks_and_plans_no_query(spark, monkeypatch):
+    summed, planned, cached = boosting._Margins.summed, set(), set()
+    context, history = spark.sparkContext._jsc.sc(), spark._jsparkSession.sharedState()
+
+    def last_query():
+        context.listenerBus().waitUntilEmpty()
+        return history.statusStore().executionsList().last().executionId()
+
+    def measured(margins, requests):
+        before, answers = last_query(), summed(margins, requests)
+        planned.add(last_query() - before)
+        held = {rdd.id(): rdd.numCachedPartitions() for rdd in context.getRDDStorageInfo()}
+        cached.add(held[margins._blocks.id()] / margins._partitions)
+        return answers
+
+    monkeypatch.setattr(boosting._Margins, "summed", measured)
+    monkeypatch.setattr(boosting, "MIN_TASK_CELLS", 300)
+    boost(trials_on(spark, 1_000, values=7, label="id % 11"))
+    assert (planned, cached) == ({0}, {1})
+
+
+def test_lost_blocks_come_back_from_the_shared_folder(spark, monkeypatch):
+    trials, summed = trials_on(spark, 1_000, values=7, label="id % 11"), boosting._Margins.summed
+    whole = boost(trials)
+
+    def after_a_loss(margins, requests):
+        margins._blocks.unpersist(blocking=True).cleanShuffleDependencies(blocking=True)
+        return summed(margins, requests)
+
+    monkeypatch.setattr(boosting._Margins, "summed", after_a_loss)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 1)
+    monkeypatch.setattr(boosting, "MIN_TASK_CELLS", 300)
+    again = boost(trials)
+    np.testing.assert_equal(again._cohorts[trials[0]].trees, whole._cohorts[trials[0]].trees)
