@@ -184,7 +184,8 @@ class _BinnedTable:
         examples = table.rows.select("fold", "weight", values)
         binning = partial(patterns.bin_examples, number, bins.cuts, self.layout)
         self.rows = materialize(examples.mapInArrow(binning, patterns.BINNED_SCHEMA))
-        cells = F.approx_count_distinct("pattern") * self.layout.lanes + F.count("*")
+        self.bins_key = F.substring("pattern", 1, self.layout.bin_bytes)
+        cells = F.approx_count_distinct(self.bins_key) * self.layout.lanes + F.count("*")
         (self.cells,) = self.rows.agg(cells).first()
 
     def save_progress(self) -> None:
@@ -207,7 +208,7 @@ def _dealt(tables: Sequence[_BinnedTable], tasks: int) -> DataFrame:
     """All binned examples in tasks of equal work, each with whole patterns of few tables."""
     ends, slots = list(accumulate(table.cells for table in tables)), []
     for table, end in zip(tables, ends):
-        cell = end - 1 - F.pmod(F.xxhash64("pattern"), F.lit(table.cells))
+        cell = end - 1 - F.pmod(F.xxhash64(table.bins_key), F.lit(table.cells))
         slots.append(table.rows.withColumn("task", (cell * tasks / ends[-1]).cast("int")))
     return union_sources(slots).repartitionById(tasks, "task").drop("task")
 

@@ -88,14 +88,15 @@ class Request(NamedTuple):
 
 
 class _Block:
-    """Some patterns of one table, each array with the patterns along its last axis."""
+    """Some patterns of one table, each array with them or their variants along its last axis."""
 
     def __init__(self, row: BlockRow, layout: Layout):
         self.row, self.layout = row, layout
         _, patterns, self._examples, margins = row
-        self.above, bundles, self.rests, self.weights, self.totals = pickle.loads(patterns)
+        self.above, bundles, owners, self.rests, self.weights, self.totals = pickle.loads(patterns)
         self.bundles = [(codes, *_membership(own)) for codes, own in bundles]
-        self.size, self._first_cells = self.rests.shape[1], {}
+        self.owners, self.size = owners.astype(np.intp), int(owners.max()) + 1
+        self._first_cells = {}
         margins, shape = np.frombuffer(margins), (layout.lanes, self.size)
         self.margins = margins.reshape(shape).copy() if margins.size else np.zeros(shape)
 
@@ -143,7 +144,7 @@ class _Block:
     def _count(self, request: Request, margins: np.ndarray, histograms: list[np.ndarray]) -> None:
         groups, outputs = _counted_together(request.frontiers), self.layout.outputs
         reached = [self.route(*(request.frontiers[at].splits for at in own)) for own in groups]
-        step = max(CELLS_AT_ONCE // (outputs * self.size), 1)
+        step = max(CELLS_AT_ONCE // (outputs * len(self.owners)), 1)
         for first in range(0, len(margins), step):
             fits = slice(first, first + step)
             lanes = slice(fits.start * outputs, fits.stop * outputs)
@@ -172,6 +173,18 @@ class _Block:
         return by_bin.view(complex).T.copy().reshape(len(reached), nodes, -1)
 
     def _slopes(self, margins: np.ndarray, targets: np.ndarray, held_out: np.ndarray) -> np.ndarray:
+        """The slopes of each pattern, summed over its variants."""
+        if len(self.owners) == self.size:
+            return self._variant_slopes(margins, targets, held_out)
+        slopes = np.zeros(margins.shape, complex)
+        by_variant = self._variant_slopes(margins.take(self.owners, axis=2), targets, held_out)
+        for lane in np.ndindex(margins.shape[:2]):
+            np.add.at(slopes[lane], self.owners, by_variant[lane])
+        return slopes
+
+    def _variant_slopes(
+        self, margins: np.ndarray, targets: np.ndarray, held_out: np.ndarray
+    ) -> np.ndarray:
         """The negative gradient and curvature of squared error, or for several outputs of softmax.
 
         Those of each example are rounded to a power of two, the target's grain. Their sums are then

@@ -4,6 +4,9 @@ Trees cannot tell apart examples that fall into the same bins, so these have the
 every fit, whatever their folds and labels. Their gradients add up to a function of that margin and
 of their summed weights and labels. Such a *pattern* therefore stands for all its examples, and the
 work of a pass grows with the patterns and not with the rows. Only scoring needs single labels.
+
+Fractional labels, such as thirds and fifths, round their gradients differently. A pattern has a
+*variant* for each such rest, which has its own gradient but shares the margins and the counting.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from matchcast.session import ship_with_tasks
 
@@ -50,6 +54,11 @@ class Layout(NamedTuple):
         bin_type, features = np.min_scalar_type(self.bin_starts[-1]), len(self.bin_starts) - 1
         return np.dtype([("bins", bin_type, (features,)), ("rests", float, self.grains.shape)])
 
+    @property
+    def bin_bytes(self) -> int:
+        """The length of the bins, with which all variants of a pattern begin."""
+        return self.pattern_type["bins"].itemsize
+
 
 def bin_examples(
     table: int, cuts: Sequence[np.ndarray], layout: Layout, batches: Iterable[pa.RecordBatch]
@@ -100,22 +109,31 @@ def _runs(
                 held, cells = [], 0
             table = int(tables[start])
             held.append(batch[start:end])
-            cells += len(held[-1]["pattern"].unique()) * layouts[table].lanes
+            cells += _cells(held[-1]["pattern"].unique(), layouts[table])
     if held:
         yield table, pa.Table.from_batches(held)
 
 
+def _cells(variants: pa.Array, layout: Layout) -> int:
+    """The margins of some variants' patterns, or the variants' totals if these are more."""
+    patterns = pc.binary_slice(variants, 0, layout.bin_bytes).unique()
+    return max(len(patterns) * layout.lanes, len(variants) * len(layout.grains) * len(layout.folds))
+
+
 def _merged(rows: pa.Table, layout: Layout) -> tuple[tuple, dict]:
     """What every pass needs of some examples, and what only scoring does.
 
-    Weights and label totals are summed by target, fold and pattern, over the examples outside the
+    Weights and label totals are summed by target, fold and variant, over the examples outside the
     fold. Those inside it are kept by target and fold, as their patterns, labels and weights.
     """
     encoded = rows["pattern"].combine_chunks().dictionary_encode()
     found, places = _unpacked(encoded.dictionary, layout.pattern_type), encoded.indices.to_numpy()
     by_target = _unpacked(rows["labels"].combine_chunks(), float).reshape(len(rows), -1).T
     folds, counts = rows["fold"].to_numpy(), rows["weight"].to_numpy()
-    bins, rests = found["bins"].T.copy(), found["rests"].T.copy()
+    shared = _packed(found["bins"]).dictionary_encode()
+    bins = _unpacked(shared.dictionary, layout.pattern_type["bins"]).T.copy()
+    owners, rests = shared.indices.to_numpy(), found["rests"].T.copy()
+    owned = owners[places]
 
     weights = np.zeros((len(by_target), len(layout.folds), 1, len(found)))
     totals, examples = np.repeat(weights, layout.outputs, axis=2), {}
@@ -133,11 +151,11 @@ def _merged(rows: pa.Table, layout: Layout) -> tuple[tuple, dict]:
             seen, unseen = counts * (is_known & (folds != fold)), is_known & (folds == fold)
             weights[target, at] = np.bincount(places, seen)
             totals[target, at] = [np.bincount(places, seen * own) for own in wanted]
-            examples[target, fold] = [_narrowed(own[unseen]) for own in (places, labels, counts)]
+            examples[target, fold] = [_narrowed(own[unseen]) for own in (owned, labels, counts)]
 
     ranges = (np.arange(*ends, dtype=bins.dtype) for ends in pairwise(layout.bin_starts))
     above = [np.packbits(own > each[:, None], axis=1) for own, each in zip(bins, ranges)]
-    sums = map(_narrowed, (rests, weights, totals))
+    sums = map(_narrowed, (owners, rests, weights, totals))
     return (np.concatenate(above), _bundles(bins), *sums), examples
 
 

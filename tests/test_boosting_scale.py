@@ -107,3 +107,18 @@ def test_lost_blocks_come_back_from_the_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(boosting, "MIN_TASK_CELLS", 300)
     again = boost(trials)
     np.testing.assert_equal(again._cohorts[trials[0]].trees, whole._cohorts[trials[0]].trees)
+
+
+def test_fractional_labels_add_no_margins(spark, monkeypatch):
+    checkpoint, stored = boosting._Margins.checkpoint, set()
+
+    def measured(margins, requests):
+        checkpoint(margins, requests)
+        stored.add(margins._rows.agg(F.sum(F.length("margins"))).first()[0])
+
+    monkeypatch.setattr(boosting._Margins, "checkpoint", measured)
+    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(boosting, "MIN_TASK_CELLS", 2_000)
+    trials = trials_on(spark, 5_000, values=7, label="id % 101 / 101")
+    boost(trials)
+    assert stored == {7 * 3 * len(trials) * np.dtype(float).itemsize}
