@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from matchcast.operators.frames import collect_bounded, local_table, stack_finite
 
-# First-pass buckets are 1/128 wide on a log scale, so every count below 128 has its own.
-BUCKETS_PER_LOG_UNIT = 128
+# First-pass buckets are 1/128 wide on a log scale. Below 128, where most values lie, they follow
+# the square root, which costs far less. There each count has its own, below those of the log scale.
+BUCKETS_PER_LOG_UNIT, LOG_SCALE_FROM, BUCKETS_PER_ROOT_UNIT = 128, 128, 54
 PARTS_PER_BUCKET = 2048
 MAX_BUCKETS = 1_000_000
 
@@ -44,8 +45,10 @@ class Distribution:
     def __init__(self, df: DataFrame, group: Column, value: Column):
         self._values = df.select(group.alias("group"), value.alias("value")).dropna(subset="value")
         number = F.col("value").cast("double")
-        log_scale = F.signum(number) * F.floor(F.log1p(F.abs(number)) * BUCKETS_PER_LOG_UNIT)
-        self.buckets = _count_buckets(self._values, [log_scale.cast("int")])
+        size = F.abs(number)
+        small = F.when(size < LOG_SCALE_FROM, F.sqrt(size) * BUCKETS_PER_ROOT_UNIT)
+        scale = F.signum(number) * small.otherwise(F.log1p(size) * BUCKETS_PER_LOG_UNIT)
+        self.buckets = _count_buckets(self._values, [scale.cast("int")])
 
     @classmethod
     def of_columns(cls, df: DataFrame, names: Sequence[str]) -> Distribution:

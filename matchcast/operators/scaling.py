@@ -4,14 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchcast.operators.frames import column, measure_columns, stack_finite
+from matchcast.functions.numeric import finite_or_null
+from matchcast.operators.frames import column, measure_columns, union_sources
 
 # Labels, which keep their units. So does every column that starts with "total_".
 UNSCALED_COLUMNS = ("outcome", "goals_home_frac", "home_score", "away_score")
+# A wider aggregate would outgrow the code that Spark and the JVM compile.
+COLUMNS_PER_AGGREGATE = 10
 
 
 def scalable_columns(df: DataFrame) -> list[str]:
@@ -23,6 +27,23 @@ def scalable_columns(df: DataFrame) -> list[str]:
     ]
 
 
+def _statistics(train: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The name, mean and scale of some columns, from running totals that need no hash table."""
+
+    def summary(name: str, value: str) -> Column:
+        constant = F.min(value) == F.max(value)
+        return F.struct(
+            F.lit(name).alias("name"),
+            F.when(constant, F.min(value)).otherwise(F.avg(value)).alias("mean"),
+            F.when(constant, 1.0).otherwise(F.stddev_pop(value)).alias("scale"),
+        )
+
+    values = [f"value{place}" for place in range(len(names))]
+    finite = train.select(*(finite_or_null(column(name).cast("double")) for name in names))
+    summaries = finite.toDF(*values).agg(F.array(*map(summary, names, values)).alias("summaries"))
+    return summaries.select(F.inline("summaries"))
+
+
 @dataclass(frozen=True)
 class Scaler:
     """The mean and scale of each feature; both are None for a feature that had no values.
@@ -35,22 +56,15 @@ class Scaler:
 
     @classmethod
     def fit(cls, train: DataFrame, names: Sequence[str] | None = None) -> Scaler:
-        """Learn the statistics in one pass. A constant feature gets scale 1."""
+        """Learn the statistics, reading each column once. A constant feature gets scale 1."""
         names = scalable_columns(train) if names is None else names
         if not names:
             return cls({})
 
-        constant = F.min("value") == F.max("value")
-        fitted = (
-            stack_finite(train, names)
-            .groupBy("place")
-            .agg(
-                F.when(constant, F.min("value")).otherwise(F.avg("value")),
-                F.when(constant, 1.0).otherwise(F.stddev_pop("value")),
-            )
-        )
-        found = {names[place]: (mean, scale) for place, mean, scale in fitted.collect()}
-        return cls({name: found.get(name, (None, None)) for name in names})
+        groups = batched(names, COLUMNS_PER_AGGREGATE)
+        fitted = union_sources(_statistics(train, group) for group in groups)
+        found = {name: (mean, scale) for name, mean, scale in fitted.collect()}
+        return cls({name: found[name] for name in names})
 
     def subset(self, names: Iterable[str]) -> Scaler:
         return Scaler({name: self.statistics[name] for name in names if name in self.statistics})

@@ -17,7 +17,7 @@ from matchcast.plans import preparation as jobs
 from matchcast.queries import preparation, preparation_sql
 from matchcast.sources.prepared import FeatureStore, PreparedSets
 from matchcast.sources.tables import ARCHIVE_TABLES
-from tests.support import assert_same_rows, by_key, rows_of, run_sql
+from tests.support import assert_same_rows, by_key, physical_plan, rows_of, run_sql
 
 PLAYER_SCHEMA = (
     "row_id bigint, player_id bigint, match_id bigint, match_date date, "
@@ -244,3 +244,23 @@ def test_approximate_medians_of_the_archives(spark, sample_tables):
         values = archives[row.granularity][row.column_name]
         assert (row.present_rows, row.missing_rows) == (values.count(), values.isna().sum())
         assert_near_the_middle(values.dropna(), row.median_value)
+
+
+def test_a_wide_scaler_is_fitted_without_a_row_for_each_cell(spark, monkeypatch):
+    names = [f"a.{place}" for place in range(23)]
+    values = np.random.default_rng(5).normal(size=(50, 23)) * np.arange(1, 24)
+    rows = [*values.tolist(), *([gap] * 23 for gap in (None, math.nan, -math.inf))]
+    table = local_table(spark, rows, ", ".join(f"`{name}` double" for name in names))
+    collect, plans = type(table).collect, []
+
+    def recorded(df):
+        plans.append(physical_plan(df))
+        return collect(df)
+
+    monkeypatch.setattr(type(table), "collect", recorded)
+    statistics = Scaler.fit(table).statistics
+    assert list(statistics) == names
+    expected = np.column_stack([values.mean(axis=0), values.std(axis=0)])
+    np.testing.assert_allclose(list(statistics.values()), expected, rtol=1e-12)
+    assert len(plans) == 1 and "explode" not in plans[0] and "hashpartitioning" not in plans[0]
+    assert Scaler.fit(table.limit(0)).statistics == dict.fromkeys(names, (None, None))

@@ -5,6 +5,7 @@ import random
 import statistics
 from collections import Counter
 from fractions import Fraction
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -30,6 +31,14 @@ def test_median_of_any_doubles(spark, values):
     assert median == (pytest.approx(float(statistics.median(finite))) if finite else None)
 
 
+def test_small_counts_have_buckets_of_their_own_below_those_of_larger_values(spark):
+    def buckets(value):
+        return Distribution(spark.range(-1200, 1201), F.lit(0), value).buckets[0]
+
+    assert {(n, n, 1) for n in range(-127, 128)} <= set(buckets(F.col("id")))
+    assert all(lower.high < upper.low for lower, upper in pairwise(buckets(F.col("id") / 8)))
+
+
 def test_values_at_ranks_of_clustered_64_bit_integers(spark):
     generator = random.Random(1)
     values = [-(2**63), 2**63 - 1, *([2**62] * 500), *(2**62 + n for n in range(500))]
