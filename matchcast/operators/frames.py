@@ -81,16 +81,19 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(df: DataFrame, as_large_as: DataFrame | None = None) -> DataFrame:
-    """Give every core a share of an input that is too small to be split by its scan.
+def spread(
+    df: DataFrame, as_large_as: DataFrame | None = None, bytes_per_core: int | None = None
+) -> DataFrame:
+    """Give every core an equal share of a small input, one with less than ``bytes_per_core``.
 
-    Meant for well-compressed rows that are costly to process. Large inputs are not shuffled, and
-    neither is a stream, unless a table that it is ``as_large_as`` shows it to be small.
+    By default that is an input too small to be split by its scan. Meant for well-compressed rows
+    that are costly to process. Large inputs are not shuffled, and neither is a stream, unless a
+    table that it is ``as_large_as`` shows it to be small.
     """
     spark, sized = df.sparkSession, df if as_large_as is None else as_large_as
     cores = spark.sparkContext.defaultParallelism
-    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
-    is_small = not sized.isStreaming and estimated_bytes(sized) < cores * smallest_split
+    share = bytes_per_core or spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
+    is_small = not sized.isStreaming and estimated_bytes(sized) < cores * share
     return df.repartition(cores) if is_small else df
 
 

@@ -12,6 +12,7 @@ from matchcast.plans.release import load_release
 from matchcast.queries.scoring import deployed_models, raw_feature_store
 from matchcast.queries.training import release_from_archives
 from matchcast.schemas import PLAYER_SOG, TEAM_OUTCOME, TEAM_SOG
+from matchcast.session import max_partition_bytes
 from matchcast.sources.tables import read_table, stream_table
 from matchcast.sources.workspace import new_output_folder
 from matchcast.streaming.clicks import ClickTracker
@@ -26,8 +27,14 @@ from matchcast.streaming.predictions import (
 
 
 def _snapshots(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The feed, dealt evenly unless its scan has more than a full task for every core.
+
+    A payload costs far more to answer than to shuffle, and in a single wave of tasks one spare file
+    or one large row group would leave most cores waiting.
+    """
     backlog = read_table(spark, sf_dir, "feed_snapshots")
-    return spread(stream_table(spark, sf_dir, "feed_snapshots"), as_large_as=backlog)
+    snapshots = stream_table(spark, sf_dir, "feed_snapshots")
+    return spread(snapshots, as_large_as=backlog, bytes_per_core=max_partition_bytes(spark))
 
 
 def _follow_feed(
