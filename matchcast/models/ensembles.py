@@ -1,21 +1,24 @@
-"""Boosted trees as Spark ML models, which score batches and streams inside the JVM."""
+"""Boosted trees as Spark ML models, which score tables and streams inside the JVM."""
 
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from typing import NamedTuple
+from itertools import batched
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.util import JavaMLWritable
 from pyspark.ml.wrapper import JavaPredictionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchcast.models.batch_scoring import Chain, PlainTree, sum_chains
 from matchcast.operators.frames import local_table
 from matchcast.session import run_concurrently
 from matchcast.sources import storage
@@ -31,14 +34,9 @@ _NODE_SCHEMA = (
     "impurityStats:array<double>, rawCount:bigint, gain:double, leftChild:int, rightChild:int, "
     "split:struct<featureIndex:int, leftCategoriesOrThreshold:array<double>, numCategories:int>>"
 )
-
-
-class PlainTree(NamedTuple):
-    """A complete tree in heap order. A row goes right where its feature exceeds the threshold."""
-
-    features: Sequence[int]
-    thresholds: Sequence[float]
-    leaves: Sequence[float]
+# How Spark ML lists an ensemble: each tree's weight, then its nodes depth first, with all digits.
+_LISTED_TREE = re.compile(r"Tree \d+ \(weight (\S+)\):")
+_LISTED_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
 
 
 class Ensemble(JavaPredictionModel, JavaMLWritable):
@@ -47,18 +45,31 @@ class Ensemble(JavaPredictionModel, JavaMLWritable):
     @classmethod
     def load(cls, folder: str) -> Ensemble:
         regression = SparkSession.active()._jvm.org.apache.spark.ml.regression
-        return cls(regression.GBTRegressionModel.load(folder))
+        loaded = regression.GBTRegressionModel.load(folder)
+        if (loaded.getFeaturesCol(), loaded.getPredictionCol()) != (_FEATURES, _OUTPUT):
+            raise ValueError(f"the trees in {folder} read or write other columns")
+        return cls(loaded)
+
+    def plain_trees(self) -> list[PlainTree]:
+        """The weighted trees that the JVM holds, filled up to one depth."""
+        _, *listed = _LISTED_TREE.split(self._call_java("toDebugString"))
+        trees = [_listed_nodes(float(weight), nodes) for weight, nodes in batched(listed, 2)]
+        depth = (max(max(leaves) for _, leaves in trees) + 1).bit_length() - 1
+        return [_filled_up(splits, leaves, max(depth, 1)) for splits, leaves in trees]
 
 
 @dataclass(frozen=True)
 class BoostedTrees:
     """One ensemble for a regression, or one for the margin of each class.
 
-    ``gains`` holds the reduction in loss that each feature's splits brought.
+    ``gains`` holds the reduction in loss that each feature's splits brought. With ``in_batches``
+    the ensembles' trees score Arrow batches in Python workers, which is several times faster on a
+    large table. The outputs are the same but for the rounding of their sums.
     """
 
     ensembles: tuple[Ensemble, ...]
     gains: tuple[float, ...]
+    in_batches: bool = False
 
     @classmethod
     def of(
@@ -74,14 +85,32 @@ class BoostedTrees:
 
     def predict(self, df: DataFrame, features: Sequence[Column], names: Sequence[str]) -> DataFrame:
         """Add the outputs under the given names. A classifier's are the softmax of its margins."""
-        scored = df.drop(*names).withColumn(_FEATURES, array_to_vector(F.array(*features)))
-        for name, ensemble in zip(names, self.ensembles, strict=True):
-            scored = ensemble.transform(scored).withColumnRenamed(_OUTPUT, name)
+        with_margins = self._margins_by_batch if self.in_batches else self._margins_by_row
+        scored = with_margins(df.drop(*names), F.array(*features), names)
         if self.outputs > 1:
             odds = {name: F.exp(F.col(name) - F.greatest(*names)) for name in names}
             scored = scored.withColumns({name: odds[name] / sum(odds.values()) for name in names})
+        return scored
+
+    def _margins_by_row(self, df: DataFrame, features: Column, names: Sequence[str]) -> DataFrame:
+        scored = df.withColumn(_FEATURES, array_to_vector(features))
+        for name, ensemble in zip(names, self.ensembles, strict=True):
+            scored = ensemble.transform(scored).withColumnRenamed(_OUTPUT, name)
         return scored.drop(_FEATURES)
 
+    def _margins_by_batch(self, df: DataFrame, features: Column, names: Sequence[str]) -> DataFrame:
+        chains = [Chain.of(each.plain_trees(), each.numFeatures) for each in self.ensembles]
+
+        def margins(rows: pa.Array) -> pa.Array:
+            return sum_chains(chains, rows)
+
+        # Spark would run equal functions, such as those of a model and of its copy, only once.
+        margins.__name__ = f"tree_margins_{uuid.uuid4().hex[:12]}"
+        summed = F.arrow_udf(margins, "array<double>")(features.cast("array<double>"))
+        places = zip(names, range(self.outputs), strict=True)
+        outputs = {name: F.col(_OUTPUT)[place] for name, place in places}
+        return df.withColumn(_OUTPUT, summed).withColumns(outputs).drop(_OUTPUT)
+
     def importances(self) -> np.ndarray:
         """Each feature's share of the trees' reduction in loss; zeros if none splits."""
         return np.array(self.gains) / (sum(self.gains) or 1)
@@ -126,6 +155,28 @@ def _metadata(kind: str) -> dict:
     }
 
 
+def _listed_nodes(weight: float, listing: str) -> tuple[dict[int, tuple], dict[int, float]]:
+    """The splits and the weighted leaves of one listed tree, by their places in the heap."""
+    splits, leaves, pending = {}, {}, [0]
+    for feature, threshold, value in _LISTED_NODE.findall(listing):
+        node = pending.pop()
+        if value:
+            leaves[node] = weight * float(value)
+        else:
+            splits[node] = int(feature), float(threshold)
+            pending += [2 * node + 2, 2 * node + 1]
+    return splits, leaves
+
+
+def _filled_up(splits: dict[int, tuple], leaves: dict[int, float], depth: int) -> PlainTree:
+    """A leaf above the given depth hands its value down to all nodes below it."""
+    inner, values = 2**depth - 1, [leaves.get(0)]
+    for node in range(1, 2 * inner + 1):
+        values.append(leaves.get(node, values[(node - 1) // 2]))
+    features, thresholds = zip(*(splits.get(node, (0, np.inf)) for node in range(inner)))
+    return PlainTree(features, thresholds, values[inner:])
+
+
 def _nodes(tree: PlainTree) -> Iterator[tuple]:
     """The nodes that rows can reach, level by level. One that does not split is left out."""
     inner, no_statistics, reachable = len(tree.features), (0.0, [0.0, 0.0, 0.0], 0, 0.0), [0]

@@ -100,33 +100,10 @@ class _Block:
         margins, shape = np.frombuffer(margins), (layout.lanes, self.size)
         self.margins = margins.reshape(shape).copy() if margins.size else np.zeros(shape)
 
-    def route(self, *trees: np.ndarray) -> np.ndarray:
-        """The node below some splits that each pattern reaches in each lane.
-
-        For several trees it is the combination of nodes, with the first tree's in the top bits. A
-        node's patterns are a bit set, so splitting it is one AND for eight of them.
-        """
-        lanes, combinations = len(trees[0]), math.prod(splits.shape[1] + 1 for splits in trees)
-        reached = np.zeros((lanes, self.size), np.min_scalar_type(combinations - 1))
-        for splits in trees:
-            turns = []
-            while (width := 2 ** len(turns)) <= splits.shape[1]:
-                right = self.above.take(splits.T[width - 1 : 2 * width - 1], axis=0)
-                # Each earlier turn picks the half of the level's nodes that a pattern lies in.
-                for turn in turns:
-                    right, other = right[: len(right) // 2], right[len(right) // 2 :]
-                    other ^= right
-                    other &= turn
-                    right ^= other
-                turns.append(right[0])
-                reached += reached
-                reached |= np.unpackbits(right[0], axis=1, count=self.size)
-        return reached
-
     def catch_up(self, request: Request) -> None:
         """Add a request's recent trees to its margins."""
         for trees in batched(request.recent, TREES_AT_ONCE):
-            reached = [self.route(tree.splits) for tree in trees]
+            reached = [route(self.above, self.size, tree.splits) for tree in trees]
             for lane, margins in enumerate(self.margins[request.lanes]):
                 for tree, leaves in zip(trees, reached):
                     margins += tree.leaves[lane].take(leaves[lane], mode="clip")
@@ -143,7 +120,8 @@ class _Block:
 
     def _count(self, request: Request, margins: np.ndarray, histograms: list[np.ndarray]) -> None:
         groups, outputs = _counted_together(request.frontiers), self.layout.outputs
-        reached = [self.route(*(request.frontiers[at].splits for at in own)) for own in groups]
+        together = ([request.frontiers[at].splits for at in group] for group in groups)
+        reached = [route(self.above, self.size, *trees) for trees in together]
         step = max(CELLS_AT_ONCE // (outputs * len(self.owners)), 1)
         for first in range(0, len(margins), step):
             fits = slice(first, first + step)
@@ -204,6 +182,31 @@ class _Block:
         return slopes
 
 
+def route(above: np.ndarray, size: int, *trees: np.ndarray) -> np.ndarray:
+    """The node below some splits that each of ``size`` patterns reaches in each lane.
+
+    For several trees it is the combination of nodes, with the first tree's in the top bits. A
+    node's patterns are a bit set, so splitting it is one AND for eight of them. ``above`` has
+    the set that goes right at each split.
+    """
+    lanes, combinations = len(trees[0]), math.prod(splits.shape[1] + 1 for splits in trees)
+    reached = np.zeros((lanes, size), np.min_scalar_type(combinations - 1))
+    for splits in trees:
+        turns = []
+        while (width := 2 ** len(turns)) <= splits.shape[1]:
+            right = above.take(splits.T[width - 1 : 2 * width - 1], axis=0)
+            # Each earlier turn picks the half of the level's nodes that a pattern lies in.
+            for turn in turns:
+                right, other = right[: len(right) // 2], right[len(right) // 2 :]
+                other ^= right
+                other &= turn
+                right ^= other
+            turns.append(right[0])
+            reached += reached
+            reached |= np.unpackbits(right[0], axis=1, count=size)
+    return reached
+
+
 def _weighed(values: np.ndarray, grains: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Round values to their grains and multiply them by their weights, in place."""
     values /= grains

@@ -39,6 +39,12 @@ class TrainedModel:
     def on_scaled_features(self) -> TrainedModel:
         return replace(self, scaler=Scaler({}))
 
+    def for_large_tables(self) -> TrainedModel:
+        """The same model, whose trees, if it has any, score whole batches of rows at once."""
+        if self.family != BOOSTED:
+            return self
+        return replace(self, predictor=replace(self.predictor, in_batches=True))
+
     def inputs(self, df: DataFrame) -> list[Column]:
         """The scaled features in training order. One that is absent or null is 0, its mean."""
         available = set(df.columns)

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from matchcast.functions.competitions import OTHER, is_world_cup_context, legacy_competition_type
 from matchcast.functions.numeric import finite_or, finite_or_null
@@ -45,8 +46,18 @@ def exact_medians(df: DataFrame, names: Sequence[str] | None = None) -> dict[str
 
 
 def fill_gaps(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame:
-    """Turn the named columns into doubles, with the given value in place of null and NaN."""
-    return df.withColumns({name: finite_or(column(name), fill) for name, fill in values.items()})
+    """Turn the named columns into doubles, with the given value in place of null and NaN.
+
+    Whole numbers are always finite, and testing them would be most of the work on a wide table.
+    """
+    whole = {field.name for field in df.schema if isinstance(field.dataType, IntegralType)}
+
+    def filled(name: str) -> Column:
+        if name in whole:
+            return F.coalesce(column(name).cast("double"), F.lit(values[name]))
+        return finite_or(column(name), values[name])
+
+    return df.withColumns({name: filled(name) for name in values})
 
 
 def impute_medians(df: DataFrame, names: Sequence[str] | None = None) -> DataFrame:

@@ -142,7 +142,8 @@ def validate_release(
         rows = sets.read(MODEL_SPECS[name].granularity)
         for side, model in (("original", original), ("copy", release.models[name])):
             outputs = F.array(*(output_name(name, index) for index in model.classes))
-            rows = model.on_scaled_features().transform(rows).withColumn(side, outputs)
+            scorer = model.on_scaled_features().for_large_tables()
+            rows = scorer.transform(rows).withColumn(side, outputs)
         # Prepared rows bypass the scaler, which live scoring depends on.
         same_scaler = F.lit(original.scaler == release.models[name].scaler)
         return rows.select(

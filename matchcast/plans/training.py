@@ -131,7 +131,7 @@ def predict_prepared_rows(model: TrainedModel, rows: DataFrame) -> DataFrame:
         predicted = favourite_class(output_columns(spec)).cast("bigint")
     else:
         predicted = output_column(spec)
-    scored = model.on_scaled_features().transform(rows)
+    scored = model.on_scaled_features().for_large_tables().transform(rows)
     return scored.withColumns({"actual": _label(spec), "predicted": predicted})
 
 

@@ -264,3 +264,11 @@ def test_a_wide_scaler_is_fitted_without_a_row_for_each_cell(spark, monkeypatch)
     np.testing.assert_allclose(list(statistics.values()), expected, rtol=1e-12)
     assert len(plans) == 1 and "explode" not in plans[0] and "hashpartitioning" not in plans[0]
     assert Scaler.fit(table.limit(0)).statistics == dict.fromkeys(names, (None, None))
+
+
+def test_whole_numbers_are_filled_without_a_test_for_nan(spark):
+    rows = spark.range(3).selectExpr("nullif(id, 1) a", "nullif(id, 1) b", "double('nan') c")
+    assert "nanvl" not in physical_plan(cleaning.fill_gaps(rows, {"a": 0.5}))
+    filled = cleaning.fill_gaps(rows, {"a": 0.5, "b": None, "c": 7.0})
+    assert {kind for _, kind in filled.dtypes} == {"double"}
+    assert filled.collect() == [(0.0, 0.0, 7.0), (0.5, None, 7.0), (2.0, 2.0, 7.0)]
