@@ -6,9 +6,10 @@ executors choose the splits from those sums. Only the splits reach the Spark dri
 depends on the settings and not on the rows or bins. The number of passes depends on nothing but the
 longest and the deepest setting.
 
-Every ``TREES_PER_CHECKPOINT`` trees the margins are written to the shared folder. Between those
-writes a pass changes nothing, so a lost executor costs only the tasks that it was running. If the
-trees are saved at the same times, even a lost application costs only the passes since then.
+Every pass first adds the trees that the cached margins lack, so these are renewed every few trees.
+Every ``TREES_PER_CHECKPOINT`` trees they are written to the shared folder, from which Spark makes
+good a lost executor. If the trees are saved at the same times, even a lost application costs only
+the passes since then.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
-from pyspark import RDD
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +43,8 @@ from matchcast.session import run_concurrently
 from matchcast.sources.workspace import cached_blocks, materialize, scratch_scope
 
 TREES_PER_CHECKPOINT = 16
+# The cache is renewed after so many trees, if a task has enough cells to make that worth a copy.
+TREES_PER_RENEWAL, MIN_RENEWED_CELLS = 4, 2**20
 # The held-out rows are also scored after every so many trees, which takes no pass of its own.
 TREES_PER_CURVE_POINT = 10
 # The most partial sums of one request that a task adds up.
@@ -120,12 +123,17 @@ def boost(trials: Sequence[Trial], progress_folder: str | None = None) -> Sweep:
 
     with closing(margins):
         while not all(cohort.is_done for cohort in cohorts):
-            if max(cohort.backlog for cohort in cohorts) > TREES_PER_CHECKPOINT:
+            backlog = max(cohort.backlog for cohort in cohorts)
+            if backlog + margins.unwritten_trees > TREES_PER_CHECKPOINT:
                 margins.checkpoint(_requests(tables))
                 for cohort in cohorts:
                     cohort.margins_were_stored()
                 for table in tables:
                     table.save_progress()
+            elif backlog >= TREES_PER_RENEWAL and margins.are_worth_renewing:
+                margins.renew(_requests(tables))
+                for cohort in cohorts:
+                    cohort.margins_were_stored()
             requests = _requests(tables)
             for number, answer in margins.summed(requests).items():
                 cohorts[number].advance(requests[number], answer)
@@ -222,7 +230,10 @@ def _merged_with_neighbours(sums: RDD, parts: int, requests: int) -> RDD:
 
 
 class _Margins:
-    """The blocks of all tables with their margins, stored and cached."""
+    """The blocks of all tables with their margins, stored and cached.
+
+    The cached margins are ahead of the stored ones by ``unwritten_trees``.
+    """
 
     def __init__(self, tables: Sequence[_BinnedTable]):
         self._layouts, self._copy = [table.layout for table in tables], ExitStack()
@@ -230,6 +241,8 @@ class _Margins:
         cores = tables[0].rows.sparkSession.sparkContext.defaultParallelism
         waves = math.ceil(cells / (cores * MAX_TASK_CELLS))
         self._partitions = min(waves * cores, math.ceil(cells / MIN_TASK_CELLS))
+        self.are_worth_renewing = cells >= self._partitions * MIN_RENEWED_CELLS
+        self._outdated: list[RDD] = []
         in_order = _dealt(tables, self._partitions).sortWithinPartitions("table", "pattern")
         packing = partial(patterns.pack_blocks, self._layouts)
         self._replace(in_order.mapInArrow(packing, patterns.BLOCK_SCHEMA))
@@ -245,7 +258,18 @@ class _Margins:
             sums = sums.partitionBy(min(len(requests), self._partitions), int)
         without_trees = [request._replace(recent=()) for request in requests]
         answers = sums.mapPartitions(partial(answer_requests, self._layouts, without_trees))
-        return {number: Answer.unpacked(content) for number, content in answers.collect()}
+        found = {number: Answer.unpacked(content) for number, content in answers.collect()}
+        while self._outdated:
+            self._outdated.pop().unpersist()
+        return found
+
+    def renew(self, requests: Sequence[Request]) -> None:
+        """Have the next pass cache the margins with the recent trees, in place of the old ones."""
+        work = partial(histograms.apply_recent_trees, self._layouts, requests)
+        self._outdated.append(self._blocks)
+        self._blocks = self._blocks.mapPartitions(work).persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._copy.callback(self._blocks.unpersist)
+        self.unwritten_trees += max(len(request.recent) for request in requests)
 
     def checkpoint(self, requests: Sequence[Request]) -> None:
         work = partial(histograms.apply_recent_trees, self._layouts, requests)
@@ -260,3 +284,4 @@ class _Margins:
             self._copy = ExitStack()
             copy = cached_blocks(rows, self._partitions)
             self._rows, self._blocks = self._copy.enter_context(copy)
+        self.unwritten_trees = 0

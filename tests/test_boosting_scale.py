@@ -122,3 +122,27 @@ def test_fractional_labels_add_no_margins(spark, monkeypatch):
     trials = trials_on(spark, 5_000, values=7, label="id % 101 / 101")
     boost(trials)
     assert stored == {7 * 3 * len(trials) * np.dtype(float).itemsize}
+
+
+@pytest.mark.parametrize("is_lost", [False, True])
+def test_a_large_pass_adds_few_trees_to_its_margins(spark, monkeypatch, is_lost):
+    longer, context = Candidate(BOOSTED, 1, 0.3, 2, 21), spark.sparkContext._jsc
+    trials = [each._replace(candidate=longer) for each in trials_on(spark, 1_000, 7, "id % 11")]
+    whole, summed, backlogs, copies = boost(trials), boosting._Margins.summed, set(), set()
+    others = set(context.getPersistentRDDs())
+
+    def measured(margins, requests):
+        if is_lost:
+            margins._blocks.unpersist(blocking=True).cleanShuffleDependencies(blocking=True)
+        answers = summed(margins, requests)
+        backlogs.update(len(request.recent) for request in requests)
+        copies.add(len(set(context.getPersistentRDDs()) - others))
+        return answers
+
+    monkeypatch.setattr(boosting._Margins, "summed", measured)
+    monkeypatch.setattr(boosting, "MIN_RENEWED_CELLS", 1)
+    renewed = boost(trials)
+    assert (backlogs, copies) == ({0, 1, 2, 3}, {0 if is_lost else 1})
+    assert set(context.getPersistentRDDs()) <= others
+    np.testing.assert_equal(renewed._cohorts[trials[0]].trees, whole._cohorts[trials[0]].trees)
+    assert renewed.curve(trials[0]) == whole.curve(trials[0])
