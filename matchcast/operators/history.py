Shuffle ordinary careers once in player_history_average

Symptom: player_history_average wrote 65 MB and read 97 MB of shuffle for a 10 MB archive of 1.3 million rows.
Evidence: Every row took the route meant for hot players: a shuffle to drop repeats (32 MB, read twice to sample the ranges), one into slices (16 MB) and one for the windows (17 MB).
Fix: Count rows per player first and slice only those above one partition's share, who are always fewer than the partitions. All other careers are shuffled once by player, and the same task drops repeats and runs the windows.
Effect: at 1 GB of input CPU 402 -> 385 s, shuffle 0.73 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.14 GB, longest task 11 -> 3 s, peak JVM execution memory of a task 436 -> 168 MB; at 6 GB of input CPU 1165 -> 802 s, shuffle 4.75 -> 1.55 GB, spill 0.25 -> 0.00 GB, read 1.75 -> 0.85 GB, longest task 25 -> 9 s, peak JVM execution memory of a task 1275 -> 537 MB; with hot keys, at 1 GB of input CPU 365 -> 338 s, shuffle 0.54 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.16 GB, longest task 9 -> 2 s, peak JVM execution memory of a task 369 -> 151 MB.

@@ -1,8 +1,9 @@
 """Form features from a player's earlier matches.
 
-A window over a whole career would put a hot player into one task. The rows are instead cut into
-evenly sized slices in career order, windows run within a slice, and the few players whose career
-crosses a cut get the totals of their earlier slices carried in.
+An ordinary career is shuffled once, to a task that drops its repeats and runs its windows. That
+would overload the task of a hot player. The rows of hot players are instead cut into evenly sized
+slices in career order, windows run within a slice, and a career that crosses a cut gets the totals
+of its earlier slices carried in.
 """
 
 from __future__ import annotations
@@ -10,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchcast.operators.frames import first_per_key, precompute
+from matchcast.operators.frames import first_per_key, precompute, union_sources
+from matchcast.session import shuffle_partitions
 from matchcast.sources.workspace import materialize
 
 RECENT_MATCHES = 5
+# Fewer rows are not worth a task of their own.
+MIN_ROWS_PER_TASK = 50_000
 
 _CAREER_ORDER = ("match_date", "match_id")
 _SLICE = ["player_id", "slice"]
@@ -27,27 +31,17 @@ def player_history_average(players: DataFrame, recent: int = RECENT_MATCHES) ->
     a mean.
     """
     needed = players.select("row_id", "player_id", *_CAREER_ORDER, "source_context", "total_sog")
-    dated = first_per_key(needed, ["player_id", "match_id"], ["row_id"]).dropna(subset="match_date")
-    sliced = materialize(
-        dated.drop("row_id")
-        .repartitionByRange("player_id", *_CAREER_ORDER)
-        .withColumn("slice", F.spark_partition_id())
-    )
-    crossing = _rows_of_players_at_cuts(sliced)
-
-    history = (
-        _within_slice(sliced, recent)
-        .join(_carried_totals(crossing, recent), _SLICE, "left")
-        .join(_carried_context_totals(crossing), [*_SLICE, "source_context"], "left")
-    )
-    lacking = F.greatest(recent - F.col("matches"), F.lit(0)).cast("int")
-    borrowed = F.array_compact(F.slice(F.coalesce("carried_latest", F.array()), 1, lacking))
-    history = history.withColumns(
-        {
-            "carried_recent_sum": F.aggregate(borrowed, F.lit(0.0), lambda total, sog: total + sog),
-            "carried_recent_count": F.size(borrowed),
-        }
-    )
+    rows, partitions = needed.count(), shuffle_partitions(players.sparkSession)
+    # Hot players exceed a partition's share of the rows, so they are fewer than the partitions.
+    hot_players = F.broadcast(_players_with_more_rows(needed, rows // partitions))
+    hot = needed.join(hot_players, "player_id", "left_semi")
+    ordinary = needed.join(hot_players, "player_id", "left_anti")
+
+    # A task sorts its careers three times, so it gets only half a partition's share.
+    tasks = min(2 * partitions, rows // MIN_ROWS_PER_TASK + 1)
+    careers = _dated_matches(ordinary.repartition(tasks, "player_id"))
+    whole = _within_slice(careers.withColumn("slice", F.lit(0)), recent)
+    history = union_sources([whole, _across_slices(_dated_matches(hot), recent)])
 
     def total(name: str) -> Column:
         return F.zeroifnull(name) + F.zeroifnull(f"carried_{name}")
@@ -67,6 +61,40 @@ def player_history_average(players: DataFrame, recent: int = RECENT_MATCHES) ->
     )
 
 
+def _players_with_more_rows(rows: DataFrame, than: int) -> DataFrame:
+    careers = rows.groupBy("player_id").count()
+    return precompute(careers.where(F.col("count") > than).select("player_id"))
+
+
+def _dated_matches(rows: DataFrame) -> DataFrame:
+    first = first_per_key(rows, ["player_id", "match_id"], ["row_id"])
+    return first.dropna(subset="match_date").drop("row_id")
+
+
+def _across_slices(dated: DataFrame, recent: int) -> DataFrame:
+    """Each row's totals within its slice, beside those ``carried`` in from earlier slices."""
+    sliced = materialize(
+        dated.repartitionByRange("player_id", *_CAREER_ORDER).withColumn(
+            "slice", F.spark_partition_id()
+        )
+    )
+    crossing = _rows_of_players_at_cuts(sliced)
+
+    history = (
+        _within_slice(sliced, recent)
+        .join(_carried_totals(crossing, recent), _SLICE, "left")
+        .join(_carried_context_totals(crossing), [*_SLICE, "source_context"], "left")
+    )
+    lacking = F.greatest(recent - F.col("matches"), F.lit(0)).cast("int")
+    borrowed = F.array_compact(F.slice(F.coalesce("carried_latest", F.array()), 1, lacking))
+    return history.withColumns(
+        {
+            "carried_recent_sum": F.aggregate(borrowed, F.lit(0.0), lambda total, sog: total + sog),
+            "carried_recent_count": F.size(borrowed),
+        }
+    )
+
+
 def _within_slice(sliced: DataFrame, recent: int) -> DataFrame:
     career = Window.partitionBy(*_SLICE).orderBy(*_CAREER_ORDER)
     context = Window.partitionBy(*_SLICE, "source_context").orderBy(*_CAREER_ORDER)

@@ -72,6 +72,18 @@ def physical_plan(df: DataFrame) -> str:
 
 def count_jobs(spark, action) -> int:
     """The number of Spark jobs that an action runs."""
+    return len(_jobs_of(spark, action))
+
+
+def shuffled_rows(spark, action) -> int:
+    """The number of rows that an action writes to shuffles."""
+    tracker, store = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, _jobs_of(spark, action))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+def _jobs_of(spark, action) -> list[int]:
     group, context = uuid.uuid4().hex, spark.sparkContext
     context.setJobGroup(group, "counted")
     try:
@@ -79,7 +91,7 @@ def count_jobs(spark, action) -> int:
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    return len(context.statusTracker().getJobIdsForGroup(group))
+    return context.statusTracker().getJobIdsForGroup(group)
 
 
 def file_states(folder: Path) -> dict[Path, int]:

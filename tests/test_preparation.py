@@ -17,7 +17,7 @@ from matchcast.plans import preparation as jobs
 from matchcast.queries import preparation, preparation_sql
 from matchcast.sources.prepared import FeatureStore, PreparedSets
 from matchcast.sources.tables import ARCHIVE_TABLES
-from tests.support import assert_same_rows, by_key, physical_plan, rows_of, run_sql
+from tests.support import assert_same_rows, by_key, physical_plan, rows_of, run_sql, shuffled_rows
 
 PLAYER_SCHEMA = (
     "row_id bigint, player_id bigint, match_id bigint, match_date date, "
@@ -209,6 +209,60 @@ def test_history_is_exact_across_the_slices_of_a_hot_player(spark, tmp_path, con
     assert_same_rows(history, run_sql(preparation_sql.PLAYER_HISTORY_AVERAGE, str(tmp_path)))
 
 
+def appearances(spark, rows: int, player_id: str):
+    """One match per row, played by the player that an expression of the row's ``id`` names."""
+    return spark.range(0, rows, 1, 4).selectExpr(
+        "id AS row_id",
+        f"bigint({player_id}) AS player_id",
+        "id AS match_id",
+        "date_add(DATE '2020-01-01', int(id % 900)) AS match_date",
+        "id % 3 AS total_sog",
+        "'cup' AS source_context",
+    )
+
+
+def test_history_shuffles_ordinary_careers_once(spark):
+    players = appearances(spark, 10_000, "id % 50")
+    assert shuffled_rows(spark, lambda: player_history_average(players).collect()) < 11_000
+
+
+def test_history_slices_only_the_hot_player(spark, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    history = player_history_average(appearances(spark, 10_000, "if(id % 2 = 0, 0, id % 50)"))
+    placed = history.select("player_id", "earlier_matches", F.spark_partition_id().alias("task"))
+    tasks = placed.toPandas().groupby("player_id").task.nunique()
+    assert tasks[0] > 1 and set(tasks.drop(0)) == {1}
+
+
+@pytest.mark.parametrize("others", [0, 200], ids=["hot", "ordinary"])
+def test_history_of_null_keys_and_revised_rows(spark, others):
+    first, second, third = (date(2023, 1, day) for day in (1, 2, 3))
+    odd = [
+        (-9, None, 1, first, 2, None),
+        (-8, None, 2, second, 4, None),
+        (-7, -1, None, first, 1, "cup"),
+        (-6, -1, None, third, 9, "cup"),
+        (-5, -1, 1, None, 9, "cup"),
+        (-4, -1, 1, first, 9, "cup"),
+        (-3, -1, 2, second, None, "league"),
+        (-2, -1, 3, third, 5, "cup"),
+        (-1, -1, 3, first, 9, "league"),
+    ]
+    players = local_table(spark, odd, PLAYER_SCHEMA).union(appearances(spark, others, "id"))
+    history = player_history_average(players).where("player_id IS NULL OR player_id < 0")
+    assert rows_of(history) == [
+        (-1, 2, second, 1, 1.0, 1.0, None),
+        (-1, 3, third, 2, 1.0, 1.0, 1.0),
+        (-1, None, first, 0, None, None, None),
+        (None, 1, first, 0, None, None, None),
+        (None, 2, second, 1, 2.0, 2.0, None),
+    ]
+
+
+def test_history_of_no_rows(spark):
+    assert player_history_average(local_table(spark, [], PLAYER_SCHEMA)).isEmpty()
+
+
 def test_profiles_of_constant_and_empty_columns(team_rows):
     profile = by_key(profiling.constant_columns(team_rows), "column_name")
     assert tuple(profile["ht_corners_diff"])[1:] == (5, 0, 0.0, 0.0, True)
