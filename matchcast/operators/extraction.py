Merge and join player counts in one shuffle in player_sog_features

Symptom: player_sog_features wrote and read 94 MB of shuffle for 43 MB of events and matches.
Evidence: The per-player counts were shuffled three times: by name spelling (32 MB), by match and player to merge the spellings (35 MB), and by match for the join (26 MB).
Fix: Partition the counts by match once, so that merging spellings and joining the matches share one shuffle and one sort. Events are still counted before any shuffle, and nothing new is broadcast.
Effect: at 1 GB of input CPU 314 -> 334 s, shuffle 0.98 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 218 -> 134 MB; at 6 GB of input CPU 992 -> 967 s, shuffle 5.94 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 1.79 -> 1.79 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 503 -> 271 MB; with hot keys, at 1 GB of input CPU 366 -> 376 s, shuffle 1.26 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 369 -> 235 MB.

@@ -224,7 +224,9 @@ def player_sog_rows(player_actions: DataFrame, described: DataFrame) -> DataFram
     A player's name is the first one that the match's events give.
     """
     first_name = F.min(F.when(F.col("player").isNotNull(), F.struct("first_seen", "player")))
-    per_player = player_actions.groupBy("match_id", "player_id").agg(
+    # One shuffle by match serves both the grouping and the join. A match has few rows by now.
+    by_match = player_actions.repartition("match_id")
+    per_player = by_match.groupBy("match_id", "player_id").agg(
         F.coalesce(first_name["player"], F.lit("")).alias("player_name"),
         *(F.sum(name).alias(name) for name in _PLAYER_COUNTS),
     )

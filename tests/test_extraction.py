@@ -68,6 +68,26 @@ def test_a_player_is_named_by_the_earliest_event_then_by_code_point(spark):
     assert extraction.player_sog(*match_data(spark, events, [match(1)])).first().player_name == "Z "
 
 
+def test_player_rows_of_null_keys_repeats_and_several_spellings(spark):
+    events = [
+        event(1, 1, "Pass", "A", 7, None),
+        *[event(2, 1, "Pass", "A", 7, "seven")] * 2,
+        event(3, 1, "Pass", "B", 7, "Seven"),
+        event(4, 1, "Pass", "A", None, "Nobody"),
+        event(5, 1, "Pass", "A", 7, "Seven", match_id=None),
+        event(1, 1, "Pass", "A", 7, None, match_id=2),
+        event(1, 1, "Pass", "A", 7, "Seven", match_id=3),
+    ]
+    matches = [match(1), match(2), match(2), match(3, score=(None, 0)), match(None)]
+    table = extraction.player_sog(*match_data(spark, events, matches))
+    assert rows_of(table.select("match_id", "player_id", "player_name", "ht_passes")) == [
+        (1, 7, "seven", 4),
+        (2, 7, "", 1),
+        (2, 7, "", 1),
+    ]
+    assert extraction.player_sog(*match_data(spark, [], matches)).isEmpty()
+
+
 def test_odd_events(spark):
     events = [
         event(1, None, "Shot", "A", shot="Goal"),
