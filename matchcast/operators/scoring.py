@@ -100,9 +100,11 @@ def live_features(df: DataFrame) -> DataFrame:
 def score_snapshots(snapshots: DataFrame, models: Mapping[str, Model]) -> DataFrame:
     """All four markets for each feed snapshot; a refused one keeps its status and gets nulls.
 
-    This is a projection without state, so it serves batches and streams alike.
+    This is a projection without state, so it serves batches and streams alike. Rows from
+    ``snapshot_features``, which have statistics in place of a payload, are scored as they are.
     """
-    rows = side_differences(snapshot_features(snapshots), HALFTIME_DIFFERENCES)
+    features = snapshot_features(snapshots) if "payload" in snapshots.columns else snapshots
+    rows = side_differences(features, HALFTIME_DIFFERENCES)
     if served_markets(models) != list(MARKET_MODELS):
         rows = rows.withColumn(
             "status", F.when(is_ok(), MODEL_UNAVAILABLE).otherwise(F.col("status"))

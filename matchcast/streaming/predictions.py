@@ -11,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchcast.models.base import Model
 from matchcast.models.specs import RELEASE_VERSION
-from matchcast.operators.feed import is_ok
+from matchcast.operators.feed import OK, is_ok, snapshot_features
 from matchcast.operators.frames import last_per_key, union_sources
 from matchcast.operators.requests import answer_requests, answer_snapshots
 from matchcast.operators.scoring import FEED_PREDICTIONS, MARKET_MODELS, score_snapshots, stamped
+from matchcast.schemas import LIVE_STATISTICS
 from matchcast.sources.workspace import materialize
 from matchcast.streaming.sinks import BatchTables, append_to_log, read_log, replacing
 
@@ -86,18 +87,22 @@ class LatestPredictions:
         version: str = RELEASE_VERSION,
         interval: str | None = None,
     ) -> StreamingQuery:
-        accepted = score_snapshots(snapshots, models).where(is_ok())
-        rows = accepted.select("fi", "snapshot_id", "ts", *_versioned_predictions(version))
+        poll = ("fi", "snapshot_id", "ts")
+        accepted = snapshot_features(snapshots).where(is_ok())
+        statistics = accepted.select(*poll, "competition_type", *LIVE_STATISTICS)
 
         def newest(polls: DataFrame) -> DataFrame:
             return last_per_key(polls, ["fi"], ["ts", "snapshot_id"])
 
         def update(batch: DataFrame) -> dict[str, DataFrame]:
+            # Scoring comes after the shuffle, since statistics compress better than predictions.
+            scored = score_snapshots(newest(batch).withColumn("status", F.lit(OK)), models)
+            rows = scored.where(is_ok()).select(*poll, *_versioned_predictions(version))
             if self._tables.has("latest"):
-                batch = self._tables.with_stored("latest", materialize(newest(batch)))
-            return {"latest": newest(batch)}
+                rows = newest(self._tables.with_stored("latest", materialize(rows)))
+            return {"latest": rows}
 
-        return self._tables.start(rows, update, interval=interval)
+        return self._tables.start(statistics, update, interval=interval)
 
     def read(self) -> DataFrame:
         return self._tables.read("latest")

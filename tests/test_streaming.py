@@ -2,7 +2,8 @@
 
 import os
 import time
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from matchcast.operators.extraction import describe_matches
 from matchcast.operators.frames import local_table
 from matchcast.queries import extraction_sql, landing_sql, scoring_sql, streams_sql, usage_sql
 from matchcast.queries.scoring import deployed_models, raw_feature_store
-from matchcast.schemas import GRANULARITIES
+from matchcast.schemas import GRANULARITIES, SNAPSHOT_SCHEMA
 from matchcast.sources import landing
 from matchcast.sources.tables import read_match_data, read_table, stream_table
 from matchcast.streaming import predictions
@@ -76,6 +77,55 @@ def test_feed(spark, tiny_tables, tmp_path, replay, kind, sql):
     assert_same_rows(job.read().select(expected.column_names), expected)
 
 
+@pytest.fixture
+def latest_after(spark, tmp_path):
+    """Land made-up polls of id, fixture, minute and period as a batch; give the newest ids."""
+    job = predictions.LatestPredictions(spark, f"{tmp_path}/out")
+    start, payload = datetime(2024, 5, 1, tzinfo=UTC), '{"success":1,"results":{"period":"%s"}}'
+
+    def land(models, *polls):
+        rows = [
+            (n, fi, None, minute and start + timedelta(minutes=minute), period and payload % period)
+            for n, fi, minute, period in polls
+        ]
+        inbox = local_table(spark, rows, SNAPSHOT_SCHEMA).write.mode("append")
+        inbox.parquet(f"{tmp_path}/feed_snapshots.parquet")
+        job.start(stream_table(spark, str(tmp_path), "feed_snapshots"), models).awaitTermination()
+        return rows_of(job.read().select("fi", "snapshot_id"))
+
+    return land
+
+
+def test_only_the_newest_poll_of_a_fixture_is_scored(spark, tiny_tables, latest_after):
+    models, scored = deployed_models(spark, tiny_tables), []
+
+    def transform(rows, where):
+        scored.extend(rows_of(rows.select("snapshot_id")))
+        return models["corners"].transform(rows, where)
+
+    watched = models | {"corners": SimpleNamespace(transform=transform)}
+    polls = [(n, "ab"[n % 2], n, "1") for n in range(1, 21)]
+    assert latest_after(watched, *polls) == [("a", 20), ("b", 19)]
+    assert scored == [(19,), (20,)]
+
+
+def test_latest_of_null_repeated_refused_and_late_polls(spark, tiny_tables, latest_after):
+    models = deployed_models(spark, tiny_tables)
+    tied = [(1, "a", 5, "1"), (2, "a", 5, "HT"), (2, "a", 5, "HT")]
+    refused = [(3, "a", 6, "2"), (4, "a", 7, None), (5, "b", 1, "FT")]
+    nulls = [(6, None, 1, "1"), (7, None, 2, "1"), (8, "c", 1, "1"), (9, "c", None, "1")]
+    assert latest_after(models, *tied, *refused, *nulls) == [("a", 2), ("c", 8), (None, 7)]
+
+    expected = [("a", 2), ("c", 11), (None, 7)]
+    assert latest_after(models, (10, "a", 4, "1"), (11, "c", 2, "1")) == expected
+    assert latest_after(models, (12, "a", 9, "2")) == expected
+    assert latest_after({}, (13, "a", 9, "1")) == expected
+
+
+def test_latest_is_empty_without_models(latest_after):
+    assert latest_after({}, (1, "a", 1, "1")) == []
+
+
 def test_requests(spark, tiny_tables, tmp_path, replay):
     job = predictions.RequestResponses(spark, f"{tmp_path}/out")
     store, models = raw_feature_store(spark, tiny_tables), deployed_models(spark, tiny_tables)
